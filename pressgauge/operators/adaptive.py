@@ -1,0 +1,74 @@
+"""The two indicators whose step size depends on their own past, which no window function can express."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from pressgauge.operators.series import Frame
+from pressgauge.operators.smoothing import span_weight
+
+# Kaufman's average moves with the first weight in a straight trend and with the second in pure noise.
+FASTEST_WEIGHT, SLOWEST_WEIGHT = span_weight(2), span_weight(30)
+# Wilder's stop speeds up by this step at every new extreme, up to the limit.
+ACCELERATION_STEP, ACCELERATION_LIMIT = 0.02, 0.2
+ADAPTIVE_COLUMNS = (
+    "momentum_kama",
+    "trend_psar_up",
+    "trend_psar_down",
+    "trend_psar_up_indicator",
+    "trend_psar_down_indicator",
+)
+
+
+def add_adaptive_indicators(rows: DataFrame, frame: Frame) -> DataFrame:
+    """Adds Kaufman's adaptive average and the parabolic stop. The frame's groups must fit into a task.
+
+    The stop is in ``trend_psar_up`` during a rise and in ``trend_psar_down`` during a fall; the two indicator
+    columns mark the bars on which it changes sides.
+    """
+
+    def walk(group: pa.Table) -> pa.Table:
+        bars = group.sort_by([(name, "ascending") for name in frame.order])
+        close, high, low, efficiency = (
+            bars[name].fill_null(0.0).to_pylist() for name in ("known_close", "high", "low", "efficiency")
+        )
+        stops, rising = (np.array(values) for values in zip(*parabolic_stops(high, low), strict=True))
+        turned = np.diff(rising, prepend=rising[0])
+        columns = (
+            pa.array(list(adaptive_average(close, efficiency))),
+            pa.array(stops, mask=~rising),
+            pa.array(stops, mask=rising),
+            pa.array((turned & rising).astype(float)),
+            pa.array((turned & ~rising).astype(float)),
+        )
+        return pa.table([*bars.columns, *columns], names=[*bars.column_names, *ADAPTIVE_COLUMNS])
+
+    schema = StructType([*rows.schema.fields, *(StructField(name, DoubleType()) for name in ADAPTIVE_COLUMNS)])
+    return rows.groupBy(*frame.keys).applyInArrow(walk, schema)
+
+
+def adaptive_average(closes: Sequence[float], efficiencies: Sequence[float]) -> Iterator[float]:
+    """An average that follows the price faster the straighter its recent path was."""
+    average = closes[0]
+    for close, efficiency in zip(closes, efficiencies, strict=True):
+        average += (SLOWEST_WEIGHT + efficiency * (FASTEST_WEIGHT - SLOWEST_WEIGHT)) ** 2 * (close - average)
+        yield average
+
+
+def parabolic_stops(highs: Sequence[float], lows: Sequence[float]) -> Iterator[tuple[float, bool]]:
+    """Each bar's stop and whether the trend is up. ``side`` mirrors the prices, so one rule serves both trends."""
+    side, leading, trailing = 1, highs, lows
+    stop, extreme, speed = lows[0], highs[0], ACCELERATION_STEP
+    yield stop, True
+    for bar in range(1, len(highs)):
+        stop += speed * (extreme - stop)
+        stop = side * min(side * stop, side * trailing[bar - 1], side * trailing[max(bar - 2, 0)])
+        if side * trailing[bar] < side * stop:
+            stop, extreme, speed = side * max(side * extreme, side * leading[bar]), trailing[bar], ACCELERATION_STEP
+            side, leading, trailing = -side, trailing, leading
+        elif side * leading[bar] > side * extreme:
+            extreme, speed = leading[bar], min(speed + ACCELERATION_STEP, ACCELERATION_LIMIT)
+        yield stop, side > 0
