@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -15,7 +16,9 @@ import pyarrow.compute as pc
 logger = logging.getLogger(__name__)
 
 DEFAULT_WIDTH = 1536
-TOKEN_SEPARATORS = r"[ \t\n\r.,:;]+"
+# Lowers A to Z and turns every character that separates tokens into a space.
+SEPARATORS = b"\t\n\r.,:;"
+NORMALIZE = bytes.maketrans(ascii_uppercase.encode() + SEPARATORS, ascii_lowercase.encode() + b" " * len(SEPARATORS))
 
 
 class Outcome(NamedTuple):
@@ -52,10 +55,10 @@ class HashingEmbedder:
         return f"hashing-{self.width}"
 
     def embed(self, texts: pa.Array) -> Outcome:
-        lists = pc.split_pattern_regex(pc.ascii_lower(texts), TOKEN_SEPARATORS)
-        tokens = lists.flatten()
-        is_token = pc.not_equal(tokens, "")
-        vocabulary = tokens.filter(is_token).cast(pa.binary()).dictionary_encode()
+        normalized = [text.translate(NORMALIZE) for text in texts.fill_null("").cast(pa.binary()).to_pylist()]
+        lists = pc.split_pattern(pa.array(normalized, pa.binary()), " ")
+        is_token = pc.not_equal(lists.flatten(), b"")
+        vocabulary = lists.flatten().filter(is_token).dictionary_encode()
         digests = b"".join(hashlib.md5(token).digest()[:4] for token in vocabulary.dictionary.to_pylist())
         slots = (np.frombuffer(digests, ">u4") % self.width)[vocabulary.indices.to_numpy()]
 

@@ -25,8 +25,11 @@ MAX_WEIGHTS = 25_000_000
 
 @dataclass(frozen=True)
 class GatedLayers:
-    """The shape of a network. Each layer's parameters are a matrix whose last row is the bias and whose columns
-    are the input gates, the output gates and the candidates. Dropout acts between layers."""
+    """The shape of a network. Dropout acts between layers.
+
+    A layer's parameters are a matrix with the bias in its last column, and rows for the input gates, the output
+    gates and the candidates. Signals have one column per example, so each gate is a contiguous block.
+    """
 
     inputs: int
     units: tuple[int, ...]
@@ -35,7 +38,7 @@ class GatedLayers:
     @cached_property
     def shapes(self) -> list[tuple[int, int]]:
         widths = (self.inputs, *self.units)
-        return [*((width + 1, 3 * units) for width, units in zip(widths, self.units)), (widths[-1] + 1, 1)]
+        return [*((3 * units, width + 1) for width, units in zip(widths, self.units)), (1, widths[-1] + 1)]
 
     def initial_parameters(self, random: np.random.Generator) -> np.ndarray:
         bounds = [units**-0.5 for units in (*self.units, self.units[-1])]
@@ -44,10 +47,11 @@ class GatedLayers:
 
     def log_odds(self, parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         *layers, head = split_parameters(parameters, self.shapes)
+        signal = inputs.T
         for layer in layers:
-            _, output_gate, _, cell = _gates(layer, inputs)
-            inputs = output_gate * cell
-        return inputs @ head[:-1, 0] + head[-1, 0]
+            _, output_gate, _, cell = _gates(layer, signal)
+            signal = output_gate * cell
+        return head[0, :-1] @ signal + head[0, -1]
 
     def assess(self, parameters: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """The summed cross-entropy and the number of correct predictions."""
@@ -57,7 +61,7 @@ class GatedLayers:
     def gradient(self, parameters: np.ndarray, batch: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The gradient of the batch's mean cross-entropy."""
         *layers, head = split_parameters(parameters, self.shapes)
-        signal, trace = batch[:, :-1], []
+        signal, trace = batch[:, :-1].T, []
         for depth, layer in enumerate(layers):
             kept = None
             if depth and self.dropout:
@@ -69,28 +73,29 @@ class GatedLayers:
 
         gradient = np.empty_like(parameters)
         *of_layers, of_head = split_parameters(gradient, self.shapes)
-        error = (logistic(signal @ head[:-1] + head[-1]) - batch[:, -1:]) / len(batch)
-        of_head[:-1], of_head[-1] = signal.T @ error, error.sum()
-        error = error * head[:-1, 0]
+        error = (logistic(head[:, :-1] @ signal + head[0, -1]) - batch[:, -1]) / len(batch)
+        of_head[:, :-1], of_head[:, -1] = error @ signal.T, error.sum()
+        above, kept_above = head, None
         for layer, of_layer, (signal, kept, gates) in zip(layers[::-1], of_layers[::-1], trace[::-1], strict=True):
             input_gate, output_gate, candidate, cell = gates
-            at_output = error * output_gate
+            at_output = above[:, :-1].T.dot(error) * output_gate
+            if kept_above is not None:
+                at_output *= kept_above
             at_input = at_output * (1 - cell * cell) * input_gate
             parts = at_input * candidate * (1 - input_gate), at_output * cell * (1 - output_gate)
-            at_gates = np.concatenate([*parts, at_input * (1 - candidate * candidate)], axis=1)
-            of_layer[:-1], of_layer[-1] = signal.T @ at_gates, at_gates.sum(axis=0)
-            error = at_gates @ layer[:-1].T
-            if kept is not None:
-                error *= kept
+            error = np.concatenate([*parts, at_input * (1 - candidate * candidate)])
+            of_layer[:, :-1], of_layer[:, -1] = error @ signal.T, error.sum(axis=1)
+            above, kept_above = layer, kept
         return gradient
 
 
-def _gates(layer: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _gates(layer: np.ndarray, signal: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A layer's input gate, output gate, candidate and squashed cell state."""
-    units = layer.shape[1] // 3
-    sums = inputs @ layer[:-1] + layer[-1]
-    gates, candidate = logistic(sums[:, : 2 * units]), np.tanh(sums[:, 2 * units :])
-    return gates[:, :units], gates[:, units:], candidate, np.tanh(gates[:, :units] * candidate)
+    units = len(layer) // 3
+    sums = layer[:, :-1] @ signal
+    sums += layer[:, -1:]
+    gates, candidate = logistic(sums[: 2 * units]), np.tanh(sums[2 * units :])
+    return gates[:units], gates[units:], candidate, np.tanh(gates[:units] * candidate)
 
 
 @dataclass(frozen=True)
@@ -108,10 +113,10 @@ class GatedNetwork:
         *layers, head = split_parameters(self.parameters.astype(float), self.layers.shapes)
         stored = []
         for layer in layers:
-            input_gate, output_gate, candidate = np.split(layer.T, 3)
+            input_gate, output_gate, candidate = np.split(layer, 3)
             rows = np.concatenate([input_gate, np.zeros_like(input_gate), candidate, output_gate])
             stored.append({"weights": rows[:, :-1].tolist(), "bias": rows[:, -1]})
-        row = {"network_id": network_id, "layers": stored, "head_weights": head[:-1, 0], "head_bias": head[-1, 0]}
+        row = {"network_id": network_id, "layers": stored, "head_weights": head[0, :-1], "head_bias": head[0, -1]}
         return small_table(spark, [row], schema_of("saved_networks"))
 
     def probability(self, matrix: np.ndarray) -> np.ndarray:
@@ -166,7 +171,7 @@ def _parse_network(row: dict, features: tuple[str, ...]) -> GatedNetwork:
         if not bias or len(bias) % 4 or len(weights) != len(bias) or any(len(line) != width for line in weights):
             raise misfit
         input_gate, _, candidate, output_gate = np.split(np.column_stack([weights, bias]), 4)
-        parts.append(np.concatenate([input_gate, output_gate, candidate]).T.ravel())
+        parts.append(np.concatenate([input_gate, output_gate, candidate]).ravel())
         width = len(input_gate)
         units.append(width)
     if len(row["head_weights"]) != width:

@@ -19,7 +19,7 @@ from pressgauge.models.arrays import per_feature, with_computed
 from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import spread
 
-SAMPLES = 16
+SAMPLES = 12
 SEED = 42
 
 Model = Callable[[np.ndarray], np.ndarray]

@@ -24,8 +24,6 @@ from pressgauge.sources.files import scratch_path, shared_folder
 TREE_FAMILIES = ("boosted", "forest")
 # Models travel to every executor, so they may have at most this many nodes: about 200 MB.
 MAX_NODES = 5_000_000
-# The most memory that the lookup tables of the leaves explained at one time may take, in numbers.
-TABLE_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -226,6 +224,7 @@ def fit_forest(rows: DataFrame, features: Sequence[str], label: str, settings: F
         maxDepth=settings.max_depth,
         minWeightFractionPerNode=settings.min_split_share / 2,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=seed,
     )
     model = estimator.fit(_labelled_vectors(rows, features, label))
@@ -234,12 +233,14 @@ def fit_forest(rows: DataFrame, features: Sequence[str], label: str, settings: F
 
 
 def _labelled_vectors(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Rows in a fixed order and in single precision, so that neither shuffles nor rounding noise move a split."""
+    """Rows in a fixed order and in single precision, so that neither shuffles nor rounding noise move a split.
+
+    A fit runs hundreds of stages, and the checkpoint keeps each of them from carrying the plan along.
+    """
     shared_folder(rows.sparkSession)
     vector = array_to_vector(F.array(*(F.col(name).cast("float") for name in features)))
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    dealt = deal(rows, shard_count(rows.count(), len(features)))
-    return dealt.select(vector.alias("features"), F.col(label).cast("double").alias("label", metadata=two_classes))
+    two_classes = F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return deal(rows, shard_count(rows.count(), len(features))).select(vector.alias("features"), two_classes).checkpoint()
 
 
 def _as_model_table(model, rows: DataFrame, family: str, features: Sequence[str], leaf_value: Column) -> DataFrame:

@@ -101,7 +101,7 @@ class EmbeddingStore:
 
     def _mark_stored(self, texts: DataFrame) -> DataFrame:
         """One row per distinct text, in which ``text`` is null if the store has it already."""
-        distinct = texts.dropna().distinct().withColumn("text_key", text_key(F.col("text")))
+        distinct = texts.where("text IS NOT NULL").distinct().withColumn("text_key", text_key(F.col("text")))
         if not self._table.exists():
             return distinct
         stored = self.read().select("text_key", "run_no")

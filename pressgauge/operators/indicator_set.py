@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.numbers import ratio
 from pressgauge.operators.adaptive import add_adaptive_indicators
-from pressgauge.operators.indicators import HISTORY_ROWS, RSI_WEIGHT, add_momentum, money_flow, with_returns
+from pressgauge.operators.indicators import HISTORY_ROWS, add_momentum, money_flow, with_returns
 from pressgauge.operators.series import Frame, LastKnown, RunningSum, Series
-from pressgauge.operators.smoothing import Smoothed, in_blocks, smooth, span_weight
+from pressgauge.operators.smoothing import Decaying, in_blocks, moving_average, smooth, span_weight
 
 FAMILIES = ("volume_", "volatility_", "trend_", "momentum_", "others_")
 # The four parts of the "know sure thing" oscillator: bars of change, bars of averaging, weight.
@@ -151,14 +151,17 @@ def _add_bar_terms(rows: DataFrame, recent: _Trailing) -> DataFrame:
 def _add_averages(rows: DataFrame, recent: _Trailing) -> DataFrame:
     """All exponential averages, in three passes because some of them smooth others."""
 
-    def span(column: str, bars: int) -> Smoothed:
-        return Smoothed(column, span_weight(bars))
+    def span(column: str, bars: int) -> Decaying:
+        return moving_average(recent.frame, column, span_weight(bars))
+
+    def wilder(column: str, bars: int) -> Decaying:
+        return moving_average(recent.frame, column, 1 / bars)
 
     rows = smooth(
         rows,
         recent.frame,
         volume_fi=span("force", 13),
-        volatility_atr=Smoothed("true_range", 1 / 10),
+        volatility_atr=wilder("true_range", 10),
         trend_macd_signal=span("trend_macd", 9),
         momentum_ppo_signal=span("momentum_ppo", 9),
         close_15=span("known_close", 15),
@@ -169,9 +172,9 @@ def _add_averages(rows: DataFrame, recent: _Trailing) -> DataFrame:
         size_once=span("move_size", 25),
         traded_fast=span("volume", 12),
         traded_slow=span("volume", 26),
-        mean_range=Smoothed("true_range", RSI_WEIGHT),
-        mean_up=Smoothed("up_move", RSI_WEIGHT),
-        mean_down=Smoothed("down_move", RSI_WEIGHT),
+        mean_range=wilder("true_range", 14),
+        mean_up=wilder("up_move", 14),
+        mean_down=wilder("down_move", 14),
     )
     up, down = F.col("mean_up"), F.col("mean_down")
     rows = rows.withColumns(
@@ -184,7 +187,7 @@ def _add_averages(rows: DataFrame, recent: _Trailing) -> DataFrame:
     rows = smooth(
         rows.withColumn("macd_position", 100 * recent.position("slow_macd", 10)),
         recent.frame,
-        trend_adx=Smoothed("directional", RSI_WEIGHT),
+        trend_adx=wilder("directional", 14),
         momentum_pvo_signal=span("momentum_pvo", 9),
         close_15_twice=span("close_15", 15),
         spread_twice=span("spread_once", 9),

@@ -5,16 +5,12 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.numbers import ratio
 from pressgauge.operators.series import Frame, LastKnown, RunningSum, Series, row_number
-from pressgauge.operators.smoothing import Smoothed, memory_rows, smooth, span_weight
+from pressgauge.operators.smoothing import Decaying, memory_rows, moving_average, smooth, span_weight
 
 RSI_WEIGHT = 1 / 14
-# The averages behind RSI and MACD: column, what it smooths, and the weight of the newest bar.
-AVERAGES = {
-    "avg_gain": ("_gain", RSI_WEIGHT),
-    "avg_loss": ("_loss", RSI_WEIGHT),
-    "ema_fast": ("known_close", span_weight(12)),
-    "ema_slow": ("known_close", span_weight(26)),
-}
+FAST_WEIGHT, SLOW_WEIGHT = span_weight(12), span_weight(26)
+# The running averages behind RSI and MACD.
+AVERAGES = ("avg_gain", "avg_loss", "ema_fast", "ema_slow")
 # No bar further back than this can influence those averages.
 HISTORY_ROWS = memory_rows(RSI_WEIGHT)
 
@@ -51,20 +47,24 @@ def with_momentum(bars: DataFrame, series: Series, resume_from: str | None = Non
 def add_momentum(bars: DataFrame, frame: Frame, resume_from: str | None = None) -> DataFrame:
     """:func:`with_momentum` within one frame.
 
-    ``resume_from`` names a struct column. Where it is set on a series' first bar, the averages continue from it.
+    ``resume_from`` names a struct column that may be set on a series' first bar; the averages continue from it.
     """
-    move = F.col("known_close") - F.coalesce(frame.lag("known_close"), F.col("known_close"))
-    rise = F.col("_rise")
-    moves = bars.withColumn("_rise", move).withColumns(
-        {"_gain": (F.abs(rise) + rise) / 2, "_loss": (F.abs(rise) - rise) / 2}
-    )
+    close = F.col("known_close")
+    rise, zero_once_known = close - frame.lag(close), F.when(close.isNotNull(), 0.0)
+    start = {name: F.col(f"{resume_from}.{name}") if resume_from else F.lit(None) for name in AVERAGES}
+
+    def average_of_positive(move: Column, first: Column) -> Decaying:
+        return Decaying(F.when(move > 0, RSI_WEIGHT * move).otherwise(first), RSI_WEIGHT, zero_once_known)
+
     averages = {
-        name: Smoothed(source, weight, start=F.col(resume_from)[name] if resume_from else None)
-        for name, (source, weight) in AVERAGES.items()
+        "avg_gain": average_of_positive(rise, start["avg_gain"]),
+        "avg_loss": average_of_positive(-rise, start["avg_loss"]),
+        "ema_fast": moving_average(frame, "known_close", FAST_WEIGHT, start["ema_fast"]),
+        "ema_slow": moving_average(frame, "known_close", SLOW_WEIGHT, start["ema_slow"]),
     }
     gain, loss = F.col("avg_gain"), F.col("avg_loss")
     indicators = {
         "momentum_rsi": F.when(loss == 0, 100.0).otherwise(100 - 100 / (1 + gain / loss)),
         "trend_macd": F.col("ema_fast") - F.col("ema_slow"),
     }
-    return smooth(moves, frame, **averages).withColumns(indicators).drop("_rise", "_gain", "_loss")
+    return smooth(bars, frame, **averages).withColumns(indicators)

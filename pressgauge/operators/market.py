@@ -19,7 +19,7 @@ MIN_SAMPLES = 2
 def pair_series(downloads: DataFrame, pairs: DataFrame, task_rows: int = TASK_ROWS) -> Series:
     """Plans the series of all pairs. A pair has no more rows than its symbol, so no news has to be read."""
     counts = downloads.groupBy("symbol").count().join(pairs, "symbol")
-    return Series.from_counts(counts, PAIR, ["bar_time"], task_rows)
+    return Series.from_counts(counts, ["symbol", "country"], ["bar_time"], task_rows)
 
 
 def news_ranges(hourly: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def news_ranges(hourly: DataFrame) -> DataFrame:
 def bars_in_news_range(bars: DataFrame, pairs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each pair's bars from the start of its country's first news hour to the end of the last."""
     covered = floor_hour(F.col("bar_time")).between(F.col("first_hour"), F.col("last_hour"))
-    return bars.join(pairs.join(ranges, "country"), "symbol").where(covered).select(*PAIR_BAR, *QUOTE)
+    return bars.join(pairs, "symbol").join(ranges, "country").where(covered).select(*PAIR_BAR, *QUOTE)
 
 
 def match_hours(bars: DataFrame, pairs: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -37,29 +37,34 @@ def mention_counts(docs: DataFrame, kinds: Sequence[str]) -> DataFrame:
     )
 
 
-def article_names(docs: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Each ``kind`` and ``name`` once per ``sourceurl``, however many annotations and mentions the article has."""
-    lists = name_lists(docs.dropna(subset="documentidentifier"), kinds, "documentidentifier")
-    name = F.explode(F.array_distinct("names")).alias("name")
-    return lists.select(F.col("documentidentifier").alias("sourceurl"), "kind", name).distinct()
+def named_by_events(events: DataFrame, docs: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Each event once per annotation of its URL, ``kind`` and distinct ``name`` in that annotation.
 
+    Lists are joined while still packed, which is far less to shuffle than their names.
+    """
+    carried = events.drop("sourceurl").columns
+    lists = name_lists(events.join(docs, F.col("sourceurl") == F.col("documentidentifier")), kinds, *carried)
+    return lists.select(*carried, "kind", F.explode(F.array_distinct("names")).alias("name"))
 
-def weekly_top_names(articles: DataFrame, docs: DataFrame, kinds: Sequence[str], top: int) -> DataFrame:
-    """Per country, week and kind, the ``top`` names by number of events. ``articles`` has one event per URL."""
-    dated = articles.select("country", week_start(F.col("added_time")).alias("week_start"), "sourceurl").dropna()
+
+def weekly_top_names(events: DataFrame, docs: DataFrame, kinds: Sequence[str], top: int) -> DataFrame:
+    """Per country, week and kind, the ``top`` names by the number of events that name them."""
+    week = week_start(F.col("added_time")).alias("week_start")
+    dated = events.where("added_time IS NOT NULL").select("country", week, "globaleventid", "sourceurl")
     group = ("country", "week_start", "kind")
-    counts = dated.join(article_names(docs, kinds), "sourceurl").groupBy(*group, "name").count()
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "name"))
-    ranked = counts.select(*group, rank.alias("entity_rank"), "name", F.col("count").alias("event_count"))
-    return ranked.where(F.col("entity_rank") <= top)
+    event_count = F.count_distinct("globaleventid").alias("event_count")
+    counts = named_by_events(dated, docs, kinds).groupBy(*group, "name").agg(event_count)
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("event_count"), "name"))
+    return counts.select(*group, rank.alias("entity_rank"), "name", "event_count").where(F.col("entity_rank") <= top)
 
 
-def daily_themes(articles: DataFrame, docs: DataFrame) -> DataFrame:
+def daily_themes(events: DataFrame, docs: DataFrame) -> DataFrame:
     """Per country, day and theme: events, their share of the day's events, and their coverage, tone and impact."""
     day = ("country", "news_date")
-    dated = articles.withColumn("news_date", F.col("added_time").cast("date")).dropna(subset="news_date")
+    dated = events.where("added_time IS NOT NULL").withColumn("news_date", F.col("added_time").cast("date"))
     themes = (
-        dated.join(article_names(docs, ["theme"]), "sourceurl")
+        named_by_events(dated, docs, ["theme"])
+        .dropDuplicates(["country", "globaleventid", "name"])
         .groupBy(*day, F.col("name").alias("theme"))
         .agg(
             F.count("*").alias("event_count"),

@@ -84,7 +84,9 @@ def by_country(events: DataFrame, countries: DataFrame | None = None) -> DataFra
 
 def latest_per_article(country_events: DataFrame) -> DataFrame:
     """The last event of each country and URL. Events without a URL count as one article."""
-    return latest(country_events, ARTICLE, *EVENT_ORDER)
+    # URLs share long prefixes, so leading with a hash spares the sort most of its text comparisons.
+    hashed = country_events.withColumn("_hash", F.xxhash64(*ARTICLE))
+    return latest(hashed, ["_hash", *ARTICLE], *EVENT_ORDER).drop("_hash")
 
 
 def parse_events(events: DataFrame) -> DataFrame:

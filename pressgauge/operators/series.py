@@ -7,6 +7,7 @@ gives every piece what it needs from its neighbours, so both ways return the sam
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class Frame:
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 

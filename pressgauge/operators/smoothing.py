@@ -1,11 +1,8 @@
 """Exponential smoothing as plain window functions, in one pass and over the whole history.
 
-Smoothing is the recurrence ``s[t] = s[t-1] + weight * (x[t] - s[t-1])``, which SQL cannot state directly. With
-``decay = 1 - weight``, the gap ``s - x`` is the sum of all past moves of ``x``, each shrunk by ``decay`` per row.
-That is a running sum of ``move / decay**t`` times ``decay**t``. Because the powers would overflow on a long
-series, the sum restarts in blocks and each block adds what the earlier ones left behind.
-
-Summing moves rather than values keeps a constant series exactly constant.
+Smoothing is a recurrence, ``y[t] = decay * y[t-1] + term[t]``, which SQL cannot state directly. Its solution is a
+running sum of ``term / decay**t``, times ``decay**t``. Because those powers would overflow on a long series, the
+sum restarts in blocks, and each block adds what the earlier ones left behind.
 """
 
 import math
@@ -24,21 +21,32 @@ BLOCK_ORDER = ("_block", "_step")
 
 
 @dataclass(frozen=True)
-class Smoothed:
-    """A column to smooth. It may be null only before its first value.
+class Decaying:
+    """``offset`` plus the sum of every ``term`` so far, each of which loses the share ``weight`` per row.
 
-    The result starts at the first value, or at ``start`` where that is given and not null.
+    ``term`` may use windows of the frame. A null term adds nothing, and a null offset gives null.
     """
 
-    column: str
+    term: Column
     weight: float
-    start: Column | None = None
+    offset: Column
 
     def __post_init__(self) -> None:
         if not 0 < self.weight <= MAX_WEIGHT:
             raise ValueError(f"The weight must be above 0 and at most {MAX_WEIGHT}, not {self.weight}")
 
 
+def moving_average(frame: Frame, column: str, weight: float, start: Column | None = None) -> Decaying:
+    """The exponential average of a column that is null only before its first value.
+
+    It begins at that value, or at ``start`` where that is not null. It is stated as the value plus the decaying
+    sum of its past moves, which keeps a constant series exactly constant.
+    """
+    value = F.col(column)
+    lag_behind = (1 - weight) * (frame.lag(value) - value)
+    return Decaying(lag_behind if start is None else F.coalesce(lag_behind, start - value), weight, offset=value)
+
+
 def span_weight(rows: int) -> float:
     """The weight of the conventional moving average over ``rows`` rows."""
     return 2 / (rows + 1)
@@ -49,36 +57,34 @@ def memory_rows(weight: float) -> int:
     return math.ceil(math.log(sys.float_info.min) / math.log(1 - weight))
 
 
-def in_blocks(rows: DataFrame, frame: Frame) -> tuple[DataFrame, Frame]:
+def in_blocks(rows: DataFrame, frame: Frame, **also: Column) -> tuple[DataFrame, Frame]:
     """Numbers the rows by block and step. All windows of the returned frame share one sort with :func:`smooth`."""
-    place = F.row_number().over(frame.window) - 1
-    numbered = rows.withColumn("_step", place).withColumns(
-        {"_block": F.floor(F.col("_step") / BLOCK_ROWS), "_step": F.col("_step") % BLOCK_ROWS}
-    )
-    return numbered, Frame(frame.keys, BLOCK_ORDER)
+    place = F.col("_step")
+    numbered = rows.withColumns({"_step": F.row_number().over(frame.window) - 1, **also})
+    blocked = numbered.withColumns({"_block": F.floor(place / BLOCK_ROWS), "_step": place % BLOCK_ROWS})
+    return blocked, Frame(frame.keys, BLOCK_ORDER)
 
 
-def smooth(rows: DataFrame, frame: Frame, **columns: Smoothed) -> DataFrame:
-    """Adds the smoothed columns under the given names."""
+def smooth(rows: DataFrame, frame: Frame, **columns: Decaying) -> DataFrame:
+    """Adds the decaying sums under the given names."""
     kept = [name for name in rows.columns if name not in columns]
-    if frame.order != BLOCK_ORDER:
-        rows, frame = in_blocks(rows, frame)
+    terms = {f"_{name}": F.coalesce(column.term, F.lit(0.0)) for name, column in columns.items()}
+    rows, frame = (rows.withColumns(terms), frame) if frame.order == BLOCK_ORDER else in_blocks(rows, frame, **terms)
     in_block = Frame((*frame.keys, "_block"), ("_step",)).up_to()
-    step = F.col("_step")
+    from_middle, from_last_block = F.col("_step") - BLOCK_ROWS // 2, F.col("_step") + 1
 
-    moves, own_gaps, results = {}, {}, []
-    for name, smoothed in columns.items():
-        value, decay, gap = F.col(smoothed.column), 1 - smoothed.weight, f"_gap_{name}"
-        opening_gap = F.lit(None) if smoothed.start is None else smoothed.start - value
-        moves[gap] = F.coalesce(decay * (frame.lag(value) - value), opening_gap, F.lit(0.0))
-        scale = F.pow(F.lit(decay), step - BLOCK_ROWS // 2)
-        own_gaps[gap] = scale * F.sum(F.col(gap) / scale).over(in_block)
-        inherited = F.pow(F.lit(decay), step + 1) * _left_behind(F.col("_block_ends")[gap], decay**BLOCK_ROWS)
-        results.append((value + (F.col(gap) + inherited)).alias(name))
+    own_sums, results = {}, []
+    for name, column in columns.items():
+        own, decay = F.col(f"_{name}"), 1 - column.weight
+        scale = F.pow(decay, from_middle)
+        own_sums[f"_{name}"] = scale * F.sum(own / scale).over(in_block)
+        inherited = F.pow(decay, from_last_block) * _left_behind(f"_block_ends._{name}", decay**BLOCK_ROWS)
+        results.append((column.offset + (own + inherited)).alias(name))
 
-    block_ends = F.collect_list(F.when(step == BLOCK_ROWS - 1, F.struct(*own_gaps))).over(frame.up_to(-1))
-    return rows.withColumns(moves).withColumns(own_gaps).withColumn("_block_ends", block_ends).select(*kept, *results)
+    block_end = F.when(F.col("_step") == BLOCK_ROWS - 1, F.struct(*own_sums))
+    summed = rows.withColumns(own_sums).withColumn("_block_ends", F.collect_list(block_end).over(frame.up_to(-1)))
+    return summed.select(*kept, *results)
 
 
-def _left_behind(block_ends: Column, block_decay: float) -> Column:
-    return F.aggregate(block_ends, F.lit(0.0), lambda so_far, end: so_far * block_decay + end)
+def _left_behind(block_ends: str, block_decay: float) -> Column:
+    return F.expr(f"aggregate({block_ends}, 0D, (so_far, block_end) -> so_far * {block_decay!r}D + block_end)")

@@ -34,7 +34,8 @@ def top_entities_by_country(spark: SparkSession, data_dir: str, settings: Settin
 def daily_theme_tone(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tracks each theme's daily number and share of events, and their coverage, tone and impact, per country."""
     stages = NewsStages(Run(spark, data_dir, settings))
-    articles = stages.articles().select("country", "sourceurl", "added_time", "nummentions", "avgtone", "goldsteinscale")
+    measures = ("nummentions", "avgtone", "goldsteinscale")
+    articles = stages.articles().select("country", "sourceurl", "globaleventid", "added_time", *measures)
     return mentions.daily_themes(materialize(articles), stages.annotations())
 
 

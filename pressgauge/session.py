@@ -10,8 +10,11 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Recording the Python call site of every column expression doubles the calls that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and isolated sessions would each compile their own.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -33,16 +33,19 @@ def read_table(spark: SparkSession, table: str, location: str, file_format: str
     ``location`` is a path, or ``table:`` followed by a name in the catalog. The partition column of a feed that is
     stored by ingestion day is kept, so that a lookback can skip whole days.
     """
-    declared = SCHEMAS[table]
     if location.startswith(CATALOG_PREFIX):
-        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+        rows = _conformed(spark.table(location.removeprefix(CATALOG_PREFIX)), table)
     elif (stored := Table(Folder(spark, location))).exists():
-        rows = LandedFeed(stored.folder).landed() if table in NEWS_FEEDS else stored.read()
+        rows = _conformed(LandedFeed(stored.folder).landed() if table in NEWS_FEEDS else stored.read(), table)
     else:
         rows = _read_files(spark, table, location, file_format)
-    require_columns(rows, declared, table)
-    partition = [F.col(INGEST_DAY)] if INGEST_DAY in rows.columns else []
-    return rows.select(*(F.expr(f"CAST({name} AS {kind}) AS {name}") for name, kind in declared.items()), *partition)
+    return rows.drop(*(name for name in rows.columns if name not in (*SCHEMAS[table], INGEST_DAY)))
+
+
+def _conformed(rows: DataFrame, table: str) -> DataFrame:
+    require_columns(rows, SCHEMAS[table], table)
+    declared = (F.col(name).cast(data_type).alias(name) for name, data_type in SCHEMAS[table].items())
+    return rows.select(*declared, *(name for name in rows.columns if name == INGEST_DAY))
 
 
 def _read_files(spark: SparkSession, table: str, path: str, file_format: str) -> DataFrame:

@@ -63,20 +63,7 @@ def stream_match_documents(spark: SparkSession, data_dir: str, settings: Setting
     if not hot_urls.exists():
         hot_urls.replace(hot_keys(run.source("news_events"), "sourceurl"))
 
-    events = _once_each(open_feed(run, "news_events"), "globaleventid", "event_at", "sourceurl")
-    docs = _once_each(open_feed(run, "news_docs"), "gkgrecordid", "doc_at", "documentidentifier", "sourcecommonname", "v2themes")
-    events = into_one_slice(events, "sourceurl", hot_urls.read(), by=F.col("globaleventid")).alias("event")
-    docs = into_every_slice(docs, "documentidentifier", hot_urls.read()).alias("doc")
-    event_at, doc_at, window = F.col("event_at"), F.col("doc_at"), F.lit(MATCH_WINDOW)
-    same_article = [F.col("sourceurl") == F.col("documentidentifier"), F.col("event._slice") == F.col("doc._slice")]
-    matches = events.join(docs, [*same_article, doc_at >= event_at - window, doc_at <= event_at + window]).select(
-        "globaleventid",
-        "gkgrecordid",
-        "sourceurl",
-        "sourcecommonname",
-        "v2themes",
-        seconds_between(F.col("event.ingested_at"), F.col("doc.ingested_at")).alias("gap_seconds"),
-    )
+    matches = match_streams(open_feed(run, "news_events"), open_feed(run, "news_docs"), hot_urls.read())
     catch_up(run, "matches", matches, "append", table.append)
     return table.read()
 
@@ -132,6 +119,27 @@ def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
+def match_streams(events: DataFrame, docs: DataFrame, hot_urls: DataFrame) -> DataFrame:
+    """Joins two streams by URL within the match window. ``hot_urls`` must stay the same for a checkpoint's life."""
+    events = _once_each(events, "globaleventid", "event_at", "sourceurl")
+    docs = _once_each(docs, "gkgrecordid", "doc_at", "documentidentifier", "sourcecommonname", "v2themes")
+
+    # The key includes a span of time, so a row of a long-lived page meets only the state near its own time.
+    # An annotation's window reaches into exactly two spans.
+    reach = MATCH_WINDOW.total_seconds()
+    events = events.withColumn("_span", F.floor(F.unix_seconds("event_at") / (2 * reach)))
+    first_span = F.floor((F.unix_seconds("doc_at") - reach) / (2 * reach))
+    docs = docs.withColumn("_span", F.explode(F.array(first_span, first_span + 1)))
+
+    events = into_one_slice(events, "sourceurl", hot_urls, by=F.col("globaleventid")).alias("event")
+    docs = into_every_slice(docs, "documentidentifier", hot_urls).alias("doc")
+    same_key = F.expr("sourceurl = documentidentifier AND event._span = doc._span AND event._slice = doc._slice")
+    near = F.col("doc_at").between(F.col("event_at") - F.lit(MATCH_WINDOW), F.col("event_at") + F.lit(MATCH_WINDOW))
+    gap = seconds_between(F.col("event.ingested_at"), F.col("doc.ingested_at")).alias("gap_seconds")
+    matches = events.join(docs, same_key & near)
+    return matches.select("globaleventid", "gkgrecordid", "sourceurl", "sourcecommonname", "v2themes", gap)
+
+
 def _latest_event(*details: str) -> Column:
     """Aggregate: the struct ``event``. As a maximum it is combined before the shuffle and ignores repeats."""
     return F.max(F.struct(*EVENT_ORDER, *details)).alias("event")
