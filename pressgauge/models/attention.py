@@ -6,7 +6,7 @@ Spark builds every row's history with a window, and training is data-parallel ov
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.columns import QUANTILE_COLUMNS, QUANTILE_LEVELS
 from pressgauge.models.arrays import small_table, with_computed
-from pressgauge.models.descent import ASSESS_ROWS, Learner, logistic, split_parameters, train_epochs
+from pressgauge.models.descent import ASSESS_ROWS, Learner, logistic, split_parameters, train_epoch
 from pressgauge.models.quantiles import outcome_quantiles
 from pressgauge.models.shards import sharded
 from pressgauge.operators.series import Frame, Series
@@ -191,5 +191,7 @@ def fit_attention_forecaster(
     learner = Learner.start(layers, settings.learning_rate, settings.batch_rows, seed)
     histories = with_history(rows, series, features, scale, length).withColumn("_scaled", F.col(outcome) / scale)
     with sharded(histories, ["history", "_scaled"], dtype=np.float32, width=length * inputs + 1) as shards:
-        learner = train_epochs(shards, learner, settings.epochs)[-1]
+        # The slope of the pinball loss does not vanish near the optimum, so the steps must shrink to settle.
+        for rate in np.linspace(settings.learning_rate, 0, settings.epochs, endpoint=False):
+            (learner,) = train_epoch(shards, [replace(learner, learning_rate=float(rate))])
     return AttentionForecaster(tuple(features), scale, layers, learner.parameters)

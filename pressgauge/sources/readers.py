@@ -11,8 +11,11 @@ from pressgauge.sources.schemas import INGEST_DAY, NEWS_FEEDS, SCHEMAS, schema_o
 from pressgauge.sources.tables import Table
 
 CATALOG_PREFIX = "table:"
-# Annotations hold quotes and line feeds, and a header in another order must fail rather than swap columns.
-FORMAT_OPTIONS = {"csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}}
+# Annotations hold quotes and line feeds, a quoted empty text is not null, and a header in another order must fail
+# rather than swap columns.
+FORMAT_OPTIONS = {
+    "csv": {"header": "true", "multiLine": "true", "escape": '"', "nullValue": r"\N", "enforceSchema": "false"},
+}
 
 
 class MissingColumnError(ValueError):

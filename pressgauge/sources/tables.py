@@ -71,7 +71,7 @@ class Table:
         A restarted stream offers its last batch again. If that ``batch_id`` is already stored, nothing is
         written and the rows of the first attempt are returned.
         """
-        if not self._holds(batch_id):
+        if not self.holds(batch_id):
             self.commit(self.stage(rows), rows.schema, replaces=False, notes={**notes, "batch_id": batch_id})
         return self._read(self.commits[-1:])
 
@@ -93,7 +93,8 @@ class Table:
         live = {commit.folder for commit in self.commits}
         return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
 
-    def _holds(self, batch_id: int | None) -> bool:
+    def holds(self, batch_id: int | None) -> bool:
+        """Whether the last write was this batch of a stream."""
         return batch_id is not None and self.notes.get("batch_id") == batch_id
 
     def _next_number(self) -> int:
@@ -144,7 +145,7 @@ class KeyedTable(Table):
         self, rows: DataFrame, delete_if: Column | None = None, batch_id: int | None = None, **notes: Any
     ) -> DataFrame:
         """Inserts or replaces one row per key, or deletes the key where ``delete_if`` holds. Returns the rows."""
-        if len(self.commits) >= MAX_LIVE_WRITES and not self._holds(batch_id):
+        if len(self.commits) >= MAX_LIVE_WRITES and not self.holds(batch_id):
             self.replace(self.read(), **self.notes)
         changes = self._stamped(rows, F.lit(False) if delete_if is None else delete_if)
         return self.append(changes, batch_id, **notes).drop("_version", "_deleted")

@@ -12,6 +12,7 @@ from pressgauge.plans.run import Run
 from pressgauge.sources.readers import FORMAT_OPTIONS
 from pressgauge.sources.schemas import SCHEMAS, schema_of
 from pressgauge.sources.sizing import TASK_BYTES, cores, tasks_for
+from pressgauge.sources.tables import KeyedTable, Table
 
 # The column that tells when a row of each table arrived.
 ARRIVAL = {"news_events": "ingested_at", "news_docs": "ingested_at", "price_bars": "fetched_at"}
@@ -59,6 +60,15 @@ def catch_up(run: Run, name: str, stream: DataFrame, mode: str, write: Callable[
             query.stop()
 
 
+def store_stateful(table: Table, batch: DataFrame, number: int) -> DataFrame:
+    """Adds a batch of a stateful stream to a table, once, and returns it as stored."""
+    if table.holds(number):
+        # The stream's state advances only while the batch is computed, so a repeat cannot simply be skipped.
+        batch.write.format("noop").mode("overwrite").save()
+    write = table.upsert if isinstance(table, KeyedTable) else table.append
+    return write(batch, batch_id=number)
+
+
 def _replay_files(run: Run, table: str) -> tuple[str, int]:
     """Writes a table, once, as files that each cover a span of arrival times. Returns their folder and number."""
     replay = run.table(f"replays/{table}")

@@ -1,6 +1,7 @@
 """Streaming jobs on the event and annotation feeds."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
 from pressgauge.sources.tables import KeyedTable
-from pressgauge.streaming.feeds import catch_up, open_feed
+from pressgauge.streaming.feeds import catch_up, open_feed, store_stateful
 
 # An event and an annotation match if they were ingested at most this far apart.
 MATCH_WINDOW = timedelta(hours=24)
@@ -37,7 +38,7 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str, settings: Settings
     table = run.keyed_table("live/hourly_rollup", COUNTRY_HOUR)
     events = parse_events(open_feed(run, "news_events").dropDuplicates(["globaleventid"]))
     hours = hourly_measures(by_country(events))
-    catch_up(run, "hourly_rollup", hours, "update", lambda batch, number: table.upsert(batch, batch_id=number))
+    catch_up(run, "hourly_rollup", hours, "update", partial(store_stateful, table))
     return table.read()
 
 
@@ -48,7 +49,7 @@ def stream_latest_per_url(spark: SparkSession, data_dir: str, settings: Settings
     events = open_feed(run, "news_events").withColumns(finite_columns("avgtone"))
     details = ("eventcode", "nummentions", "avgtone", "ingested_at")
     winners = events.groupBy("sourceurl").agg(_latest_event(*details)).select("sourceurl", "event.*")
-    catch_up(run, "latest_per_url", winners, "update", lambda batch, number: table.upsert(batch, batch_id=number))
+    catch_up(run, "latest_per_url", winners, "update", partial(store_stateful, table))
     return table.read().select("globaleventid", "sourceurl", "dateadded", *details)
 
 
@@ -64,7 +65,7 @@ def stream_match_documents(spark: SparkSession, data_dir: str, settings: Setting
         hot_urls.replace(hot_keys(run.source("news_events"), "sourceurl"))
 
     matches = match_streams(open_feed(run, "news_events"), open_feed(run, "news_docs"), hot_urls.read())
-    catch_up(run, "matches", matches, "append", table.append)
+    catch_up(run, "matches", matches, "append", partial(store_stateful, table))
     return table.read()
 
 
@@ -93,7 +94,7 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
     )
 
     def update(batch: DataFrame, number: int) -> None:
-        changed = articles.upsert(batch, batch_id=number)
+        changed = store_stateful(articles, batch, number)
         series.upsert(_revised_hours(articles, changed), delete_if=F.col("event_count").isNull(), batch_id=number)
 
     catch_up(run, "hourly_news_series", tracked, "update", update)

@@ -1,10 +1,16 @@
-"""Running SQL in DuckDB and comparing tables without regard to row order."""
+"""Ways to get results out of Spark, and slow but plain computations to compare them with."""
 
+import math
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pressgauge.models.arrays import small_table
 
 
 def run_sql(query: str, data_dir: str | Path) -> pa.Table:
@@ -32,3 +38,48 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             ours, theirs = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"{name} differs:\n{ours}\n{theirs}")
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], data_type: str, values: Sequence) -> list:
+    """What a column function gives for each of the values."""
+    rows = small_table(spark, [{"value": value} for value in values], f"value {data_type}")
+    return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """All rows in a fixed order."""
+    return sorted((tuple(row.values()) for row in rows.toArrow().to_pylist()), key=repr)
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The ROC AUC by comparing every positive row with every negative one."""
+    labels, scores = np.asarray(labels), np.round(np.asarray(scores), 6)
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def descend_logistic(inputs: np.ndarray, labels: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The probabilities of the penalized logistic optimum, found by thousands of steps under a fixed bound."""
+    inputs, labels = np.asarray(inputs, float), np.asarray(labels, float)
+    if len(set(labels)) == 1:
+        return lambda rows: np.full(len(rows), labels[0])
+    design = np.column_stack([np.ones(len(inputs)), inputs])
+    penalty = np.diag([0.0] + [1.0] * inputs.shape[1])
+    bound, point = np.linalg.inv(design.T @ design / 4 + penalty), np.zeros(design.shape[1])
+    for _ in range(2000):
+        point -= bound @ (design.T @ (1 / (1 + np.exp(-design @ point)) - labels) + penalty @ point)
+    return lambda rows: 1 / (1 + np.exp(-point[0] - np.asarray(rows, float) @ point[1:]))
+
+
+def subsets(players: int) -> np.ndarray:
+    """Every subset as a row of flags; row ``n`` has the bits of ``n``."""
+    return (np.arange(2**players)[:, None] >> np.arange(players) & 1).astype(bool)
+
+
+def shapley_by_definition(worths: np.ndarray) -> np.ndarray:
+    """The Shapley values of a game, given its worth for every row of :func:`subsets`."""
+    players = len(worths).bit_length() - 1
+    values = np.zeros(players)
+    for subset, members in enumerate(subsets(players)[:-1]):
+        for player in np.flatnonzero(~members):
+            values[player] += (worths[subset | 1 << player] - worths[subset]) / math.comb(players - 1, members.sum())
+    return values / players
