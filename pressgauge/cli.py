@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--no-cache", dest="use_cache", action="store_false", help="neither store nor reuse the news stages")
     add("--format", dest="file_format", help="the format of the input tables (default: parquet)")
     add("--location", action="append", type=_assignment, metavar="TABLE=PATH", help="an input table stored elsewhere")
-    add("--live", action="store_true", help="streaming jobs read new files instead of replaying the tables")
+    add("--live", action="store_true", help="the sources of a streaming job are folders that keep receiving files")
     add("--master", help="the Spark master, if spark-submit does not set it")
     return parser
 

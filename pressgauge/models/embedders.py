@@ -31,10 +31,17 @@ class Outcome(NamedTuple):
 
 
 class Embedder(Protocol):
-    """``model_id`` tells stored vectors of different models apart; ``max_tasks`` limits concurrent callers."""
+    """What embeds texts.
+
+    Attributes:
+        model_id: Tells the stored vectors of different models apart.
+        max_tasks: The most tasks that may call the model at once, if a service sets a limit.
+        texts_per_commit: How much work a stop may lose.
+    """
 
     model_id: str
     max_tasks: int | None
+    texts_per_commit: int
 
     def embed(self, texts: pa.Array) -> Outcome: ...
 
@@ -49,6 +56,7 @@ class HashingEmbedder:
 
     width: int = DEFAULT_WIDTH
     max_tasks: int | None = None
+    texts_per_commit: int = 1_000_000_000
 
     @property
     def model_id(self) -> str:
@@ -103,6 +111,7 @@ class FunctionEmbedder:
     width: int = DEFAULT_WIDTH
     retries: RetryPolicy = RetryPolicy()
     max_tasks: int | None = None
+    texts_per_commit: int = 100_000
 
     def embed(self, texts: pa.Array) -> Outcome:
         statuses, attempts, waits = [], [], []

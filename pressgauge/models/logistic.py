@@ -98,20 +98,18 @@ def fit_logistic_per_group(
     A larger group takes its steps across its blocks, so it is never held in one place.
     """
     keys = list(keys)
-    groups = rows.groupBy(*keys).agg(
-        F.ceil(F.count("*") / task_rows).alias("blocks"), _prior_log_odds(label).alias("prior")
-    )
-    groups = materialize(groups.select(*keys, "blocks", _first_search(F.col("prior"), len(features)).alias("search")))
+    sizes = F.ceil(F.count("*") / task_rows).alias("blocks")
+    groups = materialize(rows.groupBy(*keys).agg(sizes, _prior_log_odds(label).alias("prior")))
+    first_search = _first_search(F.col("prior"), len(features)).alias("search")
     blocks = (
         rows.join(groups, keys)
-        .groupBy(*keys, "blocks", F.pmod(F.xxhash64(*PAIR_BAR), "blocks").alias("block"))
+        .groupBy(*groups.columns, F.pmod(F.xxhash64(*PAIR_BAR), "blocks"))
         .agg(F.flatten(F.collect_list(F.array(*features, label))).alias("cells"))
-        .drop("block")
     )
-    searches = _solve_in_tasks(blocks.where("blocks = 1").drop("blocks").join(groups.drop("blocks"), keys), keys)
-    large = groups.where("blocks > 1").drop("blocks")
+    searches = _solve_in_tasks(blocks.where("blocks = 1").select(*keys, first_search, "cells"), keys)
+    large = groups.where("blocks > 1").select(*keys, first_search)
     if not large.isEmpty():
-        large_blocks = spread(materialize(blocks.where("blocks > 1").drop("blocks")))
+        large_blocks = spread(materialize(blocks.where("blocks > 1").select(*keys, "cells")))
         searches = searches.union(_solve_across_blocks(large_blocks, large, keys))
     point = F.col("search.point")
     return searches.select(*keys, point[0].alias("intercept"), F.slice(point, 2, len(features)).alias("weights"))

@@ -34,9 +34,9 @@ def trailing_quantiles(returns: DataFrame, series: Series, history_rows: int = T
 
 
 def momentum_rule_metrics(bars: DataFrame, series: Series) -> DataFrame:
-    """Per series, how well "the next bar rises if RSI is above 50" does on bars with RSI and ``target``."""
-    scores = bars.select(*series.keys, *series.order, "target", F.round("momentum_rsi", 4).alias("score"))
-    scored = series.with_next(scores, label="target").dropna(subset=["score", "label"])
+    """Per series, how well "the next bar rises if RSI is above 50" does on numbered bars with RSI and ``target``."""
+    scores = bars.select(*series.keys, *series.order, "bar_no", "target", F.round("momentum_rsi", 4).alias("score"))
+    scored = series.numbered_by("bar_no").with_next(scores, label="target").dropna(subset=["score", "label"])
     metrics = classification_metrics(scored, series.keys, score="score", threshold=NEUTRAL_RSI, decimals=4)
     row_count = (F.col("positives") + F.col("negatives")).alias("row_count")
     return metrics.select(*series.keys, row_count, "positives", *METRICS)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from pressgauge.functions.vectors import PACKED_TYPE
 from pressgauge.models.embedders import Embedder
+from pressgauge.operators.keys import SLICE_ROWS, hot_keys_of_counts, into_every_slice, into_one_slice
 from pressgauge.sources.files import Folder, materialize
 from pressgauge.sources.sizing import spread
 from pressgauge.sources.tables import Table
@@ -21,8 +22,7 @@ logger = logging.getLogger(__name__)
 OUTCOME_SCHEMA = f"status string, attempts int, wait_seconds int, embedding {PACKED_TYPE}"
 # Texts per call of an embedder, which bounds the memory that a task needs for wide, dense vectors.
 TEXTS_PER_CALL = 2048
-# A run saves its progress at least once per this many texts, and at least twice if it has more than a few.
-TEXTS_PER_COMMIT = 20_000_000
+# A run with more texts than this saves its progress at least once before its end.
 FEW_TEXTS = 500
 
 
@@ -75,35 +75,46 @@ class EmbeddingStore:
         """This model's ``text_key``, ``text``, ``run_no`` and ``embedding`` rows."""
         return self._table.read().where(F.col("model_id") == self._embedder.model_id)
 
-    def add_missing(self, rows: DataFrame, text: str, texts_per_commit: int = TEXTS_PER_COMMIT) -> EmbeddingRun:
+    def with_embeddings(self, rows: DataFrame, text: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+        """:meth:`add_missing` and then :meth:`attach`, with the rows of a very frequent text spread over tasks."""
+        offered = self._offer(rows, text)
+        self._embed_missing(offered)
+        hot = hot_keys_of_counts(offered, "text_key", slice_rows)
+        keyed = into_one_slice(rows.withColumn("text_key", text_key(F.col(text))), "text_key", hot)
+        vectors = into_every_slice(self.read().select("text_key", "embedding"), "text_key", hot)
+        return keyed.join(vectors, ["text_key", "_slice"], "left").select(*rows.columns, "embedding")
+
+    def add_missing(self, rows: DataFrame, text: str) -> EmbeddingRun:
         """Embeds the distinct values of a column that the store lacks, committing the work in parts."""
+        return self._embed_missing(self._offer(rows, text))
+
+    def attach(self, rows: DataFrame, text: str) -> DataFrame:
+        """Adds the stored ``embedding`` of each row's text, or null if there is none."""
+        vectors = self.read().select("text_key", "embedding")
+        return rows.withColumn("text_key", text_key(F.col(text))).join(vectors, "text_key", "left").drop("text_key")
+
+    def _offer(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each distinct text's ``text_key`` and ``count``, and the ``text`` itself unless the store has it."""
+        texts = rows.groupBy(F.col(text).alias("text")).count().where("text IS NOT NULL")
+        texts = texts.withColumn("text_key", text_key(F.col("text")))
+        if self._table.exists():
+            texts = texts.join(self.read().select("text_key", "run_no"), "text_key", "left")
+            texts = texts.withColumn("text", F.when(F.col("run_no").isNull(), F.col("text"))).drop("run_no")
+        return materialize(texts)
+
+    def _embed_missing(self, offered: DataFrame) -> EmbeddingRun:
         run_no = self._table.notes.get("run_no", 0) + 1
-        offered = materialize(self._mark_stored(rows.select(F.col(text).alias("text"))))
+        labels = F.lit(self._embedder.model_id).alias("model_id"), F.lit(run_no).alias("run_no")
         distinct, missing = offered.agg(F.count("*"), F.count("text")).first()
-        commits = max(math.ceil(missing / texts_per_commit), 2 if missing > FEW_TEXTS else 1)
+        commits = max(math.ceil(missing / self._embedder.texts_per_commit), 2 if missing > FEW_TEXTS else 1)
 
         embedded = 0
         for part in range(commits):
-            texts = offered.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text_key"), F.lit(commits)) == part))
+            texts = offered.where(f"text IS NOT NULL AND pmod(xxhash64(text_key), {commits}) = {part}")
             vectors = embed(spread(texts), "text", self._embedder, keep_text=True).where("status = 'ok'")
-            labels = F.lit(self._embedder.model_id).alias("model_id"), F.lit(run_no).alias("run_no")
             stored = self._table.append(vectors.select(*labels, "text_key", "text", "embedding"), run_no=run_no)
             embedded += stored.count()
 
         outcome = EmbeddingRun(run_no, embedded, skipped=distinct - missing, failed=missing - embedded)
         logger.log(logging.WARNING if outcome.failed else logging.INFO, "%s", outcome)
         return outcome
-
-    def attach(self, rows: DataFrame, text: str) -> DataFrame:
-        """Adds the stored ``embedding`` of each row's text, or null if there is none."""
-        vectors = self.read().select("text_key", "embedding")
-        return rows.withColumn("text_key", text_key(F.col(text))).join(vectors, "text_key", "left").drop("text_key")
-
-    def _mark_stored(self, texts: DataFrame) -> DataFrame:
-        """One row per distinct text, in which ``text`` is null if the store has it already."""
-        distinct = texts.where("text IS NOT NULL").distinct().withColumn("text_key", text_key(F.col("text")))
-        if not self._table.exists():
-            return distinct
-        stored = self.read().select("text_key", "run_no")
-        unless_stored = F.when(F.col("run_no").isNull(), F.col("text"))
-        return distinct.join(stored, "text_key", "left").select(unless_stored.alias("text"), "text_key")

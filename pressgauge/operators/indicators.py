@@ -1,5 +1,7 @@
 """Returns and the three indicators that the direction models use: ADI, RSI and MACD."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,9 @@ def accumulation_index() -> RunningSum:
 
 
 def with_momentum(bars: DataFrame, series: Series, resume_from: str | None = None) -> DataFrame:
-    """Adds ``momentum_rsi``, ``trend_macd`` and the four averages behind them to bars with a ``known_close``."""
-    return series.sliding(bars, lambda part, frame: add_momentum(part, frame, resume_from), before=HISTORY_ROWS)
+    """Adds ``momentum_rsi``, ``trend_macd`` and the four averages behind them to the rows of :func:`with_returns`."""
+    compute = partial(add_momentum, resume_from=resume_from)
+    return series.numbered_by("bar_no").sliding(bars, compute, before=HISTORY_ROWS)
 
 
 def add_momentum(bars: DataFrame, frame: Frame, resume_from: str | None = None) -> DataFrame:

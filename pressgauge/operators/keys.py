@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A key with more rows than this is cut into slices of about this size.
 SLICE_ROWS = 20_000
 MAX_SLICES = 10_000
-# Only the heaviest keys are sliced, which bounds the broadcast. Any other key holds less than this fraction's
-# inverse of all rows and is joined in the ordinary way.
+# Only this many keys are sliced, which bounds the broadcast. Any other key holds less than a ten-thousandth of all
+# rows and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
 
 
@@ -25,15 +25,21 @@ def latest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFr
 
 def hot_keys(rows: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The hashes of the keys that need slicing, each with its number of slices."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_key_hash")).count()
-    heaviest = counts.where(F.col("count") > slice_rows).orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
-    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES)).cast("int")
-    return heaviest.select("_key_hash", slices.alias("_slices"))
+    return _heaviest(rows.groupBy(_key_hash(key)).count(), slice_rows)
 
 
-def into_one_slice(rows: DataFrame, key: str, hot: DataFrame, by: Column) -> DataFrame:
-    """Adds ``_slice``: 0 for ordinary keys, and for a hot key the slice that the hash of ``by`` picks."""
-    return _with_slices(rows, key, hot).withColumn("_slice", F.pmod(F.hash(by), F.col("_slices"))).drop("_slices")
+def hot_keys_of_counts(counts: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """:func:`hot_keys` from a table that already has each key once, with its ``count``."""
+    return _heaviest(counts.select(_key_hash(key), "count"), slice_rows)
+
+
+def into_one_slice(rows: DataFrame, key: str, hot: DataFrame, by: Column | None = None) -> DataFrame:
+    """Adds ``_slice``: 0 for ordinary keys, and for a hot key the slice that the integer ``by`` picks.
+
+    By default that is the row's input partition, which also spreads rows that are exact copies of each other.
+    """
+    picked = F.pmod(F.spark_partition_id() if by is None else by, F.col("_slices")).cast("int")
+    return _with_slices(rows, key, hot).withColumn("_slice", picked).drop("_slices")
 
 
 def into_every_slice(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
@@ -44,13 +50,22 @@ def into_every_slice(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
 def left_join_sliced(left: DataFrame, right: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """A left join whose right side may have hot keys, the one case of skew that Spark does not split by itself."""
     hot = hot_keys(right, key, slice_rows)
-    # Slicing by input partition also spreads rows that are exact copies of each other.
-    right_slices = into_one_slice(right, key, hot, by=F.spark_partition_id()).withColumn("_matched", F.lit(True))
+    right_slices = into_one_slice(right, key, hot).withColumn("_matched", F.lit(True))
     joined = into_every_slice(left, key, hot).join(right_slices, [key, "_slice"], "left")
     # A hot key always has matches, so a slice of it without any is not an unmatched row.
     return joined.where(F.col("_matched") | (F.col("_slices") == 1)).drop("_slice", "_slices", "_matched")
 
 
+def _key_hash(key: str) -> Column:
+    return F.when(F.col(key).isNotNull(), F.xxhash64(key)).alias("_key_hash")
+
+
+def _heaviest(counts: DataFrame, slice_rows: int) -> DataFrame:
+    heaviest = counts.where(F.col("count") > slice_rows).where("_key_hash IS NOT NULL")
+    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES)).cast("int").alias("_slices")
+    return heaviest.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS).select("_key_hash", slices)
+
+
 def _with_slices(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    hashed = rows.withColumn("_key_hash", F.when(F.col(key).isNotNull(), F.xxhash64(key)))
-    return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash").fillna({"_slices": 1})
+    joined = rows.select("*", _key_hash(key)).join(F.broadcast(hot), "_key_hash", "left")
+    return joined.drop("_key_hash").fillna({"_slices": 1})

@@ -9,7 +9,7 @@ from pressgauge.columns import COUNTRY_HOUR, INDICATORS, NEWS_MEASURES, PAIR, PA
 from pressgauge.functions.numbers import total
 from pressgauge.functions.times import floor_hour, time_literal
 from pressgauge.operators.indicators import HISTORY_ROWS, accumulation_index, add_momentum, with_returns
-from pressgauge.operators.series import TASK_ROWS, LastKnown, RunningSum, Series, series_length
+from pressgauge.operators.series import TASK_ROWS, LastKnown, RunningSum, Series, row_number, series_length
 from pressgauge.sources.files import materialize
 
 # A pair needs this many labelled hours to have both a training and a test row.
@@ -48,11 +48,11 @@ def label_hours(matched: DataFrame, series: Series) -> DataFrame:
 
 
 def with_indicators(labelled: DataFrame, series: Series) -> DataFrame:
-    """Adds the three indicators over each pair's labelled hours. A pair with a single row gets nulls."""
-    summed = series.accumulate(labelled, volume_adi=accumulation_index(), _rows=series_length())
-    rows = series.sliding(summed, add_momentum, before=HISTORY_ROWS)
+    """Adds ``row_no`` and the three indicators over each pair's labelled hours; nulls for a pair with one row."""
+    summed = series.accumulate(labelled, row_no=row_number(), volume_adi=accumulation_index(), _rows=series_length())
+    rows = series.numbered_by("row_no").sliding(summed, add_momentum, before=HISTORY_ROWS)
     indicators = (F.when(F.col("_rows") > 1, F.col(name)).alias(name) for name in INDICATORS)
-    return rows.select(*labelled.columns, *indicators)
+    return rows.select(*labelled.columns, "row_no", *indicators)
 
 
 def readiness(bars: DataFrame, pairs: DataFrame, hourly: DataFrame, series: Series) -> DataFrame:

@@ -16,6 +16,8 @@ DECISION_THRESHOLD = 0.5
 SCORES_PER_BAND = 1000
 # A return this close above its forecast still counts as covered.
 COVERAGE_TOLERANCE = 1e-12
+# Feature values this many standard deviations or more from the mean share one band.
+OUTER_BAND = 3
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
@@ -113,6 +115,26 @@ def feature_importance(attributions: DataFrame, keys: Sequence[str]) -> DataFram
     return features.withColumn("importance_rank", F.row_number().over(ranking))
 
 
+def attribution_summary(attributions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table behind a summary plot: each feature's overall rank, and its attributions by band of its value.
+
+    A standardized value's ``value_band`` is the nearest whole number, with everything further out in the last band.
+    """
+    attribution = F.col("attribution")
+    band = F.greatest(F.least(F.rint("feature_value"), F.lit(OUTER_BAND)), F.lit(-OUTER_BAND)).cast("int")
+    bands = attributions.groupBy(*keys, "feature", band.alias("value_band")).agg(
+        F.count("*").alias("row_count"),
+        F.min(attribution).alias("min_attribution"),
+        F.avg(attribution).alias("mean_attribution"),
+        F.max(attribution).alias("max_attribution"),
+        F.sum(F.abs(attribution)).alias("importance"),
+    )
+    whole_feature = Window.partitionBy(*keys, "feature")
+    importance = F.sum("importance").over(whole_feature) / F.sum("row_count").over(whole_feature)
+    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.round("importance", 9).desc(), "feature"))
+    return bands.withColumn("importance", importance).withColumn("importance_rank", rank)
+
+
 def _tied_wins() -> Column:
     return F.col("positives").cast("double") * F.col("negatives") / 2
 

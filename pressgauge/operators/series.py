@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pressgauge.sources.files import materialize
@@ -99,15 +99,24 @@ def series_length() -> RunningSum:
     return RunningSum(F.lit(1), Window.unboundedFollowing)
 
 
+def partitions_for(spark: SparkSession, rows: int, task_rows: int = TASK_ROWS) -> int:
+    """Enough partitions to use every core and to keep each of a moderate size."""
+    return max(cores(spark), rows // (task_rows * GROUPS_PER_PARTITION))
+
+
 @dataclass(frozen=True)
 class Series:
-    """How a table divides into series. ``keys`` are never null, and ``order`` is unique within a series."""
+    """How a table divides into series. ``keys`` are never null, and ``order`` is unique within a series.
+
+    ``place`` may name a column that already numbers each series without gaps, which saves numbering it again.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     partitions: int
     in_pieces: bool
     task_rows: int = TASK_ROWS
+    place: str | None = None
 
     @classmethod
     def measure(
@@ -122,11 +131,14 @@ class Series:
     ) -> "Series":
         """Plans from a table whose ``count`` column bounds the length of each series."""
         longest, rows = counts.agg(F.max("count"), F.sum("count")).first()
-        partitions = max(cores(counts.sparkSession), (rows or 0) // (task_rows * GROUPS_PER_PARTITION))
+        partitions = partitions_for(counts.sparkSession, rows or 0, task_rows)
         return cls(tuple(keys), tuple(order), partitions, (longest or 0) > task_rows, task_rows)
 
     def ordered_by(self, *order: str) -> "Series":
-        return replace(self, order=order)
+        return replace(self, order=order, place=None)
+
+    def numbered_by(self, place: str) -> "Series":
+        return replace(self, place=place)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffles by key once for all later groupings and windows, if whole series fit into tasks."""
@@ -163,9 +175,10 @@ class Series:
             return compute(rows, Frame(self.keys, self.order))
 
         size = max(self.task_rows, before + after)
-        place = F.col("_place")
+        numbered = rows if self.place else self.accumulate(rows, _place=row_number())
+        place = F.col(self.place or "_place")
         needed_by = F.sequence(F.floor(F.greatest(place - after, F.lit(0)) / size), F.floor((place + before) / size))
-        with_margins = self.accumulate(rows, _place=row_number()).withColumn("_piece", F.explode(needed_by))
+        with_margins = numbered.withColumn("_piece", F.explode(needed_by))
         within = Frame((*self.keys, "_piece"), self.order)
         computed = compute(with_margins.repartition(self.partitions, *within.keys), within)
         return computed.where(F.col("_piece") == F.floor(place / size)).drop("_place", "_piece")

@@ -43,9 +43,14 @@ def stored_scaler(run: Run, name: str, rows: DataFrame) -> DataFrame:
     return run.write(name, fit_scaler(rows), features=list(FEATURES))
 
 
+def outcome_rows(run: Run) -> DataFrame:
+    """The unscaled features with the next row's outcome."""
+    return with_outcome(feature_rows(run, "row_no"), run.pair_series.numbered_by("row_no")).drop("row_no", "target")
+
+
 def forecast_rows(run: Run) -> DataFrame:
-    """The unscaled features with the next row's outcome, split at the start of the test period."""
-    return split_by_time(with_outcome(feature_rows(run), run.pair_series), time_literal(run.settings.cut_time))
+    """The rows with an outcome, split at the start of the test period."""
+    return split_by_time(outcome_rows(run), time_literal(run.settings.cut_time)).drop("next_time")
 
 
 def forecast_table(run: Run) -> DataFrame:

@@ -55,9 +55,8 @@ class NewsStages:
         if extract.rows.isEmpty():
             logger.warning("No news was found for these countries and this lookback, so nothing is enriched or stored")
             return Snapshot(summarized.withColumn("embedding", F.lit(None).cast(PACKED_TYPE)), extract.data_time, False)
-        vectors = embedding_store(self.run)
-        vectors.add_missing(summarized, "combined")
-        return self._keep(self._enriched_store, vectors.attach(summarized, "combined"), extract.data_time)
+        embedded = embedding_store(self.run).with_embeddings(summarized, "combined")
+        return self._keep(self._enriched_store, embedded, extract.data_time)
 
     def hourly(self) -> DataFrame:
         """The six measures per country and hour, computed once.

@@ -29,7 +29,7 @@ def bar_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Numbers each symbol's bars and derives their returns, their direction and the next bar's direction."""
     run = Run(spark, data_dir, settings)
     returns = symbol_returns(run).select(*BAR, "bar_no", "known_close", "bar_return", "target")
-    return run.symbol_series.with_next(returns, next_target="target")
+    return run.symbol_series.numbered_by("bar_no").with_next(returns, next_target="target")
 
 
 def indicator_adi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

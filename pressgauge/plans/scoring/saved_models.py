@@ -62,6 +62,11 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: Settings =
     return metrics.feature_importance(explain_saved_trees(spark, data_dir, settings), ["family", *PAIR])
 
 
+def attribution_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Ranks the features of each tree model over all pairs, and shows how their low and high values move it."""
+    return metrics.attribution_summary(explain_saved_trees(spark, data_dir, settings), ["family"])
+
+
 def _tree_scores(run: Run, condition: str = "true") -> DataFrame:
     models = trees.load_ensembles(run.source("saved_trees"), FEATURES)
     return trees.score_ensembles(spread(forecast_table(run).where(condition)), models, FEATURES, SCORED_ROW)

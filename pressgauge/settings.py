@@ -32,7 +32,7 @@ class Settings:
         attention: The settings of the sequence forecaster.
         file_format: The format of the input tables, which is also their file extension.
         locations: Paths, or ``table:`` and a catalog name, for input tables that are not in the data folder.
-        live: Whether streaming jobs watch their source folders for new files instead of replaying stored tables.
+        live: Whether the sources of streaming jobs are folders that receive files in the order of their arrival.
         task_rows: The most rows of one series that a task handles. Longer series are cut into pieces.
     """
 

@@ -29,10 +29,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The number of bytes stored at or under this path."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -52,7 +48,10 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Sets a file's modification time, and fails on a file system that ignores the request."""
         self._files.setTimes(self._entry(name), epoch_millis, -1)
+        if self._files.getFileStatus(self._entry(name)).getModificationTime() != epoch_millis:
+            raise NotImplementedError(f"The file system of {self.path} cannot set modification times")
 
     def new_scratch(self) -> "Folder":
         """Makes a subfolder with a unique name, which is removed again when the application ends."""

@@ -30,18 +30,24 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
         raise MissingColumnError(f"{table} lacks the required column(s): {', '.join(missing)}")
 
 
+def holds_plain_files(spark: SparkSession, location: str) -> bool:
+    """Whether a location is neither a catalog table nor a table that this library stored."""
+    return not location.startswith(CATALOG_PREFIX) and not Table(Folder(spark, location)).exists()
+
+
 def read_table(spark: SparkSession, table: str, location: str, file_format: str = "parquet") -> DataFrame:
     """Reads one input table with its declared schema.
 
     ``location`` is a path, or ``table:`` followed by a name in the catalog. The partition column of a feed that is
     stored by ingestion day is kept, so that a lookback can skip whole days.
     """
-    if location.startswith(CATALOG_PREFIX):
+    if holds_plain_files(spark, location):
+        rows = _read_files(spark, table, location, file_format)
+    elif location.startswith(CATALOG_PREFIX):
         rows = _conformed(spark.table(location.removeprefix(CATALOG_PREFIX)), table)
-    elif (stored := Table(Folder(spark, location))).exists():
-        rows = _conformed(LandedFeed(stored.folder).landed() if table in NEWS_FEEDS else stored.read(), table)
     else:
-        rows = _read_files(spark, table, location, file_format)
+        folder = Folder(spark, location)
+        rows = _conformed(LandedFeed(folder).landed() if table in NEWS_FEEDS else Table(folder).read(), table)
     return rows.drop(*(name for name in rows.columns if name not in (*SCHEMAS[table], INGEST_DAY)))
 
 

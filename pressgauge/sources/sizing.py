@@ -5,8 +5,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from pressgauge.sources.files import Folder
-
 # The input that Spark gives one task by default.
 TASK_BYTES = 128 * 1024 * 1024
 # More calendar periods than any feed has: a century of days.
@@ -32,15 +30,18 @@ def count_by_period(rows: DataFrame, period: Column) -> dict[date, int]:
     return dict(sorted((row["period"], row["count"]) for row in counts))
 
 
+def file_count(stored: DataFrame) -> int:
+    """How many files lie behind a DataFrame, without fetching their names."""
+    return len(stored._jdf.inputFiles())
+
+
 def tasks_for(stored: DataFrame) -> int:
-    """Roughly how many tasks it takes to read the files behind a DataFrame."""
-    files = stored.inputFiles()
-    if len(files) >= cores(stored.sparkSession):
-        return len(files)
-    return sum(math.ceil(Folder(stored.sparkSession, file).size() / TASK_BYTES) for file in files)
+    """How many tasks' worth of bytes lie behind a DataFrame, by the planner's estimate."""
+    return math.ceil(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / TASK_BYTES)
 
 
 def spread(stored: DataFrame) -> DataFrame:
     """Deals a small stored table out to all cores before costly work per row. A large one is not shuffled."""
     available = cores(stored.sparkSession)
-    return stored.repartition(available) if 0 < tasks_for(stored) < available else stored
+    is_small = file_count(stored) < available and tasks_for(stored) < available
+    return stored.repartition(available) if is_small else stored

@@ -7,16 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pressgauge.plans.run import Run
-from pressgauge.sources.readers import FORMAT_OPTIONS
+from pressgauge.sources.readers import FORMAT_OPTIONS, holds_plain_files
 from pressgauge.sources.schemas import SCHEMAS, schema_of
-from pressgauge.sources.sizing import TASK_BYTES, cores, tasks_for
+from pressgauge.sources.sizing import TASK_BYTES, cores, file_count, tasks_for
 from pressgauge.sources.tables import KeyedTable, Table
 
 # The column that tells when a row of each table arrived.
 ARRIVAL = {"news_events": "ingested_at", "news_docs": "ingested_at", "price_bars": "fetched_at"}
-# A replay has at least this many batches.
+# A stored table is streamed in at least this many batches.
 MIN_BATCHES = 3
 # A batch gives each core at most this many tasks' worth of input, which also bounds what one key can bring.
 TASKS_PER_CORE = 8
@@ -26,24 +27,34 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-def open_feed(run: Run, table: str) -> DataFrame:
-    """An input table as a stream with its declared schema.
+def open_feed(run: Run, table: str, in_order: bool = False) -> DataFrame:
+    """An input table as a stream with its declared schema, in batches of bounded size.
 
-    A live feed is the table's folder, watched for new files. Otherwise the stored rows are replayed, unchanged,
-    in the order in which they arrived.
+    A folder of files is read where it lies, and later runs pick up the files added since. A table that Spark cannot
+    stream in several batches, such as a single file, is first copied into files by time of arrival. So is any table
+    that is needed ``in_order`` of arrival, unless the settings say that it is a live feed, which arrives that way.
     """
+    settings, location = run.settings, run.location(table)
     reader = run.spark.readStream.schema(schema_of(table))
     batch_tasks = cores(run.spark) * TASKS_PER_CORE
-    if run.settings.live:
-        file_format = run.settings.file_format
-        options = {**FORMAT_OPTIONS.get(file_format, {}), "maxBytesPerTrigger": batch_tasks * TASK_BYTES}
-        return reader.format(file_format).options(**options).load(run.location(table)).select(*SCHEMAS[table])
-    path, files = _replay_files(run, table)
-    return reader.option("maxFilesPerTrigger", min(math.ceil(files / MIN_BATCHES), batch_tasks)).parquet(path)
+
+    def in_batches(files: int) -> DataStreamReader:
+        return reader.option("maxFilesPerTrigger", min(math.ceil(files / MIN_BATCHES), batch_tasks))
+
+    if settings.live:
+        reader = reader.option("maxBytesPerTrigger", batch_tasks * TASK_BYTES)
+    elif not in_order and holds_plain_files(run.spark, location) and file_count(run.source(table)) >= MIN_BATCHES:
+        reader = in_batches(file_count(run.source(table)))
+    else:
+        path, files = _replay_files(run, table)
+        return in_batches(files).parquet(path)
+    reader = reader.format(settings.file_format).options(**FORMAT_OPTIONS.get(settings.file_format, {}))
+    return reader.load(location).select(*SCHEMAS[table])
 
 
 def catch_up(run: Run, name: str, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> None:

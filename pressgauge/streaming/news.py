@@ -132,7 +132,7 @@ def match_streams(events: DataFrame, docs: DataFrame, hot_urls: DataFrame) -> Da
     first_span = F.floor((F.unix_seconds("doc_at") - reach) / (2 * reach))
     docs = docs.withColumn("_span", F.explode(F.array(first_span, first_span + 1)))
 
-    events = into_one_slice(events, "sourceurl", hot_urls, by=F.col("globaleventid")).alias("event")
+    events = into_one_slice(events, "sourceurl", hot_urls, by=F.xxhash64("globaleventid")).alias("event")
     docs = into_every_slice(docs, "documentidentifier", hot_urls).alias("doc")
     same_key = F.expr("sourceurl = documentidentifier AND event._span = doc._span AND event._slice = doc._slice")
     near = F.col("doc_at").between(F.col("event_at") - F.lit(MATCH_WINDOW), F.col("event_at") + F.lit(MATCH_WINDOW))

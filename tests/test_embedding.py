@@ -72,7 +72,7 @@ def test_a_stopped_run_keeps_its_commits_and_the_next_does_the_rest(spark, tmp_p
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "commit", commit_only_once)
-        EmbeddingStore(folder, HashingEmbedder()).add_missing(texts, "summary", texts_per_commit=10)
+        EmbeddingStore(folder, HashingEmbedder(texts_per_commit=10)).add_missing(texts, "summary")
 
     store = EmbeddingStore(folder, HashingEmbedder())
     saved = store.read().count()
@@ -83,6 +83,12 @@ def test_a_stopped_run_keeps_its_commits_and_the_next_does_the_rest(spark, tmp_p
     assert EmbeddingStore(folder, HashingEmbedder(8)).add_missing(texts, "summary").embedded == 30
 
 
+def test_slicing_a_frequent_text_changes_no_row(spark, tmp_path):
+    store = EmbeddingStore(Folder(spark, str(tmp_path)), HashingEmbedder())
+    rows = spark.range(90).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'same' WHEN 1 THEN string(id) END AS summary")
+    assert tuples(store.with_embeddings(rows, "summary", slice_rows=5)) == tuples(store.attach(rows, "summary"))
+
+
 def test_a_callers_function_is_used_and_its_failures_do_not_dilute_the_mean(spark, make_tables, tmp_path):
     themes = {1: "LOW", 2: "HIGH", 3: "BROKEN"}
     data_dir = make_tables(

@@ -21,7 +21,7 @@ def test_sliced_join_equals_the_plain_join(spark):
 def test_copies_of_one_row_are_spread_over_slices(spark):
     rows = annotations(spark)
     hot = hot_keys(rows, "url", slice_rows=20)
-    sliced = into_one_slice(rows, "url", hot, by=F.spark_partition_id())
+    sliced = into_one_slice(rows, "url", hot)
     assert hot.count() == 1
     assert sliced.where("url = 'hot'").groupBy("_slice").count().agg(F.max("count")).first()[0] < 300
 

@@ -68,6 +68,15 @@ def test_rows_may_arrive_in_any_order(spark, awkward_dir, live_dir, tmp_path, ru
     assert_same_rows(result.toArrow(), run_sql(statement(job.__name__), awkward_dir))
 
 
+def test_a_folder_of_files_is_streamed_where_it_lies(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/news_events.parquet").repartition(6).write.parquet(f"{tmp_path}/events")
+    settings = Settings(store_dir=f"{tmp_path}/store", locations={"news_events": f"{tmp_path}/events"})
+    result = news.stream_latest_per_url(spark, small_dir, settings)
+    assert_same_rows(result.toArrow(), run_sql(statement("stream_latest_per_url"), small_dir))
+    assert len(Run(spark, small_dir, settings).table("live/latest_per_url").commits) == 3
+    assert not (tmp_path / "store/replays").exists()
+
+
 def test_one_feed_may_run_months_ahead_and_hot_urls_are_sliced(spark, awkward_dir, live_dir, tmp_path, run_with_a_stop):
     run = Run(spark, awkward_dir, Settings(store_dir=str(tmp_path / "store")))
     assert not run.write("live/hot_urls", hot_keys(run.source("news_events"), "sourceurl", slice_rows=5)).isEmpty()

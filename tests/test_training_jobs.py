@@ -193,6 +193,13 @@ def test_stored_tree_attributions_add_up_and_are_ranked(spark, awkward_dir):
     sizes = found.assign(size=found.attribution.abs()).groupby(groups)["size"].mean()
     np.testing.assert_allclose(frame(saved_models.feature_importance(spark, awkward_dir), groups).mean_abs_attribution, sizes)
 
+    summary = frame(saved_models.attribution_summary(spark, awkward_dir), ["family", "feature", "value_band"])
+    bands = found.groupby(["family", "feature", found.feature_value.round().clip(-3, 3) + 0]).attribution
+    np.testing.assert_allclose(summary[["row_count", "mean_attribution"]], bands.agg(["size", "mean"]), atol=1e-12)
+    overall = found.attribution.abs().groupby([found.family, found.feature]).mean()
+    ranks = summary.groupby(["family", "feature"]).importance_rank.max()
+    np.testing.assert_array_equal(ranks, overall.groupby("family").rank(ascending=False))
+
 
 def test_stored_network_attributions_add_up(spark, awkward_dir):
     order = ["network_id", *KEY]
