@@ -24,6 +24,16 @@ def ratio(numerator: Column, denominator: Column, otherwise: float = 0.0) -> Col
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(otherwise))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The value, held within the two limits. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
+def pinball(error: Column, level: float) -> Column:
+    """The loss of a quantile forecast that the outcome exceeded by ``error``."""
+    return F.greatest(level * error, (level - 1) * error)
+
+
 def total(value: Column) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

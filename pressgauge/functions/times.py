@@ -4,7 +4,7 @@ Times are ``timestamp_ntz`` values that hold UTC. Nothing here passes through th
 results are the same wherever a job runs.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,12 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def within_days(time: Column, first: date, end: date) -> Column:
+    """Whether a time lies from the day ``first`` until before the day ``end``, in a form that reaches the scan."""
+    start, stop = (time_literal(datetime(day.year, day.month, day.day)) for day in (first, end))
+    return (time >= start) & (time < stop)
+
+
 def pack_time(moment: datetime) -> int:
     """A time as the number ``yyyyMMddHHmmss``, the form that the news feeds use."""
     return int(moment.strftime("%Y%m%d%H%M%S"))

@@ -1,7 +1,7 @@
 """Moving between DataFrames and NumPy arrays, one batch at a time."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Model = TypeVar("Model")
+
 
 def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Numeric columns side by side. An array column, of equal length in all rows, gives one column per element."""
@@ -29,21 +31,39 @@ def with_computed(
     inputs: Sequence[str],
     outputs: str,
     compute: Callable[[np.ndarray], Sequence[np.ndarray]],
-    keep: Sequence[str] | None = None,
+    keep: Sequence[str],
 ) -> DataFrame:
-    """Adds the columns that ``outputs`` declares, computed from the matrix of ``inputs`` of each batch.
-
-    The result has the ``keep`` columns before them, or all columns. Only those and the inputs enter Python.
-    """
-    kept = list(rows.columns if keep is None else keep)
-    schema = StructType([rows.schema[name] for name in kept] + StructType.fromDDL(outputs).fields)
+    """The ``keep`` columns and those that ``outputs`` declares, computed from each batch's matrix of ``inputs``."""
+    schema = StructType([rows.schema[name] for name in keep] + StructType.fromDDL(outputs).fields)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             computed = map(to_column, compute(to_matrix(batch, inputs)))
-            yield pa.record_batch([*(batch[name] for name in kept), *computed], names=schema.names)
+            yield pa.record_batch([*(batch[name] for name in keep), *computed], names=schema.names)
+
+    return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(extend, schema)
+
+
+def per_model(
+    rows: DataFrame,
+    models: Mapping[str, Model],
+    inputs: Sequence[str],
+    compute: Callable[[Model, np.ndarray], np.ndarray],
+    keep: Sequence[str],
+) -> DataFrame:
+    """One row per input row and ``model``, with the array ``values`` of what ``compute`` gives for that row.
+
+    All models share one trip of the rows through Python.
+    """
+    columns = [f"_model_{place}" for place in range(len(models))]
+
+    def compute_all(matrix: np.ndarray) -> list[np.ndarray]:
+        return [compute(model, matrix).reshape(len(matrix), -1) for model in models.values()]
 
-    return rows.select(*dict.fromkeys([*kept, *inputs])).mapInArrow(extend, schema)
+    if models:
+        rows = with_computed(rows, inputs, ", ".join(f"{name} array<double>" for name in columns), compute_all, keep)
+    results = (F.struct(F.lit(name), F.col(column).alias("values")) for name, column in zip(models, columns))
+    return rows.select(*keep, F.inline(F.array(*results).cast("array<struct<model:string,values:array<double>>>")))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -118,7 +118,8 @@ class AttentionLayers:
         at_scores = seen.attention * (at_attention - (seen.attention * at_attention).sum(axis=1, keepdims=True))
         at_query = (at_scores[:, None, :] @ seen.encoded)[:, 0] / hidden**0.5
         of_ask[:] = seen.encoded[:, 0].T @ at_query
-        at_encoded = seen.attention[:, :, None] * at_context[:, None, :hidden] + at_scores[:, :, None] * seen.query[:, None]
+        at_encoded = seen.attention[:, :, None] * at_context[:, None, :hidden]
+        at_encoded += at_scores[:, :, None] * seen.query[:, None]
         at_encoded[:, 0] += at_fused + at_context[:, hidden:] + at_query @ ask.T
 
         at_encoded *= 1 - seen.encoded * seen.encoded
@@ -136,15 +137,14 @@ def with_history(rows: DataFrame, series: Series, features: Sequence[str], scale
     """
     bar_return = F.asinh(F.col("bar_return") / scale)
     step = [*map(F.asinh, features), bar_return, F.abs(bar_return), F.lit(1.0)]
-    width = length * len(step)
 
     def gather(part: DataFrame, frame: Frame) -> DataFrame:
         steps = part.withColumn("history", F.array(*step).cast("array<float>"))
         return steps.withColumn("history", F.collect_list("history").over(frame.trailing(length)))
 
-    newest_first = series.sliding(rows, gather, before=length - 1).withColumn("history", F.flatten(F.reverse("history")))
-    padding = F.array_repeat(F.lit(0).cast("float"), width - F.size("history"))
-    return newest_first.withColumn("history", F.concat("history", padding))
+    padding = F.array_repeat(F.lit(0).cast("float"), len(step) * (length - F.size("history")))
+    newest_first = F.concat(F.flatten(F.reverse("history")), padding)
+    return series.sliding(rows, gather, before=length - 1).withColumn("history", newest_first)
 
 
 @dataclass(frozen=True)

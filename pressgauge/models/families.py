@@ -10,13 +10,16 @@ from pressgauge.columns import FEATURES
 from pressgauge.models.logistic import LogisticModel, fit_logistic
 from pressgauge.models.network import GatedNetwork
 from pressgauge.models.selection import NetworkSettings, fit_network
-from pressgauge.models.trees import BoostingSettings, ForestSettings, TreeEnsemble, fit_boosted, fit_forest
+from pressgauge.models.tree_fitting import BoostingSettings, ForestSettings, fit_boosted, fit_forest
+from pressgauge.models.trees import TreeEnsemble
 from pressgauge.sources.tables import Table
 
 MODEL_TYPES = {"logistic": LogisticModel, "forest": TreeEnsemble, "boosted": TreeEnsemble, "network": GatedNetwork}
 
 
 class DirectionModel(Protocol):
+    """A fitted model of any family."""
+
     features: tuple[str, ...]
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -28,6 +31,8 @@ class DirectionModel(Protocol):
 
 @dataclass(frozen=True)
 class ModelSettings:
+    """The seed and the settings of each family."""
+
     seed: int = 42
     boosted: BoostingSettings = BoostingSettings()
     forest: ForestSettings = ForestSettings()

@@ -160,8 +160,9 @@ def _solve_across_blocks(blocks: DataFrame, searches: DataFrame, keys: list[str]
             yield batch.select([*keys, "search"]).append_column("sums", to_column(sums))
 
     def advance(group: pa.Table) -> pa.Table:
-        search = Search(**group["search"][0].as_py()).advance(np.sum(group["sums"].to_pylist(), axis=0), TOLERANCE)
-        return group.select(keys).slice(0, 1).append_column("search", pa.array([search._asdict()], group["search"].type))
+        first, sums = group.slice(0, 1), np.sum(group["sums"].to_pylist(), axis=0)
+        search = Search(**first["search"][0].as_py()).advance(sums, TOLERANCE)
+        return first.select(keys).append_column("search", pa.array([search._asdict()], first["search"].type))
 
     with_sums = StructType(searches.schema.fields + StructType.fromDDL("sums array<double>").fields)
     while not (unsolved := searches.where("NOT search.done")).isEmpty():

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.columns import PAIR
-from pressgauge.models.arrays import small_table, with_computed
+from pressgauge.models.arrays import per_model, small_table
 from pressgauge.models.descent import ASSESS_ROWS, logistic, split_parameters
 from pressgauge.models.sampling import explain_by_sampling
 from pressgauge.sources.schemas import schema_of
@@ -100,6 +100,8 @@ def _gates(layer: np.ndarray, signal: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class GatedNetwork:
+    """A fitted network with the order of its inputs."""
+
     features: tuple[str, ...]
     layers: GatedLayers
     parameters: np.ndarray
@@ -145,14 +147,8 @@ def score_networks(
     rows: DataFrame, networks: Mapping[str, GatedNetwork], features: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """One row per input row and ``network_id``, with its ``probability``."""
-
-    def probabilities(matrix: np.ndarray) -> list[np.ndarray]:
-        return [np.reshape([network.probability(matrix) for network in networks.values()], (-1, len(matrix))).T]
-
-    scored = with_computed(rows, features, "probabilities array<double>", probabilities, keep)
-    scored = scored.select(*keep, F.posexplode("probabilities").alias("model", "probability"))
-    network_id = F.get(F.lit(list(networks)).cast("array<string>"), "model")
-    return scored.select(network_id.alias("network_id"), *keep, "probability")
+    scored = per_model(rows, networks, features, GatedNetwork.probability, keep)
+    return scored.select(F.col("model").alias("network_id"), *keep, F.col("values")[0].alias("probability"))
 
 
 def explain_networks(

@@ -8,6 +8,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -79,8 +80,12 @@ class LinearProblem:
 def solve_together(shards: Shards, problems: Sequence[LinearProblem], tolerance: float) -> list[Sequence[float]]:
     """Each problem's optimum, intercept first. One pass over the shards serves all that are still unsolved."""
     searches = [Search.start(problem.first_intercept, len(problem.inputs)) for problem in problems]
-    while unsolved := {place: search.point for place, search in enumerate(searches) if not search.done}:
-        totals = shards.sum(lambda _, matrix: [problems[place].sums(matrix, point) for place, point in unsolved.items()])
-        for place, sums in zip(unsolved, totals, strict=True):
+    while unsolved := [place for place, search in enumerate(searches) if not search.done]:
+        requests = [(problems[place], searches[place].point) for place in unsolved]
+        for place, sums in zip(unsolved, shards.sum(partial(_evaluate, requests)), strict=True):
             searches[place] = searches[place].advance(sums, tolerance)
     return [search.point for search in searches]
+
+
+def _evaluate(requests: list[tuple[LinearProblem, Sequence[float]]], _: int, matrix: np.ndarray) -> list[np.ndarray]:
+    return [problem.sums(matrix, point) for problem, point in requests]

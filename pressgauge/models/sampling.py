@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.models.arrays import per_feature, with_computed
+from pressgauge.models.arrays import per_feature, per_model
 from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import spread
 
@@ -41,20 +41,20 @@ def explain_by_sampling(
     random = np.random.default_rng(SEED)
     orders = [random.permutation(width) for _ in range(samples)]
 
-    def estimate(matrix: np.ndarray) -> list[np.ndarray]:
-        own, sizes, backgrounds = matrix[:, :width], matrix[:, width], matrix[:, width + 1 :].reshape(-1, samples, width)
-        parts = [[model(own), _credit(model, own, backgrounds, sizes, orders)] for model in models.values()]
-        return [np.column_stack([own[:, :0], *(part for pair in parts for part in pair)])]
+    def estimate(model: Model, matrix: np.ndarray) -> np.ndarray:
+        """The model's output, followed by each feature's credit."""
+        own, sizes = matrix[:, :width], matrix[:, width]
+        backgrounds = matrix[:, width + 1 :].reshape(-1, samples, width)
+        return np.column_stack([model(own), _credit(model, own, backgrounds, sizes, orders)])
 
     paired = spread(rows).join(materialize(_backgrounds(rows, features, group, keep, samples)), group)
-    raw = with_computed(paired, [*features, "size", "background"], "raw array<double>", estimate, [*keep, *features])
-    raw = raw.select("*", F.posexplode(F.lit(list(models)).cast("array<string>")).alias("place", "model"))
-    raw = materialize(raw.withColumn("raw", F.slice("raw", F.col("place") * (width + 1) + 1, width + 1)))
-
-    means = raw.groupBy("model", *group).agg(F.array(*(F.avg(F.col("raw")[at]) for at in range(width + 1))).alias("mean"))
-    centred = F.array(*(F.col("raw")[at] - F.col("mean")[at] for at in range(1, width + 1)))
-    return raw.join(means, ["model", *group]).select(
-        "model", *keep, per_feature(features, centred), F.col("mean")[0].alias("base_value")
+    estimates = materialize(per_model(paired, models, [*features, "size", "background"], estimate, [*keep, *features]))
+
+    values, means = F.col("values"), F.col("means")
+    averages = F.array(*(F.avg(values[place]) for place in range(width + 1))).alias("means")
+    centred = F.array(*(values[place] - means[place] for place in range(1, width + 1)))
+    return estimates.join(estimates.groupBy("model", *group).agg(averages), ["model", *group]).select(
+        "model", *keep, per_feature(features, centred), means[0].alias("base_value")
     )
 
 

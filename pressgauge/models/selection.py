@@ -28,6 +28,8 @@ HIDDEN_SIZES, LAYER_COUNTS, DROPOUTS, LEARNING_RATES = (32, 128), (1, 3), (0.0,
 
 @dataclass(frozen=True)
 class NetworkSettings:
+    """The size of the network and how it is trained."""
+
     hidden_size: int = 64
     num_layers: int = 2
     dropout: float = 0.2
@@ -61,9 +63,13 @@ class Trial:
     validation_rows: int
     correct_by_epoch: list[int] = field(default_factory=list)
 
+    @property
+    def epochs_run(self) -> int:
+        return len(self.correct_by_epoch)
+
     @property
     def pruned(self) -> bool:
-        return len(self.correct_by_epoch) < self.settings.epochs
+        return self.epochs_run < self.settings.epochs
 
 
 def fit_network(
@@ -100,7 +106,8 @@ def fit_keeping_best(
                 improved, best = bool(correct > best), max(correct, best)
                 if improved:
                     save(GatedNetwork(tuple(features), learner.architecture, learner.parameters), learner.epoch)
-                history.append(Epoch(learner.epoch, held_out.rows, int(correct), accuracy, loss / taught.rows, improved))
+                mean_loss = loss / taught.rows
+                history.append(Epoch(learner.epoch, held_out.rows, int(correct), accuracy, mean_loss, improved))
     return history
 
 

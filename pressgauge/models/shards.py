@@ -22,9 +22,9 @@ SPREAD_SHARDS, SPREAD_ROWS = 8, 1_500
 FAN_IN = 64
 
 
-def shard_count(rows: int, width: int) -> int:
+def shard_count(rows: int, width: int, spread_rows: int = SPREAD_ROWS) -> int:
     """How many shards a table gets. It depends on the data alone, so a model is the same on any cluster."""
-    return max(2, min(SPREAD_SHARDS, rows // SPREAD_ROWS), math.ceil(rows * width / SHARD_CELLS))
+    return max(2, min(SPREAD_SHARDS, rows // spread_rows), math.ceil(rows * width / SHARD_CELLS))
 
 
 def deal(rows: DataFrame, shards: int, identity: Sequence[str] = PAIR_BAR) -> DataFrame:
@@ -87,7 +87,8 @@ def sharded(
             matrix = np.concatenate(parts)
             yield _record(("shard", "rows", "cells"), TaskContext.get().partitionId(), len(matrix), matrix)
 
-    packed = deal(rows, count, identity).select(*columns).mapInArrow(pack, "shard int, rows int, cells binary").persist()
+    dealt = deal(rows, count, identity).select(*columns)
+    packed = dealt.mapInArrow(pack, "shard int, rows int, cells binary").persist()
     try:
         yield Shards(packed, count, row_count, dtype)
     finally:

@@ -1,4 +1,4 @@
-"""Tree ensembles in table form: fitting them with MLlib, scoring with them, and their exact Shapley values.
+"""Tree ensembles in table form: loading them, scoring with them, and their exact Shapley values.
 
 A model table has one row per tree: ``tree_id``, ``family`` and ``nodes``, a list with the root first. A boosted
 model sums its leaves into log odds, and a forest averages its leaves' probabilities.
@@ -11,35 +11,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.numbers import sigmoid
-from pressgauge.models.arrays import per_feature, with_computed
-from pressgauge.models.shards import deal, shard_count
-from pressgauge.sources.files import scratch_path, shared_folder
+from pressgauge.models.arrays import per_feature, per_model
 
 TREE_FAMILIES = ("boosted", "forest")
 # Models travel to every executor, so they may have at most this many nodes: about 200 MB.
 MAX_NODES = 5_000_000
 
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    trees: int = 100
-    max_depth: int = 6
-    learning_rate: float = 0.3
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """Nodes with less than ``min_split_share`` of the rows stay leaves, which bounds a tree's size on any data."""
-
-    trees: int = 100
-    max_depth: int = 30
-    min_split_share: float = 0.001
+Quadrature = tuple[np.ndarray, np.ndarray]
 
 
 class Tree(NamedTuple):
@@ -75,6 +57,7 @@ class Tree(NamedTuple):
         What a leaf contributes depends only on which features of its path would turn the row away. The walk keeps
         that set as a bit mask per row, and the leaf answers all rows by lookup in a table over the masks.
         """
+        quadrature = _quadrature(len(columns))
         pending = [(0, [], np.ones(0), np.zeros(columns.shape[1], np.intp))]
         while pending:
             node, path, shares, turned_away = pending.pop()
@@ -84,7 +67,8 @@ class Tree(NamedTuple):
                     masks, turned_away = np.unique(turned_away, return_inverse=True)
                 else:
                     masks = np.arange(2 ** len(path))
-                for tested, by_mask in zip(path, self.value[node] * _leaf_shapley_values(shares, masks), strict=True):
+                table = self.value[node] * _leaf_shapley_values(shares, masks, quadrature)
+                for tested, by_mask in zip(path, table, strict=True):
                     totals[tested] += by_mask.take(turned_away)
                 continue
             if feature not in path:
@@ -97,29 +81,24 @@ class Tree(NamedTuple):
                 pending.append((child, path, child_shares, turned_away | misses))
 
 
-def _leaf_shapley_values(shares: np.ndarray, masks: np.ndarray) -> np.ndarray:
+def _leaf_shapley_values(shares: np.ndarray, masks: np.ndarray, quadrature: Quadrature) -> np.ndarray:
     """The Shapley value of each path feature, per mask, for a leaf of value 1.
 
     A known feature lets the row pass or not; an unknown one lets its share of the training rows pass. The leaf's
     worth is the product of these factors, so by Owen's formula a Shapley value is the integral of a polynomial,
     which Gauss-Legendre quadrature gives exactly.
     """
-    points, weights = _quadrature(len(shares) // 2 + 1)
+    points, weights = quadrature
     passes = 1 - (masks >> np.arange(len(shares))[:, None] & 1)
     gain = passes - shares[:, None]
     factors = shares[:, None, None] + gain[:, None, :] * points[:, None]
     return gain * (weights @ (factors.prod(axis=0) / factors))
 
 
-_QUADRATURES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _quadrature(order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Gauss-Legendre points and weights on the interval from 0 to 1."""
-    if order not in _QUADRATURES:
-        points, weights = np.polynomial.legendre.leggauss(order)
-        _QUADRATURES[order] = (points + 1) / 2, weights / 2
-    return _QUADRATURES[order]
+def _quadrature(features: int) -> Quadrature:
+    """Gauss-Legendre points and weights from 0 to 1 that are exact for a product of that many linear factors."""
+    points, weights = np.polynomial.legendre.leggauss(features // 2 + 1)
+    return (points + 1) / 2, weights / 2
 
 
 @dataclass(frozen=True)
@@ -179,88 +158,21 @@ def score_ensembles(
     rows: DataFrame, models: Mapping[str, TreeEnsemble], features: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """One row per input row and ``family``, with ``model_output`` and ``probability``."""
-
-    def outputs(matrix: np.ndarray) -> list[np.ndarray]:
-        return [np.reshape([model.output(matrix) for model in models.values()], (-1, len(matrix))).T]
-
-    scored = with_computed(rows, features, "outputs array<double>", outputs, keep)
-    scored = scored.select(*keep, F.posexplode("outputs").alias("model", "model_output"))
-    family, output = F.get(F.lit(list(models)).cast("array<string>"), "model"), F.col("model_output")
-    probability = F.when(family == "boosted", sigmoid(output)).otherwise(output)
-    return scored.select(family.alias("family"), *keep, output, probability.alias("probability"))
+    output = F.col("values")[0]
+    probability = F.when(F.col("model") == "boosted", sigmoid(output)).otherwise(output)
+    return per_model(rows, models, features, TreeEnsemble.output, keep).select(
+        F.col("model").alias("family"), *keep, output.alias("model_output"), probability.alias("probability")
+    )
 
 
 def explain_ensembles(
     rows: DataFrame, models: Mapping[str, TreeEnsemble], features: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """One row per input row, ``family`` and feature, with its exact Shapley value and the ``base_value``."""
-
-    def shapley_values(matrix: np.ndarray) -> list[np.ndarray]:
-        return [np.hstack([matrix[:, :0], *(model.shapley_values(matrix) for model in models.values())])]
-
-    explained = with_computed(rows, features, "shapley array<double>", shapley_values, [*keep, *features])
-    explained = explained.select("*", F.posexplode(F.lit(list(models)).cast("array<string>")).alias("model", "family"))
-    explained = explained.withColumn("shapley", F.slice("shapley", F.col("model") * len(features) + 1, len(features)))
-    base_values = F.lit([model.base_value for model in models.values()]).cast("array<double>")
-    return explained.select(
-        "family", *keep, per_feature(features, F.col("shapley")), F.get(base_values, "model").alias("base_value")
-    )
-
-
-def fit_boosted(rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings, seed: int) -> DataFrame:
-    """Fits gradient-boosted trees on log loss and returns them as a model table."""
-    estimator = GBTClassifier(
-        maxIter=settings.trees, maxDepth=settings.max_depth, stepSize=settings.learning_rate, seed=seed
-    )
-    model = estimator.fit(_labelled_vectors(rows, features, label))
-    # MLlib's trees add up to half the log odds.
-    return _as_model_table(model, rows, "boosted", features, 2 * F.get(F.lit(model.treeWeights), "treeID") * F.col("prediction"))
-
-
-def fit_forest(rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings, seed: int) -> DataFrame:
-    """Fits a random forest with Gini splits on bootstrap samples and returns it as a model table."""
-    estimator = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minWeightFractionPerNode=settings.min_split_share / 2,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    model = estimator.fit(_labelled_vectors(rows, features, label))
-    counts = F.col("impurityStats")
-    return _as_model_table(model, rows, "forest", features, counts[1] / (counts[0] + counts[1]))
-
-
-def _labelled_vectors(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Rows in a fixed order and in single precision, so that neither shuffles nor rounding noise move a split.
-
-    A fit runs hundreds of stages, and the checkpoint keeps each of them from carrying the plan along.
-    """
-    shared_folder(rows.sparkSession)
-    vector = array_to_vector(F.array(*(F.col(name).cast("float") for name in features)))
-    two_classes = F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return deal(rows, shard_count(rows.count(), len(features))).select(vector.alias("features"), two_classes).checkpoint()
-
-
-def _as_model_table(model, rows: DataFrame, family: str, features: Sequence[str], leaf_value: Column) -> DataFrame:
-    """Reads the nodes from the files that MLlib saves, where they are numbered from the root."""
-    path = scratch_path(rows.sparkSession)
-    model.write().save(path)
-    splits = F.col("leftChild") >= 0
-    node = F.struct(
-        F.when(splits, F.get(F.lit(list(features)), F.col("split.featureIndex"))).alias("feature"),
-        F.when(splits, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.when(splits, F.col("leftChild")).alias("left_child"),
-        F.when(splits, F.col("rightChild")).alias("right_child"),
-        F.when(~splits, leaf_value).alias("leaf_value"),
-        F.col("rawCount").alias("cover"),
-    )
-    nodes = rows.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    return nodes.groupBy(F.col("treeID").cast("long").alias("tree_id")).agg(
-        F.lit(family).alias("family"),
-        F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes"),
-    )
+    explained = per_model(rows, models, features, TreeEnsemble.shapley_values, [*keep, *features])
+    base_values = (F.when(F.col("model") == family, model.base_value) for family, model in models.items())
+    base_value = F.coalesce(*base_values, F.lit(None).cast("double")).alias("base_value")
+    return explained.select(F.col("model").alias("family"), *keep, per_feature(features, F.col("values")), base_value)
 
 
 def _parse_tree(nodes: pa.StructArray, features: Sequence[str]) -> Tree:

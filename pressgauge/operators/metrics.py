@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.columns import QUANTILE_COLUMNS, QUANTILE_PERCENTS
-from pressgauge.functions.numbers import correlation, ratio
+from pressgauge.functions.numbers import clamp, correlation, pinball, ratio
 
 CONFUSION = ("true_pos", "false_pos", "false_neg", "true_neg")
 METRICS = ("accuracy", "precision", "recall", "roc_auc")
@@ -27,7 +27,7 @@ def with_prediction(scored: DataFrame) -> DataFrame:
 
 def classification_metrics(
     scored: DataFrame,
-    keys: Sequence[str] = (),
+    keys: Sequence[str],
     label: str = "label",
     score: str = "probability",
     threshold: float = DECISION_THRESHOLD,
@@ -49,7 +49,8 @@ def classification_metrics(
     )
     by_score = by_score.withColumns({"_band": F.floor(F.col("_tick") / SCORES_PER_BAND), "_wins": _tied_wins()})
     totals = _merge_ranked(_merge_ranked(by_score, [*keys, "_band"], "_tick"), keys, "_band")
-    return _with_rates(totals).withColumn("roc_auc", _auc()).select(*keys, "positives", "negatives", *CONFUSION, *METRICS)
+    rated = _with_rates(totals).withColumn("roc_auc", _auc())
+    return rated.select(*keys, "positives", "negatives", *CONFUSION, *METRICS)
 
 
 def auc_of_bins(bins: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -89,12 +90,12 @@ def quantile_loss(forecasts: DataFrame, actual: str, keys: Sequence[str] = ()) -
     """Per group and level: the mean pinball loss, and the share of outcomes at or below the forecast."""
     levels = []
     for percent, forecast in zip(QUANTILE_PERCENTS, QUANTILE_COLUMNS, strict=True):
-        level, error = percent / 100, F.col(actual) - F.col(forecast)
+        error = F.col(actual) - F.col(forecast)
         levels.append(
             F.struct(
                 F.lit(percent).alias("level_percent"),
                 F.count("*").alias("row_count"),
-                F.avg(F.greatest(level * error, (level - 1) * error)).alias("pinball_loss"),
+                F.avg(pinball(error, percent / 100)).alias("pinball_loss"),
                 F.avg((error <= COVERAGE_TOLERANCE).cast("double")).alias("coverage"),
             )
         )
@@ -121,7 +122,7 @@ def attribution_summary(attributions: DataFrame, keys: Sequence[str]) -> DataFra
     A standardized value's ``value_band`` is the nearest whole number, with everything further out in the last band.
     """
     attribution = F.col("attribution")
-    band = F.greatest(F.least(F.rint("feature_value"), F.lit(OUTER_BAND)), F.lit(-OUTER_BAND)).cast("int")
+    band = clamp(F.rint("feature_value"), -OUTER_BAND, OUTER_BAND).cast("int")
     bands = attributions.groupBy(*keys, "feature", band.alias("value_band")).agg(
         F.count("*").alias("row_count"),
         F.min(attribution).alias("min_attribution"),

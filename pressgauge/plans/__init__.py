@@ -1 +1 @@
-"""The batch jobs. Each takes a session, the folder of the input tables and optional settings, and returns a DataFrame."""
+"""The batch jobs. Each takes a session, a data folder and optional settings, and returns a DataFrame."""

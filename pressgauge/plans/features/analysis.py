@@ -1,14 +1,11 @@
 """Jobs that look at how news and prices relate before any model is fitted."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pressgauge.columns import FEATURES, NEWS_MEASURES, PAIR, PAIR_BAR
-from pressgauge.functions.numbers import correlation
-from pressgauge.functions.wording import impact_band, tone_band
+from pressgauge.columns import FEATURES, PAIR_BAR
 from pressgauge.operators import market
+from pressgauge.operators.association import lead_correlations, outcomes_by_band
 from pressgauge.operators.news import count_documents, extract_rows_of_event
-from pressgauge.operators.series import Frame
 from pressgauge.operators.sketches import binned_auc
 from pressgauge.operators.splits import IS_TRAIN, with_outcome
 from pressgauge.plans.features.stages import forecast_table, labelled_hours, readiness
@@ -17,8 +14,6 @@ from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
 
-MAX_LEAD_ROWS = 6
-
 
 def pair_readiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Shows for each pair how much news and how many bars it has, and what, if anything, would stop its study."""
@@ -38,43 +33,14 @@ def news_between_bars(spark: SparkSession, data_dir: str, settings: Settings = D
 def news_return_lag_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Correlates each news measure with the return of the same row and the next six, to see if news leads prices."""
     run = Run(spark, data_dir, settings)
-
-    def with_later_returns(rows: DataFrame, frame: Frame) -> DataFrame:
-        later = (frame.lead("bar_return", lead) for lead in range(1, MAX_LEAD_ROWS + 1))
-        return rows.withColumn("returns", F.array("bar_return", *later))
-
-    hours = labelled_hours(run).select(*PAIR_BAR, *NEWS_MEASURES, "bar_return")
-    observations = run.pair_series.sliding(hours, with_later_returns, after=MAX_LEAD_ROWS).select(
-        *PAIR, *NEWS_MEASURES, F.posexplode("returns").alias("lead_rows", "later_return")
-    )
-    by_measure = (
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.regr_count("later_return", name).alias("observations"),
-            correlation(F.col(name), F.col("later_return"), min_rows=3).alias("correlation"),
-        )
-        for name in NEWS_MEASURES
-    )
-    by_lead = observations.groupBy(*PAIR, "lead_rows").agg(F.array(*by_measure).alias("measures"))
-    return by_lead.select("*", F.inline("measures")).select(*PAIR, "measure", "lead_rows", "observations", "correlation")
+    return lead_correlations(labelled_hours(run), run.pair_series)
 
 
 def returns_by_news_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compares, per country, the returns that follow hours of each band of tone and impact."""
     run = Run(spark, data_dir, settings)
-    outcomes = with_outcome(labelled_hours(run), run.pair_series)
-    # Rounding keeps floating-point noise in a mean from tipping it over a band's limit.
-    return outcomes.groupBy(
-        "country",
-        tone_band(F.round("avg_tone", 9)).alias("tone_band"),
-        impact_band(F.round("avg_goldstein", 9)).alias("impact_band"),
-    ).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("symbol").alias("symbol_count"),
-        F.avg("next_return").alias("mean_return"),
-        F.stddev_pop("next_return").alias("return_deviation"),
-        F.avg("label").alias("up_share"),
-    )
+    hours = labelled_hours(run).select(*PAIR_BAR, "avg_tone", "avg_goldstein", "bar_return", "target")
+    return outcomes_by_band(with_outcome(hours, run.pair_series))
 
 
 def approx_feature_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

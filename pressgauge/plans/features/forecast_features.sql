@@ -8,11 +8,12 @@ WITH ahead AS (
     SELECT *, coalesce(x, avg(x) OVER (PARTITION BY country, symbol, feature)) AS filled
     FROM ahead
     WHERE next_time < '2024-03-23'
+), fitted AS (
+    SELECT country, symbol, feature, avg(x) AS fill_mean, stddev_pop(filled) AS deviation FROM training GROUP BY ALL
 ), standardized AS (
     SELECT *, coalesce(if(deviation < 1e-9, 0, (x - fill_mean) / deviation), 0) AS scaled
     FROM ahead
-    JOIN (SELECT country, symbol, feature, avg(x) AS fill_mean, stddev_pop(filled) AS deviation FROM training GROUP BY ALL)
-        USING (country, symbol, feature)
+    JOIN fitted USING (country, symbol, feature)
 )
 SELECT
     country, symbol, bar_time,

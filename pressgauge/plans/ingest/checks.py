@@ -28,7 +28,7 @@ def validate_sources(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measures per day how early or late news arrives, to judge the lookback's slack and when an hour is complete."""
+    """Measures per day how early or late news arrives, which shows when an hour is complete."""
     run = Run(spark, data_dir, settings)
     return _by_source({table: arrival_delays(run.source(table), table) for table in NEWS_FEEDS})
 

@@ -1,14 +1,14 @@
 """Jobs that keep stored tables current. Each can be stopped and run again without losing or doubling rows."""
 
 from dataclasses import replace
-from datetime import date, datetime, time, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.columns import BAR, COUNTRY_HOUR
-from pressgauge.functions.times import pack_time, time_literal, unpack_time
+from pressgauge.functions.times import pack_time, unpack_time, within_days
 from pressgauge.operators.bars import merge_downloads
 from pressgauge.operators.hourly import fingerprinted_measures, series_changes
 from pressgauge.operators.news import ARTICLE, by_country, merge_latest_events
@@ -62,7 +62,7 @@ def merge_latest_per_url(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def refresh_hourly_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Brings the stored hourly series up to date and returns, per hour, whether it was inserted, updated, deleted or kept.
+    """Brings the stored hourly series up to date and tells which hours were inserted, updated, deleted or kept.
 
     Only changed hours are written. An hour can change long after it ended, because a late event or annotation
     joins it or a newer event takes over one of its articles. Without a stored series, the job first stores the one
@@ -97,14 +97,10 @@ def _land(run: Run, table: str) -> DataFrame:
 
 def _monthly_parts(rows: DataFrame, arrival: str) -> dict[str, DataFrame]:
     """The rows of each calendar month of arrival, oldest first, under a label of the month and its row count."""
-
-    def from_day(day: date):
-        return F.col(arrival) >= time_literal(datetime.combine(day, time.min))
-
     parts = {}
     for month, count in count_by_period(rows, F.trunc(F.col(arrival).cast("date"), "month")).items():
         next_month = (month + timedelta(days=31)).replace(day=1)
-        parts[f"{month:%Y-%m} ({count} rows)"] = rows.where(from_day(month) & ~from_day(next_month))
+        parts[f"{month:%Y-%m} ({count} rows)"] = rows.where(within_days(F.col(arrival), month, next_month))
     return parts or {"empty": rows}
 
 

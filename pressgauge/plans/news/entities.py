@@ -20,7 +20,7 @@ def document_entity_lists(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def entity_mention_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Builds the dictionary of all entities, with how often, in how many annotations and on how many hosts each appears."""
+    """Builds the dictionary of all entities, with the number of mentions, annotations and hosts of each."""
     return mentions.mention_counts(Run(spark, data_dir, settings).source("news_docs"), list(PACKED_COLUMNS))
 
 

@@ -11,6 +11,8 @@ from pressgauge.operators.news import by_country, parse_events
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 
+CONFLICT_CLASSES = (3, 4)
+
 
 def describe_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Puts each event's tone, impact and class into words, and fills in blank codes and actors."""
@@ -23,10 +25,11 @@ def hourly_event_class_mix(spark: SparkSession, data_dir: str, settings: Setting
     events = by_country(with_news_hour(parse_events(_distinct_events(Run(spark, data_dir, settings)))))
     event_class = F.col("quadclass")
     known = F.count_if(event_class.isin(*CLASS_LABELS))
+    columns = {code: label.lower().replace(" ", "_") for code, label in CLASS_LABELS.items()}
     return events.groupBy(*COUNTRY_HOUR).agg(
-        *(F.count_if(event_class == code).alias(label.lower().replace(" ", "_")) for code, label in CLASS_LABELS.items()),
+        *(F.count_if(event_class == code).alias(name) for code, name in columns.items()),
         (F.count("*") - known).alias("unknown_class"),
-        F.try_divide(F.count_if(event_class.isin(3, 4)), known).alias("conflict_share"),
+        F.try_divide(F.count_if(event_class.isin(*CONFLICT_CLASSES)), known).alias("conflict_share"),
     )
 
 

@@ -72,7 +72,10 @@ def embed_with_retries(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def embed_summaries_resumable(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, run_limits: Sequence[datetime | None] = RUN_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    run_limits: Sequence[datetime | None] = RUN_LIMITS,
 ) -> DataFrame:
     """Fills the store of summary vectors in successive runs, each of which embeds only what is still missing.
 

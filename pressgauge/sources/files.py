@@ -67,7 +67,8 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """This library's part of the folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting unset, in which case it gets a temporary folder.
+    Only a local session may leave the setting unset, in which case it gets a temporary folder. Either way, the
+    context's checkpoints go there too.
     """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -85,6 +86,12 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark).new_scratch().path}/data"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cuts the lineage with a checkpoint in the shared folder, which keeps the partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Computes rows once into the shared folder and reads them back, in ``spark`` or else in their own session.
 

@@ -1,13 +1,13 @@
 """News feeds stored by ingestion day, with a quarantine for rows whose time cannot be read."""
 
 from collections.abc import Iterable
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressgauge.functions.times import time_literal, unpack_time
+from pressgauge.functions.times import unpack_time, within_days
 from pressgauge.sources.files import Folder
 from pressgauge.sources.schemas import INGEST_DAY
 from pressgauge.sources.sizing import count_by_period
@@ -59,8 +59,7 @@ class LandedFeed:
 
     def _load(self, feed: DataFrame, packed_time: str, days: dict[date, int]) -> None:
         if days:
-            start, end = (datetime.combine(day, time.min) for day in (min(days), max(days) + timedelta(days=1)))
-            feed = feed.where((F.col("ingested_at") >= time_literal(start)) & (F.col("ingested_at") < time_literal(end)))
+            feed = feed.where(within_days(F.col("ingested_at"), min(days), max(days) + timedelta(days=1)))
         rows = (
             feed.withColumn("reason", _rejection_reason(F.col(packed_time)))
             .withColumn(INGEST_DAY, F.col("ingested_at").cast("date"))

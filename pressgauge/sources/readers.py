@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pressgauge.sources.files import Folder
 from pressgauge.sources.landing import LandedFeed
 from pressgauge.sources.schemas import INGEST_DAY, NEWS_FEEDS, SCHEMAS, schema_of
-from pressgauge.sources.tables import Table
+from pressgauge.sources.tables import Table, read_stored
 
 CATALOG_PREFIX = "table:"
 # Annotations hold quotes and line feeds, a quoted empty text is not null, and a header in another order must fail
@@ -45,9 +45,10 @@ def read_table(spark: SparkSession, table: str, location: str, file_format: str
         rows = _read_files(spark, table, location, file_format)
     elif location.startswith(CATALOG_PREFIX):
         rows = _conformed(spark.table(location.removeprefix(CATALOG_PREFIX)), table)
+    elif table in NEWS_FEEDS:
+        rows = _conformed(LandedFeed(Folder(spark, location)).landed(), table)
     else:
-        folder = Folder(spark, location)
-        rows = _conformed(LandedFeed(folder).landed() if table in NEWS_FEEDS else Table(folder).read(), table)
+        rows = _conformed(read_stored(spark, location), table)
     return rows.drop(*(name for name in rows.columns if name not in (*SCHEMAS[table], INGEST_DAY)))
 
 

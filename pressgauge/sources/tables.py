@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ class Commit:
     number: int
     folder: str
     schema: dict[str, Any]
+    keys: list[str]
     replaces: bool
     notes: dict[str, Any]
 
@@ -35,6 +36,8 @@ class Commit:
 class Table:
     """A table that can be replaced or appended to, atomically."""
 
+    keys: Sequence[str] = ()
+
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
@@ -83,7 +86,7 @@ class Table:
 
     def commit(self, staged: str, schema: StructType, replaces: bool, notes: dict[str, Any]) -> Commit:
         """Publishes a staged subfolder."""
-        commit = Commit(self._next_number(), staged, schema.jsonValue(), replaces, notes)
+        commit = Commit(self._next_number(), staged, schema.jsonValue(), list(self.keys), replaces, notes)
         self._log.create_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
         self.commits = [commit] if replaces else [*self.commits, commit]
         return commit
@@ -152,3 +155,10 @@ class KeyedTable(Table):
 
     def _stamped(self, rows: DataFrame, deleted: Column) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self._next_number()), "_deleted": deleted})
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job stored."""
+    table = Table(Folder(spark, path))
+    keys = table.commits[-1].keys if table.exists() else []
+    return KeyedTable(table.folder, keys).read() if keys else table.read()

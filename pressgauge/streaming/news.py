@@ -80,14 +80,14 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
     articles = run.keyed_table("live/articles", ARTICLE)
     series = run.keyed_table("live/hourly_news_series", COUNTRY_HOUR)
 
-    events = by_country(settings.lookback.select(open_feed(run, "news_events"), "dateadded"), materialize(run.countries))
-    docs = settings.lookback.select(open_feed(run, "news_docs"), "gkg_date").dropna(subset="documentidentifier")
+    events = settings.lookback.select(open_feed(run, "news_events"), "dateadded")
+    events = by_country(events, materialize(run.countries)).withColumns(finite_columns("goldsteinscale", "avgtone"))
+    docs = settings.lookback.select(open_feed(run, "news_docs"), "gkg_date")
+    docs = docs.select(F.col("documentidentifier").alias("sourceurl"), "gkgrecordid").where("sourceurl IS NOT NULL")
     # Annotations travel as rows without a country, so one aggregation keeps both kinds of state.
-    arrivals = events.withColumns(finite_columns("goldsteinscale", "avgtone")).unionByName(
-        docs.select(F.col("documentidentifier").alias("sourceurl"), "gkgrecordid"), allowMissingColumns=True
-    )
     tracked = (
-        arrivals.groupBy(*ARTICLE)
+        events.unionByName(docs, allowMissingColumns=True)
+        .groupBy(*ARTICLE)
         .agg(_latest_event(*MEASURED), F.count("gkgrecordid").alias("documents"))
         .select(*ARTICLE, "documents", "event.*")
         .withColumn("news_hour", floor_hour(unpack_time(F.col("dateadded"))))
@@ -105,8 +105,8 @@ def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Setting
     """Summarizes annotations as they arrive and embeds each summary that the vector store does not hold yet."""
     run = Run(spark, data_dir, settings)
     table, vectors = run.keyed_table("live/summaries", ["gkgrecordid"]), embedding_store(run)
-    day = unpack_time(F.col("gkg_date")).cast("date")
-    summaries = open_feed(run, "news_docs").withColumns(short_lists()).select("gkgrecordid", summary(day).alias("combined"))
+    docs = open_feed(run, "news_docs").withColumns(short_lists())
+    summaries = docs.select("gkgrecordid", summary(unpack_time(F.col("gkg_date")).cast("date")).alias("combined"))
 
     def update(batch: DataFrame, number: int) -> None:
         vectors.add_missing(table.upsert(batch.distinct(), batch_id=number), "combined")
@@ -148,7 +148,8 @@ def _latest_event(*details: str) -> Column:
 
 def _once_each(feed: DataFrame, row_id: str, instant: str, url: str, *details: str) -> DataFrame:
     """A feed's rows that have a URL, without copies. Copies share their ingestion time, so their state expires."""
-    rows = feed.dropna(subset=url).select(row_id, url, *details, "ingested_at", as_instant(F.col("ingested_at")).alias(instant))
+    rows = feed.where(F.col(url).isNotNull()).select(row_id, url, *details, "ingested_at")
+    rows = rows.withColumn(instant, as_instant(F.col("ingested_at")))
     return rows.withWatermark(instant, DELIVERY_DISORDER).dropDuplicates([row_id, instant])
 
 

@@ -61,8 +61,9 @@ def stream_score_market_hours(spark: SparkSession, data_dir: str, settings: Sett
         series = market.pair_series(bars.versions(matching=symbols), run.pairs, settings.task_rows)
         matched = series.cluster(market.match_hours(bars.read(matching=symbols), run.pairs, hourly))
         features = market.with_indicators(market.label_hours(matched, series), series)
-        recent = apply_scaler(features.where(F.col("bar_time") >= time_literal(settings.cut_time)), scaler, unusable=0.0)
-        scores = score_ensembles(recent, models, FEATURES, PAIR_BAR).select(*PAIR_BAR, "probability")
+        recent = features.where(F.col("bar_time") >= time_literal(settings.cut_time))
+        scores = score_ensembles(apply_scaler(recent, scaler, unusable=0.0), models, FEATURES, PAIR_BAR)
+        scores = scores.select(*PAIR_BAR, "probability")
         if table.exists():
             scores = _differing(scores, table.read(matching=symbols))
         table.upsert(with_prediction(scores), delete_if=F.col("probability").isNull(), batch_id=number)
@@ -93,7 +94,7 @@ def _revised_indicators(bars: KeyedTable, indicators: KeyedTable, changes: DataF
     series = Series.measure(rows, ["symbol"], ["bar_time"], task_rows)
     index = RunningSum(F.coalesce("state.volume_adi", money_flow()))
     revised = with_momentum(with_returns(series.cluster(rows), series, volume_adi=index), series, resume_from="state")
-    return revised.where(F.col("state").isNull()).select(*BAR, "bar_return", "momentum_rsi", "trend_macd", *INDICATOR_STATE)
+    return revised.where("state IS NULL").select(*BAR, "bar_return", "momentum_rsi", "trend_macd", *INDICATOR_STATE)
 
 
 def _differing(scores: DataFrame, stored: DataFrame) -> DataFrame:

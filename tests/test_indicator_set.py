@@ -20,7 +20,8 @@ SETTLED = 1000
 def bars() -> pd.DataFrame:
     random, count = np.random.default_rng(0), 21_000
     close = 100 * np.exp(random.normal(size=count).cumsum() / 200)
-    quote = {"high_price": close + random.random(count), "low_price": close - random.random(count), "close_price": close}
+    above, below = random.random((2, count))
+    quote = {"high_price": close + above, "low_price": close - below, "close_price": close}
     return pd.DataFrame({"symbol": "A", "bar_time": range(count), **quote, "volume": random.integers(1, 10**6, count)})
 
 
@@ -53,6 +54,7 @@ def textbook(bars: pd.DataFrame) -> dict[str, pd.Series]:
     stochastic = 100 * (close - low.rolling(14).min()) / (high.rolling(14).max() - low.rolling(14).min())
     volume_oscillator = 100 * (ema(volume, 12) / ema(volume, 26) - 1)
     cycle = ema(100 * position(ema(close, 23) - ema(close, 50), 10), 3).round(6)
+    newest_high, newest_low = (values.rolling(26).apply(np.argmax, raw=True) for values in (high, -low))
     return {
         "volume_obv": volume.where(~(move < 0), -volume).cumsum(),
         "volume_cmf": total(volume * (2 * close - low - high) / (high - low), 20) / total(volume, 20),
@@ -80,7 +82,7 @@ def textbook(bars: pd.DataFrame) -> dict[str, pd.Series]:
         "trend_adx": wilder(100 * (plus - minus).abs() / (plus + minus), 14),
         "trend_adx_neg": 100 * minus / wilder(true_range, 14),
         "trend_cci": (typical - typical.rolling(20).mean()) / (0.015 * mean_distance),
-        "trend_aroon_ind": 4 * (high.rolling(26).apply(np.argmax, raw=True) - low.rolling(26).apply(np.argmin, raw=True)),
+        "trend_aroon_ind": 4 * (newest_high - newest_low),
         "momentum_stoch_rsi_d": position(rsi, 14).rolling(3).mean().rolling(3).mean(),
         "momentum_tsi": 100 * ema(ema(move, 25), 13) / ema(ema(move.abs(), 25), 13),
         "momentum_uo": 100 / 7 * sum(28 / n * total(close - floor, n) / total(true_range, n) for n in (7, 14, 28)),

@@ -13,7 +13,8 @@ from tests.compare import pairwise_auc, run_sql, tuples
 
 
 def scored(spark, labels, probabilities):
-    return spark.createDataFrame(pa.table({"model": ["m"] * len(labels), "label": labels, "probability": probabilities}))
+    rows = pa.table({"model": ["m"] * len(labels), "label": labels, "probability": probabilities})
+    return spark.createDataFrame(rows)
 
 
 def test_worked_example(spark):
@@ -61,7 +62,7 @@ def test_binned_auc_holds_with_ties_outliers_and_a_rare_class(spark):
     random = np.random.default_rng(0)
     signal = random.normal(size=20_000)
     labels = (signal + random.normal(size=20_000) > 2.5).astype(int)
-    features = {"plain": signal, "tied": np.maximum(np.round(signal), 0), "wild": np.sinh(9 * signal), "flat": 0 * signal}
+    features = {"plain": signal, "tied": signal.round().clip(0), "wild": np.sinh(9 * signal), "flat": 0 * signal}
     rows = spark.createDataFrame(pa.table({"label": labels, **features}))
     for name, positives, _, estimate in tuples(sketches.binned_auc(rows, list(features), "label")):
         assert positives == labels.sum()
@@ -85,7 +86,8 @@ def test_coverage_estimates_are_close(spark, awkward_dir):
 
 def test_quantile_estimates_are_values_near_their_rank(spark, awkward_dir):
     events = run_sql(statement("parsed_events"), awkward_dir).to_pandas().drop_duplicates("globaleventid")
-    values = events.melt("actiongeo_countrycode", ["avgtone", "goldsteinscale", "nummentions"]).replace("", None).dropna()
+    values = events.melt("actiongeo_countrycode", ["avgtone", "goldsteinscale", "nummentions"])
+    values = values.replace("", None).dropna()
     groups = {key: group.to_numpy() for key, group in values.groupby(["actiongeo_countrycode", "variable"]).value}
     found = tuples(approx_news_quantiles(spark, awkward_dir))
     assert len(found) == 7 * len(groups)

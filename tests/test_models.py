@@ -17,6 +17,7 @@ from pressgauge.models.arrays import small_table
 from pressgauge.models.families import MODEL_TYPES, ModelSettings, load_model, train_model
 from pressgauge.models.selection import NetworkSettings
 from pressgauge.models.shards import sharded
+from pressgauge.models.tree_fitting import BoostingSettings, ForestSettings
 from pressgauge.operators.series import Series
 from pressgauge.operators.splits import IS_TEST, IS_TRAIN
 from pressgauge.sources.files import Folder, materialize
@@ -26,8 +27,8 @@ from tests.compare import descend_logistic, pairwise_auc, shapley_by_definition,
 
 NINE = list(FEATURES)
 QUICK = ModelSettings(
-    boosted=trees.BoostingSettings(trees=8, max_depth=4),
-    forest=trees.ForestSettings(trees=20, max_depth=7),
+    boosted=BoostingSettings(trees=8, max_depth=4),
+    forest=ForestSettings(trees=20, max_depth=7),
     network=NetworkSettings(epochs=8),
 )
 

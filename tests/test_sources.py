@@ -13,7 +13,7 @@ from pressgauge.sources.files import Folder, materialize, shared_folder
 from pressgauge.sources.landing import LandedFeed
 from pressgauge.sources.readers import FORMAT_OPTIONS, MissingColumnError, read_table
 from pressgauge.sources.sizing import collect_bounded
-from pressgauge.sources.tables import KeyedTable, Table
+from pressgauge.sources.tables import KeyedTable, Table, read_stored
 from tests.compare import assert_same_rows, tuples
 from tests.made_up import DAY, NOON, event
 
@@ -58,7 +58,7 @@ def test_upserts_and_deletes_survive_compaction(spark, folder, monkeypatch):
         KeyedTable(folder, ["key"]).upsert(spark.sql(f"VALUES {rows} t(key, n)"), delete_if=F.col("n") < 0)
     table = KeyedTable(folder, ["key"])
     assert len(table.commits) == 2
-    assert tuples(table.read()) == [("a", 2), ("c", 1), ("d", 4), (None, 3)]
+    assert tuples(read_stored(spark, folder.path)) == [("a", 2), ("c", 1), ("d", 4), (None, 3)]
     assert tuples(table.read(matching=spark.sql("VALUES ('b'), (NULL) t(key)"))) == [(None, 3)]
 
 
@@ -104,8 +104,8 @@ def test_a_lookback_on_a_landed_feed_prunes_days(spark, folder, make_tables):
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
 def test_other_formats_read_back_the_same_rows(spark, small_dir, tmp_path, file_format):
     docs = read_table(spark, "news_docs", f"{small_dir}/news_docs.parquet")
-    options = {**FORMAT_OPTIONS.get(file_format, {}), "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    docs.write.format(file_format).options(**options).save(f"{tmp_path}/docs")
+    writer = docs.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.format(file_format).options(**FORMAT_OPTIONS.get(file_format, {})).save(f"{tmp_path}/docs")
     assert_same_rows(read_table(spark, "news_docs", f"{tmp_path}/docs", file_format).toArrow(), docs.toArrow())
 
 
@@ -115,6 +115,6 @@ def test_a_catalog_table_is_cast_to_the_declared_schema(spark):
 
 
 def test_a_missing_column_is_named(spark, small_dir, tmp_path):
-    spark.read.parquet(f"{small_dir}/news_events.parquet").drop("avgtone").write.parquet(f"{tmp_path}/news_events.parquet")
+    events_of(spark, small_dir).drop("avgtone").write.parquet(f"{tmp_path}/news_events.parquet")
     with pytest.raises(MissingColumnError, match="avgtone"):
         events_of(spark, tmp_path)

@@ -107,7 +107,8 @@ def test_a_refreshed_series_equals_a_rebuild_and_stays_so(spark, small_dir, sett
 def test_merging_continues_with_the_first_new_load(spark, make_tables, settings):
     events = [event(1, sourceurl="u"), event(2, NOON + 40 * DAY, sourceurl="u")]
     for arrived in (events[:1], events, events):
-        merged = loads.merge_latest_per_url(spark, make_tables(news_events=arrived, market_pairs=pairs(("ZA", "A"))), settings)
+        data_dir = make_tables(news_events=arrived, market_pairs=pairs(("ZA", "A")))
+        merged = loads.merge_latest_per_url(spark, data_dir, settings)
     assert tuples(merged.select("globaleventid", "times_written")) == [(2, 2)]
 
 

@@ -1,7 +1,6 @@
 """The jobs that fit, compare and explain models, run on the given tables."""
 
 import math
-import statistics
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +9,7 @@ import pytest
 
 from pressgauge.columns import FEATURES, NEWS_MEASURES, PAIR, PAIR_BAR, QUANTILE_COLUMNS, QUANTILE_LEVELS
 from pressgauge.models.families import ModelSettings
-from pressgauge.models.trees import BoostingSettings
+from pressgauge.models.tree_fitting import BoostingSettings
 from pressgauge.plans.features.analysis import approx_feature_auc
 from pressgauge.plans.features.tables import shuffled_split
 from pressgauge.plans.run import Run
@@ -156,8 +155,8 @@ def test_trials_stop_only_below_the_median_of_finished_ones(spark, awkward_dir,
     epochs = frame(stored("reports/trial_epochs").read(), "trial_no")
     assert len(trials) == trials.learning_rate.nunique() == 20 and len(epochs) == trials.epochs_run.sum()
     assert trials.pruned.equals(trials.epochs_run < 10) and trials.pruned.any() and not trials.pruned[:5].any()
-    for trial in trials[trials.pruned].itertuples():
-        assert trial.accuracy < statistics.median(epochs.query(f"trial_no <= 5 and epoch == {trial.epochs_run}").accuracy)
+    medians, pruned = epochs[epochs.trial_no <= 5].groupby("epoch").accuracy.median(), trials[trials.pruned]
+    assert (pruned.accuracy < pruned.epochs_run.map(medians)).all()
     winner = trials.trial_no[trials[~trials.pruned].accuracy.idxmax()]
     assert list(trials[trials.is_best].trial_no) == [winner] == [stored("reports/best_settings").read().first()[0]]
 
@@ -190,8 +189,9 @@ def test_stored_tree_attributions_add_up_and_are_ranked(spark, awkward_dir):
     np.testing.assert_allclose(by_row.attribution.sum() + by_row.base_value.first(), outputs.sort_index(), atol=1e-9)
 
     groups = ["family", *PAIR, "feature"]
-    sizes = found.assign(size=found.attribution.abs()).groupby(groups)["size"].mean()
-    np.testing.assert_allclose(frame(saved_models.feature_importance(spark, awkward_dir), groups).mean_abs_attribution, sizes)
+    sizes = found.assign(attribution=found.attribution.abs()).groupby(groups).attribution.mean()
+    importance = frame(saved_models.feature_importance(spark, awkward_dir), groups)
+    np.testing.assert_allclose(importance.mean_abs_attribution, sizes)
 
     summary = frame(saved_models.attribution_summary(spark, awkward_dir), ["family", "feature", "value_band"])
     bands = found.groupby(["family", "feature", found.feature_value.round().clip(-3, 3) + 0]).attribution
@@ -229,7 +229,8 @@ def test_a_study_scores_evaluates_and_explains(spark, awkward_dir, settings, sto
     test = found[found.split == "test"]
     for _, pair in test.groupby(list(PAIR)):
         assert set(pair.accuracy) == {((pair.probability > 0.5) == pair.target).mean()}
-    assert stored("study/metrics").read().first()["roc_auc"] == pytest.approx(pairwise_auc(test.target, test.probability))
+    pooled = stored("study/metrics").read().first()
+    assert pooled["roc_auc"] == pytest.approx(pairwise_auc(test.target, test.probability))
     assert stored("study/attributions").read().count() == 9 * len(test)
     assert stored("study/feature_ranking").read().count() == 9
 
