@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     try:
         result = jobs()[options.job](build_session(options.master), options.data_dir, settings)
-    except (study.StudyStopped, MissingColumnError) as error:
+    except (study.StudyStopped, MissingColumnError, FileNotFoundError) as error:
         logging.error("%s", error)
         return 1
     if options.output:

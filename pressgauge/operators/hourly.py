@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.columns import COUNTRY_HOUR, NEWS_MEASURES
-from pressgauge.functions.numbers import total
+from pressgauge.functions.numbers import multiset_hash, total
 from pressgauge.functions.times import floor_hour
 from pressgauge.operators.news import count_documents, extract_rows_of_event
 
@@ -61,8 +61,8 @@ def hourly_series(enriched: DataFrame) -> DataFrame:
 
 def fingerprinted_measures(events: DataFrame, docs: DataFrame) -> DataFrame:
     """The six measures, and a ``fingerprint`` of which event and annotation rows make up each hour."""
-    counted = count_documents(events, docs, _multiset_hash("gkgrecordid").alias("_annotations"))
-    fingerprint = _multiset_hash("globaleventid", "documents", "_annotations").alias("fingerprint")
+    counted = count_documents(events, docs, multiset_hash("gkgrecordid").alias("_annotations"))
+    fingerprint = multiset_hash("globaleventid", "documents", "_annotations").alias("fingerprint")
     return with_news_hour(counted).groupBy(*COUNTRY_HOUR).agg(*news_measures(extract_rows_of_event()), fingerprint)
 
 
@@ -88,8 +88,3 @@ def _slot_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = components.groupBy(*keys, F.col("slots").alias("slot")).agg(F.sum("components").alias("sum"))
     by_slot = F.sort_array(F.collect_list(F.struct("slot", "sum")))
     return sums.where(F.col("sum") != 0).groupBy(*keys).agg(by_slot.alias("_sums"))
-
-
-def _multiset_hash(*columns: str) -> Column:
-    """Aggregate: a hash that ignores the order of the rows but not their repeats."""
-    return F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))

@@ -75,17 +75,6 @@ class NewsStages:
         if self.run.settings.use_cache and not self._fresh(self._enriched_store):
             self.extract()
 
-    @cached_property
-    def _parameters(self) -> dict[str, object]:
-        """What a snapshot depends on. The countries enter as a digest, so their number does not matter."""
-        digest = F.sum(F.xxhash64("country").cast("decimal(28,0)")).cast("string")
-        return {
-            "sources": [self.run.location("news_events"), self.run.location("news_docs")],
-            "countries": list(self.run.countries.agg(F.count("*"), digest).first()),
-            "lookback_hours": self.lookback.hours,
-            "hides_later_arrivals": self.lookback.ingested_by is not None,
-        }
-
     @cached_property
     def _raw_store(self) -> SnapshotStore:
         return self._store("extract", self.run.settings.raw_expiry)
@@ -95,8 +84,15 @@ class NewsStages:
         settings = self.run.settings
         return self._store("enriched", settings.enriched_expiry, model_id=settings.embedder.model_id)
 
-    def _store(self, stage: str, max_age: timedelta, **parameters: object) -> SnapshotStore:
-        return SnapshotStore(self.run.store / f"snapshots/{stage}", {**self._parameters, **parameters}, max_age)
+    def _store(self, stage: str, max_age: timedelta, **of_stage: object) -> SnapshotStore:
+        parameters = {
+            "sources": [self.run.location("news_events"), self.run.location("news_docs")],
+            "countries": self.run.countries_digest,
+            "lookback_hours": self.lookback.hours,
+            "hides_later_arrivals": self.lookback.ingested_by is not None,
+            **of_stage,
+        }
+        return SnapshotStore(self.run.store / f"snapshots/{stage}", parameters, max_age)
 
     def _fresh(self, store: SnapshotStore) -> Snapshot | None:
         return store.fresh(self.lookback.as_of) if self.run.settings.use_cache else None

@@ -9,8 +9,10 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressgauge.columns import PAIR
+from pressgauge.functions.numbers import multiset_hash
 from pressgauge.models.arrays import small_table
 from pressgauge.operators.market import pair_series
 from pressgauge.operators.series import Series
@@ -57,6 +59,12 @@ class Run:
     def countries(self) -> DataFrame:
         return self.pairs.select("country").distinct()
 
+    @cached_property
+    def countries_digest(self) -> str:
+        """A short text that stands for the set of countries, however many there are."""
+        count, hashes = self.countries.agg(F.count("*"), multiset_hash("country")).first()
+        return f"{count}:{hashes}"
+
     @cached_property
     def symbol_series(self) -> Series:
         """The bars of each symbol in time order."""

@@ -1,6 +1,7 @@
 """Jobs that embed texts."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
 from itertools import count
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.times import time_literal
 from pressgauge.functions.vectors import nonzeros, packed_moment
+from pressgauge.models.arrays import small_table
 from pressgauge.models.embedders import FunctionEmbedder, HashingEmbedder, RateLimited, RetryPolicy
 from pressgauge.operators.embedding import embed
 from pressgauge.operators.news import summarize
@@ -22,6 +24,7 @@ from pressgauge.sources.sizing import spread
 
 # How far each of three runs gets: the first stops part of the way, and the others are offered everything.
 RUN_LIMITS = (datetime(2024, 3, 1), None, None)
+RUN_SCHEMA = "run_no int, embedded bigint, skipped bigint, failed bigint"
 
 
 class UnreliableService(FunctionEmbedder):
@@ -80,14 +83,14 @@ def embed_summaries_resumable(
     """Fills the store of summary vectors in successive runs, each of which embeds only what is still missing.
 
     A run is offered the summaries of events before its limit, or all of them. Returns the store, with the run
-    that added each text.
+    that added each text. How many texts each run embedded and skipped goes to ``reports/embedding_runs``.
     """
     run = Run(spark, data_dir, settings)
     summaries = summarize(NewsStages(run).joined())
     texts = materialize(summaries.groupBy("combined").agg(F.min("added_time").alias("first_added")))
-    for limit in run_limits:
-        offered = texts if limit is None else texts.where(F.col("first_added") < time_literal(limit))
-        embedding_store(run).add_missing(offered, "combined")
+    offers = (texts.where(F.col("first_added") < time_literal(limit)) if limit else texts for limit in run_limits)
+    runs = [asdict(embedding_store(run).add_missing(offered, "combined")) for offered in offers]
+    run.write("reports/embedding_runs", small_table(spark, runs, RUN_SCHEMA))
     return embedding_store(run).read().select(
         F.col("text").alias("combined"),
         "run_no",

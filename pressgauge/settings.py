@@ -10,6 +10,7 @@ from pressgauge.models.families import ModelSettings, check_family
 from pressgauge.operators.news import Lookback
 from pressgauge.operators.series import TASK_ROWS
 from pressgauge.operators.splits import TEST_ONE_IN
+from pressgauge.sources.schemas import SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,8 @@ class Settings:
             raise ValueError("as_of must be a UTC time without a zone")
         if self.lookback_hours <= 0:
             raise ValueError("lookback_hours must be positive")
+        if unknown := sorted(self.locations.keys() - SCHEMAS.keys()):
+            raise ValueError(f"Unknown input table {unknown[0]!r}; choose from: {', '.join(SCHEMAS)}")
 
     @property
     def lookback(self) -> Lookback:

@@ -59,6 +59,8 @@ def _conformed(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, table: str, path: str, file_format: str) -> DataFrame:
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"The table {table} was not found at {path}")
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS.get(file_format, {}))
     # A declared schema reads an absent column as nulls, so the files' own columns are checked first.
     # JSON has no such list: its writers leave out null fields.

@@ -38,8 +38,13 @@ class SnapshotStore:
         return Snapshot(self._table.read(), datetime.fromisoformat(notes["data_time"]), reused=True)
 
     def save(self, rows: DataFrame, now: datetime, data_time: datetime) -> Snapshot:
-        """Stores a new snapshot. Its predecessor is served until the write is complete."""
-        stored = self._table.replace(
-            rows, parameters=self._parameters, written_at=now.isoformat(), data_time=data_time.isoformat()
-        )
+        """Stores a new snapshot. Its predecessor is served until the write is complete.
+
+        One without rows is returned but not published, so that an outage of a source is not served for days.
+        """
+        staged = self._table.stage(rows)
+        stored = self._table.read_staged([staged], rows.schema)
+        if not stored.isEmpty():
+            notes = {"parameters": self._parameters, "written_at": now.isoformat(), "data_time": data_time.isoformat()}
+            self._table.commit(staged, rows.schema, replaces=True, notes=notes)
         return Snapshot(stored, data_time, reused=False)

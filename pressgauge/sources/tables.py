@@ -84,6 +84,10 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{name}")
         return name
 
+    def read_staged(self, staged: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of the named subfolders, whether or not they are committed."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{name}" for name in staged))
+
     def commit(self, staged: str, schema: StructType, replaces: bool, notes: dict[str, Any]) -> Commit:
         """Publishes a staged subfolder."""
         commit = Commit(self._next_number(), staged, schema.jsonValue(), list(self.keys), replaces, notes)
@@ -106,8 +110,7 @@ class Table:
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"No finished write in {self.folder.path}")
-        reader = self.spark.read.schema(StructType.fromJson(commits[-1].schema))
-        return reader.parquet(*(f"{self.folder.path}/{commit.folder}" for commit in commits))
+        return self.read_staged([commit.folder for commit in commits], StructType.fromJson(commits[-1].schema))
 
 
 class KeyedTable(Table):

@@ -63,7 +63,8 @@ def catch_up(run: Run, name: str, stream: DataFrame, mode: str, write: Callable[
     After a stop the last batch comes again under the same number, so ``write`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(availableNow=True)
-    with _defaults(run.spark, STATE_DEFAULTS):
+    # State partitions are never merged at run time, so their default follows the cluster rather than Spark's 200.
+    with _defaults(run.spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores(run.spark))}):
         query = writer.option("checkpointLocation", f"{run.store.path}/checkpoints/{name}").start()
         try:
             query.awaitTermination()

@@ -22,7 +22,13 @@ def test_a_study_that_cannot_run_fails_with_its_reason(spark, make_tables, caplo
     assert "No news was found" in caplog.text
 
 
-def test_an_unknown_model_is_a_usage_error(capsys):
+def test_a_missing_table_is_named(spark, tmp_path, caplog):
+    assert main(["bar_returns", str(tmp_path)]) == 1
+    assert "price_bars was not found" in caplog.text
+
+
+@pytest.mark.parametrize("option", [["--model", "guess"], ["--location", "guess=/anywhere"]])
+def test_an_unknown_name_is_a_usage_error(capsys, option):
     with pytest.raises(SystemExit):
-        main(["run_direction_study", "nowhere", "--model", "guess"])
-    assert "Unknown model 'guess'" in capsys.readouterr().err
+        main(["run_direction_study", "nowhere", *option])
+    assert "'guess'" in capsys.readouterr().err

@@ -67,7 +67,7 @@ def test_empty_results_are_reported_and_not_stored(spark, make_tables, settings,
     checks.validate_sources(spark, empty, settings)
     for message in ("No news was found", "no training table", "price_bars is empty"):
         assert message in caplog.text
-    assert not (tmp_path / "snapshots/enriched").exists()
+    assert not list(tmp_path.glob("snapshots/*/*/_commits"))
     assert not (tmp_path / "training_table").exists()
 
 
