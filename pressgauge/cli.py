@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--pair", action="append", type=_assignment, metavar="COUNTRY=SYMBOL", help="in place of market_pairs")
     add("--model", dest="model_name", help="logistic, forest, boosted (the default) or network")
     add("--no-cache", dest="use_cache", action="store_false", help="neither store nor reuse the news stages")
+    add("--reuse-forecast-table", action="store_true", help="train or score on the table in the store as it is")
     add("--format", dest="file_format", help="the format of the input tables (default: parquet)")
     add("--location", action="append", type=_assignment, metavar="TABLE=PATH", help="an input table stored elsewhere")
     add("--live", action="store_true", help="the sources of a streaming job are folders that keep receiving files")

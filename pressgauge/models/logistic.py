@@ -20,7 +20,7 @@ from pressgauge.models.newton import LinearProblem, Search, loss_sums, solve_tog
 from pressgauge.models.shards import sharded
 from pressgauge.operators.series import TASK_ROWS
 from pressgauge.sources.files import materialize
-from pressgauge.sources.sizing import collect_bounded, spread
+from pressgauge.sources.sizing import broadcast_if_small, collect_bounded, spread
 
 # Convergence is quadratic, so a last step this small leaves an error near its square.
 TOLERANCE = 1e-5
@@ -102,8 +102,10 @@ def fit_logistic_per_group(
     groups = materialize(rows.groupBy(*keys).agg(sizes, _prior_log_odds(label).alias("prior")))
     first_search = _first_search(F.col("prior"), len(features)).alias("search")
     blocks = (
-        rows.join(groups, keys)
-        .groupBy(*groups.columns, F.pmod(F.xxhash64(*PAIR_BAR), "blocks"))
+        rows.join(broadcast_if_small(groups), keys)
+        .withColumn("block", F.pmod(F.xxhash64(*PAIR_BAR), "blocks"))
+        .repartition(*keys, "block")
+        .groupBy(*groups.columns, "block")
         .agg(F.flatten(F.collect_list(F.array(*features, label))).alias("cells"))
     )
     searches = _solve_in_tasks(blocks.where("blocks = 1").select(*keys, first_search, "cells"), keys)

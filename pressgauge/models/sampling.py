@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from pressgauge.models.arrays import per_feature, per_model
 from pressgauge.sources.files import materialize
-from pressgauge.sources.sizing import spread
+from pressgauge.sources.sizing import balance, broadcast_if_small
 
 SAMPLES = 12
 SEED = 42
+# A row takes about a millisecond.
+ROWS_PER_TASK = 50_000
 
 Model = Callable[[np.ndarray], np.ndarray]
 
@@ -47,13 +49,15 @@ def explain_by_sampling(
         backgrounds = matrix[:, width + 1 :].reshape(-1, samples, width)
         return np.column_stack([model(own), _credit(model, own, backgrounds, sizes, orders)])
 
-    paired = spread(rows).join(materialize(_backgrounds(rows, features, group, keep, samples)), group)
+    drawn = broadcast_if_small(materialize(_backgrounds(rows, features, group, keep, samples)))
+    paired = balance(rows.join(drawn, group), keep, ROWS_PER_TASK, rows.count())
     estimates = materialize(per_model(paired, models, [*features, "size", "background"], estimate, [*keep, *features]))
 
     values, means = F.col("values"), F.col("means")
     averages = F.array(*(F.avg(values[place]) for place in range(width + 1))).alias("means")
     centred = F.array(*(values[place] - means[place] for place in range(1, width + 1)))
-    return estimates.join(estimates.groupBy("model", *group).agg(averages), ["model", *group]).select(
+    group_means = broadcast_if_small(materialize(estimates.groupBy("model", *group).agg(averages)))
+    return estimates.join(group_means, ["model", *group]).select(
         "model", *keep, per_feature(features, centred), means[0].alias("base_value")
     )
 

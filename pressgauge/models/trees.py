@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.numbers import sigmoid
 from pressgauge.models.arrays import per_feature, per_model
+from pressgauge.sources.sizing import balance
 
 TREE_FAMILIES = ("boosted", "forest")
 # Models travel to every executor, so they may have at most this many nodes: about 200 MB.
 MAX_NODES = 5_000_000
+EXPLAINED_ROWS_PER_TASK = 200_000
 
 Quadrature = tuple[np.ndarray, np.ndarray]
 
@@ -168,7 +170,11 @@ def score_ensembles(
 def explain_ensembles(
     rows: DataFrame, models: Mapping[str, TreeEnsemble], features: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
-    """One row per input row, ``family`` and feature, with its exact Shapley value and the ``base_value``."""
+    """One row per input row, ``family`` and feature, with its exact Shapley value and the ``base_value``.
+
+    ``keep`` must identify a row.
+    """
+    rows = balance(rows, keep, EXPLAINED_ROWS_PER_TASK)
     explained = per_model(rows, models, features, TreeEnsemble.shapley_values, [*keep, *features])
     base_values = (F.when(F.col("model") == family, model.base_value) for family, model in models.items())
     base_value = F.coalesce(*base_values, F.lit(None).cast("double")).alias("base_value")

@@ -1,5 +1,6 @@
 """Price bars: choosing among downloads, converting exchange times and keeping a bar table current."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,9 @@ UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 MAX_UTC_OFFSET = timedelta(hours=18)
 
 
-def current_bars(downloads: DataFrame) -> DataFrame:
-    """The latest download of each bar, with non-finite prices as null."""
-    return latest(downloads, BAR, "fetched_at").withColumns(finite_columns(*PRICES))
+def current_bars(downloads: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The latest download of each bar in each series, with non-finite prices as null."""
+    return latest(downloads, [*keys, "bar_time"], "fetched_at").withColumns(finite_columns(*PRICES))
 
 
 def in_exchange_time(bars: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pressgauge.functions.vectors import PACKED_TYPE
 from pressgauge.models.embedders import Embedder
 from pressgauge.operators.keys import SLICE_ROWS, hot_keys_of_counts, into_every_slice, into_one_slice
 from pressgauge.sources.files import Folder, materialize
-from pressgauge.sources.sizing import spread
+from pressgauge.sources.sizing import balance
 from pressgauge.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -22,8 +22,9 @@ logger = logging.getLogger(__name__)
 OUTCOME_SCHEMA = f"status string, attempts int, wait_seconds int, embedding {PACKED_TYPE}"
 # Texts per call of an embedder, which bounds the memory that a task needs for wide, dense vectors.
 TEXTS_PER_CALL = 2048
-# A run with more texts than this saves its progress at least once before its end.
-FEW_TEXTS = 500
+TEXTS_PER_TASK = 200_000
+# A run with more than a few texts saves its progress at least once before its end.
+FEW_TEXTS, MIN_COMMITS = 500, 2
 
 
 def embed(rows: DataFrame, text: str, embedder: Embedder, keep_text: bool = False) -> DataFrame:
@@ -106,12 +107,18 @@ class EmbeddingStore:
         run_no = self._table.notes.get("run_no", 0) + 1
         labels = F.lit(self._embedder.model_id).alias("model_id"), F.lit(run_no).alias("run_no")
         distinct, missing = offered.agg(F.count("*"), F.count("text")).first()
-        commits = max(math.ceil(missing / self._embedder.texts_per_commit), 2 if missing > FEW_TEXTS else 1)
+        commits = max(math.ceil(missing / self._embedder.texts_per_commit), MIN_COMMITS if missing > FEW_TEXTS else 1)
+
+        pending = offered.where("text IS NOT NULL").withColumn("part", F.pmod(F.hash("text_key"), F.lit(commits)))
+        if commits > MIN_COMMITS:
+            # With a folder per part, a commit does not read the texts of all the others.
+            pending = materialize(pending.hint("rebalance", "part"), partition_by=["part"])
 
         embedded = 0
         for part in range(commits):
-            texts = offered.where(f"text IS NOT NULL AND pmod(xxhash64(text_key), {commits}) = {part}")
-            vectors = embed(spread(texts), "text", self._embedder, keep_text=True).where("status = 'ok'")
+            texts = pending.where(F.col("part") == part).select("text_key", "text")
+            texts = balance(texts, ["text_key"], TEXTS_PER_TASK, missing // commits)
+            vectors = embed(texts, "text", self._embedder, keep_text=True).where("status = 'ok'")
             stored = self._table.append(vectors.select(*labels, "text_key", "text", "embedding"), run_no=run_no)
             embedded += stored.count()
 

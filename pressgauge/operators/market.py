@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.columns import COUNTRY_HOUR, INDICATORS, NEWS_MEASURES, PAIR, PAIR_BAR, QUOTE
+from pressgauge.columns import BAR, COUNTRY_HOUR, INDICATORS, NEWS_MEASURES, PAIR, PAIR_BAR, QUOTE
 from pressgauge.functions.numbers import total
 from pressgauge.functions.times import floor_hour, time_literal
+from pressgauge.operators.bars import current_bars
 from pressgauge.operators.indicators import HISTORY_ROWS, accumulation_index, add_momentum, with_returns
 from pressgauge.operators.series import TASK_ROWS, LastKnown, RunningSum, Series, row_number, series_length
 from pressgauge.sources.files import materialize
+from pressgauge.sources.sizing import broadcast_if_small
 
 # A pair needs this many labelled hours to have both a training and a test row.
 MIN_SAMPLES = 2
@@ -32,39 +34,46 @@ def news_ranges(hourly: DataFrame) -> DataFrame:
 def bars_in_news_range(bars: DataFrame, pairs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each pair's bars from the start of its country's first news hour to the end of the last."""
     covered = floor_hour(F.col("bar_time")).between(F.col("first_hour"), F.col("last_hour"))
-    return bars.join(pairs, "symbol").join(ranges, "country").where(covered).select(*PAIR_BAR, *QUOTE)
+    pair_bars = bars.join(pairs, "symbol").join(broadcast_if_small(ranges), "country")
+    return pair_bars.where(covered).select("country", *bars.columns)
 
 
-def match_hours(bars: DataFrame, pairs: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Each pair's bars that start in an hour with news, together with that hour's measures."""
-    pair_bars = bars.withColumn("news_hour", floor_hour(F.col("bar_time"))).join(pairs, "symbol")
-    return pair_bars.join(hourly, list(COUNTRY_HOUR)).select(*PAIR_BAR, "news_hour", *NEWS_MEASURES, *QUOTE)
+def match_hours(downloads: DataFrame, pairs: DataFrame, hourly: DataFrame, series: Series) -> DataFrame:
+    """Each pair's bars that start in an hour with news, with that hour's measures and their returns.
+
+    A return runs from the pair's previous matched bar. The latest download is chosen only after the joins, so that
+    choosing it and all later windows share one shuffle.
+    """
+    pair_downloads = downloads.withColumn("news_hour", floor_hour(F.col("bar_time"))).join(pairs, "symbol")
+    matched = series.cluster(pair_downloads.join(broadcast_if_small(hourly), list(COUNTRY_HOUR)))
+    return with_returns(current_bars(matched, series.keys), series).select(
+        *PAIR_BAR, "news_hour", *NEWS_MEASURES, *QUOTE, "known_close", "bar_return", "target"
+    )
 
 
-def label_hours(matched: DataFrame, series: Series) -> DataFrame:
-    """Adds the return since the pair's previous matched bar and its direction, and drops rows without one."""
-    labelled = with_returns(matched, series).where(F.col("bar_return").isNotNull())
-    return labelled.select(*matched.columns, "known_close", "bar_return", "target")
+def labelled(matched: DataFrame) -> DataFrame:
+    """The matched hours that have a return, and so a direction."""
+    return matched.where("bar_return IS NOT NULL")
 
 
-def with_indicators(labelled: DataFrame, series: Series) -> DataFrame:
+def with_indicators(hours: DataFrame, series: Series) -> DataFrame:
     """Adds ``row_no`` and the three indicators over each pair's labelled hours; nulls for a pair with one row."""
-    summed = series.accumulate(labelled, row_no=row_number(), volume_adi=accumulation_index(), _rows=series_length())
+    summed = series.accumulate(hours, row_no=row_number(), volume_adi=accumulation_index(), _rows=series_length())
     rows = series.numbered_by("row_no").sliding(summed, add_momentum, before=HISTORY_ROWS)
     indicators = (F.when(F.col("_rows") > 1, F.col(name)).alias(name) for name in INDICATORS)
-    return rows.select(*labelled.columns, "row_no", *indicators)
+    return rows.select(*hours.columns, "row_no", *indicators)
 
 
-def readiness(bars: DataFrame, pairs: DataFrame, hourly: DataFrame, series: Series) -> DataFrame:
+def readiness(downloads: DataFrame, pairs: DataFrame, hourly: DataFrame, series: Series) -> DataFrame:
     """Per pair, the size and range of its news and bars, and the first guard that would stop its study."""
     ranges = news_ranges(hourly)
     loaded = (
-        bars_in_news_range(bars, pairs, ranges)
+        bars_in_news_range(downloads.select(*BAR).distinct(), pairs, ranges)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("bar_count"), F.min("bar_time").alias("first_bar"), F.max("bar_time").alias("last_bar"))
     )
     matched = (
-        with_returns(match_hours(bars, pairs, hourly), series)
+        match_hours(downloads, pairs, hourly, series)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("joined_rows"), F.count("bar_return").alias("sample_rows"))
     )
@@ -81,7 +90,7 @@ def readiness(bars: DataFrame, pairs: DataFrame, hourly: DataFrame, series: Seri
 
 def bar_intervals(downloads: DataFrame, since: datetime, series: Series) -> DataFrame:
     """Each symbol's bar times from ``since`` on, with ``previous_bar_time``, which may lie before it."""
-    times = series.cluster(downloads.select("symbol", "bar_time")).distinct()
+    times = series.cluster(downloads.select(*BAR)).distinct()
     intervals = series.accumulate(times, previous_bar_time=LastKnown(F.col("bar_time"), end=-1))
     return intervals.where(F.col("bar_time") >= time_literal(since))
 

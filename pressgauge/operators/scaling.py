@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.columns import FEATURES, PAIR
 from pressgauge.functions.numbers import NEGLIGIBLE
+from pressgauge.sources.sizing import broadcast_if_small
 
 
 def fit_scaler(rows: DataFrame, keys: Sequence[str] = PAIR, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -33,7 +34,8 @@ def apply_scaler(rows: DataFrame, scaler: DataFrame, unusable: float | None = No
     A constant feature becomes 0. One that had no value at all when the scaler was fitted becomes ``unusable``.
     """
     scaled = {name: _standardized(name, unusable) for name in _features(scaler)}
-    return rows.join(scaler.drop("row_count"), _keys(scaler)).withColumns(scaled).select(*rows.columns)
+    joined = rows.join(broadcast_if_small(scaler).drop("row_count"), _keys(scaler))
+    return joined.withColumns(scaled).select(*rows.columns)
 
 
 def scaler_report(scaler: DataFrame) -> DataFrame:

@@ -98,14 +98,16 @@ def binned_auc(rows: DataFrame, features: Sequence[str], label: str, decimals: i
     edges = {name: np.unique(values or []) for name, values in zip(features, found, strict=True)}
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {name: np.zeros((2, 2 * len(bounds) + 1), np.int64) for name, bounds in edges.items()}
         for batch in batches:
-            positive = batch[label].to_numpy() == 1
             for name, bounds in edges.items():
-                values, size = batch[name].to_numpy(), 2 * len(bounds) + 1
+                values = batch[name].to_numpy()
                 bins = np.searchsorted(bounds, values, "left") + np.searchsorted(bounds, values, "right")
-                counts = [np.bincount(bins[chosen], minlength=size) for chosen in (positive, ~positive)]
-                columns = [pa.repeat(name, size), np.arange(size), *counts]
-                yield pa.record_batch(columns, names=["feature", "bin", "positives", "negatives"])
+                np.add.at(counts[name], (batch[label].to_numpy(), bins), 1)
+        for name, (negatives, positives) in counts.items():
+            columns = [pa.repeat(name, len(positives)), np.arange(len(positives)), positives, negatives]
+            histogram = pa.record_batch(columns, names=["feature", "bin", "positives", "negatives"])
+            yield histogram.filter(positives + negatives > 0)
 
     partial = ticks.mapInArrow(histograms, "feature string, bin bigint, positives bigint, negatives bigint")
     bins = partial.groupBy("feature", "bin").agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from pressgauge.columns import FEATURES, PAIR_BAR
 from pressgauge.functions.times import time_literal
 from pressgauge.operators import market
-from pressgauge.operators.bars import current_bars
 from pressgauge.operators.scaling import apply_scaler, fit_scaler
 from pressgauge.operators.splits import IS_TRAIN, split_by_time, with_outcome
 from pressgauge.plans.news.stages import NewsStages
@@ -17,19 +16,18 @@ SCORED_ROW = (*PAIR_BAR, "split", "label")
 
 
 def matched_hours(run: Run) -> DataFrame:
-    """Each pair's bars in hours with news, with the hour's measures."""
-    return market.match_hours(current_bars(run.source("price_bars")), run.pairs, NewsStages(run).hourly())
+    """Each pair's bars in hours with news, with the hour's measures, the return and its direction."""
+    return market.match_hours(run.pair_downloads, run.pairs, NewsStages(run).hourly(), run.pair_series)
 
 
 def labelled_hours(run: Run) -> DataFrame:
-    """The matched hours that have a return, with that return and its direction."""
-    return market.label_hours(run.pair_series.cluster(matched_hours(run)), run.pair_series)
+    """The matched hours that have a return."""
+    return market.labelled(matched_hours(run))
 
 
 def readiness(run: Run) -> DataFrame:
     """How far each pair gets on the way to its labelled hours."""
-    bars = current_bars(run.source("price_bars"))
-    return market.readiness(bars, run.pairs, NewsStages(run).hourly(), run.pair_series)
+    return market.readiness(run.pair_downloads, run.pairs, NewsStages(run).hourly(), run.pair_series)
 
 
 def feature_rows(run: Run, *extra: str) -> DataFrame:
@@ -54,8 +52,22 @@ def forecast_rows(run: Run) -> DataFrame:
 
 
 def forecast_table(run: Run) -> DataFrame:
-    """Builds and stores the table for forecasting the next row, scaled by each pair's training period alone."""
+    """The stored table for forecasting, scaled by each pair's training period alone. Its scaler is stored too."""
+    if run.settings.reuse_forecast_table:
+        return run.table("forecast_table").read()
     rows = materialize(forecast_rows(run))
-    scaled = apply_scaler(rows, stored_scaler(run, "forecast_scaler", rows.where(IS_TRAIN)), unusable=0.0)
-    table = scaled.select(*PAIR_BAR, "split", *FEATURES, "label", "next_return", "bar_return")
-    return run.write("forecast_table", table, features=list(FEATURES), cut_time=run.settings.cut_time.isoformat())
+    scaled = _scaled(rows, stored_scaler(run, "forecast_scaler", rows.where(IS_TRAIN)))
+    return run.write("forecast_table", scaled, features=list(FEATURES), cut_time=run.settings.cut_time.isoformat())
+
+
+def forecast_view(run: Run) -> DataFrame:
+    """The rows of :func:`forecast_table` without replacing the stored ones, for a job that only reads them once."""
+    if run.settings.reuse_forecast_table:
+        return forecast_table(run)
+    rows = materialize(forecast_rows(run))
+    return _scaled(rows, materialize(fit_scaler(rows.where(IS_TRAIN))))
+
+
+def _scaled(rows: DataFrame, scaler: DataFrame) -> DataFrame:
+    scaled = apply_scaler(rows, scaler, unusable=0.0)
+    return scaled.select(*PAIR_BAR, "split", *FEATURES, "label", "next_return", "bar_return")

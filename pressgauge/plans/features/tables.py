@@ -22,7 +22,8 @@ def load_bars_for_news(spark: SparkSession, data_dir: str, settings: Settings =
     """Loads each pair's bars over the time range of its country's news, and reports the pairs that get none."""
     run = Run(spark, data_dir, settings)
     ranges = market.news_ranges(NewsStages(run).hourly())
-    bars = run.write("pair_bars", market.bars_in_news_range(current_bars(run.source("price_bars")), run.pairs, ranges))
+    quotes = current_bars(run.pair_downloads).select(*BAR, *QUOTE)
+    bars = run.write("pair_bars", market.bars_in_news_range(quotes, run.pairs, ranges))
     reason = F.when(F.col("news_hours").isNull(), "no_news").otherwise("no_bars").alias("reason")
     left_out = _absent_pairs(run, bars).join(ranges, "country", "left").select(*PAIR, reason)
     run.report("pairs_without_bars", left_out, "pairs have no news or no bars")
@@ -38,7 +39,7 @@ def label_market_hours(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings)
     matched = materialize(matched_hours(run))
     run.report("pairs_without_shared_hour", _absent_pairs(run, matched), "pairs have no hour with both news and a bar")
-    return market.label_hours(run.pair_series.cluster(matched), run.pair_series)
+    return market.labelled(matched)
 
 
 def market_hour_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.columns import PAIR
 from pressgauge.functions.numbers import multiset_hash
+from pressgauge.functions.times import floor_hour, time_literal
 from pressgauge.models.arrays import small_table
 from pressgauge.operators.market import pair_series
 from pressgauge.operators.series import Series
@@ -70,10 +71,24 @@ class Run:
         """The bars of each symbol in time order."""
         return Series.measure(self.source("price_bars"), ["symbol"], ["bar_time"], self.settings.task_rows)
 
+    @cached_property
+    def pair_downloads(self) -> DataFrame:
+        """The price downloads that could meet a pair's news."""
+        return self.near_news(self.source("price_bars"))
+
     @cached_property
     def pair_series(self) -> Series:
         """The bars of each pair in time order."""
-        return pair_series(self.source("price_bars"), self.pairs, self.settings.task_rows)
+        return pair_series(self.pair_downloads, self.pairs, self.settings.task_rows)
+
+    def near_news(self, downloads: DataFrame) -> DataFrame:
+        """Leaves out, already at the scan, bars that are older than even a stale snapshot's news or not asked for."""
+        settings = self.settings
+        oldest_news = settings.lookback.start - settings.raw_expiry - settings.enriched_expiry
+        wanted = F.col("bar_time") >= floor_hour(time_literal(oldest_news))
+        if settings.pairs is not None:
+            wanted &= F.col("symbol").isin({symbol for _, symbol in settings.pairs})
+        return downloads.where(wanted)
 
     def table(self, name: str) -> Table:
         return Table(self.store / name)

@@ -6,10 +6,9 @@ from pressgauge.columns import FEATURES, PAIR, PAIR_BAR
 from pressgauge.models import network, trees
 from pressgauge.operators import metrics
 from pressgauge.operators.splits import IS_TEST
-from pressgauge.plans.features.stages import SCORED_ROW, forecast_table
+from pressgauge.plans.features.stages import SCORED_ROW, forecast_view
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
-from pressgauge.sources.sizing import spread
 
 
 def score_saved_trees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -22,7 +21,7 @@ def score_saved_networks(spark: SparkSession, data_dir: str, settings: Settings
     """Scores every row of the forecast table with each stored network, into the table ``network_scores``."""
     run = Run(spark, data_dir, settings)
     networks = network.load_networks(run.source("saved_networks"), FEATURES)
-    scores = network.score_networks(forecast_table(run), networks, FEATURES, SCORED_ROW)
+    scores = network.score_networks(forecast_view(run), networks, FEATURES, SCORED_ROW)
     return run.write("network_scores", metrics.with_prediction(scores))
 
 
@@ -47,14 +46,14 @@ def explain_saved_trees(spark: SparkSession, data_dir: str, settings: Settings =
     """Attributes each tree model's output for every test row to the nine features, by exact Shapley values."""
     run = Run(spark, data_dir, settings)
     models = trees.load_ensembles(run.source("saved_trees"), FEATURES)
-    return trees.explain_ensembles(spread(forecast_table(run).where(IS_TEST)), models, FEATURES, PAIR_BAR)
+    return trees.explain_ensembles(forecast_view(run).where(IS_TEST), models, FEATURES, PAIR_BAR)
 
 
 def explain_saved_networks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attributes each network's probability for every test row to the nine features, against its pair's test rows."""
     run = Run(spark, data_dir, settings)
     networks = network.load_networks(run.source("saved_networks"), FEATURES)
-    return network.explain_networks(forecast_table(run).where(IS_TEST), networks, FEATURES, PAIR_BAR)
+    return network.explain_networks(forecast_view(run).where(IS_TEST), networks, FEATURES, PAIR_BAR)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,4 +68,4 @@ def attribution_summary(spark: SparkSession, data_dir: str, settings: Settings =
 
 def _tree_scores(run: Run, condition: str = "true") -> DataFrame:
     models = trees.load_ensembles(run.source("saved_trees"), FEATURES)
-    return trees.score_ensembles(spread(forecast_table(run).where(condition)), models, FEATURES, SCORED_ROW)
+    return trees.score_ensembles(forecast_view(run).where(condition), models, FEATURES, SCORED_ROW)

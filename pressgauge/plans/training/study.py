@@ -18,7 +18,6 @@ from pressgauge.plans.run import Run
 from pressgauge.plans.training.tuning import EPOCH_SCHEMA, train_keeping_best
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
-from pressgauge.sources.sizing import spread
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +83,7 @@ def _evaluate(run: Run, rows: DataFrame, model: DirectionModel) -> DataFrame:
     pooled = run.write("study/metrics", classification_metrics(test_scores, ["split"], label="target"))
     logger.info("Test metrics: %s", pooled.select(*METRICS).first().asDict())
 
-    attributions = run.write("study/attributions", model.explain(spread(rows.where(IS_TEST)), [*PAIR_BAR, "split"]))
+    attributions = run.write("study/attributions", model.explain(rows.where(IS_TEST), [*PAIR_BAR, "split"]))
     run.write("study/feature_ranking", feature_importance(attributions, ["split"]))
 
     by_pair = classification_metrics(test_scores, PAIR, label="target").select(*PAIR, *METRICS)

@@ -27,6 +27,8 @@ class Settings:
         use_cache: Whether the news stages are stored and reused.
         raw_expiry: How long a stored extract is served.
         enriched_expiry: How long a stored enriched table is served.
+        reuse_forecast_table: Whether training and scoring jobs read the forecast table in ``store_dir`` as it is,
+            instead of building it from the current news and prices.
         embedder: What turns summaries into vectors.
         vector_model: The hosted model whose saved vectors are attached to events.
         models: The seed and the settings of each model family.
@@ -45,6 +47,7 @@ class Settings:
     use_cache: bool = True
     raw_expiry: timedelta = timedelta(days=5)
     enriched_expiry: timedelta = timedelta(days=7)
+    reuse_forecast_table: bool = False
     embedder: Embedder = HashingEmbedder()
     vector_model: str = "text-32"
     models: ModelSettings = ModelSettings()

@@ -64,7 +64,7 @@ class LandedFeed:
             feed.withColumn("reason", _rejection_reason(F.col(packed_time)))
             .withColumn(INGEST_DAY, F.col("ingested_at").cast("date"))
             .withColumn("outcome", F.when(F.col("reason").isNull(), "landed").otherwise("rejected"))
-            .where(F.col(INGEST_DAY).isin(list(days)))
+            .where(F.col(INGEST_DAY).isin([day.isoformat() for day in days]))
             # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
             .hint("rebalance", INGEST_DAY)
         )

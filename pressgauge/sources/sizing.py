@@ -1,12 +1,15 @@
 """Size checks that decide what may be collected and how widely work is spread."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 # The input that Spark gives one task by default.
 TASK_BYTES = 128 * 1024 * 1024
+# The most that a table which spares a very large one a shuffle may take up on disk.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # More calendar periods than any feed has: a century of days.
 MAX_PERIODS = 36_600
 
@@ -36,8 +39,13 @@ def file_count(stored: DataFrame) -> int:
 
 
 def tasks_for(stored: DataFrame) -> int:
-    """How many tasks' worth of bytes lie behind a DataFrame, by the planner's estimate."""
-    return math.ceil(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / TASK_BYTES)
+    """How many tasks' worth of bytes lie behind a DataFrame."""
+    return math.ceil(_estimated_bytes(stored) / TASK_BYTES)
+
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Marks a stored table for broadcast if its files are small enough. A larger one is joined by shuffle."""
+    return stored.hint("broadcast") if _estimated_bytes(stored) <= max_bytes else stored
 
 
 def spread(stored: DataFrame) -> DataFrame:
@@ -45,3 +53,13 @@ def spread(stored: DataFrame) -> DataFrame:
     available = cores(stored.sparkSession)
     is_small = file_count(stored) < available and tasks_for(stored) < available
     return stored.repartition(available) if is_small else stored
+
+
+def balance(rows: DataFrame, identity: Sequence[str], rows_per_task: int, count: int | None = None) -> DataFrame:
+    """Deals rows out evenly by their number, for work so costly per row that their bytes say nothing about it."""
+    count = rows.count() if count is None else count
+    return rows.repartition(max(cores(rows.sparkSession), count // rows_per_task), *identity)
+
+
+def _estimated_bytes(stored: DataFrame) -> int:
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -55,20 +55,24 @@ def stream_score_market_hours(spark: SparkSession, data_dir: str, settings: Sett
     if not run.table("forecast_scaler").exists():
         stored_scaler(run, "forecast_scaler", forecast_rows(run).where(IS_TRAIN))
     scaler = run.table("forecast_scaler").read()
+    in_test_period = F.col("bar_time") >= time_literal(settings.cut_time)
 
     def update(batch: DataFrame, number: int) -> None:
-        symbols = merge_downloads(bars, batch, number).select("symbol")
-        series = market.pair_series(bars.versions(matching=symbols), run.pairs, settings.task_rows)
-        matched = series.cluster(market.match_hours(bars.read(matching=symbols), run.pairs, hourly))
-        features = market.with_indicators(market.label_hours(matched, series), series)
-        recent = features.where(F.col("bar_time") >= time_literal(settings.cut_time))
-        scores = score_ensembles(apply_scaler(recent, scaler, unusable=0.0), models, FEATURES, PAIR_BAR)
-        scores = scores.select(*PAIR_BAR, "probability")
+        changed = merge_downloads(bars, batch, number).select("symbol")
+        # A symbol has nothing to predict until it has a bar in the test period.
+        symbols = materialize(bars.versions(matching=changed).where(in_test_period).select("symbol").distinct())
+        if table.exists() and symbols.isEmpty():
+            return
+        downloads = bars.versions(matching=symbols)
+        series = market.pair_series(downloads, run.pairs, settings.task_rows)
+        hours = market.labelled(market.match_hours(downloads, run.pairs, hourly, series))
+        scaled = apply_scaler(market.with_indicators(hours, series).where(in_test_period), scaler, unusable=0.0)
+        scores = score_ensembles(scaled, models, FEATURES, PAIR_BAR).select(*PAIR_BAR, "probability")
         if table.exists():
             scores = _differing(scores, table.read(matching=symbols))
         table.upsert(with_prediction(scores), delete_if=F.col("probability").isNull(), batch_id=number)
 
-    catch_up(run, "predictions", open_feed(run, "price_bars"), "append", update)
+    catch_up(run, "predictions", run.near_news(open_feed(run, "price_bars")), "append", update)
     return table.read()
 
 

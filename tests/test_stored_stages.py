@@ -10,6 +10,7 @@ from pressgauge.plans.ingest import checks, loads
 from pressgauge.plans.news.extracts import enrich_country_news
 from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.run import Run
+from pressgauge.plans.scoring.saved_models import score_saved_trees
 from pressgauge.plans.statements import statement
 from pressgauge.plans.vectors.saved import compact_vector_store
 from pressgauge.settings import Settings
@@ -87,6 +88,12 @@ def test_the_stored_training_table_has_prices_and_one_hot_columns(spark, three_p
     assert tuples(unusable) == [("momentum_rsi",), ("trend_macd",), ("volume_adi",)]
 
 
+def test_scoring_can_use_the_stored_forecast_table_without_its_sources(spark, small_dir, make_tables, settings):
+    tables.build_forecast_table(spark, small_dir, settings)
+    scores = score_saved_trees(spark, make_tables(), replace(settings, reuse_forecast_table=True))
+    assert_same_rows(scores.toArrow(), run_sql(statement("score_saved_trees"), small_dir))
+
+
 def test_compaction_sets_replies_aside_and_is_idempotent(spark, make_tables, settings, stored):
     replies = [reply(1, [1.0, 2.0]), reply(1, [0.0], NOON + DAY), reply(2, [1.0, 1.0])]
     data_dir = make_tables(news_events=[event(1)], event_vectors=replies)
