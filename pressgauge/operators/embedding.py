@@ -109,7 +109,7 @@ class EmbeddingStore:
         distinct, missing = offered.agg(F.count("*"), F.count("text")).first()
         commits = max(math.ceil(missing / self._embedder.texts_per_commit), MIN_COMMITS if missing > FEW_TEXTS else 1)
 
-        pending = offered.where("text IS NOT NULL").withColumn("part", F.pmod(F.hash("text_key"), F.lit(commits)))
+        pending = offered.where("text IS NOT NULL").withColumn("part", F.pmod(F.xxhash64("text_key"), F.lit(commits)))
         if commits > MIN_COMMITS:
             # With a folder per part, a commit does not read the texts of all the others.
             pending = materialize(pending.hint("rebalance", "part"), partition_by=["part"])

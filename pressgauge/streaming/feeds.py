@@ -1,6 +1,7 @@
 """Opening an input table as a stream, and running a stream until it has caught up."""
 
 import math
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -30,6 +31,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 def open_feed(run: Run, table: str, in_order: bool = False) -> DataFrame:
@@ -66,10 +68,10 @@ def catch_up(run: Run, name: str, stream: DataFrame, mode: str, write: Callable[
     # State partitions are never merged at run time, so their default follows the cluster rather than Spark's 200.
     with _defaults(run.spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores(run.spark))}):
         query = writer.option("checkpointLocation", f"{run.store.path}/checkpoints/{name}").start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def store_stateful(table: Table, batch: DataFrame, number: int) -> DataFrame:
@@ -102,12 +104,16 @@ def _replay_files(run: Run, table: str) -> tuple[str, int]:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Applies, for the length of the block, those settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """Applies, for the length of the block, those settings that the session leaves unset.
+
+    A stream copies the session's settings when it starts, so they are needed only for that moment.
+    """
+    with _STARTING:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

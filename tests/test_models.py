@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pressgauge.columns import FEATURES, PAIR, PAIR_BAR, QUANTILE_COLUMNS, QUANTILE_LEVELS
 from pressgauge.models import attention, logistic, network, quantiles, trees
 from pressgauge.models.arrays import small_table
+from pressgauge.models.descent import train_epoch
 from pressgauge.models.families import MODEL_TYPES, ModelSettings, load_model, train_model
 from pressgauge.models.selection import NetworkSettings
 from pressgauge.models.shards import sharded
@@ -65,6 +66,18 @@ def test_shards_hold_every_row_once_and_sum_in_a_tree(rows, planted):
             assert count == len(planted) and shards.count > 2
 
 
+def test_an_epoch_is_the_same_after_the_cache_is_lost_or_the_rows_are_reordered(rows):
+    start, columns = NetworkSettings().learner(len(NINE), seed=42), [*NINE, "label"]
+    with sharded(rows, columns, dtype=np.float32) as shards:
+        (cached,) = train_epoch(shards, [start])
+        shards.packed.unpersist(blocking=True)
+        (rebuilt,) = train_epoch(shards, [start])
+    with sharded(rows.repartition(3).sortWithinPartitions("avg_tone"), columns, dtype=np.float32) as shards:
+        (reordered,) = train_epoch(shards, [start])
+    np.testing.assert_array_equal(rebuilt.state, cached.state)
+    np.testing.assert_array_equal(reordered.state, cached.state)
+
+
 def test_pooled_logistic_models_reach_their_optima(rows, planted):
     for model in logistic.fit_logistic(rows, [NINE, NINE[4:6]], "label"):
         inputs = planted[list(model.features)]

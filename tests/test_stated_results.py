@@ -1,29 +1,41 @@
 """Every job whose result is stated in SQL returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pressgauge.cli import jobs
+from pressgauge.operators.series import TASK_ROWS
 from pressgauge.plans.statements import stated_results, statement
 from pressgauge.settings import Settings
 from tests.compare import assert_same_rows, run_sql
 
-STATED = [name for name in jobs() if name in stated_results()]
-ALONG_SERIES = [
+# These jobs run a second time, with a limit that cuts their series into pieces.
+ALONG_SERIES = (
     "bar_returns",
     "build_forecast_table",
+    "momentum_baseline_metrics",
     "news_between_bars",
     "news_return_lag_correlation",
     "trailing_return_quantiles",
     "stream_bar_indicators",
-]
+)
+CASES = [(name, TASK_ROWS) for name in jobs() if name in stated_results()] + [(name, 40) for name in ALONG_SERIES]
+
+
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir, request):
+    """Runs the selected cases a few at a time, which also shows that jobs can share a session."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(name, task_rows):
+        return jobs()[name](spark, awkward_dir, Settings(task_rows=task_rows)).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_sql(spark, awkward_dir, name):
-    assert_same_rows(jobs()[name](spark, awkward_dir).toArrow(), run_sql(statement(name), awkward_dir))
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["task_rows"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ALONG_SERIES)
-def test_job_equals_its_sql_when_series_are_cut_into_pieces(spark, awkward_dir, name):
-    result = jobs()[name](spark, awkward_dir, Settings(task_rows=40))
-    assert_same_rows(result.toArrow(), run_sql(statement(name), awkward_dir))
+@pytest.mark.parametrize(("name", "task_rows"), CASES)
+def test_job_equals_its_sql(results, awkward_dir, name, task_rows):
+    assert_same_rows(results[name, task_rows].result(), run_sql(statement(name), awkward_dir))

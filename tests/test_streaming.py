@@ -14,7 +14,7 @@ from pressgauge.plans.statements import statement
 from pressgauge.settings import Settings
 from pressgauge.sources.tables import Table
 from pressgauge.streaming import news, prices
-from pressgauge.streaming.feeds import ARRIVAL
+from pressgauge.streaming.feeds import ARRIVAL, STATE_DEFAULTS
 from tests.compare import assert_same_rows, run_sql
 
 JOBS_FOR_ANY_ORDER = [
@@ -75,6 +75,8 @@ def test_a_folder_of_files_is_streamed_where_it_lies(spark, small_dir, tmp_path)
     assert_same_rows(result.toArrow(), run_sql(statement("stream_latest_per_url"), small_dir))
     assert len(Run(spark, small_dir, settings).table("live/latest_per_url").commits) == 3
     assert not (tmp_path / "store/replays").exists()
+    assert "RocksDB" in (tmp_path / "store/checkpoints/latest_per_url/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
 def test_one_feed_may_run_months_ahead_and_hot_urls_are_sliced(spark, awkward_dir, live_dir, tmp_path, run_with_a_stop):
