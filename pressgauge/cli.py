@@ -19,11 +19,11 @@ from pressgauge.plans.vectors import saved, texts
 from pressgauge.session import build_session
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.readers import MissingColumnError
-from pressgauge.streaming import news, prices
+from pressgauge.streaming import matching, news, prices
 
 JOB_MODULES = (
     *(loads, checks, extracts, events, entities, texts, saved, bars, indicators, baselines, tables, analysis),
-    *(study, classifiers, comparisons, tuning, forecasters, saved_models, news, prices),
+    *(study, classifiers, comparisons, tuning, forecasters, saved_models, news, matching, prices),
 )
 
 

@@ -1,6 +1,7 @@
 """Numeric expressions that treat missing and degenerate values explicitly."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +53,12 @@ def correlation(x: Column, y: Column, min_rows: int = 2) -> Column:
     return F.when((rows >= min_rows) & both_vary, coefficient)
 
 
+def weighted_sum(columns: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
+    """The intercept, which may be infinite, plus each named column times its weight."""
+    terms = (f"double('{weight}') * `{name}`" for name, weight in zip(columns, weights, strict=True))
+    return F.expr(" + ".join([f"double('{intercept}')", *terms]))
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to the given log odds."""
     return 1 / (1 + F.exp(-log_odds))

@@ -58,19 +58,10 @@ def week_start(time: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, rounded down also when negative."""
-    return F.floor(_exact_seconds(start, end)).cast("long")
-
-
-def as_instant(time: Column) -> Column:
-    """A UTC wall-clock time as a zoned ``timestamp``, which watermarks require."""
-    return F.timestamp_seconds(_exact_seconds(time_literal(EPOCH), time))
+    return F.floor((end - start).cast("decimal(18,6)")).cast("long")
 
 
 def calendar_fields(time: Column) -> dict[str, Column]:
     """Weekday (Monday is 0), month and hour, by column name."""
     day = time.cast("date")
     return {"day_of_week": F.weekday(day), "month": F.month(day), "hour": F.hour(time)}
-
-
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(18,6)")

@@ -7,12 +7,31 @@ summary about forty times smaller to shuffle and store. :func:`unpack` gives the
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PACKED_TYPE = "struct<width:int,slots:array<int>,components:array<double>>"
 
 
+def as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Inside a task: an array column from the elements of all rows laid end to end."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
+
+
+def pack(
+    width: int, sizes: np.ndarray, slots: np.ndarray, components: np.ndarray, absent: pa.Array | None = None
+) -> pa.Array:
+    """Inside a task: packed vectors from the slots and components of all rows laid end to end."""
+    fields = {
+        "width": pa.array(np.full(len(sizes), width, np.int32)),
+        "slots": as_lists(slots.astype(np.int32), sizes),
+        "components": as_lists(components.astype(float), sizes),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=absent)
+
+
 def unpack(packed: Column) -> Column:
     """A packed vector as an ``array<double>`` of its full width."""
     slots = packed["slots"]

@@ -74,10 +74,5 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 def per_feature(features: Sequence[str], attributions: Column) -> Column:
     """Generator: a row's ``feature``, ``feature_value`` and ``attribution``, once for each feature."""
-    entries = (
-        F.struct(
-            F.lit(name).alias("feature"), F.col(name).alias("feature_value"), attributions[place].alias("attribution")
-        )
-        for place, name in enumerate(features)
-    )
-    return F.inline(F.array(*entries))
+    entries = F.arrays_zip(F.lit(list(features)), F.array(*features), attributions)
+    return F.inline(entries).alias("feature", "feature_value", "attribution")

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pressgauge.functions.vectors import pack
+
 logger = logging.getLogger(__name__)
 
 DEFAULT_WIDTH = 1536
@@ -80,7 +82,7 @@ class HashingEmbedder:
             pc.if_else(empty, "empty", "ok"),
             pc.invert(empty).cast(pa.int32()),
             pa.array(np.zeros(len(texts), np.int32)),
-            _pack(self.width, np.bincount(owners, minlength=len(texts)), slots, counts / lengths[owners], empty),
+            pack(self.width, np.bincount(owners, minlength=len(texts)), slots, counts / lengths[owners], empty),
         )
 
 
@@ -123,7 +125,7 @@ class FunctionEmbedder:
             waits.append(waited)
         owners, slots = np.nonzero(vectors)
         absent = pa.array([status in ("empty", "rate_limited") for status in statuses])
-        packed = _pack(self.width, np.count_nonzero(vectors, axis=1), slots, vectors[owners, slots], absent)
+        packed = pack(self.width, np.count_nonzero(vectors, axis=1), slots, vectors[owners, slots], absent)
         return Outcome(pa.array(statuses), pa.array(attempts, pa.int32()), pa.array(waits, pa.int32()), packed)
 
     def request(self, text: str) -> Callable[[], Sequence[float]]:
@@ -143,14 +145,3 @@ class FunctionEmbedder:
                 logger.info("%s could not embed a text: %r", self.model_id, error)
                 return "failed", attempt, waited, 0.0
         return "rate_limited", policy.max_attempts, waited, 0.0
-
-
-def _pack(width: int, sizes: np.ndarray, slots: np.ndarray, components: np.ndarray, absent: pa.Array) -> pa.Array:
-    """Packed vectors from the slots and components of all rows laid end to end."""
-    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-    fields = {
-        "width": pa.array(np.full(len(sizes), width, np.int32)),
-        "slots": pa.ListArray.from_arrays(offsets, pa.array(slots, pa.int32())),
-        "components": pa.ListArray.from_arrays(offsets, pa.array(components, pa.float64())),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=absent)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pressgauge.columns import PAIR_BAR
-from pressgauge.functions.numbers import sigmoid
+from pressgauge.functions.numbers import sigmoid, weighted_sum
 from pressgauge.models.arrays import per_feature, small_table, to_column
 from pressgauge.models.newton import LinearProblem, Search, loss_sums, solve_together
 from pressgauge.models.shards import sharded
@@ -56,8 +56,7 @@ class LogisticModel:
         return small_table(spark, [vars(self)], "features array<string>, intercept double, weights array<double>")
 
     def probability(self) -> Column:
-        terms = (F.col(name) * weight for name, weight in zip(self.features, self.weights, strict=True))
-        return sigmoid(sum(terms, F.lit(self.intercept)))
+        return sigmoid(weighted_sum(self.features, self.weights, self.intercept))
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         return rows.select(*keep, self.probability().alias("probability"))

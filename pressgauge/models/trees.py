@@ -22,6 +22,7 @@ TREE_FAMILIES = ("boosted", "forest")
 # Models travel to every executor, so they may have at most this many nodes: about 200 MB.
 MAX_NODES = 5_000_000
 EXPLAINED_ROWS_PER_TASK = 200_000
+LEVELS_AT_ONCE = 3
 
 Quadrature = tuple[np.ndarray, np.ndarray]
 
@@ -38,15 +39,18 @@ class Tree(NamedTuple):
 
     def output(self, columns: np.ndarray) -> np.ndarray:
         """The leaf value of every row. ``columns`` has one row per feature."""
-        values = np.empty(columns.shape[1])
-        rows, nodes = np.arange(len(values)), np.zeros(len(values), np.intp)
+        count, is_leaf = columns.shape[1], self.feature < 0
+        # A leaf leads to itself, so rows that have arrived need only be set aside every few levels.
+        children = np.where(is_leaf, np.arange(len(is_leaf)), [self.right, self.left]).T.ravel()
+        column_starts = np.maximum(self.feature, 0) * count
+        values, rows, nodes = np.empty(count), np.arange(count), np.zeros(count, np.intp)
         while len(rows):
-            at_leaf = self.feature[nodes] < 0
-            if at_leaf.any():
-                values[rows[at_leaf]] = self.value[nodes[at_leaf]]
-                rows, nodes = rows[~at_leaf], nodes[~at_leaf]
-            goes_left = columns[self.feature[nodes], rows] <= self.threshold[nodes]
-            nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
+            for _ in range(LEVELS_AT_ONCE):
+                goes_left = columns.take(column_starts.take(nodes) + rows) <= self.threshold.take(nodes)
+                nodes = children.take(2 * nodes + goes_left)
+            values[rows] = self.value.take(nodes)
+            under_way = np.flatnonzero(~is_leaf.take(nodes))
+            rows, nodes = rows.take(under_way), nodes.take(under_way)
         return values
 
     def mean_output(self) -> float:

@@ -80,9 +80,9 @@ class EmbeddingStore:
         """:meth:`add_missing` and then :meth:`attach`, with the rows of a very frequent text spread over tasks."""
         offered = self._offer(rows, text)
         self._embed_missing(offered)
-        hot = hot_keys_of_counts(offered, "text_key", slice_rows)
-        keyed = into_one_slice(rows.withColumn("text_key", text_key(F.col(text))), "text_key", hot)
-        vectors = into_every_slice(self.read().select("text_key", "embedding"), "text_key", hot)
+        hot = hot_keys_of_counts(offered, ["text_key"], slice_rows)
+        keyed = into_one_slice(rows.withColumn("text_key", text_key(F.col(text))), ["text_key"], hot)
+        vectors = into_every_slice(self.read().select("text_key", "embedding"), ["text_key"], hot)
         return keyed.join(vectors, ["text_key", "_slice"], "left").select(*rows.columns, "embedding")
 
     def add_missing(self, rows: DataFrame, text: str) -> EmbeddingRun:

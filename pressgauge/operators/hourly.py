@@ -1,13 +1,12 @@
 """Rolling news up to an hourly series per country."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.columns import COUNTRY_HOUR, NEWS_MEASURES
 from pressgauge.functions.numbers import multiset_hash, total
 from pressgauge.functions.times import floor_hour
+from pressgauge.operators.centroids import mean_packed
 from pressgauge.operators.news import count_documents, extract_rows_of_event
 
 
@@ -43,20 +42,8 @@ def hourly_series(enriched: DataFrame) -> DataFrame:
 
     Rows without a vector do not dilute the mean. An hour with none has a null embedding.
     """
-    rows = with_news_hour(enriched)
-    width = F.col("embedding.width")
-    measures = rows.groupBy(*COUNTRY_HOUR).agg(
-        *news_measures(), F.count(width).alias("_vectors"), F.max(width).alias("_width")
-    )
-    sums = F.coalesce(F.col("_sums"), F.array())
-    mean = F.struct(
-        F.col("_width").alias("width"),
-        sums["slot"].alias("slots"),
-        F.transform(sums["sum"], lambda component: component / F.col("_vectors")).alias("components"),
-    )
-    return measures.join(_slot_sums(rows, COUNTRY_HOUR), list(COUNTRY_HOUR), "left").select(
-        *COUNTRY_HOUR, *NEWS_MEASURES, F.when(F.col("_vectors") > 0, mean).alias("embedding")
-    )
+    means = mean_packed(with_news_hour(enriched), COUNTRY_HOUR).drop("vectors")
+    return hourly_measures(enriched).join(means, list(COUNTRY_HOUR), "left")
 
 
 def fingerprinted_measures(events: DataFrame, docs: DataFrame) -> DataFrame:
@@ -80,11 +67,3 @@ def series_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return before.join(new, list(COUNTRY_HOUR), "full").select(
         *COUNTRY_HOUR, change.alias("change"), "old_event_count", *NEWS_MEASURES, "fingerprint"
     )
-
-
-def _slot_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the non-zero sums by slot. Summing comes first, so a list is never longer than a vector."""
-    components = rows.select(*keys, F.inline(F.arrays_zip("embedding.slots", "embedding.components")))
-    sums = components.groupBy(*keys, F.col("slots").alias("slot")).agg(F.sum("components").alias("sum"))
-    by_slot = F.sort_array(F.collect_list(F.struct("slot", "sum")))
-    return sums.where(F.col("sum") != 0).groupBy(*keys).agg(by_slot.alias("_sums"))

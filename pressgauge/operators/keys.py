@@ -1,7 +1,10 @@
 """Deduplication and joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,49 +26,68 @@ def latest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFr
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def hot_keys(rows: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each row of a stream once, however late its copies come. ``row_id`` is a number that is never null.
+
+    On a stream Spark does not combine copies before the shuffle, so they are thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The hashes of the keys that need slicing, each with its number of slices."""
-    return _heaviest(rows.groupBy(_key_hash(key)).count(), slice_rows)
+    return _heaviest(rows.dropna(subset=list(keys)).groupBy(_key_hash(keys)).count(), slice_rows)
 
 
-def hot_keys_of_counts(counts: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def hot_keys_of_counts(counts: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
     """:func:`hot_keys` from a table that already has each key once, with its ``count``."""
-    return _heaviest(counts.select(_key_hash(key), "count"), slice_rows)
+    return _heaviest(counts.select(_key_hash(keys), "count"), slice_rows)
 
 
-def into_one_slice(rows: DataFrame, key: str, hot: DataFrame, by: Column | None = None) -> DataFrame:
-    """Adds ``_slice``: 0 for ordinary keys, and for a hot key the slice that the integer ``by`` picks.
+def into_one_slice(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Adds ``_slice``: 0 for ordinary keys, and for a hot key the slice that the row's input partition picks.
 
-    By default that is the row's input partition, which also spreads rows that are exact copies of each other.
+    That also spreads rows that are exact copies of each other, and a repeated task picks the same slice again.
     """
-    picked = F.pmod(F.spark_partition_id() if by is None else by, F.col("_slices")).cast("int")
-    return _with_slices(rows, key, hot).withColumn("_slice", picked).drop("_slices")
+    picked = F.pmod(F.spark_partition_id(), F.col("_slices"))
+    return _with_slices(rows, keys, hot).withColumn("_slice", picked).drop("_slices")
 
 
-def into_every_slice(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def into_every_slice(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Adds ``_slice`` and ``_slices``, repeating the rows of a hot key for each of its slices."""
-    return _with_slices(rows, key, hot).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    return _with_slices(rows, keys, hot).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
 
-def left_join_sliced(left: DataFrame, right: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """A left join whose right side may have hot keys, the one case of skew that Spark does not split by itself."""
-    hot = hot_keys(right, key, slice_rows)
-    right_slices = into_one_slice(right, key, hot).withColumn("_matched", F.lit(True))
-    joined = into_every_slice(left, key, hot).join(right_slices, [key, "_slice"], "left")
+def join_sliced(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["inner", "left"], slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """A join whose right side, a stored table, may have hot keys.
+
+    Spark splits a skewed key only by the bytes that go in, not by the rows that come out, and never on the right
+    side of a left join.
+    """
+    hot = hot_keys(right, keys, slice_rows)
+    right_slices = into_one_slice(right, keys, hot).withColumn("_matched", F.lit(True))
+    joined = into_every_slice(left, keys, hot).join(right_slices, [*keys, "_slice"], how)
     # A hot key always has matches, so a slice of it without any is not an unmatched row.
     return joined.where(F.col("_matched") | (F.col("_slices") == 1)).drop("_slice", "_slices", "_matched")
 
 
-def _key_hash(key: str) -> Column:
-    return F.when(F.col(key).isNotNull(), F.xxhash64(key)).alias("_key_hash")
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_key_hash")
 
 
 def _heaviest(counts: DataFrame, slice_rows: int) -> DataFrame:
-    heaviest = counts.where(F.col("count") > slice_rows).where("_key_hash IS NOT NULL")
+    heaviest = counts.where(F.col("count") > slice_rows)
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES)).cast("int").alias("_slices")
     return heaviest.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS).select("_key_hash", slices)
 
 
-def _with_slices(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    joined = rows.select("*", _key_hash(key)).join(F.broadcast(hot), "_key_hash", "left")
+def _with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    joined = rows.select("*", _key_hash(keys)).join(F.broadcast(hot), "_key_hash", "left")
     return joined.drop("_key_hash").fillna({"_slices": 1})

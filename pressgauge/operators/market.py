@@ -1,17 +1,13 @@
 """Aligning a country's news with the bars of its symbols."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.columns import BAR, COUNTRY_HOUR, INDICATORS, NEWS_MEASURES, PAIR, PAIR_BAR, QUOTE
-from pressgauge.functions.numbers import total
-from pressgauge.functions.times import floor_hour, time_literal
+from pressgauge.functions.times import floor_hour
 from pressgauge.operators.bars import current_bars
 from pressgauge.operators.indicators import HISTORY_ROWS, accumulation_index, add_momentum, with_returns
-from pressgauge.operators.series import TASK_ROWS, LastKnown, RunningSum, Series, row_number, series_length
-from pressgauge.sources.files import materialize
+from pressgauge.operators.series import TASK_ROWS, Series, row_number, series_length
 from pressgauge.sources.sizing import broadcast_if_small
 
 # A pair needs this many labelled hours to have both a training and a test row.
@@ -86,71 +82,3 @@ def readiness(downloads: DataFrame, pairs: DataFrame, hourly: DataFrame, series:
     )
     sizes = pairs.join(ranges, "country", "left").join(loaded, list(PAIR), "left").join(matched, list(PAIR), "left")
     return sizes.fillna(0).withColumn("status", status)
-
-
-def bar_intervals(downloads: DataFrame, since: datetime, series: Series) -> DataFrame:
-    """Each symbol's bar times from ``since`` on, with ``previous_bar_time``, which may lie before it."""
-    times = series.cluster(downloads.select(*BAR)).distinct()
-    intervals = series.accumulate(times, previous_bar_time=LastKnown(F.col("bar_time"), end=-1))
-    return intervals.where(F.col("bar_time") >= time_literal(since))
-
-
-def news_in_intervals(
-    intervals: DataFrame, events: DataFrame, weight: Column, task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """Adds the volume, tone and impact of the country's news from ``previous_bar_time`` until before ``bar_time``.
-
-    A range join would pair every event with every symbol of its country. Instead each country's news is summed
-    once along its timeline, and an interval is the difference between the totals at its two ends.
-    """
-    terms = {
-        "events": weight,
-        "mentions": F.col("nummentions") * weight,
-        **_mean_terms("avgtone", weight),
-        **_mean_terms("goldsteinscale", weight),
-    }
-    news = (
-        events.where(F.col("added_time").isNotNull())
-        .groupBy("country", F.col("added_time").alias("time"))
-        .agg(F.lit(True).alias("is_news"), *(total(term).alias(name) for name, term in terms.items()))
-    )
-    ends = intervals.select("country", F.explode(F.array("previous_bar_time", "bar_time")).alias("time"))
-    ends = ends.dropna().distinct().withColumn("is_news", F.lit(False))
-    timeline = materialize(news.unionByName(ends, allowMissingColumns=True))
-
-    # An interval's end sorts before news of the same instant, which therefore falls to the next interval.
-    series = Series.measure(timeline, ["country"], ["time", "is_news"], task_rows)
-    summed = series.accumulate(timeline, **{name: RunningSum(F.col(name)) for name in terms})
-    totals = materialize(summed.where(~F.col("is_news")).select("country", "time", F.struct(*terms).alias("totals")))
-    rows = intervals.join(totals.toDF("country", "bar_time", "_at_end"), ["country", "bar_time"]).join(
-        totals.toDF("country", "previous_bar_time", "_at_start"), ["country", "previous_bar_time"], "left"
-    )
-    return rows.select(
-        *intervals.columns,
-        _within("events").alias("event_count"),
-        _within("mentions").alias("total_mentions"),
-        _mean_within("avgtone").alias("avg_tone"),
-        _mean_within("goldsteinscale").alias("avg_goldstein"),
-    )
-
-
-def _mean_terms(name: str, weight: Column) -> dict[str, Column]:
-    """The running totals behind a mean.
-
-    The sum is a decimal, so subtracting two large totals loses nothing. Values too large for it are summed apart.
-    """
-    weighted = F.col(name) * weight
-    exact = weighted.try_cast("decimal(26,14)")
-    return {
-        f"{name}_sum": exact,
-        f"{name}_outsized": F.when(exact.isNull(), weighted),
-        f"{name}_count": F.when(weighted.isNotNull(), weight),
-    }
-
-
-def _mean_within(name: str) -> Column:
-    return F.try_divide(_within(f"{name}_sum").cast("double") + _within(f"{name}_outsized"), _within(f"{name}_count"))
-
-
-def _within(term: str) -> Column:
-    return F.coalesce(F.col("_at_end")[term], F.lit(0)) - F.coalesce(F.col("_at_start")[term], F.lit(0))

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.functions.entities import mentioned_names
+from pressgauge.functions.entities import PACKED_COLUMNS, mentioned_names
 from pressgauge.functions.numbers import total
 from pressgauge.functions.times import week_start
+from pressgauge.operators.keys import join_sliced
 
 
 def name_lists(docs: DataFrame, kinds: Sequence[str], *carried: str) -> DataFrame:
@@ -43,7 +44,9 @@ def named_by_events(events: DataFrame, docs: DataFrame, kinds: Sequence[str]) ->
     Lists are joined while still packed, which is far less to shuffle than their names.
     """
     carried = events.drop("sourceurl").columns
-    lists = name_lists(events.join(docs, F.col("sourceurl") == F.col("documentidentifier")), kinds, *carried)
+    packed = dict.fromkeys(PACKED_COLUMNS[kind] for kind in kinds)
+    annotations = docs.select(F.col("documentidentifier").alias("sourceurl"), *packed).dropna(subset="sourceurl")
+    lists = name_lists(join_sliced(events, annotations, ["sourceurl"], "inner"), kinds, *carried)
     return lists.select(*carried, "kind", F.explode(F.array_distinct("names")).alias("name"))
 
 

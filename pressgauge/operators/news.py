@@ -11,7 +11,7 @@ from pressgauge.functions.entities import PACKED_COLUMNS, short_lists
 from pressgauge.functions.numbers import finite
 from pressgauge.functions.times import pack_time, time_literal, unpack_date, unpack_time
 from pressgauge.functions.wording import summary
-from pressgauge.operators.keys import SLICE_ROWS, latest, left_join_sliced
+from pressgauge.operators.keys import SLICE_ROWS, join_sliced, latest
 from pressgauge.sources.files import materialize
 from pressgauge.sources.readers import require_columns
 from pressgauge.sources.schemas import INGEST_DAY
@@ -108,7 +108,7 @@ def join_documents(events: DataFrame, docs: DataFrame, slice_rows: int = SLICE_R
         gkg_date=unpack_time(F.col("gkg_date")).alias("doc_time"),
         documentidentifier=F.col("documentidentifier").alias("sourceurl"),
     )
-    joined = left_join_sliced(events, annotations, "sourceurl", slice_rows)
+    joined = join_sliced(events, annotations, ["sourceurl"], "left", slice_rows)
     return joined.select(*events.columns, *annotations.drop("sourceurl").columns)
 
 

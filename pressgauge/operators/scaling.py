@@ -16,16 +16,15 @@ def fit_scaler(rows: DataFrame, keys: Sequence[str] = PAIR, features: Sequence[s
     ``deviation`` is the population standard deviation after nulls are replaced by ``fill_mean``. Filled values add
     no squared distance, so one pass is enough.
     """
-    row_count = F.count("*")
     statistics = (
-        F.struct(
-            (row_count - F.count(name)).alias("null_count"),
-            F.avg(name).alias("fill_mean"),
-            F.sqrt(F.var_pop(name) * F.count(name) / row_count).alias("deviation"),
-        ).alias(name)
+        F.expr(f"""struct(
+            count(*) - count(`{name}`) AS null_count,
+            avg(`{name}`) AS fill_mean,
+            sqrt(var_pop(`{name}`) * count(`{name}`) / count(*)) AS deviation
+        ) AS `{name}`""")
         for name in features
     )
-    return rows.groupBy(*keys).agg(row_count.alias("row_count"), F.struct(*statistics).alias("statistics"))
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), F.struct(*statistics).alias("statistics"))
 
 
 def apply_scaler(rows: DataFrame, scaler: DataFrame, unusable: float | None = None) -> DataFrame:
@@ -48,12 +47,12 @@ def scaler_report(scaler: DataFrame) -> DataFrame:
 
 
 def _standardized(name: str, unusable: float | None) -> Column:
-    mean, deviation = F.col(f"statistics.{name}.fill_mean"), F.col(f"statistics.{name}.deviation")
-    return (
-        F.when(mean.isNull(), F.lit(unusable))
-        .when(F.col(name).isNull() | (deviation < NEGLIGIBLE), 0.0)
-        .otherwise((F.col(name) - mean) / deviation)
-    )
+    mean, deviation = f"statistics.`{name}`.fill_mean", f"statistics.`{name}`.deviation"
+    return F.expr(f"""CASE
+        WHEN {mean} IS NULL THEN {"NULL" if unusable is None else unusable}
+        WHEN `{name}` IS NULL OR {deviation} < {NEGLIGIBLE} THEN 0
+        ELSE (`{name}` - {mean}) / {deviation}
+    END""")
 
 
 def _features(scaler: DataFrame) -> list[str]:

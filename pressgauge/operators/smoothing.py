@@ -71,20 +71,19 @@ def smooth(rows: DataFrame, frame: Frame, **columns: Decaying) -> DataFrame:
     terms = {f"_{name}": F.coalesce(column.term, F.lit(0.0)) for name, column in columns.items()}
     rows, frame = (rows.withColumns(terms), frame) if frame.order == BLOCK_ORDER else in_blocks(rows, frame, **terms)
     in_block = Frame((*frame.keys, "_block"), ("_step",)).up_to()
-    from_middle, from_last_block = F.col("_step") - BLOCK_ROWS // 2, F.col("_step") + 1
 
     own_sums, results = {}, []
     for name, column in columns.items():
-        own, decay = F.col(f"_{name}"), 1 - column.weight
-        scale = F.pow(decay, from_middle)
-        own_sums[f"_{name}"] = scale * F.sum(own / scale).over(in_block)
-        inherited = F.pow(decay, from_last_block) * _left_behind(f"_block_ends._{name}", decay**BLOCK_ROWS)
-        results.append((column.offset + (own + inherited)).alias(name))
+        own, decay = f"_{name}", 1 - column.weight
+        scale = f"pow({decay!r}D, _step - {BLOCK_ROWS // 2})"
+        own_sums[own] = F.expr(scale) * F.expr(f"sum({own} / {scale})").over(in_block)
+        inherited = f"pow({decay!r}D, _step + 1) * {_left_behind(f'_block_ends.{own}', decay**BLOCK_ROWS)}"
+        results.append((column.offset + F.expr(f"{own} + IF(_block = 0, 0, {inherited})")).alias(name))
 
     block_end = F.when(F.col("_step") == BLOCK_ROWS - 1, F.struct(*own_sums))
     summed = rows.withColumns(own_sums).withColumn("_block_ends", F.collect_list(block_end).over(frame.up_to(-1)))
     return summed.select(*kept, *results)
 
 
-def _left_behind(block_ends: str, block_decay: float) -> Column:
-    return F.expr(f"aggregate({block_ends}, 0D, (so_far, block_end) -> so_far * {block_decay!r}D + block_end)")
+def _left_behind(block_ends: str, block_decay: float) -> str:
+    return f"aggregate({block_ends}, 0D, (so_far, block_end) -> so_far * {block_decay!r}D + block_end)"

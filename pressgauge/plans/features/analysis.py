@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.columns import FEATURES, PAIR_BAR
-from pressgauge.operators import market
 from pressgauge.operators.association import lead_correlations, outcomes_by_band
+from pressgauge.operators.intervals import bar_intervals, news_in_intervals
 from pressgauge.operators.news import count_documents, extract_rows_of_event
 from pressgauge.operators.sketches import binned_auc
 from pressgauge.operators.splits import IS_TRAIN, with_outcome
@@ -24,10 +24,11 @@ def news_between_bars(spark: SparkSession, data_dir: str, settings: Settings = D
     """Gives each bar the news since the bar before it, so that nights, weekends and holidays are not lost."""
     run = Run(spark, data_dir, settings)
     stages = NewsStages(run)
-    by_symbol = materialize(market.bar_intervals(run.source("price_bars"), settings.lookback.start, run.symbol_series))
+    by_symbol = materialize(bar_intervals(run.source("price_bars"), settings.lookback.start, run.symbol_series))
     intervals = by_symbol.join(run.pairs, "symbol").select(*PAIR_BAR, "previous_bar_time")
     events = count_documents(stages.articles(), stages.annotations())
-    return market.news_in_intervals(intervals, events, extract_rows_of_event(), settings.task_rows)
+    measured = news_in_intervals(intervals, events, extract_rows_of_event(), settings.task_rows)
+    return measured.select(*intervals.columns, "event_count", "total_mentions", "avg_tone", "avg_goldstein")
 
 
 def news_return_lag_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

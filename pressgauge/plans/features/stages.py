@@ -6,6 +6,7 @@ from pressgauge.columns import FEATURES, PAIR_BAR
 from pressgauge.functions.times import time_literal
 from pressgauge.operators import market
 from pressgauge.operators.scaling import apply_scaler, fit_scaler
+from pressgauge.operators.series import Series
 from pressgauge.operators.splits import IS_TRAIN, split_by_time, with_outcome
 from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.run import Run
@@ -17,7 +18,8 @@ SCORED_ROW = (*PAIR_BAR, "split", "label")
 
 def matched_hours(run: Run) -> DataFrame:
     """Each pair's bars in hours with news, with the hour's measures, the return and its direction."""
-    return market.match_hours(run.pair_downloads, run.pairs, NewsStages(run).hourly(), run.pair_series)
+    hourly, series = _news_and_series(run)
+    return market.match_hours(run.pair_downloads, run.pairs, hourly, series)
 
 
 def labelled_hours(run: Run) -> DataFrame:
@@ -27,7 +29,8 @@ def labelled_hours(run: Run) -> DataFrame:
 
 def readiness(run: Run) -> DataFrame:
     """How far each pair gets on the way to its labelled hours."""
-    return market.readiness(run.pair_downloads, run.pairs, NewsStages(run).hourly(), run.pair_series)
+    hourly, series = _news_and_series(run)
+    return market.readiness(run.pair_downloads, run.pairs, hourly, series)
 
 
 def feature_rows(run: Run, *extra: str) -> DataFrame:
@@ -68,6 +71,12 @@ def forecast_view(run: Run) -> DataFrame:
     return _scaled(rows, materialize(fit_scaler(rows.where(IS_TRAIN))))
 
 
+def _news_and_series(run: Run) -> tuple[DataFrame, Series]:
+    """The hourly news and the plan for the pairs' series, which read different tables."""
+    hourly, series = run.side_by_side(NewsStages(run).hourly, lambda: run.pair_series)
+    return hourly, series
+
+
 def _scaled(rows: DataFrame, scaler: DataFrame) -> DataFrame:
     scaled = apply_scaler(rows, scaler, unusable=0.0)
     return scaled.select(*PAIR_BAR, "split", *FEATURES, "label", "next_return", "bar_return")

@@ -27,7 +27,7 @@ def land_news_sources(spark: SparkSession, data_dir: str, settings: Settings = D
     naming ``landed/news_events`` and ``landed/news_docs`` in their ``locations``.
     """
     run = Run(spark, data_dir, settings)
-    return reduce(DataFrame.union, run.side_by_side(partial(_land, run), list(NEWS_FEEDS)))
+    return reduce(DataFrame.union, run.side_by_side(*(partial(_land, run, table) for table in NEWS_FEEDS)))
 
 
 def upsert_price_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

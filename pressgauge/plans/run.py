@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,6 @@ from pressgauge.sources.tables import KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 class Run:
     """One run of a job."""
@@ -105,10 +102,10 @@ class Run:
         if count := self.write(f"reports/{name}", findings).count():
             logger.warning("%d %s; see %s/reports/%s", count, what, self.store.path, name)
 
-    def side_by_side(self, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-        """Submits independent pieces of work at once, so that one's short stages fill the gaps of another's."""
-        with ThreadPoolExecutor(max_workers=len(items)) as pool:
-            submitted = [pool.submit(inheritable_thread_target(self.spark)(work), item) for item in items]
+    def side_by_side(self, *steps: Callable[[], Any]) -> list[Any]:
+        """Runs independent steps at once, so that one's short stages fill the gaps of another's."""
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            submitted = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
             return [future.result() for future in submitted]
 
     def _open_store(self) -> Folder:

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,13 +79,19 @@ def _train_by_epochs(run: Run, rows: DataFrame) -> tuple[DirectionModel, int]:
 
 
 def _evaluate(run: Run, rows: DataFrame, model: DirectionModel) -> DataFrame:
+    scores, _ = run.side_by_side(partial(_score, run, rows, model), partial(_explain, run, rows, model))
+    return scores
+
+
+def _score(run: Run, rows: DataFrame, model: DirectionModel) -> DataFrame:
     scores = run.write("study/scores", model.score(rows, [*PAIR_BAR, "split", "target"]))
     test_scores = scores.where(IS_TEST)
     pooled = run.write("study/metrics", classification_metrics(test_scores, ["split"], label="target"))
     logger.info("Test metrics: %s", pooled.select(*METRICS).first().asDict())
+    by_pair = classification_metrics(test_scores, PAIR, label="target").select(*PAIR, *METRICS)
+    return scores.join(run.write("study/pair_metrics", by_pair), list(PAIR))
 
+
+def _explain(run: Run, rows: DataFrame, model: DirectionModel) -> None:
     attributions = run.write("study/attributions", model.explain(rows.where(IS_TEST), [*PAIR_BAR, "split"]))
     run.write("study/feature_ranking", feature_importance(attributions, ["split"]))
-
-    by_pair = classification_metrics(test_scores, PAIR, label="target").select(*PAIR, *METRICS)
-    return scores.join(run.write("study/pair_metrics", by_pair), list(PAIR))

@@ -46,11 +46,13 @@ def pending_event_vectors(spark: SparkSession, data_dir: str, settings: Settings
 
 def hourly_vector_centroids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Averages each model's usable event vectors per country of action and hour, one row per slot."""
-    run = Run(spark, data_dir, settings)
-    return saved_vectors.hourly_centroids(run.source("news_events"), run.source("event_vectors"))
+    return saved_vectors.centroid_components(_centroids(Run(spark, data_dir, settings)))
 
 
 def hourly_centroid_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measures how far each hour's mean vector turns away from the previous one, as a sign of changing topics."""
-    centroids = hourly_vector_centroids(spark, data_dir, settings)
-    return saved_vectors.centroid_shift(saved_vectors.centroid_vectors(centroids))
+    return saved_vectors.centroid_shift(_centroids(Run(spark, data_dir, settings)))
+
+
+def _centroids(run: Run) -> DataFrame:
+    return saved_vectors.hourly_centroids(run.source("news_events"), run.source("event_vectors"))

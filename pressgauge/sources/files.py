@@ -49,10 +49,8 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Sets a file's modification time, and fails on a file system that ignores the request."""
+        """Sets a file's modification time. Object stores ignore the request."""
         self._files.setTimes(self._entry(name), epoch_millis, -1)
-        if self._files.getFileStatus(self._entry(name)).getModificationTime() != epoch_millis:
-            raise NotImplementedError(f"The file system of {self.path} cannot set modification times")
 
     def new_scratch(self) -> "Folder":
         """Makes a subfolder with a unique name, which is removed again when the application ends."""

@@ -124,10 +124,13 @@ class KeyedTable(Table):
         """The current rows; with ``matching``, only those equal to one of its rows in the key columns it has."""
         return self.current(self.versions(matching))
 
-    def current(self, versions: DataFrame) -> DataFrame:
-        """The current rows among :meth:`versions`, which may have been narrowed by any condition on the keys."""
+    def current(self, versions: DataFrame, *within: str) -> DataFrame:
+        """The current rows among :meth:`versions`, which may have been narrowed by any condition on the keys.
+
+        Rows that differ in a column named in ``within`` do not replace each other.
+        """
         if len(self.commits) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            newest_first = Window.partitionBy(*self.keys, *within).orderBy(F.desc("_version"))
             versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return versions.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
 
@@ -139,6 +142,15 @@ class KeyedTable(Table):
         same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
         return stored.alias("stored").join(matching.distinct().alias("wanted"), same, "left_semi")
 
+    def before_and_after(self, matching: DataFrame) -> DataFrame:
+        """The matching rows as they were before the last write, with ``sign`` -1, and as they are now, with 1.
+
+        They come partitioned by the columns of ``matching``, whose values must therefore each have few rows.
+        """
+        signs = F.when(F.col("_version") < self.commits[-1].number, F.lit([-1, 1])).otherwise(F.lit([1]))
+        versions = self.versions(matching).repartition(*matching.columns)
+        return self.current(versions.withColumn("sign", F.explode(signs)), "sign")
+
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Adds the struct ``stored``: the table's row with the same key, or null."""
         current = self.read(matching=rows.select(*self.keys)).select(F.struct("*").alias("stored"))

@@ -34,12 +34,11 @@ STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-def open_feed(run: Run, table: str, in_order: bool = False) -> DataFrame:
+def open_feed(run: Run, table: str) -> DataFrame:
     """An input table as a stream with its declared schema, in batches of bounded size.
 
     A folder of files is read where it lies, and later runs pick up the files added since. A table that Spark cannot
-    stream in several batches, such as a single file, is first copied into files by time of arrival. So is any table
-    that is needed ``in_order`` of arrival, unless the settings say that it is a live feed, which arrives that way.
+    stream in several batches, such as a single file, is first copied into files by time of arrival.
     """
     settings, location = run.settings, run.location(table)
     reader = run.spark.readStream.schema(schema_of(table))
@@ -50,7 +49,7 @@ def open_feed(run: Run, table: str, in_order: bool = False) -> DataFrame:
 
     if settings.live:
         reader = reader.option("maxBytesPerTrigger", batch_tasks * TASK_BYTES)
-    elif not in_order and holds_plain_files(run.spark, location) and file_count(run.source(table)) >= MIN_BATCHES:
+    elif holds_plain_files(run.spark, location) and file_count(run.source(table)) >= MIN_BATCHES:
         reader = in_batches(file_count(run.source(table)))
     else:
         path, files = _replay_files(run, table)
@@ -92,7 +91,7 @@ def _replay_files(run: Run, table: str) -> tuple[str, int]:
         # The input partition breaks ties, so that a bulk load with one arrival time still spreads over files.
         spans = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, ARRIVAL[table], "_origin")
         staged = replay.stage(spans.drop("_origin"))
-        # A file stream goes by modification time, so that is made to follow the order of the spans.
+        # A file stream goes by modification time. Any order gives the same result, but this one revises the least.
         folder = replay.folder / staged
         names = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
         first_second = int(time.time()) - len(names)

@@ -1,20 +1,20 @@
 """Streaming jobs on the event and annotation feeds."""
 
-from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pressgauge.columns import COUNTRY_HOUR
+from pressgauge.columns import COUNTRY_CODES, COUNTRY_HOUR, NEWS_MEASURES
 from pressgauge.functions.entities import short_lists
 from pressgauge.functions.numbers import finite_columns
-from pressgauge.functions.times import as_instant, floor_hour, seconds_between, unpack_time
+from pressgauge.functions.times import floor_hour, unpack_time
 from pressgauge.functions.vectors import nonzeros, packed_moment
 from pressgauge.functions.wording import summary
 from pressgauge.operators.hourly import hourly_measures
-from pressgauge.operators.keys import hot_keys, into_every_slice, into_one_slice
+from pressgauge.operators.keys import first_arrivals
 from pressgauge.operators.news import ARTICLE, EVENT_ORDER, by_country, extract_rows_of_event, parse_events
+from pressgauge.operators.totals import MEASURED, TOTALS, measures_from, news_totals
 from pressgauge.plans.news.stages import embedding_store
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
@@ -22,12 +22,6 @@ from pressgauge.sources.files import materialize
 from pressgauge.sources.tables import KeyedTable
 from pressgauge.streaming.feeds import catch_up, open_feed, store_stateful
 
-# An event and an annotation match if they were ingested at most this far apart.
-MATCH_WINDOW = timedelta(hours=24)
-# How far out of ingestion order a feed may deliver rows before the matching stream forgets their partners.
-DELIVERY_DISORDER = "7 days"
-MEASURED = ("goldsteinscale", "nummentions", "numsources", "numarticles", "avgtone")
-
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keeps the six hourly measures of every country's raw events current, counting each event once.
@@ -36,7 +30,8 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str, settings: Settings
     """
     run = Run(spark, data_dir, settings)
     table = run.keyed_table("live/hourly_rollup", COUNTRY_HOUR)
-    events = parse_events(open_feed(run, "news_events").dropDuplicates(["globaleventid"]))
+    events = parse_events(open_feed(run, "news_events"))
+    events = first_arrivals(events.select("globaleventid", "added_time", *COUNTRY_CODES, *MEASURED), "globaleventid")
     hours = hourly_measures(by_country(events))
     catch_up(run, "hourly_rollup", hours, "update", partial(store_stateful, table))
     return table.read()
@@ -53,28 +48,12 @@ def stream_latest_per_url(spark: SparkSession, data_dir: str, settings: Settings
     return table.read().select("globaleventid", "sourceurl", "dateadded", *details)
 
 
-def stream_match_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Matches events with the annotations of their URL that were ingested within a day, whichever comes first.
-
-    Watermarks on the ingestion time bound the state, and the slower feed sets the pace, so no match is lost when
-    one feed runs ahead. URLs that were hot when the job first started are spread over slices.
-    """
-    run = Run(spark, data_dir, settings)
-    table, hot_urls = run.table("live/matches"), run.table("live/hot_urls")
-    if not hot_urls.exists():
-        hot_urls.replace(hot_keys(run.source("news_events"), "sourceurl"))
-
-    matches = match_streams(open_feed(run, "news_events"), open_feed(run, "news_docs"), hot_urls.read())
-    catch_up(run, "matches", matches, "append", partial(store_stateful, table))
-    return table.read()
-
-
 def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keeps the study's hourly series exact on live feeds.
 
     The stream tracks each article's latest event per country and its number of annotations. When either changes,
-    the hours that the article was or is in are summed again, so a replaced event leaves no trace and an emptied
-    hour disappears.
+    the article's old share is taken out of its hour and the new one added, so a replaced event leaves no trace and
+    an emptied hour disappears. The other articles of those hours are not summed again.
     """
     run = Run(spark, data_dir, settings)
     articles = run.keyed_table("live/articles", ARTICLE)
@@ -95,10 +74,12 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
 
     def update(batch: DataFrame, number: int) -> None:
         changed = store_stateful(articles, batch, number)
-        series.upsert(_revised_hours(articles, changed), delete_if=F.col("event_count").isNull(), batch_id=number)
+        changes = _hourly_changes(articles.before_and_after(changed.select("sourceurl")))
+        revised = _added_to_stored(changes, series).withColumns(measures_from())
+        series.upsert(revised, delete_if=F.col("event_count") == 0, batch_id=number)
 
     catch_up(run, "hourly_news_series", tracked, "update", update)
-    return series.read()
+    return series.read().select(*COUNTRY_HOUR, *NEWS_MEASURES)
 
 
 def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,44 +101,25 @@ def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
-def match_streams(events: DataFrame, docs: DataFrame, hot_urls: DataFrame) -> DataFrame:
-    """Joins two streams by URL within the match window. ``hot_urls`` must stay the same for a checkpoint's life."""
-    events = _once_each(events, "globaleventid", "event_at", "sourceurl")
-    docs = _once_each(docs, "gkgrecordid", "doc_at", "documentidentifier", "sourcecommonname", "v2themes")
-
-    # The key includes a span of time, so a row of a long-lived page meets only the state near its own time.
-    # An annotation's window reaches into exactly two spans.
-    reach = MATCH_WINDOW.total_seconds()
-    events = events.withColumn("_span", F.floor(F.unix_seconds("event_at") / (2 * reach)))
-    first_span = F.floor((F.unix_seconds("doc_at") - reach) / (2 * reach))
-    docs = docs.withColumn("_span", F.explode(F.array(first_span, first_span + 1)))
-
-    events = into_one_slice(events, "sourceurl", hot_urls, by=F.xxhash64("globaleventid")).alias("event")
-    docs = into_every_slice(docs, "documentidentifier", hot_urls).alias("doc")
-    same_key = F.expr("sourceurl = documentidentifier AND event._span = doc._span AND event._slice = doc._slice")
-    near = F.col("doc_at").between(F.col("event_at") - F.lit(MATCH_WINDOW), F.col("event_at") + F.lit(MATCH_WINDOW))
-    gap = seconds_between(F.col("event.ingested_at"), F.col("doc.ingested_at")).alias("gap_seconds")
-    matches = events.join(docs, same_key & near)
-    return matches.select("globaleventid", "gkgrecordid", "sourceurl", "sourcecommonname", "v2themes", gap)
-
-
 def _latest_event(*details: str) -> Column:
     """Aggregate: the struct ``event``. As a maximum it is combined before the shuffle and ignores repeats."""
     return F.max(F.struct(*EVENT_ORDER, *details)).alias("event")
 
 
-def _once_each(feed: DataFrame, row_id: str, instant: str, url: str, *details: str) -> DataFrame:
-    """A feed's rows that have a URL, without copies. Copies share their ingestion time, so their state expires."""
-    rows = feed.where(F.col(url).isNotNull()).select(row_id, url, *details, "ingested_at")
-    rows = rows.withColumn(instant, as_instant(F.col("ingested_at")))
-    return rows.withWatermark(instant, DELIVERY_DISORDER).dropDuplicates([row_id, instant])
+def _hourly_changes(articles: DataFrame) -> DataFrame:
+    """How much each hour's totals grow, given the old and the new state of all rows of the changed URLs."""
+    # A state has one row per country of a URL, and one more with its number of annotations.
+    documents = F.max("documents").over(Window.partitionBy("sourceurl", "sign"))
+    events = articles.withColumn("documents", documents).dropna(subset=list(COUNTRY_HOUR))
+    return events.groupBy(*COUNTRY_HOUR).agg(*news_totals(F.col("sign") * extract_rows_of_event()))
 
 
-def _revised_hours(articles: KeyedTable, changed: DataFrame) -> DataFrame:
-    """The current measures, null if no event is left, of every hour that a changed article was or is in."""
-    versions = articles.versions(matching=changed.select("sourceurl"))
-    hours = materialize(versions.select(*COUNTRY_HOUR).dropna().distinct())
-    members = materialize(articles.read(matching=articles.versions(matching=hours).select("sourceurl")))
-    counts = members.where(F.col("country").isNull()).select("sourceurl", "documents")
-    events = members.drop("documents").join(counts, "sourceurl", "left").withColumn("added_time", F.col("news_hour"))
-    return hours.join(hourly_measures(events, extract_rows_of_event()), list(COUNTRY_HOUR), "left")
+def _added_to_stored(changes: DataFrame, series: KeyedTable) -> DataFrame:
+    if not series.exists():
+        return changes
+    stored = series.read().select(*COUNTRY_HOUR, F.struct(*TOTALS).alias("stored"))
+    sums = {
+        name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(changes.schema[name].dataType)
+        for name in TOTALS
+    }
+    return changes.join(stored, list(COUNTRY_HOUR), "left").withColumns(sums).drop("stored")

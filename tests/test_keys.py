@@ -1,8 +1,9 @@
 """Joins and deduplication with a hot key."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.operators.keys import hot_keys, into_one_slice, latest, left_join_sliced
+from pressgauge.operators.keys import hot_keys, into_one_slice, join_sliced, latest
 from tests.compare import tuples
 
 
@@ -12,16 +13,17 @@ def annotations(spark):
     return spark.range(0, 3000, numPartitions=12).selectExpr(key, "IF(id % 3 = 0, 0, id) AS record")
 
 
-def test_sliced_join_equals_the_plain_join(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_sliced_join_equals_the_plain_join(spark, how):
     events = spark.sql("VALUES ('hot', 'A'), ('hot', 'B'), ('1', 'A'), ('unknown', 'A'), (NULL, 'A') t(url, country)")
-    sliced = left_join_sliced(events, annotations(spark), "url", slice_rows=20)
-    assert tuples(sliced) == tuples(events.join(annotations(spark), "url", "left"))
+    sliced = join_sliced(events, annotations(spark), ["url"], how, slice_rows=20)
+    assert tuples(sliced) == tuples(events.join(annotations(spark), "url", how))
 
 
 def test_copies_of_one_row_are_spread_over_slices(spark):
     rows = annotations(spark)
-    hot = hot_keys(rows, "url", slice_rows=20)
-    sliced = into_one_slice(rows, "url", hot)
+    hot = hot_keys(rows, ["url"], slice_rows=20)
+    sliced = into_one_slice(rows, ["url"], hot)
     assert hot.count() == 1
     assert sliced.where("url = 'hot'").groupBy("_slice").count().agg(F.max("count")).first()[0] < 300
 

@@ -1,25 +1,27 @@
 """Live feeds that arrive in several deliveries, with a stop at the worst moment, end in the batch result."""
 
 import shutil
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pressgauge.operators.keys import hot_keys
 from pressgauge.plans.features.tables import build_forecast_table
 from pressgauge.plans.run import Run
 from pressgauge.plans.statements import statement
 from pressgauge.settings import Settings
 from pressgauge.sources.tables import Table
-from pressgauge.streaming import news, prices
+from pressgauge.streaming import matching, news, prices
 from pressgauge.streaming.feeds import ARRIVAL, STATE_DEFAULTS
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, tuples
+from tests.made_up import DAY, HOUR, NOON, doc, event, pairs
 
 JOBS_FOR_ANY_ORDER = [
     news.stream_hourly_rollup,
     news.stream_latest_per_url,
+    matching.stream_match_documents,
     news.stream_hourly_news_series,
     news.stream_embed_summaries,
     prices.stream_bar_indicators,
@@ -79,12 +81,31 @@ def test_a_folder_of_files_is_streamed_where_it_lies(spark, small_dir, tmp_path)
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
-def test_one_feed_may_run_months_ahead_and_hot_urls_are_sliced(spark, awkward_dir, live_dir, tmp_path, run_with_a_stop):
-    run = Run(spark, awkward_dir, Settings(store_dir=str(tmp_path / "store")))
-    assert not run.write("live/hot_urls", hot_keys(run.source("news_events"), "sourceurl", slice_rows=5)).isEmpty()
+def test_files_out_of_ingestion_order_lose_no_match(spark, small_dir, tmp_path):
+    locations = {feed: f"{tmp_path}/{feed}" for feed in ("news_events", "news_docs")}
+    for feed, path in locations.items():
+        spark.read.parquet(f"{small_dir}/{feed}.parquet").repartition(6).write.parquet(path)
+    result = matching.stream_match_documents(spark, small_dir, Settings(locations=locations))
+    assert_same_rows(result.toArrow(), run_sql(statement("stream_match_documents"), small_dir))
+
+
+def test_a_replaced_event_leaves_no_rounding_error_and_no_empty_hour(spark, make_tables):
+    replaced = [event(2, avgtone=1e11 + 0.3, sourceurl="big"), event(3, NOON + HOUR, avgtone=1e300, sourceurl="huge")]
+    successors = [event(4 + day, NOON + (day + 1) * DAY, sourceurl=url) for day, url in enumerate(["big", "huge"] * 3)]
+    data_dir = make_tables(
+        news_events=[event(1, avgtone=0.1, sourceurl="stays"), *replaced, *successors],
+        news_docs=[doc(str(day), "stays", NOON + day * DAY) for day in range(2)],
+        market_pairs=pairs(("ZA", "A")),
+    )
+    first_day = news.stream_hourly_news_series(spark, data_dir).where("day(news_hour) = 1")
+    assert tuples(first_day.select("news_hour", "avg_tone", "event_count")) == [(NOON, 0.1, 2)]
+
+
+def test_one_feed_may_run_months_ahead_and_hot_urls_are_sliced(awkward_dir, live_dir, run_with_a_stop, monkeypatch):
+    monkeypatch.setattr(matching, "matches_of_batch", partial(matching.matches_of_batch, slice_rows=5))
     shutil.copy(awkward_dir / "news_events.parquet", live_dir / "news_events.parquet/all.parquet")
     docs = pq.read_table(awkward_dir / "news_docs.parquet").sort_by("ingested_at")
     for delivery, rows in enumerate([docs.slice(0, 1000), docs.slice(1000, 1000), docs.slice(2000)]):
         pq.write_table(rows, live_dir / f"news_docs.parquet/{delivery}.parquet")
-        result = run_with_a_stop(news.stream_match_documents)
+        result = run_with_a_stop(matching.stream_match_documents)
     assert_same_rows(result.toArrow(), run_sql(statement("stream_match_documents"), awkward_dir))
