@@ -13,17 +13,18 @@ from pressgauge.plans.features import analysis, tables
 from pressgauge.plans.ingest import checks, loads
 from pressgauge.plans.news import entities, events, extracts
 from pressgauge.plans.prices import bars, baselines, indicators
-from pressgauge.plans.scoring import saved_models
+from pressgauge.plans.scoring import predictions, saved_models
 from pressgauge.plans.training import classifiers, comparisons, forecasters, study, tuning
 from pressgauge.plans.vectors import saved, texts
-from pressgauge.session import build_session
+from pressgauge.session import build_session, size_shuffles
 from pressgauge.settings import DEFAULTS, Settings
-from pressgauge.sources.readers import MissingColumnError
+from pressgauge.sources.readers import MissingColumnError, input_bytes
+from pressgauge.sources.schemas import SCHEMAS
 from pressgauge.streaming import matching, news, prices
 
 JOB_MODULES = (
     *(loads, checks, extracts, events, entities, texts, saved, bars, indicators, baselines, tables, analysis),
-    *(study, classifiers, comparisons, tuning, forecasters, saved_models, news, matching, prices),
+    *(study, classifiers, comparisons, tuning, forecasters, saved_models, predictions, news, matching, prices),
 )
 
 
@@ -48,8 +49,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pressgauge").setLevel(logging.INFO)
 
+    spark = build_session(options.master)
+    if size := input_bytes(spark, [settings.location(options.data_dir, table) for table in SCHEMAS]):
+        size_shuffles(spark, size)
     try:
-        result = jobs()[options.job](build_session(options.master), options.data_dir, settings)
+        result = jobs()[options.job](spark, options.data_dir, settings)
     except (study.StudyStopped, MissingColumnError, FileNotFoundError) as error:
         logging.error("%s", error)
         return 1

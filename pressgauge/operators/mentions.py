@@ -9,6 +9,8 @@ from pressgauge.functions.entities import PACKED_COLUMNS, mentioned_names
 from pressgauge.functions.numbers import total
 from pressgauge.functions.times import week_start
 from pressgauge.operators.keys import join_sliced
+from pressgauge.operators.news import count_documents
+from pressgauge.operators.totals import MEANS
 
 
 def name_lists(docs: DataFrame, kinds: Sequence[str], *carried: str) -> DataFrame:
@@ -41,8 +43,12 @@ def mention_counts(docs: DataFrame, kinds: Sequence[str]) -> DataFrame:
 def named_by_events(events: DataFrame, docs: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Each event once per annotation of its URL, ``kind`` and distinct ``name`` in that annotation.
 
-    Lists are joined while still packed, which is far less to shuffle than their names.
+    Lists are joined while still packed, which is far less to shuffle than their names. Only an event with several
+    annotations can have a name twice, so only such an event keeps its id, as ``repeating_event``. The names of all
+    others can be added up before any further shuffle.
     """
+    repeating = F.when(F.col("documents") > 1, F.col("globaleventid"))
+    events = count_documents(events, docs).withColumn("repeating_event", repeating).drop("documents", "globaleventid")
     carried = events.drop("sourceurl").columns
     packed = dict.fromkeys(PACKED_COLUMNS[kind] for kind in kinds)
     annotations = docs.select(F.col("documentidentifier").alias("sourceurl"), *packed).dropna(subset="sourceurl")
@@ -55,7 +61,7 @@ def weekly_top_names(events: DataFrame, docs: DataFrame, kinds: Sequence[str], t
     week = week_start(F.col("added_time")).alias("week_start")
     dated = events.where("added_time IS NOT NULL").select("country", week, "globaleventid", "sourceurl")
     group = ("country", "week_start", "kind")
-    event_count = F.count_distinct("globaleventid").alias("event_count")
+    event_count = F.expr("count_if(repeating_event IS NULL) + count(DISTINCT repeating_event) AS event_count")
     counts = named_by_events(dated, docs, kinds).groupBy(*group, "name").agg(event_count)
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("event_count"), "name"))
     return counts.select(*group, rank.alias("entity_rank"), "name", "event_count").where(F.col("entity_rank") <= top)
@@ -65,15 +71,25 @@ def daily_themes(events: DataFrame, docs: DataFrame) -> DataFrame:
     """Per country, day and theme: events, their share of the day's events, and their coverage, tone and impact."""
     day = ("country", "news_date")
     dated = events.where("added_time IS NOT NULL").withColumn("news_date", F.col("added_time").cast("date"))
+    terms = {
+        "events": F.lit(1),
+        "mentions": F.col("nummentions"),
+        **{name: F.col(name) for name in MEANS.values()},
+        **{f"has_{name}": F.col(name).isNotNull().cast("int") for name in MEANS.values()},
+    }
+    once_per_event = (
+        F.when(F.col("repeating_event").isNull(), F.sum(term)).otherwise(F.max(term)).alias(name)
+        for name, term in terms.items()
+    )
     themes = (
         named_by_events(dated, docs, ["theme"])
-        .dropDuplicates(["country", "globaleventid", "name"])
-        .groupBy(*day, F.col("name").alias("theme"))
+        .groupBy(*day, F.col("name").alias("theme"), "repeating_event")
+        .agg(*once_per_event)
+        .groupBy(*day, "theme")
         .agg(
-            F.count("*").alias("event_count"),
-            total(F.col("nummentions")).alias("total_mentions"),
-            F.avg("avgtone").alias("avg_tone"),
-            F.avg("goldsteinscale").alias("avg_goldstein"),
+            F.sum("events").alias("event_count"),
+            total(F.col("mentions")).alias("total_mentions"),
+            *(F.try_divide(F.sum(name), F.sum(f"has_{name}")).alias(mean) for mean, name in MEANS.items()),
         )
     )
     share = (F.col("event_count") / F.col("count")).alias("event_share")

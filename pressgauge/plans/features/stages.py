@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pressgauge.columns import FEATURES, PAIR_BAR
 from pressgauge.functions.times import time_literal
 from pressgauge.operators import market
+from pressgauge.operators.metrics import with_prediction
 from pressgauge.operators.scaling import apply_scaler, fit_scaler
 from pressgauge.operators.series import Series
 from pressgauge.operators.splits import IS_TRAIN, split_by_time, with_outcome
@@ -71,6 +72,11 @@ def forecast_view(run: Run) -> DataFrame:
     return _scaled(rows, materialize(fit_scaler(rows.where(IS_TRAIN))))
 
 
+def unscored(no_rows: DataFrame) -> DataFrame:
+    """The empty result of a job that has no rows to fit a model to."""
+    return with_prediction(no_rows.selectExpr("*", "double(NULL) AS probability"))
+
+
 def _news_and_series(run: Run) -> tuple[DataFrame, Series]:
     """The hourly news and the plan for the pairs' series, which read different tables."""
     hourly, series = run.side_by_side(NewsStages(run).hourly, lambda: run.pair_series)

@@ -37,7 +37,7 @@ class Run:
 
     def location(self, table: str) -> str:
         """Where an input table is stored."""
-        return self.settings.locations.get(table, f"{self.data_dir}/{table}.{self.settings.file_format}")
+        return self.settings.location(self.data_dir, table)
 
     def source(self, table: str) -> DataFrame:
         """An input table with its declared schema."""

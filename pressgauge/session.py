@@ -2,6 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from pressgauge.sources.sizing import TASK_BYTES, cores
+
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Beyond this many partitions, keeping track of a shuffle's blocks costs more than smaller tasks save.
+MAX_PARTITIONS = 100_000
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,3 +27,12 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
     """Starts or joins a session. Without ``master``, ``spark-submit`` or Spark's defaults decide where it runs."""
     builder = SparkSession.builder.appName("pressgauge").config(map={**RECOMMENDED, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Lets shuffles start with a partition per task's worth of input, unless the session has chosen a number.
+
+    Spark merges partitions that turn out small, but it never splits its default of 200 for an aggregation.
+    """
+    if all(spark.conf.get(name, None) is None for name in ("spark.sql.shuffle.partitions", FIRST_PARTITIONS)):
+        spark.conf.set(FIRST_PARTITIONS, max(cores(spark), min(input_bytes // TASK_BYTES, MAX_PARTITIONS)))

@@ -66,6 +66,10 @@ class Settings:
         if unknown := sorted(self.locations.keys() - SCHEMAS.keys()):
             raise ValueError(f"Unknown input table {unknown[0]!r}; choose from: {', '.join(SCHEMAS)}")
 
+    def location(self, data_dir: str, table: str) -> str:
+        """Where an input table is stored."""
+        return self.locations.get(table, f"{data_dir}/{table}.{self.file_format}")
+
     @property
     def lookback(self) -> Lookback:
         return Lookback(self.as_of, self.lookback_hours)

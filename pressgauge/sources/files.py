@@ -30,6 +30,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

@@ -1,5 +1,6 @@
 """News feeds stored by ingestion day, with a quarantine for rows whose time cannot be read."""
 
+import math
 from collections.abc import Iterable
 from datetime import date, timedelta
 
@@ -15,6 +16,8 @@ from pressgauge.sources.tables import Table
 
 # A long backfill is committed in parts of this many days, so that a stop loses at most one part.
 DAYS_PER_COMMIT = 62
+# A day with more rows than this is written in slices.
+DAY_SLICE_ROWS = 50_000
 
 
 class LandedFeed:
@@ -65,14 +68,21 @@ class LandedFeed:
             .withColumn(INGEST_DAY, F.col("ingested_at").cast("date"))
             .withColumn("outcome", F.when(F.col("reason").isNull(), "landed").otherwise("rejected"))
             .where(F.col(INGEST_DAY).isin([day.isoformat() for day in days]))
-            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            .hint("rebalance", INGEST_DAY)
+            .withColumn("_slice", _slice_of_day(days))
+            .hint("rebalance", INGEST_DAY, "_slice")
+            .drop("_slice")
         )
         staged = self._table.stage(rows, partition_by=(INGEST_DAY, "outcome"))
         notes = {"days": {day.isoformat(): count for day, count in days.items()}}
         self._table.commit(staged, rows.schema, replaces=False, notes=notes)
 
 
+def _slice_of_day(days: dict[date, int]) -> Column:
+    """Gives a quiet day one file and spreads a busy one by its rows, whose bytes say little if many are copies."""
+    slices = ", ".join(f"DATE '{day}', {math.ceil(rows / DAY_SLICE_ROWS)}" for day, rows in days.items())
+    return F.expr(f"spark_partition_id() % CAST(map({slices}) AS map<date, int>)[{INGEST_DAY}]")
+
+
 def _rejection_reason(packed: Column) -> Column:
     wrong_length = packed.isNull() | ~packed.between(10**13, 10**14 - 1)
     return F.when(wrong_length, "not_14_digits").when(unpack_time(packed).isNull(), "impossible_time")

@@ -1,6 +1,6 @@
 """Readers for the input tables: files in any Spark format, landed feeds, stored results or catalog tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,13 @@ def holds_plain_files(spark: SparkSession, location: str) -> bool:
     return not location.startswith(CATALOG_PREFIX) and not Table(Folder(spark, location)).exists()
 
 
+def input_bytes(spark: SparkSession, locations: Sequence[str]) -> int | None:
+    """The size of the files at the locations, or None if one is a catalog table, whose files are not known."""
+    if any(location.startswith(CATALOG_PREFIX) for location in locations):
+        return None
+    return sum(Folder(spark, location).size() for location in locations)
+
+
 def read_table(spark: SparkSession, table: str, location: str, file_format: str = "parquet") -> DataFrame:
     """Reads one input table with its declared schema.
 

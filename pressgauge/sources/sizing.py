@@ -38,9 +38,9 @@ def file_count(stored: DataFrame) -> int:
     return len(stored._jdf.inputFiles())
 
 
-def tasks_for(stored: DataFrame) -> int:
+def tasks_for(stored: DataFrame, task_bytes: int = TASK_BYTES) -> int:
     """How many tasks' worth of bytes lie behind a DataFrame."""
-    return math.ceil(_estimated_bytes(stored) / TASK_BYTES)
+    return math.ceil(_estimated_bytes(stored) / task_bytes)
 
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

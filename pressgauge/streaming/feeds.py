@@ -20,6 +20,8 @@ from pressgauge.sources.tables import KeyedTable, Table
 ARRIVAL = {"news_events": "ingested_at", "news_docs": "ingested_at", "price_bars": "fetched_at"}
 # A stored table is streamed in at least this many batches.
 MIN_BATCHES = 3
+# A copy made for streaming is spread over all cores unless its files would be smaller than this.
+MIN_FILE_BYTES = 1024 * 1024
 # A batch gives each core at most this many tasks' worth of input, which also bounds what one key can bring.
 TASKS_PER_CORE = 8
 # State lives on disk rather than on the heap, and a commit uploads only what changed.
@@ -87,7 +89,8 @@ def _replay_files(run: Run, table: str) -> tuple[str, int]:
     replay = run.table(f"replays/{table}")
     if not replay.exists():
         rows = run.source(table).select(*SCHEMAS[table])
-        files = MIN_BATCHES * max(2, math.ceil(tasks_for(rows) / MIN_BATCHES))
+        for_all_cores = min(tasks_for(rows, MIN_FILE_BYTES), MIN_BATCHES * cores(run.spark))
+        files = MIN_BATCHES * max(2, math.ceil(max(tasks_for(rows), for_all_cores) / MIN_BATCHES))
         # The input partition breaks ties, so that a bulk load with one arrival time still spreads over files.
         spans = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, ARRIVAL[table], "_origin")
         staged = replay.stage(spans.drop("_origin"))
