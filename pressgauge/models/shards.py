@@ -18,8 +18,9 @@ from pressgauge.models.arrays import to_matrix
 SHARD_CELLS = 4_000_000
 # Smaller tables are still spread, over up to SPREAD_SHARDS shards of at least SPREAD_ROWS rows.
 SPREAD_SHARDS, SPREAD_ROWS = 8, 1_500
-# No task, and not the application either, receives the results of more shards than this.
-FAN_IN = 64
+# No task, and not the application either, receives the results of more shards than this. One shard's results can be
+# the weights of fifteen networks.
+FAN_IN = 16
 
 
 def shard_count(rows: int, width: int, spread_rows: int = SPREAD_ROWS) -> int:

@@ -16,9 +16,9 @@ from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import cores
 
 # The most rows of one group that a single task is asked to handle.
-TASK_ROWS = 100_000
+TASK_ROWS = 25_000
 # A partition is sized to hold this many groups of that length.
-GROUPS_PER_PARTITION = 10
+GROUPS_PER_PARTITION = 40
 
 
 @dataclass(frozen=True)

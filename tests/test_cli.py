@@ -3,6 +3,8 @@
 import pytest
 
 from pressgauge.cli import main
+from pressgauge.session import FIRST_PARTITIONS, MAX_PARTITIONS, size_shuffles
+from pressgauge.sources.readers import input_bytes
 from tests.compare import tuples
 from tests.made_up import DAY, NOON, bar, event
 
@@ -32,3 +34,24 @@ def test_an_unknown_name_is_a_usage_error(capsys, option):
     with pytest.raises(SystemExit):
         main(["run_direction_study", "nowhere", *option])
     assert "'guess'" in capsys.readouterr().err
+
+
+def test_input_is_measured_unless_the_catalog_holds_some(spark, small_dir):
+    events = small_dir / "news_events.parquet"
+    assert input_bytes(spark, [str(events), str(small_dir / "absent")]) == events.stat().st_size
+    assert input_bytes(spark, [str(events), "table:bars"]) is None
+
+
+@pytest.mark.parametrize(("size", "partitions"), [(2**40, 8192), (2**50, MAX_PARTITIONS)])
+def test_shuffles_follow_the_input_unless_the_session_has_chosen(spark, size, partitions):
+    size_shuffles(spark, size)
+    assert spark.conf.get(FIRST_PARTITIONS, None) is None
+
+    chosen = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        size_shuffles(spark, size)
+        assert spark.conf.get(FIRST_PARTITIONS) == str(partitions)
+    finally:
+        spark.conf.unset(FIRST_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", chosen)

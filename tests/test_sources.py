@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pressgauge.operators.news import Lookback
-from pressgauge.sources import tables
+from pressgauge.sources import landing, tables
 from pressgauge.sources.files import Folder, materialize, shared_folder
 from pressgauge.sources.landing import LandedFeed
 from pressgauge.sources.readers import FORMAT_OPTIONS, MissingColumnError, read_table
@@ -62,6 +62,15 @@ def test_upserts_and_deletes_survive_compaction(spark, folder, monkeypatch):
     assert tuples(table.read(matching=spark.sql("VALUES ('b'), (NULL) t(key)"))) == [(None, 3)]
 
 
+def test_the_last_write_can_be_seen_as_old_and_new_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 2)
+    table = KeyedTable(folder, ["key"])
+    for rows in ["('a', 1), ('b', 1), ('d', 1)", "('a', 2)", "('a', 3), ('b', -1), ('c', 3)"]:
+        changed = table.upsert(spark.sql(f"VALUES {rows} t(key, n)"), delete_if=F.col("n") < 0)
+    found = table.before_and_after(changed.select("key"))
+    assert tuples(found) == [("a", 2, -1), ("a", 3, 1), ("b", 1, -1), ("c", 3, 1)]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(shared_folder(spark).path in file for file in materialize(spark.range(3)).inputFiles())
 
@@ -92,6 +101,13 @@ def test_landing_again_replaces_only_the_changed_day(spark, folder, make_tables)
     assert tuples(LandedFeed(folder).quarantine().select("globaleventid")) == [(4,)]
 
 
+def test_a_day_of_many_copies_is_landed_whole_in_slices(spark, folder, make_tables, monkeypatch):
+    monkeypatch.setattr(landing, "DAY_SLICE_ROWS", 10)
+    feed = events_of(spark, make_tables(news_events=[event(1)] * 100 + [event(2, NOON + DAY)])).repartition(10)
+    LandedFeed(folder).land(feed, "dateadded")
+    assert_same_rows(LandedFeed(folder).landed().drop("ingest_date").toArrow(), feed.toArrow())
+
+
 def test_a_lookback_on_a_landed_feed_prunes_days(spark, folder, make_tables):
     feed = events_of(spark, make_tables(news_events=[event(1), event(2, NOON + 9 * DAY)]))
     LandedFeed(folder).land(feed, "dateadded")

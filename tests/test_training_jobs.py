@@ -13,7 +13,7 @@ from pressgauge.models.tree_fitting import BoostingSettings
 from pressgauge.plans.features.analysis import approx_feature_auc
 from pressgauge.plans.features.tables import shuffled_split
 from pressgauge.plans.run import Run
-from pressgauge.plans.scoring import saved_models
+from pressgauge.plans.scoring import predictions, saved_models
 from pressgauge.plans.statements import statement
 from pressgauge.plans.training import classifiers, comparisons, forecasters, study, tuning
 from pressgauge.settings import Settings
@@ -93,6 +93,21 @@ def test_models_learn_with_their_default_settings(spark, awkward_dir, table, job
     assert_learned(table.assign(probability=frame(job(spark, awkward_dir)).probability), "label")
 
 
+def test_the_newest_hour_is_predicted_by_the_stored_model_and_scaler(spark, awkward_dir, table, settings, stored):
+    settings, train = replace(settings, model_name="logistic"), table[table.split == "train"]
+    hours = stated("market_hour_features", awkward_dir)
+    taught = hours.merge(train[KEY]).groupby(list(PAIR))[NINE]
+    newest = hours.drop_duplicates(list(PAIR), keep="last").set_index(list(PAIR)).loc[taught.size().index]
+    deviations = (taught.var(ddof=0) * taught.count()).div(taught.size(), axis=0) ** 0.5
+    scaled = ((newest[NINE] - taught.mean()) / deviations.where(deviations >= 1e-9)).fillna(0)
+
+    for _ in range(2):
+        found = frame(predictions.predict_next_direction(spark, awkward_dir, settings))
+        assert list(found.bar_time) == list(newest.bar_time)
+        np.testing.assert_allclose(found.probability, descend_logistic(train[NINE], train.label)(scaled), atol=1e-7)
+    assert [commit.number for commit in stored("models/logistic").commits] == [1]
+
+
 def test_families_are_compared_on_the_same_rows(spark, awkward_dir, table, settings, stored):
     quick = replace(settings, models=ModelSettings(boosted=BoostingSettings(trees=10)))
     found = frame(comparisons.compare_model_families(spark, awkward_dir, quick), "family").set_index("family")
