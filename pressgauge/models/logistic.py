@@ -119,7 +119,7 @@ def fit_logistic_per_group(
 def score_per_group(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     """Adds the ``probability`` that each row's own group's model gives."""
     terms = (F.col(name) * F.col("weights")[place] for place, name in enumerate(features))
-    joined = rows.join(models, models.drop("intercept", "weights").columns)
+    joined = rows.join(broadcast_if_small(models), models.drop("intercept", "weights").columns)
     return joined.select(*rows.columns, sigmoid(sum(terms, F.col("intercept"))).alias("probability"))
 
 

@@ -12,11 +12,22 @@ from pressgauge.sources.sizing import broadcast_if_small
 
 # A pair needs this many labelled hours to have both a training and a test row.
 MIN_SAMPLES = 2
+# A pair takes a few bytes on disk and a hundred in a hash table, so only a small file of them is broadcast.
+MAX_PAIRS_BYTES = 4 * 1024 * 1024
+
+
+def with_countries(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Adds ``country``, giving each row of a symbol once for every pair that the symbol is in."""
+    return rows.join(broadcast_if_small(pairs, MAX_PAIRS_BYTES), "symbol")
 
 
 def pair_series(downloads: DataFrame, pairs: DataFrame, task_rows: int = TASK_ROWS) -> Series:
-    """Plans the series of all pairs. A pair has no more rows than its symbol, so no news has to be read."""
-    counts = downloads.groupBy("symbol").count().join(pairs, "symbol")
+    """Plans the series of all pairs, with those of one symbol in the same task.
+
+    A pair has no more rows than its symbol, so no news has to be read.
+    """
+    of_pairs = with_countries(downloads.groupBy("symbol").count(), pairs)
+    counts = of_pairs.groupBy("symbol").agg(F.sum("count").alias("count"))
     return Series.from_counts(counts, ["symbol", "country"], ["bar_time"], task_rows)
 
 
@@ -30,18 +41,18 @@ def news_ranges(hourly: DataFrame) -> DataFrame:
 def bars_in_news_range(bars: DataFrame, pairs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each pair's bars from the start of its country's first news hour to the end of the last."""
     covered = floor_hour(F.col("bar_time")).between(F.col("first_hour"), F.col("last_hour"))
-    pair_bars = bars.join(pairs, "symbol").join(broadcast_if_small(ranges), "country")
+    pair_bars = with_countries(bars, pairs).join(broadcast_if_small(ranges), "country")
     return pair_bars.where(covered).select("country", *bars.columns)
 
 
 def match_hours(downloads: DataFrame, pairs: DataFrame, hourly: DataFrame, series: Series) -> DataFrame:
     """Each pair's bars that start in an hour with news, with that hour's measures and their returns.
 
-    A return runs from the pair's previous matched bar. The latest download is chosen only after the joins, so that
-    choosing it and all later windows share one shuffle.
+    A return runs from the pair's previous matched bar. Bars are shuffled by symbol before they are multiplied by
+    country, and the join with the pairs, the choice of the latest download and all later windows share that shuffle.
     """
-    pair_downloads = downloads.withColumn("news_hour", floor_hour(F.col("bar_time"))).join(pairs, "symbol")
-    matched = series.cluster(pair_downloads.join(broadcast_if_small(hourly), list(COUNTRY_HOUR)))
+    by_symbol = series.cluster(downloads, "symbol").withColumn("news_hour", floor_hour(F.col("bar_time")))
+    matched = with_countries(by_symbol, pairs).join(broadcast_if_small(hourly), list(COUNTRY_HOUR))
     return with_returns(current_bars(matched, series.keys), series).select(
         *PAIR_BAR, "news_hour", *NEWS_MEASURES, *QUOTE, "known_close", "bar_return", "target"
     )

@@ -22,6 +22,8 @@ ARTICLE = ("country", "sourceurl")
 EVENT_ORDER = ("dateadded", "globaleventid")
 # Rows may be ingested before the time they carry, so the scan starts this much before the lookback.
 INGEST_SLACK = timedelta(hours=24)
+# More countries than this are matched by a join rather than by a filter.
+MAX_LISTED_COUNTRIES = 1_000
 # What an extract needs to have for both forms of its summary.
 SUMMARY_INPUTS = (
     *dict.fromkeys(PACKED_COLUMNS.values()),
@@ -72,14 +74,19 @@ class Lookback:
 def by_country(events: DataFrame, countries: DataFrame | None = None) -> DataFrame:
     """Adds ``country``, giving an event one row for each distinct country among its three codes.
 
-    With ``countries``, only those count; without, every code that is not empty does.
+    With ``countries``, only those count; without, every code that is not empty does. A short list of countries
+    becomes a filter that reaches the scan, so events are not shuffled by a key that has so few values.
     """
     first, second, third = (F.col(code) for code in COUNTRY_CODES)
-    unrepeated = F.array(first, F.nullif(second, first), F.nullif(F.nullif(third, first), second))
-    rows = events.select(F.explode(unrepeated).alias("country"), "*")
+    country = F.explode(F.array(first, F.nullif(second, first), F.nullif(F.nullif(third, first), second)))
+    rows = events.select(country.alias("country"), "*")
     if countries is None:
         return rows.where(F.col("country") != "")
-    return rows.join(countries.select("country"), "country", "left_semi")
+    listed = countries.take(MAX_LISTED_COUNTRIES + 1)
+    if len(listed) > MAX_LISTED_COUNTRIES:
+        return rows.join(countries, "country", "left_semi")
+    codes = [F.lit(row["country"]) for row in listed]
+    return rows.where((first.isin(codes) | second.isin(codes) | third.isin(codes)) & F.col("country").isin(codes))
 
 
 def latest_per_article(country_events: DataFrame) -> DataFrame:

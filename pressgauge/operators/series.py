@@ -140,9 +140,9 @@ class Series:
     def numbered_by(self, place: str) -> "Series":
         return replace(self, place=place)
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffles by key once for all later groupings and windows, if whole series fit into tasks."""
-        return rows if self.in_pieces else rows.repartition(self.partitions, *self.keys)
+    def cluster(self, rows: DataFrame, *some_keys: str) -> DataFrame:
+        """Shuffles once, by all keys or some, for all later groupings and windows, if whole series fit into tasks."""
+        return rows if self.in_pieces else rows.repartition(self.partitions, *(some_keys or self.keys))
 
     def accumulate(self, rows: DataFrame, **columns: RunningSum | LastKnown) -> DataFrame:
         """Adds columns that depend on the whole past of a series.

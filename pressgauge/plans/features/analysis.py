@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pressgauge.columns import FEATURES, PAIR_BAR
 from pressgauge.operators.association import lead_correlations, outcomes_by_band
 from pressgauge.operators.intervals import bar_intervals, news_in_intervals
+from pressgauge.operators.market import with_countries
 from pressgauge.operators.news import count_documents, extract_rows_of_event
 from pressgauge.operators.sketches import binned_auc
 from pressgauge.operators.splits import IS_TRAIN, with_outcome
@@ -25,7 +26,7 @@ def news_between_bars(spark: SparkSession, data_dir: str, settings: Settings = D
     run = Run(spark, data_dir, settings)
     stages = NewsStages(run)
     by_symbol = materialize(bar_intervals(run.source("price_bars"), settings.lookback.start, run.symbol_series))
-    intervals = by_symbol.join(run.pairs, "symbol").select(*PAIR_BAR, "previous_bar_time")
+    intervals = with_countries(by_symbol, run.pairs).select(*PAIR_BAR, "previous_bar_time")
     events = count_documents(stages.articles(), stages.annotations())
     measured = news_in_intervals(intervals, events, extract_rows_of_event(), settings.task_rows)
     return measured.select(*intervals.columns, "event_count", "total_mentions", "avg_tone", "avg_goldstein")

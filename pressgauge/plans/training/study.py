@@ -19,6 +19,7 @@ from pressgauge.plans.run import Run
 from pressgauge.plans.training.tuning import EPOCH_SCHEMA, train_keeping_best
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
+from pressgauge.sources.sizing import broadcast_if_small
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +90,7 @@ def _score(run: Run, rows: DataFrame, model: DirectionModel) -> DataFrame:
     pooled = run.write("study/metrics", classification_metrics(test_scores, ["split"], label="target"))
     logger.info("Test metrics: %s", pooled.select(*METRICS).first().asDict())
     by_pair = classification_metrics(test_scores, PAIR, label="target").select(*PAIR, *METRICS)
-    return scores.join(run.write("study/pair_metrics", by_pair), list(PAIR))
+    return scores.join(broadcast_if_small(run.write("study/pair_metrics", by_pair)), list(PAIR))
 
 
 def _explain(run: Run, rows: DataFrame, model: DirectionModel) -> None:

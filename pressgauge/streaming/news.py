@@ -18,7 +18,6 @@ from pressgauge.operators.totals import MEASURED, TOTALS, measures_from, news_to
 from pressgauge.plans.news.stages import embedding_store
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
-from pressgauge.sources.files import materialize
 from pressgauge.sources.tables import KeyedTable
 from pressgauge.streaming.feeds import catch_up, open_feed, store_stateful
 
@@ -60,7 +59,7 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
     series = run.keyed_table("live/hourly_news_series", COUNTRY_HOUR)
 
     events = settings.lookback.select(open_feed(run, "news_events"), "dateadded")
-    events = by_country(events, materialize(run.countries)).withColumns(finite_columns("goldsteinscale", "avgtone"))
+    events = by_country(events, run.countries).withColumns(finite_columns("goldsteinscale", "avgtone"))
     docs = settings.lookback.select(open_feed(run, "news_docs"), "gkg_date")
     docs = docs.select(F.col("documentidentifier").alias("sourceurl"), "gkgrecordid").where("sourceurl IS NOT NULL")
     # Annotations travel as rows without a country, so one aggregation keeps both kinds of state.

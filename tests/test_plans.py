@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from pressgauge.operators import market, news
 from pressgauge.operators.hourly import hourly_measures
 from pressgauge.operators.news import count_documents, extract_rows_of_event
+from pressgauge.plans.features.tables import market_hour_features
 from pressgauge.plans.news import entities, events, extracts
 from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.prices import baselines, indicators
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS
+from tests.compare import tuples
 
 
 @pytest.fixture
@@ -28,9 +31,30 @@ def test_hourly_measures_push_the_lookback_down_and_read_no_annotation_text(spar
     assert "GreaterThanOrEqual(dateadded,20240111000000)" in text
     assert "GreaterThanOrEqual(gkg_date,20240111000000)" in text
     assert "GreaterThanOrEqual(ingested_at,2024-01-10T00:00)" in text
+    assert "In(actiongeo_countrycode, [" in text
     assert "v2themes" not in text and "actor1name" not in text
 
 
+def test_too_many_countries_for_a_filter_are_joined_with_the_same_result(spark, small_dir, plan, monkeypatch):
+    stages = NewsStages(Run(spark, small_dir, DEFAULTS))
+    filtered = stages.country_events().select("country", "globaleventid")
+    monkeypatch.setattr(news, "MAX_LISTED_COUNTRIES", 1)
+    joined = stages.country_events().select("country", "globaleventid")
+    assert "Join" in plan(joined) and "Join" not in plan(filtered)
+    assert tuples(joined) == tuples(filtered)
+
+
+def test_bars_are_shuffled_once_also_when_the_pairs_are_too_many_to_broadcast(spark, small_dir, plan, monkeypatch):
+    monkeypatch.setattr(market, "MAX_PAIRS_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        text = plan(market_hour_features(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One shuffle is that of the bars, the other that of the pairs.
+    assert "SortMergeJoin" in text and len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 2
+
+
 @pytest.mark.parametrize(
     "job", [indicators.indicator_rsi, baselines.momentum_baseline_metrics, baselines.quantile_forecast_loss]
 )
