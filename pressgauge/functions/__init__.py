@@ -1 +1 @@
-"""Column expressions. They run in the JVM and work on batches and streams alike."""
+"""Column expressions, which run in the JVM on batches and streams alike, and the packed form of vectors."""
