@@ -56,7 +56,7 @@ def to_utc_hours(local_bars: DataFrame) -> DataFrame:
     )
 
 
-def merge_downloads(table: KeyedTable, downloads: DataFrame, batch_id: int | None = None) -> DataFrame:
+def merge_downloads(table: KeyedTable, downloads: DataFrame) -> DataFrame:
     """Merges one delivery into a table keyed by symbol and bar time, and returns the rows that changed.
 
     A download replaces a stored bar, whole, only if it is later. ``first_fetched_at`` keeps the earliest.
@@ -72,13 +72,13 @@ def merge_downloads(table: KeyedTable, downloads: DataFrame, batch_id: int | Non
         is_later = stored.isNull() | (F.col("download.fetched_at") > stored["fetched_at"])
         stored_download = F.struct(*(stored[name].alias(name) for name in DOWNLOAD))
         incoming = (
-            table.with_stored(materialize(incoming, table.spark))
+            table.with_stored(materialize(incoming))
             .where(is_later | (F.col("earliest") < stored["first_fetched_at"]))
             .withColumn("download", F.when(is_later, F.col("download")).otherwise(stored_download))
             .withColumn("earliest", F.least("earliest", stored["first_fetched_at"]))
         )
     changed = incoming.select(*BAR, "download.*", F.col("earliest").alias("first_fetched_at"))
-    return table.upsert(changed, batch_id=batch_id)
+    return table.upsert(changed)
 
 
 def _has_known_zone(spark: SparkSession) -> Column:

@@ -8,17 +8,15 @@ from pressgauge.functions.times import floor_hour
 from pressgauge.operators.bars import current_bars
 from pressgauge.operators.indicators import HISTORY_ROWS, accumulation_index, add_momentum, with_returns
 from pressgauge.operators.series import TASK_ROWS, Series, row_number, series_length
-from pressgauge.sources.sizing import broadcast_if_small
+from pressgauge.sources.sizing import MAX_KEY_LIST_BYTES, broadcast_if_small
 
 # A pair needs this many labelled hours to have both a training and a test row.
 MIN_SAMPLES = 2
-# A pair takes a few bytes on disk and a hundred in a hash table, so only a small file of them is broadcast.
-MAX_PAIRS_BYTES = 4 * 1024 * 1024
 
 
 def with_countries(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Adds ``country``, giving each row of a symbol once for every pair that the symbol is in."""
-    return rows.join(broadcast_if_small(pairs, MAX_PAIRS_BYTES), "symbol")
+    return rows.join(broadcast_if_small(pairs, MAX_KEY_LIST_BYTES), "symbol")
 
 
 def pair_series(downloads: DataFrame, pairs: DataFrame, task_rows: int = TASK_ROWS) -> Series:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 TASK_BYTES = 128 * 1024 * 1024
 # The most that a table which spares a very large one a shuffle may take up on disk.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# The same for a table of little more than keys, whose rows take a few bytes on disk and a hundred in a hash table.
+MAX_KEY_LIST_BYTES = 4 * 1024 * 1024
 # More calendar periods than any feed has: a century of days.
 MAX_PERIODS = 36_600
 

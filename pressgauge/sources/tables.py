@@ -122,17 +122,7 @@ class KeyedTable(Table):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those equal to one of its rows in the key columns it has."""
-        return self.current(self.versions(matching))
-
-    def current(self, versions: DataFrame, *within: str) -> DataFrame:
-        """The current rows among :meth:`versions`, which may have been narrowed by any condition on the keys.
-
-        Rows that differ in a column named in ``within`` do not replace each other.
-        """
-        if len(self.commits) > 1:
-            newest_first = Window.partitionBy(*self.keys, *within).orderBy(F.desc("_version"))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return versions.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
+        return self._current(self.versions(matching))
 
     def versions(self, matching: DataFrame | None = None) -> DataFrame:
         """Current and recently replaced rows; with ``matching``, only those equal to one of its rows."""
@@ -149,7 +139,7 @@ class KeyedTable(Table):
         """
         signs = F.when(F.col("_version") < self.commits[-1].number, F.lit([-1, 1])).otherwise(F.lit([1]))
         versions = self.versions(matching).repartition(*matching.columns)
-        return self.current(versions.withColumn("sign", F.explode(signs)), "sign")
+        return self._current(versions.withColumn("sign", F.explode(signs)), "sign")
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Adds the struct ``stored``: the table's row with the same key, or null."""
@@ -168,6 +158,13 @@ class KeyedTable(Table):
         changes = self._stamped(rows, F.lit(False) if delete_if is None else delete_if)
         return self.append(changes, batch_id, **notes).drop("_version", "_deleted")
 
+    def _current(self, versions: DataFrame, *within: str) -> DataFrame:
+        """The newest version of each key, unless it is deleted. Rows that differ in ``within`` are kept apart."""
+        if len(self.commits) > 1:
+            newest_first = Window.partitionBy(*self.keys, *within).orderBy(F.desc("_version"))
+            versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return versions.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
+
     def _stamped(self, rows: DataFrame, deleted: Column) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self._next_number()), "_deleted": deleted})
 

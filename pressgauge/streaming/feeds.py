@@ -5,6 +5,7 @@ import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,11 @@ def open_feed(run: Run, table: str) -> DataFrame:
     return reader.load(location).select(*SCHEMAS[table])
 
 
+def open_feeds(run: Run, *tables: str) -> list[DataFrame]:
+    """:func:`open_feed` for several tables at once."""
+    return run.side_by_side(*(partial(open_feed, run, table) for table in tables))
+
+
 def catch_up(run: Run, name: str, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> None:
     """Passes every available batch of a stream to ``write``, with its number.
 

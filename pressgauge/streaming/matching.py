@@ -14,7 +14,7 @@ from pressgauge.functions.times import EPOCH, seconds_between, time_literal
 from pressgauge.operators.keys import SLICE_ROWS, join_sliced
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
-from pressgauge.streaming.feeds import catch_up, open_feed
+from pressgauge.streaming.feeds import catch_up, open_feeds
 
 # An event and an annotation match if they were ingested at most this far apart.
 MATCH_WINDOW = timedelta(hours=24)
@@ -28,8 +28,9 @@ def stream_match_documents(spark: SparkSession, data_dir: str, settings: Setting
     """
     run = Run(spark, data_dir, settings)
     seen, matches = run.table("live/match_candidates"), run.table("live/matches")
-    events = open_feed(run, "news_events").select("sourceurl", "ingested_at", "globaleventid")
-    docs = open_feed(run, "news_docs").select(F.col("documentidentifier").alias("sourceurl"), "ingested_at", *DOCUMENT)
+    events, docs = open_feeds(run, "news_events", "news_docs")
+    events = events.select("sourceurl", "ingested_at", "globaleventid")
+    docs = docs.select(F.col("documentidentifier").alias("sourceurl"), "ingested_at", *DOCUMENT)
     arrivals = events.unionByName(docs, allowMissingColumns=True).where("sourceurl IS NOT NULL")
 
     def update(batch: DataFrame, number: int) -> None:

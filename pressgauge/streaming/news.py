@@ -19,7 +19,7 @@ from pressgauge.plans.news.stages import embedding_store
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.tables import KeyedTable
-from pressgauge.streaming.feeds import catch_up, open_feed, store_stateful
+from pressgauge.streaming.feeds import catch_up, open_feed, open_feeds, store_stateful
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,9 +58,9 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
     articles = run.keyed_table("live/articles", ARTICLE)
     series = run.keyed_table("live/hourly_news_series", COUNTRY_HOUR)
 
-    events = settings.lookback.select(open_feed(run, "news_events"), "dateadded")
+    events, docs = open_feeds(run, "news_events", "news_docs")
+    events, docs = settings.lookback.select(events, "dateadded"), settings.lookback.select(docs, "gkg_date")
     events = by_country(events, run.countries).withColumns(finite_columns("goldsteinscale", "avgtone"))
-    docs = settings.lookback.select(open_feed(run, "news_docs"), "gkg_date")
     docs = docs.select(F.col("documentidentifier").alias("sourceurl"), "gkgrecordid").where("sourceurl IS NOT NULL")
     # Annotations travel as rows without a country, so one aggregation keeps both kinds of state.
     tracked = (

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.columns import BAR, FEATURES, INDICATORS, PAIR_BAR, QUOTE
+from pressgauge.columns import BAR, FEATURES, INDICATORS, PAIR_BAR, PRICES, QUOTE
+from pressgauge.functions.numbers import finite_columns
 from pressgauge.functions.times import time_literal
 from pressgauge.models.trees import load_ensembles, score_ensembles
 from pressgauge.operators import market
-from pressgauge.operators.bars import merge_downloads
+from pressgauge.operators.bars import current_bars
 from pressgauge.operators.indicators import AVERAGES, money_flow, with_momentum, with_returns
 from pressgauge.operators.keys import latest
 from pressgauge.operators.metrics import with_prediction
@@ -19,9 +20,11 @@ from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
+from pressgauge.sources.sizing import MAX_KEY_LIST_BYTES, broadcast_if_small
 from pressgauge.sources.tables import KeyedTable
 from pressgauge.streaming.feeds import catch_up, open_feed
 
+DOWNLOAD = (*BAR, *QUOTE, "fetched_at")
 # All that the indicators need to know about the past in order to continue.
 INDICATOR_STATE = ("known_close", "volume_adi", *AVERAGES)
 
@@ -32,13 +35,14 @@ def stream_bar_indicators(spark: SparkSession, data_dir: str, settings: Settings
     A batch recomputes a symbol only from its earliest changed bar on, continuing from the stored row before it.
     """
     run = Run(spark, data_dir, settings)
-    bars, table = run.keyed_table("live/indicator_bars", BAR), run.keyed_table("live/indicators", BAR)
+    table = run.keyed_table("live/indicators", BAR)
 
     def update(batch: DataFrame, number: int) -> None:
-        changes = _first_changes(merge_downloads(bars, batch, number))
-        table.upsert(_revised_indicators(bars, table, changes, settings.task_rows), batch_id=number)
+        bars = materialize(_bars_to_revise(batch, table), spark)
+        series = Series.measure(bars, ["symbol"], ["bar_time"], settings.task_rows)
+        table.upsert(_continued_indicators(bars, series), batch_id=number)
 
-    catch_up(run, "indicators", open_feed(run, "price_bars"), "append", update)
+    catch_up(run, "indicators", _downloads(run), "append", update)
     return table.read().select(*BAR, "bar_return", *INDICATORS)
 
 
@@ -49,7 +53,8 @@ def stream_score_market_hours(spark: SparkSession, data_dir: str, settings: Sett
     never again. A late or corrected bar revises its symbol's predictions, and withdraws those it invalidates.
     """
     run = Run(spark, data_dir, settings)
-    bars, table = run.keyed_table("live/scoring_bars", BAR), run.keyed_table("live/predictions", PAIR_BAR)
+    bars = run.keyed_table("live/scoring_downloads", [*BAR, "fetched_at"])
+    table = run.keyed_table("live/predictions", PAIR_BAR)
     models = load_ensembles(run.source("saved_trees").where("family = 'boosted'"), FEATURES)
     hourly = NewsStages(run).hourly()
     if not run.table("forecast_scaler").exists():
@@ -58,7 +63,7 @@ def stream_score_market_hours(spark: SparkSession, data_dir: str, settings: Sett
     in_test_period = F.col("bar_time") >= time_literal(settings.cut_time)
 
     def update(batch: DataFrame, number: int) -> None:
-        changed = merge_downloads(bars, batch, number).select("symbol")
+        changed = bars.upsert(current_bars(batch), batch_id=number).select("symbol")
         # A symbol has nothing to predict until it has a bar in the test period.
         symbols = materialize(bars.versions(matching=changed).where(in_test_period).select("symbol").distinct())
         if table.exists() and symbols.isEmpty():
@@ -72,33 +77,40 @@ def stream_score_market_hours(spark: SparkSession, data_dir: str, settings: Sett
             scores = _differing(scores, table.read(matching=symbols))
         table.upsert(with_prediction(scores), delete_if=F.col("probability").isNull(), batch_id=number)
 
-    catch_up(run, "predictions", run.near_news(open_feed(run, "price_bars")), "append", update)
+    catch_up(run, "predictions", run.near_news(_downloads(run)), "append", update)
     return table.read()
 
 
-def _first_changes(changed_bars: DataFrame) -> DataFrame:
-    return changed_bars.groupBy("symbol").agg(F.min("bar_time").alias("first_change"))
+def _downloads(run: Run) -> DataFrame:
+    return open_feed(run, "price_bars").select(*DOWNLOAD).withColumns(finite_columns(*PRICES))
 
 
-def _revised_indicators(bars: KeyedTable, indicators: KeyedTable, changes: DataFrame, task_rows: int) -> DataFrame:
-    """The indicator rows from each changed symbol's ``first_change`` on."""
-    affected = F.col("bar_time") >= F.col("first_change")
-    rows = bars.current(bars.versions().join(changes, "symbol").where(affected)).select(*BAR, *QUOTE)
-    if indicators.exists():
-        # The last unaffected row goes first, as a bar that carries the state in place of a quote.
-        earlier = indicators.versions().join(changes, "symbol").where(~affected)
-        openers = latest(earlier, ["symbol"], "bar_time", "_version").select(
-            *BAR, F.col("known_close").alias("close_price"), F.struct(*INDICATOR_STATE).alias("state")
-        )
-        rows = rows.unionByName(openers, allowMissingColumns=True)
-    else:
-        rows = rows.withColumn("state", F.lit(None).cast(f"struct<{':double,'.join(INDICATOR_STATE)}:double>"))
+def _bars_to_revise(downloads: DataFrame, table: KeyedTable) -> DataFrame:
+    """The latest download of each symbol's bars from its earliest new one on, and of the stored bar before those.
 
-    rows = materialize(rows)
-    series = Series.measure(rows, ["symbol"], ["bar_time"], task_rows)
+    Only that opening bar has a ``state``, from which the indicators continue.
+    """
+    if not table.exists():
+        no_state = F.lit(None).cast(f"struct<{', '.join(f'{name}: double' for name in INDICATOR_STATE)}>")
+        return current_bars(downloads).withColumn("state", no_state)
+
+    first_changes = downloads.groupBy("symbol").agg(F.min("bar_time").alias("first_change"))
+    first_changes = broadcast_if_small(materialize(first_changes, table.spark), MAX_KEY_LIST_BYTES)
+    revised = F.when(F.col("bar_time") >= F.col("first_change"), F.col("bar_time")).alias("revised")
+    stored = table.versions().join(first_changes, "symbol").select(*DOWNLOAD, *INDICATOR_STATE, "_version", revised)
+    candidates = stored.unionByName(downloads.withColumn("revised", F.col("bar_time")), allowMissingColumns=True)
+    # The bars that are not revised form one group, so only the last of them is left.
+    bars = latest(candidates, ["symbol", "revised"], "bar_time", "fetched_at", "_version")
+    return bars.select(*DOWNLOAD, F.when(F.col("revised").isNull(), F.struct(*INDICATOR_STATE)).alias("state"))
+
+
+def _continued_indicators(bars: DataFrame, series: Series) -> DataFrame:
+    """The rows to store for the bars of :func:`_bars_to_revise`."""
+    bars = series.cluster(bars).withColumn("close_price", F.coalesce("state.known_close", "close_price"))
     index = RunningSum(F.coalesce("state.volume_adi", money_flow()))
-    revised = with_momentum(with_returns(series.cluster(rows), series, volume_adi=index), series, resume_from="state")
-    return revised.where("state IS NULL").select(*BAR, "bar_return", "momentum_rsi", "trend_macd", *INDICATOR_STATE)
+    revised = with_momentum(with_returns(bars, series, volume_adi=index), series, resume_from="state")
+    columns = (*DOWNLOAD, "bar_return", "momentum_rsi", "trend_macd", *INDICATOR_STATE)
+    return revised.where("state IS NULL").select(*columns)
 
 
 def _differing(scores: DataFrame, stored: DataFrame) -> DataFrame:

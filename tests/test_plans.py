@@ -45,7 +45,7 @@ def test_too_many_countries_for_a_filter_are_joined_with_the_same_result(spark,
 
 
 def test_bars_are_shuffled_once_also_when_the_pairs_are_too_many_to_broadcast(spark, small_dir, plan, monkeypatch):
-    monkeypatch.setattr(market, "MAX_PAIRS_BYTES", 0)
+    monkeypatch.setattr(market, "MAX_KEY_LIST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         text = plan(market_hour_features(spark, small_dir))
