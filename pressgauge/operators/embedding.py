@@ -79,15 +79,15 @@ class EmbeddingStore:
     def with_embeddings(self, rows: DataFrame, text: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
         """:meth:`add_missing` and then :meth:`attach`, with the rows of a very frequent text spread over tasks."""
         offered = self._offer(rows, text)
-        self._embed_missing(offered)
+        self._embed_missing(offered, MIN_COMMITS)
         hot = hot_keys_of_counts(offered, ["text_key"], slice_rows)
         keyed = into_one_slice(rows.withColumn("text_key", text_key(F.col(text))), ["text_key"], hot)
         vectors = into_every_slice(self.read().select("text_key", "embedding"), ["text_key"], hot)
         return keyed.join(vectors, ["text_key", "_slice"], "left").select(*rows.columns, "embedding")
 
-    def add_missing(self, rows: DataFrame, text: str) -> EmbeddingRun:
+    def add_missing(self, rows: DataFrame, text: str, min_commits: int = MIN_COMMITS) -> EmbeddingRun:
         """Embeds the distinct values of a column that the store lacks, committing the work in parts."""
-        return self._embed_missing(self._offer(rows, text))
+        return self._embed_missing(self._offer(rows, text), min_commits)
 
     def attach(self, rows: DataFrame, text: str) -> DataFrame:
         """Adds the stored ``embedding`` of each row's text, or null if there is none."""
@@ -103,11 +103,11 @@ class EmbeddingStore:
             texts = texts.withColumn("text", F.when(F.col("run_no").isNull(), F.col("text"))).drop("run_no")
         return materialize(texts)
 
-    def _embed_missing(self, offered: DataFrame) -> EmbeddingRun:
+    def _embed_missing(self, offered: DataFrame, min_commits: int) -> EmbeddingRun:
         run_no = self._table.notes.get("run_no", 0) + 1
         labels = F.lit(self._embedder.model_id).alias("model_id"), F.lit(run_no).alias("run_no")
         distinct, missing = offered.agg(F.count("*"), F.count("text")).first()
-        commits = max(math.ceil(missing / self._embedder.texts_per_commit), MIN_COMMITS if missing > FEW_TEXTS else 1)
+        commits = max(math.ceil(missing / self._embedder.texts_per_commit), min_commits if missing > FEW_TEXTS else 1)
 
         pending = offered.where("text IS NOT NULL").withColumn("part", F.pmod(F.xxhash64("text_key"), F.lit(commits)))
         if commits > MIN_COMMITS:

@@ -9,7 +9,7 @@ from pressgauge.operators.metrics import with_prediction
 from pressgauge.operators.scaling import apply_scaler, fit_scaler
 from pressgauge.operators.series import Series
 from pressgauge.operators.splits import IS_TRAIN, split_by_time, with_outcome
-from pressgauge.plans.news.stages import NewsStages
+from pressgauge.plans.news.stages import hourly_news
 from pressgauge.plans.run import Run
 from pressgauge.sources.files import materialize
 
@@ -79,7 +79,7 @@ def unscored(no_rows: DataFrame) -> DataFrame:
 
 def _news_and_series(run: Run) -> tuple[DataFrame, Series]:
     """The hourly news and the plan for the pairs' series, which read different tables."""
-    hourly, series = run.side_by_side(NewsStages(run).hourly, lambda: run.pair_series)
+    hourly, series = run.side_by_side(lambda: hourly_news(run), lambda: run.pair_series)
     return hourly, series
 
 

@@ -10,7 +10,7 @@ from pressgauge.operators import calendar, market, splits
 from pressgauge.operators.bars import current_bars
 from pressgauge.operators.scaling import apply_scaler, scaler_report
 from pressgauge.plans.features.stages import feature_rows, forecast_table, labelled_hours, matched_hours, stored_scaler
-from pressgauge.plans.news.stages import NewsStages
+from pressgauge.plans.news.stages import hourly_news
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 def load_bars_for_news(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Loads each pair's bars over the time range of its country's news, and reports the pairs that get none."""
     run = Run(spark, data_dir, settings)
-    ranges = market.news_ranges(NewsStages(run).hourly())
+    ranges = market.news_ranges(hourly_news(run))
     quotes = current_bars(run.pair_downloads).select(*BAR, *QUOTE)
     bars = run.write("pair_bars", market.bars_in_news_range(quotes, run.pairs, ranges))
     reason = F.when(F.col("news_hours").isNull(), "no_news").otherwise("no_bars").alias("reason")

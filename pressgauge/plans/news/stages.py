@@ -103,6 +103,11 @@ class NewsStages:
         return Snapshot(materialize(rows), data_time, reused=False)
 
 
+def hourly_news(run: Run) -> DataFrame:
+    """The hourly measures of the run's own lookback, shared by all its steps."""
+    return run.once("hourly_news", NewsStages(run).hourly)
+
+
 def embedding_store(run: Run) -> EmbeddingStore:
     """The run's lasting store of summary vectors."""
     return EmbeddingStore(run.store / "embeddings", run.settings.embedder)

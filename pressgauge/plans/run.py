@@ -33,7 +33,13 @@ class Run:
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
         self.store = self._open_store()
-        self._sources: dict[str, DataFrame] = {}
+        self._shared: dict[str, DataFrame] = {}
+
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """What ``build`` gave when this run first asked for the name."""
+        if name not in self._shared:
+            self._shared[name] = build()
+        return self._shared[name]
 
     def location(self, table: str) -> str:
         """Where an input table is stored."""
@@ -41,9 +47,7 @@ class Run:
 
     def source(self, table: str) -> DataFrame:
         """An input table with its declared schema."""
-        if table not in self._sources:
-            self._sources[table] = read_table(self.spark, table, self.location(table), self.settings.file_format)
-        return self._sources[table]
+        return self.once(table, lambda: read_table(self.spark, table, self.location(table), self.settings.file_format))
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -48,7 +48,8 @@ def open_feed(run: Run, table: str) -> DataFrame:
     batch_tasks = cores(run.spark) * TASKS_PER_CORE
 
     def in_batches(files: int) -> DataStreamReader:
-        return reader.option("maxFilesPerTrigger", min(math.ceil(files / MIN_BATCHES), batch_tasks))
+        batches = max(MIN_BATCHES, math.ceil(tasks_for(run.source(table)) / batch_tasks))
+        return reader.option("maxFilesPerTrigger", math.ceil(files / batches))
 
     if settings.live:
         reader = reader.option("maxBytesPerTrigger", batch_tasks * TASK_BYTES)

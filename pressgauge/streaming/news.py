@@ -89,7 +89,7 @@ def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Setting
     summaries = docs.select("gkgrecordid", summary(unpack_time(F.col("gkg_date")).cast("date")).alias("combined"))
 
     def update(batch: DataFrame, number: int) -> None:
-        vectors.add_missing(table.upsert(batch.distinct(), batch_id=number), "combined")
+        vectors.add_missing(table.upsert(batch.distinct(), batch_id=number), "combined", min_commits=1)
 
     catch_up(run, "summaries", summaries, "append", update)
     return vectors.attach(table.read(), "combined").select(

@@ -16,7 +16,7 @@ from pressgauge.operators.scaling import apply_scaler
 from pressgauge.operators.series import RunningSum, Series
 from pressgauge.operators.splits import IS_TRAIN
 from pressgauge.plans.features.stages import forecast_rows, stored_scaler
-from pressgauge.plans.news.stages import NewsStages
+from pressgauge.plans.news.stages import hourly_news
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
@@ -56,7 +56,7 @@ def stream_score_market_hours(spark: SparkSession, data_dir: str, settings: Sett
     bars = run.keyed_table("live/scoring_downloads", [*BAR, "fetched_at"])
     table = run.keyed_table("live/predictions", PAIR_BAR)
     models = load_ensembles(run.source("saved_trees").where("family = 'boosted'"), FEATURES)
-    hourly = NewsStages(run).hourly()
+    hourly = hourly_news(run)
     if not run.table("forecast_scaler").exists():
         stored_scaler(run, "forecast_scaler", forecast_rows(run).where(IS_TRAIN))
     scaler = run.table("forecast_scaler").read()
