@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from pressgauge.functions.vectors import PACKED_TYPE
 from pressgauge.models.embedders import Embedder
-from pressgauge.operators.keys import SLICE_ROWS, hot_keys_of_counts, into_every_slice, into_one_slice
+from pressgauge.operators.keys import SLICE_ROWS, hot_keys, hot_keys_of_counts, into_every_slice, into_one_slice
 from pressgauge.sources.files import Folder, materialize
 from pressgauge.sources.sizing import balance
 from pressgauge.sources.tables import Table
@@ -77,22 +77,25 @@ class EmbeddingStore:
         return self._table.read().where(F.col("model_id") == self._embedder.model_id)
 
     def with_embeddings(self, rows: DataFrame, text: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-        """:meth:`add_missing` and then :meth:`attach`, with the rows of a very frequent text spread over tasks."""
+        """:meth:`add_missing` and then :meth:`attach`, with the texts counted only once for both."""
         offered = self._offer(rows, text)
         self._embed_missing(offered, MIN_COMMITS)
-        hot = hot_keys_of_counts(offered, ["text_key"], slice_rows)
-        keyed = into_one_slice(rows.withColumn("text_key", text_key(F.col(text))), ["text_key"], hot)
-        vectors = into_every_slice(self.read().select("text_key", "embedding"), ["text_key"], hot)
-        return keyed.join(vectors, ["text_key", "_slice"], "left").select(*rows.columns, "embedding")
+        return self.attach(rows, text, hot_keys_of_counts(offered, ["text_key"], slice_rows))
 
     def add_missing(self, rows: DataFrame, text: str, min_commits: int = MIN_COMMITS) -> EmbeddingRun:
         """Embeds the distinct values of a column that the store lacks, committing the work in parts."""
         return self._embed_missing(self._offer(rows, text), min_commits)
 
-    def attach(self, rows: DataFrame, text: str) -> DataFrame:
-        """Adds the stored ``embedding`` of each row's text, or null if there is none."""
-        vectors = self.read().select("text_key", "embedding")
-        return rows.withColumn("text_key", text_key(F.col(text))).join(vectors, "text_key", "left").drop("text_key")
+    def attach(self, rows: DataFrame, text: str, hot: DataFrame | None = None) -> DataFrame:
+        """Adds the stored ``embedding`` of each row's text, or null if there is none.
+
+        The rows of a very frequent text are spread over tasks. ``hot`` lists those texts, if they are known already.
+        """
+        keyed = rows.withColumn("text_key", text_key(F.col(text)))
+        hot = hot_keys(keyed, ["text_key"]) if hot is None else hot
+        vectors = into_every_slice(self.read().select("text_key", "embedding"), ["text_key"], hot)
+        joined = into_one_slice(keyed, ["text_key"], hot).join(vectors, ["text_key", "_slice"], "left")
+        return joined.select(*rows.columns, "embedding")
 
     def _offer(self, rows: DataFrame, text: str) -> DataFrame:
         """Each distinct text's ``text_key`` and ``count``, and the ``text`` itself unless the store has it."""

@@ -1,10 +1,13 @@
-"""Size checks that decide what may be collected and how widely work is spread."""
+"""Size checks that decide what may be collected, how much is read and how widely work is spread."""
 
 import math
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from pressgauge.functions.times import time_literal
 
 # The input that Spark gives one task by default.
 TASK_BYTES = 128 * 1024 * 1024
@@ -35,6 +38,14 @@ def count_by_period(rows: DataFrame, period: Column) -> dict[date, int]:
     return dict(sorted((row["period"], row["count"]) for row in counts))
 
 
+def time_span(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
+    """Whether a time lies in the range that ``rows`` cover, in a form that lets a scan skip files and row groups."""
+    first, last = rows.agg(F.min(time), F.max(time)).toArrow().to_pylist()[0].values()
+    if first is None:
+        return F.lit(False)
+    return F.col(time).between(time_literal(first) - F.lit(margin), time_literal(last) + F.lit(margin))
+
+
 def file_count(stored: DataFrame) -> int:
     """How many files lie behind a DataFrame, without fetching their names."""
     return len(stored._jdf.inputFiles())

@@ -141,9 +141,12 @@ class KeyedTable(Table):
         versions = self.versions(matching).repartition(*matching.columns)
         return self._current(versions.withColumn("sign", F.explode(signs)), "sign")
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Adds the struct ``stored``: the table's row with the same key, or null."""
-        current = self.read(matching=rows.select(*self.keys)).select(F.struct("*").alias("stored"))
+    def with_stored(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+        """Adds the struct ``stored``: the table's row with the same key, or null.
+
+        ``among`` is a condition on the keys that all of ``rows`` meet. It spares reading the rest of the table.
+        """
+        current = self.read(matching=rows.select(*self.keys)).where(among).select(F.struct("*").alias("stored"))
         return rows.join(current, [F.col(key).eqNullSafe(F.col("stored")[key]) for key in self.keys], "left")
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
@@ -154,7 +157,8 @@ class KeyedTable(Table):
     ) -> DataFrame:
         """Inserts or replaces one row per key, or deletes the key where ``delete_if`` holds. Returns the rows."""
         if len(self.commits) >= MAX_LIVE_WRITES and not self.holds(batch_id):
-            self.replace(self.read(), **self.notes)
+            # Where the last key is a time, sorted files let a merge of recent rows skip the old ones.
+            self.replace(self.read().sortWithinPartitions(self.keys[-1]), **self.notes)
         changes = self._stamped(rows, F.lit(False) if delete_if is None else delete_if)
         return self.append(changes, batch_id, **notes).drop("_version", "_deleted")
 

@@ -7,13 +7,14 @@ nothing is ever dropped and a feed that arrives in order costs the same however
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.functions.times import EPOCH, seconds_between, time_literal
 from pressgauge.operators.keys import SLICE_ROWS, join_sliced
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
+from pressgauge.sources.sizing import time_span
 from pressgauge.streaming.feeds import catch_up, open_feeds
 
 # An event and an annotation match if they were ingested at most this far apart.
@@ -34,7 +35,7 @@ def stream_match_documents(spark: SparkSession, data_dir: str, settings: Setting
     arrivals = events.unionByName(docs, allowMissingColumns=True).where("sourceurl IS NOT NULL")
 
     def update(batch: DataFrame, number: int) -> None:
-        nearby, unseen = _ingested_near(batch), batch.distinct()
+        nearby, unseen = time_span(batch, "ingested_at", MATCH_WINDOW), batch.distinct()
         if seen.exists():
             unseen = _without(unseen, seen.read().where(nearby))
         seen.append(unseen.withColumn("batch_no", F.lit(number)), batch_id=number)
@@ -72,15 +73,6 @@ def matches_of_batch(seen: DataFrame, number: int, slice_rows: int = SLICE_ROWS)
     )
 
 
-def _ingested_near(batch: DataFrame) -> Column:
-    """Whether a row could be a copy or a partner of one in the batch, in a form that reaches the scan."""
-    first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).toArrow().to_pylist()[0].values()
-    if first is None:
-        return F.lit(False)
-    window = F.lit(MATCH_WINDOW)
-    return F.col("ingested_at").between(time_literal(first) - window, time_literal(last) + window)
-
-
 def _without(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
     same_row = F.expr("new.globaleventid <=> seen.globaleventid AND new.gkgrecordid <=> seen.gkgrecordid")
     return arrivals.alias("new").join(seen.alias("seen"), same_row, "left_anti")

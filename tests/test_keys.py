@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.operators.keys import hot_keys, into_one_slice, join_sliced, latest
+from pressgauge.operators.keys import first_arrivals, hot_keys, into_one_slice, join_sliced, latest
 from tests.compare import tuples
 
 
@@ -32,3 +32,13 @@ def test_latest_treats_null_keys_as_one_group_and_trims_before_the_shuffle(spark
     kept = latest(annotations(spark), ["url"], "record")
     assert tuples(kept.where("url IS NULL OR url = 'hot'")) == [("hot", 0), (None, 2999)]
     assert "Partial" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_in_a_stream_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
+    annotations(spark).write.parquet(f"{tmp_path}/feed")
+    stream = first_arrivals(spark.readStream.schema("record bigint").parquet(f"{tmp_path}/feed"), "record")
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = writer.start(f"{tmp_path}/once")
+    query.awaitTermination()
+    assert tuples(spark.read.parquet(f"{tmp_path}/once")) == tuples(annotations(spark).select("record").distinct())
+    assert query.recentProgress[0]["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 12

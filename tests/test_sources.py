@@ -12,7 +12,7 @@ from pressgauge.sources import landing, tables
 from pressgauge.sources.files import Folder, materialize, shared_folder
 from pressgauge.sources.landing import LandedFeed
 from pressgauge.sources.readers import FORMAT_OPTIONS, MissingColumnError, read_table
-from pressgauge.sources.sizing import collect_bounded
+from pressgauge.sources.sizing import collect_bounded, time_span
 from pressgauge.sources.tables import KeyedTable, Table, read_stored
 from tests.compare import assert_same_rows, tuples
 from tests.made_up import DAY, NOON, event
@@ -71,6 +71,17 @@ def test_the_last_write_can_be_seen_as_old_and_new_rows(spark, folder, monkeypat
     assert tuples(found) == [("a", 2, -1), ("a", 3, 1), ("b", 1, -1), ("c", 3, 1)]
 
 
+def test_a_merge_reads_only_the_time_span_of_its_rows(spark, folder, capsys):
+    days = spark.sql("SELECT make_timestamp_ntz(2024, 2, int(id), 0, 0, 0) AS time, id FROM range(1, 9)")
+    table, recent = KeyedTable(folder, ["time"]), days.where("id > 6")
+    for rows in (days, days.withColumn("id", -F.col("id"))):
+        table.upsert(rows)
+    found = table.with_stored(recent, among=time_span(recent, "time")).select("id", F.col("stored.id").alias("old"))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(time,2024-02-07T00:00)" in capsys.readouterr().out
+    assert tuples(found) == [(7, -7), (8, -8)]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(shared_folder(spark).path in file for file in materialize(spark.range(3)).inputFiles())
 
