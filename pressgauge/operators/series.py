@@ -178,10 +178,12 @@ class Series:
         numbered = rows if self.place else self.accumulate(rows, _place=row_number())
         place = F.col(self.place or "_place")
         needed_by = F.sequence(F.floor(F.greatest(place - after, F.lit(0)) / size), F.floor((place + before) / size))
-        with_margins = numbered.withColumn("_piece", F.explode(needed_by))
-        within = Frame((*self.keys, "_piece"), self.order)
-        computed = compute(with_margins.repartition(self.partitions, *within.keys), within)
-        return computed.where(F.col("_piece") == F.floor(place / size)).drop("_place", "_piece")
+        # Hashing could put several pieces of a long series into one task, so they take the tasks in turn.
+        task = F.pmod(F.hash(*self.keys) + F.col("_piece"), F.lit(self.partitions)).cast("int")
+        with_margins = numbered.withColumn("_piece", F.explode(needed_by)).withColumn("_task", task)
+        within = Frame((*self.keys, "_piece", "_task"), self.order)
+        computed = compute(with_margins.repartitionById(self.partitions, "_task"), within)
+        return computed.where(F.col("_piece") == F.floor(place / size)).drop("_place", "_piece", "_task")
 
     def with_next(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Adds, under each given name, the named column of the following row."""

@@ -1,5 +1,7 @@
 """Running values and smoothing give the same rows whether a series fits into a task or is cut into pieces."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -76,6 +78,13 @@ def test_no_window_holds_a_hot_series_whole(spark, closes):
     assert sized.agg(F.max("size")).first()[0] == 520
 
 
+def test_the_pieces_of_a_hot_series_go_to_different_tasks(spark, closes):
+    rows, series = on_spark(spark, closes, task_rows=3_001)
+    following = replace(series, partitions=8).with_next(rows, following="close_price")
+    tasks = following.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().query("symbol == 'HOT'").task
+    assert tasks.nunique() == 8 and tasks.value_counts().max() == 3_001
+
+
 def test_worked_example(spark):
     example = pd.DataFrame({"symbol": "A", "bar_time": range(4), "close_price": [11.0, 13.0, 12.0, 12.0]})
     rows, series = on_spark(spark, example, task_rows=10)
