@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, as clients other than Hadoop's need it."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
