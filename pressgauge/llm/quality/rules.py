@@ -30,7 +30,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.05
 
 
 @dataclass(frozen=True)
@@ -51,17 +51,22 @@ class NgramRatio:
         return _total(F.transform(hashes, at)) / (2.0 * UNITS_PER_NAT * F.greatest(F.size(hashes), F.lit(1)))
 
 
-def fit_ngram_ratio(trusted: DataFrame, corpus: DataFrame, buckets: int = 10_000, prior: float = 2.0) -> NgramRatio:
+def fit_ngram_ratio(trusted: DataFrame, corpus: DataFrame, buckets: int = 2**15, caution: float = 1.5) -> NgramRatio:
     """Counts the n-grams of every ``text`` of both tables. Each task shuffles at most one row per bucket.
 
-    The trusted counts are smoothed with ``prior`` n-grams per bucket, spread as in the corpus. So a small target gives
-    cautious ratios, and an empty one gives zeros.
+    A trusted count is moved by up to ``caution`` standard errors towards what the corpus predicts. So the noise of a
+    small target does not count against good texts outside it, and an empty target gives zeros.
     """
     target, raw = _bucket_counts(trusted, buckets), _bucket_counts(corpus, buckets)
-    weight, target_total, raw_total = prior * buckets, sum(target), sum(raw)
-    raw_shares = ((count + 1) / (raw_total + buckets) for count in raw)
-    ratios = ((count / share + weight) / (target_total + weight) for count, share in zip(target, raw_shares))
-    return NgramRatio(tuple(round(UNITS_PER_NAT * math.log(ratio)) for ratio in ratios))
+    scale = sum(target) / (sum(raw) + buckets)
+
+    def units(count: int, raw_count: int) -> int:
+        expected = (raw_count + 1) * scale
+        error = caution * math.sqrt(expected)
+        smoothed = min(max(expected, count - error), count + error)
+        return round(UNITS_PER_NAT * math.log((smoothed + 1) / (expected + 1)))
+
+    return NgramRatio(tuple(map(units, target, raw)))
 
 
 def judge_documents(documents: DataFrame, ratio: NgramRatio, rules: Rules = Rules()) -> DataFrame:
