@@ -15,12 +15,14 @@ from pressgauge.llm import ragged
 
 # Working arrays are tens of times larger than the text. At this size they stay small and mostly in the CPU's caches.
 SLICE_BYTES = 1 << 20
+# Some arrays have a fixed size per text, so even an empty text counts as this long.
+ROW_BYTES = 512
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches between rows, so that a piece has at most ``max_bytes`` of ``text`` or else a single row."""
     for batch in batches:
-        for first, last in ragged.groups(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
+        for first, last in ragged.groups(pc.binary_length(batch["text"]).to_numpy().clip(ROW_BYTES), max_bytes):
             yield batch.slice(first, last - first)
 
 

@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.llm.corpus import corpus_table, in_fold
+from pressgauge.llm.decontamination.search import find_leaks
+from pressgauge.llm.dedup.line_runs import remove_repeated_runs
+from pressgauge.llm.dedup.near_duplicates import duplicate_classes
+from pressgauge.llm.extraction.main_text import extract_main_text, fit_extractor, training_pages
+from pressgauge.llm.language_model.scoring import fit_language_model, score_documents
+from pressgauge.llm.lookups import lookup_table
 from pressgauge.llm.mixing import allot_copies, cyclic_weights
 from pressgauge.llm.quality.classifier import classify_documents, fit_quality_classifier
 from pressgauge.llm.quality.rules import NgramRatio, fit_ngram_ratio, judge_documents
 from pressgauge.llm.secret_scan import KINDS, find_secrets
 from pressgauge.llm.tokens.dataset import read_token_ids, write_token_ids
 from pressgauge.sources.files import scratch_path
-from pressgauge.sources.sizing import MAX_KEY_LIST_BYTES, broadcast_if_small, spread
+from pressgauge.sources.sizing import spread
 
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 0
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -23,12 +29,40 @@ def pack_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_and_verified(corpus_table(spark, data_dir, "documents"))
 
 
+def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it is ``contaminated``, by which benchmark items, and its greatest ``overlap``."""
+    found = find_leaks(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
+def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability. A seventh of the ids are ``held_out``: the model never sees their texts."""
+    documents, held_out = corpus_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = fit_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.total).cast("long").alias("train_tokens")
+    scored = score_documents(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures and the verdict of every document, with the documents labelled as good for the trusted target."""
     documents = corpus_table(spark, data_dir, "documents")
     return judge_documents(documents, ratio_to_trusted(documents, corpus_table(spark, data_dir, "labels")))
 
 
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    pages = corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_extractor(training_pages(pages)))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good. A third of the ids are ``held_out``: their labels are never read."""
     documents, held_out = corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
@@ -44,6 +78,14 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return allotted.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def dedup_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines, of 50 words or more, that stand earlier in the corpus."""
+    cleaned = remove_repeated_runs(corpus_table(spark, data_dir, "documents"))
+    lines = F.aggregate("removed", F.lit(0), lambda total, run: total + run.end - run.start)
+    counts = F.size("removed").cast("long").alias("n_removed_runs"), lines.cast("long").alias("n_removed_lines")
+    return cleaned.select("doc_id", "text", *counts)
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document, counted by kind and verdict. Sources are the owners, documents the repositories."""
 
@@ -64,9 +106,15 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is a duplicate of the class's first."""
+    classes = duplicate_classes(corpus_table(spark, data_dir, "documents"))
+    return classes.withColumn("is_duplicate", ~F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def ratio_to_trusted(documents: DataFrame, labels: DataFrame) -> NgramRatio:
     """The n-gram ratio between the documents whose ``quality`` label is 1 and all documents."""
-    good = broadcast_if_small(labels.where(F.col("quality") == 1).select("doc_id"), MAX_KEY_LIST_BYTES)
+    good = lookup_table(labels.where(F.col("quality") == 1).select("doc_id"), stored=True)
     return fit_ngram_ratio(spread(documents).join(good, "doc_id", "left_semi"), documents)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.llm.corpus import let, whole_text
+from pressgauge.llm.lookups import lookup_table
 from pressgauge.sources.files import materialize
-from pressgauge.sources.sizing import MAX_KEY_LIST_BYTES, broadcast_if_small, spread
+from pressgauge.sources.sizing import spread
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def find_secrets(
     scanned = materialize(spread(documents).select(numbered, "doc_id", *holders, candidates.alias("candidates")))
     matches = scanned.select("row", "owner", "repository", F.inline("candidates"))
 
-    ownership = broadcast_if_small(materialize(_ownership(matches)), MAX_KEY_LIST_BYTES)
+    ownership = lookup_table(_ownership(matches))
     owners, repositories = F.col("owners"), F.col("repositories")
     copied = (owners >= example.owners) | ((owners > 1) & (repositories >= example.repositories))
     verdict = F.when(copied, "example").when(F.col("plausible"), "live").otherwise("placeholder")
