@@ -3,15 +3,17 @@
 There is no warm-up: a window uses the bars it has. A ratio without a divisor takes the indicator's neutral value,
 a missing high or low is replaced by the close, and a missing volume counts as 0. No value depends on a later bar.
 
-Everything is a window function over one sort, except the two indicators in :mod:`pressgauge.operators.adaptive`.
+Everything is a window function over one sort, except :mod:`pressgauge.operators.parabolic`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.numbers import ratio
-from pressgauge.operators.adaptive import add_adaptive_indicators
-from pressgauge.operators.indicators import HISTORY_ROWS, add_momentum, money_flow, with_returns
+from pressgauge.operators.indicators import money_flow, with_momentum, with_returns
+from pressgauge.operators.parabolic import with_parabolic_stop
 from pressgauge.operators.series import Frame, LastKnown, RunningSum, Series
 from pressgauge.operators.smoothing import Decaying, in_blocks, moving_average, smooth, span_weight
 
@@ -20,6 +22,10 @@ FAMILIES = ("volume_", "volatility_", "trend_", "momentum_", "others_")
 KST_PARTS = ((10, 10, 1), (15, 10, 2), (20, 10, 3), (30, 15, 4))
 # The three parts of the ultimate oscillator: bars, weight.
 ULTIMATE_PARTS = ((7, 4), (14, 2), (28, 1))
+# Kaufman's average moves with the first weight in a straight trend and with the second in pure noise.
+FASTEST_WEIGHT, SLOWEST_WEIGHT = span_weight(2), span_weight(30)
+# No chain of fixed windows reaches further back: the longest is a 52-bar midpoint, shown 26 bars later.
+WINDOW_REACH = 52 + 26
 
 
 def all_indicators(bars: DataFrame, series: Series) -> DataFrame:
@@ -28,6 +34,7 @@ def all_indicators(bars: DataFrame, series: Series) -> DataFrame:
     rows = with_returns(bars, series, previous_volume=LastKnown(volume, end=-1)).select(
         *series.keys,
         *series.order,
+        "bar_no",
         "known_close",
         "previous_close",
         "previous_volume",
@@ -36,8 +43,14 @@ def all_indicators(bars: DataFrame, series: Series) -> DataFrame:
         F.coalesce("bar_return", F.lit(0.0)).alias("bar_return"),
         volume.alias("volume"),
         money_flow().alias("flow"),
+        F.col("known_close").isNotNull().alias("priced"),
     )
-    rows = series.sliding(_add_cumulative(rows, series), _add_windowed, before=HISTORY_ROWS)
+    # Bars before the first close form a series of their own, so they do not reach into any window.
+    priced = series.divided_by("priced").numbered_by("bar_no")
+    rows = _add_cumulative(series.cluster(with_parabolic_stop(rows, priced)), series)
+    rows, priced = in_blocks(rows, priced)
+    rows = _add_averages(_windowed(with_momentum(rows, priced), priced, _add_bar_terms), priced)
+    rows = _windowed(rows, priced, _add_volume, _add_volatility, _add_trend, _add_oscillators)
     names = [name for family in FAMILIES for name in sorted(rows.columns) if name.startswith(family)]
     return rows.selectExpr(
         *series.keys, *series.order, *(f"IF(known_close IS NULL, NULL, {name}) AS {name}" for name in names)
@@ -110,17 +123,15 @@ def _add_cumulative(rows: DataFrame, series: Series) -> DataFrame:
     ).drop("quiet_log", "quiet_zeros", "quiet_flips", "first_close")
 
 
-def _add_windowed(rows: DataFrame, frame: Frame) -> DataFrame:
-    # Bars before the first close form a series of their own, so they do not reach into any window.
-    rows = rows.withColumn("priced", F.col("known_close").isNotNull())
-    given = rows.columns
-    rows, blocks = in_blocks(rows, Frame((*frame.keys, "priced"), frame.order))
-    recent = _Trailing(blocks)
-    rows = add_momentum(rows, blocks)
-    for step in (_add_bar_terms, _add_averages, _add_volume, _add_volatility, _add_trend, _add_oscillators):
-        rows = step(rows, recent)
-    added = [name for name in rows.columns if name.startswith(FAMILIES) and name not in given]
-    return add_adaptive_indicators(rows.select(*given, *added, "efficiency"), Frame(blocks.keys, frame.order))
+def _windowed(rows: DataFrame, series: Series, *steps: Callable[[DataFrame, _Trailing], DataFrame]) -> DataFrame:
+    """Applies steps that together look at most ``WINDOW_REACH`` bars back."""
+
+    def compute(part: DataFrame, frame: Frame) -> DataFrame:
+        for step in steps:
+            part = step(part, _Trailing(frame))
+        return part
+
+    return series.sliding(rows, compute, before=WINDOW_REACH)
 
 
 def _add_bar_terms(rows: DataFrame, recent: _Trailing) -> DataFrame:
@@ -132,6 +143,7 @@ def _add_bar_terms(rows: DataFrame, recent: _Trailing) -> DataFrame:
         {
             "move": close - previous,
             "move_size": F.abs(close - previous),
+            "efficiency": ratio(F.abs(close - recent.ago("known_close", 10)), recent.sum(F.abs(close - previous), 10)),
             "force": (close - previous) * F.col("volume"),
             "typical": (high + low + close) / 3,
             "median": (high + low) / 2,
@@ -148,18 +160,23 @@ def _add_bar_terms(rows: DataFrame, recent: _Trailing) -> DataFrame:
     )
 
 
-def _add_averages(rows: DataFrame, recent: _Trailing) -> DataFrame:
+def _add_averages(rows: DataFrame, series: Series) -> DataFrame:
     """All exponential averages, in three passes because some of them smooth others."""
 
     def span(column: str, bars: int) -> Decaying:
-        return moving_average(recent.frame, column, span_weight(bars))
+        return moving_average(column, span_weight(bars))
 
     def wilder(column: str, bars: int) -> Decaying:
-        return moving_average(recent.frame, column, 1 / bars)
+        return moving_average(column, 1 / bars)
+
+    def with_position(rows: DataFrame, name: str, column: str) -> DataFrame:
+        return _windowed(rows, series, lambda part, recent: part.withColumn(name, 100 * recent.position(column, 10)))
 
+    adaptive_weight = (SLOWEST_WEIGHT + F.col("efficiency") * (FASTEST_WEIGHT - SLOWEST_WEIGHT)) ** 2
     rows = smooth(
         rows,
-        recent.frame,
+        series,
+        momentum_kama=moving_average("known_close", adaptive_weight),
         volume_fi=span("force", 13),
         volatility_atr=wilder("true_range", 10),
         trend_macd_signal=span("trend_macd", 9),
@@ -185,8 +202,8 @@ def _add_averages(rows: DataFrame, recent: _Trailing) -> DataFrame:
         }
     )
     rows = smooth(
-        rows.withColumn("macd_position", 100 * recent.position("slow_macd", 10)),
-        recent.frame,
+        with_position(rows, "macd_position", "slow_macd"),
+        series,
         trend_adx=wilder("directional", 14),
         momentum_pvo_signal=span("momentum_pvo", 9),
         close_15_twice=span("close_15", 15),
@@ -198,8 +215,8 @@ def _add_averages(rows: DataFrame, recent: _Trailing) -> DataFrame:
     # In a steady trend the cycle saturates, and unrounded noise would then decide its position.
     rows = rows.withColumn("macd_cycle", F.round("macd_cycle", 6))
     return smooth(
-        rows.withColumn("cycle_position", 100 * recent.position("macd_cycle", 10)),
-        recent.frame,
+        with_position(rows, "cycle_position", "macd_cycle"),
+        series,
         trend_stc=span("cycle_position", 3),
         close_15_thrice=span("close_15_twice", 15),
     )
@@ -322,7 +339,6 @@ def _add_oscillators(rows: DataFrame, recent: _Trailing) -> DataFrame:
             "momentum_roc": 100 * recent.growth("known_close", 12),
             "momentum_ppo_hist": F.col("momentum_ppo") - F.col("momentum_ppo_signal"),
             "momentum_pvo_hist": F.col("momentum_pvo") - F.col("momentum_pvo_signal"),
-            "efficiency": ratio(F.abs(close - recent.ago("known_close", 10)), recent.sum("move_size", 10)),
         }
     )
     return rows.withColumns(

@@ -1,20 +1,16 @@
 """Returns and the three indicators that the direction models use: ADI, RSI and MACD."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.numbers import ratio
 from pressgauge.operators.series import Frame, LastKnown, RunningSum, Series, row_number
-from pressgauge.operators.smoothing import Decaying, memory_rows, moving_average, smooth, span_weight
+from pressgauge.operators.smoothing import Decaying, moving_average, smooth, span_weight
 
 RSI_WEIGHT = 1 / 14
 FAST_WEIGHT, SLOW_WEIGHT = span_weight(12), span_weight(26)
 # The running averages behind RSI and MACD.
 AVERAGES = ("avg_gain", "avg_loss", "ema_fast", "ema_slow")
-# No bar further back than this can influence those averages.
-HISTORY_ROWS = memory_rows(RSI_WEIGHT)
 
 
 def with_returns(bars: DataFrame, series: Series, **running: RunningSum) -> DataFrame:
@@ -42,32 +38,29 @@ def accumulation_index() -> RunningSum:
 
 
 def with_momentum(bars: DataFrame, series: Series, resume_from: str | None = None) -> DataFrame:
-    """Adds ``momentum_rsi``, ``trend_macd`` and the four averages behind them to the rows of :func:`with_returns`."""
-    compute = partial(add_momentum, resume_from=resume_from)
-    return series.numbered_by("bar_no").sliding(bars, compute, before=HISTORY_ROWS)
-
-
-def add_momentum(bars: DataFrame, frame: Frame, resume_from: str | None = None) -> DataFrame:
-    """:func:`with_momentum` within one frame.
+    """Adds ``momentum_rsi``, ``trend_macd`` and the four averages behind them to the rows of :func:`with_returns`.
 
     ``resume_from`` names a struct column that may be set on a series' first bar; the averages continue from it.
     """
     close = F.col("known_close")
-    rise, zero_once_known = close - frame.lag(close), F.when(close.isNotNull(), 0.0)
     start = {name: F.col(f"{resume_from}.{name}") if resume_from else F.lit(None) for name in AVERAGES}
 
-    def average_of_positive(move: Column, first: Column) -> Decaying:
-        return Decaying(F.when(move > 0, RSI_WEIGHT * move).otherwise(first), RSI_WEIGHT, zero_once_known)
+    def average_of_moves(direction: int, first: Column) -> Decaying:
+        def term(frame: Frame) -> Column:
+            move = direction * (close - frame.lag(close))
+            return F.when(move > 0, RSI_WEIGHT * move).otherwise(first)
+
+        return Decaying(term, RSI_WEIGHT, offset=F.when(close.isNotNull(), 0.0))
 
     averages = {
-        "avg_gain": average_of_positive(rise, start["avg_gain"]),
-        "avg_loss": average_of_positive(-rise, start["avg_loss"]),
-        "ema_fast": moving_average(frame, "known_close", FAST_WEIGHT, start["ema_fast"]),
-        "ema_slow": moving_average(frame, "known_close", SLOW_WEIGHT, start["ema_slow"]),
+        "avg_gain": average_of_moves(1, start["avg_gain"]),
+        "avg_loss": average_of_moves(-1, start["avg_loss"]),
+        "ema_fast": moving_average("known_close", FAST_WEIGHT, start["ema_fast"]),
+        "ema_slow": moving_average("known_close", SLOW_WEIGHT, start["ema_slow"]),
     }
     gain, loss = F.col("avg_gain"), F.col("avg_loss")
     indicators = {
         "momentum_rsi": F.when(loss == 0, 100.0).otherwise(100 - 100 / (1 + gain / loss)),
         "trend_macd": F.col("ema_fast") - F.col("ema_slow"),
     }
-    return smooth(bars, frame, **averages).withColumns(indicators)
+    return smooth(bars, series.numbered_by(series.place or "bar_no"), **averages).withColumns(indicators)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pressgauge.columns import BAR, COUNTRY_HOUR, INDICATORS, NEWS_MEASURES, PAIR, PAIR_BAR, QUOTE
 from pressgauge.functions.times import floor_hour
 from pressgauge.operators.bars import current_bars
-from pressgauge.operators.indicators import HISTORY_ROWS, accumulation_index, add_momentum, with_returns
+from pressgauge.operators.indicators import accumulation_index, with_momentum, with_returns
 from pressgauge.operators.series import TASK_ROWS, Series, row_number, series_length
 from pressgauge.sources.sizing import MAX_KEY_LIST_BYTES, broadcast_if_small
 
@@ -64,7 +64,7 @@ def labelled(matched: DataFrame) -> DataFrame:
 def with_indicators(hours: DataFrame, series: Series) -> DataFrame:
     """Adds ``row_no`` and the three indicators over each pair's labelled hours; nulls for a pair with one row."""
     summed = series.accumulate(hours, row_no=row_number(), volume_adi=accumulation_index(), _rows=series_length())
-    rows = series.numbered_by("row_no").sliding(summed, add_momentum, before=HISTORY_ROWS)
+    rows = with_momentum(summed, series.numbered_by("row_no"))
     indicators = (F.when(F.col("_rows") > 1, F.col(name)).alias(name) for name in INDICATORS)
     return rows.select(*hours.columns, "row_no", *indicators)
 

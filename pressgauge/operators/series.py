@@ -137,6 +137,9 @@ class Series:
     def ordered_by(self, *order: str) -> "Series":
         return replace(self, order=order, place=None)
 
+    def divided_by(self, key: str) -> "Series":
+        return replace(self, keys=(*self.keys, key))
+
     def numbered_by(self, place: str) -> "Series":
         return replace(self, place=place)
 

@@ -3,16 +3,22 @@
 Smoothing is a recurrence, ``y[t] = decay * y[t-1] + term[t]``, which SQL cannot state directly. Its solution is a
 running sum of ``term / decay**t``, times ``decay**t``. Because those powers would overflow on a long series, the
 sum restarts in blocks, and each block adds what the earlier ones left behind.
+
+A block needs only one number from all its predecessors, so the blocks of a long series run in parallel. The arithmetic
+is the same either way, and so is every bit of the result.
 """
 
-import math
-import sys
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from pressgauge.operators.series import Frame
+from pressgauge.operators.series import Frame, Series
+from pressgauge.sources.files import materialize
+from pressgauge.sources.sizing import broadcast_if_small
 
 # With weights up to MAX_WEIGHT, the powers within a block of this length stay between 1e-155 and 1e155.
 BLOCK_ROWS = 1024
@@ -24,27 +30,43 @@ BLOCK_ORDER = ("_block", "_step")
 class Decaying:
     """``offset`` plus the sum of every ``term`` so far, each of which loses the share ``weight`` per row.
 
-    ``term`` may use windows of the frame. A null term adds nothing, and a null offset gives null.
+    ``term`` may look one row back in its frame, and ``weight`` may differ from row to row. A null term adds nothing,
+    and a null offset gives null.
     """
 
-    term: Column
-    weight: float
+    term: Callable[[Frame], Column]
+    weight: float | Column
     offset: Column
 
     def __post_init__(self) -> None:
-        if not 0 < self.weight <= MAX_WEIGHT:
+        if not isinstance(self.weight, Column) and not 0 < self.weight <= MAX_WEIGHT:
             raise ValueError(f"The weight must be above 0 and at most {MAX_WEIGHT}, not {self.weight}")
 
+    def kept(self, block_so_far: WindowSpec) -> Column:
+        """The share that is left of whatever the block began with."""
+        if isinstance(self.weight, Column):
+            return F.product(1 - self.weight).over(block_so_far)
+        return F.expr(f"pow({1 - self.weight!r}D, _step + 1)")
+
+    @property
+    def lift(self) -> float:
+        """A factor that centres the range of ``kept`` on 1."""
+        return (1 - (MAX_WEIGHT if isinstance(self.weight, Column) else self.weight)) ** -(BLOCK_ROWS // 2)
 
-def moving_average(frame: Frame, column: str, weight: float, start: Column | None = None) -> Decaying:
+
+def moving_average(column: str, weight: float | Column, start: Column | None = None) -> Decaying:
     """The exponential average of a column that is null only before its first value.
 
     It begins at that value, or at ``start`` where that is not null. It is stated as the value plus the decaying
     sum of its past moves, which keeps a constant series exactly constant.
     """
     value = F.col(column)
-    lag_behind = (1 - weight) * (frame.lag(value) - value)
-    return Decaying(lag_behind if start is None else F.coalesce(lag_behind, start - value), weight, offset=value)
+
+    def lag_behind(frame: Frame) -> Column:
+        gap = (1 - weight) * (frame.lag(value) - value)
+        return gap if start is None else F.coalesce(gap, start - value)
+
+    return Decaying(lag_behind, weight, offset=value)
 
 
 def span_weight(rows: int) -> float:
@@ -52,38 +74,59 @@ def span_weight(rows: int) -> float:
     return 2 / (rows + 1)
 
 
-def memory_rows(weight: float) -> int:
-    """After how many rows a value's influence is too small for a double to hold."""
-    return math.ceil(math.log(sys.float_info.min) / math.log(1 - weight))
+def in_blocks(rows: DataFrame, series: Series) -> tuple[DataFrame, Series]:
+    """Orders a numbered series by block and step. All its windows then share one sort with :func:`smooth`."""
+    place = F.col(series.place) - 1
+    blocked = rows.withColumns({"_block": F.floor(place / BLOCK_ROWS), "_step": place % BLOCK_ROWS})
+    return blocked, replace(series, order=BLOCK_ORDER)
 
 
-def in_blocks(rows: DataFrame, frame: Frame, **also: Column) -> tuple[DataFrame, Frame]:
-    """Numbers the rows by block and step. All windows of the returned frame share one sort with :func:`smooth`."""
-    place = F.col("_step")
-    numbered = rows.withColumns({"_step": F.row_number().over(frame.window) - 1, **also})
-    blocked = numbered.withColumns({"_block": F.floor(place / BLOCK_ROWS), "_step": place % BLOCK_ROWS})
-    return blocked, Frame(frame.keys, BLOCK_ORDER)
+def smooth(rows: DataFrame, series: Series, **columns: Decaying) -> DataFrame:
+    """Adds the decaying sums of a numbered series under the given names."""
+    given = [name for name in rows.columns if name not in columns]
 
+    def add_terms(part: DataFrame, frame: Frame) -> DataFrame:
+        return part.withColumns({f"_{name}": F.coalesce(of.term(frame), F.lit(0.0)) for name, of in columns.items()})
 
-def smooth(rows: DataFrame, frame: Frame, **columns: Decaying) -> DataFrame:
-    """Adds the decaying sums under the given names."""
-    kept = [name for name in rows.columns if name not in columns]
-    terms = {f"_{name}": F.coalesce(column.term, F.lit(0.0)) for name, column in columns.items()}
-    rows, frame = (rows.withColumns(terms), frame) if frame.order == BLOCK_ORDER else in_blocks(rows, frame, **terms)
-    in_block = Frame((*frame.keys, "_block"), ("_step",)).up_to()
+    rows = series.sliding(rows, add_terms, before=1)
+    if series.order != BLOCK_ORDER:
+        rows, series = in_blocks(rows, series)
+    so_far = Frame((*series.keys, "_block"), ("_step",)).up_to()
 
     own_sums, results = {}, []
-    for name, column in columns.items():
-        own, decay = f"_{name}", 1 - column.weight
-        scale = f"pow({decay!r}D, _step - {BLOCK_ROWS // 2})"
-        own_sums[own] = F.expr(scale) * F.expr(f"sum({own} / {scale})").over(in_block)
-        inherited = f"pow({decay!r}D, _step + 1) * {_left_behind(f'_block_ends.{own}', decay**BLOCK_ROWS)}"
-        results.append((column.offset + F.expr(f"{own} + IF(_block = 0, 0, {inherited})")).alias(name))
-
-    block_end = F.when(F.col("_step") == BLOCK_ROWS - 1, F.struct(*own_sums))
-    summed = rows.withColumns(own_sums).withColumn("_block_ends", F.collect_list(block_end).over(frame.up_to(-1)))
-    return summed.select(*kept, *results)
-
-
-def _left_behind(block_ends: str, block_decay: float) -> str:
-    return f"aggregate({block_ends}, 0D, (so_far, block_end) -> so_far * {block_decay!r}D + block_end)"
+    for place, (name, column) in enumerate(columns.items()):
+        scale = f"(_kept_{name} * {column.lift!r}D)"
+        own_sums[f"_{name}"] = F.expr(scale) * F.expr(f"sum(_{name} / {scale})").over(so_far)
+        results.append((column.offset + F.expr(f"_{name} + _kept_{name} * nvl(_carried[{place}], 0)")).alias(name))
+    kept = {f"_kept_{name}": column.kept(so_far) for name, column in columns.items()}
+    summary = F.struct(F.array(*own_sums).alias("own"), F.array(*kept).alias("kept"))
+    summed = rows.withColumns(kept).withColumns(own_sums)
+    summed = summed.withColumn("_end", F.when(F.col("_step") == BLOCK_ROWS - 1, summary))
+    carry = _carry_between_tasks if series.in_pieces else _carry_within_task
+    return carry(summed, series).select(*given, *results)
+
+
+def _carry_within_task(summed: DataFrame, series: Series) -> DataFrame:
+    """Adds ``_carried``, the sums at the end of the previous block, or null if there is none."""
+    ends = F.collect_list("_end").over(Frame(series.keys, series.order).up_to(-1))
+    carried = """aggregate(
+        _ends, CAST(NULL AS array<double>), (sums, e) -> transform(e.own, (own, i) -> own + e.kept[i] * nvl(sums[i], 0))
+    )"""
+    return summed.withColumn("_ends", ends).withColumn("_carried", F.expr(carried))
+
+
+def _carry_between_tasks(summed: DataFrame, series: Series) -> DataFrame:
+    """The same for series in pieces. Only one row per block is brought together."""
+    keys, summed = list(series.keys), materialize(summed)
+
+    def fold(group: pa.Table) -> pa.Table:
+        blocks = group.sort_by("_block")
+        sums, kept = (np.stack(blocks[name].to_numpy()) for name in ("_carried", "kept"))
+        for block in range(1, len(sums)):
+            sums[block] += kept[block] * sums[block - 1]
+        return blocks.select([*keys, "_block"]).append_column("_carried", pa.array(list(sums)))
+
+    ends = summed.where("_end IS NOT NULL")
+    ends = ends.selectExpr(*keys, "_block + 1 AS _block", "_end.own AS _carried", "_end.kept AS kept")
+    carried = materialize(ends.groupBy(*keys).applyInArrow(fold, ends.drop("kept").schema))
+    return summed.join(broadcast_if_small(carried), [*keys, "_block"], "left")

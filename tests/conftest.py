@@ -16,6 +16,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # The tests run very many short stages, which a quick compiler and a small, reused heap serve best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")
@@ -23,13 +26,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_dir(data_root) -> Path:
+    return data_root / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root) -> Path:
+    return data_root / "sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -5,107 +5,60 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from pressgauge.operators.adaptive import adaptive_average, parabolic_stops
 from pressgauge.operators.indicator_set import all_indicators
+from pressgauge.operators.parabolic import parabolic_stops
 from pressgauge.operators.series import Series
 from pressgauge.plans.prices.indicators import all_technical_indicators
 from pressgauge.plans.statements import statement
+from tests import textbook
 from tests.compare import assert_same_rows, run_sql
 
-# By this bar, how an average was started no longer matters.
-SETTLED = 1000
+BARS, HALT, REOPENING = 30_000, 8_000, 23_000
 
 
 @pytest.fixture(scope="module")
 def bars() -> pd.DataFrame:
-    random, count = np.random.default_rng(0), 21_000
-    close = 100 * np.exp(random.normal(size=count).cumsum() / 200)
-    above, below = random.random((2, count))
+    """A symbol whose trading is halted for half of its history."""
+    random = np.random.default_rng(0)
+    trading = (np.arange(BARS) < HALT) | (np.arange(BARS) >= REOPENING)
+    close = 100 * np.exp((trading * random.normal(size=BARS)).cumsum() / 200)
+    above, below = trading * random.random((2, BARS))
     quote = {"high_price": close + above, "low_price": close - below, "close_price": close}
-    return pd.DataFrame({"symbol": "A", "bar_time": range(count), **quote, "volume": random.integers(1, 10**6, count)})
-
-
-def textbook(bars: pd.DataFrame) -> dict[str, pd.Series]:
-    high, low, close, volume = bars.high_price, bars.low_price, bars.close_price, bars.volume
-
-    def ema(values, span):
-        return values.ewm(span=span, adjust=False).mean()
-
-    def wilder(values, count):
-        return values.ewm(alpha=1 / count, adjust=False).mean()
-
-    def total(values, count):
-        return values.rolling(count).sum()
-
-    def position(values, count):
-        return (values - values.rolling(count).min()) / (values.rolling(count).max() - values.rolling(count).min())
-
-    def midpoint(count):
-        return (high.rolling(count).max() + low.rolling(count).min()) / 2
-
-    typical, move, floor = (high + low + close) / 3, close.diff(), np.minimum(low, close.shift())
-    true_range, turnover = np.maximum(high, close.shift()) - floor, typical * volume
-    up, down = high.diff(), -low.diff()
-    plus, minus = wilder(up.where((up > down) & (up > 0), 0), 14), wilder(down.where((down > up) & (down > 0), 0), 14)
-    macd, rsi = ema(close, 12) - ema(close, 26), 100 * wilder(move.clip(lower=0), 14) / wilder(move.abs(), 14)
-    kst_parts = [(1, 10, 10), (2, 15, 10), (3, 20, 10), (4, 30, 15)]
-    kst = 100 * sum(weight * close.pct_change(back).rolling(over).mean() for weight, back, over in kst_parts)
-    mean_distance = typical.rolling(20).apply(lambda values: np.abs(values - values.mean()).mean(), raw=True)
-    stochastic = 100 * (close - low.rolling(14).min()) / (high.rolling(14).max() - low.rolling(14).min())
-    volume_oscillator = 100 * (ema(volume, 12) / ema(volume, 26) - 1)
-    cycle = ema(100 * position(ema(close, 23) - ema(close, 50), 10), 3).round(6)
-    newest_high, newest_low = (values.rolling(26).apply(np.argmax, raw=True) for values in (high, -low))
-    return {
-        "volume_obv": volume.where(~(move < 0), -volume).cumsum(),
-        "volume_cmf": total(volume * (2 * close - low - high) / (high - low), 20) / total(volume, 20),
-        "volume_fi": ema(move * volume, 13),
-        "volume_sma_em": (1e8 * (up - down) * (high - low) / (2 * volume)).rolling(14).mean(),
-        "volume_vpt": (volume * close.pct_change()).cumsum(),
-        "volume_vwap": total(turnover, 14) / total(volume, 14),
-        "volume_mfi": 100 * total(turnover * (typical.diff() > 0), 14) / total(turnover, 14),
-        "volume_nvi": 1000 * (1 + close.pct_change().where(volume.diff() < 0, 0)).cumprod(),
-        "volatility_bbh": close.rolling(20).mean() + 2 * close.rolling(20).std(ddof=0),
-        "volatility_kcl": ((4 * low - 2 * high + close) / 3).rolling(10).mean(),
-        "volatility_kchi": close > ((4 * high - 2 * low + close) / 3).rolling(10).mean(),
-        "volatility_dch": high.rolling(20).max(),
-        "volatility_atr": wilder(true_range, 10),
-        "volatility_ui": 100 * np.sqrt(((close / close.rolling(14).max() - 1) ** 2).rolling(14).mean()),
-        "trend_macd_diff": macd - ema(macd, 9),
-        "trend_vortex_ind_pos": total((high - low.shift()).abs(), 14) / total(true_range, 14),
-        "trend_trix": 100 * ema(ema(ema(close, 15), 15), 15).pct_change(),
-        "trend_mass_index": total(ema(high - low, 9) / ema(ema(high - low, 9), 9), 25),
-        "trend_dpo": close.shift(11) - close.rolling(20).mean(),
-        "trend_kst_diff": kst - kst.rolling(9).mean(),
-        "trend_visual_ichimoku_a": ((midpoint(9) + midpoint(26)) / 2).shift(26),
-        "trend_ichimoku_b": midpoint(52),
-        "trend_stc": ema(100 * position(cycle, 10).fillna(0), 3),
-        "trend_adx": wilder(100 * (plus - minus).abs() / (plus + minus), 14),
-        "trend_adx_neg": 100 * minus / wilder(true_range, 14),
-        "trend_cci": (typical - typical.rolling(20).mean()) / (0.015 * mean_distance),
-        "trend_aroon_ind": 4 * (newest_high - newest_low),
-        "momentum_stoch_rsi_d": position(rsi, 14).rolling(3).mean().rolling(3).mean(),
-        "momentum_tsi": 100 * ema(ema(move, 25), 13) / ema(ema(move.abs(), 25), 13),
-        "momentum_uo": 100 / 7 * sum(28 / n * total(close - floor, n) / total(true_range, n) for n in (7, 14, 28)),
-        "momentum_stoch_signal": stochastic.rolling(3).mean(),
-        "momentum_wr": stochastic - 100,
-        "momentum_ao": ((high + low).rolling(5).mean() - (high + low).rolling(34).mean()) / 2,
-        "momentum_roc": 100 * close.pct_change(12),
-        "momentum_ppo_signal": ema(100 * macd / ema(close, 26), 9),
-        "momentum_pvo_hist": volume_oscillator - ema(volume_oscillator, 9),
-        "momentum_kama": pd.Series(adaptive_average(close, (close.diff(10).abs() / total(move.abs(), 10)).fillna(0))),
-        "trend_psar_up": pd.Series(stop if rising else np.nan for stop, rising in parabolic_stops(high, low)),
-        "others_dlr": 100 * np.log(close).diff(),
-        "others_cr": 100 * (close / close[0] - 1),
-    }
-
-
-def test_indicators_follow_their_formulas_across_pieces(spark, bars):
+    volume = trading * random.integers(1, 10**6, BARS)
+    return pd.DataFrame({"symbol": "A", "bar_time": range(BARS), **quote, "volume": volume})
+
+
+def computed(spark, bars: pd.DataFrame, task_rows: int) -> pd.DataFrame:
     rows = spark.createDataFrame(pa.table(bars))
-    found = all_indicators(rows, Series.measure(rows, ["symbol"], ["bar_time"], task_rows=1000))
-    found = found.toArrow().to_pandas().sort_values("bar_time", ignore_index=True)
-    assert found.shape == (len(bars), 2 + 86)
-    for name, expected in textbook(bars).items():
-        np.testing.assert_allclose(found[name][SETTLED:], expected[SETTLED:], rtol=1e-7, atol=1e-6, err_msg=name)
+    found = all_indicators(rows, Series.measure(rows, ["symbol"], ["bar_time"], task_rows))
+    return found.toArrow().to_pandas().set_index("bar_time").sort_index().drop(columns="symbol")
+
+
+@pytest.fixture(scope="module")
+def in_pieces(spark, bars) -> pd.DataFrame:
+    return computed(spark, bars, task_rows=3_500)
+
+
+def test_all_indicators_follow_their_formulas_from_the_first_bar(bars, in_pieces):
+    expected = textbook.all_indicators(bars[:HALT])
+    assert sorted(expected) == sorted(in_pieces) and len(expected) == 86
+    for name, values in expected.items():
+        np.testing.assert_allclose(in_pieces[name][:HALT], values, rtol=1e-7, atol=1e-6, err_msg=name)
+
+
+def test_a_long_halt_gives_the_same_values_whole_and_in_pieces(spark, bars, in_pieces):
+    for name, values in computed(spark, bars, task_rows=BARS).items():
+        np.testing.assert_allclose(in_pieces[name], values, rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def test_recursive_indicators_carry_their_whole_past_through_a_halt(bars, in_pieces):
+    stop, rising = textbook.stop_and_reverse(bars.high_price, bars.low_price)
+    np.testing.assert_allclose(in_pieces.trend_psar_up, stop.where(rising))
+    np.testing.assert_allclose(in_pieces.momentum_kama, textbook.kaufman(bars.close_price))
+    # Beyond 9,700 bars without a move, a double can no longer hold the averages of the plain recurrence.
+    representable = np.r_[: HALT + 9_700, REOPENING:BARS]
+    expected = textbook.relative_strength(bars.close_price)
+    np.testing.assert_allclose(in_pieces.momentum_rsi[representable], expected[representable], atol=1e-6)
 
 
 def test_dirty_bars_give_finite_values_and_the_same_three_features(spark, awkward_dir):
@@ -121,10 +74,5 @@ def test_dirty_bars_give_finite_values_and_the_same_three_features(spark, awkwar
 
 
 def test_the_stop_trails_a_rise_and_jumps_to_the_peak_when_it_is_hit():
-    stops = list(parabolic_stops(highs=[11, 12, 13, 14, 11], lows=[10, 11, 12, 13, 9]))
-    assert stops == [(10, True), (10, True), (10, True), (pytest.approx(10.18), True), (14, False)]
-
-
-def test_the_adaptive_average_is_fast_in_a_trend_and_slow_in_noise():
-    assert list(adaptive_average([0, 9], [0, 1])) == pytest.approx([0, 4])
-    assert list(adaptive_average([0, 961], [0, 0])) == pytest.approx([0, 4])
+    stops = [stop[:2] for stop in parabolic_stops(highs=[11, 12, 13, 14, 11], lows=[10, 11, 12, 13, 9])]
+    assert stops == [(10, 1), (10, 1), (10, 1), (pytest.approx(10.18), 1), (14, -1)]
