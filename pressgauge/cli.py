@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--reuse-forecast-table", action="store_true", help="train or score on the table in the store as it is")
     add("--format", dest="file_format", help="the format of the input tables (default: parquet)")
     add("--location", action="append", type=_assignment, metavar="TABLE=PATH", help="an input table stored elsewhere")
+    add("--reload-day", action="append", type=date.fromisoformat, metavar="DAY", help="an ingestion day to land again")
     add("--live", action="store_true", help="the sources of a streaming job are folders that keep receiving files")
     add("--master", help="the Spark master, if spark-submit does not set it")
     return parser
@@ -93,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 def _settings(options: argparse.Namespace) -> Settings:
     given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
     given.update(pairs=options.pair and tuple(options.pair), locations=dict(options.location or ()))
+    given.update(reload_days=tuple(options.reload_day or ()))
     return Settings(**{name: value for name, value in given.items() if value is not None})
 
 

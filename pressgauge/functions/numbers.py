@@ -40,11 +40,16 @@ def total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def multiset_hash(*columns: str) -> Column:
+def multiset_hash(*columns: Column | str) -> Column:
     """Aggregate: a hash that ignores the order of the rows but not their repeats."""
     return F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
 
 
+def content_hash(*columns: str) -> Column:
+    """Aggregate: :func:`multiset_hash` that also notices a value moving to a column that was null."""
+    return multiset_hash(*columns, *(F.col(name).isNull() for name in columns))
+
+
 def correlation(x: Column, y: Column, min_rows: int = 2) -> Column:
     """Aggregate: Pearson's correlation over rows with both values; null with too few rows or a constant side."""
     rows, x_squares, y_squares = F.regr_count(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)

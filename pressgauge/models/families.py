@@ -52,8 +52,9 @@ def train_model(
     table: Table,
     settings: ModelSettings = ModelSettings(),
     features: Sequence[str] = FEATURES,
+    **notes: object,
 ) -> DirectionModel:
-    """Fits a model, stores it with its feature order, and returns it as read back from the table."""
+    """Fits a model, stores it with its feature order and ``notes``, and returns it as read back from the table."""
     check_family(family)
     if family == "boosted":
         fitted = fit_boosted(rows, features, label, settings.boosted, settings.seed)
@@ -63,7 +64,7 @@ def train_model(
         fitted = fit_network(rows, features, label, settings.network, settings.seed).to_table(table.spark)
     else:
         fitted = fit_logistic(rows, [features], label)[0].to_table(table.spark)
-    save_model(table, family, fitted, features)
+    save_model(table, family, fitted, features, **notes)
     return load_model(table)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is cut into slices of about this size.
 SLICE_ROWS = 20_000
+# The same where both sides are sliced, so that a task makes the square of this many rows.
+TILE_ROWS = 2_000
 MAX_SLICES = 10_000
 # Only this many keys are sliced, which bounds the broadcast. Any other key holds less than a ten-thousandth of all
 # rows and is joined in the ordinary way.
@@ -49,12 +51,13 @@ def hot_keys_of_counts(counts: DataFrame, keys: Sequence[str], slice_rows: int =
     return _heaviest(counts.select(_key_hash(keys), "count"), slice_rows)
 
 
-def into_one_slice(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Adds ``_slice``: 0 for ordinary keys, and for a hot key the slice that the row's input partition picks.
+def into_one_slice(rows: DataFrame, keys: Sequence[str], hot: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+    """Adds ``_slice``: 0 for ordinary keys, and for a hot key the one that the row's ``identity`` and partition pick.
 
-    That also spreads rows that are exact copies of each other, and a repeated task picks the same slice again.
+    The identity spreads the rows of one input partition, and the partition spreads rows that are exact copies of each
+    other. A repeated task picks the same slices again.
     """
-    picked = F.pmod(F.spark_partition_id(), F.col("_slices"))
+    picked = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *identity).cast("long"), F.col("_slices")).cast("int")
     return _with_slices(rows, keys, hot).withColumn("_slice", picked).drop("_slices")
 
 
@@ -64,20 +67,40 @@ def into_every_slice(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> Da
 
 
 def join_sliced(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["inner", "left"], slice_rows: int = SLICE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"],
+    slice_rows: int = SLICE_ROWS,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
-    """A join whose right side, a stored table, may have hot keys.
+    """A join whose right side, a stored table, may have hot keys. ``identity`` tells its rows apart.
 
     Spark splits a skewed key only by the bytes that go in, not by the rows that come out, and never on the right
     side of a left join.
     """
     hot = hot_keys(right, keys, slice_rows)
-    right_slices = into_one_slice(right, keys, hot).withColumn("_matched", F.lit(True))
+    right_slices = into_one_slice(right, keys, hot, identity).withColumn("_matched", F.lit(True))
     joined = into_every_slice(left, keys, hot).join(right_slices, [*keys, "_slice"], how)
     # A hot key always has matches, so a slice of it without any is not an unmatched row.
     return joined.where(F.col("_matched") | (F.col("_slices") == 1)).drop("_slice", "_slices", "_matched")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join of two stored tables in which a key may be hot on either side, or on both.
+
+    Each side of a key is cut into slices of ``tile_rows``, and every two slices meet under a key of their own.
+    """
+    left_hot, right_hot = hot_keys(left, keys, tile_rows), hot_keys(right, keys, tile_rows)
+
+    def tiled(rows: DataFrame, own_hot: DataFrame, other_hot: DataFrame, own: str, other: str) -> DataFrame:
+        sliced = into_one_slice(rows, keys, own_hot, rows.columns).withColumnRenamed("_slice", own)
+        return into_every_slice(sliced, keys, other_hot).withColumnRenamed("_slice", other).drop("_slices")
+
+    tiles = tiled(left, left_hot, right_hot, "_row", "_column"), tiled(right, right_hot, left_hot, "_column", "_row")
+    return DataFrame.join(*tiles, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).alias("_key_hash")
 

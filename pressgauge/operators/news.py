@@ -45,7 +45,7 @@ class Lookback:
     """The news from ``hours`` before ``as_of`` onwards. ``ingested_by`` hides rows that arrived after that time."""
 
     as_of: datetime
-    hours: int
+    hours: float
     ingested_by: datetime | None = None
 
     @property
@@ -142,15 +142,16 @@ def summarize(extract: DataFrame) -> DataFrame:
 
 
 def merge_latest_events(table: KeyedTable, country_events: DataFrame, **notes: object) -> None:
-    """Upserts the events that are later than their article's stored one, counting writes in ``times_written``."""
+    """Upserts the events that follow or correct their article's stored one, counting writes in ``times_written``."""
     candidates = latest_per_article(country_events)
     if not table.exists():
         table.upsert(candidates.withColumn("times_written", F.lit(1)), **notes)
         return
     stored = F.col("stored")
-    is_later = F.struct(*EVENT_ORDER) > F.struct(*(stored[name].alias(name) for name in EVENT_ORDER))
+    not_earlier = F.struct(*EVENT_ORDER) >= F.struct(*(stored[name].alias(name) for name in EVENT_ORDER))
+    differs = F.struct(*candidates.columns) != stored.dropFields("times_written")
     times_written = F.coalesce(stored["times_written"], F.lit(0)) + 1
-    changed = table.with_stored(materialize(candidates)).where(stored.isNull() | is_later)
+    changed = table.with_stored(materialize(candidates)).where(stored.isNull() | (not_earlier & differs))
     table.upsert(changed.withColumn("times_written", times_written).drop("stored"), **notes)
 
 

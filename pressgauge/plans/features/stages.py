@@ -9,6 +9,7 @@ from pressgauge.operators.metrics import with_prediction
 from pressgauge.operators.scaling import apply_scaler, fit_scaler
 from pressgauge.operators.series import Series
 from pressgauge.operators.splits import IS_TRAIN, split_by_time, with_outcome
+from pressgauge.plans.features.basis import FORECAST_SCALER, period_notes
 from pressgauge.plans.news.stages import hourly_news
 from pressgauge.plans.run import Run
 from pressgauge.sources.files import materialize
@@ -41,8 +42,8 @@ def feature_rows(run: Run, *extra: str) -> DataFrame:
 
 
 def stored_scaler(run: Run, name: str, rows: DataFrame) -> DataFrame:
-    """Fits each pair's scaler to ``rows`` and stores it with the feature order, for later scoring."""
-    return run.write(name, fit_scaler(rows), features=list(FEATURES))
+    """Fits each pair's scaler to ``rows`` and stores it with the feature order and its period, for later scoring."""
+    return run.write(name, fit_scaler(rows), features=list(FEATURES), **period_notes(run.settings))
 
 
 def outcome_rows(run: Run) -> DataFrame:
@@ -60,8 +61,8 @@ def forecast_table(run: Run) -> DataFrame:
     if run.settings.reuse_forecast_table:
         return run.table("forecast_table").read()
     rows = materialize(forecast_rows(run))
-    scaled = _scaled(rows, stored_scaler(run, "forecast_scaler", rows.where(IS_TRAIN)))
-    return run.write("forecast_table", scaled, features=list(FEATURES), cut_time=run.settings.cut_time.isoformat())
+    scaled = _scaled(rows, stored_scaler(run, FORECAST_SCALER, rows.where(IS_TRAIN)))
+    return run.write("forecast_table", scaled, features=list(FEATURES), **period_notes(run.settings))
 
 
 def forecast_view(run: Run) -> DataFrame:

@@ -17,14 +17,16 @@ from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.landing import LandedFeed
 from pressgauge.sources.schemas import INGEST_DAY, NEWS_FEEDS
-from pressgauge.sources.sizing import count_by_period
+from pressgauge.sources.sizing import contents_by_period
+from pressgauge.sources.snapshots import parameters_name
+from pressgauge.sources.tables import Layout
 
 
 def land_news_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stores both news feeds by ingestion day, quarantines rows with unreadable times, and counts what was written.
 
-    Only days that are missing or whose row count changed are loaded. Other jobs can read the landed feeds by
-    naming ``landed/news_events`` and ``landed/news_docs`` in their ``locations``.
+    Only days that are missing, in which any value changed, or that ``reload_days`` names are loaded. Other jobs can
+    read the landed feeds by naming ``landed/news_events`` and ``landed/news_docs`` in their ``locations``.
     """
     run = Run(spark, data_dir, settings)
     return reduce(DataFrame.union, run.side_by_side(*(partial(_land, run, table) for table in NEWS_FEEDS)))
@@ -46,12 +48,15 @@ def upsert_price_bars(spark: SparkSession, data_dir: str, settings: Settings = D
 def merge_latest_per_url(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keeps each country's latest event per article, merging monthly loads and deleting what left the lookback.
 
-    The table records which loads it holds, so a later run continues with the first one that is new or has grown.
+    Each set of countries and length of lookback has its own table under ``latest_events``. It records the contents of
+    the loads it holds, so a later run merges only those that are new or have changed.
     """
     run = Run(spark, data_dir, settings)
-    table = run.keyed_table("latest_events", ARTICLE)
-    for load, events in _monthly_parts(run.source("news_events").drop(INGEST_DAY), "ingested_at").items():
-        merged = table.notes.get("loads", [])
+    scope = parameters_name({"countries": run.countries_digest, "lookback_hours": settings.lookback_hours})
+    table = run.keyed_table(f"latest_events/{scope}", ARTICLE, Layout.by_hash("sourceurl"))
+    loads = _monthly_parts(run.source("news_events").drop(INGEST_DAY), "ingested_at")
+    for load, events in loads.items():
+        merged = [earlier for earlier in table.notes.get("loads", []) if earlier in loads]
         if load not in merged:
             merge_latest_events(table, by_country(events, run.countries), loads=[*merged, load])
 
@@ -96,11 +101,11 @@ def _land(run: Run, table: str) -> DataFrame:
 
 
 def _monthly_parts(rows: DataFrame, arrival: str) -> dict[str, DataFrame]:
-    """The rows of each calendar month of arrival, oldest first, under a label of the month and its row count."""
+    """The rows of each calendar month of arrival, oldest first, under a label of the month and its contents."""
     parts = {}
-    for month, count in count_by_period(rows, F.trunc(F.col(arrival).cast("date"), "month")).items():
+    for month, held in contents_by_period(rows, F.trunc(F.col(arrival).cast("date"), "month")).items():
         next_month = (month + timedelta(days=31)).replace(day=1)
-        parts[f"{month:%Y-%m} ({count} rows)"] = rows.where(within_days(F.col(arrival), month, next_month))
+        parts[f"{month:%Y-%m} {held.digest}"] = rows.where(within_days(F.col(arrival), month, next_month))
     return parts or {"empty": rows}
 
 

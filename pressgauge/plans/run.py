@@ -20,7 +20,7 @@ from pressgauge.operators.series import Series
 from pressgauge.settings import Settings
 from pressgauge.sources.files import Folder, shared_folder
 from pressgauge.sources.readers import read_table
-from pressgauge.sources.tables import KeyedTable, Table
+from pressgauge.sources.tables import KeyedTable, Layout, Table
 
 logger = logging.getLogger(__name__)
 
@@ -91,11 +91,11 @@ class Run:
             wanted &= F.col("symbol").isin({symbol for _, symbol in settings.pairs})
         return downloads.where(wanted)
 
-    def table(self, name: str) -> Table:
-        return Table(self.store / name)
+    def table(self, name: str, layout: Layout | None = None) -> Table:
+        return Table(self.store / name, layout)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.store / name, keys)
+    def keyed_table(self, name: str, keys: Sequence[str], layout: Layout | None = None) -> KeyedTable:
+        return KeyedTable(self.store / name, keys, layout)
 
     def write(self, name: str, rows: DataFrame, **notes: object) -> DataFrame:
         """Stores rows as the named table and returns them as stored."""

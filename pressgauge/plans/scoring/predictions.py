@@ -3,30 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.columns import PAIR, PAIR_BAR
-from pressgauge.models.families import load_model, train_model
+from pressgauge.models.families import load_model
 from pressgauge.operators.keys import latest
 from pressgauge.operators.metrics import with_prediction
 from pressgauge.operators.scaling import apply_scaler
 from pressgauge.operators.splits import IS_TRAIN
+from pressgauge.plans.features.basis import since_start_of
 from pressgauge.plans.features.stages import feature_rows, forecast_table, unscored
 from pressgauge.plans.run import Run
+from pressgauge.plans.training.classifiers import stored_forecast_model
 from pressgauge.settings import DEFAULTS, Settings
 
 
 def predict_next_direction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predicts, from each pair's newest market hour, whether its price will have risen by the next one.
 
-    That hour has no outcome yet, so no training table holds it. The job applies the stored scaler of the forecast
-    table and the stored model that the settings name, and fits them first only if the store lacks either. Pairs that
-    the scaler does not know get no prediction. The result is kept as the table ``next_direction``.
+    That hour has no outcome yet, so no training table holds it. The job applies the stored model that the settings
+    name, and fits it first only if the store lacks it. The scaler and the start of the indicators' history are those
+    stored with the model, so neither another job nor a later ``as_of`` changes a bar's prediction. Pairs that the
+    scaler does not know get none. The result is kept as the table ``next_direction``.
     """
     run = Run(spark, data_dir, settings)
     model = run.table(f"models/{settings.model_name}")
-    if not (model.exists() and run.table("forecast_scaler").exists()):
+    if "history_start" not in model.notes:
         train = forecast_table(run).where(IS_TRAIN)
         if train.isEmpty():
             return unscored(train.select(*PAIR_BAR))
-        train_model(settings.model_name, train, "label", model, settings.models)
-    newest = latest(feature_rows(run), PAIR, "bar_time")
-    scaled = apply_scaler(newest, run.table("forecast_scaler").read(), unusable=0.0)
+        stored_forecast_model(run, settings.model_name, train)
+        model = run.table(f"models/{settings.model_name}")
+    newest = latest(feature_rows(since_start_of(run, model)), PAIR, "bar_time")
+    scaled = apply_scaler(newest, model.attachment(), unusable=0.0)
     return run.write("next_direction", with_prediction(load_model(model).score(scaled, PAIR_BAR)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pressgauge.models.attention import AttentionSettings
 from pressgauge.models.embedders import Embedder, HashingEmbedder
@@ -35,12 +35,13 @@ class Settings:
         attention: The settings of the sequence forecaster.
         file_format: The format of the input tables, which is also their file extension.
         locations: Paths, or ``table:`` and a catalog name, for input tables that are not in the data folder.
-        live: Whether the sources of streaming jobs are folders that receive files in the order of their arrival.
+        reload_days: Ingestion days that are landed again even if they have not changed.
+        live: Whether the sources of streaming jobs are inboxes, which may still be empty and are batched by bytes.
         task_rows: The most rows of one series that a task handles. Longer series are cut into pieces.
     """
 
     as_of: datetime = datetime(2024, 4, 10)
-    lookback_hours: int = 2160
+    lookback_hours: float = 2160
     pairs: tuple[tuple[str, str], ...] | None = None
     model_name: str = "boosted"
     store_dir: str | None = None
@@ -54,6 +55,7 @@ class Settings:
     attention: AttentionSettings = AttentionSettings()
     file_format: str = "parquet"
     locations: Mapping[str, str] = field(default_factory=dict)
+    reload_days: tuple[date, ...] = ()
     live: bool = False
     task_rows: int = TASK_ROWS
 

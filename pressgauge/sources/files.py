@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The scratch folders made within the innermost ``short_lived_scratch`` block of this thread.
+_SHORT_LIVED: ContextVar[list["Folder"]] = ContextVar("short_lived")
 
 
 class Folder:
@@ -29,6 +33,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Whether the path exists and is not a single file."""
+        return self.exists() and self._files.getFileStatus(self._hadoop_path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones."""
         entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
@@ -66,6 +74,7 @@ class Folder:
         scratch = self / f"scratch-{uuid.uuid4().hex}"
         self._files.mkdirs(scratch._hadoop_path)
         self._files.deleteOnExit(scratch._hadoop_path)
+        _SHORT_LIVED.get([]).append(scratch)
         return scratch
 
     def _entry(self, name: str):
@@ -94,6 +103,20 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark).new_scratch().path}/data"
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Removes the scratch folders that this thread makes within the block as soon as it ends."""
+    made: list[Folder] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for scratch in made:
+            scratch._files.delete(scratch._hadoop_path, True)
+            scratch._files.cancelDeleteOnExit(scratch._hadoop_path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Cuts the lineage with a checkpoint in the shared folder, which keeps the partitions and their order."""
     shared_folder(rows.sparkSession)

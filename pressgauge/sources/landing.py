@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pressgauge.functions.times import unpack_time, within_days
 from pressgauge.sources.files import Folder
 from pressgauge.sources.schemas import INGEST_DAY
-from pressgauge.sources.sizing import count_by_period
+from pressgauge.sources.sizing import Contents, contents_by_period
 from pressgauge.sources.tables import Table
 
 # A long backfill is committed in parts of this many days, so that a stop loses at most one part.
@@ -32,11 +32,11 @@ class LandedFeed:
     def land(
         self, feed: DataFrame, packed_time: str, reload: Iterable[date] = (), days_per_commit: int = DAYS_PER_COMMIT
     ) -> list[date]:
-        """Loads the days that are missing, whose row count changed, or that ``reload`` names, and returns them."""
-        offered = count_by_period(feed, F.col("ingested_at").cast("date"))
-        stored = {day: rows for commit in self._table.commits for day, rows in commit.notes["days"].items()}
+        """Loads the days that are missing, in which any value changed, or that ``reload`` names, and returns them."""
+        offered = contents_by_period(feed, F.col("ingested_at").cast("date"))
+        stored = {day: digest for commit in self._table.commits for day, digest in commit.notes["days"].items()}
         forced = set(reload)
-        due = [day for day, rows in offered.items() if day in forced or stored.get(day.isoformat()) != rows]
+        due = [day for day, held in offered.items() if day in forced or stored.get(day.isoformat()) != held.digest]
         for first in range(0, len(due), days_per_commit):
             self._load(feed, packed_time, {day: offered[day] for day in due[first : first + days_per_commit]})
         if not self.exists():
@@ -60,7 +60,7 @@ class LandedFeed:
         """The rejected rows, each with its ``reason``."""
         return self.read().where("outcome = 'rejected'").drop("outcome")
 
-    def _load(self, feed: DataFrame, packed_time: str, days: dict[date, int]) -> None:
+    def _load(self, feed: DataFrame, packed_time: str, days: dict[date, Contents]) -> None:
         if days:
             feed = feed.where(within_days(F.col("ingested_at"), min(days), max(days) + timedelta(days=1)))
         rows = (
@@ -68,19 +68,20 @@ class LandedFeed:
             .withColumn(INGEST_DAY, F.col("ingested_at").cast("date"))
             .withColumn("outcome", F.when(F.col("reason").isNull(), "landed").otherwise("rejected"))
             .where(F.col(INGEST_DAY).isin([day.isoformat() for day in days]))
-            .withColumn("_slice", _slice_of_day(days))
+            .withColumn("_slice", _slice_of_day(days, feed.columns))
             .hint("rebalance", INGEST_DAY, "_slice")
             .drop("_slice")
         )
         staged = self._table.stage(rows, partition_by=(INGEST_DAY, "outcome"))
-        notes = {"days": {day.isoformat(): count for day, count in days.items()}}
+        notes = {"days": {day.isoformat(): held.digest for day, held in days.items()}}
         self._table.commit(staged, rows.schema, replaces=False, notes=notes)
 
 
-def _slice_of_day(days: dict[date, int]) -> Column:
+def _slice_of_day(days: dict[date, Contents], columns: list[str]) -> Column:
     """Gives a quiet day one file and spreads a busy one by its rows, whose bytes say little if many are copies."""
-    slices = ", ".join(f"DATE '{day}', {math.ceil(rows / DAY_SLICE_ROWS)}" for day, rows in days.items())
-    return F.expr(f"spark_partition_id() % CAST(map({slices}) AS map<date, int>)[{INGEST_DAY}]")
+    slices = ", ".join(f"DATE '{day}', {math.ceil(held.rows / DAY_SLICE_ROWS)}" for day, held in days.items())
+    of_day = F.expr(f"CAST(map({slices}) AS map<date, int>)[{INGEST_DAY}]")
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), of_day)
 
 
 def _rejection_reason(packed: Column) -> Column:

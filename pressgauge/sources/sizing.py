@@ -3,10 +3,12 @@
 import math
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pressgauge.functions.numbers import content_hash
 from pressgauge.functions.times import time_literal
 
 # The input that Spark gives one task by default.
@@ -19,6 +21,13 @@ MAX_KEY_LIST_BYTES = 4 * 1024 * 1024
 MAX_PERIODS = 36_600
 
 
+class Contents(NamedTuple):
+    """The number of some rows, and a text that changes whenever any of their values does."""
+
+    rows: int
+    digest: str
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -32,10 +41,11 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def count_by_period(rows: DataFrame, period: Column) -> dict[date, int]:
-    """The number of rows in each calendar period, oldest first. ``period`` gives the period's first day."""
-    counts = collect_bounded(rows.groupBy(period.alias("period")).count(), MAX_PERIODS, "calendar periods")
-    return dict(sorted((row["period"], row["count"]) for row in counts))
+def contents_by_period(rows: DataFrame, period: Column) -> dict[date, Contents]:
+    """What each calendar period holds, oldest first. ``period`` gives the period's first day."""
+    summed = rows.groupBy(period).agg(F.count("*"), content_hash(*rows.columns))
+    periods = sorted(collect_bounded(summed, MAX_PERIODS, "calendar periods"))
+    return {first_day: Contents(count, f"{count}:{hashes}") for first_day, count, hashes in periods}
 
 
 def time_span(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:

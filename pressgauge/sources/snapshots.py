@@ -12,6 +12,11 @@ from pressgauge.sources.files import Folder
 from pressgauge.sources.tables import Table
 
 
+def parameters_name(parameters: dict[str, Any]) -> str:
+    """A folder name that differs whenever the parameters do."""
+    return hashlib.sha256(json.dumps(parameters, sort_keys=True).encode()).hexdigest()[:32]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A stage's rows, the time at which its sources were read, and whether an earlier call had stored it."""
@@ -25,8 +30,7 @@ class SnapshotStore:
     """The snapshot of one stage under one set of parameters. Other parameters lead to another folder."""
 
     def __init__(self, folder: Folder, parameters: dict[str, Any], max_age: timedelta):
-        digest = hashlib.sha256(json.dumps(parameters, sort_keys=True).encode()).hexdigest()
-        self._table = Table(folder / digest[:32])
+        self._table = Table(folder / parameters_name(parameters))
         self._parameters = parameters
         self._max_age = max_age
 

@@ -6,7 +6,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
@@ -16,14 +16,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pressgauge.sources.files import Folder
+from pressgauge.sources.sizing import MAX_PERIODS, collect_bounded
 
-# Readers of a keyed table combine at most this many writes; the next upsert first folds them into one.
+# Readers combine at most this many writes; before a further one, the newest are folded into one.
 MAX_LIVE_WRITES = 16
+PART = "part_no"
+KEY_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Divides every write into folders by a number that follows from one column, so that readers can skip them."""
+
+    column: str
+    part: Callable[[Column], Column]
+
+    @classmethod
+    def by_day(cls, column: str) -> "Layout":
+        return cls(column, lambda time: F.unix_date(time.cast("date")))
+
+    @classmethod
+    def by_hash(cls, column: str) -> "Layout":
+        return cls(column, lambda key: F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int"))
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: where its rows are, whether it hides earlier writes, and the writer's notes."""
+    """One finished write: where its rows are, which earlier writes it hides, and the writer's notes.
+
+    It hides all of them if it ``replaces`` the table, and otherwise those from the number ``folds_from`` on.
+    """
 
     number: int
     folder: str
@@ -31,6 +53,7 @@ class Commit:
     keys: list[str]
     replaces: bool
     notes: dict[str, Any]
+    folds_from: int | None = None
 
 
 class Table:
@@ -38,8 +61,9 @@ class Table:
 
     keys: Sequence[str] = ()
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, layout: Layout | None = None):
         self.folder = folder
+        self.layout = layout
         self.spark = folder.spark
         self._log = folder / "_commits"
 
@@ -47,10 +71,10 @@ class Table:
     def commits(self) -> list[Commit]:
         """The writes that make up the current contents, oldest first."""
         live: list[Commit] = []
-        for name in reversed(self._log.names()):
-            live.append(Commit(**json.loads(self._log.read_text(name))))
-            if live[-1].replaces:
-                break
+        number = max((int(name.removesuffix(".json")) for name in self._log.names()), default=0)
+        while number:
+            live.append(Commit(**json.loads(self._log.read_text(f"{number:010d}.json"))))
+            number = 0 if live[-1].replaces else (live[-1].folds_from or number) - 1
         return live[::-1]
 
     @property
@@ -64,9 +88,16 @@ class Table:
     def read(self) -> DataFrame:
         return self._read(self.commits)
 
+    def read_parts(self, like: DataFrame) -> DataFrame:
+        """All written rows in the folders that the rows of ``like`` would go to. Without a layout, that is all rows."""
+        if self.layout is None or self.layout.column not in like.columns:
+            return self._read(self.commits)
+        wanted = like.select(self.layout.part(F.col(self.layout.column))).distinct()
+        return self._read(self.commits, [part for (part,) in collect_bounded(wanted, MAX_PERIODS, "folders")])
+
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Makes ``rows`` the whole table and returns them as stored."""
-        return self._read([self.commit(self.stage(rows), rows.schema, replaces=True, notes=notes)])
+        return self._read([self._write(rows, replaces=True, notes=notes)])
 
     def append(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> DataFrame:
         """Adds ``rows`` and returns them as stored.
@@ -75,9 +106,17 @@ class Table:
         written and the rows of the first attempt are returned.
         """
         if not self.holds(batch_id):
-            self.commit(self.stage(rows), rows.schema, replaces=False, notes={**notes, "batch_id": batch_id})
+            self._make_room()
+            self._write(rows, replaces=False, notes={**notes, "batch_id": batch_id})
         return self._read(self.commits[-1:])
 
+    def attach(self, rows: DataFrame) -> dict[str, Any]:
+        """Stages rows of another shape. They become the :meth:`attachment` of the write that gets these notes."""
+        return {"attachment": self.stage(rows), "attachment_schema": rows.schema.jsonValue()}
+
+    def attachment(self) -> DataFrame:
+        return self.read_staged([self.notes["attachment"]], StructType.fromJson(self.notes["attachment_schema"]))
+
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Writes rows to a new subfolder, unseen by readers until it is committed, and returns its name."""
         name = f"write=w{uuid.uuid4().hex}"
@@ -86,18 +125,24 @@ class Table:
 
     def read_staged(self, staged: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of the named subfolders, whether or not they are committed."""
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{name}" for name in staged))
-
-    def commit(self, staged: str, schema: StructType, replaces: bool, notes: dict[str, Any]) -> Commit:
+        reader, paths = self.spark.read.schema(schema), [f"{self.folder.path}/{name}" for name in staged]
+        if PART in schema.names:
+            return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths)
+
+    def commit(
+        self, staged: str, schema: StructType, replaces: bool, notes: dict[str, Any], folds_from: int | None = None
+    ) -> Commit:
         """Publishes a staged subfolder."""
-        commit = Commit(self._next_number(), staged, schema.jsonValue(), list(self.keys), replaces, notes)
+        commit = Commit(self._next_number(), staged, schema.jsonValue(), list(self.keys), replaces, notes, folds_from)
         self._log.create_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
-        self.commits = [commit] if replaces else [*self.commits, commit]
+        hidden_from = 0 if replaces else folds_from or commit.number
+        self.commits = [*(earlier for earlier in self.commits if earlier.number < hidden_from), commit]
         return commit
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned writes, which a retention policy may remove while no job uses the table."""
-        live = {commit.folder for commit in self.commits}
+        live = {self.notes.get("attachment"), *(commit.folder for commit in self.commits)}
         return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
 
     def holds(self, batch_id: int | None) -> bool:
@@ -107,17 +152,44 @@ class Table:
     def _next_number(self) -> int:
         return self.commits[-1].number + 1 if self.commits else 1
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+    def _read(self, commits: Sequence[Commit], parts: Sequence[int] | None = None) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"No finished write in {self.folder.path}")
-        return self.read_staged([commit.folder for commit in commits], StructType.fromJson(commits[-1].schema))
+        rows = self.read_staged([commit.folder for commit in commits], StructType.fromJson(commits[-1].schema))
+        return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
+
+    def _write(self, rows: DataFrame, replaces: bool, notes: dict[str, Any], folds_from: int | None = None) -> Commit:
+        if self.layout:
+            rows = rows.withColumn(PART, self.layout.part(F.col(self.layout.column))).hint("rebalance", PART)
+        return self.commit(self.stage(rows, [PART] if self.layout else []), rows.schema, replaces, notes, folds_from)
+
+    def _make_room(self) -> None:
+        """Folds the newest writes into one if there are too many.
+
+        An older write joins in only if it is no larger than all newer ones together. So the write that holds a row
+        doubles in size each time that the row is rewritten, and a long history is left alone.
+        """
+        if len(self.commits) < MAX_LIVE_WRITES:
+            return
+        sizes, first = [(self.folder / commit.folder).size() for commit in self.commits], len(self.commits) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        folded = self._folded(self._read(self.commits[first:]), is_whole=not first)
+        self._write(folded, replaces=not first, notes=self.notes, folds_from=self._first_number(first))
+
+    def _first_number(self, place: int) -> int:
+        """The number of the oldest write that the live write at ``place`` stands for."""
+        return self.commits[place - 1].number + 1 if place else 1
+
+    def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        return rows
 
 
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows, and readers take each key's newest."""
 
-    def __init__(self, folder: Folder, keys: Sequence[str]):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, keys: Sequence[str], layout: Layout | None = None):
+        super().__init__(folder, layout)
         self.keys = list(keys)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -126,9 +198,9 @@ class KeyedTable(Table):
 
     def versions(self, matching: DataFrame | None = None) -> DataFrame:
         """Current and recently replaced rows; with ``matching``, only those equal to one of its rows."""
-        stored = super().read()
         if matching is None:
-            return stored
+            return super().read()
+        stored = self.read_parts(like=matching)
         same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
         return stored.alias("stored").join(matching.distinct().alias("wanted"), same, "left_semi")
 
@@ -156,18 +228,26 @@ class KeyedTable(Table):
         self, rows: DataFrame, delete_if: Column | None = None, batch_id: int | None = None, **notes: Any
     ) -> DataFrame:
         """Inserts or replaces one row per key, or deletes the key where ``delete_if`` holds. Returns the rows."""
-        if len(self.commits) >= MAX_LIVE_WRITES and not self.holds(batch_id):
-            # Where the last key is a time, sorted files let a merge of recent rows skip the old ones.
-            self.replace(self.read().sortWithinPartitions(self.keys[-1]), **self.notes)
+        if not self.holds(batch_id):
+            self._make_room()
         changes = self._stamped(rows, F.lit(False) if delete_if is None else delete_if)
         return self.append(changes, batch_id, **notes).drop("_version", "_deleted")
 
     def _current(self, versions: DataFrame, *within: str) -> DataFrame:
         """The newest version of each key, unless it is deleted. Rows that differ in ``within`` are kept apart."""
         if len(self.commits) > 1:
-            newest_first = Window.partitionBy(*self.keys, *within).orderBy(F.desc("_version"))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return versions.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
+            versions = self._newest(versions, *within)
+        return versions.where(~F.col("_deleted")).drop("_version", "_deleted")
+
+    def _newest(self, versions: DataFrame, *within: str) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys, *within).orderBy(F.desc("_version"))
+        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        # A deletion must stay on record while an older write may hold its key.
+        newest = self._newest(rows).where(~(F.col("_deleted") & F.lit(is_whole)))
+        # Where the last key is a time, sorted files let a merge of recent rows skip the old ones.
+        return newest.sortWithinPartitions(self.keys[-1])
 
     def _stamped(self, rows: DataFrame, deleted: Column) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self._next_number()), "_deleted": deleted})

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pressgauge.plans.run import Run
-from pressgauge.sources.readers import FORMAT_OPTIONS, holds_plain_files
+from pressgauge.sources.files import Folder, materialize, short_lived_scratch
+from pressgauge.sources.readers import FORMAT_OPTIONS, holds_plain_files, input_bytes
 from pressgauge.sources.schemas import SCHEMAS, schema_of
-from pressgauge.sources.sizing import TASK_BYTES, cores, file_count, tasks_for
+from pressgauge.sources.sizing import TASK_BYTES, contents_by_period, cores, file_count, tasks_for
 from pressgauge.sources.tables import KeyedTable, Table
 
 # The column that tells when a row of each table arrived.
@@ -25,6 +26,10 @@ MIN_BATCHES = 3
 MIN_FILE_BYTES = 1024 * 1024
 # A batch gives each core at most this many tasks' worth of input, which also bounds what one key can bring.
 TASKS_PER_CORE = 8
+# By default, a file stream passes over files that are a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+# State holds a few columns per key, so one partition of it can serve this much of the feeds.
+FEED_BYTES_PER_PARTITION = 64 * TASK_BYTES
 # State lives on disk rather than on the heap, and a commit uploads only what changed.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,24 +45,24 @@ _STARTING = threading.Lock()
 def open_feed(run: Run, table: str) -> DataFrame:
     """An input table as a stream with its declared schema, in batches of bounded size.
 
-    A folder of files is read where it lies, and later runs pick up the files added since. A table that Spark cannot
-    stream in several batches, such as a single file, is first copied into files by time of arrival.
+    A folder of files is read where it lies, and later runs pick up the files added since. Spark cannot stream a single
+    file, a landed feed or a catalog table, so each run first copies their new rows into files by time of arrival.
     """
     settings, location = run.settings, run.location(table)
-    reader = run.spark.readStream.schema(schema_of(table))
+    reader = run.spark.readStream.schema(schema_of(table)).option("maxFileAge", ANY_AGE)
     batch_tasks = cores(run.spark) * TASKS_PER_CORE
 
     def in_batches(files: int) -> DataStreamReader:
         batches = max(MIN_BATCHES, math.ceil(tasks_for(run.source(table)) / batch_tasks))
-        return reader.option("maxFilesPerTrigger", math.ceil(files / batches))
+        return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
 
     if settings.live:
         reader = reader.option("maxBytesPerTrigger", batch_tasks * TASK_BYTES)
-    elif holds_plain_files(run.spark, location) and file_count(run.source(table)) >= MIN_BATCHES:
+    elif holds_plain_files(run.spark, location) and Folder(run.spark, location).is_folder():
         reader = in_batches(file_count(run.source(table)))
     else:
-        path, files = _replay_files(run, table)
-        return in_batches(files).parquet(path)
+        replay = _extend_replay(run, table)
+        return in_batches(len(replay.names())).parquet(replay.path)
     reader = reader.format(settings.file_format).options(**FORMAT_OPTIONS.get(settings.file_format, {}))
     return reader.load(location).select(*SCHEMAS[table])
 
@@ -70,11 +75,14 @@ def open_feeds(run: Run, *tables: str) -> list[DataFrame]:
 def catch_up(run: Run, name: str, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> None:
     """Passes every available batch of a stream to ``write``, with its number.
 
-    After a stop the last batch comes again under the same number, so ``write`` must be safe to repeat.
+    After a stop the last batch comes again under the same number, so ``write`` must be safe to repeat. Scratch data
+    that it makes is removed when it returns.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(availableNow=True)
-    # State partitions are never merged at run time, so their default follows the cluster rather than Spark's 200.
-    with _defaults(run.spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores(run.spark))}):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(short_lived_scratch()(write)).trigger(availableNow=True)
+    # The first start fixes the number of state partitions for good, so it follows the cluster and the feeds.
+    feed_bytes = input_bytes(run.spark, [run.location(table) for table in ARRIVAL]) or 0
+    partitions = max(cores(run.spark), feed_bytes // FEED_BYTES_PER_PARTITION)
+    with _defaults(run.spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}):
         query = writer.option("checkpointLocation", f"{run.store.path}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
@@ -91,24 +99,35 @@ def store_stateful(table: Table, batch: DataFrame, number: int) -> DataFrame:
     return write(batch, batch_id=number)
 
 
-def _replay_files(run: Run, table: str) -> tuple[str, int]:
-    """Writes a table, once, as files that each cover a span of arrival times. Returns their folder and number."""
-    replay = run.table(f"replays/{table}")
-    if not replay.exists():
-        rows = run.source(table).select(*SCHEMAS[table])
-        for_all_cores = min(tasks_for(rows, MIN_FILE_BYTES), MIN_BATCHES * cores(run.spark))
-        files = MIN_BATCHES * max(2, math.ceil(max(tasks_for(rows), for_all_cores) / MIN_BATCHES))
-        # The input partition breaks ties, so that a bulk load with one arrival time still spreads over files.
-        spans = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, ARRIVAL[table], "_origin")
-        staged = replay.stage(spans.drop("_origin"))
-        # A file stream goes by modification time. Any order gives the same result, but this one revises the least.
-        folder = replay.folder / staged
-        names = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
-        first_second = int(time.time()) - len(names)
-        for place, name in enumerate(names):
-            folder.set_modified(name, (first_second + place) * 1000)
-        replay.commit(staged, rows.schema, replaces=True, notes={"files": len(names)})
-    return f"{replay.folder.path}/{replay.commits[-1].folder}", replay.notes["files"]
+def _extend_replay(run: Run, table: str) -> Folder:
+    """Adds the rows that the table's copy lacks, as files that each cover a span of arrival times.
+
+    What the copy holds is read from its files, so a run that stopped while writing is completed by the next.
+    """
+    folder, rows = run.store / f"replays/{table}", run.source(table).select(*SCHEMAS[table])
+    if earlier := set(folder.names()):
+        rows = _not_yet_copied(rows, run.spark.read.schema(rows.schema).parquet(folder.path), ARRIVAL[table])
+        if rows.isEmpty():
+            return folder
+    for_all_cores = min(tasks_for(rows, MIN_FILE_BYTES), MIN_BATCHES * cores(run.spark))
+    files = MIN_BATCHES * max(2, math.ceil(max(tasks_for(rows), for_all_cores) / MIN_BATCHES))
+    # The input partition breaks ties, so that a bulk load with one arrival time still spreads over files.
+    spans = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, ARRIVAL[table], "_origin")
+    spans.drop("_origin").write.mode("append").parquet(folder.path)
+    # A file stream goes by modification time. Any order gives the same result, but this one revises the least.
+    added = sorted(set(folder.names()) - earlier, key=lambda name: int(name.split("-")[1]))
+    first_second = int(time.time()) - len(added)
+    for place, name in enumerate(added):
+        folder.set_modified(name, (first_second + place) * 1000)
+    return folder
+
+
+def _not_yet_copied(rows: DataFrame, copied: DataFrame, arrival: str) -> DataFrame:
+    """The difference of two tables, repeats counted. Only the days whose contents differ are shuffled."""
+    day = F.col(arrival).cast("date")
+    held = contents_by_period(copied, day)
+    changed = day.isin([str(date) for date, offered in contents_by_period(rows, day).items() if offered != held.get(date)])
+    return materialize(rows.where(changed).exceptAll(copied.where(changed)))
 
 
 @contextmanager

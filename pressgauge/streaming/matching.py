@@ -1,8 +1,8 @@
 """Matching the event stream with the annotation stream, in whatever order their rows arrive.
 
 A join of two streams needs watermarks to bound its state, and a watermark drops what comes too late. Here the rows
-seen so far are kept in a table instead. A batch reads only the part of it that was ingested near its own rows, so
-nothing is ever dropped and a feed that arrives in order costs the same however long it has run.
+seen so far are kept in a table instead. A batch reads only the days of it that lie next to its own rows, so
+nothing is ever dropped and a batch costs the same however long the stream has run.
 """
 
 from datetime import timedelta
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.functions.times import EPOCH, seconds_between, time_literal
-from pressgauge.operators.keys import SLICE_ROWS, join_sliced
+from pressgauge.operators.keys import TILE_ROWS, join_in_tiles
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
-from pressgauge.sources.sizing import time_span
+from pressgauge.sources.files import materialize
+from pressgauge.sources.tables import Layout
 from pressgauge.streaming.feeds import catch_up, open_feeds
 
 # An event and an annotation match if they were ingested at most this far apart.
@@ -28,46 +29,55 @@ def stream_match_documents(spark: SparkSession, data_dir: str, settings: Setting
     A match is appended by the batch that brings the second of its two rows. Copies of a row count once.
     """
     run = Run(spark, data_dir, settings)
-    seen, matches = run.table("live/match_candidates"), run.table("live/matches")
+    seen, matches = run.table("live/match_candidates", Layout.by_day("ingested_at")), run.table("live/matches")
     events, docs = open_feeds(run, "news_events", "news_docs")
     events = events.select("sourceurl", "ingested_at", "globaleventid")
     docs = docs.select(F.col("documentidentifier").alias("sourceurl"), "ingested_at", *DOCUMENT)
     arrivals = events.unionByName(docs, allowMissingColumns=True).where("sourceurl IS NOT NULL")
 
     def update(batch: DataFrame, number: int) -> None:
-        nearby, unseen = time_span(batch, "ingested_at", MATCH_WINDOW), batch.distinct()
-        if seen.exists():
-            unseen = _without(unseen, seen.read().where(nearby))
+        time = F.col("ingested_at")
+        reach = F.sequence((time - F.lit(MATCH_WINDOW)).cast("date"), (time + F.lit(MATCH_WINDOW)).cast("date"))
+        days = materialize(batch.select(F.explode(reach).alias("ingested_at")).distinct(), spark)
+        unseen = _without(batch.distinct(), seen.read_parts(like=days)) if seen.exists() else batch.distinct()
         seen.append(unseen.withColumn("batch_no", F.lit(number)), batch_id=number)
-        matches.append(matches_of_batch(seen.read().where(nearby), number), batch_id=number)
+        matches.append(matches_of_batch(seen.read_parts(like=days), number), batch_id=number)
 
     catch_up(run, "matches", arrivals, "append", update)
     return matches.read()
 
 
-def matches_of_batch(seen: DataFrame, number: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """The matches among the seen events and annotations whose later row has the given ``batch_no``."""
+def matches_of_batch(seen: DataFrame, number: int, slice_rows: int = TILE_ROWS) -> DataFrame:
+    """The matches among the seen events and annotations whose later row has the given ``batch_no``.
+
+    The join key says whether an event is new. A new annotation is offered to both kinds and an old one only to new
+    events, so two old rows never meet again.
+    """
     # The key includes a span of time, so a row of a long-lived page meets only the rows near its own time.
     # An event's window reaches into exactly two spans.
     reach = int(MATCH_WINDOW.total_seconds())
     second = seconds_between(time_literal(EPOCH), F.col("ingested_at"))
     own_span, first_span = (F.floor((second - offset) / (2 * reach)) for offset in (0, reach))
-    arrival = F.struct("ingested_at", "batch_no")
+    is_new = F.col("batch_no") == number
 
     events = seen.where("globaleventid IS NOT NULL").select(
         "sourceurl",
         F.explode(F.array(first_span, first_span + 1)).alias("span"),
-        arrival.alias("event"),
+        is_new.alias("new_event"),
+        F.col("ingested_at").alias("event_time"),
         "globaleventid",
     )
     docs = seen.where("gkgrecordid IS NOT NULL").select(
-        "sourceurl", own_span.alias("span"), arrival.alias("doc"), *DOCUMENT
+        "sourceurl",
+        own_span.alias("span"),
+        F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))).alias("new_event"),
+        F.col("ingested_at").alias("doc_time"),
+        *DOCUMENT,
     )
-    event_time, doc_time = F.col("event.ingested_at"), F.col("doc.ingested_at")
+    event_time, doc_time = F.col("event_time"), F.col("doc_time")
     return (
-        join_sliced(docs, events, ["sourceurl", "span"], "inner", slice_rows)
+        join_in_tiles(docs, events, ["sourceurl", "span", "new_event"], slice_rows)
         .where(F.abs(doc_time - event_time) <= F.lit(MATCH_WINDOW))
-        .where(F.greatest("event.batch_no", "doc.batch_no") == number)
         .withColumn("gap_seconds", seconds_between(event_time, doc_time))
         .select("globaleventid", "gkgrecordid", "sourceurl", "sourcecommonname", "v2themes", "gap_seconds")
     )

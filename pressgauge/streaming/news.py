@@ -18,7 +18,8 @@ from pressgauge.operators.totals import MEASURED, TOTALS, measures_from, news_to
 from pressgauge.plans.news.stages import embedding_store
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
-from pressgauge.sources.tables import KeyedTable
+from pressgauge.sources.files import materialize
+from pressgauge.sources.tables import KeyedTable, Layout
 from pressgauge.streaming.feeds import catch_up, open_feed, open_feeds, store_stateful
 
 
@@ -55,8 +56,8 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
     an emptied hour disappears. The other articles of those hours are not summed again.
     """
     run = Run(spark, data_dir, settings)
-    articles = run.keyed_table("live/articles", ARTICLE)
-    series = run.keyed_table("live/hourly_news_series", COUNTRY_HOUR)
+    articles = run.keyed_table("live/articles", ARTICLE, Layout.by_hash("sourceurl"))
+    series = run.keyed_table("live/hourly_news_series", COUNTRY_HOUR, Layout.by_day("news_hour"))
 
     events, docs = open_feeds(run, "news_events", "news_docs")
     events, docs = settings.lookback.select(events, "dateadded"), settings.lookback.select(docs, "gkg_date")
@@ -116,7 +117,8 @@ def _hourly_changes(articles: DataFrame) -> DataFrame:
 def _added_to_stored(changes: DataFrame, series: KeyedTable) -> DataFrame:
     if not series.exists():
         return changes
-    stored = series.read().select(*COUNTRY_HOUR, F.struct(*TOTALS).alias("stored"))
+    changes = materialize(changes)
+    stored = series.read(matching=changes.select(*COUNTRY_HOUR)).select(*COUNTRY_HOUR, F.struct(*TOTALS).alias("stored"))
     sums = {
         name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(changes.schema[name].dataType)
         for name in TOTALS

@@ -1,5 +1,7 @@
 """Streaming jobs on the bar feed, in which any old bar may still arrive or be corrected."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from pressgauge.operators.metrics import with_prediction
 from pressgauge.operators.scaling import apply_scaler
 from pressgauge.operators.series import RunningSum, Series
 from pressgauge.operators.splits import IS_TRAIN
+from pressgauge.plans.features.basis import FORECAST_SCALER, since_start_of
 from pressgauge.plans.features.stages import forecast_rows, stored_scaler
 from pressgauge.plans.news.stages import hourly_news
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import MAX_KEY_LIST_BYTES, broadcast_if_small
-from pressgauge.sources.tables import KeyedTable
+from pressgauge.sources.tables import KeyedTable, Layout, Table
 from pressgauge.streaming.feeds import catch_up, open_feed
 
 DOWNLOAD = (*BAR, *QUOTE, "fetched_at")
@@ -32,13 +35,15 @@ INDICATOR_STATE = ("known_close", "volume_adi", *AVERAGES)
 def stream_bar_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keeps every symbol's returns, ADI, RSI and MACD current as bars arrive, come late or are corrected.
 
-    A batch recomputes a symbol only from its earliest changed bar on, continuing from the stored row before it.
+    A batch recomputes a symbol only from its earliest changed bar on, continuing from the stored row before it. A small
+    table of each symbol's trading days tells which days of the stored rows that takes.
     """
     run = Run(spark, data_dir, settings)
-    table = run.keyed_table("live/indicators", BAR)
+    table = run.keyed_table("live/indicators", BAR, Layout.by_day("bar_time"))
+    calendar = run.keyed_table("live/trading_days", ["symbol"])
 
     def update(batch: DataFrame, number: int) -> None:
-        bars = materialize(_bars_to_revise(batch, table), spark)
+        bars = materialize(_bars_to_revise(batch, table, _note_days(batch, calendar, number)), spark)
         series = Series.measure(bars, ["symbol"], ["bar_time"], settings.task_rows)
         table.upsert(_continued_indicators(bars, series), batch_id=number)
 
@@ -49,18 +54,18 @@ def stream_bar_indicators(spark: SparkSession, data_dir: str, settings: Settings
 def stream_score_market_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predicts each pair's next direction as bars of the test period arrive, with the stored boosted model.
 
-    The scaling is that of the forecast table. It is fitted before the stream starts if the store lacks it, and
-    never again. A late or corrected bar revises its symbol's predictions, and withdraws those it invalidates.
+    The scaling, the start of the indicators' history and the test period are those of the forecast table when the
+    stream first started, and never change. A late or corrected bar revises its symbol's predictions, and withdraws
+    those it invalidates.
     """
     run = Run(spark, data_dir, settings)
-    bars = run.keyed_table("live/scoring_downloads", [*BAR, "fetched_at"])
-    table = run.keyed_table("live/predictions", PAIR_BAR)
+    basis = _scoring_basis(run)
+    run, scaler = since_start_of(run, basis), basis.read()
+    bars = run.keyed_table("live/scoring_downloads", [*BAR, "fetched_at"], Layout.by_hash("symbol"))
+    table = run.keyed_table("live/predictions", PAIR_BAR, Layout.by_hash("symbol"))
     models = load_ensembles(run.source("saved_trees").where("family = 'boosted'"), FEATURES)
     hourly = hourly_news(run)
-    if not run.table("forecast_scaler").exists():
-        stored_scaler(run, "forecast_scaler", forecast_rows(run).where(IS_TRAIN))
-    scaler = run.table("forecast_scaler").read()
-    in_test_period = F.col("bar_time") >= time_literal(settings.cut_time)
+    in_test_period = F.col("bar_time") >= time_literal(datetime.fromisoformat(basis.notes["cut_time"]))
 
     def update(batch: DataFrame, number: int) -> None:
         changed = bars.upsert(current_bars(batch), batch_id=number).select("symbol")
@@ -85,7 +90,28 @@ def _downloads(run: Run) -> DataFrame:
     return open_feed(run, "price_bars").select(*DOWNLOAD).withColumns(finite_columns(*PRICES))
 
 
-def _bars_to_revise(downloads: DataFrame, table: KeyedTable) -> DataFrame:
+def _scoring_basis(run: Run) -> Table:
+    """The stream's own copy of the forecast table's scaler, which is fitted first if the store lacks it."""
+    basis = run.table("live/scoring_scaler")
+    if not basis.exists():
+        if not run.table(FORECAST_SCALER).exists():
+            stored_scaler(run, FORECAST_SCALER, forecast_rows(run).where(IS_TRAIN))
+        shared = run.table(FORECAST_SCALER)
+        basis.replace(shared.read(), **shared.notes)
+    return basis
+
+
+def _note_days(downloads: DataFrame, calendar: KeyedTable, number: int) -> DataFrame:
+    """Stores and returns, for each symbol of a batch, its ``first_change`` and all ``days`` on which it has bars."""
+    days = F.collect_set(F.col("bar_time").cast("date")).alias("days")
+    changes = downloads.groupBy("symbol").agg(F.min("bar_time").alias("first_change"), days)
+    if calendar.exists():
+        changes = calendar.with_stored(changes)
+        changes = changes.withColumn("days", F.array_union("days", F.coalesce("stored.days", F.array()))).drop("stored")
+    return calendar.upsert(changes, batch_id=number)
+
+
+def _bars_to_revise(downloads: DataFrame, table: KeyedTable, changes: DataFrame) -> DataFrame:
     """The latest download of each symbol's bars from its earliest new one on, and of the stored bar before those.
 
     Only that opening bar has a ``state``, from which the indicators continue.
@@ -94,10 +120,13 @@ def _bars_to_revise(downloads: DataFrame, table: KeyedTable) -> DataFrame:
         no_state = F.lit(None).cast(f"struct<{', '.join(f'{name}: double' for name in INDICATOR_STATE)}>")
         return current_bars(downloads).withColumn("state", no_state)
 
-    first_changes = downloads.groupBy("symbol").agg(F.min("bar_time").alias("first_change"))
-    first_changes = broadcast_if_small(materialize(first_changes, table.spark), MAX_KEY_LIST_BYTES)
+    first_day = F.col("first_change").cast("date")
+    opening_day = F.coalesce(F.array_max(F.filter("days", lambda day: day < first_day)), first_day).alias("opening")
+    needed = changes.select(opening_day, "days").select("opening", F.explode("days").alias("bar_time"))
+    first_changes = broadcast_if_small(changes.drop("days"), MAX_KEY_LIST_BYTES)
     revised = F.when(F.col("bar_time") >= F.col("first_change"), F.col("bar_time")).alias("revised")
-    stored = table.versions().join(first_changes, "symbol").select(*DOWNLOAD, *INDICATOR_STATE, "_version", revised)
+    stored = table.read_parts(like=needed.where("bar_time >= opening")).join(first_changes, "symbol")
+    stored = stored.select(*DOWNLOAD, *INDICATOR_STATE, "_version", revised)
     candidates = stored.unionByName(downloads.withColumn("revised", F.col("bar_time")), allowMissingColumns=True)
     # The bars that are not revised form one group, so only the last of them is left.
     bars = latest(candidates, ["symbol", "revised"], "bar_time", "fetched_at", "_version")
