@@ -7,6 +7,8 @@ import numpy as np
 BINS = 128
 # The L2 penalty on leaf values, and the least curvature that either side of a split must hold.
 RIDGE, MIN_CURVATURE = 1.0, 0.1
+# A tree's splits are chosen from about this many rows, drawn in proportion to their error and weighted to match.
+SPLIT_ROWS = 12_000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -51,12 +53,16 @@ def fit_boosted_trees(matrix: np.ndarray, labels: np.ndarray, rounds: int, depth
     edges = np.array([_bin_edges(column) for column in columns])
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, columns)], np.uint8)
     rows, log_odds = np.arange(len(labels)), np.full(len(labels), prior)
+    random = np.random.default_rng(0)
     for tree in range(rounds):
         chance = sigmoid(log_odds)
         residual, curvature = labels - chance, chance * (1 - chance)
+        inclusion = np.minimum(SPLIT_ROWS * np.abs(residual) / np.abs(residual).sum(), 1)
+        drawn = np.flatnonzero(random.random(len(labels)) < inclusion)
+        sample = binned[:, drawn].copy(), residual[drawn] / inclusion[drawn], curvature[drawn] / inclusion[drawn]
         node = np.zeros(len(labels), np.intp)
         for width in 2 ** np.arange(depth):
-            feature, last_left = _best_splits(binned, node, width, residual, curvature)
+            feature, last_left = _best_splits(*sample, node[drawn], width)
             model.features[tree, width - 1 : 2 * width - 1] = feature
             model.thresholds[tree, width - 1 : 2 * width - 1] = edges[feature, last_left]
             node = 2 * node + (binned[feature[node], rows] > last_left[node])
@@ -77,7 +83,7 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray, node: np.ndarray, width: int, residual: np.ndarray, curvature: np.ndarray
+    binned: np.ndarray, residual: np.ndarray, curvature: np.ndarray, node: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of a level's nodes, the feature and the last bin to send left. That is every bin if no split gains."""
     histograms, first_cell = np.empty((2, width, len(binned), BINS)), node * BINS

@@ -1,6 +1,7 @@
 """Features of every node of a forest: its subtree, its names, its ancestors, its siblings and its place."""
 
 import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ TAG_GROUPS = {
     "article": {"article"},
     "main": {"main"},
     "header": {"header"},
+    "container": {"div", "section", "td"},
     "form": {"form", "fieldset"},
     "furniture": {"nav", "aside", "footer", "menu", "dialog"},
 }
@@ -85,6 +87,8 @@ def node_features(forest: Forest) -> np.ndarray:
 
     siblings = [children[parent], chars / np.maximum(chars[parent], 1), paragraph_share[parent]]
     siblings += [chars / np.maximum(tree.of_children(chars, np.maximum)[parent], 1), link_density[parent]]
+    paragraphs, headings = tree.of_children(tag["paragraph"]), tree.of_children(tag["heading"])
+    siblings += [counts[nodes] for counts in (paragraphs, headings) for nodes in (tree.nodes, parent, parent[parent])]
 
     unwanted = tag["furniture"] | name["comments"] | name["navigation"] | name["side"] | name["notice"]
     # A wrapper of the whole page may be named after its sidebar. It is told apart by the title that it holds.
@@ -95,6 +99,8 @@ def node_features(forest: Forest) -> np.ndarray:
     context += [tree.above(link_density > 0.5), titles, titles[parent], titles[parent[parent]], titles[root]]
     context += [tree.below(flag)[nodes] for flag in landmarks for nodes in (tree.nodes, root)]
 
+    # Text that follows a title within one element belongs to it; a further container may be anything.
+    context += [tree.above(tree.of_children(tag["title"]) > 0), tree.above(tag["container"] & (titles == 0))]
     place = [tree.above(ones), tree.before(own_chars) / np.maximum(chars[root], 1), tree.before(tag["title"])]
     return np.column_stack([*tag.values(), *name.values(), *subtree, *siblings, *context, *place]).astype(np.float32)
 
@@ -105,7 +111,9 @@ def node_labels(forest: Forest) -> np.ndarray:
     return (_Tree(forest.parents).below(is_main_text) > 0).astype(float)
 
 
-def _groups(values: list[str], groups: dict[str, set[str]], words) -> dict[str, np.ndarray]:
+def _groups(
+    values: list[str], groups: dict[str, set[str]], words: Callable[[str], Iterable[str]]
+) -> dict[str, np.ndarray]:
     """For each group, whether each value's ``words`` include one of it."""
     encoded = pa.array(values).dictionary_encode()
     distinct, codes = [words(value) for value in encoded.dictionary.to_pylist()], encoded.indices.to_numpy()

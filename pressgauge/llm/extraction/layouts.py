@@ -6,7 +6,7 @@ learn from density and position, which is all that it has on many real sites.
 
 import html
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pressgauge.llm.extraction.dom import LABEL
 from pressgauge.llm.extraction.features import NAME_GROUPS
@@ -16,26 +16,31 @@ MAIN, OTHER = f' {LABEL}="1"', f' {LABEL}="0"'
 
 def labelled_pages(blocks: Sequence[str], count: int, seed: int) -> list[str]:
     """``count`` pages whose article and furniture are all filled from the same ``blocks`` of text."""
-    return [_Layout(blocks, random.Random(f"{seed}/{number}")).page() for number in range(count)]
+    words = [html.escape(block).split() for block in blocks]
+    return [_Layout(words, random.Random(f"{seed}/{number}")).page() for number in range(count)]
 
 
 class _Layout:
-    def __init__(self, blocks: Sequence[str], draw: random.Random):
+    def __init__(self, blocks: Sequence[list[str]], draw: random.Random):
         self.blocks, self.draw = blocks, draw
         self.tagged, self.named = draw.choice((0, 0, 0.6, 1, 1)), draw.choice((0, 0.7, 1, 1))
 
     def page(self) -> str:
-        comments = self._maybe(0.6, self._comments)
-        inner_comments = self._chance(0.25)
-        column = self._maybe(0.3, self._notice) + self._article(comments * inner_comments)
-        column += self._maybe(0.25, self._sidebar) + comments * (not inner_comments) + self._maybe(0.2, self._form)
-        if self._chance(0.6):
+        furnished = self.draw.choice((0.15, 0.5, 1, 1, 1))
+
+        def furniture(chance: float, make: Callable[[], str]) -> str:
+            return self._maybe(furnished * chance, make)
+
+        comments, inner_comments = furniture(0.7, self._comments), self._chance(0.25)
+        column = furniture(0.3, self._notice) + self._article(comments * inner_comments)
+        column += furniture(0.3, self._sidebar) + comments * (not inner_comments) + furniture(0.2, self._form)
+        if self._chance(0.5):
             column = self._part("main", "content", column)
-        middle = "".join(self.draw.sample([column, self._maybe(0.6, self._sidebar)], 2))
+        middle = "".join(self.draw.sample([column, furniture(0.6, self._sidebar)], 2))
         if self._chance(0.1):
             middle = f"<table><tr><td>{self._menu()}</td><td>{middle}</td></tr></table>"
-        top = self._maybe(0.4, self._notice) + self._maybe(0.6, self._header) + self._maybe(0.7, self._menu)
-        bottom = self._maybe(0.9, self._footer) + self._maybe(0.25, self._notice)
+        top = furniture(0.4, self._notice) + furniture(0.7, self._header) + furniture(0.8, self._menu)
+        bottom = furniture(1, self._footer) + furniture(0.25, self._notice)
         return self._wrapped(top + self._wrapped(middle) + bottom)
 
     def _article(self, comments: str) -> str:
@@ -54,6 +59,8 @@ class _Layout:
         if self._chance(0.3):
             body = self._part("div", "content", body)
         body += self._maybe(0.15 * self.tagged, self._footer) + comments
+        if self._chance(0.08):
+            return title + self._several(1, 9, lambda: f"<p{MAIN}>{self._block()}</p>") + comments
         if self._chance(0.1):
             return title + self._part("article", "content", body, MAIN)
         return self._part("article", "content", title + body, MAIN)
@@ -127,18 +134,18 @@ class _Layout:
         return content
 
     def _block(self) -> str:
-        return html.escape(self.draw.choice(self.blocks))
+        return " ".join(self.draw.choice(self.blocks))
 
     def _words(self, least: int, most: int) -> str:
-        return " ".join(self._block().split()[: self.draw.randint(least, most)])
+        return " ".join(self.draw.choice(self.blocks)[: self.draw.randint(least, most)])
 
     def _link(self, most_words: int = 2) -> str:
         return f" <a>{self._words(1, most_words)}</a>"
 
-    def _several(self, least: int, most: int, make) -> str:
+    def _several(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.draw.randint(least, most)))
 
-    def _maybe(self, chance: float, make) -> str:
+    def _maybe(self, chance: float, make: Callable[[], str]) -> str:
         return make() if self._chance(chance) else ""
 
     def _chance(self, chance: float) -> bool:

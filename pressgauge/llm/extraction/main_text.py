@@ -18,13 +18,13 @@ MAX_BLOCK_CHARS = 4000
 STAND_IN_BLOCK = "This sentence stands in for the text of a page, so that a layout has something to show."
 
 
-def fit_extractor(pages: list[str], rounds: int = 50, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def fit_extractor(pages: list[str], rounds: int = 80, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
     """Learns from pages in which ``data-main="1"`` marks the main text and ``data-main="0"`` exempts parts of it."""
     forest = Forest.of(pages)
     return fit_boosted_trees(node_features(forest), node_labels(forest), rounds, depth, rate)
 
 
-def training_pages(pages: DataFrame, count: int = 500, max_blocks: int = 2000, seed: int = 42) -> list[str]:
+def training_pages(pages: DataFrame, count: int = 1500, max_blocks: int = 2000, seed: int = 42) -> list[str]:
     """``count`` labelled pages, laid out at random around at most ``max_blocks`` blocks of text from ``pages``."""
 
     def split(texts: pa.Array) -> dict[str, list[list[str]]]:
