@@ -1,22 +1,20 @@
 """Deleting the later copies of runs of lines, found with a suffix array over line ids.
 
 A line that occurs once cannot be part of a repeat, so documents fall apart into *stretches* of repeated lines. Equal
-stretches are indexed once. In the suffix array, the occurrences of a run are an interval of neighbours whose common
-prefixes are at least as long as the run, and all but the earliest of them are copies.
+stretches are indexed once, and all but the first of them are copies from end to end. For a first one, the intervals of
+the suffix array tell how far a copy reaches from each of its lines.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.llm.corpus import WORD, document_key, let, whole_text
+from pressgauge.llm.dedup.earlier_runs import longest_earlier_runs
 from pressgauge.llm.dedup.suffix_array import suffix_array
 from pressgauge.llm.lookups import lookup_table
 from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import spread
 
-# The suffix array is scanned in at most this many parts, so that no task reads a large interval alone.
-SCAN_PARTS = 16_384
-
 
 def remove_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, and the ``removed`` maximal runs of lines.
@@ -31,13 +29,8 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame
     and other columns are ignored. The work for a document of n lines grows as n log n.
     """
     stretches = materialize(_stretches(documents, min_words))
-    first = F.min(F.struct("document", "start")).alias("first")
-    distinct = stretches.groupBy("symbols", "needs").agg(first).withColumn("sequence", F.monotonically_increasing_id())
-    distinct = materialize(distinct)
-
-    originals = distinct.join(_original_offsets(distinct), "sequence").select("first.*", "originals")
-    marked = stretches.join(lookup_table(originals), ["document", "start"], "left")
-    removals = lookup_table(_maximal_runs(marked))
+    marked = stretches.join(lookup_table(_copies_in_first_stretches(stretches)), ["document", "start"], "left")
+    removals = lookup_table(_maximal_runs(marked, min_words))
     joined = documents.select("doc_id", "text", document_key().alias("document")).join(removals, "document", "left")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("removed")))
     return joined.select("doc_id", text.alias("text"), F.coalesce("removed", F.array()).alias("removed"))
@@ -46,8 +39,7 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame
 def _stretches(documents: DataFrame, min_words: int) -> DataFrame:
     """The longest runs of repeated lines with enough words. ``start`` counts lines that are not blank.
 
-    ``symbols`` are the line ids and ``numbers`` their line numbers. ``needs`` says for each line how many lines from
-    it on make up ``min_words`` words, or is null if the stretch ends first.
+    ``symbols`` are the line ids, ``numbers`` their line numbers and ``words`` their lengths.
     """
 
     def describe(line: Column, number: Column) -> Column:
@@ -70,51 +62,35 @@ def _stretches(documents: DataFrame, min_words: int) -> DataFrame:
         "start",
         F.col("lines.symbol").alias("symbols"),
         F.col("lines.number").alias("numbers"),
-        let(F.col("lines.words"), lambda words: _lines_needed(words, min_words)).alias("needs"),
+        F.col("lines.words").alias("words"),
     )
 
 
-def _lines_needed(words: Column, min_words: int) -> Column:
-    def take(taken: Column, count: Column) -> Column:
-        return F.when(taken[1] < min_words, F.array(taken[0] + 1, taken[1] + count)).otherwise(taken)
-
-    def needed(_: Column, offset: Column) -> Column:
-        following = F.slice(words, offset + 1, min_words)
-        return F.aggregate(following, F.lit([0, 0]), take, lambda taken: F.when(taken[1] >= min_words, taken[0]))
-
-    return F.transform(words, needed)
-
-
-def _original_offsets(distinct: DataFrame) -> DataFrame:
-    """For each ``sequence``, the offsets at which its first occurrence starts a run that no earlier place starts."""
-    starts = distinct.select("sequence", "first", F.posexplode("needs").alias("offset", "need"))
-    runs = suffix_array(distinct).join(starts.where(F.col("need").isNotNull()), ["sequence", "offset"])
-    earliest = F.min(F.struct("first", "offset", "sequence")).alias("earliest")
-    originals = _with_interval(materialize(runs)).groupBy("interval").agg(earliest)
-    return originals.groupBy("earliest.sequence").agg(F.collect_list("earliest.offset").alias("originals"))
-
+def _copies_in_first_stretches(stretches: DataFrame) -> DataFrame:
+    """For the first of all equal stretches, its ``copies``: the ``offset`` and length of each run seen earlier."""
+    distinct = stretches.groupBy("symbols").agg(F.min(F.struct("document", "start")).alias("first"))
+    distinct = materialize(distinct.withColumn("sequence", F.monotonically_increasing_id()))
+    suffixes = suffix_array(distinct).join(distinct.select("sequence", "first.document.*", "first.start"), "sequence")
+    runs = longest_earlier_runs(suffixes, "doc_id", "text_hash", "start", "offset")
+    copies = F.collect_list(F.when(F.col("copied") > 0, F.struct("offset", "copied"))).alias("copies")
+    return runs.groupBy(F.struct("doc_id", "text_hash").alias("document"), "start").agg(copies)
 
-def _with_interval(runs: DataFrame) -> DataFrame:
-    """Adds the position at which each suffix's ``interval`` opens: the last one that shares too little with the one before."""
-    part_length = (runs.agg(F.max("position")).first()[0] or 0) // SCAN_PARTS + 1
-    opening = F.max(F.when(F.col("lcp") < F.col("need"), F.col("position")))
-    parts = runs.withColumn("part", F.floor(F.col("position") / part_length))
-    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = parts.groupBy("part").agg(opening.alias("last")).select("part", F.max("last").over(earlier_parts).alias("carried"))
-    scanned = parts.withColumn("opened", opening.over(Window.partitionBy("part").orderBy("position")))
-    return scanned.join(F.broadcast(carried), "part").withColumn("interval", F.coalesce("opened", "carried"))
 
+def _maximal_runs(marked: DataFrame, min_words: int) -> DataFrame:
+    """Keeps the copied runs of each ``document`` that have enough words, merged where they touch or overlap."""
 
-def _maximal_runs(marked: DataFrame) -> DataFrame:
-    """Merges the copied runs of each ``document`` where they touch or overlap."""
+    def is_long(copy: Column) -> Column:
+        # Every line has a word, so no more lines than that need to be added up.
+        words = F.slice("words", copy.offset + 1, F.least(copy.copied, F.lit(min_words)))
+        return F.aggregate(words, F.lit(0), lambda total, count: total + count) >= min_words
 
-    def span(offset: Column) -> Column:
-        stop = offset + F.col("needs")[offset]
-        lines = F.col("numbers")[offset].alias("start"), (F.col("numbers")[stop - 1] + 1).alias("end")
-        return F.struct((F.col("start") + offset).alias("place"), (F.col("start") + stop).alias("stop"), *lines)
+    def span(copy: Column) -> Column:
+        stop = copy.offset + copy.copied
+        lines = F.col("numbers")[copy.offset].alias("start"), (F.col("numbers")[stop - 1] + 1).alias("end")
+        return F.struct((F.col("start") + copy.offset).alias("place"), (F.col("start") + stop).alias("stop"), *lines)
 
-    copies = F.array_except(F.sequence(F.lit(0), F.size("needs") - 1), F.coalesce("originals", F.array()))
-    spans = marked.select("document", F.inline(F.transform(copies, span))).where(F.col("stop").isNotNull())
+    copies = F.coalesce("copies", F.array(F.struct(F.lit(0).alias("offset"), F.size("words").alias("copied"))))
+    spans = marked.select("document", F.inline(F.transform(F.filter(copies, is_long), span)))
     downwards = Window.partitionBy("document").orderBy("place")
     spans = spans.withColumn("opens", F.col("place") > F.lag("stop", 1, -1).over(downwards))
     runs = spans.withColumn("run", F.count_if("opens").over(downwards)).groupBy("document", "run")

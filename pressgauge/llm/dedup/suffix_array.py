@@ -34,7 +34,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
 
 
 def _doubled(sequences: DataFrame) -> tuple[DataFrame, int]:
-    """Every suffix with its ``ranks`` of each round that its sequence took part in, and the number of rounds.
+    """Every suffix with its ``ranks`` of each round until it is wholly compared, and the number of rounds.
 
     A sequence leaves once each of its suffixes is unique or wholly compared. Its ranks so far then decide its order.
     """
@@ -45,17 +45,16 @@ def _doubled(sequences: DataFrame) -> tuple[DataFrame, int]:
 
     active = sequences.select("sequence", F.inline(F.transform("symbols", suffix)))
     active = active.withColumns({"ranks": F.array().cast("array<long>"), "key": F.col("head")})
-    along, finished, width = Window.partitionBy("sequence"), [], HEAD
+    along, finished, compared, width = Window.partitionBy("sequence"), [], 0, HEAD
     while True:
         names = lookup_table(ranked(active.groupBy("key").count(), "rank", "key"), stored=True)
         tied = (F.col("count") > 1) & (F.col("length") >= width)
         further = F.coalesce(F.lead("rank", width).over(along.orderBy("offset")), F.lit(-1))
-        advanced = active.join(names, "key").withColumns(
-            {"ranks": F.array_append("ranks", F.col("rank")), "key": F.array("rank", further), "open": F.max(tied).over(along)}
-        )
-        advanced = materialize(advanced.drop("rank", "count"))
+        ranks = F.when(F.col("length") >= compared, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks"))
+        changes = {"ranks": ranks, "key": F.array("rank", further), "open": F.max(tied).over(along)}
+        advanced = materialize(active.join(names, "key").withColumns(changes).drop("rank", "count"))
         finished.append(advanced.where("not open").drop("key", "open"))
-        active, width = advanced.where("open").drop("open"), 2 * width
+        active, compared, width = advanced.where("open").drop("open"), width, 2 * width
         if active.isEmpty():
             return reduce(DataFrame.union, finished), len(finished)
 
