@@ -19,11 +19,13 @@ from pressgauge.llm.corpus import texts_of
 from pressgauge.llm.tokens.blocks import WORD
 from pressgauge.llm.tokens.encoder import Encoder
 from pressgauge.llm.tokens.shard import STEP, ShardReader, ShardWriter
+from pressgauge.session import MAX_PARTITIONS
 from pressgauge.sources.files import Folder
+from pressgauge.sources.sizing import cores, file_count, tasks_for
 
 MANIFEST, SHARDS = "manifest", "shards"
-# The more text is encoded together, the fewer of its words are distinct. This much takes about 150 MB of memory.
-ENCODE_BYTES = 10 << 20
+# A task encodes each distinct word once, so it pays to give it this much of the input, in pieces of the second size.
+SHARD_INPUT_BYTES, ENCODE_BYTES = 32 << 20, 2 << 20
 
 
 def write_token_ids(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, percentile: float = 90) -> None:
@@ -58,7 +60,7 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer_file: str, end_
         entry = {"part": part, "file": name, "n_documents": len(written), "n_tokens": written["n_tokens"].sum()}
         yield pa.RecordBatch.from_pylist([entry])
 
-    ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_id_ranges(documents).sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(write_shard, "part long, file string, n_documents long, n_tokens long")
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet(f"{folder}/{MANIFEST}")
@@ -82,6 +84,14 @@ def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return one_file_each.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _in_id_ranges(documents: DataFrame) -> DataFrame:
+    """The texts in ranges sized by the files behind them. Without files, Spark sizes the ranges as it shuffles."""
+    if not file_count(documents):
+        return texts_of(documents).repartitionByRange("doc_id")
+    ranges = min(tasks_for(documents, SHARD_INPUT_BYTES), MAX_PARTITIONS)
+    return texts_of(documents).repartitionByRange(max(cores(documents.sparkSession), ranges), "doc_id")
+
+
 def _documents(reader: ShardReader, shard_start: int) -> Iterator[pa.RecordBatch]:
     edges = ragged.bounds(reader.documents["n_tokens"])
     for first, last in ragged.groups(reader.documents["n_tokens"], 2 * STEP):

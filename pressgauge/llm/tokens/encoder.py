@@ -1,29 +1,30 @@
 """Encoding many texts with a tokenizer of the ``tokenizers`` library."""
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pressgauge.llm import ragged
 from pressgauge.llm.words import from_utf8_bytes, utf8_bytes
 
-SPACE = 0x20
+SPACE, STOPS = 0x20, b".,"
 # The first UTF-8 bytes of all white space outside ASCII: U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+IS_VISIBLE = np.array([byte > SPACE and byte not in WIDE_SPACE_LEADS for byte in range(256)])
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The library keeps about a hundred bytes per token while it works, so it is given little at a time.
-CALL_BYTES = 1 << 14
-# How many ids are copied from the distinct pieces at a time, which bounds the index arrays.
-COPY_IDS = 1 << 18
+CALL_BYTES = 1 << 12
+# Beyond this much memory, the remembered pieces are forgotten.
+MEMORY_BYTES = 48 << 20
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level BPE tokenizer never joins anything across the start of a space that a visible character follows. Texts
-    are cut there, and each distinct piece is encoded once, which is several times faster. Any other kind of tokenizer
-    gets the whole texts.
+    A byte-level BPE tokenizer never joins a space that a visible character follows to what precedes it, nor a stop or
+    comma to a letter. Texts are cut there, and each distinct piece is encoded once and remembered, which is several
+    times faster. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,6 +32,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._token_bytes = _token_bytes(self.tokenizer)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
@@ -42,23 +44,38 @@ class Encoder:
         text_edges = ragged.bounds(lengths)
         piece_edges = _piece_edges(data, text_edges)
         pieces = from_utf8_bytes(data, piece_edges).dictionary_encode()
-        known_ids, known_edges = self._encode_pieces(pieces.dictionary)
-        codes = pieces.indices.to_numpy()
-        counts = np.diff(known_edges)[codes]
-        copied = (
-            known_ids[ragged.ranges(known_edges[codes[first:last]], counts[first:last])]
-            for first, last in ragged.groups(counts, COPY_IDS)
-        )
+        places, codes = self._remember(pieces.dictionary), pieces.indices.to_numpy()
+        starts, counts = self._id_edges[places][codes], np.diff(self._id_edges)[places][codes]
         pieces_per_text = np.diff(np.searchsorted(piece_edges, text_edges))
-        return np.concatenate([known_ids[:0], *copied]), ragged.sums(counts, pieces_per_text, np.int64)
+        return self._piece_ids[ragged.ranges(starts, counts)], ragged.sums(counts, pieces_per_text, np.int64)
+
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        """Encodes those of the distinct pieces that are new, and returns the place of each in the memory."""
+        if self._pieces.nbytes + self._piece_ids.nbytes + self._id_edges.nbytes > MEMORY_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+
+        ids, edges = self._encode_pieces(new)
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._id_edges = np.concatenate([self._id_edges, len(self._piece_ids) + edges[1:]])
+        self._piece_ids = np.concatenate([self._piece_ids, ids])
+        return places
+
+    def _forget(self) -> None:
+        self._pieces = pa.array([], pa.string())
+        self._piece_ids, self._id_edges = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces and where each piece's begin. Pieces that start at a cut can share one call."""
+        """The ids of all pieces and where each piece's begin. Pieces that start a word can share one call."""
         data, lengths = utf8_bytes(pieces)
         edges = ragged.bounds(lengths)
         starts = edges[:-1]
-        at_cut = (lengths > 1) & _is_cut(data[starts], data[np.minimum(starts + 1, len(data) - 1)])
-        opens_call = ~at_cut | (np.diff(starts // CALL_BYTES, prepend=-1) > 0)
+        starts_word = (data[starts] == SPACE) & IS_VISIBLE[data[starts + (lengths > 1)]]
+        opens_call = ~starts_word | (np.diff(starts // CALL_BYTES, prepend=-1) > 0)
         calls = from_utf8_bytes(data, np.append(starts[opens_call], len(data)))
         ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids, calls.to_pylist())])
         return ids, np.searchsorted(ragged.bounds(self._token_bytes[ids]), edges)
@@ -67,15 +84,13 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
-def _is_cut(byte: np.ndarray, following: np.ndarray) -> np.ndarray:
-    visible = np.arange(256) > SPACE
-    visible[list(WIDE_SPACE_LEADS)] = False
-    return (byte == SPACE) & visible[following]
-
-
 def _piece_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[:-2] = _is_cut(data[:-1], data[1:])
+    spaces = np.flatnonzero(data[:-1] == SPACE)
+    is_edge[spaces] = IS_VISIBLE[data[spaces + 1]]
+    for stop in STOPS:
+        before = np.flatnonzero(data[1:] == stop)
+        is_edge[before + 1] = IS_LETTER[data[before]]
     # What follows the last byte of a text belongs to the next one and says nothing about a cut.
     is_edge[text_edges - 1] = False
     is_edge[text_edges] = True
@@ -94,11 +109,10 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        and not any(token.lstrip or token.rstrip or {*token.content} & {*" .,"} for token in added.values())
     ):
         return None
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    spelled = ((number, token) for token, number in vocabulary.items())
-    for number, token in itertools.chain(spelled, ((number, t.content.encode()) for number, t in added.items())):
-        lengths[number] = len(token)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
     return lengths
