@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         size_shuffles(spark, size)
     try:
         result = jobs()[options.job](spark, options.data_dir, settings)
-    except (study.StudyStopped, MissingColumnError, FileNotFoundError) as error:
+    except (MissingColumnError, FileNotFoundError) as error:
         logging.error("%s", error)
         return 1
     if options.output:
@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--as-of", type=_utc_time, help=f"the current time in ISO format, or 'now' (default: {DEFAULTS.as_of})")
     add("--lookback-hours", type=int, help=f"default: {DEFAULTS.lookback_hours}")
     add("--pair", action="append", type=_assignment, metavar="COUNTRY=SYMBOL", help="in place of market_pairs")
+    add("--bar-source", help="price_bars (the default) or intraday_bars")
     add("--model", dest="model_name", help="logistic, forest, boosted (the default) or network")
     add("--no-cache", dest="use_cache", action="store_false", help="neither store nor reuse the news stages")
     add("--reuse-forecast-table", action="store_true", help="train or score on the table in the store as it is")

@@ -5,6 +5,7 @@ inputs of each past row, the newest row attends to the recent ones, and a gated
 Spark builds every row's history with a window, and training is data-parallel over all pairs.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 
 from pressgauge.columns import QUANTILE_COLUMNS, QUANTILE_LEVELS
 from pressgauge.models.arrays import small_table, with_computed
-from pressgauge.models.descent import ASSESS_ROWS, Learner, logistic, split_parameters, train_epoch
+from pressgauge.models.descent import ASSESS_ROWS, Learner, assess, logistic, split_parameters, train_epoch
 from pressgauge.models.quantiles import outcome_quantiles
 from pressgauge.models.shards import sharded
 from pressgauge.operators.series import Frame, Series
+from pressgauge.operators.splits import IS_TEST, IS_TRAIN
+from pressgauge.sources.files import materialize
+
+logger = logging.getLogger(__name__)
 
 LEVELS = np.array(QUANTILE_LEVELS, np.float32)
 
@@ -182,16 +187,26 @@ class AttentionForecaster:
 
 def fit_attention_forecaster(
     rows: DataFrame, series: Series, features: Sequence[str], outcome: str, settings: AttentionSettings, seed: int
-) -> AttentionForecaster:
-    """Trains on rows that have the features and their own ``bar_return``."""
-    constants, scale = outcome_quantiles(rows, outcome)
+) -> tuple[AttentionForecaster, list[float]]:
+    """Trains on the training rows, which have the features and their own ``bar_return``.
+
+    Also returns the mean pinball loss on the test rows after each epoch. It never influences the model.
+    """
+    constants, scale = outcome_quantiles(rows.where(IS_TRAIN), outcome)
     length, inputs = settings.history_rows, len(features) + 3
     first_forecasts = [constant / scale for constant in constants]
     layers = AttentionLayers(length, inputs, settings.hidden_size, settings.dropout, first_forecasts)
     learner = Learner.start(layers, settings.learning_rate, settings.batch_rows, seed)
     histories = with_history(rows, series, features, scale, length).withColumn("_scaled", F.col(outcome) / scale)
-    with sharded(histories, ["history", "_scaled"], dtype=np.float32, width=length * inputs + 1) as shards:
+    histories, width, losses = materialize(histories), length * inputs + 1, []
+    with (
+        sharded(histories.where(IS_TRAIN), ["history", "_scaled"], dtype=np.float32, width=width) as taught,
+        sharded(histories.where(IS_TEST), ["history", "_scaled"], dtype=np.float32, width=width) as held_out,
+    ):
         # The slope of the pinball loss does not vanish near the optimum, so the steps must shrink to settle.
         for rate in np.linspace(settings.learning_rate, 0, settings.epochs, endpoint=False):
-            (learner,) = train_epoch(shards, [replace(learner, learning_rate=float(rate))])
-    return AttentionForecaster(tuple(features), scale, layers, learner.parameters)
+            (learner,) = train_epoch(taught, [replace(learner, learning_rate=float(rate))])
+            for by_level in assess(held_out, [learner]):
+                losses.append(float(scale * by_level.mean() / held_out.rows))
+                logger.info("Epoch %d of %d: validation loss %.6g", learner.epoch, settings.epochs, losses[-1])
+    return AttentionForecaster(tuple(features), scale, layers, learner.parameters), losses

@@ -38,12 +38,12 @@ class Embedder(Protocol):
     Attributes:
         model_id: Tells the stored vectors of different models apart.
         max_tasks: The most tasks that may call the model at once, if a service sets a limit.
-        texts_per_commit: How much work a stop may lose.
+        texts_per_commit: How much work a stop may lose. None means a few tasks for every core.
     """
 
     model_id: str
     max_tasks: int | None
-    texts_per_commit: int
+    texts_per_commit: int | None
 
     def embed(self, texts: pa.Array) -> Outcome: ...
 
@@ -58,7 +58,7 @@ class HashingEmbedder:
 
     width: int = DEFAULT_WIDTH
     max_tasks: int | None = None
-    texts_per_commit: int = 1_000_000_000
+    texts_per_commit: int | None = None
 
     @property
     def model_id(self) -> str:

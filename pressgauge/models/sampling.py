@@ -1,21 +1,22 @@
 """Approximate Shapley values for any model that can score a matrix.
 
-A row is explained against all rows of its group. For a few of them, the row's features are switched in one at a
-time, in a random order and in its reverse, and each feature is credited with the change it causes.
+A row is explained against all rows of its group. Each row gets its own partners from the whole group: its neighbours
+in a random order. For each partner, the row's features are switched in one at a time, in a random order and in its
+reverse, and each feature is credited with the change it causes.
 
-The rest of the group enters through an identity: explaining ``a`` against ``b`` is the opposite of explaining ``b``
-against ``a``, so a feature's exact values average zero over the group. Subtracting the estimates' average removes
-the bias of the sample and makes each row's values add up to its output minus the group's exact mean. What remains
-approximate is only the part that comes from features interacting.
+Which partners a row happens to get would dominate that estimate. So the walk goes on from each partner to the group's
+mean row, and the group's average of the result is subtracted, since a feature's exact values average zero. Each row's
+values then add up to its output minus the group's exact mean, and only the interplay of features is approximate.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.models.arrays import per_feature, per_model
+from pressgauge.operators.series import Frame, Series
 from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import balance, broadcast_if_small
 
@@ -46,12 +47,18 @@ def explain_by_sampling(
     def estimate(model: Model, matrix: np.ndarray) -> np.ndarray:
         """The model's output, followed by each feature's credit."""
         own, sizes = matrix[:, :width], matrix[:, width]
-        backgrounds = matrix[:, width + 1 :].reshape(-1, samples, width)
-        return np.column_stack([model(own), _credit(model, own, backgrounds, sizes, orders)])
-
-    drawn = broadcast_if_small(materialize(_backgrounds(rows, features, group, keep, samples)))
-    paired = balance(rows.join(drawn, group), keep, ROWS_PER_TASK, rows.count())
-    estimates = materialize(per_model(paired, models, [*features, "size", "background"], estimate, [*keep, *features]))
+        centre, *partners = np.split(matrix[:, width + 1 :], 1 + samples, axis=1)
+        credit = np.zeros(own.shape)
+        for sample, (partner, turn) in enumerate(zip(partners, orders, strict=True)):
+            # In a small group, some partners are used once more than others.
+            uses = (samples - sample % sizes + sizes - 1) // sizes
+            credit += (_credit(model, own, partner, turn) + _credit(model, partner, centre, turn)) / (sizes * uses)[:, None]
+        return np.column_stack([model(own), credit])
+
+    centres = rows.groupBy(*group).agg(F.array(*(F.avg(name).cast("float") for name in features)).alias("centre"))
+    paired = _with_partners(rows, features, group, keep, samples).join(broadcast_if_small(materialize(centres)), group)
+    paired, inputs = balance(paired, keep, ROWS_PER_TASK, rows.count()), [*features, "size", "centre", "partners"]
+    estimates = materialize(per_model(paired, models, inputs, estimate, [*keep, *features]))
 
     values, means = F.col("values"), F.col("means")
     averages = F.array(*(F.avg(values[place]) for place in range(width + 1))).alias("means")
@@ -62,30 +69,31 @@ def explain_by_sampling(
     )
 
 
-def _backgrounds(
+def _with_partners(
     rows: DataFrame, features: Sequence[str], group: list[str], identity: Sequence[str], samples: int
 ) -> DataFrame:
-    """Per group, the features of ``size`` rows drawn by hash, repeated until there are ``samples`` of them."""
-    draw = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(SEED), *identity), *identity))
-    drawn = rows.select(*group, draw.alias("draw"), F.array(*features).alias("values")).where(F.col("draw") <= samples)
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("draw", "values")))["values"])
-    repeated = F.slice(F.flatten(F.array_repeat(in_order, samples)), 1, samples * len(features))
-    return drawn.groupBy(*group).agg(F.count("*").alias("size"), repeated.alias("background"))
-
-
-def _credit(
-    model: Model, own: np.ndarray, backgrounds: np.ndarray, sizes: np.ndarray, orders: Sequence[np.ndarray]
-) -> np.ndarray:
-    """Each feature's mean credit. ``orders`` give every feature its turn; single precision is ample for a sample."""
-    own, backgrounds, width = own.astype(np.float32), backgrounds.astype(np.float32), own.shape[1]
-    credit = np.zeros(own.shape)
-    for sample, turn in enumerate(orders):
-        switched = turn < np.arange(width + 1)[:, None]
-        # One closed walk: from the background to the row, then back again with the features in the same order.
-        walk = np.concatenate([switched, ~switched[1:-1]])
-        mixed = np.where(walk, own[:, None, :], backgrounds[:, sample, None, :])
-        outputs = model(mixed.reshape(-1, width)).reshape(len(own), -1)
-        changes = np.roll(outputs, -1, axis=1) - outputs
-        uses = (len(orders) - sample % sizes + sizes - 1) // sizes
-        credit += (changes[:, turn] - changes[:, width + turn]) / (2 * sizes * uses)[:, None]
-    return credit
+    """Adds the features of the ``size`` nearest rows in hash order, repeated until there are ``samples`` of them."""
+    reach = samples - 1
+
+    def nearest(part: DataFrame, frame: Frame) -> DataFrame:
+        near = F.collect_list(F.array(*features)).over(frame.window.rowsBetween(-reach, reach))
+        own_place = F.count("*").over(frame.trailing(samples))
+        first = F.greatest(F.least(own_place - samples // 2, F.size(near) - reach), F.lit(1))
+        return part.withColumn("partners", F.slice(near, first.cast("int"), samples))
+
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(SEED), *identity))
+    paired = Series.measure(rows, group, ["_draw", *identity]).sliding(drawn, nearest, before=reach, after=reach)
+    repeated = F.slice(F.flatten(F.array_repeat(F.flatten("partners"), samples)), 1, samples * len(features))
+    return paired.withColumns({"size": F.size("partners"), "partners": repeated})
+
+
+def _credit(model: Model, own: np.ndarray, background: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """Each feature's credit when it is switched at its ``turn``. Single precision is ample for a sample."""
+    width = own.shape[1]
+    switched = turn < np.arange(width + 1)[:, None]
+    # One closed walk: from the background to the row, then back again with the features in the same order.
+    walk = np.concatenate([switched, ~switched[1:-1]])
+    mixed = np.where(walk, own.astype(np.float32)[:, None], background.astype(np.float32)[:, None])
+    outputs = model(mixed.reshape(-1, width)).reshape(len(own), -1)
+    changes = np.roll(outputs, -1, axis=1) - outputs
+    return (changes[:, turn] - changes[:, width + turn]) / 2

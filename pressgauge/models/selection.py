@@ -15,8 +15,6 @@ from pressgauge.models.shards import Shards, sharded
 
 logger = logging.getLogger(__name__)
 
-# So many consecutive epochs are measured together, in one pass over the rows.
-EPOCHS_PER_ASSESSMENT = 5
 
 TRIALS = 20
 TRIAL_EPOCHS = 10
@@ -99,15 +97,14 @@ def fit_keeping_best(
     columns = [*features, label]
     with sharded(train, columns, dtype=np.float32) as taught, sharded(validation, columns) as held_out:
         while taught.rows and held_out.rows and learner.epoch < settings.epochs:
-            stages = train_epochs(taught, learner, min(EPOCHS_PER_ASSESSMENT, settings.epochs - learner.epoch))
-            for learner, (loss, _), (_, correct) in zip(stages, assess(taught, stages), assess(held_out, stages)):
-                accuracy = correct / held_out.rows
-                logger.info("Epoch %d of %d: validation accuracy %.4f", learner.epoch, settings.epochs, accuracy)
-                improved, best = bool(correct > best), max(correct, best)
-                if improved:
-                    save(GatedNetwork(tuple(features), learner.architecture, learner.parameters), learner.epoch)
-                mean_loss = loss / taught.rows
-                history.append(Epoch(learner.epoch, held_out.rows, int(correct), accuracy, mean_loss, improved))
+            (learner,) = train_epoch(taught, [learner])
+            (loss, _), (_, correct) = (assess(shards, [learner])[0] for shards in (taught, held_out))
+            accuracy = correct / held_out.rows
+            logger.info("Epoch %d of %d: validation accuracy %.4f", learner.epoch, settings.epochs, accuracy)
+            improved, best = bool(correct > best), max(correct, best)
+            if improved:
+                save(GatedNetwork(tuple(features), learner.architecture, learner.parameters), learner.epoch)
+            history.append(Epoch(learner.epoch, held_out.rows, int(correct), accuracy, loss / taught.rows, improved))
     return history
 
 

@@ -57,6 +57,13 @@ def to_utc_hours(local_bars: DataFrame) -> DataFrame:
     )
 
 
+def as_price_bars(utc_hours: DataFrame) -> DataFrame:
+    """The result of :func:`to_utc_hours` in the form of ``price_bars``, each hour as if downloaded when it ended."""
+    return utc_hours.selectExpr(
+        "symbol", "utc_hour AS bar_time", *QUOTE, "'UTC' AS exchange_zone", "utc_hour + INTERVAL 1 HOUR AS fetched_at"
+    )
+
+
 def merge_downloads(table: KeyedTable, downloads: DataFrame) -> DataFrame:
     """Merges one delivery into a table keyed by symbol and bar time, and returns the rows that changed.
 

@@ -14,7 +14,7 @@ from pressgauge.functions.vectors import PACKED_TYPE
 from pressgauge.models.embedders import Embedder
 from pressgauge.operators.keys import SLICE_ROWS, hot_keys, hot_keys_of_counts, into_every_slice, into_one_slice
 from pressgauge.sources.files import Folder, materialize
-from pressgauge.sources.sizing import balance
+from pressgauge.sources.sizing import balance, cores
 from pressgauge.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -23,8 +23,8 @@ OUTCOME_SCHEMA = f"status string, attempts int, wait_seconds int, embedding {PAC
 # Texts per call of an embedder, which bounds the memory that a task needs for wide, dense vectors.
 TEXTS_PER_CALL = 2048
 TEXTS_PER_TASK = 200_000
-# A run with more than a few texts saves its progress at least once before its end.
-FEW_TEXTS, MIN_COMMITS = 500, 2
+# A commit holds at most this many tasks for every core, and a run saves its progress at least once before its end.
+WAVES_PER_COMMIT, MIN_COMMITS = 4, 2
 
 
 def embed(rows: DataFrame, text: str, embedder: Embedder, keep_text: bool = False) -> DataFrame:
@@ -94,7 +94,7 @@ class EmbeddingStore:
         keyed = rows.withColumn("text_key", text_key(F.col(text)))
         hot = hot_keys(keyed, ["text_key"]) if hot is None else hot
         vectors = into_every_slice(self.read().select("text_key", "embedding"), ["text_key"], hot)
-        joined = into_one_slice(keyed, ["text_key"], hot).join(vectors, ["text_key", "_slice"], "left")
+        joined = into_one_slice(keyed, ["text_key"], hot, rows.columns).join(vectors, ["text_key", "_slice"], "left")
         return joined.select(*rows.columns, "embedding")
 
     def _offer(self, rows: DataFrame, text: str) -> DataFrame:
@@ -110,7 +110,8 @@ class EmbeddingStore:
         run_no = self._table.notes.get("run_no", 0) + 1
         labels = F.lit(self._embedder.model_id).alias("model_id"), F.lit(run_no).alias("run_no")
         distinct, missing = offered.agg(F.count("*"), F.count("text")).first()
-        commits = max(math.ceil(missing / self._embedder.texts_per_commit), min_commits if missing > FEW_TEXTS else 1)
+        per_commit = self._embedder.texts_per_commit or WAVES_PER_COMMIT * cores(offered.sparkSession) * TEXTS_PER_TASK
+        commits = max(math.ceil(missing / per_commit), min(min_commits, missing), 1)
 
         pending = offered.where("text IS NOT NULL").withColumn("part", F.pmod(F.xxhash64("text_key"), F.lit(commits)))
         if commits > MIN_COMMITS:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.columns import COUNTRY_CODES
-from pressgauge.functions.entities import PACKED_COLUMNS, short_lists
+from pressgauge.functions.entities import PACKED_COLUMNS, SHORT_LISTS, short_lists
 from pressgauge.functions.numbers import finite
 from pressgauge.functions.times import pack_time, time_literal, unpack_date, unpack_time
 from pressgauge.functions.wording import summary
@@ -109,16 +109,23 @@ def parse_events(events: DataFrame) -> DataFrame:
 
 def join_documents(events: DataFrame, docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Each event once per annotation row of its URL, or once with nulls if there is none."""
-    events = events.drop("ingested_at")
-    annotations = _replaced(
-        docs.drop("ingested_at").where(F.col("documentidentifier").isNotNull()),
-        gkg_date=unpack_time(F.col("gkg_date")).alias("doc_time"),
-        documentidentifier=F.col("documentidentifier").alias("sourceurl"),
-    )
-    joined = join_sliced(events, annotations, ["sourceurl"], "left", slice_rows)
+    events, annotations = events.drop("ingested_at"), _as_in_extract(docs)
+    joined = join_sliced(events, annotations, ["sourceurl"], "left", slice_rows, identity=["gkgrecordid"])
     return joined.select(*events.columns, *annotations.drop("sourceurl").columns)
 
 
+def parse_lists(docs: DataFrame) -> DataFrame:
+    """Each annotation once, with only its id, its URL and the four short entity lists."""
+    return docs.withColumns(short_lists()).select("gkgrecordid", "documentidentifier", *SHORT_LISTS).distinct()
+
+
+def with_whole_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Completes rows that were joined with :func:`parse_lists`: adds each annotation's other columns, and its copies."""
+    annotated = F.col("gkgrecordid").isNotNull()
+    whole = join_sliced(rows.where(annotated), _as_in_extract(docs).drop("sourceurl"), ["gkgrecordid"], "inner")
+    return whole.unionByName(rows.where(~annotated), allowMissingColumns=True)
+
+
 def count_documents(events: DataFrame, docs: DataFrame, *aggregates: Column) -> DataFrame:
     """Adds ``documents``, the number of annotation rows of the event's URL, and any further aggregates of them.
 
@@ -138,7 +145,12 @@ def extract_rows_of_event() -> Column:
 def summarize(extract: DataFrame) -> DataFrame:
     """Adds the four short entity lists and ``combined``, the summary to embed."""
     require_columns(extract, SUMMARY_INPUTS, "The extract")
-    return extract.withColumns(short_lists()).withColumn("combined", summary(F.col("event_date")))
+    return with_summary(extract.withColumns(short_lists()))
+
+
+def with_summary(listed: DataFrame) -> DataFrame:
+    """Adds ``combined`` to rows that have the short lists. Rows without an annotation get empty lists."""
+    return listed.fillna("", list(SHORT_LISTS)).withColumn("combined", summary(F.col("event_date")))
 
 
 def merge_latest_events(table: KeyedTable, country_events: DataFrame, **notes: object) -> None:
@@ -155,5 +167,13 @@ def merge_latest_events(table: KeyedTable, country_events: DataFrame, **notes: o
     table.upsert(changed.withColumn("times_written", times_written).drop("stored"), **notes)
 
 
+def _as_in_extract(docs: DataFrame) -> DataFrame:
+    return _replaced(
+        docs.drop("ingested_at").where(F.col("documentidentifier").isNotNull()),
+        gkg_date=unpack_time(F.col("gkg_date")).alias("doc_time"),
+        documentidentifier=F.col("documentidentifier").alias("sourceurl"),
+    )
+
+
 def _replaced(rows: DataFrame, **replacements: Column) -> DataFrame:
     return rows.select(*(replacements.get(name, name) for name in rows.columns))

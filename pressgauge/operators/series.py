@@ -89,6 +89,30 @@ class LastKnown:
         return F.coalesce(own, others)
 
 
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of the series up to the current row, whose partial results ``merge`` combines: a product, say."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+    def over(self, frame: Frame) -> Column:
+        return self.aggregate(self.value).over(frame.up_to())
+
+    def of_piece(self, order: Column) -> Column:
+        return self.aggregate(self.value)
+
+    def from_other_pieces(self, of_piece: Column, pieces: Frame) -> Column:
+        return self.aggregate(of_piece).over(pieces.up_to(-1))
+
+    def combine(self, own: Column, others: Column) -> Column:
+        return F.coalesce(self.merge(own, others), own, others)
+
+
+Accumulator = RunningSum | LastKnown | Running
+
+
 def row_number() -> RunningSum:
     """A row's place in its series, from 1."""
     return RunningSum(F.lit(1))
@@ -147,7 +171,7 @@ class Series:
         """Shuffles once, by all keys or some, for all later groupings and windows, if whole series fit into tasks."""
         return rows if self.in_pieces else rows.repartition(self.partitions, *(some_keys or self.keys))
 
-    def accumulate(self, rows: DataFrame, **columns: RunningSum | LastKnown) -> DataFrame:
+    def accumulate(self, rows: DataFrame, **columns: Accumulator) -> DataFrame:
         """Adds columns that depend on the whole past of a series.
 
         In pieces, each piece is reduced to one row, those rows are accumulated, and the result is handed back.
@@ -196,7 +220,7 @@ class Series:
 
         return self.sliding(rows, look_ahead, after=1)
 
-    def _hand_overs(self, pieces: DataFrame, columns: dict[str, RunningSum | LastKnown]) -> DataFrame:
+    def _hand_overs(self, pieces: DataFrame, columns: dict[str, Accumulator]) -> DataFrame:
         order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         totals = pieces.groupBy(*self.keys, "_piece").agg(
             *(running.of_piece(order).alias(name) for name, running in columns.items())

@@ -89,7 +89,7 @@ def refresh_hourly_series(spark: SparkSession, data_dir: str, settings: Settings
 def _land(run: Run, table: str) -> DataFrame:
     row_id, packed_time = NEWS_FEEDS[table]
     feed = LandedFeed(run.store / f"landed/{table}")
-    feed.land(run.source(table), packed_time)
+    feed.land(run.source(table), packed_time, run.settings.reload_days)
     landed = F.col("outcome") == "landed"
     return feed.read().groupBy(F.lit(table).alias("source"), INGEST_DAY).agg(
         F.count_if(landed).alias("landed_rows"),

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.functions.entities import SHORT_LISTS
 from pressgauge.functions.vectors import PACKED_TYPE
 from pressgauge.operators import news
 from pressgauge.operators.embedding import EmbeddingStore
@@ -14,10 +15,13 @@ from pressgauge.operators.hourly import hourly_measures
 from pressgauge.operators.news import Lookback
 from pressgauge.plans.run import Run
 from pressgauge.sources.files import materialize
+from pressgauge.sources.sizing import spread
 from pressgauge.sources.snapshots import Snapshot, SnapshotStore
 
 logger = logging.getLogger(__name__)
 
+ENRICHMENTS = (*SHORT_LISTS, "combined", "embedding")
+
 
 class NewsStages:
     """The news of a run's countries within one lookback, whose ``as_of`` also decides which snapshots are fresh."""
@@ -47,33 +51,49 @@ class NewsStages:
         return self._fresh(self._raw_store) or self._keep(self._raw_store, self.joined(), self.lookback.as_of)
 
     def enriched(self) -> Snapshot:
-        """The stored extract with entity lists, summaries and embeddings. A fresh one skips all earlier stages."""
+        """The stored extract with entity lists, summaries and embeddings. A fresh one skips all earlier stages.
+
+        Built from the feeds, each annotation's lists are parsed once and vectors are attached to narrow rows. The wide
+        annotation columns are joined last, and the extract is then stored as a projection of the result.
+        """
         if stored := self._fresh(self._enriched_store):
             return stored
-        extract = self.extract()
-        summarized = news.summarize(extract.rows)
-        if extract.rows.isEmpty():
-            logger.warning("No news was found for these countries and this lookback, so nothing is enriched or stored")
-            return Snapshot(summarized.withColumn("embedding", F.lit(None).cast(PACKED_TYPE)), extract.data_time, False)
-        embedded = embedding_store(self.run).with_embeddings(summarized, "combined")
-        return self._keep(self._enriched_store, embedded, extract.data_time)
+        if extract := self._fresh(self._raw_store):
+            return self._keep(self._enriched_store, self._embedded(news.summarize(extract.rows)), extract.data_time)
 
-    def hourly(self) -> DataFrame:
-        """The six measures per country and hour, computed once.
+        columns, lists = self.joined().columns, materialize(news.parse_lists(spread(self.annotations())))
+        embedded = self._embedded(news.with_summary(news.join_documents(self.articles(), lists)))
+        rows = news.with_whole_documents(embedded, self.annotations())
+        enriched = self._keep(self._enriched_store, rows.select(*columns, *ENRICHMENTS), self.lookback.as_of)
+        if self.run.settings.use_cache:
+            self._keep(self._raw_store, enriched.rows.select(*columns), self.lookback.as_of)
+        return enriched
+
+    def hourly(self, keep: bool = False) -> DataFrame:
+        """The six measures per country and hour, computed once, and with ``keep`` stored for later runs.
 
         A fresh snapshot is used if there is one. Otherwise annotations are only counted per URL, not joined,
         because the measures need none of their text.
         """
         if (self.run.store / "snapshots").exists():
+            if stored := self._fresh(self._hourly_store):
+                return stored.rows
             if stored := self._fresh(self._enriched_store) or self._fresh(self._raw_store):
                 return materialize(hourly_measures(stored.rows))
         counted = news.count_documents(self.articles(), self.annotations())
-        return materialize(hourly_measures(counted, news.extract_rows_of_event()))
+        measures = hourly_measures(counted, news.extract_rows_of_event())
+        return self._keep(self._hourly_store, measures, self.lookback.as_of).rows if keep else materialize(measures)
+
+    def _embedded(self, summarized: DataFrame) -> DataFrame:
+        summarized = materialize(summarized)
+        if summarized.isEmpty():
+            logger.warning("No news was found for these countries and this lookback, so nothing is enriched or stored")
+            return summarized.withColumn("embedding", F.lit(None).cast(PACKED_TYPE))
+        return embedding_store(self.run).with_embeddings(summarized, "combined")
 
-    def store_for_later_runs(self) -> None:
-        """Makes sure that a fresh snapshot exists, unless caching is off."""
-        if self.run.settings.use_cache and not self._fresh(self._enriched_store):
-            self.extract()
+    @cached_property
+    def _hourly_store(self) -> SnapshotStore:
+        return self._store("hourly", self.run.settings.raw_expiry)
 
     @cached_property
     def _raw_store(self) -> SnapshotStore:
@@ -103,9 +123,9 @@ class NewsStages:
         return Snapshot(materialize(rows), data_time, reused=False)
 
 
-def hourly_news(run: Run) -> DataFrame:
+def hourly_news(run: Run, keep: bool = False) -> DataFrame:
     """The hourly measures of the run's own lookback, shared by all its steps."""
-    return run.once("hourly_news", NewsStages(run).hourly)
+    return run.once("hourly_news", lambda: NewsStages(run).hourly(keep))
 
 
 def embedding_store(run: Run) -> EmbeddingStore:

@@ -15,11 +15,14 @@ from pressgauge.columns import PAIR
 from pressgauge.functions.numbers import multiset_hash
 from pressgauge.functions.times import floor_hour, time_literal
 from pressgauge.models.arrays import small_table
+from pressgauge.operators.bars import as_price_bars, to_utc_hours
 from pressgauge.operators.market import pair_series
+from pressgauge.operators.news import MAX_LISTED_COUNTRIES
 from pressgauge.operators.series import Series
 from pressgauge.settings import Settings
-from pressgauge.sources.files import Folder, shared_folder
+from pressgauge.sources.files import Folder, materialize, shared_folder
 from pressgauge.sources.readers import read_table
+from pressgauge.sources.sizing import collect_bounded
 from pressgauge.sources.tables import KeyedTable, Layout, Table
 
 logger = logging.getLogger(__name__)
@@ -46,20 +49,24 @@ class Run:
         return self.settings.location(self.data_dir, table)
 
     def source(self, table: str) -> DataFrame:
-        """An input table with its declared schema."""
+        """An input table with its declared schema. Merged intraday bars are stored as ``merged_bars`` when first used."""
+        if table == "price_bars" and self.settings.bar_source == "intraday_bars":
+            merged = as_price_bars(to_utc_hours(self.source("intraday_bars")))
+            return self.once(table, lambda: self.write("merged_bars", merged))
         return self.once(table, lambda: read_table(self.spark, table, self.location(table), self.settings.file_format))
 
     @cached_property
     def pairs(self) -> DataFrame:
         """The countries and symbols to study together."""
-        if self.settings.pairs is None:
-            return self.source("market_pairs").select(*PAIR)
-        rows = [dict(zip(PAIR, pair, strict=True)) for pair in sorted(set(self.settings.pairs))]
-        return small_table(self.spark, rows, "country string, symbol string")
+        if self.settings.pairs is not None or self.settings.bar_source == "price_bars":
+            return self._listed_pairs
+        codes = [code for (code,) in collect_bounded(self.countries, MAX_LISTED_COUNTRIES, "countries")]
+        every_country = F.explode(F.lit(codes).cast("array<string>")).alias("country")
+        return materialize(self.source("price_bars").select("symbol").distinct().select(every_country, "symbol"))
 
     @cached_property
     def countries(self) -> DataFrame:
-        return self.pairs.select("country").distinct()
+        return self._listed_pairs.select("country").distinct()
 
     @cached_property
     def countries_digest(self) -> str:
@@ -112,6 +119,13 @@ class Run:
             submitted = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
             return [future.result() for future in submitted]
 
+    @cached_property
+    def _listed_pairs(self) -> DataFrame:
+        if self.settings.pairs is None:
+            return self.source("market_pairs").select(*PAIR)
+        rows = [dict(zip(PAIR, pair, strict=True)) for pair in sorted(set(self.settings.pairs))]
+        return small_table(self.spark, rows, "country string, symbol string")
+
     def _open_store(self) -> Folder:
         """The folder for stages, models and reports. It comes into being with the first write."""
         if self.settings.store_dir is not None:

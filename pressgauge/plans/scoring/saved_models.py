@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pressgauge.columns import FEATURES, PAIR, PAIR_BAR
 from pressgauge.models import network, trees
 from pressgauge.operators import metrics
+from pressgauge.operators.backtest import backtest
+from pressgauge.operators.series import Series
 from pressgauge.operators.splits import IS_TEST
 from pressgauge.plans.features.stages import SCORED_ROW, forecast_view
 from pressgauge.plans.run import Run
@@ -42,6 +44,15 @@ def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return metrics.threshold_sweep(_tree_scores(Run(spark, data_dir, settings), IS_TEST), ["family"])
 
 
+def backtest_direction_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replays each tree model's test predictions as a rule to hold or stay out, and compares it with always holding."""
+    run = Run(spark, data_dir, settings)
+    models, test = trees.load_ensembles(run.source("saved_trees"), FEATURES), forecast_view(run).where(IS_TEST)
+    signals = metrics.with_prediction(trees.score_ensembles(test, models, FEATURES, [*PAIR_BAR, "next_return"]))
+    outcomes = backtest(signals, Series.measure(test, PAIR, ["bar_time"], settings.task_rows).divided_by("family"))
+    return outcomes.select("family", *outcomes.drop("family").columns)
+
+
 def explain_saved_trees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attributes each tree model's output for every test row to the nine features, by exact Shapley values."""
     run = Run(spark, data_dir, settings)

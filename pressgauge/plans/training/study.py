@@ -14,7 +14,7 @@ from pressgauge.operators.metrics import METRICS, classification_metrics, featur
 from pressgauge.operators.scaling import apply_scaler
 from pressgauge.operators.splits import IS_TEST, IS_TRAIN, shuffled_split
 from pressgauge.plans.features.stages import feature_rows, readiness, stored_scaler
-from pressgauge.plans.news.stages import NewsStages
+from pressgauge.plans.news.stages import hourly_news
 from pressgauge.plans.run import Run
 from pressgauge.plans.training.tuning import EPOCH_SCHEMA, train_keeping_best
 from pressgauge.settings import DEFAULTS, Settings
@@ -32,24 +32,17 @@ STOP_MESSAGES = {
 }
 
 
-class StudyStopped(RuntimeError):
-    """The data does not allow a study."""
-
-
 def run_direction_study(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Runs the whole study with the model that the settings name, by default boosted trees.
 
     The model explains each market hour's own direction, and a random fifth of each pair's hours tests it. The
     result has every row's probability and its pair's test metrics. Under ``study/`` the run stores the model, the
     pooled ``metrics``, each test row's ``attributions`` and the ``feature_ranking``.
+
+    If no pair has two labelled hours, the study says why, also in ``reports/study_stopped``, and returns no rows.
     """
     run = Run(spark, data_dir, settings)
-    rows = _study_rows(run)
-    if settings.model_name == "network":
-        model, best_epoch = _train_by_epochs(run, rows)
-        return _evaluate(run, rows, model).withColumn("best_epoch", F.lit(best_epoch))
-    model = train_model(settings.model_name, rows.where(IS_TRAIN), "target", run.table("study/model"), settings.models)
-    return _evaluate(run, rows, model)
+    return _study(run, _study_rows(run))
 
 
 def run_network_study(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,14 +50,43 @@ def run_network_study(spark: SparkSession, data_dir: str, settings: Settings = D
     return run_direction_study(spark, data_dir, replace(settings, model_name="network"))
 
 
+def run_intraday_study(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Runs the whole study on sub-hourly bars, merged into UTC hours, and also returns each row's scaled features.
+
+    The merged hours are stored as ``merged_bars``, which any other job can read as its ``price_bars``.
+    """
+    run = Run(spark, data_dir, replace(settings, bar_source="intraday_bars"))
+    rows = _study_rows(run)
+    return rows.select(*PAIR_BAR, *FEATURES, "bar_return").join(_study(run, rows), list(PAIR_BAR))
+
+
 def _study_rows(run: Run) -> DataFrame:
-    NewsStages(run).store_for_later_runs()
+    """The split and standardized rows. A feature for which a pair has no value at all stays null."""
+    run.side_by_side(partial(hourly_news, run, keep=True), lambda: run.pair_series)
     rows = materialize(shuffled_split(feature_rows(run), run.pair_series, run.settings.models.seed))
-    if rows.isEmpty():
-        reached = {row["status"] for row in readiness(run).select("status").distinct().take(len(STOP_MESSAGES))}
-        raise StudyStopped(STOP_MESSAGES[next((status for status in STOP_MESSAGES if status in reached), "no_news")])
-    scaled = apply_scaler(rows, stored_scaler(run, "study/scaler", rows), unusable=0.0)
-    return run.write("study/rows", scaled, features=list(FEATURES))
+    return rows if rows.isEmpty() else apply_scaler(rows, stored_scaler(run, "study/scaler", rows))
+
+
+def _study(run: Run, scaled: DataFrame) -> DataFrame:
+    settings = run.settings
+    if scaled.isEmpty():
+        _report_stop(run)
+        unknown = [f"double(NULL) AS {name}" for name in ("probability", *METRICS)]
+        no_epoch = ["int(NULL) AS best_epoch"] if settings.model_name == "network" else []
+        return scaled.selectExpr(*PAIR_BAR, "split", "target", *unknown, *no_epoch)
+    rows = run.write("study/rows", scaled.fillna(0.0, list(FEATURES)), features=list(FEATURES))
+    if settings.model_name == "network":
+        model, best_epoch = _train_by_epochs(run, rows)
+        return _evaluate(run, rows, model).withColumn("best_epoch", F.lit(best_epoch))
+    model = train_model(settings.model_name, rows.where(IS_TRAIN), "target", run.table("study/model"), settings.models)
+    return _evaluate(run, rows, model)
+
+
+def _report_stop(run: Run) -> None:
+    reached = {row["status"] for row in readiness(run).select("status").distinct().take(len(STOP_MESSAGES))}
+    reason = STOP_MESSAGES[next((status for status in STOP_MESSAGES if status in reached), "no_news")]
+    run.write("reports/study_stopped", small_table(run.spark, [{"reason": reason}], "reason string"))
+    logger.warning("The study stopped: %s", reason)
 
 
 def _train_by_epochs(run: Run, rows: DataFrame) -> tuple[DirectionModel, int]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pressgauge.functions.times import time_literal
 from pressgauge.functions.vectors import nonzeros, packed_moment
 from pressgauge.models.arrays import small_table
-from pressgauge.models.embedders import FunctionEmbedder, HashingEmbedder, RateLimited, RetryPolicy
+from pressgauge.models.embedders import Embedder, FunctionEmbedder, HashingEmbedder, RateLimited, RetryPolicy
 from pressgauge.operators.embedding import embed
 from pressgauge.operators.news import summarize
 from pressgauge.plans.news.stages import NewsStages, embedding_store
@@ -51,10 +51,11 @@ class UnreliableService(FunctionEmbedder):
 def embed_texts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Embeds the whole text of every document with the embedder of the settings.
 
-    The table ``document_vectors`` gets one vector per document; the result lists their non-zero components.
+    The table ``document_vectors`` gets one vector per document; the result lists their non-zero components. Documents
+    that are empty or that the embedder refused or failed on are listed in ``reports/documents_without_vector``.
     """
     run = Run(spark, data_dir, settings)
-    embedded = embed(spread(run.source("documents")), "text", settings.embedder).where("status = 'ok'")
+    embedded = _embed_documents(run, settings.embedder).where("status = 'ok'")
     vectors = run.write("document_vectors", embedded.select("doc_id", "embedding"), model_id=settings.embedder.model_id)
     components = F.inline(F.arrays_zip("embedding.slots", "embedding.components"))
     return vectors.select("doc_id", components).toDF("doc_id", "slot", "component")
@@ -67,9 +68,7 @@ def embed_with_retries(spark: SparkSession, data_dir: str, settings: Settings =
     """
     run = Run(spark, data_dir, settings)
     service = _rehearsal(settings.embedder) if isinstance(settings.embedder, HashingEmbedder) else settings.embedder
-    outcomes = run.write("document_outcomes", embed(spread(run.source("documents")), "text", service))
-    unembedded = outcomes.where("status <> 'ok'").drop("embedding")
-    run.report("documents_without_vector", unembedded, "documents have no good vector")
+    outcomes = _embed_documents(run, service)
     moment = packed_moment(F.col("embedding")).alias("vector_moment")
     return outcomes.select("doc_id", "status", "attempts", "wait_seconds", moment)
 
@@ -99,6 +98,14 @@ def embed_summaries_resumable(
     )
 
 
+def _embed_documents(run: Run, embedder: Embedder) -> DataFrame:
+    """Stores every document's outcome and reports those without a good vector."""
+    outcomes = run.write("document_outcomes", embed(spread(run.source("documents")), "text", embedder))
+    unembedded = outcomes.where("status <> 'ok'").drop("embedding")
+    run.report("documents_without_vector", unembedded, "documents have no good vector")
+    return outcomes
+
+
 def _rehearsal(embedder: HashingEmbedder) -> UnreliableService:
     def embed_one(text: str) -> np.ndarray:
         packed = embedder.embed(pa.array([text])).embedding[0]

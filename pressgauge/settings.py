@@ -12,6 +12,8 @@ from pressgauge.operators.series import TASK_ROWS
 from pressgauge.operators.splits import TEST_ONE_IN
 from pressgauge.sources.schemas import SCHEMAS
 
+BAR_SOURCES = ("price_bars", "intraday_bars")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -21,6 +23,8 @@ class Settings:
         as_of: The current time in UTC, without a zone. Jobs never read the clock, so a run can be repeated.
         lookback_hours: How far before ``as_of`` news counts.
         pairs: The (country, symbol) pairs to study. By default, those of the ``market_pairs`` table.
+        bar_source: ``price_bars``, or ``intraday_bars`` to merge those into UTC hours and use them in its place. The
+            default pairs are then every intraday symbol with every country of ``market_pairs``.
         model_name: The family that a study fits: ``logistic``, ``forest``, ``boosted`` or ``network``.
         store_dir: Where stages, models and reports are kept, so that later runs can reuse or resume them. By
             default every run gets a new folder under ``spark.checkpoint.dir``.
@@ -43,6 +47,7 @@ class Settings:
     as_of: datetime = datetime(2024, 4, 10)
     lookback_hours: float = 2160
     pairs: tuple[tuple[str, str], ...] | None = None
+    bar_source: str = "price_bars"
     model_name: str = "boosted"
     store_dir: str | None = None
     use_cache: bool = True
@@ -61,6 +66,8 @@ class Settings:
 
     def __post_init__(self) -> None:
         check_family(self.model_name)
+        if self.bar_source not in BAR_SOURCES:
+            raise ValueError(f"Unknown bar source {self.bar_source!r}; choose one of: {', '.join(BAR_SOURCES)}")
         if self.as_of.tzinfo is not None:
             raise ValueError("as_of must be a UTC time without a zone")
         if self.lookback_hours <= 0:

@@ -19,8 +19,8 @@ def test_options_reach_the_job(spark, make_tables, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/out").select("symbol", "bar_time")) == [("A=X", NOON + 3 * DAY)]
 
 
-def test_a_study_that_cannot_run_fails_with_its_reason(spark, make_tables, caplog):
-    assert main(["run_direction_study", str(make_tables())]) == 1
+def test_a_study_that_cannot_run_ends_with_its_reason(spark, make_tables, caplog):
+    assert main(["run_direction_study", str(make_tables())]) == 0
     assert "No news was found" in caplog.text
 
 

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.vectors import unpack
 from pressgauge.models.embedders import FunctionEmbedder, HashingEmbedder, RateLimited, RetryPolicy
+from pressgauge.operators import embedding
 from pressgauge.operators.embedding import EmbeddingRun, EmbeddingStore
 from pressgauge.plans.news.extracts import hourly_news_series
+from pressgauge.plans.vectors.texts import embed_texts
 from pressgauge.settings import Settings
 from pressgauge.sources.files import Folder
+from pressgauge.sources.sizing import cores
 from pressgauge.sources.tables import Table
 from tests.compare import tuples
 from tests.made_up import doc, event, pairs
@@ -100,3 +103,18 @@ def test_a_callers_function_is_used_and_its_failures_do_not_dilute_the_mean(spar
     hourly_news_series(spark, data_dir, Settings(embedder=embedder, store_dir=str(tmp_path)))
     series = Table(Folder(spark, f"{tmp_path}/hourly_news_series")).read()
     assert tuples(series.select("event_count", unpack(F.col("embedding")))) == [(3, [3.0, 0.0])]
+
+
+def test_a_commit_holds_a_few_waves_of_tasks_at_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(embedding, "TEXTS_PER_TASK", 1)
+    texts = spark.range(3 * embedding.WAVES_PER_COMMIT * cores(spark)).selectExpr("string(id) AS summary")
+    EmbeddingStore(Folder(spark, str(tmp_path)), HashingEmbedder()).add_missing(texts, "summary")
+    assert len(Table(Folder(spark, str(tmp_path))).commits) == 3
+
+
+def test_documents_that_could_not_be_embedded_are_reported(spark, make_tables, tmp_path):
+    data_dir = make_tables(documents=[{"doc_id": 1, "text": "2"}, {"doc_id": 2, "text": "no number"}])
+    embedder = FunctionEmbedder(lambda text: [float(text)], "made-up", width=1)
+    assert tuples(embed_texts(spark, data_dir, Settings(embedder=embedder, store_dir=str(tmp_path)))) == [(1, 0, 2.0)]
+    report = Table(Folder(spark, f"{tmp_path}/reports/documents_without_vector")).read()
+    assert tuples(report.select("doc_id", "status")) == [(2, "failed")]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.operators.keys import first_arrivals, hot_keys, into_one_slice, join_sliced, latest
+from pressgauge.operators.keys import first_arrivals, hot_keys, into_one_slice, join_in_tiles, join_sliced, latest
 from tests.compare import tuples
 
 
@@ -28,6 +28,22 @@ def test_copies_of_one_row_are_spread_over_slices(spark):
     assert sliced.where("url = 'hot'").groupBy("_slice").count().agg(F.max("count")).first()[0] < 300
 
 
+def test_the_rows_of_one_partition_are_spread_by_their_identity(spark):
+    rows = spark.range(0, 1000, numPartitions=1).selectExpr("'hot' AS url", "id")
+    assert into_one_slice(rows, ["url"], hot_keys(rows, ["url"], 100), ["id"]).select("_slice").distinct().count() == 10
+
+
+@pytest.mark.parametrize(("lefts", "rights"), [(400, 3), (3, 400), (60, 60)])
+def test_a_key_that_is_hot_on_either_side_is_joined_by_many_tasks(spark, lefts, rights):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    left, right = (session.range(rows).selectExpr("'hot' || id % 1 AS url", f"id AS {name}") for name, rows in (("a", lefts), ("b", rights)))
+    found = join_in_tiles(left, right, ["url"], tile_rows=10).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(found) == len(found[["a", "b"]].drop_duplicates()) == lefts * rights
+    assert found.task.value_counts(normalize=True).max() < 0.35
+
+
 def test_latest_treats_null_keys_as_one_group_and_trims_before_the_shuffle(spark):
     kept = latest(annotations(spark), ["url"], "record")
     assert tuples(kept.where("url IS NULL OR url = 'hot'")) == [("hot", 0), (None, 2999)]

@@ -1,5 +1,6 @@
 """The models on planted data: optima, gradients, scores and attributions, each against a plain computation."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -7,18 +8,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pressgauge.columns import FEATURES, PAIR, PAIR_BAR, QUANTILE_COLUMNS, QUANTILE_LEVELS
-from pressgauge.models import attention, logistic, network, quantiles, trees
+from pressgauge.models import attention, logistic, network, quantiles, sampling, trees
 from pressgauge.models.arrays import small_table
 from pressgauge.models.descent import train_epoch
 from pressgauge.models.families import MODEL_TYPES, ModelSettings, load_model, train_model
 from pressgauge.models.selection import NetworkSettings
 from pressgauge.models.shards import sharded
-from pressgauge.models.tree_fitting import BoostingSettings, ForestSettings
+from pressgauge.models.tree_fitting import BoostingSettings, ForestSettings, fit_forest
 from pressgauge.operators.series import Series
 from pressgauge.operators.splits import IS_TEST, IS_TRAIN
 from pressgauge.sources.files import Folder, materialize
@@ -116,17 +118,19 @@ def test_every_family_takes_rows_of_a_single_class(spark, rows, tmp_path, family
     assert model.score(falling, []).agg(F.max("probability")).first()[0] < 0.5
 
 
-@pytest.mark.parametrize(("family", "estimator"), [("boosted", GBTClassifier), ("forest", RandomForestClassifier)])
+@pytest.mark.parametrize(("family", "estimator"), [("boosted", GBTClassifier), ("forest", RandomForestRegressor)])
 def test_the_model_table_scores_like_mllib(spark, rows, tmp_path, monkeypatch, family, estimator):
     fit, expected = estimator.fit, []
+    probability = vector_to_array("probability")[1] if family == "boosted" else "prediction"
+    every_split = replace(QUICK, forest=replace(QUICK.forest, min_split_share=0))
 
     def fit_and_score(self, vectors):
         model = fit(self, vectors)
-        expected.extend(row[0] for row in tuples(model.transform(vectors).select(vector_to_array("probability")[1])))
+        expected.extend(row[0] for row in tuples(model.transform(vectors).select(probability)))
         return model
 
     monkeypatch.setattr(estimator, "fit", fit_and_score)
-    model = train_model(family, rows, "label", Table(Folder(spark, str(tmp_path))), QUICK)
+    model = train_model(family, rows, "label", Table(Folder(spark, str(tmp_path))), every_split)
     np.testing.assert_allclose(sorted(by_time(model.score(rows, PAIR_BAR)).probability), sorted(expected), atol=1e-12)
 
 
@@ -236,6 +240,30 @@ def test_attention_finds_a_signal_that_lies_only_in_an_earlier_row(spark, plante
     rows = materialize(spark.createDataFrame(pa.table(delayed)))
     series = Series.measure(rows, PAIR, ["bar_time"])
     settings = attention.AttentionSettings(history_rows=4, learning_rate=0.01, epochs=8)
-    fitted = attention.fit_attention_forecaster(rows.where(IS_TRAIN), series, NINE, "next_return", settings, seed=42)
+    fitted, losses = attention.fit_attention_forecaster(rows, series, NINE, "next_return", settings, seed=42)
+    assert len(losses) == 8 and losses[-1] < losses[0]
     reloaded = attention.AttentionForecaster.from_table(fitted.to_table(spark))
     assert_good_quantiles(by_time(reloaded.forecast(rows, series, ["bar_time", "split", "next_return"])))
+
+
+def test_a_forest_grows_until_its_leaves_are_pure_small_or_deep(spark):
+    random, count = np.random.default_rng(1), 20_000
+    table = pd.DataFrame(random.normal(size=(count, 9)), columns=NINE).assign(country="ZA", symbol="A", bar_time=range(count))
+    table["label"] = (table.avg_tone + 2 * random.normal(size=count) > 0).astype(int)
+    fitted = fit_forest(spark.createDataFrame(pa.table(table)), NINE, "label", ForestSettings(trees=2), seed=42)
+
+    for tree in trees.load_ensembles(fitted, NINE)["forest"].trees:
+        depth, splits = np.zeros(len(tree.cover), int), np.flatnonzero(tree.feature >= 0)
+        for node in splits:
+            depth[[tree.left[node], tree.right[node]]] = depth[node] + 1
+        np.testing.assert_array_equal(tree.cover[splits], tree.cover[tree.left[splits]] + tree.cover[tree.right[splits]])
+        may_stop = np.isin(tree.value, (0, 1)) | (depth == 30) | (tree.cover < 0.001 * tree.cover[0])
+        assert may_stop[tree.feature < 0].all() and tree.cover[splits].min() >= 0.001 * tree.cover[0]
+
+
+def test_every_row_of_a_pair_serves_as_background(spark, planted):
+    rows = spark.createDataFrame(pa.table(planted[planted.symbol != "BIG"]))
+    found = sampling._with_partners(rows, ["avg_tone"], list(PAIR), PAIR_BAR, sampling.SAMPLES).toArrow().to_pandas()
+    for _, pair in found.groupby("symbol"):
+        assert set(np.concatenate(list(pair.partners))) == set(pair.avg_tone)
+        assert {len(set(partners)) for partners in pair.partners} == {sampling.SAMPLES}

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pressgauge.operators import market, news
 from pressgauge.operators.hourly import hourly_measures
@@ -12,7 +13,8 @@ from pressgauge.plans.news import entities, events, extracts
 from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.prices import baselines, indicators
 from pressgauge.plans.run import Run
-from pressgauge.settings import DEFAULTS
+from pressgauge.plans.training.study import run_direction_study
+from pressgauge.settings import DEFAULTS, Settings
 from tests.compare import tuples
 
 
@@ -25,6 +27,32 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().treeString(True, False, 1000, False, False))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_a_study_on_an_empty_store_reads_no_annotation_text(spark, small_dir, written_plans):
+    run_direction_study(spark, small_dir, Settings(model_name="logistic"))
+    projections = [line for text in written_plans for line in text.splitlines() if "Relation [" not in line]
+    assert any("documentidentifier" in line for line in projections) and not any("gcam" in line for line in projections)
+
+
+def test_enriching_parses_the_lists_and_joins_the_wide_columns_once(spark, small_dir, written_plans):
+    extracts.enrich_country_news(spark, small_dir)
+    parsing = [text for text in written_plans if re.search(r"regexp\w+\(\S*v2persons", text)]
+    assert len(parsing) == 1 and "Join" not in parsing[0]
+    assert sum("Join" in text and bool(re.search("Project .*gcam", text)) for text in written_plans) == 1
+
+
 def test_hourly_measures_push_the_lookback_down_and_read_no_annotation_text(spark, small_dir, plan):
     stages = NewsStages(Run(spark, small_dir, DEFAULTS))
     text = plan(hourly_measures(count_documents(stages.articles(), stages.annotations()), extract_rows_of_event()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.operators.news import Lookback
 from pressgauge.sources import landing, tables
-from pressgauge.sources.files import Folder, materialize, shared_folder
+from pressgauge.sources.files import Folder, materialize, shared_folder, short_lived_scratch
 from pressgauge.sources.landing import LandedFeed
 from pressgauge.sources.readers import FORMAT_OPTIONS, MissingColumnError, read_table
 from pressgauge.sources.sizing import collect_bounded, time_span
@@ -62,6 +62,33 @@ def test_upserts_and_deletes_survive_compaction(spark, folder, monkeypatch):
     assert tuples(table.read(matching=spark.sql("VALUES ('b'), (NULL) t(key)"))) == [(None, 3)]
 
 
+def test_appends_stay_few_and_leave_a_large_history_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 3)
+    for batch, ids in enumerate([spark.range(-50_000, 0), *(spark.range(n, n + 1, 1, 1) for n in range(6))]):
+        Table(folder).append(ids, batch_id=batch)
+    table = Table(folder)
+    assert len(table.commits) == 3 and table.commits[0].number == 1 and table.holds(6)
+    assert tuples(table.read().agg(F.count("*"), F.count_distinct("id"))) == [(50_006, 50_006)]
+
+
+def test_a_deletion_outlives_the_folding_of_newer_writes(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 3)
+    table = KeyedTable(folder, ["id"], tables.Layout.by_hash("id"))
+    table.upsert(spark.range(50_000))
+    for gone in range(4):
+        table.upsert(spark.range(gone, gone + 1), delete_if=F.lit(True))
+    assert table.commits[0].number == 1 and tuples(read_stored(spark, folder.path).agg(F.min("id"))) == [(4,)]
+    assert tuples(table.read(matching=spark.range(6))) == [(4,), (5,)]
+    assert table.read_parts(like=spark.range(1)).count() < 5_000
+
+
+def test_short_lived_scratch_is_removed_and_other_scratch_is_not(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch():
+        files = materialize(spark.range(3)).inputFiles()
+    assert lasting.count() == 3 and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_the_last_write_can_be_seen_as_old_and_new_rows(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 2)
     table = KeyedTable(folder, ["key"])
@@ -112,6 +139,14 @@ def test_landing_again_replaces_only_the_changed_day(spark, folder, make_tables)
     assert tuples(LandedFeed(folder).quarantine().select("globaleventid")) == [(4,)]
 
 
+def test_landing_notices_a_correction_that_keeps_the_row_count(spark, folder, make_tables):
+    for actor in ("actor1name", "actor2name"):
+        feed = events_of(spark, make_tables(news_events=[event(1, **{actor: "X"}), event(2, NOON + DAY)]))
+        loaded = LandedFeed(folder).land(feed, "dateadded")
+    assert loaded == [NOON.date()]
+    assert_same_rows(LandedFeed(folder).landed().drop("ingest_date").toArrow(), feed.toArrow())
+
+
 def test_a_day_of_many_copies_is_landed_whole_in_slices(spark, folder, make_tables, monkeypatch):
     monkeypatch.setattr(landing, "DAY_SLICE_ROWS", 10)
     feed = events_of(spark, make_tables(news_events=[event(1)] * 100 + [event(2, NOON + DAY)])).repartition(10)

@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, run_sql
 
 # These jobs run a second time, with a limit that cuts their series into pieces.
 ALONG_SERIES = (
+    "backtest_direction_signals",
     "bar_returns",
     "build_forecast_table",
     "momentum_baseline_metrics",

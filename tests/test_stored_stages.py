@@ -123,3 +123,17 @@ def test_the_order_of_deliveries_does_not_matter(spark, make_tables, settings):
     for download in (bar("A", NOON, None, fetched_at=NOON + 40 * DAY), bar("A", NOON, 10.0)):
         merged = loads.upsert_price_bars(spark, make_tables(price_bars=[download]), settings)
     assert tuples(merged.select("close_price", "fetched_at", "first_fetched_at")) == [(None, NOON + 40 * DAY, NOON)]
+
+
+def test_merging_equals_a_fresh_build_after_a_correction_and_after_a_new_country(spark, make_tables, settings):
+    for countries, ingested in ((["ZA"], NOON), (["ZA"], NOON + HOUR), (["ZA", "ZB"], NOON + HOUR)):
+        events = [event(1, ingested_at=ingested), event(2, country="ZB", ingested_at=ingested)]
+        data_dir = make_tables(news_events=events, market_pairs=pairs(*((country, "A") for country in countries)))
+        merged = loads.merge_latest_per_url(spark, data_dir, settings).select("country", "ingested_at")
+        assert tuples(merged) == [(country, ingested) for country in countries]
+
+
+def test_a_named_day_is_landed_again(spark, three_pairs, settings, stored):
+    for days in ((), (NOON.date(),)):
+        loads.land_news_sources(spark, three_pairs, replace(settings, reload_days=days))
+    assert list(stored("landed/news_events").notes["days"]) == ["2024-02-01"]

@@ -1,6 +1,7 @@
 """Live feeds that arrive in several deliveries, with a stop at the worst moment, end in the batch result."""
 
 import shutil
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pressgauge.plans.features.tables import build_forecast_table
+from pressgauge.plans.ingest.loads import land_news_sources
 from pressgauge.plans.run import Run
 from pressgauge.plans.statements import statement
 from pressgauge.settings import Settings
@@ -16,7 +18,7 @@ from pressgauge.sources.tables import Table
 from pressgauge.streaming import matching, news, prices
 from pressgauge.streaming.feeds import ARRIVAL, STATE_DEFAULTS
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.made_up import DAY, HOUR, NOON, doc, event, pairs
+from tests.made_up import DAY, HOUR, NOON, bar, doc, event, pairs
 
 JOBS_FOR_ANY_ORDER = [
     news.stream_hourly_rollup,
@@ -41,11 +43,13 @@ def live_dir(awkward_dir, tmp_path):
 
 @pytest.fixture
 def run_with_a_stop(spark, live_dir, tmp_path, monkeypatch):
-    """Runs a job, stops it just after its first commit and before its checkpoint knows, and runs it again."""
+    """Runs a job, stops it just after it commits a batch's rows and before its checkpoint knows, and runs it again."""
     settings, commit = Settings(store_dir=str(tmp_path / "store"), live=True), Table.commit
 
     def commit_and_stop(table, *arguments, **options):
-        commit(table, *arguments, **options)
+        made = commit(table, *arguments, **options)
+        if table.folder.path.endswith(("scoring_scaler", "trading_days")):
+            return made
         raise InterruptedError
 
     def run(job):
@@ -109,3 +113,61 @@ def test_one_feed_may_run_months_ahead_and_hot_urls_are_sliced(awkward_dir, live
         pq.write_table(rows, live_dir / f"news_docs.parquet/{delivery}.parquet")
         result = run_with_a_stop(matching.stream_match_documents)
     assert_same_rows(result.toArrow(), run_sql(statement("stream_match_documents"), awkward_dir))
+
+
+def test_a_folder_that_grows_from_one_file_is_followed(spark, make_tables, tmp_path):
+    (inbox := tmp_path / "events").mkdir()
+    settings = Settings(store_dir=f"{tmp_path}/store", locations={"news_events": str(inbox)})
+    for files in range(1, 5):
+        data_dir = make_tables(news_events=[event(files), event(10 + files, NOON + files * HOUR, sourceurl="live")])
+        shutil.copy(data_dir / "news_events.parquet", inbox / f"{files}.parquet")
+        found = news.stream_latest_per_url(spark, data_dir, settings)
+        assert {row[0] for row in tuples(found)} == {*range(1, files + 1), 10 + files}
+
+
+def test_a_landed_feed_that_gains_rows_is_followed_without_doubling_any(spark, make_tables, tmp_path):
+    settings = Settings(store_dir=str(tmp_path))
+    landed = replace(settings, locations={"news_docs": f"{tmp_path}/landed/news_docs"})
+    events, docs = [event(1, sourceurl="u"), event(2, NOON + DAY)], [doc("a", "u"), doc("a", "u"), doc("b", "u", NOON + DAY)]
+    for arrived, expected in ((1, [(NOON, 1)]), (3, [(NOON, 3), (NOON + DAY, 1)])):
+        data_dir = make_tables(news_events=events[:arrived], news_docs=docs[:arrived], market_pairs=pairs(("ZA", "A")))
+        land_news_sources(spark, data_dir, settings)
+        assert tuples(news.stream_hourly_news_series(spark, data_dir, landed).select("news_hour", "event_count")) == expected
+
+
+def test_a_batch_of_bars_reads_only_its_own_day_and_the_last_one_before(spark, make_tables, live_dir, tmp_path):
+    settings, history = Settings(store_dir=f"{tmp_path}/store", live=True), [bar("A", NOON + n * DAY, 9.0 + n) for n in range(3)]
+    newest = bar("A", NOON + 30 * DAY, 5.0)
+    shutil.copy(make_tables(price_bars=history) / "price_bars.parquet", live_dir / "price_bars.parquet/0.parquet")
+    prices.stream_bar_indicators(spark, live_dir, settings)
+
+    older = {file: file.read_bytes() for file in sorted(tmp_path.glob("store/live/indicators/*/*/*.parquet"))[:2]}
+    for file, content in older.items():
+        file.write_bytes(bytes(len(content)))  # Deliberately corrupted for the test, so that reading it would fail.
+    shutil.copy(make_tables(price_bars=[newest]) / "price_bars.parquet", live_dir / "price_bars.parquet/1.parquet")
+    found = prices.stream_bar_indicators(spark, live_dir, settings)
+    for file, content in older.items():
+        file.write_bytes(content)
+    expected = run_sql(statement("stream_bar_indicators"), make_tables(price_bars=[*history, newest]))
+    assert len(older) == 2
+    assert_same_rows(found.toArrow(), expected)
+
+
+def test_two_old_rows_never_share_a_join_key(spark):
+    ids = "IF(id % 2 = 0, id, NULL) AS globaleventid", "IF(id % 2 = 1, string(id), NULL) AS gkgrecordid"
+    same = "'u' AS sourceurl", "timestamp_ntz'2024-02-01' AS ingested_at", "'' AS sourcecommonname", "'' AS v2themes"
+    found = matching.matches_of_batch(spark.range(4).selectExpr(*ids, *same, "id DIV 2 AS batch_no"), number=1)
+    assert tuples(found.select("globaleventid", "gkgrecordid")) == [(0, "3"), (2, "1"), (2, "3")]
+    join = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line)
+    assert "new_event" in join and "batch_no" not in join
+
+
+def test_the_scoring_stream_keeps_the_basis_that_it_started_with(spark, small_dir, tmp_path):
+    settings, bars = Settings(store_dir=f"{tmp_path}/store"), pq.read_table(small_dir / "price_bars.parquet")
+    (inbox := tmp_path / "bars").mkdir()
+    for delivery, rows in enumerate([bars.slice(0, 50), bars.slice(50)]):
+        settings = replace(settings, as_of=settings.as_of + delivery * 14 * DAY)
+        build_forecast_table(spark, small_dir, settings)
+        pq.write_table(rows, inbox / f"{delivery}.parquet")
+        found = prices.stream_score_market_hours(spark, small_dir, replace(settings, live=True, locations={"price_bars": str(inbox)}))
+    assert_same_rows(found.toArrow(), run_sql(statement("stream_score_market_hours"), small_dir))

@@ -10,13 +10,15 @@ import pytest
 from pressgauge.columns import FEATURES, NEWS_MEASURES, PAIR, PAIR_BAR, QUANTILE_COLUMNS, QUANTILE_LEVELS
 from pressgauge.models.families import ModelSettings
 from pressgauge.models.tree_fitting import BoostingSettings
+from pressgauge.operators.metrics import METRICS
 from pressgauge.plans.features.analysis import approx_feature_auc
-from pressgauge.plans.features.tables import shuffled_split
+from pressgauge.plans.features.tables import build_forecast_table, shuffled_split
 from pressgauge.plans.run import Run
 from pressgauge.plans.scoring import predictions, saved_models
 from pressgauge.plans.statements import statement
 from pressgauge.plans.training import classifiers, comparisons, forecasters, study, tuning
 from pressgauge.settings import Settings
+from pressgauge.sources.readers import read_table
 from tests.compare import descend_logistic, pairwise_auc, run_sql
 from tests.made_up import DAY, HOUR, NOON, bar, event, pairs
 
@@ -265,11 +267,40 @@ def test_a_rerun_from_stored_stages_gives_the_same_probabilities(spark, small_di
         ("ZA", [NOON, NOON + DAY], "two labelled hours"),
     ],
 )
-def test_a_study_says_why_it_stops(spark, make_tables, country, bar_times, message):
+def test_a_study_says_why_it_stops(spark, make_tables, settings, stored, caplog, country, bar_times, message):
     data_dir = make_tables(
         news_events=[event(1), event(2, NOON + DAY)],
         price_bars=[bar("A", time, 10.0) for time in bar_times],
         market_pairs=pairs((country, "A")),
     )
-    with pytest.raises(study.StudyStopped, match=message):
-        study.run_direction_study(spark, data_dir)
+    result = study.run_direction_study(spark, data_dir, settings)
+    assert result.isEmpty() and result.columns == [*KEY, "split", "target", "probability", *METRICS]
+    assert message in caplog.text and message in stored("reports/study_stopped").read().first().reason
+    assert not stored("study/model").exists()
+
+
+def test_an_intraday_study_equals_one_on_its_merged_hours(spark, awkward_dir, settings, stored, make_tables):
+    quick = replace(settings, models=ModelSettings(boosted=BoostingSettings(trees=5)))
+    found = frame(study.run_intraday_study(spark, awkward_dir, quick))
+
+    merged = run_sql(statement("intraday_bars_to_utc_hours"), awkward_dir).to_pylist()
+    given = {name: run_sql(f"FROM {name}", awkward_dir).to_pylist() for name in ("news_events", "news_docs")}
+    every_pair = "SELECT DISTINCT country, bars.symbol FROM market_pairs, intraday_bars AS bars"
+    hourly_dir = make_tables(
+        **given,
+        market_pairs=run_sql(every_pair, awkward_dir).to_pylist(),
+        price_bars=[{**bar(row["symbol"], row["utc_hour"], None), **row} for row in merged],
+    )
+    expected = stated("build_training_table", hourly_dir).groupby(list(PAIR)).filter(lambda pair: len(pair) > 1)
+    assert len(found) > 100 and found[KEY].equals(expected[KEY].reset_index(drop=True))
+    np.testing.assert_allclose(found[[*NINE, "bar_return", "target"]], expected[[*NINE, "bar_return", "target"]], atol=1e-7)
+    assert_learned(found.fillna(0), "target")
+    assert read_table(spark, "price_bars", stored("merged_bars").folder.path).count() == len(merged)
+
+
+def test_neither_another_build_nor_a_later_time_changes_a_prediction(spark, small_dir, settings):
+    settings = replace(settings, model_name="logistic")
+    first, later = frame(predictions.predict_next_direction(spark, small_dir, settings)), settings.as_of + 14 * DAY
+    build_forecast_table(spark, small_dir, replace(settings, as_of=later))
+    again = frame(predictions.predict_next_direction(spark, small_dir, replace(settings, as_of=later)))
+    pd.testing.assert_frame_equal(first, again, rtol=1e-9)
