@@ -52,7 +52,8 @@ def explain_by_sampling(
         for sample, (partner, turn) in enumerate(zip(partners, orders, strict=True)):
             # In a small group, some partners are used once more than others.
             uses = (samples - sample % sizes + sizes - 1) // sizes
-            credit += (_credit(model, own, partner, turn) + _credit(model, partner, centre, turn)) / (sizes * uses)[:, None]
+            walked = _credit(model, own, partner, turn) + _credit(model, partner, centre, turn)
+            credit += walked / (sizes * uses)[:, None]
         return np.column_stack([model(own), credit])
 
     centres = rows.groupBy(*group).agg(F.array(*(F.avg(name).cast("float") for name in features)).alias("centre"))

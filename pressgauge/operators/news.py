@@ -120,7 +120,7 @@ def parse_lists(docs: DataFrame) -> DataFrame:
 
 
 def with_whole_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Completes rows that were joined with :func:`parse_lists`: adds each annotation's other columns, and its copies."""
+    """Completes rows that were joined with :func:`parse_lists` by each annotation's other columns and its copies."""
     annotated = F.col("gkgrecordid").isNotNull()
     whole = join_sliced(rows.where(annotated), _as_in_extract(docs).drop("sourceurl"), ["gkgrecordid"], "inner")
     return whole.unionByName(rows.where(~annotated), allowMissingColumns=True)

@@ -49,7 +49,7 @@ class Run:
         return self.settings.location(self.data_dir, table)
 
     def source(self, table: str) -> DataFrame:
-        """An input table with its declared schema. Merged intraday bars are stored as ``merged_bars`` when first used."""
+        """An input table with its declared schema. Merged intraday bars are stored as ``merged_bars`` on first use."""
         if table == "price_bars" and self.settings.bar_source == "intraday_bars":
             merged = as_price_bars(to_utc_hours(self.source("intraday_bars")))
             return self.once(table, lambda: self.write("merged_bars", merged))

@@ -126,7 +126,8 @@ def _not_yet_copied(rows: DataFrame, copied: DataFrame, arrival: str) -> DataFra
     """The difference of two tables, repeats counted. Only the days whose contents differ are shuffled."""
     day = F.col(arrival).cast("date")
     held = contents_by_period(copied, day)
-    changed = day.isin([str(date) for date, offered in contents_by_period(rows, day).items() if offered != held.get(date)])
+    offered = contents_by_period(rows, day)
+    changed = day.isin([str(date) for date in offered if offered[date] != held.get(date)])
     return materialize(rows.where(changed).exceptAll(copied.where(changed)))
 
 

@@ -118,7 +118,8 @@ def _added_to_stored(changes: DataFrame, series: KeyedTable) -> DataFrame:
     if not series.exists():
         return changes
     changes = materialize(changes)
-    stored = series.read(matching=changes.select(*COUNTRY_HOUR)).select(*COUNTRY_HOUR, F.struct(*TOTALS).alias("stored"))
+    stored = series.read(matching=changes.select(*COUNTRY_HOUR))
+    stored = stored.select(*COUNTRY_HOUR, F.struct(*TOTALS).alias("stored"))
     sums = {
         name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(changes.schema[name].dataType)
         for name in TOTALS

@@ -38,8 +38,10 @@ def test_a_key_that_is_hot_on_either_side_is_joined_by_many_tasks(spark, lefts,
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    left, right = (session.range(rows).selectExpr("'hot' || id % 1 AS url", f"id AS {name}") for name, rows in (("a", lefts), ("b", rights)))
-    found = join_in_tiles(left, right, ["url"], tile_rows=10).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    left = session.range(lefts).selectExpr("'hot' || id % 1 AS url", "id AS a")
+    right = session.range(rights).selectExpr("'hot' || id % 1 AS url", "id AS b")
+    joined = join_in_tiles(left, right, ["url"], tile_rows=10)
+    found = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(found) == len(found[["a", "b"]].drop_duplicates()) == lefts * rights
     assert found.task.value_counts(normalize=True).max() < 0.35
 

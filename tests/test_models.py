@@ -248,7 +248,8 @@ def test_attention_finds_a_signal_that_lies_only_in_an_earlier_row(spark, plante
 
 def test_a_forest_grows_until_its_leaves_are_pure_small_or_deep(spark):
     random, count = np.random.default_rng(1), 20_000
-    table = pd.DataFrame(random.normal(size=(count, 9)), columns=NINE).assign(country="ZA", symbol="A", bar_time=range(count))
+    table = pd.DataFrame(random.normal(size=(count, 9)), columns=NINE)
+    table["country"], table["symbol"], table["bar_time"] = "ZA", "A", range(count)
     table["label"] = (table.avg_tone + 2 * random.normal(size=count) > 0).astype(int)
     fitted = fit_forest(spark.createDataFrame(pa.table(table)), NINE, "label", ForestSettings(trees=2), seed=42)
 
@@ -256,7 +257,7 @@ def test_a_forest_grows_until_its_leaves_are_pure_small_or_deep(spark):
         depth, splits = np.zeros(len(tree.cover), int), np.flatnonzero(tree.feature >= 0)
         for node in splits:
             depth[[tree.left[node], tree.right[node]]] = depth[node] + 1
-        np.testing.assert_array_equal(tree.cover[splits], tree.cover[tree.left[splits]] + tree.cover[tree.right[splits]])
+        np.testing.assert_array_equal(tree.cover[splits], (tree.cover[tree.left] + tree.cover[tree.right])[splits])
         may_stop = np.isin(tree.value, (0, 1)) | (depth == 30) | (tree.cover < 0.001 * tree.cover[0])
         assert may_stop[tree.feature < 0].all() and tree.cover[splits].min() >= 0.001 * tree.cover[0]
 

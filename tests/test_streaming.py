@@ -128,15 +128,18 @@ def test_a_folder_that_grows_from_one_file_is_followed(spark, make_tables, tmp_p
 def test_a_landed_feed_that_gains_rows_is_followed_without_doubling_any(spark, make_tables, tmp_path):
     settings = Settings(store_dir=str(tmp_path))
     landed = replace(settings, locations={"news_docs": f"{tmp_path}/landed/news_docs"})
-    events, docs = [event(1, sourceurl="u"), event(2, NOON + DAY)], [doc("a", "u"), doc("a", "u"), doc("b", "u", NOON + DAY)]
+    events = [event(1, sourceurl="u"), event(2, NOON + DAY)]
+    docs = [doc("a", "u"), doc("a", "u"), doc("b", "u", NOON + DAY)]
     for arrived, expected in ((1, [(NOON, 1)]), (3, [(NOON, 3), (NOON + DAY, 1)])):
         data_dir = make_tables(news_events=events[:arrived], news_docs=docs[:arrived], market_pairs=pairs(("ZA", "A")))
         land_news_sources(spark, data_dir, settings)
-        assert tuples(news.stream_hourly_news_series(spark, data_dir, landed).select("news_hour", "event_count")) == expected
+        found = news.stream_hourly_news_series(spark, data_dir, landed)
+        assert tuples(found.select("news_hour", "event_count")) == expected
 
 
 def test_a_batch_of_bars_reads_only_its_own_day_and_the_last_one_before(spark, make_tables, live_dir, tmp_path):
-    settings, history = Settings(store_dir=f"{tmp_path}/store", live=True), [bar("A", NOON + n * DAY, 9.0 + n) for n in range(3)]
+    settings = Settings(store_dir=f"{tmp_path}/store", live=True)
+    history = [bar("A", NOON + day * DAY, 9.0 + day) for day in range(3)]
     newest = bar("A", NOON + 30 * DAY, 5.0)
     shutil.copy(make_tables(price_bars=history) / "price_bars.parquet", live_dir / "price_bars.parquet/0.parquet")
     prices.stream_bar_indicators(spark, live_dir, settings)
@@ -158,7 +161,8 @@ def test_two_old_rows_never_share_a_join_key(spark):
     same = "'u' AS sourceurl", "timestamp_ntz'2024-02-01' AS ingested_at", "'' AS sourcecommonname", "'' AS v2themes"
     found = matching.matches_of_batch(spark.range(4).selectExpr(*ids, *same, "id DIV 2 AS batch_no"), number=1)
     assert tuples(found.select("globaleventid", "gkgrecordid")) == [(0, "3"), (2, "1"), (2, "3")]
-    join = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join Inner" in line)
     assert "new_event" in join and "batch_no" not in join
 
 
@@ -169,5 +173,6 @@ def test_the_scoring_stream_keeps_the_basis_that_it_started_with(spark, small_di
         settings = replace(settings, as_of=settings.as_of + delivery * 14 * DAY)
         build_forecast_table(spark, small_dir, settings)
         pq.write_table(rows, inbox / f"{delivery}.parquet")
-        found = prices.stream_score_market_hours(spark, small_dir, replace(settings, live=True, locations={"price_bars": str(inbox)}))
+        live = replace(settings, live=True, locations={"price_bars": str(inbox)})
+        found = prices.stream_score_market_hours(spark, small_dir, live)
     assert_same_rows(found.toArrow(), run_sql(statement("stream_score_market_hours"), small_dir))

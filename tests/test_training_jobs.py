@@ -293,7 +293,8 @@ def test_an_intraday_study_equals_one_on_its_merged_hours(spark, awkward_dir, se
     )
     expected = stated("build_training_table", hourly_dir).groupby(list(PAIR)).filter(lambda pair: len(pair) > 1)
     assert len(found) > 100 and found[KEY].equals(expected[KEY].reset_index(drop=True))
-    np.testing.assert_allclose(found[[*NINE, "bar_return", "target"]], expected[[*NINE, "bar_return", "target"]], atol=1e-7)
+    values = [*NINE, "bar_return", "target"]
+    np.testing.assert_allclose(found[values], expected[values], atol=1e-7)
     assert_learned(found.fillna(0), "target")
     assert read_table(spark, "price_bars", stored("merged_bars").folder.path).count() == len(merged)
 
