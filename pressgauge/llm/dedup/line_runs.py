@@ -48,7 +48,8 @@ def _stretches(documents: DataFrame, min_words: int) -> DataFrame:
 
     described = F.filter(F.transform(F.split(whole_text(), "\n"), describe), lambda line: line.words > 0)
     keyed = spread(documents).select(document_key().alias("document"), described.alias("lines"))
-    lines = materialize(keyed).select("document", F.posexplode("lines").alias("place", "line")).select("*", "line.symbol")
+    lines = materialize(keyed).select("document", F.posexplode("lines").alias("place", "line"))
+    lines = lines.select("*", "line.symbol")
     repeated = lookup_table(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
 
     kept = lines.join(repeated, "symbol", "left_semi").distinct()

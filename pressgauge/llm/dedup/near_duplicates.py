@@ -111,7 +111,8 @@ def _shared_buckets(representatives: DataFrame) -> DataFrame:
     """
     entries = representatives.select("node", F.explode("bands").alias("band"))
     shared = entries.join(lookup_table(entries.groupBy("band").count().where("count > 1")), "band")
-    members = materialize(shared.select("band", "node", F.sum("count").over(Window.partitionBy("node")).alias("company")))
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = materialize(shared.select("band", "node", company.alias("company")))
     centres = members.groupBy("band").agg(F.max(F.struct("company", "node")).node.alias("partner"))
     return members.join(lookup_table(centres), "band").drop("company")
 

@@ -34,7 +34,8 @@ def possible_bridges(sets: DataFrame, threshold: float) -> DataFrame:
     smallest = F.min(F.when(left >= _needed_overlap(size, size, threshold), size)).alias("smallest")
     by_root = prefixes.groupBy("element", "root").agg(F.count("*").alias("sets"), smallest)
     heaviest = F.max(F.struct("sets", "root")).root.alias("heaviest")
-    contested = by_root.groupBy("element").agg(F.count("*").alias("roots"), F.min("smallest").alias("smallest"), heaviest)
+    summary = F.count("*").alias("roots"), F.min("smallest").alias("smallest"), heaviest
+    contested = by_root.groupBy("element").agg(*summary)
     contested = lookup_table(contested.where("roots > 1"))
     viable = prefixes.join(contested, "element").where(left >= _needed_overlap(size, F.col("smallest"), threshold))
 

@@ -61,7 +61,9 @@ class Forest:
             _PageReader(forest).read(page)
         return forest
 
-    def add(self, tag: str, parent: int, names: str = "", label: str | None = None, text: str = "", links: int = 0) -> int:
+    def add(
+        self, tag: str, parent: int, names: str = "", label: str | None = None, text: str = "", links: int = 0
+    ) -> int:
         self.tags.append(tag)
         self.names.append(names)
         self.parents.append(parent)
@@ -101,7 +103,7 @@ class _PageReader:
 
     def _text(self, text: str) -> None:
         if text and self.stack[-1][1] is not None:
-            self.pieces.append(html.unescape(HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
+            self.pieces.append(html.unescape(HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self.link_chars += len(self.pieces[-1]) if self.depths.get("a") else 0
 
     def _start_tag(self, tag: str, source: str) -> None:

@@ -117,4 +117,4 @@ def _groups(
     """For each group, whether each value's ``words`` include one of it."""
     encoded = pa.array(values).dictionary_encode()
     distinct, codes = [words(value) for value in encoded.dictionary.to_pylist()], encoded.indices.to_numpy()
-    return {group: np.array([not members.isdisjoint(own) for own in distinct])[codes] for group, members in groups.items()}
+    return {name: np.array([not group.isdisjoint(own) for own in distinct])[codes] for name, group in groups.items()}

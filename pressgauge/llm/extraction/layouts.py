@@ -71,11 +71,14 @@ class _Layout:
             lambda: f"<ul>{self._several(2, 5, lambda: f'<li>{self._words(1, 40)}</li>')}</ul>",
             lambda: f"<blockquote><p>{self._block()}</p></blockquote>",
             lambda: f"<pre>{self._block()}</pre>",
-            lambda: f"<table>{self._several(1, 3, lambda: f'<tr><td>{self._words(1, 4)}<td>{self._words(1, 9)}')}</table>",
+            lambda: f"<table>{self._several(1, 3, self._table_row)}</table>",
             lambda: paragraph.format(f"{self._words(4, 30)} {self._link(3)} {self._words(4, 30)}"),
         )
         return self.draw.choice(shapes)() if self._chance(0.15) else paragraph.format(self._block())
 
+    def _table_row(self) -> str:
+        return f"<tr><td>{self._words(1, 4)}<td>{self._words(1, 9)}"
+
     def _comments(self) -> str:
         tag = self.draw.choice(("div", "div", "li", "article"))
         author = self.draw.choice(("<div>{}</div>", "<h4>{}</h4>", "<b>{}</b>", "<a>{}</a>"))
@@ -85,7 +88,8 @@ class _Layout:
             return self._part(tag, "comments", author.format(self._words(1, 3)) + said + self._maybe(0.3, self._link))
 
         heading = self._maybe(0.6, lambda: f"<h3>{self._words(1, 3)}</h3>")
-        return self._part("section", "comments", heading + self._several(1, 6, comment) + self._maybe(0.3, self._form), OTHER)
+        thread = heading + self._several(1, 6, comment) + self._maybe(0.3, self._form)
+        return self._part("section", "comments", thread, OTHER)
 
     def _sidebar(self) -> str:
         widgets = (
@@ -105,7 +109,8 @@ class _Layout:
     def _header(self) -> str:
         brand = self.draw.choice(("<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>", "{}"))
         motto = self._maybe(0.4, lambda: f"<p>{self._words(3, 20)}</p>")
-        return self._part("header", "header", brand.format(self._words(1, 4)) + motto + self._maybe(0.6, self._menu), OTHER)
+        content = brand.format(self._words(1, 4)) + motto + self._maybe(0.6, self._menu)
+        return self._part("header", "header", content, OTHER)
 
     def _footer(self) -> str:
         legal = self.draw.choice(("{}", "<p>{}</p>")).format(self._maybe(0.7, lambda: "&copy; ") + self._words(2, 40))

@@ -47,7 +47,8 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(documents.where(~held_out))
     train_tokens = F.lit(model.vocabulary.total).cast("long").alias("train_tokens")
     scored = score_documents(documents, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", train_tokens
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def dedup_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every document, counted by kind and verdict. Sources are the owners, documents the repositories."""
+    """The secrets of every document, by kind and verdict. Sources are the owners and documents the repositories."""
 
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")

@@ -28,7 +28,9 @@ MANIFEST, SHARDS = "manifest", "shards"
 SHARD_INPUT_BYTES, ENCODE_BYTES = 32 << 20, 2 << 20
 
 
-def write_token_ids(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, percentile: float = 90) -> None:
+def write_token_ids(
+    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, percentile: float = 90
+) -> None:
     """Encodes every whole ``text``, appends ``end_id`` and writes the ids in ascending ``doc_id`` order.
 
     Each task writes a range of documents to a file with a name of its own. The manifest is committed last and names

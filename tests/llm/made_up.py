@@ -10,7 +10,7 @@ SYLLABLES = "ka lo mi ne su ta ri po ve da xu fe gi ho ju be".split()
 # Names that the operators use for columns of their own, and one that is awkward to refer to.
 CLASHING = "row document size count kept score rank target weight node leaks bucket copies n_words a.b".split()
 # Texts at the edges of what a table may hold.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "naïve 😀 İstanbul x y ß", "nul\x00byte", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "naïve 😀 İstanbul\u00a0x\u2003y ß", "nul\x00byte", "x" * 70_000]
 
 
 def prose(words: int, seed: int) -> str:

@@ -33,7 +33,8 @@ def by_id(job, spark, data_dir) -> dict[int, dict]:
 
 
 def test_checksums_and_starts_across_several_files(spark, medium_dir, given):
-    found, library, start = by_id(queries.pack_token_ids, spark, medium_dir), Tokenizer.from_file(str(tokenizer_file())), 0
+    found = by_id(queries.pack_token_ids, spark, medium_dir)
+    library, start = Tokenizer.from_file(str(tokenizer_file())), 0
     for doc_id, text in given("documents", "text").items():
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
         assert list(found[doc_id].values()) == [doc_id, start, len(ids), zlib.crc32(ids.tobytes())]
@@ -43,7 +44,8 @@ def test_checksums_and_starts_across_several_files(spark, medium_dir, given):
 def test_every_copied_item_is_flagged(spark, medium_dir, given):
     items, texts = given("benchmark", "text").values(), given("documents", "text")
     copied = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    flagged = {doc_id for doc_id, row in by_id(queries.flag_benchmark_leaks, spark, medium_dir).items() if row["contaminated"]}
+    found = by_id(queries.flag_benchmark_leaks, spark, medium_dir)
+    flagged = {doc_id for doc_id, row in found.items() if row["contaminated"]}
     assert copied and copied <= flagged and len(flagged - copied) <= 2
 
 
@@ -76,7 +78,7 @@ def test_the_digest_of_the_base_secrets(spark, medium_dir, given):
 
 
 def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, small_dir):
-    rows = [tuple(row.values()) for row in dicts(corpus_table(spark, small_dir, "documents").select("doc_id", "text", "source"))]
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in dicts(corpus_table(spark, small_dir, "documents"))]
     good = {row["doc_id"] for row in dicts(corpus_table(spark, small_dir, "labels")) if row["quality"]}
     texts = [text for doc_id, text, _ in rows if doc_id in good and len(WORD.findall(text)) > 300]
     item = corpus_table(spark, small_dir, "benchmark").first().text

@@ -23,7 +23,7 @@ PAGES = {
     f"<aside>{ASIDE}</aside><footer>{ASIDE}</footer>",
     "named": f"<div class='cookie-bar'>{ASIDE}</div><div id=menu>{LINKS}</div><div class='post-body'>{ARTICLE}</div>"
     f"<div id='comments'>{TALK}</div><div class='siteFooter'>{ASIDE}</div>",
-    "unnamed": f"<div class=a1>{LINKS}</div><div><div class=b2>{ARTICLE}</div><div>{LINKS}</div></div><div>© Site</div>",
+    "unnamed": f"<div class=a>{LINKS}</div><div><div class=b>{ARTICLE}</div><div>{LINKS}</div></div><div>© Site</div>",
     "nested": f"<div class='has-sidebar'><article>{ARTICLE}<div class=ad>{ASIDE}</div><div>{LINKS}</div>"
     f"<form>{ASIDE}</form><section class=comments>{TALK}</section></article></div>",
     "unnamed comments": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>Replies</h3>{TALK}</div></div>",
@@ -49,7 +49,7 @@ def pages(spark, rows):
         ("<DIV title='a > b'>1 < 2<ul><li>x<li>y</ul>tail</div></div></span>", ["1 < 2", "x", "y", "tail"]),
         ("<p>a<button>b</button><span hidden>c</span><svg/>d</p><div style='display: none'><p>e</div>f", ["ad", "f"]),
         ("<p>open <a href='x", ["open"]),
-        (f"&#{'9' * 5000};", ["�"]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
     ids=["inline", "raw", "broken", "hidden", "cut off", "huge reference"],
 )
@@ -68,7 +68,9 @@ def test_held_out_layouts(model):
     for page, text in zip(held_out, main_texts(held_out, model)):
         forest = Forest.of([page])
         ours, true = set(text.split("\n")), set(itertools.compress(forest.texts, forest.marked))
-        shared, found, wanted = (total + sum(map(len, part)) for total, part in zip((shared, found, wanted), (ours & true, ours, true)))
+        shared += sum(map(len, ours & true))
+        found += sum(map(len, ours))
+        wanted += sum(map(len, true))
     assert shared / found > 0.97 and shared / wanted > 0.97
 
 

@@ -43,7 +43,7 @@ def test_base_scores_equal_plain_counting_also_for_tokens_beyond_the_common_ones
     rows = [*TRAINING[-20:], (5000, prose(100_000, 1)), (5001, "É é unseen")]
     whole = counts.total() + len(counts) + 1
     expected = [
-        (doc_id, len(own), sum(map(counts.__contains__, own)), sum(math.log10((counts[one] + 1) / whole) for one in own))
+        (doc_id, len(own), sum(t in counts for t in own), sum(math.log10((counts[t] + 1) / whole) for t in own))
         for doc_id, own in ((doc_id, tokens(text)) for doc_id, text in rows)
     ]
     found = tuples(score_documents(documents(spark, rows), model))
@@ -53,7 +53,8 @@ def test_base_scores_equal_plain_counting_also_for_tokens_beyond_the_common_ones
 
 def test_held_out_text_beats_the_unigram_model_and_its_own_words_in_reverse(spark, model):
     text = patterned(999)
-    natural, backwards = tuples(score_documents(documents(spark, [(1, text), (2, " ".join(text.split()[::-1]))]), model))
+    both = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])
+    natural, backwards = tuples(score_documents(both, model))
     assert natural[4] > 0.8 * natural[3] and natural[4] > 0.7 * backwards[4]
 
 
@@ -82,5 +83,6 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
 
 def test_a_model_of_nothing_gives_even_odds(spark):
     untrained = fit_language_model(documents(spark, []))
-    assert tuples(score_documents(documents(spark, [(1, "a b")]), untrained)) == [(1, 3, 0, 0, pytest.approx(math.log10(1 / 8)))]
+    found = score_documents(documents(spark, [(1, "a b")]), untrained)
+    assert tuples(found) == [(1, 3, 0, 0, pytest.approx(math.log10(1 / 8)))]
     assert dicts(score_documents(documents(spark, []), untrained)) == []

@@ -27,7 +27,8 @@ def plain_removal(texts: list[str], min_words: int) -> list[str]:
 def test_order_and_common_prefixes_equal_a_plain_sort(spark):
     draw = random.Random(0)
     stem = draw.choices(range(-2, 2), k=27)
-    sequences = [stem, stem, stem[3:] + [5], [7] * 21, [1], stem[:16], *(draw.choices(range(2), k=n) for n in range(1, 15))]
+    sequences = [stem, stem, stem[3:] + [5], [7] * 21, [1], stem[:16]]
+    sequences += [draw.choices(range(2), k=length) for length in range(1, 15)]
     found = suffix_array(spark.createDataFrame(list(enumerate(sequences)), "sequence long, symbols array<long>"))
     ordered = sorted((own[at:], number, at) for number, own in enumerate(sequences) for at in range(len(own)))
     assert tuples(found) == unordered(

@@ -51,10 +51,12 @@ def test_odd_rows_are_allotted_and_copied_with_all_their_columns(spark):
     assert {row["copies"] for row in found if row["source"] is None} == {3}
     mixed = mixed_documents(corpus.repartition(3), weights)
     assert mixed.columns == corpus.columns and set(tuples(mixed)) <= set(tuples(corpus))
-    assert Counter(row[0] for row in tuples(mixed)) == Counter(row["doc_id"] for row in found for _ in range(row["copies"]))
+    expected = [row["doc_id"] for row in found for _ in range(row["copies"])]
+    assert Counter(row[0] for row in tuples(mixed)) == Counter(expected)
 
 
 def test_no_rows_or_no_weights_give_an_empty_mix(spark):
     nothing = documents(spark, [])
     assert dicts(allot_copies(nothing, cyclic_weights(nothing, (1,)))) == []
-    assert mixed_documents(documents(spark, [(1, "a b", "s")]), nothing.select("source", F.lit(1).alias("weight"))).isEmpty()
+    no_weights = nothing.select("source", F.lit(1).alias("weight"))
+    assert mixed_documents(documents(spark, [(1, "a b", "s")]), no_weights).isEmpty()

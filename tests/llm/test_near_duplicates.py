@@ -32,7 +32,8 @@ def plain_classes(rows: list[tuple]) -> list[tuple]:
     words = [WORD.findall((text or "").lower()) for _, text in rows]
     bags = [Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))) for own in words]
     places = range(len(rows))
-    roots = least_connected(places, (pair for pair in itertools.combinations(places, 2) if is_similar(*map(bags.__getitem__, pair))))
+    links = ((one, other) for one, other in itertools.combinations(places, 2) if is_similar(bags[one], bags[other]))
+    roots = least_connected(places, links)
     members = [[rows[other][0] for other in places if roots[other] == roots[place]] for place in places]
     return [(row[0], min(set(ids) - {None}, default=None), len(ids)) for row, ids in zip(rows, members)]
 
@@ -73,8 +74,10 @@ def test_an_empty_table_has_no_classes(spark):
 def test_the_set_join_loses_no_similar_pair_and_forms_none_within_a_root(spark):
     draw = random.Random(0)
     sets = [(node, node % 7 if node % 2 else 0, draw.sample(range(22), draw.randint(14, 21))) for node in range(120)]
-    found = set(tuples(possible_bridges(spark.createDataFrame(sets, "node long, root long, elements array<long>"), 0.8)))
-    across = {(b[0], a[0]): is_similar(Counter(a[2]), Counter(b[2])) for a, b in itertools.combinations(sets, 2) if a[1] != b[1]}
+    rows = spark.createDataFrame(sets, "node long, root long, elements array<long>")
+    found = set(tuples(possible_bridges(rows, 0.8)))
+    apart = ((one, other) for one, other in itertools.combinations(sets, 2) if one[1] != other[1])
+    across = {(other[0], one[0]): is_similar(Counter(one[2]), Counter(other[2])) for one, other in apart}
     assert {pair for pair, similar in across.items() if similar} <= found <= across.keys()
 
 

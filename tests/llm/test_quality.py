@@ -38,7 +38,8 @@ def test_measures_equal_plain_counting(spark):
 def test_the_ratio_is_that_of_the_two_multinomials(spark):
     trusted, other = [(0, "good")] * 300, [(1, "bad")] * 100
     ratio = fit_ngram_ratio(documents(spark, trusted), documents(spark, trusted + other), buckets=200, caution=0)
-    found = dict(tuples(judge_documents(documents(spark, [(0, "good"), (1, "bad")]), ratio).select("doc_id", "log_ratio")))
+    judged = judge_documents(documents(spark, [(0, "good"), (1, "bad")]), ratio)
+    found = dict(tuples(judged.select("doc_id", "log_ratio")))
     # The corpus has 800 n-grams, and 1,000 with one more for each bucket. The target has 600.
     assert found == pytest.approx({0: math.log(301 / (301 * 0.6 + 1)), 1: math.log(1 / (101 * 0.6 + 1))}, abs=1e-4)
 

@@ -17,7 +17,7 @@ from pressgauge.llm.tokens.dataset import read_token_ids, write_token_ids
 from pressgauge.llm.tokens.shard import ShardReader, ShardWriter
 from tests.llm.made_up import ODD_TEXTS, dicts, documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t.,'a1é😀  \u0085\x1c", "  ", "'s", "ll", "word", "<|endoftext|>", "...", "\r\n"]
+FRAGMENTS = [*" \n\t.,'a1é😀\u00a0\u2003\u0085\x1c", "  ", "'s", "ll", "word", "<|endoftext|>", "...", "\r\n"]
 QUICKLY = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
