@@ -1,16 +1,16 @@
 """The shared folder of the cluster, and small files in it."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# The scratch folders made within the innermost ``short_lived_scratch`` block of this thread.
-_SHORT_LIVED: ContextVar[list["Folder"]] = ContextVar("short_lived")
+# For each thread that is within a ``short_lived_scratch`` block, the scratch folders it has made there.
+_SHORT_LIVED: dict[int, list[str]] = {}
 
 
 class Folder:
@@ -74,7 +74,7 @@ class Folder:
         scratch = self / f"scratch-{uuid.uuid4().hex}"
         self._files.mkdirs(scratch._hadoop_path)
         self._files.deleteOnExit(scratch._hadoop_path)
-        _SHORT_LIVED.get([]).append(scratch)
+        _SHORT_LIVED.get(threading.get_ident(), []).append(scratch.path)
         return scratch
 
     def _entry(self, name: str):
@@ -104,15 +104,13 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
-    """Removes the scratch folders that this thread makes within the block as soon as it ends."""
-    made: list[Folder] = []
-    token = _SHORT_LIVED.set(made)
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Removes the scratch folders that this thread makes within the block as soon as it ends. Blocks do not nest."""
+    _SHORT_LIVED[threading.get_ident()] = []
     try:
         yield
     finally:
-        _SHORT_LIVED.reset(token)
-        for scratch in made:
+        for scratch in (Folder(spark, path) for path in _SHORT_LIVED.pop(threading.get_ident())):
             scratch._files.delete(scratch._hadoop_path, True)
             scratch._files.cancelDeleteOnExit(scratch._hadoop_path)
 

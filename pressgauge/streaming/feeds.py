@@ -78,7 +78,8 @@ def catch_up(run: Run, name: str, stream: DataFrame, mode: str, write: Callable[
     After a stop the last batch comes again under the same number, so ``write`` must be safe to repeat. Scratch data
     that it makes is removed when it returns.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(short_lived_scratch()(write)).trigger(availableNow=True)
+    write_and_tidy = short_lived_scratch(run.spark)(write)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy).trigger(availableNow=True)
     # The first start fixes the number of state partitions for good, so it follows the cluster and the feeds.
     feed_bytes = input_bytes(run.spark, [run.location(table) for table in ARRIVAL]) or 0
     partitions = max(cores(run.spark), feed_bytes // FEED_BYTES_PER_PARTITION)

@@ -84,7 +84,7 @@ def test_a_deletion_outlives_the_folding_of_newer_writes(spark, folder, monkeypa
 
 def test_short_lived_scratch_is_removed_and_other_scratch_is_not(spark):
     lasting = materialize(spark.range(3))
-    with short_lived_scratch():
+    with short_lived_scratch(spark):
         files = materialize(spark.range(3)).inputFiles()
     assert lasting.count() == 3 and not any(Folder(spark, file).exists() for file in files)
 
