@@ -107,8 +107,8 @@ def _verdict(ratio: NgramRatio, rules: Rules) -> Column:
         repetitive = 100 * measured.n_repeat_words > rules.max_repeat_percent * measured.n_words
         failed = (measured.n_words < rules.min_words) | repetitive
         kept = ~failed & (measured.log_ratio >= rules.min_log_ratio)
-        counts = measured.dropFields("log_ratio")
-        return counts.withField("base_failed", failed).withField("kept", kept).withField("log_ratio", measured.log_ratio)
+        verdict = measured.dropFields("log_ratio").withField("base_failed", failed).withField("kept", kept)
+        return verdict.withField("log_ratio", measured.log_ratio)
 
     def of_words(text: Column, words: Column) -> Column:
         return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: measures(text, words, hashes))

@@ -90,8 +90,8 @@ def dedup_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document, by kind and verdict. Sources are the owners and documents the repositories."""
 
-    def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+    def listed(secrets: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one[start], one.end)), ",")
 
     def counted(field: str, value: str) -> Column:
         return F.size(F.filter("secrets", lambda one: one[field] == value)).cast("long").alias(f"n_{value}")
@@ -103,7 +103,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda one: one.kind.isin(base))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         *(counted("verdict", verdict) for verdict in ("live", "example", "placeholder")),
-        listed(F.filter("secrets", lambda one: one.verdict == "live")).alias("live_spans"),
+        listed(F.filter("secrets", lambda one: one.verdict == "live"), "value_start").alias("live_values"),
     )
 
 

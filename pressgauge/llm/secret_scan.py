@@ -17,7 +17,7 @@ from pressgauge.sources.sizing import spread
 
 @dataclass(frozen=True)
 class Kind:
-    """A shape of secret. The secret is the pattern's ``group``, which ends where the match does.
+    """A shape of secret. Its value is the pattern's ``group``, which ends where the match does.
 
     Matches of a ``base`` kind are always reported. The others are reported only if they seem to be live.
     """
@@ -49,7 +49,7 @@ KINDS = (
 # What a value that nobody would use looks like: digits alone, or a word that asks to be replaced.
 PLACEHOLDER = r"(?i)^\d+$|example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx"
 MIN_DISTINCT_CHARS = 6
-CANDIDATES = "array<struct<rule:int,place:int,advance:int,chars:int,digest:string,plausible:boolean>>"
+CANDIDATES = "array<struct<rule:int,place:int,advance:int,length:int,chars:int,digest:string,plausible:boolean>>"
 
 
 @dataclass(frozen=True)
@@ -65,10 +65,11 @@ def find_secrets(
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``secrets`` of its whole text, ordered by start and then kind.
 
-    Each has its ``kind``, its ``start`` and exclusive ``end`` in code points, the SHA-256 ``digest`` of its value, the
-    numbers of distinct ``owners`` and ``repositories`` that hold the value anywhere in the corpus, and a ``verdict``:
-    ``example`` if it is widely copied, else ``placeholder`` if it does not look random, else ``live``. Matches are
-    leftmost and do not overlap within a kind. A span beyond the base kinds is left out if an earlier one covers it.
+    Each has its ``kind``, the ``start`` and exclusive ``end`` of its match in code points, and the ``value_start`` and
+    SHA-256 ``digest`` of its value. ``owners`` and ``repositories`` count those that hold the value anywhere in the
+    corpus. The ``verdict`` is ``example`` if it is widely copied, else ``placeholder`` if it does not look random, else
+    ``live``. Matches are leftmost and do not overlap within a kind. One beyond the base kinds is left out if an earlier
+    value covers its own.
 
     ``owner`` and ``repository`` name columns; null counts as one more owner or repository. A null or empty text has
     no secrets. Null ids and repeated rows keep their own rows, and repeats raise no count. An empty table gives no
@@ -87,8 +88,8 @@ def find_secrets(
     judged = _located(matches).join(ownership, "digest").withColumns({"verdict": verdict, "kind": _of_kind("name")})
     reported = judged.where(_of_kind("base") | (F.col("verdict") == "live"))
 
-    secret = F.struct("kind", "start", "end", "digest", "owners", "repositories", "verdict").alias("secret")
-    in_order = F.sort_array(F.collect_list(F.struct("start", "rule", secret))).secret
+    secret = F.struct("kind", "start", "end", "value_start", "digest", "owners", "repositories", "verdict")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "rule", secret.alias("secret")))).secret
     lists = reported.groupBy("row").agg(in_order.alias("secrets"))
     return scanned.join(lists, "row", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
@@ -100,8 +101,9 @@ def _candidates(text: Column, rule: int) -> Column:
     def candidate(parts: Column, place: Column) -> Column:
         varied = F.size(F.array_distinct(F.split(parts.secret, ""))) >= MIN_DISTINCT_CHARS
         plausible = varied & ~parts.secret.rlike(PLACEHOLDER)
-        advance = F.length(parts.gap) + F.length(parts.match)
-        return F.struct(F.lit(rule), place, advance, F.length(parts.secret), F.sha2(parts.secret, 256), plausible)
+        lengths = F.length(parts.match), F.length(parts.secret)
+        advance = F.length(parts.gap) + lengths[0]
+        return F.struct(F.lit(rule), place, advance, *lengths, F.sha2(parts.secret, 256), plausible)
 
     def described(found: Column) -> Column:
         gaps = F.slice(F.split(text, kind.pattern), 1, F.size(found))
@@ -115,8 +117,9 @@ def _candidates(text: Column, rule: int) -> Column:
 def _located(matches: DataFrame) -> DataFrame:
     """Turns the advances into spans, and drops those that are too short or add nothing to an earlier one."""
     end = F.sum("advance").over(Window.partitionBy("row", "rule").orderBy("place"))
-    spans = matches.repartition("row").withColumn("end", end).withColumn("start", F.col("end") - F.col("chars"))
-    earlier = Window.partitionBy("row").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
+    spans = matches.repartition("row").withColumn("end", end)
+    spans = spans.withColumns({"start": F.col("end") - F.col("length"), "value_start": F.col("end") - F.col("chars")})
+    earlier = Window.partitionBy("row").orderBy("value_start", "rule").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.where(F.col("chars") >= _of_kind("min_chars")).withColumn("reach", F.max("end").over(earlier))
     return spans.where(_of_kind("base") | (F.coalesce("reach", F.lit(0)) < F.col("end")))
 
