@@ -90,7 +90,7 @@ class LogBilinear:
         _add_rows(by_inputs, contexts.ravel(), by_prediction @ positions.T)
         judged = np.concatenate([units, noise])
         _add_rows(by_outputs, judged, np.vstack([true_error[:, None] * predicted, noise_error.T @ predicted]))
-        np.add.at(by_biases, judged, np.concatenate([true_error, noise_error.sum(axis=0)]))
+        _add_rows(by_biases[:, None], judged, np.concatenate([true_error, noise_error.sum(axis=0)]))
         return gradient / len(units)
 
     def _parts(self, weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -102,4 +102,5 @@ class LogBilinear:
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     width = matrix.shape[1]
-    np.add.at(matrix.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    cells = rows[:, None] * width + np.arange(width)
+    matrix += np.bincount(cells.ravel(), values.ravel(), matrix.size).reshape(matrix.shape)
