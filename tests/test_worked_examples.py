@@ -8,8 +8,9 @@ from pressgauge.columns import QUANTILE_COLUMNS
 from pressgauge.operators.backtest import backtest
 from pressgauge.operators.metrics import quantile_loss
 from pressgauge.operators.series import Series
-from pressgauge.plans.features.analysis import news_between_bars
-from pressgauge.plans.ingest.checks import late_arrival_report
+from pressgauge.plans.features.analysis import news_between_bars, news_return_lag_correlation, returns_by_news_band
+from pressgauge.plans.features.tables import calendar_one_hot
+from pressgauge.plans.ingest.checks import late_arrival_report, validate_sources
 from pressgauge.plans.news import entities, events, extracts
 from pressgauge.plans.prices import bars, indicators
 from pressgauge.plans.vectors import saved
@@ -85,6 +86,7 @@ def one_day(small_dir, tmp_path_factory):
             "globaleventid status vector_moment",
             [(2, "ok", 1.0), (3, "failed", None), (4, "missing", None)],
         ),
+        (calendar_one_hot, "day_of_week hour flags", [(3, 13, "101010"), (3, 15, "101001"), (4, 12, "011100")]),
         (saved.pending_event_vectors, "globaleventid earlier_tries batch_no", [(1, 0, 0), (3, 2, 0), (4, 0, 0)]),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -93,6 +95,38 @@ def test_one_day_of_news(spark, one_day, job, columns, expected):
     assert tuples(job(spark, one_day).selectExpr(*columns.split())) == expected
 
 
+def test_source_checks(spark, one_day):
+    hits = {row[1:3]: row[3] for row in tuples(validate_sources(spark, one_day).where("source = 'news_events'"))}
+    expected = {("rows", "*"): 5, ("copies", "*"): 1, ("missing", "avgtone"): 1, ("bad_time", "dateadded"): 0}
+    assert expected.items() <= hits.items()
+
+
+def test_a_long_summary_in_full(spark, one_day):
+    assert extracts.long_event_summaries(spark, one_day).where("globaleventid = 3").first().long_summary == (
+        "On 2024-02-01 00:00:00, an event occurred with the following details. It has the CAMEO code unknown. "
+        "The event is classified as Material Cooperation. The Goldstein scale value is 3.0, indicating a neutral to "
+        "slightly impactful event. The average tone was -6.0, suggesting a very negative tone. The primary actors "
+        "involved were unknown and unknown. This event was mentioned 1 times across 1 sources in 2 articles. "
+        "Involved persons: None mentioned. Involved organizations: None mentioned. Locations: None mentioned. "
+        "Themes associated: TAX."
+    )
+
+
+def test_a_tone_that_gives_the_next_return_away(spark, make_tables):
+    # The returns are 1, -0.5, 1, -0.5 and 1, and the tone before each is 6 or -6.
+    hours = list(enumerate([(8.0, 6.0), (16.0, -6.0)] * 3))
+    data_dir = make_tables(
+        news_events=[event(n, NOON + n * HOUR, avgtone=tone, goldsteinscale=0.0) for n, (_, tone) in hours],
+        price_bars=[bar("A", NOON + n * HOUR, close) for n, (close, _) in hours],
+        market_pairs=pairs(("ZA", "A")),
+    )
+    by_lead = news_return_lag_correlation(spark, data_dir).where("measure = 'avg_tone' AND lead_rows < 4")
+    correlations = by_lead.selectExpr("lead_rows", "observations", "round(correlation, 9)")
+    assert tuples(correlations) == [(0, 5, -1), (1, 4, 1), (2, 3, -1), (3, 2, None)]
+    by_band = returns_by_news_band(spark, data_dir).select("tone_band", "row_count", "mean_return", "up_share")
+    assert tuples(by_band) == [("a very negative tone", 2, -0.5, 0), ("a very positive tone", 2, 1, 1)]
+
+
 def test_clock_changes(spark, make_tables):
     spring, skipped, doubled = datetime(2024, 3, 31), datetime(2024, 3, 31, 2, 30), datetime(2024, 4, 7, 2, 30)
     local = [(skipped, "Europe/Berlin"), (doubled, "Australia/Sydney"), (datetime(2024, 2, 1, 9, 15), "Asia/Kolkata")]
