@@ -25,7 +25,10 @@ def texts_of(documents: DataFrame, *others: Column) -> DataFrame:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at a plain space is much faster than matching a pattern."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -6,7 +6,9 @@ Spark expressions, and no text is shuffled.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pressgauge.sources.sizing import spread
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
+PLACE_BITS = 31
 # Log ratios are whole multiples of this unit, so their sum is exact and a verdict never depends on rounding.
 UNITS_PER_NAT = 10_000
 
@@ -39,16 +42,12 @@ class NgramRatio:
 
     units: tuple[int, ...]
 
-    def mean(self, hashes: Column) -> Column:
-        """The log ratio per n-gram of a text with these word hashes, or 0 if it has none."""
+    def mean(self, ngrams: Column) -> Column:
+        """The log ratio per n-gram of a text with these n-gram hashes, or 0 if it has none."""
         # One text that the optimizer folds into an array is far cheaper to build than a literal per bucket.
-        table = F.split(F.lit(",".join(map(str, self.units))), ",").cast("array<bigint>")
-
-        def at(word: Column, place: Column) -> Column:
-            single, pair = _buckets(word, F.get(hashes, place + 1), len(self.units))
-            return table[single] + table[pair]
-
-        return _total(F.transform(hashes, at)) / (2.0 * UNITS_PER_NAT * F.greatest(F.size(hashes), F.lit(1)))
+        table = F.split(F.lit(",".join(map(str, self.units))), ",").cast("array<double>")
+        total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, ngram: so_far + table[_bucket(ngram, len(self.units))])
+        return total / UNITS_PER_NAT / F.greatest(F.size(ngrams), F.lit(1))
 
 
 def fit_ngram_ratio(trusted: DataFrame, corpus: DataFrame, buckets: int = 2**15, caution: float = 1.5) -> NgramRatio:
@@ -92,16 +91,16 @@ def accepted_documents(documents: DataFrame, ratio: NgramRatio, rules: Rules = R
 def _verdict(ratio: NgramRatio, rules: Rules) -> Column:
     """A generator of one row. A filter on its columns cannot be pushed into it, which would compute them twice."""
 
-    def measures(text: Column, words: Column, hashes: Column) -> Column:
+    def measures(text: Column, words: Column, singles: Column, pairs: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": _repeated_words(hashes),
+            "n_repeat_words": _repeated_words(_extended(pairs, singles, WINDOW_WORDS)),
         }
         longs = (count.cast("long").alias(name) for name, count in counts.items())
-        return F.struct(*longs, ratio.mean(hashes).alias("log_ratio"))
+        return F.struct(*longs, ratio.mean(F.concat(singles, pairs)).alias("log_ratio"))
 
     def judged(measured: Column) -> Column:
         repetitive = 100 * measured.n_repeat_words > rules.max_repeat_percent * measured.n_words
@@ -111,7 +110,8 @@ def _verdict(ratio: NgramRatio, rules: Rules) -> Column:
         return verdict.withField("log_ratio", measured.log_ratio)
 
     def of_words(text: Column, words: Column) -> Column:
-        return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: measures(text, words, hashes))
+        hashes = F.transform(words, lambda word: F.xxhash64(word))
+        return let(hashes, lambda singles: let(_extended(singles, singles, 2), partial(measures, text, words, singles)))
 
     measured = let(whole_text(), lambda text: let(words_of(text), lambda words: of_words(text, words)))
     return F.inline(F.array(let(measured, judged)))
@@ -122,40 +122,50 @@ def _duplicate_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Sorts the windows so that equal ones are neighbours, and measures the union of those with an equal neighbour."""
+def _extended(ngrams: Column, singles: Column, length: int) -> Column:
+    """The hashes of the n-grams of ``length`` words, from those one shorter. The end of the text cuts some short."""
+    return F.zip_with(ngrams, F.slice(singles, length, F.size(singles)), lambda ngram, word: F.xxhash64(ngram, word))
 
-    def window(word: Column, place: Column) -> Column:
-        rest = (hashes[place + step] for step in range(1, WINDOW_WORDS))
-        return F.struct(F.xxhash64(word, *rest).alias("key"), place.alias("place"))
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(this: Column, rank: Column) -> Column:
-            return (this.key == F.get(windows, rank - 1).key) | (this.key == F.get(windows, rank + 1).key)
+def _repeated_words(windows: Column) -> Column:
+    """Sorts the windows so that equal ones are neighbours, and measures the union of those with an equal neighbour.
 
-        return F.sort_array(F.filter(windows, has_twin).place)
+    Numbers sort far faster than structs, so a first sort by half of each hash leaves only the likely repeats. The two
+    windows that the end of the text cuts short never have an equal.
+    """
+
+    def repeated(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda key, place: F.shiftleft(key, PLACE_BITS).bitwiseOR(place))
+        likely = _with_twin(packed, lambda number: F.shiftright(number, PLACE_BITS))
+        places = F.transform(likely, lambda number: number.bitwiseAND(2**PLACE_BITS - 1))
+        keyed = F.transform(places, lambda place: F.struct(hashes[place].alias("key"), place.alias("place")))
+        return F.sort_array(_with_twin(keyed, lambda window: window.key).place)
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda at, rank: F.least(F.get(starts, rank + 1) - at, F.lit(WINDOW_WORDS))))
+        lengths = F.transform(starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(WINDOW_WORDS)))
+        return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+
+    return let(let(windows, repeated), covered)
 
-    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - WINDOW_WORDS + 1, F.lit(0)))
-    return let(let(F.sort_array(F.transform(firsts, window)), repeated), covered)
+
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another. Sorting must bring equal keys together."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: key(one).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1))))
+
+    return let(F.sort_array(values), twins)
 
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> list[int]:
     words = spread(documents).select(words_of(whole_text()).alias("word"))
     following = F.slice("word", 2, F.size("word")).alias("following")
     pairs = words.select(F.inline(F.arrays_zip("word", following)))
-    next_hash = F.when(F.col("following").isNotNull(), F.xxhash64("following"))
-    ngrams = pairs.select(F.explode(F.array(*_buckets(F.xxhash64("word"), next_hash, buckets))).alias("bucket"))
-    counts = dict(ngrams.groupBy("bucket").count().collect())
+    single, next_single = F.xxhash64("word"), F.when(F.col("following").isNotNull(), F.xxhash64("following"))
+    ngrams = pairs.select(F.explode(F.array(single, F.xxhash64(single, next_single))).alias("ngram"))
+    counts = dict(ngrams.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
-    """The buckets of a word and of its pair with the next one, which is null at the end of the text."""
-    return [F.pmod(ngram, F.lit(buckets)).cast("int") for ngram in (word, F.xxhash64(word, following))]
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return F.pmod(ngram, F.lit(buckets))
