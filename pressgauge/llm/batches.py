@@ -17,6 +17,17 @@ from pressgauge.llm import ragged
 SLICE_BYTES = 1 << 20
 # Some arrays have a fixed size per text, so even an empty text counts as this long.
 ROW_BYTES = 512
+# Both the JVM and Python hold several copies of a batch, and by default a batch of texts is tens of megabytes.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts. It limits the session's Arrow batches, unless that has been done."""
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -24,6 +35,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for first, last in ragged.groups(pc.binary_length(batch["text"]).to_numpy().clip(ROW_BYTES), max_bytes):
             yield batch.slice(first, last - first)
+        # Workers outlive their tasks, and Arrow would otherwise keep the memory of their largest batches.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -34,24 +47,24 @@ def map_texts(
     added = StructType.fromDDL(outputs)
     kept_names, added_schema = [field.name for field in kept], to_arrow_schema(added)
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Batches) -> Batches:
         for piece in text_slices(batches, max_bytes):
             computed = pa.RecordBatch.from_pydict(compute(piece["text"]), added_schema)
             columns = [*piece.select(kept_names).columns, *computed.columns]
             yield pa.record_batch(columns, names=[*kept_names, *added_schema.names])
 
-    return rows.mapInArrow(extend, StructType(kept + added.fields))
+    return map_batches(rows, extend, StructType(kept + added.fields))
 
 
 def sum_over_tasks(rows: DataFrame, compute: Callable[[Iterator[pa.Array]], np.ndarray], length: int) -> np.ndarray:
     """Adds up the vectors of ``length`` numbers that ``compute`` makes from each partition's pieces of ``text``."""
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Batches) -> Batches:
         vector = compute(piece["text"] for piece in text_slices(batches))
         places = np.flatnonzero(vector)
         yield pa.record_batch({"place": places, "value": vector[places].astype(np.float64)})
 
-    parts = rows.select("text").mapInArrow(entries, "place long, value double")
+    parts = map_batches(rows.select("text"), entries, "place long, value double")
     summed, total = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow(), np.zeros(length)
     total[summed["place"].to_numpy()] = summed["value"].to_numpy()
     return total

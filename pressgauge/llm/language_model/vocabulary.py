@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.llm.batches import text_slices
+from pressgauge.llm.batches import map_batches, text_slices
 from pressgauge.llm.words import Words
 from pressgauge.sources.files import materialize
 
@@ -19,7 +19,7 @@ ENDING_CHARS = 2
 # A longer token is never among the common ones, which bounds their size.
 MAX_COMMON_BYTES = 48
 # The more text is counted together, the fewer rows Spark has to add up.
-COUNT_BYTES = 8 << 20
+COUNT_BYTES = 10 << 20
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -66,7 +66,7 @@ def count_vocabulary(texts: DataFrame, max_common: int, max_units: int) -> Vocab
             tokens = tokens_of(piece["text"])
             yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
-    partial = texts.select("text").mapInArrow(count, "token string, count long")
+    partial = map_batches(texts.select("text"), count, "token string, count long")
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressgauge.llm import ragged
-from pressgauge.llm.batches import text_slices
+from pressgauge.llm.batches import map_batches, text_slices
 from pressgauge.llm.corpus import texts_of
 from pressgauge.llm.tokens.blocks import WORD
 from pressgauge.llm.tokens.encoder import Encoder
@@ -24,8 +24,8 @@ from pressgauge.sources.files import Folder
 from pressgauge.sources.sizing import cores, file_count, tasks_for
 
 MANIFEST, SHARDS = "manifest", "shards"
-# A task encodes each distinct word once, so it pays to give it this much of the input, in pieces of the second size.
-SHARD_INPUT_BYTES, ENCODE_BYTES = 32 << 20, 2 << 20
+# A task encodes each distinct word once, so it pays to give it this much of the input. More would cost memory.
+SHARD_INPUT_BYTES = 16 << 20
 
 
 def write_token_ids(
@@ -46,7 +46,7 @@ def write_token_ids(
     shards_uri = (Folder(documents.sparkSession, folder) / SHARDS).uri
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = text_slices(batches, ENCODE_BYTES)
+        pieces = text_slices(batches)
         if (first := next(pieces, None)) is None:
             return
         encoder, part = Encoder(definition), TaskContext.get().partitionId()
@@ -63,7 +63,7 @@ def write_token_ids(
         yield pa.RecordBatch.from_pylist([entry])
 
     ordered = _in_id_ranges(documents).sortWithinPartitions("doc_id", "text")
-    shards = ordered.mapInArrow(write_shard, "part long, file string, n_documents long, n_tokens long")
+    shards = map_batches(ordered, write_shard, "part long, file string, n_documents long, n_tokens long")
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet(f"{folder}/{MANIFEST}")
 
