@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.llm.lookups import lookup_table
 from pressgauge.llm.ordering import numbered, ranked
 from pressgauge.sources.files import materialize
 
@@ -23,18 +22,18 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     A suffix has its ``sequence`` and ``offset``, its ``position`` in sorted order, counted from 0, and ``lcp``: how
     many leading symbols it shares with the suffix before it. Equal suffixes are ordered by sequence.
     """
-    suffixes, levels = _doubled(sequences)
-    ordered = numbered(suffixes, "position", "ranks", "sequence")
+    rounds = _doubled(sequences)
+    ordered = numbered(reduce(DataFrame.union, rounds), "position", "ranks", "sequence")
     before = F.struct("sequence", "offset", "length", "head").alias("before")
     neighbours = ordered.join(ordered.select((F.col("position") + 1).alias("position"), before), "position", "left")
     neighbours = materialize(neighbours.withColumn("lcp", _common_length(F.col("head"), F.col("before.head"))))
     columns = "sequence", "offset", "position", "lcp"
-    deep = _descend(neighbours.where(F.col("lcp") == HEAD).select(*columns, "length", "before"), suffixes, levels)
+    deep = _descend(neighbours.where(F.col("lcp") == HEAD).select(*columns, "length", "before"), rounds)
     return neighbours.where(F.col("lcp") < HEAD).select(*columns).union(deep.select(*columns))
 
 
-def _doubled(sequences: DataFrame) -> tuple[DataFrame, int]:
-    """Every suffix with its ``ranks`` of each round until it is wholly compared, and the number of rounds.
+def _doubled(sequences: DataFrame) -> list[DataFrame]:
+    """For each round, the suffixes that left in it, with their ``ranks`` of every round until wholly compared.
 
     A sequence leaves once each of its suffixes is unique or wholly compared. Its ranks so far then decide its order.
     """
@@ -47,7 +46,7 @@ def _doubled(sequences: DataFrame) -> tuple[DataFrame, int]:
     active = active.withColumns({"ranks": F.array().cast("array<long>"), "key": F.col("head")})
     along, finished, compared, width = Window.partitionBy("sequence"), [], 0, HEAD
     while True:
-        names = lookup_table(ranked(active.groupBy("key").count(), "rank", "key"), stored=True)
+        names = ranked(active.groupBy("key").count(), "rank", "key")
         tied = (F.col("count") > 1) & (F.col("length") >= width)
         further = F.coalesce(F.lead("rank", width).over(along.orderBy("offset")), F.lit(-1))
         ranks = F.when(F.col("length") >= compared, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks"))
@@ -56,25 +55,28 @@ def _doubled(sequences: DataFrame) -> tuple[DataFrame, int]:
         finished.append(advanced.where("not open").drop("key", "open"))
         active, compared, width = advanced.where("open").drop("open"), width, 2 * width
         if active.isEmpty():
-            return reduce(DataFrame.union, finished), len(finished)
+            return finished
 
 
-def _descend(pairs: DataFrame, suffixes: DataFrame, levels: int) -> DataFrame:
-    """Completes the ``lcp`` of neighbours with equal heads, skipping ahead by each round's length where ranks agree."""
-    shorter = F.least("length", "before.length")
-    table = lookup_table(suffixes.select(F.struct("sequence", "offset").alias("at"), "head", "ranks"))
+def _descend(pairs: DataFrame, rounds: list[DataFrame]) -> DataFrame:
+    """Completes the ``lcp`` of neighbours with equal heads, skipping ahead by a round's length where ranks agree."""
+    if len(rounds) == 1:
+        return pairs
 
-    def ahead(rows: DataFrame, value: Column) -> DataFrame:
+    def ahead(rows: DataFrame, value: Column, level: int) -> DataFrame:
+        # Equal heads kept both sequences beyond the first round.
+        suffixes = reduce(DataFrame.union, rounds[max(level, 1) :])
         for name, side in (("mine", ""), ("theirs", "before.")):
             at = F.struct(F.col(f"{side}sequence"), (F.col(f"{side}offset") + F.col("lcp")).alias("offset"))
-            rows = rows.withColumn("at", at).join(table.select("at", value.alias(name)), "at", "left")
+            values = suffixes.select(F.struct("sequence", "offset").alias("at"), value.alias(name))
+            rows = rows.withColumn("at", at).join(values, "at", "left")
         return rows
 
-    for level in reversed(range(levels - 1)):
+    for level in reversed(range(len(rounds) - 1)):
         skip = F.when(F.col("mine") == F.col("theirs"), HEAD << level).otherwise(0)
-        pairs = ahead(pairs, F.get("ranks", level)).withColumn("lcp", F.col("lcp") + skip).select(*pairs.columns)
-    rest = _common_length(F.col("mine"), F.col("theirs"))
-    return ahead(pairs, F.col("head")).withColumn("lcp", F.least(F.col("lcp") + rest, shorter))
+        pairs = ahead(pairs, F.get("ranks", level), level).withColumn("lcp", F.col("lcp") + skip).select(*pairs.columns)
+    lcp = F.least(F.col("lcp") + _common_length(F.col("mine"), F.col("theirs")), "length", "before.length")
+    return ahead(pairs, F.col("head"), 0).withColumn("lcp", lcp)
 
 
 def _common_length(head: Column, other: Column) -> Column:
