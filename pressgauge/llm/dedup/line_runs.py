@@ -16,11 +16,13 @@ from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import spread
 
 
-def remove_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
+def remove_repeated_runs(documents: DataFrame, min_words: int = 4, min_copies: int = 5) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, and the ``removed`` maximal runs of lines.
 
-    A line is deleted if it lies in a run of at least ``min_words`` words that also starts at an earlier place: in a
-    document with a lower ``doc_id``, or further up in the same one. With ``min_words=1``, that is every repeated line.
+    A line is deleted if it lies in a run that also starts at an earlier place: in a document with a lower ``doc_id``,
+    or further up in the same one. Only what unrelated texts share by chance is spared: a run that both has fewer than
+    ``min_words`` words and occurs fewer than ``min_copies`` times. With ``min_words=1``, nothing is spared.
+
     Lines are split at line feeds and compared by a 64-bit hash, without surrounding white space. Blank lines neither
     count nor interrupt a run, and go only from within one. A run has its ``start`` and exclusive ``end`` line, from 0.
 
@@ -28,7 +30,7 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame
     their hash. Rows with the same id and text are one document and each gets its result. An empty table gives no rows,
     and other columns are ignored. The work for a document of n lines grows as n log n.
     """
-    stretches = materialize(_stretches(documents, min_words))
+    stretches = materialize(_stretches(documents, min_copies))
     marked = stretches.join(lookup_table(_copies_in_first_stretches(stretches)), ["document", "start"], "left")
     removals = lookup_table(_maximal_runs(marked, min_words))
     joined = documents.select("doc_id", "text", document_key().alias("document")).join(removals, "document", "left")
@@ -36,10 +38,11 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame
     return joined.select("doc_id", text.alias("text"), F.coalesce("removed", F.array()).alias("removed"))
 
 
-def _stretches(documents: DataFrame, min_words: int) -> DataFrame:
-    """The longest runs of repeated lines with enough words. ``start`` counts lines that are not blank.
+def _stretches(documents: DataFrame, min_copies: int) -> DataFrame:
+    """All longest runs of repeated lines. ``start`` counts lines that are not blank.
 
-    ``symbols`` are the line ids, ``numbers`` their line numbers and ``words`` their lengths.
+    ``symbols`` are the line ids, ``numbers`` their line numbers and ``words`` their lengths. ``frequent`` tells which
+    of them occur at least ``min_copies`` times.
     """
 
     def describe(line: Column, number: Column) -> Column:
@@ -48,22 +51,23 @@ def _stretches(documents: DataFrame, min_words: int) -> DataFrame:
 
     described = F.filter(F.transform(F.split(whole_text(), "\n"), describe), lambda line: line.words > 0)
     keyed = spread(documents).select(document_key().alias("document"), described.alias("lines"))
-    lines = materialize(keyed).select("document", F.posexplode("lines").alias("place", "line"))
-    lines = lines.select("*", "line.symbol")
-    repeated = lookup_table(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
+    keyed = materialize(keyed.dropDuplicates(["document"]))
+    lines = keyed.select("document", F.posexplode("lines").alias("place", "line")).select("*", "line.symbol")
+    frequent = (F.col("count") >= min_copies).alias("frequent")
+    repeated = lookup_table(lines.groupBy("symbol").count().where("count > 1").select("symbol", frequent))
 
-    kept = lines.join(repeated, "symbol", "left_semi").distinct()
+    kept = lines.join(repeated, "symbol").withColumn("line", F.col("line").withField("frequent", F.col("frequent")))
     # Within a stretch, the place and the rank among repeated lines rise together.
     gaps = F.col("place") - F.row_number().over(Window.partitionBy("document").orderBy("place"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "line"))).line.alias("lines")
     grouped = kept.withColumn("gaps", gaps).groupBy("document", "gaps")
-    found = grouped.agg(F.min("place").alias("start"), F.sum("line.words").alias("words"), in_order)
-    return found.where(F.col("words") >= min_words).select(
+    return grouped.agg(F.min("place").alias("start"), in_order).select(
         "document",
         "start",
         F.col("lines.symbol").alias("symbols"),
         F.col("lines.number").alias("numbers"),
         F.col("lines.words").alias("words"),
+        F.col("lines.frequent").alias("frequent"),
     )
 
 
@@ -78,22 +82,31 @@ def _copies_in_first_stretches(stretches: DataFrame) -> DataFrame:
 
 
 def _maximal_runs(marked: DataFrame, min_words: int) -> DataFrame:
-    """Keeps the copied runs of each ``document`` that have enough words, merged where they touch or overlap."""
+    """Keeps the copied runs of each ``document`` that are no chance repeats, merged where they touch or overlap."""
 
     def is_long(copy: Column) -> Column:
         # Every line has a word, so no more lines than that need to be added up.
         words = F.slice("words", copy.offset + 1, F.least(copy.copied, F.lit(min_words)))
         return F.aggregate(words, F.lit(0), lambda total, count: total + count) >= min_words
 
+    def is_deleted(copy: Column) -> Column:
+        return F.col("frequent")[copy.offset] | is_long(copy)
+
     def span(copy: Column) -> Column:
-        stop = copy.offset + copy.copied
+        # Each line of a frequent run is a frequent run itself, so a short run is judged line by line.
+        stop = copy.offset + F.when(is_long(copy), copy.copied).otherwise(1)
         lines = F.col("numbers")[copy.offset].alias("start"), (F.col("numbers")[stop - 1] + 1).alias("end")
         return F.struct((F.col("start") + copy.offset).alias("place"), (F.col("start") + stop).alias("stop"), *lines)
 
-    copies = F.coalesce("copies", F.array(F.struct(F.lit(0).alias("offset"), F.size("words").alias("copied"))))
-    spans = marked.select("document", F.inline(F.transform(F.filter(copies, is_long), span)))
+    def to_the_end(_: Column, offset: Column) -> Column:
+        return F.struct(offset.alias("offset"), (F.size("words") - offset).alias("copied"))
+
+    # A later stretch with more lines than these is long, so the copy from its first line covers the rest.
+    copies = F.coalesce("copies", F.transform(F.slice("words", 1, min_words), to_the_end))
+    spans = marked.select("document", F.inline(F.transform(F.filter(copies, is_deleted), span)))
     downwards = Window.partitionBy("document").orderBy("place")
-    spans = spans.withColumn("opens", F.col("place") > F.lag("stop", 1, -1).over(downwards))
+    reached = F.max("stop").over(downwards.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("opens", F.col("place") > F.coalesce(reached, F.lit(-1)))
     runs = spans.withColumn("run", F.count_if("opens").over(downwards)).groupBy("document", "run")
     runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("lines"))
     return runs.groupBy("document").agg(F.sort_array(F.collect_list("lines")).alias("removed"))

@@ -80,7 +80,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, of 50 words or more, that stand earlier in the corpus."""
+    """Every document without the runs of lines that stand earlier in the corpus, but for chance repeats."""
     cleaned = remove_repeated_runs(corpus_table(spark, data_dir, "documents"))
     lines = F.aggregate("removed", F.lit(0), lambda total, run: total + run.end - run.start)
     counts = F.size("removed").cast("long").alias("n_removed_runs"), lines.cast("long").alias("n_removed_lines")

@@ -2,6 +2,9 @@
 
 import os
 import random
+from collections import Counter
+
+import pytest
 
 from pressgauge.llm.dedup import earlier_runs
 from pressgauge.llm.dedup.line_runs import remove_repeated_runs
@@ -10,14 +13,15 @@ from tests.compare import tuples
 from tests.llm.made_up import dicts, documents, odd_rows, prose, unordered
 
 
-def plain_removal(texts: list[str], min_words: int) -> list[str]:
-    seen, remaining = set(), []
-    for lines in (text.split("\n") for text in texts):
+def plain_removal(texts: list[str], min_words: int, min_copies: int) -> list[str]:
+    seen, remaining, split = set(), [], [text.split("\n") for text in texts]
+    counts = Counter(tuple(own[start:end]) for own in split for end in range(len(own) + 1) for start in range(end))
+    for lines in split:
         copied = set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and len(" ".join(run).split()) >= min_words:
+                if run in seen and (len(" ".join(run).split()) >= min_words or counts[run] >= min_copies):
                     copied.update(range(start, end))
                 seen.add(run)
         remaining.append("\n".join(line for place, line in enumerate(lines) if place not in copied))
@@ -37,22 +41,36 @@ def test_order_and_common_prefixes_equal_a_plain_sort(spark):
     )
 
 
-def test_deleted_lines_equal_plain_search_also_where_intervals_cross_scan_parts(spark, monkeypatch):
+@pytest.mark.parametrize("min_copies", [100, 10**9])
+def test_deleted_lines_equal_plain_search_also_where_intervals_cross_scan_parts(spark, monkeypatch, min_copies):
     monkeypatch.setattr(earlier_runs, "PART", 12)
     draw = random.Random(0)
     lines = [prose(words, seed) for seed, words in enumerate([1, 1, 1, 2, 3, 5, 12])]
     texts = ["\n".join(draw.choices([*lines, f"own {n}"], k=draw.randint(1, 14))) for n in range(80)]
     texts += [texts[3]] * 30 + ["\n".join([lines[0]] * 14)]
-    found = remove_repeated_runs(documents(spark, list(enumerate(texts))), min_words=10)
-    assert tuples(found.drop("removed")) == unordered(enumerate(plain_removal(texts, 10)))
+    found = remove_repeated_runs(documents(spark, list(enumerate(texts))), min_words=10, min_copies=min_copies)
+    assert tuples(found.drop("removed")) == unordered(enumerate(plain_removal(texts, 10, min_copies)))
+
+
+def test_short_boilerplate_goes_and_only_chance_repeats_stay(spark):
+    # Made-up last lines, how often each occurs, and whether its later copies go.
+    endings = [(prose(9, 1), 2, True), ("Read on\nShare this", 2, True), ("Advert", 5, True), ("So it is.", 4, False)]
+    rows, expected = [(-1, "One document")] * 5, [(-1, "One document")] * 5
+    for ending, copies, goes in [*endings, ("One document", 1, False)]:
+        for copy in range(copies):
+            doc_id = len(rows)
+            rows.append((doc_id, f"own {doc_id}\n{ending}"))
+            expected.append((doc_id, f"own {doc_id}") if copy and goes else rows[-1])
+    assert tuples(remove_repeated_runs(documents(spark, rows)).drop("removed")) == unordered(expected)
 
 
 def test_odd_rows_blank_lines_and_a_very_long_text(spark):
     first, second, short = prose(30, 1), prose(20, 2), prose(49, 3)
     long = "\n".join(f"line {n}" for n in range(30_000))
-    untouched = [*odd_rows(), *[(1, f"{first}\n{second}")] * 2, (4, short), (5, short)]
+    untouched = [*odd_rows(), *[(1, f"{first}\n{second}")] * 2, (4, short)]
     changed = [(2, f"title\n\n {first}\r\n\n{second}\n\nend"), (3, f"{long}\n{first}\n{second}")]
     expected = [(2, "title\n\n\nend", [{"start": 2, "end": 5}]), (3, long, [{"start": 30_000, "end": 30_002}])]
+    changed, expected = [*changed, (5, short)], [*expected, (5, "", [{"start": 0, "end": 1}])]
     found = remove_repeated_runs(documents(spark, untouched + changed))
     assert tuples(found) == unordered([*((*row, []) for row in untouched), *expected])
 
