@@ -4,7 +4,7 @@ The vectors of the preceding units, each through a matrix for its position, add
 score is the product of that prediction with the unit's output vector, plus its bias.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,7 +14,7 @@ from pressgauge.llm.boosting import sigmoid
 
 # The unit that ends a text, and stands for whatever lies before its start.
 END_UNIT = 0
-TRAINING_BATCH, SCORING_BATCH = 1024, 512
+TRAINING_BATCH, SCORING_BATCH, PREDICTION_BATCH = 1024, 512, 16_384
 NOISE_SAMPLES = 32
 # Adam's first step size, the steps over which it starts to fall, and the decay of its two moments.
 RATE, RATE_STEPS, MEAN_DECAY, SQUARE_DECAY = 0.02, 100, 0.9, 0.99
@@ -45,6 +45,13 @@ class LogBilinear:
         positions[:] = np.vstack([np.eye(width) / back for back in range(1, context + 1)])
         return model
 
+    def predictions(self, contexts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Batch by batch, the places of some contexts and their predicted vectors."""
+        inputs, positions, _, _ = self._parts(self.weights)
+        for first in range(0, len(contexts), PREDICTION_BATCH):
+            batch = slice(first, first + PREDICTION_BATCH)
+            yield batch, inputs.take(contexts[batch], 0).reshape(-1, len(positions)) @ positions
+
     def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural log of each unit's probability, normalised over all units by one matrix product per batch."""
         inputs, positions, outputs, biases = self._parts(self.weights)

@@ -1,0 +1,105 @@
+"""Which of a unit's words comes next: a hierarchical log-bilinear softmax (Mnih and Hinton, 2008).
+
+The words of a unit are the leaves of a binary tree. Each node has a vector, whose product with the network's predicted
+vector shifts the odds of its two branches. The leaves' probabilities add up to 1, and a word costs only its own path.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from pressgauge.llm import ragged
+from pressgauge.llm.language_model.vocabulary import Vocabulary
+
+# A node with this much evidence gets half of its estimated vector, so rare words stay near the odds of their counts.
+PRIOR_WEIGHT = 32
+# This part of a unit's probability goes by the counts, which bounds the loss where the tree is too sure of itself.
+COUNT_WEIGHT = 0.1
+
+
+@dataclass(frozen=True)
+class Leaves:
+    """Unit by unit, a leaf for each common token that shares the unit, and a ``last`` one for the rest of its mass."""
+
+    of_common: np.ndarray
+    last: np.ndarray
+    mass: np.ndarray
+    unit_mass: np.ndarray
+
+    @classmethod
+    def listing(cls, vocabulary: Vocabulary) -> "Leaves":
+        units, common = vocabulary.units, vocabulary.common
+        unit = units.of(common["token"].combine_chunks())
+        shares = unit >= len(units.tokens)
+        mass = common["count"].to_numpy()[shares] + 1
+        rest = units.mass - np.bincount(unit[shares], mass, len(units.mass))
+        order = np.argsort(np.append(unit[shares], np.arange(len(rest))), kind="stable")
+        listed, last = np.split(order.argsort(), [len(mass)])
+        of_common = last[unit]
+        of_common[shares] = listed
+        return cls(of_common, last, np.append(mass, rest).astype(np.int64)[order], units.mass)
+
+    def of(self, place: pa.Array, unit: np.ndarray) -> np.ndarray:
+        """The leaves of tokens, from their ``unit`` and their ``place`` among the common ones, which may be null."""
+        leaf = self.last[unit]
+        leaf[place.is_valid().to_numpy(zero_copy_only=False)] = self.of_common[place.drop_null().to_numpy()]
+        return leaf
+
+
+@dataclass(frozen=True)
+class WordTree:
+    """A node is numbered by the first leaf of its right branch. In ``roots`` and ``children``, 0 stands for a leaf."""
+
+    leaves: Leaves
+    roots: np.ndarray
+    children: np.ndarray
+    vectors: np.ndarray
+    biases: np.ndarray
+
+    @classmethod
+    def fitted(cls, leaves: Leaves, sums: np.ndarray, covariance: np.ndarray) -> "WordTree":
+        """Gives each node the linear discriminant of its branches, which needs only sums over the corpus.
+
+        ``sums`` holds each leaf's occurrences, then the sum of the vectors predicted at them. ``covariance`` is that of
+        all predicted vectors.
+        """
+        size, width = len(leaves.mass), len(covariance)
+        mass, running = ragged.bounds(leaves.mass), np.zeros((size + 1, width + 1))
+        np.cumsum(sums, axis=0, out=running[1:])
+        precision = np.linalg.inv(covariance + 1e-6 * np.eye(width))
+        children, vectors = np.zeros((size, 2), np.int32), np.zeros((size, width), np.float32)
+        biases = np.zeros(size, np.float32)
+
+        def split(first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+            middle = np.searchsorted(mass, (mass[first] + mass[stop]) // 2).clip(first + 1, stop - 1)
+            return np.where(stop - first > 1, middle, 0)
+
+        first, stop = np.append(0, leaves.last[:-1] + 1), leaves.last + 1
+        node = roots = split(first, stop)
+        while node.any():
+            first, stop, node = first[node > 0], stop[node > 0], node[node > 0]
+            left, right = running[node] - running[first], running[stop] - running[node]
+            seen = (left[:, :1] + right[:, :1]).clip(1)
+            evidence, centre = left[:, :1] * right[:, :1] / seen, (left[:, 1:] + right[:, 1:]) / seen
+            gap = right[:, 1:] / right[:, :1].clip(1) - left[:, 1:] / left[:, :1].clip(1)
+            gap *= evidence / (evidence + PRIOR_WEIGHT)
+            midpoint = centre + gap * (left[:, :1] - right[:, :1]) / (2 * seen)
+            odds = (mass[stop] - mass[node]) / (mass[node] - mass[first])
+            vectors[node] = gap @ precision
+            biases[node] = np.log(odds) - np.einsum("ij,ij->i", vectors[node], midpoint)
+            children[node] = np.column_stack([split(first, node), split(node, stop)])
+            first, stop, node = np.append(first, node), np.append(node, stop), children[node].T.ravel()
+        return cls(leaves, roots, children, vectors, biases)
+
+    def log_probabilities(self, predicted: np.ndarray, unit: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        """The natural log of each leaf's probability within its unit, given the vector ``predicted`` for its place."""
+        result, rows, node = np.zeros(len(leaf)), np.arange(len(leaf)), self.roots[unit]
+        while len(inner := np.flatnonzero(node)):
+            rows, node = rows[inner], node[inner].astype(np.intp)
+            goes_right = leaf[rows] >= node
+            odds = np.einsum("ij,ij->i", predicted.take(rows, 0), self.vectors.take(node, 0)) + self.biases[node]
+            result[rows] += odds * goes_right - np.maximum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+            node = self.children.take(2 * node + goes_right)
+        by_counts = self.leaves.mass[leaf] / self.leaves.unit_mass[unit]
+        return np.log((1 - COUNT_WEIGHT) * np.exp(result) + COUNT_WEIGHT * by_counts)

@@ -67,6 +67,26 @@ def test_probabilities_of_all_tokens_and_the_unseen_add_up_to_one(model):
     assert (of_unit * smoothed / units.mass[unit]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_context_tells_apart_words_that_share_a_unit(spark):
+    # Made-up texts in which only "a" and "b" are common enough for units of their own.
+    rows = list(enumerate(["a a reding", "b b bluing"] * 300))
+    fitted = fit_language_model(documents(spark, rows), Training(max_units=6))
+    assert len(set(fitted.vocabulary.units.of(pa.array(["reding", "bluing"])))) == 1
+    texts = ["a a reding", "a a bluing", "b b bluing", "b b reding"]
+    scores = [row[4] for row in tuples(score_documents(documents(spark, list(enumerate(texts))), fitted))]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
+def test_the_words_of_every_unit_add_up_to_one(model):
+    leaves = model.words.leaves
+    leaf = np.arange(len(leaves.mass))
+    unit = np.searchsorted(leaves.last, leaf)
+    [(_, predicted)] = model.network.predictions(np.tile([3, 1, 0], (len(leaf), 1)))
+    np.testing.assert_allclose(np.bincount(unit, np.exp(model.words.log_probabilities(predicted, unit, leaf))), 1, 1e-5)
+    np.testing.assert_array_equal(np.bincount(unit, leaves.mass), model.vocabulary.units.mass)
+    np.testing.assert_array_equal(leaves.mass[leaves.of_common], model.vocabulary.common["count"].to_numpy() + 1)
+
+
 def test_the_gradient_is_that_of_the_contrastive_loss():
     draw, network = np.random.default_rng(0), LogBilinear.initial(np.full(5, 0.2), context=2, width=3, seed=0)
     weights, noise = draw.normal(size=len(network.weights)), np.array([1, 1, 4])
