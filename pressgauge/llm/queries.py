@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressgauge.llm.bpe.codec import decode_ids, encode_texts
+from pressgauge.llm.bpe.ranks import Ranks
 from pressgauge.llm.corpus import corpus_table, in_fold
 from pressgauge.llm.decontamination.search import find_leaks
 from pressgauge.llm.dedup.line_runs import remove_repeated_runs
@@ -21,6 +23,7 @@ from pressgauge.sources.files import scratch_path
 from pressgauge.sources.sizing import spread
 
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 0
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -113,6 +116,20 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("is_duplicate", ~F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
+def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of its ids and of the bytes that they decode to.
+
+    ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``.
+    """
+    ranks = Ranks.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return decode_ids(encode_texts(corpus_table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def ratio_to_trusted(documents: DataFrame, labels: DataFrame) -> NgramRatio:
     """The n-gram ratio between the documents whose ``quality`` label is 1 and all documents."""
     good = lookup_table(labels.where(F.col("quality") == 1).select("doc_id"), stored=True)
