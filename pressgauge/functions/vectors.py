@@ -70,6 +70,11 @@ def dot(left: Column, right: Column) -> Column:
     return _sum(F.zip_with(left, right, lambda x, y: F.coalesce(x * y, F.lit(0.0))))
 
 
+def packed_dot(packed: Column, vector: Column) -> Column:
+    """The dot product of a packed vector and a plain array of the same width."""
+    return _sum(F.zip_with(packed["slots"], packed["components"], lambda slot, component: component * vector[slot]))
+
+
 def reply_status(vector: Column, width: Column) -> Column:
     """Judges a saved reply: ``skipped`` (null), ``failed`` (all zeros), ``ok`` (usable) or ``malformed``."""
     size = F.array_size(vector)

@@ -1,10 +1,11 @@
-"""Embedders turn a batch of texts into vectors inside a task. Any function of one text can be made into one."""
+"""Embedders turn a batch of texts into vectors inside a task. Any model or function of texts can be made into one."""
 
 import hashlib
 import logging
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple, Protocol
@@ -12,6 +13,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.model_cache import ModelCache
 
 from pressgauge.functions.vectors import pack
 
@@ -22,6 +24,8 @@ DEFAULT_WIDTH = 1536
 SEPARATORS = b"\t\n\r.,:;"
 NORMALIZE = bytes.maketrans(ascii_uppercase.encode() + SEPARATORS, ascii_lowercase.encode() + b" " * len(SEPARATORS))
 
+BatchModel = Callable[[list[str]], Sequence[Sequence[float]]]
+
 
 class Outcome(NamedTuple):
     """What became of each text. ``status`` is ``ok``, ``empty``, ``rate_limited`` or ``failed``."""
@@ -96,8 +100,30 @@ class RetryPolicy:
     max_wait_seconds: int = 60
     sleep: Callable[[float], None] = time.sleep
 
-    def wait_after(self, attempt: int) -> int:
-        return min(self.first_wait_seconds * 2 ** (attempt - 1), self.max_wait_seconds)
+    def call(self, request: Callable[[], np.ndarray]) -> "Reply":
+        """Makes a request, and repeats it while it is rate-limited. No error escapes."""
+        waited = 0
+        for attempt in range(1, self.max_attempts + 1):
+            try:
+                return Reply("ok", attempt, waited, request())
+            except self.retry_on:
+                if attempt < self.max_attempts:
+                    wait = min(self.first_wait_seconds * 2 ** (attempt - 1), self.max_wait_seconds)
+                    self.sleep(wait)
+                    waited += wait
+            except Exception as error:
+                logger.info("An embedding request failed: %r", error)
+                return Reply("failed", attempt, waited)
+        return Reply("rate_limited", self.max_attempts, waited)
+
+
+class Reply(NamedTuple):
+    """What became of one request, or of one text in it."""
+
+    status: str
+    attempts: int = 0
+    wait_seconds: int = 0
+    numbers: np.ndarray | float = 0.0
 
 
 @dataclass(frozen=True)
@@ -116,32 +142,88 @@ class FunctionEmbedder:
     texts_per_commit: int = 100_000
 
     def embed(self, texts: pa.Array) -> Outcome:
-        statuses, attempts, waits = [], [], []
-        vectors = np.zeros((len(texts), self.width))
-        for row, text in enumerate(texts.to_pylist()):
-            status, calls, waited, vectors[row] = self._call(text) if text else ("empty", 0, 0, 0.0)
-            statuses.append(status)
-            attempts.append(calls)
-            waits.append(waited)
-        owners, slots = np.nonzero(vectors)
-        absent = pa.array([status in ("empty", "rate_limited") for status in statuses])
-        packed = pack(self.width, np.count_nonzero(vectors, axis=1), slots, vectors[owners, slots], absent)
-        return Outcome(pa.array(statuses), pa.array(attempts, pa.int32()), pa.array(waits, pa.int32()), packed)
+        return _outcome([self._call(text) if text else Reply("empty") for text in texts.to_pylist()], self.width)
 
     def request(self, text: str) -> Callable[[], Sequence[float]]:
         """The call that is made, and if need be repeated, for one text."""
         return partial(self.function, text)
 
-    def _call(self, text: str) -> tuple[str, int, int, np.ndarray | float]:
-        request, policy, waited = self.request(text), self.retries, 0
-        for attempt in range(1, policy.max_attempts + 1):
-            try:
-                return "ok", attempt, waited, np.asarray_chkfinite(request(), float).reshape(self.width)
-            except policy.retry_on:
-                if attempt < policy.max_attempts:
-                    policy.sleep(policy.wait_after(attempt))
-                    waited += policy.wait_after(attempt)
-            except Exception as error:
-                logger.info("%s could not embed a text: %r", self.model_id, error)
-                return "failed", attempt, waited, 0.0
-        return "rate_limited", policy.max_attempts, waited, 0.0
+    def _call(self, text: str) -> Reply:
+        request = self.request(text)
+        return self.retries.call(lambda: np.asarray_chkfinite(request(), float).reshape(self.width))
+
+
+@dataclass(frozen=True)
+class BatchEmbedder:
+    """Runs a model that takes many texts per call and is costly to load.
+
+    ``load`` returns the model: a function from a list of texts to one row of ``width`` numbers each. It runs once in
+    each Python worker, which then keeps the model for all later tasks. An error in it stops the job.
+
+    A call gets at most ``batch_texts`` distinct texts, of similar length so that little is padded, and unless it has
+    only one, at most ``batch_chars`` characters. Rate limits are retried. After any other error the halves of the batch
+    are tried on their own, so only a text that fails alone is ``failed``, as is one whose numbers are not finite.
+    """
+
+    load: Callable[[], BatchModel]
+    model_id: str
+    width: int = DEFAULT_WIDTH
+    batch_texts: int = 256
+    batch_chars: int = 500_000
+    retries: RetryPolicy = RetryPolicy()
+    max_tasks: int | None = None
+    texts_per_commit: int | None = None
+    _cache_key: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False, compare=False)
+
+    def embed(self, texts: pa.Array) -> Outcome:
+        given, replies = texts.to_pylist(), {}
+        for batch in self._batches(sorted(dict.fromkeys(filter(None, given)), key=len)):
+            replies.update(zip(batch, self._call(self._model(), batch), strict=True))
+        return _outcome([replies[text] if text else Reply("empty") for text in given], self.width)
+
+    def _model(self) -> BatchModel:
+        # This module travels anew with every task, so the model is kept where ``predict_batch_udf`` keeps its own.
+        if (model := ModelCache.get(self._cache_key)) is None:
+            ModelCache.add(self._cache_key, model := self.load())
+        return model
+
+    def _batches(self, texts: Sequence[str]) -> Iterator[list[str]]:
+        batch, chars = [], 0
+        for text in texts:
+            if batch and (len(batch) == self.batch_texts or chars + len(text) > self.batch_chars):
+                yield batch
+                batch, chars = [], 0
+            batch.append(text)
+            chars += len(text)
+        if batch:
+            yield batch
+
+    def _call(self, model: BatchModel, batch: list[str], attempts: int = 0, waited: int = 0) -> list[Reply]:
+        def request() -> np.ndarray:
+            vectors = np.asarray(model(batch), float)
+            if vectors.shape != (len(batch), self.width):
+                raise ValueError(f"Expected {len(batch)} vectors of width {self.width}, not {vectors.shape}")
+            return vectors
+
+        reply = self.retries.call(request)
+        effort = attempts + reply.attempts, waited + reply.wait_seconds
+        if reply.status == "ok":
+            usable = zip(reply.numbers, np.isfinite(reply.numbers).all(axis=1))
+            return [Reply("ok", *effort, vector) if good else Reply("failed", *effort) for vector, good in usable]
+        if reply.status == "failed" and (half := len(batch) // 2):
+            return self._call(model, batch[:half], *effort) + self._call(model, batch[half:], *effort)
+        return [Reply(reply.status, *effort)] * len(batch)
+
+
+def _outcome(replies: Sequence[Reply], width: int) -> Outcome:
+    vectors = np.zeros((len(replies), width))
+    for row, reply in enumerate(replies):
+        vectors[row] = reply.numbers
+    owners, slots = np.nonzero(vectors)
+    absent = pa.array([reply.status in ("empty", "rate_limited") for reply in replies], pa.bool_())
+    return Outcome(
+        pa.array([reply.status for reply in replies], pa.string()),
+        pa.array([reply.attempts for reply in replies], pa.int32()),
+        pa.array([reply.wait_seconds for reply in replies], pa.int32()),
+        pack(width, np.count_nonzero(vectors, axis=1), slots, vectors[owners, slots], absent),
+    )

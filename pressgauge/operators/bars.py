@@ -11,8 +11,7 @@ from pressgauge.functions.numbers import finite_columns, total
 from pressgauge.functions.times import floor_hour, seconds_between
 from pressgauge.operators.keys import latest
 from pressgauge.sources.files import materialize
-from pressgauge.sources.sizing import time_span
-from pressgauge.sources.tables import KeyedTable
+from pressgauge.sources.merging import KeyedTable
 
 # What one download says about a bar.
 DOWNLOAD = (*QUOTE, "exchange_zone", "fetched_at")
@@ -80,7 +79,7 @@ def merge_downloads(table: KeyedTable, downloads: DataFrame) -> DataFrame:
         is_later = stored.isNull() | (F.col("download.fetched_at") > stored["fetched_at"])
         stored_download = F.struct(*(stored[name].alias(name) for name in DOWNLOAD))
         incoming = (
-            table.with_stored(incoming, among=time_span(incoming, "bar_time"))
+            table.with_stored(incoming)
             .where(is_later | (F.col("earliest") < stored["first_fetched_at"]))
             .withColumn("download", F.when(is_later, F.col("download")).otherwise(stored_download))
             .withColumn("earliest", F.least("earliest", stored["first_fetched_at"]))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.vectors import as_lists, pack
@@ -21,9 +21,13 @@ VECTORS_AT_ONCE = 2048
 Combine = Callable[[pa.RecordBatch, np.ndarray], Sequence[pa.Array | np.ndarray]]
 
 
-def mean_packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the number of ``vectors`` and the mean of their packed ``embedding``. Nulls are skipped."""
-    vectors = rows.where("embedding IS NOT NULL").selectExpr(*keys, "1L AS vectors", "embedding")
+def mean_packed(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """Per group, the number of ``vectors`` and the mean of their packed ``embedding``, each ``weight`` times.
+
+    Nulls are skipped.
+    """
+    count = F.lit(weight).cast("long").alias("vectors")
+    vectors = rows.where("embedding IS NOT NULL").select(*keys, count, "embedding")
     return _reduce_groups(vectors, keys, _combine_packed)
 
 

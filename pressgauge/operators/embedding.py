@@ -12,14 +12,17 @@ from pyspark.sql.types import StructType
 
 from pressgauge.functions.vectors import PACKED_TYPE
 from pressgauge.models.embedders import Embedder
-from pressgauge.operators.keys import SLICE_ROWS, hot_keys, hot_keys_of_counts, into_every_slice, into_one_slice
+from pressgauge.operators.keys import SLICE_ROWS, hot_keys_of_counts, into_every_slice, into_one_slice
+from pressgauge.sources.buckets import BucketedTable
 from pressgauge.sources.files import Folder, materialize
-from pressgauge.sources.sizing import balance, cores
-from pressgauge.sources.tables import Table
+from pressgauge.sources.sizing import cores
+from pressgauge.sources.snapshots import parameters_name
 
 logger = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = f"status string, attempts int, wait_seconds int, embedding {PACKED_TYPE}"
+STORED_SCHEMA = f"model_id string, run_no int, text_key binary, text string, embedding {PACKED_TYPE}"
+KEY = ["text_key"]
 # Texts per call of an embedder, which bounds the memory that a task needs for wide, dense vectors.
 TEXTS_PER_CALL = 2048
 TEXTS_PER_TASK = 200_000
@@ -43,7 +46,7 @@ def embed(rows: DataFrame, text: str, embedder: Embedder, keep_text: bool = Fals
                 yield pa.record_batch([*(part[field.name] for field in kept), *outcome], names=schema.names)
 
     if embedder.max_tasks is not None:
-        rows = rows.repartition(embedder.max_tasks)
+        rows = rows.coalesce(embedder.max_tasks)
     return rows.mapInArrow(embed_batches, schema)
 
 
@@ -62,70 +65,92 @@ class EmbeddingRun:
     failed: int
 
 
+@dataclass(frozen=True)
+class _Offer:
+    """Each distinct ``text`` of a column with its ``text_key`` and ``count``, stored, and their number."""
+
+    texts: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, text: str) -> "_Offer":
+        counted = rows.groupBy(F.col(text).alias("text")).count().where("text IS NOT NULL")
+        texts = materialize(counted.withColumn("text_key", text_key(F.col("text"))))
+        return cls(texts, texts.count())
+
+
 class EmbeddingStore:
-    """An append-only table with one vector per model and text.
+    """One vector per model and text. Each model has a table of its own, bucketed by ``text_key``.
 
-    Only successes are stored, so a text that failed is tried again by the next run.
+    Only successes are stored, so a text that failed is tried again by the next run. What a stopped run had stored is
+    found by the next like any other vector, so no text is stored twice.
     """
 
     def __init__(self, folder: Folder, embedder: Embedder):
-        self._table = Table(folder)
+        self.table = BucketedTable(folder / parameters_name({"model_id": embedder.model_id}), STORED_SCHEMA, "text_key")
         self._embedder = embedder
 
     def read(self) -> DataFrame:
-        """This model's ``text_key``, ``text``, ``run_no`` and ``embedding`` rows."""
-        return self._table.read().where(F.col("model_id") == self._embedder.model_id)
+        """This model's ``model_id``, ``run_no``, ``text_key``, ``text`` and ``embedding`` rows."""
+        return self.table.read()
+
+    def add_missing(self, rows: DataFrame, text: str, min_commits: int = MIN_COMMITS) -> EmbeddingRun:
+        """Embeds the distinct values of a column that the store lacks, committing the work in parts."""
+        return self._embed_missing(_Offer.of(rows, text), min_commits)
+
+    def vectors_of(self, rows: DataFrame, text: str) -> DataFrame:
+        """:meth:`add_missing`, and then the ``text_key`` and ``embedding`` of just these texts."""
+        offer = _Offer.of(rows, text)
+        self._embed_missing(offer, MIN_COMMITS)
+        return self._stored(offer)
 
     def with_embeddings(self, rows: DataFrame, text: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
         """:meth:`add_missing` and then :meth:`attach`, with the texts counted only once for both."""
-        offered = self._offer(rows, text)
-        self._embed_missing(offered, MIN_COMMITS)
-        return self.attach(rows, text, hot_keys_of_counts(offered, ["text_key"], slice_rows))
+        offer = _Offer.of(rows, text)
+        self._embed_missing(offer, MIN_COMMITS)
+        return self._joined(rows, text, offer, slice_rows)
 
-    def add_missing(self, rows: DataFrame, text: str, min_commits: int = MIN_COMMITS) -> EmbeddingRun:
-        """Embeds the distinct values of a column that the store lacks, committing the work in parts."""
-        return self._embed_missing(self._offer(rows, text), min_commits)
+    def attach(self, rows: DataFrame, text: str) -> DataFrame:
+        """Adds the stored ``embedding`` of each row's text, or null if there is none."""
+        return self._joined(rows, text, _Offer.of(rows, text), SLICE_ROWS)
 
-    def attach(self, rows: DataFrame, text: str, hot: DataFrame | None = None) -> DataFrame:
-        """Adds the stored ``embedding`` of each row's text, or null if there is none.
+    def _stored(self, offer: _Offer) -> DataFrame:
+        return self.table.matching(offer.texts, offer.size).select("text_key", "embedding")
 
-        The rows of a very frequent text are spread over tasks. ``hot`` lists those texts, if they are known already.
-        """
+    def _joined(self, rows: DataFrame, text: str, offer: _Offer, slice_rows: int) -> DataFrame:
+        """The store is cut down to the offered texts first, and the rows of a very frequent text are spread."""
         keyed = rows.withColumn("text_key", text_key(F.col(text)))
-        hot = hot_keys(keyed, ["text_key"]) if hot is None else hot
-        vectors = into_every_slice(self.read().select("text_key", "embedding"), ["text_key"], hot)
-        joined = into_one_slice(keyed, ["text_key"], hot, rows.columns).join(vectors, ["text_key", "_slice"], "left")
+        hot = hot_keys_of_counts(offer.texts, KEY, slice_rows)
+        vectors = into_every_slice(self._stored(offer), KEY, hot)
+        joined = into_one_slice(keyed, KEY, hot, rows.columns).join(vectors, [*KEY, "_slice"], "left")
         return joined.select(*rows.columns, "embedding")
 
-    def _offer(self, rows: DataFrame, text: str) -> DataFrame:
-        """Each distinct text's ``text_key`` and ``count``, and the ``text`` itself unless the store has it."""
-        texts = rows.groupBy(F.col(text).alias("text")).count().where("text IS NOT NULL")
-        texts = texts.withColumn("text_key", text_key(F.col("text")))
-        if self._table.exists():
-            texts = texts.join(self.read().select("text_key", "run_no"), "text_key", "left")
-            texts = texts.withColumn("text", F.when(F.col("run_no").isNull(), F.col("text"))).drop("run_no")
-        return materialize(texts)
-
-    def _embed_missing(self, offered: DataFrame, min_commits: int) -> EmbeddingRun:
-        run_no = self._table.notes.get("run_no", 0) + 1
-        labels = F.lit(self._embedder.model_id).alias("model_id"), F.lit(run_no).alias("run_no")
-        distinct, missing = offered.agg(F.count("*"), F.count("text")).first()
-        per_commit = self._embedder.texts_per_commit or WAVES_PER_COMMIT * cores(offered.sparkSession) * TEXTS_PER_TASK
-        commits = max(math.ceil(missing / per_commit), min(min_commits, missing), 1)
-
-        pending = offered.where("text IS NOT NULL").withColumn("part", F.pmod(F.xxhash64("text_key"), F.lit(commits)))
+    def _embed_missing(self, offer: _Offer, min_commits: int) -> EmbeddingRun:
+        table, pending, missing = self.table, offer.texts.select("text_key", "text"), offer.size
+        run_no, held = table.notes.get("run_no", 0) + 1, table.notes.get("texts", 0)
+        table.reserve(held + offer.size)
+        table.note(run_no=run_no)
+        if run_no > 1:
+            pending = materialize(pending.join(self._stored(offer), KEY, "left_anti"))
+            missing = pending.count()
+
+        available = cores(table.spark)
+        per_commit = self._embedder.texts_per_commit or WAVES_PER_COMMIT * available * TEXTS_PER_TASK
+        commits = max(math.ceil(missing / per_commit), min(min_commits, missing))
+        pending = pending.withColumn("part", F.pmod(F.xxhash64("text_key"), F.lit(max(commits, 1))))
         if commits > MIN_COMMITS:
             # With a folder per part, a commit does not read the texts of all the others.
             pending = materialize(pending.hint("rebalance", "part"), partition_by=["part"])
 
-        embedded = 0
+        embedded, labels = 0, (F.lit(self._embedder.model_id).alias("model_id"), F.lit(run_no).alias("run_no"))
         for part in range(commits):
-            texts = pending.where(F.col("part") == part).select("text_key", "text")
-            texts = balance(texts, ["text_key"], TEXTS_PER_TASK, missing // commits)
+            # Texts go to their buckets before they are embedded, so the vectors are written without a shuffle.
+            texts, size = pending.where(F.col("part") == part).drop("part"), missing // commits
+            texts = table.placed(texts, max(available, size // TEXTS_PER_TASK))
             vectors = embed(texts, "text", self._embedder, keep_text=True).where("status = 'ok'")
-            stored = self._table.append(vectors.select(*labels, "text_key", "text", "embedding"), run_no=run_no)
-            embedded += stored.count()
+            embedded += table.append(vectors.select(*labels, "text_key", "text", "embedding"), size)
+        table.note(texts=held + embedded)
 
-        outcome = EmbeddingRun(run_no, embedded, skipped=distinct - missing, failed=missing - embedded)
+        outcome = EmbeddingRun(run_no, embedded, skipped=offer.size - missing, failed=missing - embedded)
         logger.log(logging.WARNING if outcome.failed else logging.INFO, "%s", outcome)
         return outcome

@@ -7,6 +7,7 @@ from pressgauge.columns import COUNTRY_HOUR, NEWS_MEASURES
 from pressgauge.functions.numbers import multiset_hash, total
 from pressgauge.functions.times import floor_hour
 from pressgauge.operators.centroids import mean_packed
+from pressgauge.operators.embedding import text_key
 from pressgauge.operators.news import count_documents, extract_rows_of_event
 
 
@@ -46,6 +47,18 @@ def hourly_series(enriched: DataFrame) -> DataFrame:
     return hourly_measures(enriched).join(means, list(COUNTRY_HOUR), "left")
 
 
+def hourly_series_of_summaries(summaries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """:func:`hourly_series` from events with a summary ``combined`` that each stand for some ``rows``.
+
+    Rows are counted per hour and text before they meet the ``vectors``, which have a ``text_key`` and an ``embedding``.
+    So a text that a third of all events share is joined once per country and hour.
+    """
+    by_text = with_news_hour(summaries).groupBy(*COUNTRY_HOUR, text_key(F.col("combined")).alias("text_key"))
+    counts = by_text.agg(F.sum("rows").alias("rows"))
+    means = mean_packed(counts.join(vectors, "text_key"), COUNTRY_HOUR, F.col("rows")).drop("vectors")
+    return hourly_measures(summaries, F.col("rows")).join(means, list(COUNTRY_HOUR), "left")
+
+
 def fingerprinted_measures(events: DataFrame, docs: DataFrame) -> DataFrame:
     """The six measures, and a ``fingerprint`` of which event and annotation rows make up each hour."""
     counted = count_documents(events, docs, multiset_hash("gkgrecordid").alias("_annotations"))

@@ -12,7 +12,7 @@ from pressgauge.operators.totals import TOTALS, measures_from, news_totals
 from pressgauge.sources.files import materialize
 
 
-def bar_intervals(downloads: DataFrame, since: datetime, series: Series) -> DataFrame:
+def bar_intervals(downloads: DataFrame, series: Series, since: datetime) -> DataFrame:
     """Each symbol's bar times from ``since`` on, with ``previous_bar_time``, which may lie before it."""
     times = series.cluster(downloads.select(*BAR)).distinct()
     intervals = series.accumulate(times, previous_bar_time=LastKnown(F.col("bar_time"), end=-1))

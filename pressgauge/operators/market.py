@@ -69,19 +69,18 @@ def with_indicators(hours: DataFrame, series: Series) -> DataFrame:
     return rows.select(*hours.columns, "row_no", *indicators)
 
 
-def readiness(downloads: DataFrame, pairs: DataFrame, hourly: DataFrame, series: Series) -> DataFrame:
-    """Per pair, the size and range of its news and bars, and the first guard that would stop its study."""
+def readiness(downloads: DataFrame, pairs: DataFrame, hourly: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per pair, the size and range of its news and bars, and the first guard that would stop its study.
+
+    ``hours`` is the result of :func:`match_hours`.
+    """
     ranges = news_ranges(hourly)
     loaded = (
         bars_in_news_range(downloads.select(*BAR).distinct(), pairs, ranges)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("bar_count"), F.min("bar_time").alias("first_bar"), F.max("bar_time").alias("last_bar"))
     )
-    matched = (
-        match_hours(downloads, pairs, hourly, series)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("joined_rows"), F.count("bar_return").alias("sample_rows"))
-    )
+    matched = hours.groupBy(*PAIR).agg(F.count("*").alias("joined_rows"), F.count("bar_return").alias("sample_rows"))
     status = (
         F.when(F.col("news_hours") == 0, "no_news")
         .when(F.col("bar_count") == 0, "no_bars")

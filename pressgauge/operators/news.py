@@ -12,10 +12,10 @@ from pressgauge.functions.numbers import finite
 from pressgauge.functions.times import pack_time, time_literal, unpack_date, unpack_time
 from pressgauge.functions.wording import summary
 from pressgauge.operators.keys import SLICE_ROWS, join_sliced, latest
+from pressgauge.sources.evolution import require_columns
 from pressgauge.sources.files import materialize
-from pressgauge.sources.readers import require_columns
+from pressgauge.sources.merging import KeyedTable
 from pressgauge.sources.schemas import INGEST_DAY
-from pressgauge.sources.tables import KeyedTable
 
 ARTICLE = ("country", "sourceurl")
 # Of the events of one article, the greatest by these columns stands for it.
@@ -59,15 +59,20 @@ class Lookback:
         midnight = datetime.combine(earliest.date(), time.min)
         return midnight if midnight == earliest else midnight + timedelta(days=1)
 
-    def select(self, feed: DataFrame, packed_time: str) -> DataFrame:
-        """The feed's rows in the lookback. Every condition compares a stored column, so all reach the scan."""
+    def covers(self, packed_time: str) -> Column:
+        """Whether a row is in the lookback. Every part of this compares a stored column, so all reach the scan."""
         wanted = (F.col(packed_time) >= pack_time(self.start)) & (
             F.col("ingested_at") >= time_literal(self.first_ingest_day)
         )
-        if INGEST_DAY in feed.columns:
-            wanted &= F.col(INGEST_DAY) >= time_literal(self.first_ingest_day).cast("date")
         if self.ingested_by is not None:
             wanted &= F.col("ingested_at") <= time_literal(self.ingested_by)
+        return wanted
+
+    def select(self, feed: DataFrame, packed_time: str) -> DataFrame:
+        """The feed's rows in the lookback. Of a feed that is stored by day, no earlier day is read."""
+        wanted = self.covers(packed_time)
+        if INGEST_DAY in feed.columns:
+            wanted &= F.col(INGEST_DAY) >= time_literal(self.first_ingest_day).cast("date")
         return feed.where(wanted).drop(INGEST_DAY)
 
 
@@ -119,6 +124,21 @@ def parse_lists(docs: DataFrame) -> DataFrame:
     return docs.withColumns(short_lists()).select("gkgrecordid", "documentidentifier", *SHORT_LISTS).distinct()
 
 
+def lists_per_url(docs: DataFrame) -> DataFrame:
+    """Each ``sourceurl`` with each distinct set of short lists, and how many annotation ``rows`` have it."""
+    listed = docs.where(F.col("documentidentifier").isNotNull()).withColumns(short_lists())
+    return listed.groupBy(F.col("documentidentifier").alias("sourceurl"), *SHORT_LISTS).agg(F.count("*").alias("rows"))
+
+
+def weighted_summaries(events: DataFrame, lists: DataFrame) -> DataFrame:
+    """The events with each of their summaries as ``combined``, and the ``rows`` of the extract that it stands for.
+
+    ``lists`` is the stored result of :func:`lists_per_url`.
+    """
+    joined = join_sliced(events, lists, ["sourceurl"], "left", identity=list(SHORT_LISTS))
+    return with_summary(joined).fillna({"rows": 1})
+
+
 def with_whole_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Completes rows that were joined with :func:`parse_lists` by each annotation's other columns and its copies."""
     annotated = F.col("gkgrecordid").isNotNull()

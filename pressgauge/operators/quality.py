@@ -1,6 +1,6 @@
 """Checks of the raw sources: missing values, copies, unreadable times and arrival delays."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pressgauge.functions.numbers import finite
@@ -30,18 +30,34 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 
+class WriteChecks:
+    """Counts a table's missing values and unreadable times while its rows are being written, with no pass of its own.
+
+    These are the checks of :func:`source_checks` that look at one row at a time.
+    """
+
+    def __init__(self, table: str):
+        self._checks = _row_checks(table)
+        self._observations: list[Observation] = []
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, which the caller must write next. In the writing stage, a repeated task counts only once."""
+        self._observations.append(Observation())
+        return rows.observe(self._observations[-1], *(hits.alias(" ".join(key)) for key, hits in self._checks.items()))
+
+    def findings(self) -> list[dict[str, object]]:
+        """Each ``check_name`` and ``subject`` with its ``hits`` in all watched writes."""
+        counts = [observation.get for observation in self._observations]
+        return [
+            {"check_name": check, "subject": subject, "hits": sum(hits[f"{check} {subject}"] for hits in counts)}
+            for check, subject in self._checks
+        ]
+
+
 def source_checks(rows: DataFrame, table: str) -> DataFrame:
     """One row per ``check_name`` and ``subject`` of a raw table, with the number of ``hits``."""
-    types = SCHEMAS[table]
-    checks = {("rows", "*"): F.count("*"), ("copies", "*"): F.count("*") - F.count_distinct(*_fingerprint(table))}
-    for name in WATCHED_COLUMNS[table]:
-        checks["missing", name] = F.count_if(_is_missing(F.col(name), types[name]))
-    for name in sorted(PACKED_TIMES.keys() & types.keys()):
-        checks["bad_time", name] = F.count(name) - F.count(PACKED_TIMES[name](F.col(name)))
-    if table == "price_bars":
-        checks["zero", "close_price"] = F.count_if(F.col("close_price") == 0)
-        return _as_rows(rows, checks).union(_crowded_hours(rows))
-    return _as_rows(rows, checks)
+    checks = {**_row_checks(table), ("copies", "*"): F.count("*") - F.count_distinct(*_fingerprint(table))}
+    return _as_rows(rows, checks).union(_crowded_hours(rows)) if table == "price_bars" else _as_rows(rows, checks)
 
 
 def arrival_delays(feed: DataFrame, table: str) -> DataFrame:
@@ -64,6 +80,17 @@ def arrival_delays(feed: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _row_checks(table: str) -> dict[tuple[str, str], Column]:
+    types, checks = SCHEMAS[table], {("rows", "*"): F.count("*")}
+    for name in WATCHED_COLUMNS[table]:
+        checks["missing", name] = F.count_if(_is_missing(F.col(name), types[name]))
+    for name in sorted(PACKED_TIMES.keys() & types.keys()):
+        checks["bad_time", name] = F.count(name) - F.count(PACKED_TIMES[name](F.col(name)))
+    if table == "price_bars":
+        checks["zero", "close_price"] = F.count_if(F.col("close_price") == 0)
+    return checks
+
+
 def _fingerprint(table: str) -> list[Column]:
     """128 bits that stand for a whole row, so that counting copies does not shuffle its text.
 

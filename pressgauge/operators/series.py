@@ -1,13 +1,13 @@
 """Computation along ordered series, where one series may be far too long for one task.
 
 A window partitioned by symbol sends each symbol's whole history to a single task. :class:`Series` does that only
-after measuring that the longest series fits. Otherwise it cuts the series into pieces that run in parallel and
-gives every piece what it needs from its neighbours, so both ways return the same rows.
+with series that it has measured to fit. Longer ones are cut into pieces that run in parallel, and every piece gets
+what it needs from its neighbours, so both ways return the same rows.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from pressgauge.sources.sizing import cores
 TASK_ROWS = 25_000
 # A partition is sized to hold this many groups of that length.
 GROUPS_PER_PARTITION = 40
+# Up to this many long series are told from the others by a filter. With more, all series are cut into pieces.
+MAX_LONG_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -111,6 +113,8 @@ class Running:
 
 
 Accumulator = RunningSum | LastKnown | Running
+# One stage of a computation in which series do not affect each other.
+Step = Callable[[DataFrame, "Series"], DataFrame]
 
 
 def row_number() -> RunningSum:
@@ -123,6 +127,11 @@ def series_length() -> RunningSum:
     return RunningSum(F.lit(1), Window.unboundedFollowing)
 
 
+def keeping(*columns: Column | str) -> Step:
+    """The step that selects columns, so that the next one does not write out more than it needs."""
+    return lambda rows, _: rows.select(*columns)
+
+
 def partitions_for(spark: SparkSession, rows: int, task_rows: int = TASK_ROWS) -> int:
     """Enough partitions to use every core and to keep each of a moderate size."""
     return max(cores(spark), rows // (task_rows * GROUPS_PER_PARTITION))
@@ -133,6 +142,7 @@ class Series:
     """How a table divides into series. ``keys`` are never null, and ``order`` is unique within a series.
 
     ``place`` may name a column that already numbers each series without gaps, which saves numbering it again.
+    ``long_keys`` may list the values of the first key for which a series has to be ``in_pieces``.
     """
 
     keys: tuple[str, ...]
@@ -141,6 +151,7 @@ class Series:
     in_pieces: bool
     task_rows: int = TASK_ROWS
     place: str | None = None
+    long_keys: tuple[object, ...] = ()
 
     @classmethod
     def measure(
@@ -156,7 +167,23 @@ class Series:
         """Plans from a table whose ``count`` column bounds the length of each series."""
         longest, rows = counts.agg(F.max("count"), F.sum("count")).first()
         partitions = partitions_for(counts.sparkSession, rows or 0, task_rows)
-        return cls(tuple(keys), tuple(order), partitions, (longest or 0) > task_rows, task_rows)
+        plan = cls(tuple(keys), tuple(order), partitions, (longest or 0) > task_rows, task_rows)
+        if not plan.in_pieces:
+            return plan
+        long = counts.where(F.col("count") > task_rows).select(keys[0]).distinct().take(MAX_LONG_KEYS + 1)
+        return replace(plan, long_keys=tuple(key for (key,) in long)) if len(long) <= MAX_LONG_KEYS else plan
+
+    def route(self, rows: DataFrame, *steps: Step) -> DataFrame:
+        """Applies the steps to the short series whole and to the long ones in pieces, and unites the results.
+
+        So the short ones are shuffled once and never written out, however long another series is. ``rows`` is read for
+        both kinds, with a filter that reaches the scan.
+        """
+        if not self.long_keys:
+            return reduce(lambda result, step: step(result, self), steps, rows)
+        is_long, in_pieces = F.col(self.keys[0]).isin(*self.long_keys), replace(self, long_keys=())
+        short = replace(in_pieces, in_pieces=False).route(rows.where(~is_long), *steps)
+        return short.unionByName(in_pieces.route(rows.where(is_long), *steps))
 
     def ordered_by(self, *order: str) -> "Series":
         return replace(self, order=order, place=None)

@@ -1,5 +1,7 @@
 """Jobs that look at how news and prices relate before any model is fitted."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.columns import FEATURES, PAIR_BAR
@@ -7,6 +9,7 @@ from pressgauge.operators.association import lead_correlations, outcomes_by_band
 from pressgauge.operators.intervals import bar_intervals, news_in_intervals
 from pressgauge.operators.market import with_countries
 from pressgauge.operators.news import count_documents, extract_rows_of_event
+from pressgauge.operators.series import keeping
 from pressgauge.operators.sketches import binned_auc
 from pressgauge.operators.splits import IS_TRAIN, with_outcome
 from pressgauge.plans.features.stages import forecast_table, labelled_hours, readiness
@@ -25,7 +28,8 @@ def news_between_bars(spark: SparkSession, data_dir: str, settings: Settings = D
     """Gives each bar the news since the bar before it, so that nights, weekends and holidays are not lost."""
     run = Run(spark, data_dir, settings)
     stages = NewsStages(run)
-    by_symbol = materialize(bar_intervals(run.source("price_bars"), settings.lookback.start, run.symbol_series))
+    since_start = partial(bar_intervals, since=settings.lookback.start)
+    by_symbol = materialize(run.symbol_series.route(run.source("price_bars"), since_start))
     intervals = with_countries(by_symbol, run.pairs).select(*PAIR_BAR, "previous_bar_time")
     events = count_documents(stages.articles(), stages.annotations())
     measured = news_in_intervals(intervals, events, extract_rows_of_event(), settings.task_rows)
@@ -34,15 +38,13 @@ def news_between_bars(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def news_return_lag_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Correlates each news measure with the return of the same row and the next six, to see if news leads prices."""
-    run = Run(spark, data_dir, settings)
-    return lead_correlations(labelled_hours(run), run.pair_series)
+    return labelled_hours(Run(spark, data_dir, settings), lead_correlations)
 
 
 def returns_by_news_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compares, per country, the returns that follow hours of each band of tone and impact."""
-    run = Run(spark, data_dir, settings)
-    hours = labelled_hours(run).select(*PAIR_BAR, "avg_tone", "avg_goldstein", "bar_return", "target")
-    return outcomes_by_band(with_outcome(hours, run.pair_series))
+    columns = keeping(*PAIR_BAR, "avg_tone", "avg_goldstein", "bar_return", "target")
+    return outcomes_by_band(labelled_hours(Run(spark, data_dir, settings), columns, with_outcome))
 
 
 def approx_feature_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

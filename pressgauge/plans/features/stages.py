@@ -1,5 +1,7 @@
 """The stages from hourly news and bars to the tables that models read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pressgauge.columns import FEATURES, PAIR_BAR
@@ -7,7 +9,7 @@ from pressgauge.functions.times import time_literal
 from pressgauge.operators import market
 from pressgauge.operators.metrics import with_prediction
 from pressgauge.operators.scaling import apply_scaler, fit_scaler
-from pressgauge.operators.series import Series
+from pressgauge.operators.series import Series, Step, keeping
 from pressgauge.operators.splits import IS_TRAIN, split_by_time, with_outcome
 from pressgauge.plans.features.basis import FORECAST_SCALER, period_notes
 from pressgauge.plans.news.stages import hourly_news
@@ -18,27 +20,34 @@ from pressgauge.sources.files import materialize
 SCORED_ROW = (*PAIR_BAR, "split", "label")
 
 
-def matched_hours(run: Run) -> DataFrame:
-    """Each pair's bars in hours with news, with the hour's measures, the return and its direction."""
+def matched_hours(run: Run, *then: Step) -> DataFrame:
+    """Each pair's bars in hours with news, with the hour's measures, the return and its direction.
+
+    Here and in the later stages, ``then`` are further steps along each pair, which share the shuffle of the bars.
+    """
     hourly, series = _news_and_series(run)
-    return market.match_hours(run.pair_downloads, run.pairs, hourly, series)
 
+    def match(downloads: DataFrame, plan: Series) -> DataFrame:
+        return market.match_hours(downloads, run.pairs, hourly, plan)
+
+    return series.route(run.pair_downloads, match, *then)
 
-def labelled_hours(run: Run) -> DataFrame:
+
+def labelled_hours(run: Run, *then: Step) -> DataFrame:
     """The matched hours that have a return."""
-    return market.labelled(matched_hours(run))
+    return matched_hours(run, lambda matched, _: market.labelled(matched), *then)
 
 
 def readiness(run: Run) -> DataFrame:
     """How far each pair gets on the way to its labelled hours."""
-    hourly, series = _news_and_series(run)
-    return market.readiness(run.pair_downloads, run.pairs, hourly, series)
+    matched = matched_hours(run)
+    return market.readiness(run.pair_downloads, run.pairs, hourly_news(run), matched)
 
 
-def feature_rows(run: Run, *extra: str) -> DataFrame:
+def feature_rows(run: Run, *extra: str, then: Sequence[Step] = ()) -> DataFrame:
     """The nine unscaled features of every labelled hour, with its return, its direction and any ``extra`` columns."""
-    rows = market.with_indicators(labelled_hours(run), run.pair_series)
-    return rows.select(*PAIR_BAR, *FEATURES, "bar_return", "target", *extra)
+    columns = keeping(*PAIR_BAR, *FEATURES, "bar_return", "target", *extra)
+    return labelled_hours(run, market.with_indicators, columns, *then)
 
 
 def stored_scaler(run: Run, name: str, rows: DataFrame) -> DataFrame:
@@ -48,7 +57,8 @@ def stored_scaler(run: Run, name: str, rows: DataFrame) -> DataFrame:
 
 def outcome_rows(run: Run) -> DataFrame:
     """The unscaled features with the next row's outcome."""
-    return with_outcome(feature_rows(run, "row_no"), run.pair_series.numbered_by("row_no")).drop("row_no", "target")
+    rows = feature_rows(run, "row_no", then=[lambda hours, series: with_outcome(hours, series.numbered_by("row_no"))])
+    return rows.drop("row_no", "target")
 
 
 def forecast_rows(run: Run) -> DataFrame:

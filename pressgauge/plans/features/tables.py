@@ -1,6 +1,7 @@
 """Jobs that turn news and prices into labelled, scaled and split tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pressgauge.columns import BAR, FEATURES, PAIR, PAIR_BAR, QUOTE
 from pressgauge.operators import calendar, market, splits
 from pressgauge.operators.bars import current_bars
 from pressgauge.operators.scaling import apply_scaler, scaler_report
+from pressgauge.operators.series import keeping
 from pressgauge.plans.features.stages import feature_rows, forecast_table, labelled_hours, matched_hours, stored_scaler
 from pressgauge.plans.news.stages import hourly_news
 from pressgauge.plans.run import Run
@@ -83,8 +85,8 @@ def build_forecast_table(spark: SparkSession, data_dir: str, settings: Settings
 
 def shuffled_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Splits each pair's labelled hours at random, but the same on every run, into 80% training and 20% test rows."""
-    run = Run(spark, data_dir, settings)
-    return splits.shuffled_split(labelled_hours(run).select(*PAIR_BAR, "target"), run.pair_series, settings.models.seed)
+    split = partial(splits.shuffled_split, seed=settings.models.seed)
+    return labelled_hours(Run(spark, data_dir, settings), keeping(*PAIR_BAR, "target"), split)
 
 
 def calendar_one_hot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

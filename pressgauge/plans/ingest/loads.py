@@ -3,23 +3,26 @@
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.columns import BAR, COUNTRY_HOUR
 from pressgauge.functions.times import pack_time, unpack_time, within_days
+from pressgauge.models.arrays import small_table
 from pressgauge.operators.bars import merge_downloads
 from pressgauge.operators.hourly import fingerprinted_measures, series_changes
 from pressgauge.operators.news import ARTICLE, by_country, merge_latest_events
+from pressgauge.operators.quality import WriteChecks
 from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.landing import LandedFeed
+from pressgauge.sources.merging import Layout
 from pressgauge.sources.schemas import INGEST_DAY, NEWS_FEEDS
 from pressgauge.sources.sizing import contents_by_period
 from pressgauge.sources.snapshots import parameters_name
-from pressgauge.sources.tables import Layout
 
 
 def land_news_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,7 +32,17 @@ def land_news_sources(spark: SparkSession, data_dir: str, settings: Settings = D
     read the landed feeds by naming ``landed/news_events`` and ``landed/news_docs`` in their ``locations``.
     """
     run = Run(spark, data_dir, settings)
-    return reduce(DataFrame.union, run.side_by_side(*(partial(_land, run, table) for table in NEWS_FEEDS)))
+    _land_feeds(run)
+    return reduce(DataFrame.union, (_landed_days(run, table) for table in NEWS_FEEDS))
+
+
+def land_and_check_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Lands both news feeds, and counts the missing values and unreadable times among the rows that this run wrote.
+
+    The counts come from the write itself, so a scheduled load can watch the quality of every new day at no extra cost.
+    Any landing keeps them in ``reports/landing_checks``.
+    """
+    return _land_feeds(Run(spark, data_dir, settings))
 
 
 def upsert_price_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,7 +51,7 @@ def upsert_price_bars(spark: SparkSession, data_dir: str, settings: Settings = D
     The oldest delivery is applied once more at the end, as a provider's resend would be; it changes nothing.
     """
     run = Run(spark, data_dir, settings)
-    table = run.keyed_table("current_bars", BAR)
+    table = run.keyed_table("current_bars", BAR, Layout.by_day("bar_time"))
     deliveries = list(_monthly_parts(run.source("price_bars"), "fetched_at").values())
     for delivery in (*deliveries, deliveries[0]):
         merge_downloads(table, delivery)
@@ -61,24 +74,23 @@ def merge_latest_per_url(spark: SparkSession, data_dir: str, settings: Settings
             merge_latest_events(table, by_country(events, run.countries), loads=[*merged, load])
 
     expired = F.col("dateadded") < pack_time(settings.lookback.start)
-    candidates = table.versions().where(expired).select(*ARTICLE)
-    table.upsert(table.read(matching=candidates).where(expired), delete_if=expired, loads=table.notes["loads"])
+    table.upsert(table.read().where(expired), delete_if=expired, loads=table.notes["loads"])
     return table.read().select("country", "globaleventid", "sourceurl", "dateadded", "ingested_at", "times_written")
 
 
 def refresh_hourly_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Brings the stored hourly series up to date and tells which hours were inserted, updated, deleted or kept.
 
-    Only changed hours are written. An hour can change long after it ended, because a late event or annotation
-    joins it or a newer event takes over one of its articles. Without a stored series, the job first stores the one
-    that a run one ``raw_expiry`` earlier would have left.
+    Only partitions with changed hours are written. An hour can change long after it ended, because a late event or
+    annotation joins it or a newer event takes over one of its articles. Without a stored series, the job first stores
+    the one that a run one ``raw_expiry`` earlier would have left.
     """
     run = Run(spark, data_dir, settings)
-    table = run.keyed_table("hourly_measures", COUNTRY_HOUR)
+    table = run.keyed_table("hourly_measures", COUNTRY_HOUR, Layout.by_day("news_hour"))
     if not table.exists():
         earlier = settings.as_of - settings.raw_expiry
         lookback = replace(settings.lookback, as_of=earlier, ingested_by=earlier - timedelta(microseconds=1))
-        table.replace(_fingerprinted(NewsStages(run, lookback)))
+        table.upsert(_fingerprinted(NewsStages(run, lookback)))
 
     changes = run.write("reports/hourly_changes", series_changes(table.read(), _fingerprinted(NewsStages(run))))
     changed = changes.where("change <> 'keep'").drop("change", "old_event_count")
@@ -86,11 +98,21 @@ def refresh_hourly_series(spark: SparkSession, data_dir: str, settings: Settings
     return changes.drop("fingerprint")
 
 
-def _land(run: Run, table: str) -> DataFrame:
+def _land_feeds(run: Run) -> DataFrame:
+    def land(table: str) -> list[dict[str, object]]:
+        checks, (_, packed_time) = WriteChecks(table), NEWS_FEEDS[table]
+        feed = LandedFeed(run.store / f"landed/{table}", checks.watch)
+        feed.land(run.source(table), packed_time, run.settings.reload_days)
+        return [{"source": table, **finding} for finding in checks.findings()]
+
+    findings = list(chain(*run.side_by_side(*(partial(land, table) for table in NEWS_FEEDS))))
+    schema = "source string, check_name string, subject string, hits bigint"
+    return run.write("reports/landing_checks", small_table(run.spark, findings, schema))
+
+
+def _landed_days(run: Run, table: str) -> DataFrame:
     row_id, packed_time = NEWS_FEEDS[table]
-    feed = LandedFeed(run.store / f"landed/{table}")
-    feed.land(run.source(table), packed_time, run.settings.reload_days)
-    landed = F.col("outcome") == "landed"
+    feed, landed = LandedFeed(run.store / f"landed/{table}"), F.col("outcome") == "landed"
     return feed.read().groupBy(F.lit(table).alias("source"), INGEST_DAY).agg(
         F.count_if(landed).alias("landed_rows"),
         F.count_if(~landed).alias("rejected_rows"),

@@ -13,7 +13,6 @@ from pressgauge.functions.entities import SHORT_LISTS, short_lists
 from pressgauge.functions.times import time_literal
 from pressgauge.functions.vectors import length, packed_moment
 from pressgauge.functions.wording import long_summary
-from pressgauge.operators.hourly import hourly_series
 from pressgauge.operators.news import ARTICLE, count_documents, extract_rows_of_event
 from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.run import Run
@@ -56,7 +55,7 @@ def hourly_news_series(spark: SparkSession, data_dir: str, settings: Settings =
     The table ``hourly_news_series`` keeps the whole mean vectors; the result gives their length and moment.
     """
     run = Run(spark, data_dir, settings)
-    series = run.write("hourly_news_series", hourly_series(NewsStages(run).enriched().rows))
+    series = run.write("hourly_news_series", NewsStages(run).series())
     return series.select(
         *COUNTRY_HOUR,
         *NEWS_MEASURES,

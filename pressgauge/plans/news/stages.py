@@ -11,8 +11,9 @@ from pressgauge.functions.entities import SHORT_LISTS
 from pressgauge.functions.vectors import PACKED_TYPE
 from pressgauge.operators import news
 from pressgauge.operators.embedding import EmbeddingStore
-from pressgauge.operators.hourly import hourly_measures
+from pressgauge.operators.hourly import hourly_measures, hourly_series, hourly_series_of_summaries
 from pressgauge.operators.news import Lookback
+from pressgauge.operators.totals import MEASURED
 from pressgauge.plans.run import Run
 from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import spread
@@ -32,7 +33,7 @@ class NewsStages:
 
     def country_events(self) -> DataFrame:
         """The raw events in the lookback, once for each country that they name."""
-        return news.by_country(self.lookback.select(self.run.source("news_events"), "dateadded"), self.run.countries)
+        return news.by_country(self.run.news("news_events", self.lookback), self.run.countries)
 
     def articles(self) -> DataFrame:
         """The latest event of each country and URL, with parsed times."""
@@ -40,7 +41,7 @@ class NewsStages:
 
     def annotations(self) -> DataFrame:
         """The annotation rows in the lookback."""
-        return self.lookback.select(self.run.source("news_docs"), "gkg_date")
+        return self.run.news("news_docs", self.lookback)
 
     def joined(self) -> DataFrame:
         """The extract as an unstored plan, from which a job reads only the columns that it needs."""
@@ -69,6 +70,26 @@ class NewsStages:
             self._keep(self._raw_store, enriched.rows.select(*columns), self.lookback.as_of)
         return enriched
 
+    def summaries(self) -> DataFrame:
+        """The events with each of their summaries as ``combined``, and the ``rows`` of the extract that it stands for.
+
+        A fresh snapshot is used if there is one. Otherwise only the URL and the four entity lists of an annotation are
+        read, and no extract is built.
+        """
+        if stored := self._fresh(self._enriched_store):
+            return stored.rows.withColumn("rows", F.lit(1))
+        if stored := self._fresh(self._raw_store):
+            return news.summarize(stored.rows).withColumn("rows", F.lit(1))
+        return news.weighted_summaries(self.articles(), materialize(news.lists_per_url(spread(self.annotations()))))
+
+    def series(self) -> DataFrame:
+        """The six measures and the mean embedding per country and hour, from the enriched table if that is fresh."""
+        if stored := self._fresh(self._enriched_store):
+            return hourly_series(stored.rows)
+        timed = self.summaries().where("added_time IS NOT NULL")
+        summaries = materialize(timed.select("country", "added_time", *MEASURED, "combined", "rows"))
+        return hourly_series_of_summaries(summaries, embedding_store(self.run).vectors_of(summaries, "combined"))
+
     def hourly(self, keep: bool = False) -> DataFrame:
         """The six measures per country and hour, computed once, and with ``keep`` stored for later runs.
 
@@ -106,7 +127,7 @@ class NewsStages:
 
     def _store(self, stage: str, max_age: timedelta, **of_stage: object) -> SnapshotStore:
         parameters = {
-            "sources": [self.run.location("news_events"), self.run.location("news_docs")],
+            "sources": [str(self.run.location(table)) for table in ("news_events", "news_docs")],
             "countries": self.run.countries_digest,
             "lookback_hours": self.lookback.hours,
             "hides_later_arrivals": self.lookback.ingested_by is not None,

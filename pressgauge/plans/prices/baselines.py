@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.columns import BAR
 from pressgauge.operators.baselines import momentum_rule_metrics, trailing_quantiles
+from pressgauge.operators.indicators import with_momentum, with_returns
 from pressgauge.operators.metrics import quantile_loss
-from pressgauge.plans.prices.indicators import symbol_momentum, symbol_returns
+from pressgauge.operators.series import keeping
+from pressgauge.plans.prices.indicators import along_symbols
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 
 
 def momentum_baseline_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Scores, per symbol, the rule that the next bar rises whenever the relative strength index is above 50."""
-    run = Run(spark, data_dir, settings)
-    return momentum_rule_metrics(symbol_momentum(run), run.symbol_series)
+    return along_symbols(Run(spark, data_dir, settings), with_returns, with_momentum, momentum_rule_metrics)
 
 
 def trailing_return_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecasts seven quantiles of each bar's return from the symbol's previous 120 returns."""
-    run = Run(spark, data_dir, settings)
-    return trailing_quantiles(symbol_returns(run).select(*BAR, "bar_return"), run.symbol_series)
+    return along_symbols(Run(spark, data_dir, settings), with_returns, keeping(*BAR, "bar_return"), trailing_quantiles)
 
 
 def quantile_forecast_loss(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

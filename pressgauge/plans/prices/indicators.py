@@ -6,50 +6,52 @@ from pressgauge.columns import BAR
 from pressgauge.operators.bars import current_bars
 from pressgauge.operators.indicator_set import all_indicators
 from pressgauge.operators.indicators import accumulation_index, money_flow, with_momentum, with_returns
+from pressgauge.operators.series import Series, Step, keeping
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 
 
-def symbol_bars(run: Run) -> DataFrame:
-    """The latest download of every bar, placed so that choosing it and all later windows share one shuffle."""
-    return current_bars(run.symbol_series.cluster(run.source("price_bars")))
-
-
-def symbol_returns(run: Run) -> DataFrame:
-    """Every bar with its known close, return and direction."""
-    return with_returns(symbol_bars(run), run.symbol_series)
-
-
-def symbol_momentum(run: Run) -> DataFrame:
-    """Every bar with its return, RSI and MACD."""
-    return with_momentum(symbol_returns(run), run.symbol_series)
+def along_symbols(run: Run, *steps: Step) -> DataFrame:
+    """Applies steps to the latest download of every bar. Choosing it and all later windows share one shuffle."""
+    return run.symbol_series.route(run.source("price_bars"), _current_bars, *steps)
 
 
 def bar_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Numbers each symbol's bars and derives their returns, their direction and the next bar's direction."""
-    run = Run(spark, data_dir, settings)
-    returns = symbol_returns(run).select(*BAR, "bar_no", "known_close", "bar_return", "target")
-    return run.symbol_series.numbered_by("bar_no").with_next(returns, next_target="target")
+    returns = keeping(*BAR, "bar_no", "known_close", "bar_return", "target")
+    return along_symbols(Run(spark, data_dir, settings), with_returns, returns, _with_next_target)
 
 
 def indicator_adi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Computes the accumulation/distribution index, which grows when bars close near their highs on high volume."""
-    run = Run(spark, data_dir, settings)
-    bars = run.symbol_series.accumulate(symbol_bars(run), volume_adi=accumulation_index())
+    bars = along_symbols(Run(spark, data_dir, settings), _with_accumulation_index)
     return bars.select(*BAR, money_flow().alias("money_flow"), "volume_adi")
 
 
 def indicator_rsi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Computes the 14-bar relative strength index, which weighs recent gains against recent losses."""
-    return symbol_momentum(Run(spark, data_dir, settings)).select(*BAR, "avg_gain", "avg_loss", "momentum_rsi")
+    bars = along_symbols(Run(spark, data_dir, settings), with_returns, with_momentum)
+    return bars.select(*BAR, "avg_gain", "avg_loss", "momentum_rsi")
 
 
 def indicator_macd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Computes MACD, the gap between the 12-bar and the 26-bar exponential average of the close."""
-    return symbol_momentum(Run(spark, data_dir, settings)).select(*BAR, "ema_fast", "ema_slow", "trend_macd")
+    bars = along_symbols(Run(spark, data_dir, settings), with_returns, with_momentum)
+    return bars.select(*BAR, "ema_fast", "ema_slow", "trend_macd")
 
 
 def all_technical_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Computes 86 volume, volatility, trend, momentum and return indicators per bar, as candidate features."""
-    run = Run(spark, data_dir, settings)
-    return all_indicators(symbol_bars(run), run.symbol_series)
+    return along_symbols(Run(spark, data_dir, settings), all_indicators)
+
+
+def _current_bars(downloads: DataFrame, series: Series) -> DataFrame:
+    return current_bars(series.cluster(downloads))
+
+
+def _with_next_target(returns: DataFrame, series: Series) -> DataFrame:
+    return series.numbered_by("bar_no").with_next(returns, next_target="target")
+
+
+def _with_accumulation_index(bars: DataFrame, series: Series) -> DataFrame:
+    return series.accumulate(bars, volume_adi=accumulation_index())

@@ -4,11 +4,11 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.columns import PAIR
@@ -17,13 +17,17 @@ from pressgauge.functions.times import floor_hour, time_literal
 from pressgauge.models.arrays import small_table
 from pressgauge.operators.bars import as_price_bars, to_utc_hours
 from pressgauge.operators.market import pair_series
-from pressgauge.operators.news import MAX_LISTED_COUNTRIES
+from pressgauge.operators.news import MAX_LISTED_COUNTRIES, Lookback
+from pressgauge.operators.requests import Request, bars_of_symbols, events_of_countries
 from pressgauge.operators.series import Series
 from pressgauge.settings import Settings
+from pressgauge.sources.connections import Connection
 from pressgauge.sources.files import Folder, materialize, shared_folder
-from pressgauge.sources.readers import read_table
+from pressgauge.sources.merging import KeyedTable, Layout
+from pressgauge.sources.readers import Location, read_table
+from pressgauge.sources.schemas import NEWS_FEEDS
 from pressgauge.sources.sizing import collect_bounded
-from pressgauge.sources.tables import KeyedTable, Layout, Table
+from pressgauge.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +48,7 @@ class Run:
             self._shared[name] = build()
         return self._shared[name]
 
-    def location(self, table: str) -> str:
+    def location(self, table: str) -> Location:
         """Where an input table is stored."""
         return self.settings.location(self.data_dir, table)
 
@@ -53,7 +57,23 @@ class Run:
         if table == "price_bars" and self.settings.bar_source == "intraday_bars":
             merged = as_price_bars(to_utc_hours(self.source("intraday_bars")))
             return self.once(table, lambda: self.write("merged_bars", merged))
-        return self.once(table, lambda: read_table(self.spark, table, self.location(table), self.settings.file_format))
+        file_format, optional = self.settings.file_format, self.settings.optional_columns
+        return self.once(table, lambda: read_table(self.spark, table, self.location(table), file_format, optional))
+
+    def news(self, table: str, lookback: Lookback) -> DataFrame:
+        """A news feed's rows in a lookback. A connection is asked only for those, and for the run's countries."""
+        if isinstance(location := self.location(table), Connection):
+            return self.once(f"{table} {lookback}", lambda: materialize(self.request_news(location, table, lookback)))
+        return lookback.select(self.source(table), NEWS_FEEDS[table][1])
+
+    def request_news(self, connection: Connection, table: str, lookback: Lookback) -> DataFrame:
+        """The request for a feed's rows in a lookback; for events, those of the run's countries."""
+        request, limit = self._request(connection, table), lookback.covers(NEWS_FEEDS[table][1])
+        return events_of_countries(request, limit, self.countries) if table == "news_events" else request([limit])
+
+    def request_bars(self, connection: Connection, limit: Column) -> DataFrame:
+        """The request for the downloads of the run's symbols within a limit."""
+        return bars_of_symbols(self._request(connection, "price_bars"), limit, self.pairs)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -82,26 +102,29 @@ class Run:
     @cached_property
     def pair_downloads(self) -> DataFrame:
         """The price downloads that could meet a pair's news."""
-        return self.near_news(self.source("price_bars"))
+        location = self.location("price_bars")
+        if isinstance(location, Connection) and self.settings.bar_source == "price_bars":
+            return materialize(self.request_bars(location, self.near_news()))
+        return self.source("price_bars").where(self.near_news())
 
     @cached_property
     def pair_series(self) -> Series:
         """The bars of each pair in time order."""
         return pair_series(self.pair_downloads, self.pairs, self.settings.task_rows)
 
-    def near_news(self, downloads: DataFrame) -> DataFrame:
+    def near_news(self) -> Column:
         """Leaves out, already at the scan, bars that are older than even a stale snapshot's news or not asked for."""
         settings = self.settings
         oldest_news = settings.lookback.start - settings.raw_expiry - settings.enriched_expiry
         wanted = F.col("bar_time") >= floor_hour(time_literal(oldest_news))
         if settings.pairs is not None:
             wanted &= F.col("symbol").isin({symbol for _, symbol in settings.pairs})
-        return downloads.where(wanted)
+        return wanted
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
-        return Table(self.store / name, layout)
+    def table(self, name: str) -> Table:
+        return Table(self.store / name)
 
-    def keyed_table(self, name: str, keys: Sequence[str], layout: Layout | None = None) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], layout: Layout) -> KeyedTable:
         return KeyedTable(self.store / name, keys, layout)
 
     def write(self, name: str, rows: DataFrame, **notes: object) -> DataFrame:
@@ -126,6 +149,9 @@ class Run:
         rows = [dict(zip(PAIR, pair, strict=True)) for pair in sorted(set(self.settings.pairs))]
         return small_table(self.spark, rows, "country string, symbol string")
 
+    def _request(self, connection: Connection, table: str) -> Request:
+        return partial(connection.request, self.spark, table, optional=self.settings.optional_columns)
+
     def _open_store(self) -> Folder:
         """The folder for stages, models and reports. It comes into being with the first write."""
         if self.settings.store_dir is not None:

@@ -48,9 +48,13 @@ def backtest_direction_signals(spark: SparkSession, data_dir: str, settings: Set
     """Replays each tree model's test predictions as a rule to hold or stay out, and compares it with always holding."""
     run = Run(spark, data_dir, settings)
     models, test = trees.load_ensembles(run.source("saved_trees"), FEATURES), forecast_view(run).where(IS_TEST)
-    signals = metrics.with_prediction(trees.score_ensembles(test, models, FEATURES, [*PAIR_BAR, "next_return"]))
-    outcomes = backtest(signals, Series.measure(test, PAIR, ["bar_time"], settings.task_rows).divided_by("family"))
-    return outcomes.select("family", *outcomes.drop("family").columns)
+
+    def signals(rows: DataFrame, _: Series) -> DataFrame:
+        return metrics.with_prediction(trees.score_ensembles(rows, models, FEATURES, [*PAIR_BAR, "next_return"]))
+
+    series = Series.measure(test, ["symbol", "country"], ["bar_time"], settings.task_rows)
+    outcomes = series.divided_by("family").route(test, signals, backtest)
+    return outcomes.select("family", *PAIR, *outcomes.drop("family", *PAIR).columns)
 
 
 def explain_saved_trees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -63,7 +63,7 @@ def run_intraday_study(spark: SparkSession, data_dir: str, settings: Settings =
 def _study_rows(run: Run) -> DataFrame:
     """The split and standardized rows. A feature for which a pair has no value at all stays null."""
     run.side_by_side(partial(hourly_news, run, keep=True), lambda: run.pair_series)
-    rows = materialize(shuffled_split(feature_rows(run), run.pair_series, run.settings.models.seed))
+    rows = materialize(feature_rows(run, then=[partial(shuffled_split, seed=run.settings.models.seed)]))
     return rows if rows.isEmpty() else apply_scaler(rows, stored_scaler(run, "study/scaler", rows))
 
 

@@ -51,12 +51,12 @@ class UnreliableService(FunctionEmbedder):
 def embed_texts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Embeds the whole text of every document with the embedder of the settings.
 
-    The table ``document_vectors`` gets one vector per document; the result lists their non-zero components. Documents
-    that are empty or that the embedder refused or failed on are listed in ``reports/documents_without_vector``.
+    The table ``document_vectors`` gets each document's status and vector; the result lists the non-zero components of
+    the good ones. Documents that are empty or that the embedder refused or failed on are also listed in
+    ``reports/documents_without_vector``.
     """
     run = Run(spark, data_dir, settings)
-    embedded = _embed_documents(run, settings.embedder).where("status = 'ok'")
-    vectors = run.write("document_vectors", embedded.select("doc_id", "embedding"), model_id=settings.embedder.model_id)
+    vectors = _embed_documents(run, settings.embedder, "document_vectors").where("status = 'ok'")
     components = F.inline(F.arrays_zip("embedding.slots", "embedding.components"))
     return vectors.select("doc_id", components).toDF("doc_id", "slot", "component")
 
@@ -68,7 +68,7 @@ def embed_with_retries(spark: SparkSession, data_dir: str, settings: Settings =
     """
     run = Run(spark, data_dir, settings)
     service = _rehearsal(settings.embedder) if isinstance(settings.embedder, HashingEmbedder) else settings.embedder
-    outcomes = _embed_documents(run, service)
+    outcomes = _embed_documents(run, service, "document_outcomes")
     moment = packed_moment(F.col("embedding")).alias("vector_moment")
     return outcomes.select("doc_id", "status", "attempts", "wait_seconds", moment)
 
@@ -98,9 +98,9 @@ def embed_summaries_resumable(
     )
 
 
-def _embed_documents(run: Run, embedder: Embedder) -> DataFrame:
+def _embed_documents(run: Run, embedder: Embedder, table: str) -> DataFrame:
     """Stores every document's outcome and reports those without a good vector."""
-    outcomes = run.write("document_outcomes", embed(spread(run.source("documents")), "text", embedder))
+    outcomes = run.write(table, embed(spread(run.source("documents")), "text", embedder), model_id=embedder.model_id)
     unembedded = outcomes.where("status <> 'ok'").drop("embedding")
     run.report("documents_without_vector", unembedded, "documents have no good vector")
     return outcomes

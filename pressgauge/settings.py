@@ -10,6 +10,8 @@ from pressgauge.models.families import ModelSettings, check_family
 from pressgauge.operators.news import Lookback
 from pressgauge.operators.series import TASK_ROWS
 from pressgauge.operators.splits import TEST_ONE_IN
+from pressgauge.sources.evolution import Defaults
+from pressgauge.sources.readers import Location
 from pressgauge.sources.schemas import SCHEMAS
 
 BAR_SOURCES = ("price_bars", "intraday_bars")
@@ -34,11 +36,15 @@ class Settings:
         reuse_forecast_table: Whether training and scoring jobs read the forecast table in ``store_dir`` as it is,
             instead of building it from the current news and prices.
         embedder: What turns summaries into vectors.
+        interest: What the user wants to read about, with ``{country}`` where a country's code goes.
+        top_events: How many events per country a ranking by interest lists.
         vector_model: The hosted model whose saved vectors are attached to events.
         models: The seed and the settings of each model family.
         attention: The settings of the sequence forecaster.
         file_format: The format of the input tables, which is also their file extension.
-        locations: Paths, or ``table:`` and a catalog name, for input tables that are not in the data folder.
+        locations: For input tables that are not in the data folder: a path, ``table:`` and a catalog name, or a
+            :class:`~pressgauge.sources.connections.Connection`.
+        optional_columns: Input columns that may be absent, each with the default for absent, null or empty values.
         reload_days: Ingestion days that are landed again even if they have not changed.
         live: Whether the sources of streaming jobs are inboxes, which may still be empty and are batched by bytes.
         task_rows: The most rows of one series that a task handles. Longer series are cut into pieces.
@@ -55,11 +61,14 @@ class Settings:
     enriched_expiry: timedelta = timedelta(days=7)
     reuse_forecast_table: bool = False
     embedder: Embedder = HashingEmbedder()
+    interest: str = "Economic growth and technology sector in {country}"
+    top_events: int = 100
     vector_model: str = "text-32"
     models: ModelSettings = ModelSettings()
     attention: AttentionSettings = AttentionSettings()
     file_format: str = "parquet"
-    locations: Mapping[str, str] = field(default_factory=dict)
+    locations: Mapping[str, Location] = field(default_factory=dict)
+    optional_columns: Defaults = field(default_factory=dict)
     reload_days: tuple[date, ...] = ()
     live: bool = False
     task_rows: int = TASK_ROWS
@@ -75,7 +84,7 @@ class Settings:
         if unknown := sorted(self.locations.keys() - SCHEMAS.keys()):
             raise ValueError(f"Unknown input table {unknown[0]!r}; choose from: {', '.join(SCHEMAS)}")
 
-    def location(self, data_dir: str, table: str) -> str:
+    def location(self, data_dir: str, table: str) -> Location:
         """Where an input table is stored."""
         return self.locations.get(table, f"{data_dir}/{table}.{self.file_format}")
 

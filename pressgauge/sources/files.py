@@ -33,6 +33,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._hadoop_path)
+
     def is_folder(self) -> bool:
         """Whether the path exists and is not a single file."""
         return self.exists() and self._files.getFileStatus(self._hadoop_path).isDirectory()
@@ -72,7 +75,7 @@ class Folder:
     def new_scratch(self) -> "Folder":
         """Makes a subfolder with a unique name, which is removed again when the application ends."""
         scratch = self / f"scratch-{uuid.uuid4().hex}"
-        self._files.mkdirs(scratch._hadoop_path)
+        scratch.create()
         self._files.deleteOnExit(scratch._hadoop_path)
         _SHORT_LIVED.get(threading.get_ident(), []).append(scratch.path)
         return scratch
@@ -110,9 +113,18 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        for scratch in (Folder(spark, path) for path in _SHORT_LIVED.pop(threading.get_ident())):
-            scratch._files.delete(scratch._hadoop_path, True)
-            scratch._files.cancelDeleteOnExit(scratch._hadoop_path)
+        for path in _SHORT_LIVED.pop(threading.get_ident()):
+            _remove_scratch(Folder(spark, path))
+
+
+@contextmanager
+def temporary_path(spark: SparkSession) -> Iterator[str]:
+    """A :func:`scratch_path` whose folder is removed as soon as the block ends."""
+    scratch = shared_folder(spark).new_scratch()
+    try:
+        yield f"{scratch.path}/data"
+    finally:
+        _remove_scratch(scratch)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -131,3 +143,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     path = scratch_path(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_scratch(scratch: Folder) -> None:
+    scratch._files.delete(scratch._hadoop_path, True)
+    scratch._files.cancelDeleteOnExit(scratch._hadoop_path)

@@ -1,12 +1,11 @@
 """News feeds stored by ingestion day, with a quarantine for rows whose time cannot be read."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pressgauge.functions.times import unpack_time, within_days
 from pressgauge.sources.files import Folder
@@ -21,21 +20,24 @@ DAY_SLICE_ROWS = 50_000
 
 
 class LandedFeed:
-    """One feed with a folder per ingestion day. The newest load of a day hides that day's earlier loads."""
+    """One feed with a folder per ingestion day. Loading a day replaces its folder.
 
-    def __init__(self, folder: Folder):
+    ``watch`` is applied to the rows of every load just as they are written, and must leave them unchanged.
+    """
+
+    def __init__(self, folder: Folder, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self._table = Table(folder)
+        self._watch = watch
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return "days" in self._table.notes
 
     def land(
         self, feed: DataFrame, packed_time: str, reload: Iterable[date] = (), days_per_commit: int = DAYS_PER_COMMIT
     ) -> list[date]:
         """Loads the days that are missing, in which any value changed, or that ``reload`` names, and returns them."""
         offered = contents_by_period(feed, F.col("ingested_at").cast("date"))
-        stored = {day: digest for commit in self._table.commits for day, digest in commit.notes["days"].items()}
-        forced = set(reload)
+        stored, forced = self._table.notes.get("days", {}), set(reload)
         due = [day for day, held in offered.items() if day in forced or stored.get(day.isoformat()) != held.digest]
         for first in range(0, len(due), days_per_commit):
             self._load(feed, packed_time, {day: offered[day] for day in due[first : first + days_per_commit]})
@@ -45,12 +47,7 @@ class LandedFeed:
 
     def read(self) -> DataFrame:
         """Landed and rejected rows together, told apart by ``outcome``."""
-        table = self._table
-        newest = {day: commit.folder for commit in table.commits for day in commit.notes["days"]}
-        schema = StructType.fromJson(table.commits[-1].schema)
-        folders = [f"{table.folder.path}/{write}/{INGEST_DAY}={day}" for day, write in newest.items()]
-        reader = table.spark.read.schema(schema).option("basePath", table.folder.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return self._table.read()
 
     def landed(self) -> DataFrame:
         """The accepted rows. A filter on ``ingest_date`` reads only the folders of its days."""
@@ -72,9 +69,8 @@ class LandedFeed:
             .hint("rebalance", INGEST_DAY, "_slice")
             .drop("_slice")
         )
-        staged = self._table.stage(rows, partition_by=(INGEST_DAY, "outcome"))
-        notes = {"days": {day.isoformat(): held.digest for day, held in days.items()}}
-        self._table.commit(staged, rows.schema, replaces=False, notes=notes)
+        digests = self._table.notes.get("days", {}) | {day.isoformat(): held.digest for day, held in days.items()}
+        self._table.replace_partitions(self._watch(rows), (INGEST_DAY, "outcome"), days, days=digests)
 
 
 def _slice_of_day(days: dict[date, Contents], columns: list[str]) -> Column:

@@ -1,13 +1,15 @@
-"""Readers for the input tables: files in any Spark format, landed feeds, stored results or catalog tables."""
+"""Readers for the input tables: files in any Spark format, stored results, catalog tables or connections."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.sources.files import Folder
+from pressgauge.sources.connections import Connection
+from pressgauge.sources.evolution import Defaults, conformed, require_columns, required_columns, with_defaults
+from pressgauge.sources.files import Folder, materialize
 from pressgauge.sources.landing import LandedFeed
-from pressgauge.sources.schemas import INGEST_DAY, NEWS_FEEDS, SCHEMAS, schema_of
+from pressgauge.sources.schemas import INGEST_DAY, SCHEMAS, schema_of
 from pressgauge.sources.tables import Table, read_stored
 
 CATALOG_PREFIX = "table:"
@@ -17,60 +19,60 @@ FORMAT_OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "nullValue": r"\N", "enforceSchema": "false"},
 }
 
+# A path, ``table:`` followed by a name in the catalog, or a connection.
+Location = str | Connection
 
-class MissingColumnError(ValueError):
-    """A table lacks a column that the job needs."""
 
+def holds_plain_files(spark: SparkSession, location: Location) -> bool:
+    """Whether a location is a path, and not that of a table that this library stored."""
+    return _is_path(location) and not Table(Folder(spark, location)).exists()
 
-def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
-    """Fails with the names of the required columns that ``rows`` lacks."""
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in names if name not in present]
-    if missing:
-        raise MissingColumnError(f"{table} lacks the required column(s): {', '.join(missing)}")
 
+def input_bytes(spark: SparkSession, locations: Sequence[Location]) -> int | None:
+    """The size of the files at the locations, or None if one is not a path, so that its files are not known."""
+    return sum(Folder(spark, path).size() for path in locations) if all(map(_is_path, locations)) else None
 
-def holds_plain_files(spark: SparkSession, location: str) -> bool:
-    """Whether a location is neither a catalog table nor a table that this library stored."""
-    return not location.startswith(CATALOG_PREFIX) and not Table(Folder(spark, location)).exists()
 
+def read_own_columns(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Files with all the columns that any of them has."""
+    return spark.read.format(file_format).options(mergeSchema=True, **FORMAT_OPTIONS.get(file_format, {})).load(path)
 
-def input_bytes(spark: SparkSession, locations: Sequence[str]) -> int | None:
-    """The size of the files at the locations, or None if one is a catalog table, whose files are not known."""
-    if any(location.startswith(CATALOG_PREFIX) for location in locations):
-        return None
-    return sum(Folder(spark, location).size() for location in locations)
 
+def read_table(
+    spark: SparkSession, table: str, location: Location, file_format: str = "parquet", optional: Defaults | None = None
+) -> DataFrame:
+    """Reads one input table with its declared schema. A connection's rows are transferred once, here.
 
-def read_table(spark: SparkSession, table: str, location: str, file_format: str = "parquet") -> DataFrame:
-    """Reads one input table with its declared schema.
-
-    ``location`` is a path, or ``table:`` followed by a name in the catalog. The partition column of a feed that is
-    stored by ingestion day is kept, so that a lookback can skip whole days.
+    The ``optional`` columns may be absent, from all files or from some, and get their defaults. The partition column of
+    a feed that is stored by ingestion day is kept, so that a lookback can skip whole days.
     """
+    optional = {name: default for name, default in (optional or {}).items() if name in SCHEMAS[table]}
+    if isinstance(location, Connection):
+        return materialize(location.request(spark, table, [F.lit(True)], optional))
     if holds_plain_files(spark, location):
-        rows = _read_files(spark, table, location, file_format)
+        rows = _read_files(spark, table, location, file_format, optional)
     elif location.startswith(CATALOG_PREFIX):
-        rows = _conformed(spark.table(location.removeprefix(CATALOG_PREFIX)), table)
-    elif table in NEWS_FEEDS:
-        rows = _conformed(LandedFeed(Folder(spark, location)).landed(), table)
+        rows = conformed(spark.table(location.removeprefix(CATALOG_PREFIX)), table, optional)
+    elif (feed := LandedFeed(Folder(spark, location))).exists():
+        rows = conformed(feed.landed(), table, optional)
     else:
-        rows = _conformed(read_stored(spark, location), table)
-    return rows.drop(*(name for name in rows.columns if name not in (*SCHEMAS[table], INGEST_DAY)))
+        rows = conformed(read_stored(spark, location), table, optional)
+    return with_defaults(rows.select(*SCHEMAS[table], *{INGEST_DAY} & set(rows.columns)), optional)
 
 
-def _conformed(rows: DataFrame, table: str) -> DataFrame:
-    require_columns(rows, SCHEMAS[table], table)
-    declared = (F.col(name).cast(data_type).alias(name) for name, data_type in SCHEMAS[table].items())
-    return rows.select(*declared, *(name for name in rows.columns if name == INGEST_DAY))
+def _is_path(location: Location) -> bool:
+    return isinstance(location, str) and not location.startswith(CATALOG_PREFIX)
 
 
-def _read_files(spark: SparkSession, table: str, path: str, file_format: str) -> DataFrame:
+def _read_files(spark: SparkSession, table: str, path: str, file_format: str, optional: Defaults) -> DataFrame:
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"The table {table} was not found at {path}")
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS.get(file_format, {}))
+    if file_format == "csv" and optional:
+        # A declared schema is matched to CSV columns by position.
+        return conformed(reader.load(path), table, optional)
     # A declared schema reads an absent column as nulls, so the files' own columns are checked first.
     # JSON has no such list: its writers leave out null fields.
     if file_format != "json":
-        require_columns(reader.load(path), SCHEMAS[table], table)
+        require_columns(reader.load(path), required_columns(table, optional), table)
     return reader.schema(schema_of(table)).load(path)

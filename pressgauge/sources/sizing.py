@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.functions.numbers import content_hash
-from pressgauge.functions.times import time_literal
 
 # The input that Spark gives one task by default.
 TASK_BYTES = 128 * 1024 * 1024
@@ -48,14 +47,6 @@ def contents_by_period(rows: DataFrame, period: Column) -> dict[date, Contents]:
     return {first_day: Contents(count, f"{count}:{hashes}") for first_day, count, hashes in periods}
 
 
-def time_span(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
-    """Whether a time lies in the range that ``rows`` cover, in a form that lets a scan skip files and row groups."""
-    first, last = rows.agg(F.min(time), F.max(time)).toArrow().to_pylist()[0].values()
-    if first is None:
-        return F.lit(False)
-    return F.col(time).between(time_literal(first) - F.lit(margin), time_literal(last) + F.lit(margin))
-
-
 def file_count(stored: DataFrame) -> int:
     """How many files lie behind a DataFrame, without fetching their names."""
     return len(stored._jdf.inputFiles())
@@ -63,12 +54,12 @@ def file_count(stored: DataFrame) -> int:
 
 def tasks_for(stored: DataFrame, task_bytes: int = TASK_BYTES) -> int:
     """How many tasks' worth of bytes lie behind a DataFrame."""
-    return math.ceil(_estimated_bytes(stored) / task_bytes)
+    return math.ceil(estimated_bytes(stored) / task_bytes)
 
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Marks a stored table for broadcast if its files are small enough. A larger one is joined by shuffle."""
-    return stored.hint("broadcast") if _estimated_bytes(stored) <= max_bytes else stored
+    return stored.hint("broadcast") if estimated_bytes(stored) <= max_bytes else stored
 
 
 def spread(stored: DataFrame) -> DataFrame:
@@ -84,5 +75,10 @@ def balance(rows: DataFrame, identity: Sequence[str], rows_per_task: int, count:
     return rows.repartition(max(cores(rows.sparkSession), count // rows_per_task), *identity)
 
 
-def _estimated_bytes(stored: DataFrame) -> int:
+def power_of_two(at_least: float) -> int:
+    return 1 << (max(math.ceil(at_least), 1) - 1).bit_length()
+
+
+def estimated_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a DataFrame, as far as its columns need them."""
     return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

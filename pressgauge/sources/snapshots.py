@@ -47,8 +47,8 @@ class SnapshotStore:
         One without rows is returned but not published, so that an outage of a source is not served for days.
         """
         staged = self._table.stage(rows)
-        stored = self._table.read_staged([staged], rows.schema)
+        stored = self._table.read_staged(staged, rows.schema)
         if not stored.isEmpty():
             notes = {"parameters": self._parameters, "written_at": now.isoformat(), "data_time": data_time.isoformat()}
-            self._table.commit(staged, rows.schema, replaces=True, notes=notes)
+            self._table.commit(staged, rows.schema, notes)
         return Snapshot(stored, data_time, reused=False)

@@ -1,260 +1,130 @@
 """Parquet tables that stay readable when a job stops in the middle of a write.
 
-Every write goes to a new folder and becomes visible through a small numbered commit file that is created last.
-Nothing is overwritten or deleted. A table has one writer at a time.
+Every write goes to a new folder. A small manifest, created last, lists the folders that make up the table, and only the
+newest manifest counts. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pressgauge.sources.files import Folder
-from pressgauge.sources.sizing import MAX_PERIODS, collect_bounded
 
-# Readers combine at most this many writes; before a further one, the newest are folded into one.
-MAX_LIVE_WRITES = 16
-PART = "part_no"
-KEY_BUCKETS = 16
+# Folders are named like values of this column, so that Spark finds the partitions of several writes together.
+WRITE = "write"
 
 
 @dataclass(frozen=True)
-class Layout:
-    """Divides every write into folders by a number that follows from one column, so that readers can skip them."""
-
-    column: str
-    part: Callable[[Column], Column]
-
-    @classmethod
-    def by_day(cls, column: str) -> "Layout":
-        return cls(column, lambda time: F.unix_date(time.cast("date")))
-
-    @classmethod
-    def by_hash(cls, column: str) -> "Layout":
-        return cls(column, lambda key: F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int"))
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One finished write: where its rows are, which earlier writes it hides, and the writer's notes.
-
-    It hides all of them if it ``replaces`` the table, and otherwise those from the number ``folds_from`` on.
-    """
+class Manifest:
+    """The folders that hold a table's rows, its schema, and the notes of its last writer."""
 
     number: int
-    folder: str
+    folders: list[str]
     schema: dict[str, Any]
-    keys: list[str]
-    replaces: bool
     notes: dict[str, Any]
-    folds_from: int | None = None
 
 
 class Table:
-    """A table that can be replaced or appended to, atomically."""
+    """A table that can be replaced atomically, whole or in some of its partitions."""
 
-    keys: Sequence[str] = ()
-
-    def __init__(self, folder: Folder, layout: Layout | None = None):
+    def __init__(self, folder: Folder):
         self.folder = folder
-        self.layout = layout
         self.spark = folder.spark
-        self._log = folder / "_commits"
+        self._manifests = folder / "_commits"
 
     @cached_property
-    def commits(self) -> list[Commit]:
-        """The writes that make up the current contents, oldest first."""
-        live: list[Commit] = []
-        number = max((int(name.removesuffix(".json")) for name in self._log.names()), default=0)
-        while number:
-            live.append(Commit(**json.loads(self._log.read_text(f"{number:010d}.json"))))
-            number = 0 if live[-1].replaces else (live[-1].folds_from or number) - 1
-        return live[::-1]
+    def manifest(self) -> Manifest:
+        if names := self._manifests.names():
+            return Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        return Manifest(0, [], StructType().jsonValue(), {})
 
     @property
     def notes(self) -> dict[str, Any]:
         """What the last writer noted, such as its parameters or its progress."""
-        return self.commits[-1].notes if self.commits else {}
+        return self.manifest.notes
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.manifest.schema)
 
     def exists(self) -> bool:
-        return bool(self.commits)
+        return self.manifest.number > 0
 
     def read(self) -> DataFrame:
-        return self._read(self.commits)
+        if not self.exists():
+            raise FileNotFoundError(f"No finished write in {self.folder.path}")
+        return self.read_staged(self.manifest.folders, self.schema)
 
-    def read_parts(self, like: DataFrame) -> DataFrame:
-        """All written rows in the folders that the rows of ``like`` would go to. Without a layout, that is all rows."""
-        if self.layout is None or self.layout.column not in like.columns:
-            return self._read(self.commits)
-        wanted = like.select(self.layout.part(F.col(self.layout.column))).distinct()
-        return self._read(self.commits, [part for (part,) in collect_bounded(wanted, MAX_PERIODS, "folders")])
+    def read_partitions(self, column: str, values: Iterable[object]) -> DataFrame:
+        """The rows with these values of the first partition column. No other folder is even listed."""
+        return self.read_staged(sorted(self._folders_of(column, values)), self.schema)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Makes ``rows`` the whole table and returns them as stored."""
-        return self._read([self._write(rows, replaces=True, notes=notes)])
-
-    def append(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> DataFrame:
-        """Adds ``rows`` and returns them as stored.
+        self.commit(self.stage(rows), rows.schema, notes)
+        return self.read()
 
-        A restarted stream offers its last batch again. If that ``batch_id`` is already stored, nothing is
-        written and the rows of the first attempt are returned.
-        """
-        if not self.holds(batch_id):
-            self._make_room()
-            self._write(rows, replaces=False, notes={**notes, "batch_id": batch_id})
-        return self._read(self.commits[-1:])
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: Sequence[str], values: Iterable[object], **notes: Any
+    ) -> None:
+        """Puts ``rows`` in the place of those with these values of the first partition column."""
+        kept = set(self.manifest.folders) - self._folders_of(partition_by[0], values)
+        self.commit([*sorted(kept), *self.stage(rows, partition_by)], rows.schema, notes)
 
     def attach(self, rows: DataFrame) -> dict[str, Any]:
         """Stages rows of another shape. They become the :meth:`attachment` of the write that gets these notes."""
-        return {"attachment": self.stage(rows), "attachment_schema": rows.schema.jsonValue()}
+        return {"attachment": self.stage(rows)[0], "attachment_schema": rows.schema.jsonValue()}
 
     def attachment(self) -> DataFrame:
         return self.read_staged([self.notes["attachment"]], StructType.fromJson(self.notes["attachment_schema"]))
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Writes rows to a new subfolder, unseen by readers until it is committed, and returns its name."""
-        name = f"write=w{uuid.uuid4().hex}"
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
+        """Writes rows, unseen by readers until they are committed. Returns their folder, or one per partition."""
+        name = new_folder_name()
         rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{name}")
-        return name
+        return [f"{name}/{partition}" for partition in (self.folder / name).names()] if partition_by else [name]
 
     def read_staged(self, staged: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of the named subfolders, whether or not they are committed."""
+        """The rows of the named folders, whether or not they are committed."""
         reader, paths = self.spark.read.schema(schema), [f"{self.folder.path}/{name}" for name in staged]
-        if PART in schema.names:
-            return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
+        if any("/" in name for name in staged):
+            return reader.option("basePath", self.folder.path).parquet(*paths).select(*map(quoted, schema.names))
         return reader.parquet(*paths)
 
-    def commit(
-        self, staged: str, schema: StructType, replaces: bool, notes: dict[str, Any], folds_from: int | None = None
-    ) -> Commit:
-        """Publishes a staged subfolder."""
-        commit = Commit(self._next_number(), staged, schema.jsonValue(), list(self.keys), replaces, notes, folds_from)
-        self._log.create_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
-        hidden_from = 0 if replaces else folds_from or commit.number
-        self.commits = [*(earlier for earlier in self.commits if earlier.number < hidden_from), commit]
-        return commit
+    def commit(self, folders: Sequence[str], schema: StructType, notes: dict[str, Any]) -> None:
+        """Makes these folders the table. Fails if another writer has done so since the manifest was read."""
+        manifest = Manifest(self.manifest.number + 1, list(folders), schema.jsonValue(), notes)
+        self._manifests.create_text(f"{manifest.number:010d}.json", json.dumps(asdict(manifest)))
+        self.manifest = manifest
 
     def unused_folders(self) -> list[str]:
-        """Replaced and abandoned writes, which a retention policy may remove while no job uses the table."""
-        live = {self.notes.get("attachment"), *(commit.folder for commit in self.commits)}
-        return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
-
-    def holds(self, batch_id: int | None) -> bool:
-        """Whether the last write was this batch of a stream."""
-        return batch_id is not None and self.notes.get("batch_id") == batch_id
-
-    def _next_number(self) -> int:
-        return self.commits[-1].number + 1 if self.commits else 1
-
-    def _read(self, commits: Sequence[Commit], parts: Sequence[int] | None = None) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"No finished write in {self.folder.path}")
-        rows = self.read_staged([commit.folder for commit in commits], StructType.fromJson(commits[-1].schema))
-        return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
-
-    def _write(self, rows: DataFrame, replaces: bool, notes: dict[str, Any], folds_from: int | None = None) -> Commit:
-        if self.layout:
-            rows = rows.withColumn(PART, self.layout.part(F.col(self.layout.column))).hint("rebalance", PART)
-        return self.commit(self.stage(rows, [PART] if self.layout else []), rows.schema, replaces, notes, folds_from)
-
-    def _make_room(self) -> None:
-        """Folds the newest writes into one if there are too many.
-
-        An older write joins in only if it is no larger than all newer ones together. So the write that holds a row
-        doubles in size each time that the row is rewritten, and a long history is left alone.
-        """
-        if len(self.commits) < MAX_LIVE_WRITES:
-            return
-        sizes, first = [(self.folder / commit.folder).size() for commit in self.commits], len(self.commits) - 2
-        while first and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
-        folded = self._folded(self._read(self.commits[first:]), is_whole=not first)
-        self._write(folded, replaces=not first, notes=self.notes, folds_from=self._first_number(first))
-
-    def _first_number(self, place: int) -> int:
-        """The number of the oldest write that the live write at ``place`` stands for."""
-        return self.commits[place - 1].number + 1 if place else 1
-
-    def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
-        return rows
-
-
-class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows, and readers take each key's newest."""
-
-    def __init__(self, folder: Folder, keys: Sequence[str], layout: Layout | None = None):
-        super().__init__(folder, layout)
-        self.keys = list(keys)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those equal to one of its rows in the key columns it has."""
-        return self._current(self.versions(matching))
-
-    def versions(self, matching: DataFrame | None = None) -> DataFrame:
-        """Current and recently replaced rows; with ``matching``, only those equal to one of its rows."""
-        if matching is None:
-            return super().read()
-        stored = self.read_parts(like=matching)
-        same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
-        return stored.alias("stored").join(matching.distinct().alias("wanted"), same, "left_semi")
-
-    def before_and_after(self, matching: DataFrame) -> DataFrame:
-        """The matching rows as they were before the last write, with ``sign`` -1, and as they are now, with 1.
-
-        They come partitioned by the columns of ``matching``, whose values must therefore each have few rows.
-        """
-        signs = F.when(F.col("_version") < self.commits[-1].number, F.lit([-1, 1])).otherwise(F.lit([1]))
-        versions = self.versions(matching).repartition(*matching.columns)
-        return self._current(versions.withColumn("sign", F.explode(signs)), "sign")
-
-    def with_stored(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
-        """Adds the struct ``stored``: the table's row with the same key, or null.
-
-        ``among`` is a condition on the keys that all of ``rows`` meet. It spares reading the rest of the table.
-        """
-        current = self.read(matching=rows.select(*self.keys)).where(among).select(F.struct("*").alias("stored"))
-        return rows.join(current, [F.col(key).eqNullSafe(F.col("stored")[key]) for key in self.keys], "left")
-
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        return super().replace(self._stamped(rows, F.lit(False)), **notes).drop("_version", "_deleted")
+        """Replaced and abandoned folders, which a retention policy may remove while no job uses the table."""
+        live = {self.notes.get("attachment"), *self.manifest.folders}
+        partly_live = {name.split("/")[0] for name in self.manifest.folders} - live
+        partitions = [f"{write}/{name}" for write in partly_live for name in (self.folder / write).names()]
+        unused = {*self.folder.names(), *partitions} - live - partly_live
+        return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
-    def upsert(
-        self, rows: DataFrame, delete_if: Column | None = None, batch_id: int | None = None, **notes: Any
-    ) -> DataFrame:
-        """Inserts or replaces one row per key, or deletes the key where ``delete_if`` holds. Returns the rows."""
-        if not self.holds(batch_id):
-            self._make_room()
-        changes = self._stamped(rows, F.lit(False) if delete_if is None else delete_if)
-        return self.append(changes, batch_id, **notes).drop("_version", "_deleted")
+    def _folders_of(self, column: str, values: Iterable[object]) -> set[str]:
+        wanted = {f"{column}={value}" for value in values}
+        return {name for name in self.manifest.folders if name.rpartition("/")[2] in wanted}
 
-    def _current(self, versions: DataFrame, *within: str) -> DataFrame:
-        """The newest version of each key, unless it is deleted. Rows that differ in ``within`` are kept apart."""
-        if len(self.commits) > 1:
-            versions = self._newest(versions, *within)
-        return versions.where(~F.col("_deleted")).drop("_version", "_deleted")
 
-    def _newest(self, versions: DataFrame, *within: str) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys, *within).orderBy(F.desc("_version"))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+def new_folder_name() -> str:
+    return f"{WRITE}=w{uuid.uuid4().hex}"
 
-    def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
-        # A deletion must stay on record while an older write may hold its key.
-        newest = self._newest(rows).where(~(F.col("_deleted") & F.lit(is_whole)))
-        # Where the last key is a time, sorted files let a merge of recent rows skip the old ones.
-        return newest.sortWithinPartitions(self.keys[-1])
 
-    def _stamped(self, rows: DataFrame, deleted: Column) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(self._next_number()), "_deleted": deleted})
+def quoted(name: str) -> str:
+    """A column's name in the form in which dots and other signs have no meaning."""
+    return "`{}`".format(name.replace("`", "``"))
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job stored."""
-    table = Table(Folder(spark, path))
-    keys = table.commits[-1].keys if table.exists() else []
-    return KeyedTable(table.folder, keys).read() if keys else table.read()
+    return Table(Folder(spark, path)).read()

@@ -16,7 +16,6 @@ from pressgauge.sources.files import Folder, materialize, short_lived_scratch
 from pressgauge.sources.readers import FORMAT_OPTIONS, holds_plain_files, input_bytes
 from pressgauge.sources.schemas import SCHEMAS, schema_of
 from pressgauge.sources.sizing import TASK_BYTES, contents_by_period, cores, file_count, tasks_for
-from pressgauge.sources.tables import KeyedTable, Table
 
 # The column that tells when a row of each table arrived.
 ARRIVAL = {"news_events": "ingested_at", "news_docs": "ingested_at", "price_bars": "fetched_at"}
@@ -46,7 +45,7 @@ def open_feed(run: Run, table: str) -> DataFrame:
     """An input table as a stream with its declared schema, in batches of bounded size.
 
     A folder of files is read where it lies, and later runs pick up the files added since. Spark cannot stream a single
-    file, a landed feed or a catalog table, so each run first copies their new rows into files by time of arrival.
+    file or any other kind of table, so each run first copies their new rows into files by time of arrival.
     """
     settings, location = run.settings, run.location(table)
     reader = run.spark.readStream.schema(schema_of(table)).option("maxFileAge", ANY_AGE)
@@ -91,15 +90,6 @@ def catch_up(run: Run, name: str, stream: DataFrame, mode: str, write: Callable[
         query.stop()
 
 
-def store_stateful(table: Table, batch: DataFrame, number: int) -> DataFrame:
-    """Adds a batch of a stateful stream to a table, once, and returns it as stored."""
-    if table.holds(number):
-        # The stream's state advances only while the batch is computed, so a repeat cannot simply be skipped.
-        batch.write.format("noop").mode("overwrite").save()
-    write = table.upsert if isinstance(table, KeyedTable) else table.append
-    return write(batch, batch_id=number)
-
-
 def _extend_replay(run: Run, table: str) -> Folder:
     """Adds the rows that the table's copy lacks, as files that each cover a span of arrival times.
 
@@ -124,11 +114,19 @@ def _extend_replay(run: Run, table: str) -> Folder:
 
 
 def _not_yet_copied(rows: DataFrame, copied: DataFrame, arrival: str) -> DataFrame:
-    """The difference of two tables, repeats counted. Only the days whose contents differ are shuffled."""
+    """The difference of two tables, repeats counted. Only the days whose contents differ are shuffled.
+
+    A stream cannot take back a row that it has counted, so a day that has lost or changed one is an error.
+    """
     day = F.col(arrival).cast("date")
     held = contents_by_period(copied, day)
     offered = contents_by_period(rows, day)
     changed = day.isin([str(date) for date in offered if offered[date] != held.get(date)])
+    if withdrawn := copied.where(changed).exceptAll(rows.where(changed)).select(day).take(1):
+        raise ValueError(
+            f"Rows that arrived on {withdrawn[0][0]} were changed or removed after they had been streamed; "
+            "run the stream again in a new store_dir"
+        )
     return materialize(rows.where(changed).exceptAll(copied.where(changed)))
 
 

@@ -15,7 +15,7 @@ from pressgauge.operators.keys import TILE_ROWS, join_in_tiles
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
-from pressgauge.sources.tables import Layout
+from pressgauge.sources.merging import Layout
 from pressgauge.streaming.feeds import catch_up, open_feeds
 
 # An event and an annotation match if they were ingested at most this far apart.
@@ -29,7 +29,8 @@ def stream_match_documents(spark: SparkSession, data_dir: str, settings: Setting
     A match is appended by the batch that brings the second of its two rows. Copies of a row count once.
     """
     run = Run(spark, data_dir, settings)
-    seen, matches = run.table("live/match_candidates", Layout.by_day("ingested_at")), run.table("live/matches")
+    seen = run.keyed_table("live/match_candidates", ["globaleventid", "gkgrecordid"], Layout.by_day("ingested_at"))
+    matches = run.table("live/matches")
     events, docs = open_feeds(run, "news_events", "news_docs")
     events = events.select("sourceurl", "ingested_at", "globaleventid")
     docs = docs.select(F.col("documentidentifier").alias("sourceurl"), "ingested_at", *DOCUMENT)
@@ -40,11 +41,12 @@ def stream_match_documents(spark: SparkSession, data_dir: str, settings: Setting
         reach = F.sequence((time - F.lit(MATCH_WINDOW)).cast("date"), (time + F.lit(MATCH_WINDOW)).cast("date"))
         days = materialize(batch.select(F.explode(reach).alias("ingested_at")).distinct(), spark)
         unseen = _without(batch.distinct(), seen.read_parts(like=days)) if seen.exists() else batch.distinct()
-        seen.append(unseen.withColumn("batch_no", F.lit(number)), batch_id=number)
-        matches.append(matches_of_batch(seen.read_parts(like=days), number), batch_id=number)
+        seen.upsert(unseen.withColumn("batch_no", F.lit(number)), batch_id=number)
+        found = matches_of_batch(seen.read_parts(like=days), number).withColumn("batch_no", F.lit(number))
+        matches.replace_partitions(found, ["batch_no"], [number])
 
     catch_up(run, "matches", arrivals, "append", update)
-    return matches.read()
+    return matches.read().drop("batch_no")
 
 
 def matches_of_batch(seen: DataFrame, number: int, slice_rows: int = TILE_ROWS) -> DataFrame:

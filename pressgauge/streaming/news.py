@@ -1,7 +1,5 @@
 """Streaming jobs on the event and annotation feeds."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +17,8 @@ from pressgauge.plans.news.stages import embedding_store
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
-from pressgauge.sources.tables import KeyedTable, Layout
-from pressgauge.streaming.feeds import catch_up, open_feed, open_feeds, store_stateful
+from pressgauge.sources.merging import KeyedTable, Layout, without_keys
+from pressgauge.streaming.feeds import catch_up, open_feed, open_feeds
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,22 +27,22 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str, settings: Settings
     There is no watermark, because an event counts however late it comes and a copy never does.
     """
     run = Run(spark, data_dir, settings)
-    table = run.keyed_table("live/hourly_rollup", COUNTRY_HOUR)
+    table = run.keyed_table("live/hourly_rollup", COUNTRY_HOUR, Layout.by_day("news_hour"))
     events = parse_events(open_feed(run, "news_events"))
     events = first_arrivals(events.select("globaleventid", "added_time", *COUNTRY_CODES, *MEASURED), "globaleventid")
     hours = hourly_measures(by_country(events))
-    catch_up(run, "hourly_rollup", hours, "update", partial(store_stateful, table))
+    catch_up(run, "hourly_rollup", hours, "update", lambda batch, number: table.upsert(batch, batch_id=number))
     return table.read()
 
 
 def stream_latest_per_url(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keeps the latest event of every article URL, in whatever order events arrive."""
     run = Run(spark, data_dir, settings)
-    table = run.keyed_table("live/latest_per_url", ["sourceurl"])
+    table = run.keyed_table("live/latest_per_url", ["sourceurl"], Layout.by_hash("sourceurl"))
     events = open_feed(run, "news_events").withColumns(finite_columns("avgtone"))
     details = ("eventcode", "nummentions", "avgtone", "ingested_at")
     winners = events.groupBy("sourceurl").agg(_latest_event(*details)).select("sourceurl", "event.*")
-    catch_up(run, "latest_per_url", winners, "update", partial(store_stateful, table))
+    catch_up(run, "latest_per_url", winners, "update", lambda batch, number: table.upsert(batch, batch_id=number))
     return table.read().select("globaleventid", "sourceurl", "dateadded", *details)
 
 
@@ -73,10 +71,12 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
     )
 
     def update(batch: DataFrame, number: int) -> None:
-        changed = store_stateful(articles, batch, number)
-        changes = _hourly_changes(articles.before_and_after(changed.select("sourceurl")))
-        revised = _added_to_stored(changes, series).withColumns(measures_from())
-        series.upsert(revised, delete_if=F.col("event_count") == 0, batch_id=number)
+        changed = materialize(batch, spark)
+        # The series goes first, because revising it takes the articles as they were before the batch.
+        if not series.holds(number):
+            revised = _added_to_stored(_hourly_changes(_before_and_after(articles, changed)), series)
+            series.upsert(revised.withColumns(measures_from()), delete_if=F.col("event_count") == 0, batch_id=number)
+        articles.upsert(changed, batch_id=number)
 
     catch_up(run, "hourly_news_series", tracked, "update", update)
     return series.read().select(*COUNTRY_HOUR, *NEWS_MEASURES)
@@ -85,9 +85,10 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
 def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarizes annotations as they arrive and embeds each summary that the vector store does not hold yet."""
     run = Run(spark, data_dir, settings)
-    table, vectors = run.keyed_table("live/summaries", ["gkgrecordid"]), embedding_store(run)
-    docs = open_feed(run, "news_docs").withColumns(short_lists())
-    summaries = docs.select("gkgrecordid", summary(unpack_time(F.col("gkg_date")).cast("date")).alias("combined"))
+    table = run.keyed_table("live/summaries", ["gkgrecordid"], Layout.by_day("ingested_at"))
+    docs, vectors = open_feed(run, "news_docs").withColumns(short_lists()), embedding_store(run)
+    combined = summary(unpack_time(F.col("gkg_date")).cast("date")).alias("combined")
+    summaries = docs.select("gkgrecordid", "ingested_at", combined)
 
     def update(batch: DataFrame, number: int) -> None:
         vectors.add_missing(table.upsert(batch.distinct(), batch_id=number), "combined", min_commits=1)
@@ -106,6 +107,13 @@ def _latest_event(*details: str) -> Column:
     return F.max(F.struct(*EVENT_ORDER, *details)).alias("event")
 
 
+def _before_and_after(articles: KeyedTable, changed: DataFrame) -> DataFrame:
+    """All rows of the changed URLs as they are stored, with ``sign`` -1, and as they will be, with 1."""
+    before = materialize(articles.read(matching=changed.select("sourceurl"))) if articles.exists() else changed.limit(0)
+    after = without_keys(before, changed.select(*ARTICLE)).unionByName(changed)
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+
+
 def _hourly_changes(articles: DataFrame) -> DataFrame:
     """How much each hour's totals grow, given the old and the new state of all rows of the changed URLs."""
     # A state has one row per country of a URL, and one more with its number of annotations.

@@ -23,8 +23,9 @@ from pressgauge.plans.news.stages import hourly_news
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
+from pressgauge.sources.merging import KeyedTable, Layout
 from pressgauge.sources.sizing import MAX_KEY_LIST_BYTES, broadcast_if_small
-from pressgauge.sources.tables import KeyedTable, Layout, Table
+from pressgauge.sources.tables import Table
 from pressgauge.streaming.feeds import catch_up, open_feed
 
 DOWNLOAD = (*BAR, *QUOTE, "fetched_at")
@@ -40,12 +41,12 @@ def stream_bar_indicators(spark: SparkSession, data_dir: str, settings: Settings
     """
     run = Run(spark, data_dir, settings)
     table = run.keyed_table("live/indicators", BAR, Layout.by_day("bar_time"))
-    calendar = run.keyed_table("live/trading_days", ["symbol"])
+    calendar = run.keyed_table("live/trading_days", ["symbol"], Layout.by_hash("symbol"))
 
     def update(batch: DataFrame, number: int) -> None:
         bars = materialize(_bars_to_revise(batch, table, _note_days(batch, calendar, number)), spark)
         series = Series.measure(bars, ["symbol"], ["bar_time"], settings.task_rows)
-        table.upsert(_continued_indicators(bars, series), batch_id=number)
+        table.upsert(series.route(bars, _continued_indicators), batch_id=number)
 
     catch_up(run, "indicators", _downloads(run), "append", update)
     return table.read().select(*BAR, "bar_return", *INDICATORS)
@@ -67,22 +68,24 @@ def stream_score_market_hours(spark: SparkSession, data_dir: str, settings: Sett
     hourly = hourly_news(run)
     in_test_period = F.col("bar_time") >= time_literal(datetime.fromisoformat(basis.notes["cut_time"]))
 
+    def features(downloads: DataFrame, series: Series) -> DataFrame:
+        return market.with_indicators(market.labelled(market.match_hours(downloads, run.pairs, hourly, series)), series)
+
     def update(batch: DataFrame, number: int) -> None:
         changed = bars.upsert(current_bars(batch), batch_id=number).select("symbol")
         # A symbol has nothing to predict until it has a bar in the test period.
-        symbols = materialize(bars.versions(matching=changed).where(in_test_period).select("symbol").distinct())
+        symbols = materialize(bars.read(matching=changed).where(in_test_period).select("symbol").distinct())
         if table.exists() and symbols.isEmpty():
             return
-        downloads = bars.versions(matching=symbols)
+        downloads = bars.read(matching=symbols)
         series = market.pair_series(downloads, run.pairs, settings.task_rows)
-        hours = market.labelled(market.match_hours(downloads, run.pairs, hourly, series))
-        scaled = apply_scaler(market.with_indicators(hours, series).where(in_test_period), scaler, unusable=0.0)
+        scaled = apply_scaler(series.route(downloads, features).where(in_test_period), scaler, unusable=0.0)
         scores = score_ensembles(scaled, models, FEATURES, PAIR_BAR).select(*PAIR_BAR, "probability")
         if table.exists():
             scores = _differing(scores, table.read(matching=symbols))
         table.upsert(with_prediction(scores), delete_if=F.col("probability").isNull(), batch_id=number)
 
-    catch_up(run, "predictions", run.near_news(_downloads(run)), "append", update)
+    catch_up(run, "predictions", _downloads(run).where(run.near_news()), "append", update)
     return table.read()
 
 
@@ -126,10 +129,10 @@ def _bars_to_revise(downloads: DataFrame, table: KeyedTable, changes: DataFrame)
     first_changes = broadcast_if_small(changes.drop("days"), MAX_KEY_LIST_BYTES)
     revised = F.when(F.col("bar_time") >= F.col("first_change"), F.col("bar_time")).alias("revised")
     stored = table.read_parts(like=needed.where("bar_time >= opening")).join(first_changes, "symbol")
-    stored = stored.select(*DOWNLOAD, *INDICATOR_STATE, "_version", revised)
+    stored = stored.select(*DOWNLOAD, *INDICATOR_STATE, revised)
     candidates = stored.unionByName(downloads.withColumn("revised", F.col("bar_time")), allowMissingColumns=True)
     # The bars that are not revised form one group, so only the last of them is left.
-    bars = latest(candidates, ["symbol", "revised"], "bar_time", "fetched_at", "_version")
+    bars = latest(candidates, ["symbol", "revised"], "bar_time", "fetched_at")
     return bars.select(*DOWNLOAD, F.when(F.col("revised").isNull(), F.struct(*INDICATOR_STATE)).alias("state"))
 
 

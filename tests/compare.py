@@ -1,12 +1,13 @@
 """Ways to get results out of Spark, and slow but plain computations to compare them with."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,24 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows.toArrow().to_pylist()), key=repr)
 
 
+def plan_nodes(node: JavaObject) -> Iterator[JavaObject]:
+    """The operators of a physical plan, also those within its adaptive stages."""
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from plan_nodes(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from plan_nodes(node.plan())
+    for place in range(node.children().size()):
+        yield from plan_nodes(node.children().apply(place))
+
+
+def measured(rows: DataFrame, operator: str, metric: str, column: str) -> int:
+    """After ``rows`` were fetched: the sum of a metric over the operators of one kind whose output has a column."""
+    nodes = plan_nodes(rows._jdf.queryExecution().executedPlan())
+    chosen = (node for node in nodes if node.nodeName().startswith(operator) and column in node.schema().fieldNames())
+    return sum(node.metrics().apply(metric).value() for node in chosen)
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC AUC by comparing every positive row with every negative one."""
     labels, scores = np.asarray(labels), np.round(np.asarray(scores), 6)

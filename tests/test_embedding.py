@@ -14,6 +14,7 @@ from pressgauge.operators.embedding import EmbeddingRun, EmbeddingStore
 from pressgauge.plans.news.extracts import hourly_news_series
 from pressgauge.plans.vectors.texts import embed_texts
 from pressgauge.settings import Settings
+from pressgauge.sources.buckets import BucketedTable
 from pressgauge.sources.files import Folder
 from pressgauge.sources.sizing import cores
 from pressgauge.sources.tables import Table
@@ -66,15 +67,14 @@ def test_only_rate_limits_are_retried(replies, status, waits):
 def test_a_stopped_run_keeps_its_commits_and_the_next_does_the_rest(spark, tmp_path, monkeypatch):
     folder = Folder(spark, str(tmp_path))
     texts = spark.range(60).selectExpr("concat('text ', id % 30) AS summary")
-    commit = Table.commit
+    append = BucketedTable.append
 
-    def commit_only_once(table, *arguments, **options):
-        if table.exists():
-            raise InterruptedError
-        return commit(table, *arguments, **options)
+    def append_and_stop(table, *arguments):
+        append(table, *arguments)
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "commit", commit_only_once)
+        patch.setattr(BucketedTable, "append", append_and_stop)
         EmbeddingStore(folder, HashingEmbedder(texts_per_commit=10)).add_missing(texts, "summary")
 
     store = EmbeddingStore(folder, HashingEmbedder())
@@ -86,6 +86,18 @@ def test_a_stopped_run_keeps_its_commits_and_the_next_does_the_rest(spark, tmp_p
     assert EmbeddingStore(folder, HashingEmbedder(8)).add_missing(texts, "summary").embedded == 30
 
 
+def test_a_run_that_was_killed_within_a_commit_leaves_no_text_doubled(spark, tmp_path):
+    store = EmbeddingStore(Folder(spark, str(tmp_path)), HashingEmbedder())
+    texts = spark.range(200).selectExpr("string(id) AS summary")
+    store.add_missing(texts, "summary", min_commits=1)
+    # As if the application had died while its tasks' files were being moved into place.
+    for number, file in enumerate(sorted(tmp_path.rglob("*.parquet"))[::2]):
+        (unfinished := file.parent / f"_temporary/0/task_{number}").mkdir(parents=True)
+        file.rename(unfinished / file.name)
+    assert 0 < store.add_missing(texts, "summary").embedded < 200
+    assert tuples(store.read().select("text")) == tuples(texts)
+
+
 def test_slicing_a_frequent_text_changes_no_row(spark, tmp_path):
     store = EmbeddingStore(Folder(spark, str(tmp_path)), HashingEmbedder())
     rows = spark.range(90).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'same' WHEN 1 THEN string(id) END AS summary")
@@ -109,7 +121,7 @@ def test_a_commit_holds_a_few_waves_of_tasks_at_any_size(spark, tmp_path, monkey
     monkeypatch.setattr(embedding, "TEXTS_PER_TASK", 1)
     texts = spark.range(3 * embedding.WAVES_PER_COMMIT * cores(spark)).selectExpr("string(id) AS summary")
     EmbeddingStore(Folder(spark, str(tmp_path)), HashingEmbedder()).add_missing(texts, "summary")
-    assert len(Table(Folder(spark, str(tmp_path))).commits) == 3
+    assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 3
 
 
 def test_documents_that_could_not_be_embedded_are_reported(spark, make_tables, tmp_path):

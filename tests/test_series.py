@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pressgauge.operators.indicators import with_momentum, with_returns
 from pressgauge.operators.series import LastKnown, RunningSum, Series, row_number, series_length
 from pressgauge.operators.smoothing import Decaying
+from tests.compare import tuples
 
 WHOLE_OR_PIECES = pytest.mark.parametrize("task_rows", [100_000, 500], ids=["whole", "pieces"])
 
@@ -72,6 +73,14 @@ def test_momentum_follows_the_recurrence_over_the_whole_history(spark, closes, t
     assert found[found.symbol == "NONE"].momentum_rsi.isna().all()
 
 
+def test_long_series_are_listed_unless_there_are_too_many(spark, closes, monkeypatch):
+    assert sorted(on_spark(spark, closes, task_rows=500)[1].long_keys) == ["FLAT", "HOT"]
+    monkeypatch.setattr("pressgauge.operators.series.MAX_LONG_KEYS", 1)
+    rows, series = on_spark(spark, closes, task_rows=500)
+    ways = series.route(rows, lambda part, plan: part.select(F.lit(plan.in_pieces)))
+    assert tuples(ways.distinct()) == [(True,)]
+
+
 def test_no_window_holds_a_hot_series_whole(spark, closes):
     rows, series = on_spark(spark, closes, task_rows=500)
     sized = series.sliding(rows, lambda part, frame: part.withColumn("size", series_length().over(frame)), before=20)

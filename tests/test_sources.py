@@ -5,15 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from pressgauge.operators.news import Lookback
-from pressgauge.sources import landing, tables
+from pressgauge.sources import landing
+from pressgauge.sources.evolution import MissingColumnError
 from pressgauge.sources.files import Folder, materialize, shared_folder, short_lived_scratch
 from pressgauge.sources.landing import LandedFeed
-from pressgauge.sources.readers import FORMAT_OPTIONS, MissingColumnError, read_table
-from pressgauge.sources.sizing import collect_bounded, time_span
-from pressgauge.sources.tables import KeyedTable, Table, read_stored
+from pressgauge.sources.readers import FORMAT_OPTIONS, read_table
+from pressgauge.sources.sizing import collect_bounded
+from pressgauge.sources.tables import Table
 from tests.compare import assert_same_rows, tuples
 from tests.made_up import DAY, NOON, event
 
@@ -37,11 +37,11 @@ def test_a_failed_write_leaves_the_previous_contents(spark, folder):
     assert len(Table(folder).unused_folders()) == 2
 
 
-def test_a_repeated_batch_is_stored_once(spark, folder):
-    for batch_id, start in [(0, 0), (1, 10), (1, 20)]:
-        stored = Table(folder).append(spark.range(start, start + 1), batch_id)
-    assert tuples(stored) == [(10,)]
-    assert tuples(Table(folder).read()) == [(0,), (10,)]
+def test_replacing_partitions_leaves_the_others_and_lists_the_old_ones_as_unused(spark, folder):
+    Table(folder).replace_partitions(spark.sql("VALUES ('a', 1), ('b', 2), ('c', 3) t(text, n)"), ["n"], [1, 2, 3])
+    Table(folder).replace_partitions(spark.sql("VALUES ('new', 2) t(text, n)"), ["n"], [2, 3])
+    assert tuples(Table(folder).read()) == [("a", 1), ("new", 2)]
+    assert [path[-4:] for path in Table(folder).unused_folders()] == ["/n=2", "/n=3"]
 
 
 def test_a_second_writer_is_refused(spark, folder):
@@ -52,36 +52,6 @@ def test_a_second_writer_is_refused(spark, folder):
         slower.replace(spark.range(2))
 
 
-def test_upserts_and_deletes_survive_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 2)
-    for rows in ["('a', 1), (NULL, 1), ('c', 1)", "('a', 2), ('b', 2)", "('b', -1), (NULL, 3)", "('d', 4)"]:
-        KeyedTable(folder, ["key"]).upsert(spark.sql(f"VALUES {rows} t(key, n)"), delete_if=F.col("n") < 0)
-    table = KeyedTable(folder, ["key"])
-    assert len(table.commits) == 2
-    assert tuples(read_stored(spark, folder.path)) == [("a", 2), ("c", 1), ("d", 4), (None, 3)]
-    assert tuples(table.read(matching=spark.sql("VALUES ('b'), (NULL) t(key)"))) == [(None, 3)]
-
-
-def test_appends_stay_few_and_leave_a_large_history_alone(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 3)
-    for batch, ids in enumerate([spark.range(-50_000, 0), *(spark.range(n, n + 1, 1, 1) for n in range(6))]):
-        Table(folder).append(ids, batch_id=batch)
-    table = Table(folder)
-    assert len(table.commits) == 3 and table.commits[0].number == 1 and table.holds(6)
-    assert tuples(table.read().agg(F.count("*"), F.count_distinct("id"))) == [(50_006, 50_006)]
-
-
-def test_a_deletion_outlives_the_folding_of_newer_writes(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 3)
-    table = KeyedTable(folder, ["id"], tables.Layout.by_hash("id"))
-    table.upsert(spark.range(50_000))
-    for gone in range(4):
-        table.upsert(spark.range(gone, gone + 1), delete_if=F.lit(True))
-    assert table.commits[0].number == 1 and tuples(read_stored(spark, folder.path).agg(F.min("id"))) == [(4,)]
-    assert tuples(table.read(matching=spark.range(6))) == [(4,), (5,)]
-    assert table.read_parts(like=spark.range(1)).count() < 5_000
-
-
 def test_short_lived_scratch_is_removed_and_other_scratch_is_not(spark):
     lasting = materialize(spark.range(3))
     with short_lived_scratch(spark):
@@ -89,26 +59,6 @@ def test_short_lived_scratch_is_removed_and_other_scratch_is_not(spark):
     assert lasting.count() == 3 and not any(Folder(spark, file).exists() for file in files)
 
 
-def test_the_last_write_can_be_seen_as_old_and_new_rows(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 2)
-    table = KeyedTable(folder, ["key"])
-    for rows in ["('a', 1), ('b', 1), ('d', 1)", "('a', 2)", "('a', 3), ('b', -1), ('c', 3)"]:
-        changed = table.upsert(spark.sql(f"VALUES {rows} t(key, n)"), delete_if=F.col("n") < 0)
-    found = table.before_and_after(changed.select("key"))
-    assert tuples(found) == [("a", 2, -1), ("a", 3, 1), ("b", 1, -1), ("c", 3, 1)]
-
-
-def test_a_merge_reads_only_the_time_span_of_its_rows(spark, folder, capsys):
-    days = spark.sql("SELECT make_timestamp_ntz(2024, 2, int(id), 0, 0, 0) AS time, id FROM range(1, 9)")
-    table, recent = KeyedTable(folder, ["time"]), days.where("id > 6")
-    for rows in (days, days.withColumn("id", -F.col("id"))):
-        table.upsert(rows)
-    found = table.with_stored(recent, among=time_span(recent, "time")).select("id", F.col("stored.id").alias("old"))
-    found.explain("formatted")
-    assert "GreaterThanOrEqual(time,2024-02-07T00:00)" in capsys.readouterr().out
-    assert tuples(found) == [(7, -7), (8, -8)]
-
-
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(shared_folder(spark).path in file for file in materialize(spark.range(3)).inputFiles())
 

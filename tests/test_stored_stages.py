@@ -1,19 +1,23 @@
 """What jobs store, when they reuse it, and what they report."""
 
+import math
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
+from pressgauge.operators.quality import WriteChecks
 from pressgauge.plans.features import tables
 from pressgauge.plans.ingest import checks, loads
-from pressgauge.plans.news.extracts import enrich_country_news
+from pressgauge.plans.news.extracts import enrich_country_news, extract_country_news, hourly_news_series
 from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.run import Run
 from pressgauge.plans.scoring.saved_models import score_saved_trees
 from pressgauge.plans.statements import statement
 from pressgauge.plans.vectors.saved import compact_vector_store
 from pressgauge.settings import Settings
+from pressgauge.sources.files import Folder
+from pressgauge.sources.landing import LandedFeed
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.made_up import DAY, HOUR, NOON, bar, event, pairs, reply
 
@@ -59,6 +63,7 @@ def test_a_fresh_enriched_table_needs_no_source(spark, three_pairs, settings):
     later = replace(settings, as_of=settings.as_of + 7 * DAY)
     assert tuples(enrich_country_news(spark, three_pairs, later)) == first
     assert tables.label_market_hours(spark, three_pairs, later).count() == 1
+    assert hourly_news_series(spark, three_pairs, later).count() == 2
 
 
 def test_empty_results_are_reported_and_not_stored(spark, make_tables, settings, tmp_path, caplog):
@@ -107,7 +112,7 @@ def test_a_refreshed_series_equals_a_rebuild_and_stays_so(spark, small_dir, sett
     loads.refresh_hourly_series(spark, small_dir, settings)
     repeated = loads.refresh_hourly_series(spark, small_dir, settings)
     assert tuples(repeated.select("change").distinct()) == [("keep",)]
-    table = Run(spark, small_dir, settings).keyed_table("hourly_measures", ["country", "news_hour"])
+    table = Run(spark, small_dir, settings).table("hourly_measures")
     assert_same_rows(table.read().drop("fingerprint").toArrow(), run_sql(statement("hourly_measures"), small_dir))
 
 
@@ -136,4 +141,38 @@ def test_merging_equals_a_fresh_build_after_a_correction_and_after_a_new_country
 def test_a_named_day_is_landed_again(spark, three_pairs, settings, stored):
     for days in ((), (NOON.date(),)):
         loads.land_news_sources(spark, three_pairs, replace(settings, reload_days=days))
-    assert list(stored("landed/news_events").notes["days"]) == ["2024-02-01"]
+    assert [path[-10:] for path in stored("landed/news_events").unused_folders()] == ["2024-02-01"]
+
+
+def test_landing_counts_what_it_writes(spark, make_tables, settings):
+    first = [event(1, avgtone=math.nan, eventcode="01"), event(2, dateadded=20240230000000, sqldate=None, sourceurl="")]
+    later = event(3, NOON + DAY, sqldate=2024, eventcode=" ", avgtone=None)
+    missing = {"rows *": 2, "missing actor1name": 2, "missing actor2name": 2}
+    of_first = {"missing avgtone": 1, "missing eventcode": 1, "missing sqldate": 1, "missing sourceurl": 1}
+    loads_and_hits = [
+        (first, {**missing, **of_first, "bad_time dateadded": 1}),
+        ([*first, later, later], {**missing, "missing avgtone": 2, "bad_time sqldate": 2}),
+        ([*first, later, later], {}),
+    ]
+    for events, expected in loads_and_hits:
+        found = tuples(loads.land_and_check_sources(spark, make_tables(news_events=events), settings))
+        assert len(found) == 21 and {f"{check} {subject}": n for _, check, subject, n in found if n} == expected
+
+
+def test_the_checks_of_a_landing_add_up_its_commits_and_start_no_job(spark, three_pairs, tmp_path):
+    feed = Run(spark, three_pairs, Settings()).source("news_events")
+    checks, context = WriteChecks("news_events"), spark.sparkContext
+    for name, watch in (("plain", lambda rows: rows), ("checked", checks.watch)):
+        context.setLocalProperty("spark.jobGroup.id", name)
+        LandedFeed(Folder(spark, f"{tmp_path}/{name}"), watch).land(feed, "dateadded", days_per_commit=1)
+    findings = checks.findings()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    plain, checked = (context.statusTracker().getJobIdsForGroup(name) for name in ("plain", "checked"))
+    assert len(plain) == len(checked) > 0 and findings[0] == {"check_name": "rows", "subject": "*", "hits": 2}
+
+
+def test_the_hourly_series_is_the_same_from_the_feeds_and_from_either_snapshot(spark, small_dir, settings):
+    expected = run_sql(statement("hourly_news_series"), small_dir)
+    for store_snapshot in (extract_country_news, enrich_country_news):
+        store_snapshot(spark, small_dir, settings)
+        assert_same_rows(hourly_news_series(spark, small_dir, settings).toArrow(), expected)

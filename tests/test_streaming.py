@@ -14,6 +14,7 @@ from pressgauge.plans.ingest.loads import land_news_sources
 from pressgauge.plans.run import Run
 from pressgauge.plans.statements import statement
 from pressgauge.settings import Settings
+from pressgauge.sources import merging
 from pressgauge.sources.tables import Table
 from pressgauge.streaming import matching, news, prices
 from pressgauge.streaming.feeds import ARRIVAL, STATE_DEFAULTS
@@ -62,7 +63,8 @@ def run_with_a_stop(spark, live_dir, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("job", JOBS_FOR_ANY_ORDER)
-def test_rows_may_arrive_in_any_order(spark, awkward_dir, live_dir, tmp_path, run_with_a_stop, job):
+def test_rows_may_arrive_in_any_order(spark, awkward_dir, live_dir, tmp_path, run_with_a_stop, monkeypatch, job):
+    monkeypatch.setattr(merging, "PART_BYTES", 100_000)
     if job is prices.stream_score_market_hours:
         build_forecast_table(spark, awkward_dir, Settings(store_dir=str(tmp_path / "store")))
     for delivery in range(2):
@@ -79,7 +81,7 @@ def test_a_folder_of_files_is_streamed_where_it_lies(spark, small_dir, tmp_path)
     settings = Settings(store_dir=f"{tmp_path}/store", locations={"news_events": f"{tmp_path}/events"})
     result = news.stream_latest_per_url(spark, small_dir, settings)
     assert_same_rows(result.toArrow(), run_sql(statement("stream_latest_per_url"), small_dir))
-    assert len(Run(spark, small_dir, settings).table("live/latest_per_url").commits) == 3
+    assert Run(spark, small_dir, settings).table("live/latest_per_url").manifest.number == 3
     assert not (tmp_path / "store/replays").exists()
     assert "RocksDB" in (tmp_path / "store/checkpoints/latest_per_url/offsets/0").read_text()
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
@@ -137,7 +139,9 @@ def test_a_landed_feed_that_gains_rows_is_followed_without_doubling_any(spark, m
         assert tuples(found.select("news_hour", "event_count")) == expected
 
 
-def test_a_batch_of_bars_reads_only_its_own_day_and_the_last_one_before(spark, make_tables, live_dir, tmp_path):
+def test_a_batch_of_bars_reads_only_its_day_and_the_one_before(spark, make_tables, live_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "PART_BYTES", 1)
+    monkeypatch.setattr(merging, "MAX_PARTS", 64)
     settings = Settings(store_dir=f"{tmp_path}/store", live=True)
     history = [bar("A", NOON + day * DAY, 9.0 + day) for day in range(3)]
     newest = bar("A", NOON + 30 * DAY, 5.0)
@@ -176,3 +180,10 @@ def test_the_scoring_stream_keeps_the_basis_that_it_started_with(spark, small_di
         live = replace(settings, live=True, locations={"price_bars": str(inbox)})
         found = prices.stream_score_market_hours(spark, small_dir, live)
     assert_same_rows(found.toArrow(), run_sql(statement("stream_score_market_hours"), small_dir))
+
+
+def test_a_corrected_row_stops_a_stream_that_has_counted_the_old_one(spark, make_tables, tmp_path):
+    settings = Settings(store_dir=str(tmp_path))
+    news.stream_latest_per_url(spark, make_tables(news_events=[event(1, nummentions=5)]), settings)
+    with pytest.raises(ValueError, match="2024-02-01 were changed or removed"):
+        news.stream_latest_per_url(spark, make_tables(news_events=[event(1, nummentions=2)]), settings)
