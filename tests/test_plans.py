@@ -5,17 +5,19 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pressgauge.operators import market, news
+from pressgauge.operators import market, news, series, smoothing
 from pressgauge.operators.hourly import hourly_measures
 from pressgauge.operators.news import count_documents, extract_rows_of_event
 from pressgauge.plans.features.tables import market_hour_features
-from pressgauge.plans.news import entities, events, extracts
+from pressgauge.plans.news import entities, events, extracts, interests
 from pressgauge.plans.news.stages import NewsStages
 from pressgauge.plans.prices import baselines, indicators
 from pressgauge.plans.run import Run
 from pressgauge.plans.training.study import run_direction_study
 from pressgauge.settings import DEFAULTS, Settings
-from tests.compare import tuples
+from pressgauge.sources.files import materialize
+from tests.compare import assert_same_rows, plan_nodes, tuples
+from tests.made_up import HOUR, NOON, bar, event, pairs
 
 
 @pytest.fixture
@@ -107,3 +109,42 @@ def test_text_jobs_use_no_python_no_product_and_no_single_partition(spark, small
     text = plan(job(spark, small_dir))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", text)
     assert "gcam" not in text
+
+
+@pytest.mark.parametrize("job", [extracts.hourly_news_series, interests.rank_news_by_interest])
+def test_jobs_on_summaries_read_only_the_entity_lists_of_annotations(spark, small_dir, job, monkeypatch):
+    scans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        leaves = plan_nodes(writer._df._jdf.queryExecution().sparkPlan())
+        scans.extend(node.requiredSchema().toDDL() for node in leaves if node.nodeName().startswith("Scan parquet"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    job(spark, small_dir)
+    assert sum("v2themes" in scan for scan in scans) == 1
+    assert not re.search("gcam|extras|allnames|actor1name", " ".join(scans))
+
+
+@pytest.mark.parametrize("job", [indicators.bar_returns, indicators.indicator_rsi, market_hour_features])
+def test_one_long_symbol_leaves_the_short_ones_their_single_shuffle(spark, make_tables, job, monkeypatch):
+    hours = [NOON + hour * HOUR for hour in range(60)]
+    lengths = {"LONG": 60, "SHORT": 20, "SHORTER": 5}
+    data_dir = make_tables(
+        news_events=[event(number, time) for number, time in enumerate(hours)],
+        price_bars=[bar(symbol, hours[n], 10.0 + n % 7) for symbol, length in lengths.items() for n in range(length)],
+        market_pairs=pairs(*(("ZA", symbol) for symbol in lengths)),
+    )
+    whole, written = job(spark, data_dir).toArrow(), []
+
+    def recorded(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    for module in (series, smoothing):
+        monkeypatch.setattr(module, "materialize", recorded)
+    routed = job(spark, data_dir, Settings(task_rows=25))
+    union = next(node for node in plan_nodes(routed._jdf.queryExecution().executedPlan()) if node.nodeName() == "Union")
+    assert sum(node.nodeName() == "Exchange" for node in plan_nodes(union.children().head())) == 1
+    assert {symbol for rows in written for (symbol,) in tuples(rows.select("symbol"))} == {"LONG"}
+    assert_same_rows(routed.toArrow(), whole, tolerance=1e-12)
