@@ -18,8 +18,8 @@ logger = logging.getLogger(__name__)
 
 TRIALS = 20
 TRIAL_EPOCHS = 10
-# The first trials always run to the end. They set the bar at which later ones are stopped.
-UNPRUNED_TRIALS = 5
+# Trials run in waves of this many. The first always runs to the end, and all that have finished set the next one's bar.
+WAVE_TRIALS = 5
 # The ranges that trials are drawn from; the learning rate is drawn on a logarithmic scale.
 HIDDEN_SIZES, LAYER_COUNTS, DROPOUTS, LEARNING_RATES = (32, 128), (1, 3), (0.0, 0.5), (1e-5, 1e-2)
 
@@ -124,10 +124,10 @@ def search_settings(
         if not taught.rows or not held_out.rows:
             return []
         drawn = [Trial(number, _draw_settings(base, random), held_out.rows) for number in range(1, trials + 1)]
-        first, rest = drawn[:UNPRUNED_TRIALS], drawn[UNPRUNED_TRIALS:]
-        _run_trials(first, taught, held_out, len(features), seed, bars=[0] * TRIAL_EPOCHS)
-        medians = [statistics.median(counts) for counts in zip(*(trial.correct_by_epoch for trial in first))]
-        _run_trials(rest, taught, held_out, len(features), seed, bars=medians)
+        for first in range(0, trials, WAVE_TRIALS):
+            finished = (trial.correct_by_epoch for trial in drawn[:first] if not trial.pruned)
+            bars = [statistics.median(counts) for counts in zip(*finished)] or [0] * TRIAL_EPOCHS
+            _run_trials(drawn[first : first + WAVE_TRIALS], taught, held_out, len(features), seed, bars)
     return drawn
 
 

@@ -107,7 +107,7 @@ def test_the_newest_hour_is_predicted_by_the_stored_model_and_scaler(spark, awkw
         found = frame(predictions.predict_next_direction(spark, awkward_dir, settings))
         assert list(found.bar_time) == list(newest.bar_time)
         np.testing.assert_allclose(found.probability, descend_logistic(train[NINE], train.label)(scaled), atol=1e-7)
-    assert [commit.number for commit in stored("models/logistic").commits] == [1]
+    assert stored("models/logistic").manifest.number == 1
 
 
 def test_families_are_compared_on_the_same_rows(spark, awkward_dir, table, settings, stored):
@@ -172,8 +172,10 @@ def test_trials_stop_only_below_the_median_of_finished_ones(spark, awkward_dir,
     epochs = frame(stored("reports/trial_epochs").read(), "trial_no")
     assert len(trials) == trials.learning_rate.nunique() == 20 and len(epochs) == trials.epochs_run.sum()
     assert trials.pruned.equals(trials.epochs_run < 10) and trials.pruned.any() and not trials.pruned[:5].any()
-    medians, pruned = epochs[epochs.trial_no <= 5].groupby("epoch").accuracy.median(), trials[trials.pruned]
-    assert (pruned.accuracy < pruned.epochs_run.map(medians)).all()
+    for trial in trials[trials.pruned].itertuples():
+        finished = trials.trial_no[~trials.pruned & (trials.trial_no <= (trial.trial_no - 1) // 5 * 5)]
+        rivals = epochs[epochs.trial_no.isin(finished) & (epochs.epoch == trial.epochs_run)]
+        assert trial.accuracy < rivals.accuracy.median()
     winner = trials.trial_no[trials[~trials.pruned].accuracy.idxmax()]
     assert list(trials[trials.is_best].trial_no) == [winner] == [stored("reports/best_settings").read().first()[0]]
 
