@@ -55,17 +55,20 @@ def train_model(
     **notes: object,
 ) -> DirectionModel:
     """Fits a model, stores it with its feature order and ``notes``, and returns it as read back from the table."""
+    save_model(table, family, fit_model(family, rows, label, settings, features), features, **notes)
+    return load_model(table)
+
+
+def fit_model(family: str, rows: DataFrame, label: str, settings: ModelSettings, features: Sequence[str]) -> DataFrame:
+    """Fits a model and returns it in the table form of its family."""
     check_family(family)
     if family == "boosted":
-        fitted = fit_boosted(rows, features, label, settings.boosted, settings.seed)
-    elif family == "forest":
-        fitted = fit_forest(rows, features, label, settings.forest, settings.seed)
-    elif family == "network":
-        fitted = fit_network(rows, features, label, settings.network, settings.seed).to_table(table.spark)
-    else:
-        fitted = fit_logistic(rows, [features], label)[0].to_table(table.spark)
-    save_model(table, family, fitted, features, **notes)
-    return load_model(table)
+        return fit_boosted(rows, features, label, settings.boosted, settings.seed)
+    if family == "forest":
+        return fit_forest(rows, features, label, settings.forest, settings.seed)
+    if family == "network":
+        return fit_network(rows, features, label, settings.network, settings.seed).to_table(rows.sparkSession)
+    return fit_logistic(rows, [features], label)[0].to_table(rows.sparkSession)
 
 
 def save_model(table: Table, family: str, fitted: DataFrame, features: Sequence[str], **notes: object) -> None:
