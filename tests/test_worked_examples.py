@@ -8,8 +8,13 @@ from pressgauge.columns import QUANTILE_COLUMNS
 from pressgauge.operators.backtest import backtest
 from pressgauge.operators.metrics import quantile_loss
 from pressgauge.operators.series import Series
-from pressgauge.plans.features.analysis import news_between_bars, news_return_lag_correlation, returns_by_news_band
-from pressgauge.plans.features.tables import calendar_one_hot
+from pressgauge.plans.features.analysis import (
+    news_between_bars,
+    news_return_lag_correlation,
+    pair_readiness,
+    returns_by_news_band,
+)
+from pressgauge.plans.features.tables import calendar_one_hot, fit_feature_scaler
 from pressgauge.plans.ingest.checks import late_arrival_report, validate_sources
 from pressgauge.plans.news import entities, events, extracts
 from pressgauge.plans.prices import bars, indicators
@@ -152,3 +157,42 @@ def test_a_backtest_compounds_held_returns_and_stays_at_zero_after_a_total_loss(
     signals = spark.createDataFrame(rows, "symbol string, bar_time int, prediction int, next_return double")
     found = backtest(signals, Series.measure(signals, ["symbol"], ["bar_time"], task_rows))
     assert tuples(found) == [pytest.approx(("A", 3, 2, 2, -0.12, 0.2, -0.56, 0.6)), ("B", 2, 2, 1, -1, 1, -1, 1)]
+
+
+def test_the_shift_between_hourly_centroids(spark, make_tables):
+    times = [NOON, NOON, NOON + 5 * HOUR, NOON + DAY, NOON + DAY]
+    vectors = [[2.0, 0.0], [4.0, 8.0], [-4.0, 0.0], [1.0, 1.0], [-1.0, -1.0]]
+    data_dir = make_tables(
+        news_events=[event(number, time) for number, time in enumerate(times)],
+        event_vectors=[reply(number, vector) for number, vector in enumerate(vectors)],
+    )
+    found = saved.hourly_centroid_shift(spark, data_dir).select("news_hour", "previous_hour", "centroid_norm", "shift")
+    assert tuples(found) == [(NOON, None, 5, None), (times[2], NOON, 4, 1.6), (times[3], times[2], 0, None)]
+
+
+def test_each_guard_of_a_pairs_readiness(spark, make_tables):
+    hours = {"READY": (0, 1, 3), "FEW": (0, 1, 2), "APART": (2,), "LATE": (4,)}
+    data_dir = make_tables(
+        news_events=[event(hour, NOON + hour * HOUR) for hour in (0, 1, 3)],
+        price_bars=[bar(symbol, NOON + hour * HOUR, 10.0) for symbol, own in hours.items() for hour in own],
+        market_pairs=pairs(*(("ZA", symbol) for symbol in hours), ("ZB", "READY")),
+    )
+    assert tuples(pair_readiness(spark, data_dir).select("status", "bar_count", "joined_rows", "sample_rows")) == [
+        ("no_bars", 0, 0, 0),
+        ("no_news", 0, 0, 0),
+        ("no_shared_hour", 1, 0, 0),
+        ("ready", 3, 3, 2),
+        ("too_few", 3, 2, 1),
+    ]
+
+
+def test_the_scaler_of_a_gap_a_constant_and_a_missing_feature(spark, make_tables):
+    tones = [9.0, 1.0, None, 3.0]
+    data_dir = make_tables(
+        news_events=[event(n, NOON + n * HOUR, avgtone=tone, goldsteinscale=None) for n, tone in enumerate(tones)],
+        price_bars=[bar("A", NOON + n * HOUR, 10.0) for n in range(4)],
+        market_pairs=pairs(("ZA", "A")),
+    )
+    found = {row[2]: row[3:] for row in tuples(fit_feature_scaler(spark, data_dir))}
+    assert found["avg_tone"] == (3, 1, True, 2, pytest.approx((2 / 3) ** 0.5))
+    assert (found["event_count"], found["avg_goldstein"]) == ((3, 0, True, 1, 0), (3, 3, False, None, None))
