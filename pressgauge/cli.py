@@ -2,29 +2,35 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from pressgauge.plans.features import analysis, tables
-from pressgauge.plans.ingest import checks, loads
-from pressgauge.plans.news import entities, events, extracts
+from pressgauge.plans.ingest import checks, imports, loads
+from pressgauge.plans.news import entities, events, extracts, interests
 from pressgauge.plans.prices import bars, baselines, indicators
 from pressgauge.plans.scoring import predictions, saved_models
-from pressgauge.plans.training import classifiers, comparisons, forecasters, study, tuning
+from pressgauge.plans.training import classifiers, comparisons, forecasters, pipelines, study, tuning
 from pressgauge.plans.vectors import saved, texts
 from pressgauge.session import build_session, size_shuffles
 from pressgauge.settings import DEFAULTS, Settings
-from pressgauge.sources.readers import MissingColumnError, input_bytes
+from pressgauge.sources.connections import Connection
+from pressgauge.sources.evolution import SchemaError
+from pressgauge.sources.readers import Location, input_bytes
 from pressgauge.sources.schemas import SCHEMAS
 from pressgauge.streaming import matching, news, prices
 
 JOB_MODULES = (
-    *(loads, checks, extracts, events, entities, texts, saved, bars, indicators, baselines, tables, analysis),
-    *(study, classifiers, comparisons, tuning, forecasters, saved_models, predictions, news, matching, prices),
+    *(loads, imports, checks, extracts, interests, events, entities, texts, saved),
+    *(bars, indicators, baselines, tables, analysis),
+    *(study, classifiers, pipelines, comparisons, tuning, forecasters, saved_models, predictions),
+    *(news, matching, prices),
 )
 
 
@@ -44,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         settings = _settings(options)
-    except ValueError as error:
+    except (ValueError, OSError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pressgauge").setLevel(logging.INFO)
@@ -54,8 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         size_shuffles(spark, size)
     try:
         result = jobs()[options.job](spark, options.data_dir, settings)
-    except (MissingColumnError, FileNotFoundError) as error:
-        logging.error("%s", error)
+    except (SchemaError, FileNotFoundError, imports.RequestFailedError) as error:
+        logging.error("%s", error, exc_info=error.__cause__)
         return 1
     if options.output:
         result.write.parquet(options.output)
@@ -86,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--reuse-forecast-table", action="store_true", help="train or score on the table in the store as it is")
     add("--format", dest="file_format", help="the format of the input tables (default: parquet)")
     add("--location", action="append", type=_assignment, metavar="TABLE=PATH", help="an input table stored elsewhere")
+    add("--connect", action="append", type=_assignment, metavar="TABLE=FILE", help="a table's connection, as JSON")
+    add("--optional", action="append", type=_assignment, metavar="COLUMN=DEFAULT", help="a column that may be absent")
+    add("--interest", help="what to rank the news by; {country} stands for each country's code")
+    add("--top-events", type=int, help=f"events per country in that ranking (default: {DEFAULTS.top_events})")
     add("--reload-day", action="append", type=date.fromisoformat, metavar="DAY", help="an ingestion day to land again")
     add("--live", action="store_true", help="the sources of a streaming job are folders that keep receiving files")
     add("--master", help="the Spark master, if spark-submit does not set it")
@@ -94,11 +104,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def _settings(options: argparse.Namespace) -> Settings:
     given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
-    given.update(pairs=options.pair and tuple(options.pair), locations=dict(options.location or ()))
+    given.update(pairs=options.pair and tuple(options.pair), locations=_locations(options))
+    given.update(optional_columns={name: default or None for name, default in options.optional or ()})
     given.update(reload_days=tuple(options.reload_day or ()))
     return Settings(**{name: value for name, value in given.items() if value is not None})
 
 
+def _locations(options: argparse.Namespace) -> dict[str, Location]:
+    """Connections come from files, which keeps their passwords off the command line."""
+    connections = {table: Connection(**json.loads(Path(file).read_text())) for table, file in options.connect or ()}
+    return {**dict(options.location or ()), **connections}
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.now(timezone.utc).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
