@@ -1,113 +1,155 @@
-"""A log-bilinear model of the next unit, trained by noise-contrastive estimation (Mnih and Teh, 2012).
+"""A log-bilinear model of the next word, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
-The vectors of the preceding units, each through a matrix for its position, add up to a predicted vector. A unit's
-score is the product of that prediction with the unit's output vector, plus its bias.
+The vectors of the preceding words, each through a matrix for its position, add up to a predicted vector. Its product
+with a word's output vector shifts the word's odds. The word's class and family have output vectors too, and each of
+the three is told from noise among its own siblings.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
 from pressgauge.llm import ragged
 from pressgauge.llm.boosting import sigmoid
+from pressgauge.llm.language_model.levels import Level, levels_of
 
-# The unit that ends a text, and stands for whatever lies before its start.
-END_UNIT = 0
-TRAINING_BATCH, SCORING_BATCH, PREDICTION_BATCH = 1024, 512, 16_384
-NOISE_SAMPLES = 32
-# Adam's first step size, the steps over which it starts to fall, and the decay of its two moments.
-RATE, RATE_STEPS, MEAN_DECAY, SQUARE_DECAY = 0.02, 100, 0.9, 0.99
+# The word that ends a text, and stands for whatever lies before its start.
+END_WORD = 0
+# A group of examples has one class and shares its noise, of so many samples on each level.
+GROUP_EXAMPLES, NOISE_SAMPLES, BATCH_GROUPS = 16, 5, 128
+# AdaGrad's step size, and the squared gradient that a vector starts with, which makes a rare word's steps small.
+RATE, FIRST_SQUARE = 0.1, 0.1
+SCORING_TOKENS = 1 << 18
+# Single precision holds the exponential of any score up to this.
+MAX_SCORE = 60
 
 
-def contexts_of(units: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-    """For each unit of some texts, the ``length`` units before it in its own text, nearest first."""
+def contexts_of(words: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """For each word of some texts, the ``length`` words before it in its own text, nearest first."""
     place = ragged.ranges(0, counts)
-    return np.column_stack([np.where(place >= back, np.roll(units, back), END_UNIT) for back in range(1, length + 1)])
+    return np.column_stack([np.where(place >= back, np.roll(words, back), END_WORD) for back in range(1, length + 1)])
+
+
+class Batch(NamedTuple):
+    """Rows of the weights, by group: each example's ``contexts`` and true ``words``, and what the group has ``shared``.
+
+    That is its true class and family, followed by the noise. Places that only fill it up are not ``present``.
+    """
+
+    contexts: np.ndarray
+    words: np.ndarray
+    shared: np.ndarray
+    present: np.ndarray
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """All weights in one vector, so that those of many tasks can be averaged. Biases are offsets from ``unigram``."""
+    """The rows of ``weights`` are the words' input vectors, the output vectors of all ``levels``, and the stacked
+    position matrices. A prediction always ends in 1, so the last number of an output vector is its bias.
+    """
 
-    unigram: np.ndarray
+    levels: tuple[Level, ...]
     context: int
-    width: int
     weights: np.ndarray
 
     @classmethod
-    def initial(cls, unigram: np.ndarray, context: int, width: int, seed: int) -> "LogBilinear":
-        """A model that predicts ``unigram`` after any context."""
-        size = len(unigram) * (2 * width + 1) + context * width**2
-        model = cls(unigram, context, width, np.zeros(size, np.float32))
-        inputs, positions, _, _ = model._parts(model.weights)
-        inputs[:] = np.random.default_rng(seed).normal(0, 0.1, inputs.shape)
-        positions[:] = np.vstack([np.eye(width) / back for back in range(1, context + 1)])
+    def initial(cls, mass: np.ndarray, context: int, width: int, seed: int) -> "LogBilinear":
+        """A model that goes by the words' smoothed counts, their ``mass``, after any context."""
+        levels = levels_of(mass, first_row=len(mass))
+        inputs = 0.1 * np.random.default_rng(seed).standard_normal((len(mass), width), np.float32)
+        outputs = np.zeros((sum(len(level.mass) for level in levels), width), np.float32)
+        positions = [np.eye(width, dtype=np.float32) / back for back in range(1, context + 1)]
+        return cls(levels, context, np.vstack([inputs, outputs, *positions]))
+
+    def log_probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The natural log of each word's probability, normalised on every level by batched matrix products."""
+        outputs = self.weights[self.levels[0].first_row : -len(self._positions)]
+        longest, result = np.einsum("ij,ij->i", outputs, outputs).max() ** 0.5, np.zeros(len(words))
+        for step in (slice(first, first + SCORING_TOKENS) for first in range(0, len(words), SCORING_TOKENS)):
+            nodes, predicted = words[step], self._predicted(self.weights.take(contexts[step], 0))
+            greatest = np.einsum("ij,ij->i", predicted, predicted) ** 0.5 * longest
+            predicted /= np.maximum(greatest / MAX_SCORE, 1)[:, None]
+            for level in self.levels:
+                result[step] += level.log_probabilities(self.weights, predicted, nodes)
+                nodes = level.parents[nodes]
+        return np.minimum(result, 0)
+
+    def trained(self, examples: Iterable[tuple[np.ndarray, np.ndarray]], rows: np.ndarray, seed: int) -> "LogBilinear":
+        """The model after one pass over pieces of contexts and words. Word ``i`` uses the vectors of ``rows[i]``."""
+        random, model = np.random.default_rng(seed), replace(self, weights=self.weights.copy())
+        squares, places = np.full(len(self.weights), FIRST_SQUARE, np.float32), np.empty(len(self.weights), np.intp)
+        for contexts, words in examples:
+            for batch in self._batches(rows[contexts], words, rows, random):
+                touched, gradients = _summed_by_row(*model.gradient(batch), places)
+                squares[touched] += np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
+                gradients *= (RATE / np.sqrt(squares[touched]))[:, None]
+                model.weights[touched] = model.weights.take(touched, 0) - gradients
         return model
 
-    def predictions(self, contexts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Batch by batch, the places of some contexts and their predicted vectors."""
-        inputs, positions, _, _ = self._parts(self.weights)
-        for first in range(0, len(contexts), PREDICTION_BATCH):
-            batch = slice(first, first + PREDICTION_BATCH)
-            yield batch, inputs.take(contexts[batch], 0).reshape(-1, len(positions)) @ positions
-
-    def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """The natural log of each unit's probability, normalised over all units by one matrix product per batch."""
-        inputs, positions, outputs, biases = self._parts(self.weights)
-        shares = self.unigram * np.exp(biases, dtype=np.float64)
-        result = np.empty(len(units))
-        for first in range(0, len(units), SCORING_BATCH):
-            batch = slice(first, first + SCORING_BATCH)
-            scores = inputs[contexts[batch]].reshape(-1, len(positions)) @ positions @ outputs.T
-            own = scores[np.arange(len(scores)), units[batch]]
-            # Training keeps scores near log ratios of probabilities, far from where the exponential overflows.
-            result[batch] = own - np.log(np.exp(scores, out=scores) @ shares.astype(np.float32))
-        return np.minimum(result + np.log(shares)[units], 0)
-
-    def trained(self, examples: Iterable[tuple[np.ndarray, np.ndarray]], seed: int) -> tuple["LogBilinear", int]:
-        """The model after one pass over pieces of contexts and units, and the number of units it has seen."""
-        random, weights = np.random.default_rng(seed), self.weights.copy()
-        mean, square, step, seen = np.zeros_like(weights), np.zeros_like(weights), 0, 0
-        for contexts, units in examples:
-            batches = np.array_split(random.permutation(len(units)), -(-len(units) // TRAINING_BATCH))
-            noises = random.choice(len(self.unigram), (len(batches), NOISE_SAMPLES), p=self.unigram)
-            for batch, noise in zip(batches, noises):
-                gradient, step = self._gradient(weights, contexts[batch], units[batch], noise), step + 1
-                mean += (1 - MEAN_DECAY) * (gradient - mean)
-                square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-                rate = RATE * ((1 - SQUARE_DECAY**step) / (1 + step / RATE_STEPS)) ** 0.5 / (1 - MEAN_DECAY**step)
-                weights -= rate * mean / (np.sqrt(square) + 1e-6)
-            seen += len(units)
-        return replace(self, weights=weights), seen
-
-    def _gradient(self, weights: np.ndarray, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """Of the mean loss in telling each true unit from ``noise``, unigram samples that the batch shares."""
-        inputs, positions, outputs, biases = self._parts(weights)
-        joined = inputs[contexts].reshape(len(units), -1)
-        predicted, true_outputs = joined @ positions, outputs[units]
-        offsets = biases - np.float32(np.log(len(noise)))
-        true_error = sigmoid(np.einsum("ij,ij->i", predicted, true_outputs) + offsets[units]) - 1
-        noise_error = sigmoid(predicted @ outputs[noise].T + offsets[noise])
-        by_prediction = true_error[:, None] * true_outputs + noise_error @ outputs[noise]
-
-        gradient = np.zeros_like(weights)
-        by_inputs, by_positions, by_outputs, by_biases = self._parts(gradient)
-        by_positions[:] = joined.T @ by_prediction
-        _add_rows(by_inputs, contexts.ravel(), by_prediction @ positions.T)
-        judged = np.concatenate([units, noise])
-        _add_rows(by_outputs, judged, np.vstack([true_error[:, None] * predicted, noise_error.T @ predicted]))
-        _add_rows(by_biases[:, None], judged, np.concatenate([true_error, noise_error.sum(axis=0)]))
-        return gradient / len(units)
-
-    def _parts(self, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Views of the input vectors, the stacked position matrices, the output vectors and the biases."""
-        units = len(self.unigram)
-        rows = weights[:-units].reshape(-1, self.width)
-        return rows[:units], rows[units:-units], rows[-units:], weights[-units:]
-
-
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    width = matrix.shape[1]
-    cells = rows[:, None] * width + np.arange(width)
-    matrix += np.bincount(cells.ravel(), values.ravel(), matrix.size).reshape(matrix.shape)
+    def untied(self, rows: np.ndarray) -> "LogBilinear":
+        """The model in which word ``i`` has its own copy of the vectors of ``rows[i]``."""
+        size = len(rows)
+        return replace(self, weights=self.weights[np.r_[rows, size + rows, 2 * size : len(self.weights)]])
+
+    def gradient(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the weights, with repeats, and their slopes of the loss in telling true choices from noise."""
+        inputs, own, shared = (self.weights.take(rows, 0) for rows in batch[:3])
+        width, predicted = own.shape[-1], self._predicted(inputs).reshape(own.shape)
+        own_error = (sigmoid(np.einsum("gij,gij->gi", predicted, own) - math.log(NOISE_SAMPLES)) - 1) * batch.present
+        shared_error = sigmoid(predicted @ shared.mT - math.log(NOISE_SAMPLES))
+        shared_error[..., : len(self.levels) - 1] -= 1
+        shared_error *= batch.present[..., None]
+
+        by_prediction = (own_error[..., None] * own + shared_error @ shared).reshape(-1, width)
+        by_prediction[:, -1] = 0
+        position_rows = np.arange(len(self.weights) - len(self._positions), len(self.weights))
+        slopes = (
+            by_prediction @ self._positions.T,
+            own_error[..., None] * predicted,
+            shared_error.mT @ predicted,
+            inputs.reshape(len(by_prediction), -1).T @ by_prediction,
+        )
+        rows = np.concatenate([*batch[:3], position_rows], axis=None)
+        return rows, np.concatenate(slopes, axis=None).reshape(-1, width)
+
+    @property
+    def _positions(self) -> np.ndarray:
+        return self.weights[-self.context * self.weights.shape[1] :]
+
+    def _predicted(self, inputs: np.ndarray) -> np.ndarray:
+        predicted = inputs.reshape(-1, len(self._positions)) @ self._positions
+        predicted[:, -1] = 1
+        return predicted
+
+    def _batches(
+        self, contexts: np.ndarray, words: np.ndarray, rows: np.ndarray, random: np.random.Generator
+    ) -> Iterator[Batch]:
+        of_words, *upper = self.levels
+        order, sizes = of_words.by_parent(words)
+        groups, outputs = -(-sizes // GROUP_EXAMPLES), of_words.first_row + rows
+        examples = np.full((groups.sum(), GROUP_EXAMPLES), -1)
+        examples.ravel()[ragged.ranges(ragged.bounds(groups)[:-1] * GROUP_EXAMPLES, sizes)] = order
+
+        nodes = ragged.owners(groups)
+        true, noise = [], [outputs[of_words.draw(nodes, NOISE_SAMPLES, random)]]
+        for level in upper:
+            true.append(level.first_row + nodes)
+            nodes = level.parents[nodes].astype(np.intp)
+            noise.append(level.first_row + level.draw(nodes, NOISE_SAMPLES, random))
+        shared = np.column_stack([*true, *noise])
+        for chosen in np.array_split(random.permutation(len(shared)), -(-len(shared) // BATCH_GROUPS)):
+            places = examples[chosen]
+            yield Batch(contexts.take(places, 0), outputs[words[places]], shared[chosen], places >= 0)
+
+
+def _summed_by_row(rows: np.ndarray, values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sums of their values. ``places``, with room for every row, spares a sort."""
+    places[rows] = np.arange(len(rows))
+    distinct = rows[places[rows] == np.arange(len(rows))]
+    places[distinct] = np.arange(len(distinct))
+    sums = np.zeros((len(distinct), values.shape[1]), np.float32)
+    np.add.at(sums.ravel(), (places[rows, None] * sums.shape[1] + np.arange(sums.shape[1])).ravel(), values.ravel())
+    return distinct, sums

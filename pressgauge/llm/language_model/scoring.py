@@ -1,107 +1,51 @@
-"""Training a log-bilinear language model on a corpus, and scoring every text with it.
+"""Scoring every text with a trained language model.
 
-A token's probability is that of its unit after the preceding units, from the network, times that of its leaf
-within the unit, from the word tree. Rare tokens divide a leaf by their counts. Every factor is normalised, so scores
-are true log probabilities without a sum over the vocabulary.
+A common token's probability comes from the network. A rare one has that of the word it shares, times its part of that
+word's counts. Every factor is normalised, so scores are true log probabilities.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.llm import ragged
-from pressgauge.llm.batches import Batches, map_batches, map_texts, sum_over_tasks, text_slices
-from pressgauge.llm.corpus import texts_of, uniform
-from pressgauge.llm.language_model.bilinear import LogBilinear, contexts_of
-from pressgauge.llm.language_model.vocabulary import Units, Vocabulary, count_vocabulary, tokens_of
-from pressgauge.llm.language_model.word_tree import Leaves, WordTree
+from pressgauge.llm.batches import map_texts
+from pressgauge.llm.corpus import texts_of
+from pressgauge.llm.language_model.bilinear import contexts_of
+from pressgauge.llm.language_model.training import LanguageModel
+from pressgauge.llm.language_model.vocabulary import LOOKUP_BYTES, tokens_of
 from pressgauge.llm.lookups import lookup_table
 from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import spread
 
-# Each piece of text builds a hash table of the common tokens, so pieces are larger than elsewhere.
-SCORE_BYTES = 4 << 20
-
-
-@dataclass(frozen=True)
-class Training:
-    """The size of the model and of its warm-up.
-
-    The network sees ``context`` units, as vectors of ``width`` numbers, and predicts one of at most ``max_units``.
-    Tasks hold the counts and vectors of at most ``max_common`` tokens; all other counts are looked up by a join.
-    """
-
-    context: int = 3
-    width: int = 16
-    max_units: int = 512
-    max_common: int = 2**18
-    warm_up_tokens: int = 300_000
-    warm_up_passes: int = 3
-    seed: int = 42
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    vocabulary: Vocabulary
-    network: LogBilinear
-    words: WordTree
-
-
-def fit_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learns from every whole ``text``: each task trains on its partition, and their weights are averaged.
-
-    Averaging only works from a shared starting point, which a short warm-up on a sample provides. A null text is just
-    its end token and a repeated row counts each time. Without rows, the end and any word are equally likely.
-    """
-    texts = texts_of(documents)
-    vocabulary = count_vocabulary(spread(texts), training.max_common, training.max_units)
-    units = vocabulary.units
-    network = LogBilinear.initial(units.mass / units.mass.sum(), training.context, training.width, training.seed)
-
-    draw = uniform(training.seed, "doc_id", "text")
-    sample = texts.where(draw * vocabulary.total < training.warm_up_tokens).repartition(1).sortWithinPartitions(draw)
-    network = _trained(network, units, sample, training.warm_up_passes, training.seed)
-    network = _trained(network, units, spread(texts), 1, training.seed + 1)
-    return LanguageModel(vocabulary, network, _fitted_words(network, vocabulary, spread(texts)))
-
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text and its end. ``base_score`` is that of the add-one
-    unigram model, ``(c + 1) / (N + V + 1)`` per token. A null or empty text is one end token. Null ids and repeated
-    rows keep their own rows, an empty table gives none, and other columns are ignored.
+    unigram model, ``(c + 1) / (N + V + 1)`` per token. A null or empty text is one end token, and a very long one is
+    scored whole, in steps. Null ids and repeated rows keep their own rows, an empty table gives none, and other columns
+    are ignored.
     """
-    vocabulary, network, words = model.vocabulary, model.network, model.words
-    common, units = vocabulary.common, vocabulary.units
+    vocabulary, network, lexicon = model.vocabulary, model.network, model.vocabulary.lexicon
 
     def score(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         tokens = tokens_of(texts)
-        place = pc.index_in(tokens.distinct, common["token"])
-        counts = common["count"].take(place).fill_null(0).to_numpy()[tokens.codes]
-        unit = units.of(tokens.distinct)
-        unit, leaf = unit[tokens.codes], words.leaves.of(place, unit)[tokens.codes]
-        contexts = contexts_of(unit, tokens.counts, network.context)
-        of_leaf = network.log_probabilities(contexts, unit)
-        for batch, predicted in network.predictions(contexts):
-            of_leaf[batch] += words.log_probabilities(predicted, unit[batch], leaf[batch])
+        words = lexicon.of(tokens.distinct)[tokens.codes]
+        counts = np.where(words < len(lexicon.tokens), lexicon.mass[words] - 1, 0)
+        of_words = network.log_probabilities(contexts_of(words, tokens.counts, network.context), words)
         unlisted = ragged.sums(counts == 0, tokens.counts, np.int64)
         return {
             "n_tokens": tokens.counts,
             "known": tokens.counts - unlisted,
             "log_counts": ragged.sums(np.log10(counts + 1), tokens.counts),
-            "log_leaves": ragged.sums(of_leaf - np.log(words.leaves.mass)[leaf], tokens.counts) / np.log(10),
+            "log_per_count": ragged.sums(of_words - np.log(lexicon.mass)[words], tokens.counts) / np.log(10),
             "unlisted": ragged.to_lists(tokens.distinct.take(tokens.codes[counts == 0]), unlisted),
         }
 
-    outputs = "n_tokens long, known long, log_counts double, log_leaves double, unlisted array<string>"
-    scored = map_texts(spread(texts_of(documents)), score, outputs, SCORE_BYTES)
+    outputs = "n_tokens long, known long, log_counts double, log_per_count double, unlisted array<string>"
+    scored = map_texts(spread(texts_of(documents)), score, outputs, LOOKUP_BYTES)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     lookups = scored.select("row", F.explode("unlisted").alias("token"))
@@ -114,52 +58,5 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_leaves")).alias("score"),
+        (log_counts + F.col("log_per_count")).alias("score"),
     )
-
-
-def _trained(network: LogBilinear, units: Units, texts: DataFrame, passes: int, seed: int) -> LogBilinear:
-    """The mean of what each partition makes of ``network``, weighted by its tokens."""
-
-    def examples(pieces: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for tokens in map(tokens_of, pieces):
-            unit = units.of(tokens.distinct)[tokens.codes]
-            yield from [(contexts_of(unit, tokens.counts, network.context), unit)] * passes
-
-    def train(pieces: Iterator[pa.Array]) -> np.ndarray:
-        trained, seen = network.trained(examples(pieces), seed + TaskContext.get().partitionId())
-        return seen * np.append(trained.weights, 1).astype(np.float64)
-
-    total = sum_over_tasks(texts, train, len(network.weights) + 1)
-    return replace(network, weights=(total[:-1] / total[-1]).astype(np.float32)) if total[-1] else network
-
-
-def _fitted_words(network: LogBilinear, vocabulary: Vocabulary, texts: DataFrame) -> WordTree:
-    """The word tree for the vectors that ``network`` predicts at every token. Tasks send one row per leaf they saw."""
-    common, units, leaves = vocabulary.common["token"], vocabulary.units, Leaves.listing(vocabulary)
-    size, names = len(leaves.mass), [f"sum_{n}" for n in range(network.width + 1)]
-
-    def add_up(batches: Batches) -> Batches:
-        # Each vector gets a leading 1, which counts it. The sums of their outer products follow those of the leaves.
-        sums = np.zeros((len(names), size + len(names)))
-        for piece in text_slices(batches, SCORE_BYTES):
-            tokens = tokens_of(piece["text"])
-            unit = units.of(tokens.distinct)
-            leaf = leaves.of(pc.index_in(tokens.distinct, common), unit)[tokens.codes]
-            contexts = contexts_of(unit[tokens.codes], tokens.counts, network.context)
-            for batch, predicted in network.predictions(contexts):
-                values = np.ones((len(names), len(predicted)))
-                values[1:] = predicted.T
-                sums[:, size:] += values @ values.T
-                for total, value in zip(sums, values):
-                    np.add.at(total, leaf[batch], value)
-        places = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([places, *(total[places] for total in sums)], names=["place", *names])
-
-    parts = map_batches(texts.select("text"), add_up, ", ".join(["place long", *(f"{name} double" for name in names)]))
-    summed = parts.groupBy("place").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    sums, places = np.zeros((size + len(names), len(names))), summed["place"].to_numpy()
-    for column, name in enumerate(names):
-        sums[places, column] = summed[name].to_numpy()
-    moments = sums[size:] / max(sums[size, 0], 1)
-    return WordTree.fitted(leaves, sums[:size], moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.llm.batches import map_batches, text_slices
@@ -15,11 +15,13 @@ from pressgauge.sources.files import materialize
 
 # The token that ends every text. No word is empty.
 END = ""
-ENDING_CHARS = 2
+ENDING_CHARS, MAX_ENDINGS = 2, 255
 # A longer token is never among the common ones, which bounds their size.
 MAX_COMMON_BYTES = 48
 # The more text is counted together, the fewer rows Spark has to add up.
 COUNT_BYTES = 10 << 20
+# Each piece of text builds a hash table of the common tokens, so pieces are larger than elsewhere.
+LOOKUP_BYTES = 4 << 20
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -30,11 +32,11 @@ def tokens_of(texts: pa.Array) -> Words:
 
 
 @dataclass(frozen=True)
-class Units:
-    """What the network predicts: a unit for each of the commonest ``tokens``, which start with ``END``, one for all
-    other tokens with each of the commonest ``endings``, and a last one for the rest.
+class Lexicon:
+    """The words that the network knows: the common ``tokens``, which start with ``END`` and go on by falling count, one
+    word for all other tokens with each of the commonest ``endings``, and a last one for the rest.
 
-    A token with count ``c`` has the share ``(c + 1) / mass`` of its unit. A shared unit's ``mass`` includes one unseen
+    A token with count ``c`` has the share ``(c + 1) / mass`` of its word. A shared word's ``mass`` includes one unseen
     token, so the shares add up to 1.
     """
 
@@ -43,22 +45,30 @@ class Units:
     mass: np.ndarray
 
     def of(self, tokens: pa.Array) -> np.ndarray:
+        return pc.coalesce(pc.index_in(tokens, self.tokens), self._by_ending(tokens)).to_numpy().astype(np.int32)
+
+    def tied_beyond(self, own: int) -> np.ndarray:
+        """Each word itself, except that the common tokens after the first ``own`` give the word of their ending."""
+        words = np.arange(len(self.mass), dtype=np.int32)
+        words[own : len(self.tokens)] = self._by_ending(self.tokens[own:]).to_numpy()
+        return words
+
+    def _by_ending(self, tokens: pa.Array) -> pa.Array:
         ending = pc.index_in(pc.utf8_slice_codeunits(tokens, -ENDING_CHARS), self.endings).fill_null(len(self.endings))
-        return pc.coalesce(pc.index_in(tokens, self.tokens), pc.add(ending, len(self.tokens))).to_numpy()
+        return pc.add(ending, len(self.tokens))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``token`` and ``count`` of the ``common`` tokens and of the ``rare`` ones, which stay in a stored table."""
+    """The ``lexicon``, and the ``token`` and ``count`` of the ``rare`` tokens, which stay in a stored table."""
 
-    common: pa.Table
+    lexicon: Lexicon
     rare: DataFrame
-    units: Units
     total: int
     distinct: int
 
 
-def count_vocabulary(texts: DataFrame, max_common: int, max_units: int) -> Vocabulary:
+def count_vocabulary(texts: DataFrame, max_common: int) -> Vocabulary:
     """Counts every token of every ``text``. Tasks count first, so a frequent token is one row per task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,30 +83,31 @@ def count_vocabulary(texts: DataFrame, max_common: int, max_units: int) -> Vocab
     short = F.octet_length("token") <= MAX_COMMON_BYTES
     is_common = short & (F.col("count") > _highest_rare_count(counts.where(short), max_common))
     is_common |= F.col("token") == END
-    common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    units = _choose_units(counts, common, max_units, total + distinct)
-    return Vocabulary(common.combine_chunks(), counts.where(~is_common), units, total, distinct)
+    return Vocabulary(_lexicon(counts, is_common, total + distinct), counts.where(~is_common), total, distinct)
 
 
 def _highest_rare_count(counts: DataFrame, max_common: int) -> int:
-    """The least count that at most ``max_common`` tokens exceed."""
+    """The least count that at most ``max_common`` tokens exceed.
+
+    Tokens that occur once are always rare. They teach the words of the endings where to expect an unseen token.
+    """
     spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy(F.desc("count")).limit(max_common + 1)
     levels, tokens = (column.to_numpy() for column in spectrum.toArrow().columns)
-    return int(levels[np.cumsum(tokens) > max_common].max(initial=0))
+    return int(levels[np.cumsum(tokens) > max_common].max(initial=1))
 
 
-def _choose_units(counts: DataFrame, common: pa.Table, max_units: int, whole_mass: int) -> Units:
-    is_end = pc.equal(common["token"], END)
-    commonest = common.filter(pc.invert(is_end)).slice(0, max_units // 2 - 1)
-    tokens = [END, *commonest["token"].to_pylist()]
-    end_mass = sum(count + 1 for count in common.filter(is_end)["count"].to_pylist())
+def _lexicon(counts: DataFrame, is_common: Column, whole_mass: int) -> Lexicon:
+    common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    words, ends = common.filter(pc.field("token") != END), common.filter(pc.field("token") == END)
+    end_mass = sum(count + 1 for count in ends["count"].to_pylist())
 
-    others = counts.where(~F.col("token").isin(tokens))
-    by_ending = others.groupBy(F.right("token", F.lit(ENDING_CHARS)).alias("ending"))
-    endings = by_ending.agg(F.sum(F.col("count") + 1).alias("mass")).orderBy(F.desc("mass"), "ending")
-    endings = endings.limit(max_units // 2 - 1).toArrow()
+    rare_mass = F.sum(F.when(is_common, 0).otherwise(F.col("count") + 1)).alias("mass")
+    by_ending = counts.where(F.col("token") != END).groupBy(F.right("token", F.lit(ENDING_CHARS)).alias("ending"))
+    endings = by_ending.agg(F.count("*").alias("tokens"), rare_mass).orderBy(F.desc("tokens"), "ending")
+    endings = endings.limit(MAX_ENDINGS).toArrow()
 
-    own, shared = commonest["count"].to_numpy() + 1, endings["mass"].to_numpy()
+    own, shared = words["count"].to_numpy() + 1, endings["mass"].to_numpy()
     rest = whole_mass - end_mass - own.sum() - shared.sum()
     mass = np.concatenate([[max(end_mass, 1)], own, shared + 1, [rest + 1]])
-    return Units(pa.array(tokens), endings["ending"].combine_chunks().cast(pa.string()), mass)
+    tokens = pa.concat_arrays([pa.array([END]), *words["token"].cast(pa.string()).chunks])
+    return Lexicon(tokens, endings["ending"].combine_chunks().cast(pa.string()), mass)

@@ -12,8 +12,8 @@ from pressgauge.llm.decontamination.search import find_leaks
 from pressgauge.llm.dedup.line_runs import remove_repeated_runs
 from pressgauge.llm.dedup.near_duplicates import duplicate_classes
 from pressgauge.llm.extraction.main_text import extract_main_text, fit_extractor, training_pages
-from pressgauge.llm.language_model.scoring import fit_language_model, score_documents
-from pressgauge.llm.lookups import lookup_table
+from pressgauge.llm.language_model.scoring import score_documents
+from pressgauge.llm.language_model.training import fit_language_model
 from pressgauge.llm.mixing import allot_copies, cyclic_weights
 from pressgauge.llm.quality.classifier import classify_documents, fit_quality_classifier
 from pressgauge.llm.quality.rules import NgramRatio, fit_ngram_ratio, judge_documents
@@ -25,6 +25,7 @@ from pressgauge.sources.sizing import spread
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 0
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def pack_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,9 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 def ratio_to_trusted(documents: DataFrame, labels: DataFrame) -> NgramRatio:
     """The n-gram ratio between the documents whose ``quality`` label is 1 and all documents."""
-    good = lookup_table(labels.where(F.col("quality") == 1).select("doc_id"), stored=True)
+    # Ids can be compressed to almost nothing, so they are counted rather than judged by the size of their files.
+    good = labels.where(F.col("quality") == 1).select("doc_id")
+    good = good.hint("broadcast" if good.count() <= MAX_BROADCAST_IDS else "merge")
     return fit_ngram_ratio(spread(documents).join(good, "doc_id", "left_semi"), documents)
 
 

@@ -4,13 +4,16 @@ import math
 import random
 import string
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pressgauge.llm.language_model.bilinear import LogBilinear
-from pressgauge.llm.language_model.scoring import Training, fit_language_model, score_documents
+from pressgauge.llm.language_model import training
+from pressgauge.llm.language_model.bilinear import NOISE_SAMPLES, Batch, LogBilinear
+from pressgauge.llm.language_model.scoring import score_documents
+from pressgauge.llm.language_model.training import Training, fit_language_model
 from tests.compare import tuples
 from tests.llm.made_up import WORD, dicts, documents, odd_rows, prose
 
@@ -32,13 +35,13 @@ TRAINING = [*((seed, patterned(seed)) for seed in range(300)), *odd_rows()]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, TRAINING), Training(max_units=64, max_common=100))
+    return fit_language_model(documents(spark, TRAINING), Training(max_common=100))
 
 
 def test_base_scores_equal_plain_counting_also_for_tokens_beyond_the_common_ones(spark, model):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     assert (model.vocabulary.total, model.vocabulary.distinct) == (counts.total(), len(counts))
-    assert len(model.vocabulary.common) <= 101 < len(counts)
+    assert len(model.vocabulary.lexicon.tokens) <= 101 < len(counts)
 
     rows = [*TRAINING[-20:], (5000, prose(100_000, 1)), (5001, "É é unseen")]
     whole = counts.total() + len(counts) + 1
@@ -60,45 +63,75 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_words_in_reverse(spar
 
 def test_probabilities_of_all_tokens_and_the_unseen_add_up_to_one(model):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
-    units = model.vocabulary.units
-    unit = np.append(units.of(pa.array(list(counts))), np.arange(len(units.tokens), len(units.mass)))
-    smoothed = np.pad(list(counts.values()), (0, len(unit) - len(counts))) + 1
-    of_unit = np.exp(model.network.log_probabilities(np.tile([3, 1, 0], (len(unit), 1)), unit))
-    assert (of_unit * smoothed / units.mass[unit]).sum() == pytest.approx(1, abs=1e-5)
-
-
-def test_context_tells_apart_words_that_share_a_unit(spark):
-    # Made-up texts in which only "a" and "b" are common enough for units of their own.
-    rows = list(enumerate(["a a reding", "b b bluing"] * 300))
-    fitted = fit_language_model(documents(spark, rows), Training(max_units=6))
-    assert len(set(fitted.vocabulary.units.of(pa.array(["reding", "bluing"])))) == 1
-    texts = ["a a reding", "a a bluing", "b b bluing", "b b reding"]
+    lexicon = model.vocabulary.lexicon
+    words = np.append(lexicon.of(pa.array(list(counts))), np.arange(len(lexicon.tokens), len(lexicon.mass)))
+    smoothed = np.pad(list(counts.values()), (0, len(words) - len(counts))) + 1
+    of_words = np.exp(model.network.log_probabilities(np.tile([3, 1, 0], (len(words), 1)), words))
+    assert (of_words * smoothed / lexicon.mass[words]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_scores_equal_a_plain_softmax_for_one_token_after_another(spark, model):
+    counts, lexicon = Counter(token for _, text in TRAINING for token in tokens(text)), model.vocabulary.lexicon
+    weights = model.network.weights.astype(float)
+
+    def plain_score(text: str | None) -> float:
+        history, total = [0, 0, 0], 0.0
+        for token, word in zip(tokens(text), lexicon.of(pa.array(tokens(text)))):
+            node, predicted = word, np.append((weights[history].ravel() @ weights[-48:])[:-1], 1)
+            for level in model.network.levels:
+                odds = np.exp(weights[level.first_row :][: len(level.mass)] @ predicted) * level.mass
+                total += math.log10(odds[node] / odds[level.parents == level.parents[node]].sum())
+                node = level.parents[node]
+            total += math.log10((counts[token] + 1) / lexicon.mass[word])
+            history = [word, *history[:2]]
+        return total
+
+    rows = [(1, patterned(777)), (2, None), (3, f"unseen {prose(50, 3)} É")]
+    found = [row[4] for row in tuples(score_documents(documents(spark, rows), model))]
+    assert found == pytest.approx([plain_score(text) for _, text in rows], rel=1e-5)
+
+
+def test_every_common_word_learns_its_own_vectors_as_context_and_as_target(spark):
+    # Made-up texts whose words share their endings, and are not among the few that the warm-up tells apart.
+    rows = list(enumerate(["oneing reding " * 40, "twoing bluing " * 40] * 1500))
+    fitted = fit_language_model(documents(spark, rows), Training(warm_up_words=1, warm_up_tokens=5_000))
+    texts = [f"{pair} " * 20 for pair in ("oneing reding", "oneing bluing", "twoing bluing", "twoing reding")]
     scores = [row[4] for row in tuples(score_documents(documents(spark, list(enumerate(texts))), fitted))]
-    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+    assert scores[0] > scores[1] + 20 and scores[2] > scores[3] + 20
 
 
-def test_the_words_of_every_unit_add_up_to_one(model):
-    leaves = model.words.leaves
-    leaf = np.arange(len(leaves.mass))
-    unit = np.searchsorted(leaves.last, leaf)
-    [(_, predicted)] = model.network.predictions(np.tile([3, 1, 0], (len(leaf), 1)))
-    np.testing.assert_allclose(np.bincount(unit, np.exp(model.words.log_probabilities(predicted, unit, leaf))), 1, 1e-5)
-    np.testing.assert_array_equal(np.bincount(unit, leaves.mass), model.vocabulary.units.mass)
-    np.testing.assert_array_equal(leaves.mass[leaves.of_common], model.vocabulary.common["count"].to_numpy() + 1)
+def test_the_model_is_the_same_from_any_number_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "REPLICA_TOKENS", 15_000)
+    weights, scores = [], []
+    for files in (1, 3, 8):
+        documents(spark, TRAINING).repartition(files).write.parquet(f"{tmp_path}/{files}")
+        corpus = spark.read.parquet(f"{tmp_path}/{files}")
+        fitted = fit_language_model(corpus)
+        weights.append(fitted.network.weights.tobytes())
+        scores.append([row[4] for row in tuples(score_documents(corpus, fitted))])
+    assert len(set(weights)) == 1
+    np.testing.assert_allclose(scores[1:], [scores[0]] * 2, rtol=1e-6)
 
 
 def test_the_gradient_is_that_of_the_contrastive_loss():
-    draw, network = np.random.default_rng(0), LogBilinear.initial(np.full(5, 0.2), context=2, width=3, seed=0)
-    weights, noise = draw.normal(size=len(network.weights)), np.array([1, 1, 4])
-    contexts, units = draw.integers(5, size=(9, 2)), draw.integers(5, size=9)
+    draw, network = np.random.default_rng(0), LogBilinear.initial(np.arange(9, 0, -1), context=2, width=3, seed=0)
+    weights = draw.normal(size=network.weights.shape)
+    shared = draw.integers(9, len(weights) - 6, size=(2, 2 + 3 * NOISE_SAMPLES))
+    batch = Batch(draw.integers(9, size=(2, 4, 2)), draw.integers(9, 18, (2, 4)), shared, draw.random((2, 4)) < 0.7)
 
     def loss(weights):
-        inputs, positions, outputs = np.split(weights[:-5].reshape(-1, 3), [5, 11])
-        odds = inputs[contexts].reshape(9, 6) @ positions @ outputs.T + weights[-5:] - np.log(len(noise))
-        return np.mean(np.logaddexp(0, -odds[range(9), units]) + np.logaddexp(0, odds[:, noise]).sum(axis=1))
-
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(network._gradient(weights, contexts, units, noise), slopes, atol=1e-6)
+        total = 0.0
+        for group, place in zip(*np.nonzero(batch.present)):
+            predicted = np.append((weights[batch.contexts[group, place]].ravel() @ weights[-6:])[:-1], 1)
+            odds = weights[[batch.words[group, place], *shared[group]]] @ predicted - np.log(NOISE_SAMPLES)
+            total += np.logaddexp(0, -odds[:3]).sum() + np.logaddexp(0, odds[3:]).sum()
+        return total
+
+    steps = 1e-6 * np.eye(weights.size).reshape(-1, *weights.shape)
+    found = np.zeros_like(weights)
+    np.add.at(found, *replace(network, weights=weights).gradient(batch))
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
+    np.testing.assert_allclose(found.ravel(), slopes, atol=1e-6)
 
 
 def test_a_model_of_nothing_gives_even_odds(spark):
