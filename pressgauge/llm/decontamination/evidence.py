@@ -13,7 +13,8 @@ class Evidence:
       answer is taken to close with it, in its last ``closing_terms`` terms;
     - ``quote``: ``quote_terms`` consecutive terms of the item.
 
-    An item of fewer than ``min_terms`` terms is too short to tell a leak from chance, and never matches.
+    An item of fewer than ``min_terms`` terms is too short for any of these, and leaks only as an exact ``copy``. One of
+    fewer than ``min_phrase_terms`` occurs by chance in any prose, so its copy must be the whole document.
     """
 
     min_overlap: float = 0.7
@@ -21,6 +22,7 @@ class Evidence:
     closing_terms: int = 8
     quote_terms: int = 13
     min_terms: int = 5
+    min_phrase_terms: int = 3
 
 
 class Item:

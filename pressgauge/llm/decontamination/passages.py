@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pressgauge.llm import ragged
 from pressgauge.llm.words import Words, from_utf8_bytes, utf8_bytes
@@ -12,6 +13,9 @@ from pressgauge.llm.words import Words, from_utf8_bytes, utf8_bytes
 # Terms are hashed into this many buckets. One more, ``BLANK``, fills up the passages of short texts.
 BUCKETS = BLANK = 2**18
 TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# Scripts without spaces between words, in which every character is a term, and the punctuation that goes with them.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+WIDE_SIGNS = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}！-／：-＠［-｀｛-･]"
 
 
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -21,7 +25,10 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # U+0080 to U+00BF and U+2000 to U+203F hold the other common spaces, quotes, dashes and signs.
     latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
     data[latin[:, None] + np.arange(2)] = data[general[data[general + 1] == 0x80, None] + np.arange(3)] = ord(" ")
-    words = Words.of(from_utf8_bytes(data, ragged.bounds(lengths)))
+    spaced = from_utf8_bytes(data, ragged.bounds(lengths))
+    if data.max(initial=0) >= 0xE0:
+        spaced = pc.replace_substring_regex(pc.replace_substring_regex(spaced, WIDE_SIGNS, " "), UNSPACED, r" \0 ")
+    words = Words.of(spaced)
     return words.caseless_hashes(), words.counts
 
 
