@@ -7,8 +7,6 @@ import numpy as np
 BINS = 128
 # The L2 penalty on leaf values, and the least curvature that either side of a split must hold.
 RIDGE, MIN_CURVATURE = 1.0, 0.1
-# A tree's splits are chosen from about this many rows, drawn in proportion to their error and weighted to match.
-SPLIT_ROWS = 12_000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -41,7 +39,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(matrix: np.ndarray, labels: np.ndarray, rounds: int, depth: int, rate: float) -> BoostedTrees:
-    """Fits labels of 0 and 1 by Newton steps. Without rows, every prediction has even odds."""
+    """Fits labels of 0 and 1 by Newton steps, choosing every split from all rows. Without rows, all odds are even."""
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     rounds = rounds if len(labels) else 0
     inner = (rounds, 2**depth - 1)
@@ -53,16 +51,13 @@ def fit_boosted_trees(matrix: np.ndarray, labels: np.ndarray, rounds: int, depth
     edges = np.array([_bin_edges(column) for column in columns])
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, columns)], np.uint8)
     rows, log_odds = np.arange(len(labels)), np.full(len(labels), prior)
-    random = np.random.default_rng(0)
+    cells = _Cells.of(binned)
     for tree in range(rounds):
         chance = sigmoid(log_odds)
         residual, curvature = labels - chance, chance * (1 - chance)
-        inclusion = np.minimum(SPLIT_ROWS * np.abs(residual) / np.abs(residual).sum(), 1)
-        drawn = np.flatnonzero(random.random(len(labels)) < inclusion)
-        sample = binned[:, drawn].copy(), residual[drawn] / inclusion[drawn], curvature[drawn] / inclusion[drawn]
         node = np.zeros(len(labels), np.intp)
         for width in 2 ** np.arange(depth):
-            feature, last_left = _best_splits(*sample, node[drawn], width)
+            feature, last_left = _best_splits(cells.histograms(residual, curvature, node, width))
             model.features[tree, width - 1 : 2 * width - 1] = feature
             model.thresholds[tree, width - 1 : 2 * width - 1] = edges[feature, last_left]
             node = 2 * node + (binned[feature[node], rows] > last_left[node])
@@ -82,15 +77,38 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     return np.pad(middles, (0, BINS - len(middles)), mode="edge")
 
 
-def _best_splits(
-    binned: np.ndarray, residual: np.ndarray, curvature: np.ndarray, node: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class _Cells:
+    """Each feature's ``usual`` bin, and the ``rows`` that lie in other ``bins``.
+
+    Most features are flags that few rows have. The usual bin's sums follow from the totals, so its rows are not read.
+    """
+
+    usual: list[int]
+    rows: list[np.ndarray]
+    bins: list[np.ndarray]
+
+    @classmethod
+    def of(cls, binned: np.ndarray) -> "_Cells":
+        usual = [np.bincount(bins).argmax() for bins in binned]
+        rows = [np.flatnonzero(bins != own) for bins, own in zip(binned, usual)]
+        return cls(usual, rows, [bins[own] for bins, own in zip(binned, rows)])
+
+    def histograms(self, residual: np.ndarray, curvature: np.ndarray, node: np.ndarray, width: int) -> np.ndarray:
+        """The sums of the residuals and of the curvatures, by node, feature and bin."""
+        # As the two parts of a complex number, both are summed in one pass.
+        both, first_cell = residual + 1j * curvature, node * BINS
+        sums, totals = np.zeros((len(self.usual), width, BINS), complex), np.zeros(width, complex)
+        np.add.at(totals, node, both)
+        for own, usual, rows, bins in zip(sums, self.usual, self.rows, self.bins):
+            np.add.at(own.ravel(), first_cell.take(rows) + bins, both.take(rows))
+            own[:, usual] = totals - own.sum(axis=1)
+        return np.stack([sums.real, sums.imag]).swapaxes(1, 2)
+
+
+def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each of a level's nodes, the feature and the last bin to send left. That is every bin if no split gains."""
-    histograms, first_cell = np.empty((2, width, len(binned), BINS)), node * BINS
-    for feature, bins in enumerate(binned):
-        cell = first_cell + bins
-        for histogram, weights in zip(histograms, (residual, curvature)):
-            histogram[:, feature] = np.bincount(cell, weights, width * BINS).reshape(width, BINS)
+    width = histograms.shape[1]
     left = histograms.cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left

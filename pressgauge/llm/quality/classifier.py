@@ -103,9 +103,9 @@ def fit_quality_classifier(
 def classify_documents(documents: DataFrame, model: BoostedTrees) -> DataFrame:
     """One row per input row: ``doc_id``, the ``score`` of label 1, and ``predicted``, which is 1 from 0.5 up.
 
-    The score depends on the whole text and on nothing else. A null text scores as the empty one, null ids and repeated
-    rows are scored like any others, an empty table gives no rows, and other columns are ignored. A model that saw no
-    label scores 0.5.
+    The score depends on the whole text, however long, and on nothing else. A null text scores as the empty one, null
+    ids and repeated rows are scored like any others, an empty table gives no rows, and other columns are ignored. A
+    model that saw no label scores 0.5.
     """
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -2,10 +2,12 @@
 
 import math
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from pressgauge.llm.boosting import fit_boosted_trees
 from pressgauge.llm.quality.classifier import STATISTICS, classify_documents, fit_quality_classifier, text_statistics
@@ -44,6 +46,31 @@ def test_the_ratio_is_that_of_the_two_multinomials(spark):
     assert found == pytest.approx({0: math.log(301 / (301 * 0.6 + 1)), 1: math.log(1 / (101 * 0.6 + 1))}, abs=1e-4)
 
 
+def test_ratios_and_verdicts_equal_plain_counting_of_hashed_ngrams(spark):
+    def chained(*hashes: int) -> int:
+        return reduce(lambda seed, value: xxhash.xxh64_intdigest(value.to_bytes(8, "little"), seed), hashes, 42)
+
+    def buckets(text: str) -> list[int]:
+        singles = [xxhash.xxh64_intdigest(word.encode(), 42) for word in WORD.findall(text)]
+        return [ngram % 2**15 for ngram in (*singles, *(chained(*singles[n : n + 2]) for n in range(len(singles))))]
+
+    rows = [(seed, JUNK[0](prose(80, seed)) if seed % 5 == 0 else prose(80, seed)) for seed in range(100)]
+    trusted = [row for row in rows if row[0] % 5 > 2]
+    target, raw = (Counter(bucket for _, text in part for bucket in buckets(text)) for part in (trusted, rows))
+
+    def log_ratio(bucket: int) -> float:
+        expected = (raw[bucket] + 1) * scale
+        error = 1.5 * math.sqrt(expected)
+        return math.log((np.clip(expected, target[bucket] - error, target[bucket] + error) + 1) / (expected + 1))
+
+    scale, corpus = target.total() / (raw.total() + 2**15), documents(spark, rows)
+    judged = dicts(judge_documents(corpus, fit_ngram_ratio(documents(spark, trusted), corpus)))
+    for row in judged:
+        mean = np.mean([log_ratio(bucket) for bucket in buckets(rows[row["doc_id"]][1])])
+        assert (row["log_ratio"], row["kept"]) == (pytest.approx(mean, abs=1e-4), mean >= -0.05)
+    assert {row["kept"] for row in judged} == {True, False}
+
+
 def test_only_text_unlike_the_target_is_rejected_and_no_column_is_lost(spark, capsys):
     rows = [(seed, JUNK[0](prose(200, seed)) if seed % 5 == 0 else prose(200, seed)) for seed in range(200)]
     corpus = documents(spark, rows)
@@ -79,7 +106,35 @@ def test_statistics_of_a_worked_example():
     found = dict(zip(STATISTICS, text_statistics(pa.array(["", "go go GO!\n12"]))[1].tolist()))
     expected = {"words": 4, "bytes_per_word": 3, "words_per_line": 2, "distinct_words": 0.75, "commonest_word": 0.5}
     expected |= {"stutters": 0.25, "shouted_words": 0.25, "letterless_words": 0.25, "digits": 1 / 6, "symbols": 0}
-    assert {name: found[name] for name in expected} == pytest.approx(expected)
+    expected |= {"distinct_lines": 1, "distinct_pairs": 1, "commonest_pair": 0.25, "short_words": 1, "long_words": 0}
+    expected |= {"capitals": 1 / 6, "stops": 0, "commas": 0, "exclamations": 1 / 12}
+    assert found == pytest.approx(expected)
+
+
+def test_statistics_of_a_very_long_repetitive_text():
+    found = dict(zip(STATISTICS, text_statistics(pa.array(["\n".join([f"{'x' * 20}, #yes."] * 50_000)]))[0].tolist()))
+    expected = {"words": 100_000, "distinct_lines": 2e-5, "distinct_pairs": 3e-5, "commonest_pair": 0.5}
+    expected |= {"long_words": 0.5, "short_words": 0, **dict.fromkeys(("stops", "commas", "symbols"), 1 / 28)}
+    assert {name: found[name] for name in expected} == pytest.approx(expected, rel=1e-5)
+
+
+def test_every_split_is_the_best_of_all_over_all_rows():
+    draw = np.random.default_rng(0)
+    matrix = draw.integers(6, size=(30_000, 3))
+    labels = (draw.random(len(matrix)) < 0.3 + 0.01 * matrix[:, 1]).astype(float)
+    model = fit_boosted_trees(matrix, labels, rounds=1, depth=2, rate=1)
+    chance = 1 / (1 + math.exp(-model.prior))
+
+    def best_split(rows: np.ndarray) -> tuple[int, float]:
+        def fit(feature: int, threshold: float) -> float:
+            sides = (labels[rows & ((matrix[:, feature] > threshold) == right)] for right in (False, True))
+            return sum((side - chance).sum() ** 2 / (len(side) * chance * (1 - chance) + 1) for side in sides)
+
+        return max(((feature, low + 0.5) for feature in range(3) for low in range(5)), key=lambda split: fit(*split))
+
+    root = best_split(np.ones(len(matrix), bool))
+    goes_right = matrix[:, root[0]] > root[1]
+    assert list(zip(model.features[0], model.thresholds[0])) == [root, best_split(~goes_right), best_split(goes_right)]
 
 
 def test_the_classifier_is_accurate_on_held_out_texts_and_scores_odd_rows(spark):
