@@ -1,4 +1,4 @@
-"""A forgiving reader of HTML that keeps only what shapes the visible text: block elements and runs of text."""
+"""A forgiving reader of HTML that keeps what shapes the visible text: block elements, named ones and runs of text."""
 
 import html
 import re
@@ -35,7 +35,9 @@ IMPLIED_ENDS = {
     "td": (("td", "th"), ("tr", "table")),
     "th": (("td", "th"), ("tr", "table")),
 }
-ROOT, TEXT = "#root", "#text"
+ROOT, TEXT, INLINE = "#root", "#text", "#inline"
+GAPS = ("", " ", "\n")
+NO_GAP, SPACE, NEW_BLOCK = range(len(GAPS))
 # In training pages, ``data-main="1"`` marks main text and ``data-main="0"`` exempts a part of it.
 LABEL = "data-main"
 
@@ -45,6 +47,8 @@ class Forest:
     """The nodes of some pages in document order. Each page starts with a root, whose parent is -1.
 
     ``names`` are an element's class, id, role and item property. Only text nodes have ``texts`` and ``link_chars``.
+    A named or custom element within a block is a node too, and divides the block's text. A text's entry in ``gaps`` is
+    the place in ``GAPS`` of what parts it from the text before.
     """
 
     tags: list[str] = field(default_factory=list)
@@ -52,6 +56,7 @@ class Forest:
     parents: list[int] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     link_chars: list[int] = field(default_factory=list)
+    gaps: list[int] = field(default_factory=list)
     marked: list[bool] = field(default_factory=list)
 
     @classmethod
@@ -61,6 +66,19 @@ class Forest:
             _PageReader(forest).read(page)
         return forest
 
+    def joined(self, kept: list[bool]) -> list[str]:
+        """For each page, the texts of its kept nodes. Where some are left out, the widest of their gaps remains."""
+        pages: list[list[str]] = []
+        widest = NO_GAP
+        for parent, text, gap, is_kept in zip(self.parents, self.texts, self.gaps, kept):
+            widest = max(widest, gap)
+            if parent < 0:
+                pages.append([])
+            elif is_kept and text:
+                pages[-1] += GAPS[widest], text
+                widest = NO_GAP
+        return ["".join(parts[1:]) for parts in pages]
+
     def add(
         self, tag: str, parent: int, names: str = "", label: str | None = None, text: str = "", links: int = 0
     ) -> int:
@@ -69,6 +87,7 @@ class Forest:
         self.parents.append(parent)
         self.texts.append(text)
         self.link_chars.append(links)
+        self.gaps.append(NO_GAP)
         self.marked.append(label == "1" if label else parent >= 0 and self.marked[parent])
         return len(self.tags) - 1
 
@@ -82,7 +101,7 @@ class _PageReader:
         self.stack: list[tuple[str, int | None]] = [(ROOT, forest.add(ROOT, -1))]
         self.depths: dict[str, list[int]] = {}
         self.pieces: list[str] = []
-        self.link_chars = 0
+        self.link_chars, self.gap = 0, NEW_BLOCK
 
     def read(self, page: str) -> None:
         position = 0
@@ -118,9 +137,12 @@ class _PageReader:
         elif source.endswith("/") and tag != "a":
             return
         node = None if hidden else self.stack[-1][1]
-        if node is not None and tag in BLOCKS:
-            names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
-            node = self.forest.add(tag, node, names, attributes.get(LABEL))
+        names = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
+        # Only custom elements have a hyphen in their tag, which says as much as a class would.
+        names += [tag] if "-" in tag else []
+        if node is not None and (tag in BLOCKS or names):
+            self._end_run()
+            node = self.forest.add(tag if tag in BLOCKS else INLINE, node, " ".join(names), attributes.get(LABEL))
         self.depths.setdefault(tag, []).append(len(self.stack))
         self.stack.append((tag, node))
 
@@ -137,10 +159,20 @@ class _PageReader:
         while 0 < depth < len(self.stack):
             if self.stack[-1][0] in BLOCKS:
                 self._end_block()
+            elif self.stack[-1][1] not in (None, self.stack[-2][1]):
+                self._end_run()
             self.depths[self.stack.pop()[0]].pop()
 
     def _end_block(self) -> None:
+        self._end_run()
+        if self.stack[-1][1] is not None:
+            self.gap = NEW_BLOCK
+
+    def _end_run(self) -> None:
         if self.pieces and (node := self.stack[-1][1]) is not None:
-            if text := " ".join("".join(self.pieces).split()):
-                self.forest.add(TEXT, node, text=text, links=min(self.link_chars, len(text)))
+            run = "".join(self.pieces)
+            self.gap = max(self.gap, SPACE if run[:1].isspace() else NO_GAP)
+            if text := " ".join(run.split()):
+                added = self.forest.add(TEXT, node, text=text, links=min(self.link_chars, len(text)))
+                self.forest.gaps[added], self.gap = self.gap, SPACE if run[-1].isspace() else NO_GAP
             self.pieces, self.link_chars = [], 0

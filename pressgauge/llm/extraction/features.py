@@ -1,17 +1,19 @@
 """Features of every node of a forest: its subtree, its names, its ancestors, its siblings and its place."""
 
 import re
-from collections.abc import Callable, Iterable
+import zlib
+from collections.abc import Callable, Hashable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from pressgauge.llm import ragged
-from pressgauge.llm.extraction.dom import TEXT, Forest
+from pressgauge.llm.extraction.dom import INLINE, TEXT, Forest
 
 TAG_GROUPS = {
     "text": {TEXT},
+    "inline": {INLINE},
     "paragraph": {"p", "blockquote", "pre"},
     "title": {"h1"},
     "heading": {"h2", "h3", "h4", "h5", "h6"},
@@ -26,15 +28,20 @@ TAG_GROUPS = {
 # Words that sites use in classes, ids and roles, by what they usually name.
 NAME_GROUPS = {
     "content": "article articlebody body content entry main post prose story text",
-    "comments": "comment comments discussion disqus feedback replies reply respond responses review reviews thread",
+    "comments": "comment comments discussion disqus feedback replies reply respond responses reviews thread",
     "navigation": """breadcrumb breadcrumbs contentinfo copyright foot footer links masthead menu nav navbar navigation
         pager pagination tags toolbar topbar""",
     "header": "head header top",
     "side": "aside complementary more popular rail recommended related side sidebar teaser trending widget",
     "notice": """ad ads advert advertisement alert banner consent cookie cookies dialog gdpr login modal newsletter
-        notice paywall popup promo share signup social sponsor sponsored subscribe""",
+        notice popup promo share signup social sponsor sponsored subscribe""",
+    "either": "paywall premium review",
 }
 NAME_WORD = re.compile("[a-z]+")
+# A class such as ``has-sidebar`` tells the state of a page, not what the element is.
+STATE_CLASS = re.compile(r"\b(?:has|is|no|with|without)[-_]\S+")
+# Every word of a name also sets one of this many flags, so that marked pages can teach a site's own names.
+NAME_HASHES = 32
 
 
 class _Tree:
@@ -74,7 +81,8 @@ def node_features(forest: Forest) -> np.ndarray:
     tree, ones = _Tree(forest.parents), np.ones(len(forest.tags), np.int64)
     parent, root = tree.parents, tree.roots
     tag = _groups(forest.tags, TAG_GROUPS, lambda tag: {tag})
-    name = _groups(forest.names, {group: set(words.split()) for group, words in NAME_GROUPS.items()}, NAME_WORD.findall)
+    name = _groups(forest.names, {group: set(words.split()) for group, words in NAME_GROUPS.items()}, _name_words)
+    hashed = _groups(forest.names, {flag: {flag} for flag in range(NAME_HASHES)}, _name_hashes)
 
     texts = pa.array(forest.texts)
     own_chars = pc.utf8_length(texts).to_numpy()
@@ -85,10 +93,12 @@ def node_features(forest: Forest) -> np.ndarray:
     subtree = [chars, blocks, chars / np.maximum(blocks, 1), chars / tree.below(ones), link_density, page_share]
     subtree += [children, paragraph_share, tree.below(np.asarray(pc.match_substring(texts, "©")))]
 
-    siblings = [children[parent], chars / np.maximum(chars[parent], 1), paragraph_share[parent]]
+    parent_share = chars / np.maximum(chars[parent], 1)
+    siblings = [children[parent], parent_share, paragraph_share[parent]]
     siblings += [chars / np.maximum(tree.of_children(chars, np.maximum)[parent], 1), link_density[parent]]
-    paragraphs, headings = tree.of_children(tag["paragraph"]), tree.of_children(tag["heading"])
-    siblings += [counts[nodes] for counts in (paragraphs, headings) for nodes in (tree.nodes, parent, parent[parent])]
+    # A comment or a teaser is an element of several blocks, where a paragraph is one.
+    kinds = map(tree.of_children, (tag["paragraph"], tag["heading"], (blocks > 1) & (paragraph_share > 0)))
+    siblings += [counts[nodes] for counts in kinds for nodes in (tree.nodes, parent, parent[parent])]
 
     unwanted = tag["furniture"] | name["comments"] | name["navigation"] | name["side"] | name["notice"]
     # A wrapper of the whole page may be named after its sidebar. It is told apart by the title that it holds.
@@ -101,8 +111,22 @@ def node_features(forest: Forest) -> np.ndarray:
 
     # Text that follows a title within one element belongs to it; a further container may be anything.
     context += [tree.above(tree.of_children(tag["title"]) > 0), tree.above(tag["container"] & (titles == 0))]
+    # A wrapper around a single block says nothing, so only ancestors of several blocks are counted here.
+    prose = tree.below(own_chars * (tree.above(unwanted & (titles == 0)) == 0) * (link_density < 0.5))
+    minor = (tag["container"] & (titles == 0), page_share < 0.5, 2 * prose < prose[root])
+    context += [tree.above(flag & (blocks > 1)) for flag in minor]
+
+    # What holds an article, or most of the page with a heading, is a frame around it, whatever it is called.
+    all_headings = tree.below(tag["title"] | tag["heading"])
+    is_frame = (tree.below((tag["article"] | tag["main"]) & (page_share > 0.4)) > 0) & ~name["comments"]
+    is_frame |= (page_share > 0.8) & (titles > 0)
+    context += [tree.above(flag & ~is_frame) for flag in (unwanted, tag["form"], name["either"] & (parent_share < 0.5))]
+    context += [tree.above(flag) for flag in (tag["title"], tag["heading"], tag["inline"], tag["paragraph"])]
+    context += [tree.above((link_density > 0.5) & ~tag["inline"] & ~tag["text"] & (blocks > all_headings))]
+    context += [is_frame, all_headings, tree.below(tag["title"])]
     place = [tree.above(ones), tree.before(own_chars) / np.maximum(chars[root], 1), tree.before(tag["title"])]
-    return np.column_stack([*tag.values(), *name.values(), *subtree, *siblings, *context, *place]).astype(np.float32)
+    flags = [*tag.values(), *name.values(), *hashed.values()]
+    return np.array([*subtree, *siblings, *context, *place, *flags], np.float32).T.copy()
 
 
 def node_labels(forest: Forest) -> np.ndarray:
@@ -111,9 +135,15 @@ def node_labels(forest: Forest) -> np.ndarray:
     return (_Tree(forest.parents).below(is_main_text) > 0).astype(float)
 
 
-def _groups(
-    values: list[str], groups: dict[str, set[str]], words: Callable[[str], Iterable[str]]
-) -> dict[str, np.ndarray]:
+def _name_words(names: str) -> list[str]:
+    return NAME_WORD.findall(STATE_CLASS.sub("", names))
+
+
+def _name_hashes(names: str) -> list[int]:
+    return [zlib.crc32(word.encode()) % NAME_HASHES for word in _name_words(names)]
+
+
+def _groups(values: list[str], groups: dict[Hashable, set], words: Callable[[str], Iterable]) -> dict:
     """For each group, whether each value's ``words`` include one of it."""
     encoded = pa.array(values).dictionary_encode()
     distinct, codes = [words(value) for value in encoded.dictionary.to_pylist()], encoded.indices.to_numpy()

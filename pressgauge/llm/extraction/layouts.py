@@ -7,11 +7,13 @@ learn from density and position, which is all that it has on many real sites.
 import html
 import random
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pressgauge.llm.extraction.dom import LABEL
 from pressgauge.llm.extraction.features import NAME_GROUPS
 
 MAIN, OTHER = f' {LABEL}="1"', f' {LABEL}="0"'
+PARAGRAPHS = ["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>"] * 2 + ["{}<br>"]
 
 
 def labelled_pages(blocks: Sequence[str], count: int, seed: int) -> list[str]:
@@ -39,43 +41,61 @@ class _Layout:
         middle = "".join(self.draw.sample([column, furniture(0.6, self._sidebar)], 2))
         if self._chance(0.1):
             middle = f"<table><tr><td>{self._menu()}</td><td>{middle}</td></tr></table>"
-        top = furniture(0.4, self._notice) + furniture(0.7, self._header) + furniture(0.8, self._menu)
-        bottom = furniture(1, self._footer) + furniture(0.25, self._notice)
+        notice = partial(self._notice, told=self._chance(0.7))
+        top = furniture(0.4, notice) + furniture(0.7, self._header) + furniture(0.8, self._menu)
+        bottom = furniture(1, self._footer) + furniture(0.25, notice)
         return self._wrapped(top + self._wrapped(middle) + bottom)
 
     def _article(self, comments: str) -> str:
-        level = 1 if self._chance(0.9) else 2
-        title = self._maybe(0.85, lambda: f"<h{level}{MAIN}>{self._words(1, 14)}</h{level}>")
-        if title and self._chance(0.15):
+        level, shape = self.draw.choice((1, 1, 1, 1, 2)), self.draw.choice(("{}", "{}", "{}", "<a>{}</a>"))
+        title = self._maybe(0.88, lambda: f"<h{level}{MAIN}>{shape.format(self._words(1, 14))}</h{level}>")
+        if title and self._chance(0.2):
             title = self._part("header", "header", title)
-        paragraph = self.draw.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"])
-        sections = []
-        for _ in range(self.draw.choice((1, 1, 1, 2, 3))):
-            parts = [self._article_block(paragraph) for _ in range(self.draw.choice((1, 1, 2, 3, 5, 8, 14, 30)))]
+        paragraph, sections = self.draw.choice(PARAGRAPHS), []
+        for section in range(self.draw.choice((1, 1, 1, 2, 3))):
+            paragraph = self.draw.choice(PARAGRAPHS) if self._chance(0.3) else paragraph
+            parts = [self._article_block(paragraph) for _ in range(self.draw.choice((1, 1, 2, 2, 3, 3, 5, 8, 20)))]
+            parts[0] = self._maybe(0.6 if section else 0.15, self._subheading) + parts[0]
             for insert in (self._notice, self._sidebar, self._menu, self._form):
                 parts.insert(self.draw.randint(1, len(parts)), self._maybe(0.12, insert))
             sections.append("".join(parts))
+        if len(sections) > 1 and self._chance(0.25):
+            sections[-1] = self._part("div", "either", sections[-1], told=True)
         body = "".join(map(self.draw.choice(("{}", "{}", "<section>{}</section>", "<div>{}</div>")).format, sections))
-        if self._chance(0.3):
-            body = self._part("div", "content", body)
+        if self._chance(0.4):
+            body = self._part("div", self.draw.choice(("content", "content", "either")), body)
         body += self._maybe(0.15 * self.tagged, self._footer) + comments
         if self._chance(0.08):
             return title + self._several(1, 9, lambda: f"<p{MAIN}>{self._block()}</p>") + comments
-        if self._chance(0.1):
-            return title + self._part("article", "content", body, MAIN)
+        if self._chance(0.15):
+            apart = self.draw.choice(("{}", "<div>{}</div>")).format(title)
+            return apart + self._part("article", "content", body, MAIN)
         return self._part("article", "content", title + body, MAIN)
 
     def _article_block(self, paragraph: str) -> str:
         shapes = (
-            lambda: f"<h2>{self._words(1, 8)}</h2>",
+            self._subheading,
             lambda: f"<ul>{self._several(2, 5, lambda: f'<li>{self._words(1, 40)}</li>')}</ul>",
             lambda: f"<blockquote><p>{self._block()}</p></blockquote>",
             lambda: f"<pre>{self._block()}</pre>",
             lambda: f"<table>{self._several(1, 3, self._table_row)}</table>",
             lambda: paragraph.format(f"{self._words(4, 30)} {self._link(3)} {self._words(4, 30)}"),
         )
+        if self._chance(0.1):
+            around = [self._maybe(0.8, lambda: self._words(1, 40)) for _ in range(2)]
+            return paragraph.format(f" {self._inline()} ".join(around))
         return self.draw.choice(shapes)() if self._chance(0.15) else paragraph.format(self._block())
 
+    def _subheading(self) -> str:
+        return self.draw.choice(("<h2>{}</h2>", "<h3>{}</h3>")).format(self._words(1, 8))
+
+    def _inline(self) -> str:
+        """A named part of a sentence: mostly styled or linked words, at times an advert."""
+        if self._chance(0.25):
+            return f'<span class="{self._name("notice")}"{OTHER}>{self._words(1, 20)}</span>'
+        tag = self.draw.choice(("span", "a"))
+        return f'<{tag} class="{self._meaningless()}">{self._words(1, 4 if tag == "a" else 40)}</{tag}>'
+
     def _table_row(self) -> str:
         return f"<tr><td>{self._words(1, 4)}<td>{self._words(1, 9)}"
 
@@ -116,9 +136,14 @@ class _Layout:
         legal = self.draw.choice(("{}", "<p>{}</p>")).format(self._maybe(0.7, lambda: "&copy; ") + self._words(2, 40))
         return self._part("footer", "navigation", self._maybe(0.4, self._menu) + legal, OTHER)
 
-    def _notice(self) -> str:
+    def _notice(self, told: bool = True) -> str:
+        """Within an article a notice is always ``told``, because it would otherwise look just like a paragraph."""
         message = self.draw.choice(("{}", "<p>{}</p>")).format(self._words(1, 50) + self._maybe(0.4, self._link))
-        return self._part(self.draw.choice(("div", "div", "aside")), "notice", message, OTHER, told=self._chance(0.8))
+        if self._chance(0.2):
+            return f'<span class="{self._name("notice")}"{OTHER}>{message}</span>'
+        if self._chance(0.05):
+            return f'<div class="{self._name("either")}"{OTHER}>{self._words(1, 12)}{self._link()}</div>'
+        return self._part(self.draw.choice(("div", "div", "aside")), "notice", message, OTHER, told=told)
 
     def _form(self) -> str:
         return f"<form{OTHER}>{self._several(1, 2, lambda: f'<p>{self._words(2, 25)}</p>')}<input></form>"
@@ -127,15 +152,21 @@ class _Layout:
         """An element that may have its semantic tag or a name of its group. If it must be ``told``, it has either."""
         tag = tag if self._chance(self.tagged) else "div"
         is_named = self._chance(self.named * (1 if tag in ("div", "section") else 0.4)) or (told and tag == "div")
-        name = self.draw.choice(NAME_GROUPS[group].split()) if is_named else ""
-        if is_named and self._chance(0.2):
-            name += "-" + self.draw.choice(NAME_GROUPS["content"].split())
-        return f'<{tag} class="{name}"{label}>{content}</{tag}>'
+        name = self._name(group) + self._maybe(0.2, lambda: f"-{self._name('content')}") if is_named else ""
+        return f'<{tag} class="{name} {self._maybe(0.4, self._meaningless)}"{label}>{content}</{tag}>'
+
+    def _name(self, group: str) -> str:
+        return self.draw.choice(NAME_GROUPS[group].split())
+
+    def _meaningless(self) -> str:
+        """Classes that only style an element, so that the model does not take an unknown name for a sign."""
+        return self._several(1, 3, lambda: "".join(self.draw.choices("bcdfgkqvxz", k=5)) + " ")
 
     def _wrapped(self, content: str) -> str:
         for _ in range(self.draw.choice((0, 0, 0, 1, 1, 3))):
             name = self.draw.choice(("", "", "", "content", "main", "has-sidebar", "menu-closed", "with-ads"))
-            content = f'<div class="{name}">{content}</div>'
+            tag = self.draw.choice(["div"] * 8 + ["form", "page-frame"])
+            content = f'<{tag} class="{name}">{content}</{tag}>'
         return content
 
     def _block(self) -> str:

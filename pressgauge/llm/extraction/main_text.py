@@ -52,14 +52,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
 
 def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
-    forest, blocks = Forest.of(pages), []
-    kept = decode(forest.parents, model.log_odds(node_features(forest)))
-    for parent, text, is_kept in zip(forest.parents, forest.texts, kept):
-        if parent < 0:
-            blocks.append([])
-        elif is_kept and text:
-            blocks[-1].append(text)
-    return ["\n".join(of_page) for of_page in blocks]
+    forest = Forest.of(pages)
+    return forest.joined(decode(forest.parents, model.log_odds(node_features(forest))))
 
 
 def decode(parents: list[int], log_odds: np.ndarray) -> list[bool]:

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 
 from pressgauge.llm.extraction.dom import Forest
+from pressgauge.llm.extraction.features import node_features
 from pressgauge.llm.extraction.layouts import labelled_pages
 from pressgauge.llm.extraction.main_text import decode, extract_main_text, fit_extractor, main_texts, training_pages
 from tests.compare import tuples
 from tests.llm.made_up import dicts, prose, table, unordered
+from tests.llm.made_up_sites import SITES
 
 BLOCKS = [prose(2 + seed % 90, seed) for seed in range(300)]
 STORY = ["A made-up title", prose(60, 901), "Short.", prose(35, 902)]
@@ -29,6 +31,21 @@ PAGES = {
     "unnamed comments": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>Replies</h3>{TALK}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>© Site</table>",
     "bare": ARTICLE,
+    "lesser title": "<header><h1>Site</h1></header><div class='has-sidebar'><article><h2>{}</h2><p>{}<p>{}<p>{}"
+    "</article><aside>{}</aside></div>".format(*STORY, LINKS),
+    "in a form": f"<form id=page><div class=menu>{LINKS}</div><div>{ARTICLE}</div><div>© Site</div></form>",
+    "review": "<article><h1>{}</h1><div class='review-body'><p>{}<p>{}<p>{}</div></article>".format(*STORY),
+    "paywall": "<article><h1>{}</h1><p>{}</p><div class='paywall'><p>{}<p>{}</div></article>".format(*STORY),
+    "linked title": "<nav>{}</nav><article><h1><a href='/x'>{}</a></h1><p>{}<p>{}<p>{}</article>".format(LINKS, *STORY),
+    "linked title in a post": "<div class=post><h1><a href='/x'>{}</a></h1><p>{}<p>{}<p>{}</div>".format(*STORY),
+    "section": "<article><h1>{}</h1><div>{}</div><section><h3>{}</h3><div>{}</div></section></article>".format(*STORY),
+    "inline adverts": "<article><h1>{}</h1><p>{} <span class=ad>Buy made-up shoes</span></p><p>{}</p>"
+    "<ins class=advert>Cheap made-up flights today</ins><p>{}</article>".format(*STORY),
+    "custom element": f"<article>{ARTICLE}<cookie-banner>This made-up site uses cookies.</cookie-banner></article>",
+    "title apart": "<main><div class=hero><h1>{}</h1></div><div class=x><div><p>{}</div><blockquote>{}</blockquote>"
+    "<div><p>{}</div></div></main>".format(*STORY),
+    "styled words": "<article><h1><span class=big>A</span> made-<i class=x>up</i> title</h1>"
+    "<p><span class=lead>{}</span><p><span class=cap>S</span>hort.<p>{}</article>".format(STORY[1], STORY[3]),
 }
 
 
@@ -50,11 +67,13 @@ def pages(spark, rows):
         ("<p>a<button>b</button><span hidden>c</span><svg/>d</p><div style='display: none'><p>e</div>f", ["ad", "f"]),
         ("<p>open <a href='x", ["open"]),
         (f"&#{'9' * 5000};", ["\ufffd"]),
+        ("a<b id=x>b</b> <i id=y> </i><x-y>c<p>d</p></x-y>e<span id=z hidden><br></span>f", ["ab c", "d", "ef"]),
     ],
-    ids=["inline", "raw", "broken", "hidden", "cut off", "huge reference"],
+    ids=["inline", "raw", "broken", "hidden", "cut off", "huge reference", "named"],
 )
 def test_blocks_of_text(page, blocks):
-    assert list(filter(None, Forest.of([page]).texts)) == blocks
+    forest = Forest.of([page])
+    assert forest.joined([True] * len(forest.tags)) == ["\n".join(blocks)]
 
 
 @pytest.mark.parametrize("name", PAGES)
@@ -67,13 +86,66 @@ def test_held_out_layouts(model):
     shared = found = wanted = 0
     for page, text in zip(held_out, main_texts(held_out, model)):
         forest = Forest.of([page])
-        ours, true = set(text.split("\n")), set(itertools.compress(forest.texts, forest.marked))
+        ours, true = set(text.split("\n")), set(forest.joined(forest.marked)[0].split("\n"))
         shared += sum(map(len, ours & true))
         found += sum(map(len, ours))
         wanted += sum(map(len, true))
     assert shared / found > 0.97 and shared / wanted > 0.97
 
 
+def test_whole_sites_that_no_layout_was_shaped_after(model):
+    shared = found = wanted = 0
+    for page in SITES.values():
+        forest = Forest.of([page])
+        ours, true = (set(texts[0].split("\n")) for texts in (main_texts([page], model), forest.joined(forest.marked)))
+        shared += sum(map(len, ours & true))
+        found += sum(map(len, ours))
+        wanted += sum(map(len, true))
+    assert shared / found > 0.9 and shared / wanted > 0.9
+
+
+def test_marked_pages_teach_a_sites_own_names():
+    def page(seed: int) -> str:
+        kinds = [("zork", 0), ("plugh", 1)][:: (-1) ** seed]
+        return "".join(f"<p class={name} data-main={label}>{prose(9, seed)} {label}</p>" for name, label in kinds)
+
+    taught = fit_extractor([page(seed) for seed in range(100)], rounds=20)
+    assert main_texts([page(100), page(101)], taught) == [f"{prose(9, seed)} 1" for seed in (100, 101)]
+
+
+def test_subtree_and_sibling_features_equal_plain_recursion_whatever_other_pages_there_are():
+    forest = Forest.of(list(PAGES.values()))
+    children = [[c for c, parent in enumerate(forest.parents) if parent == n] for n in range(len(forest.parents))]
+
+    def below(node: int) -> list[int]:
+        return [node, *(deeper for child in children[node] for deeper in below(child))]
+
+    def chars(node: int) -> int:
+        return sum(len(forest.texts[deeper]) for deeper in below(node))
+
+    def root(node: int) -> int:
+        return node if forest.parents[node] < 0 else root(forest.parents[node])
+
+    def plain(node: int) -> list[float]:
+        own, parent = chars(node), node if forest.parents[node] < 0 else forest.parents[node]
+        blocks, links = (sum(of(n) for n in below(node)) for of in (lambda n: bool(forest.texts[n]), link_chars))
+        in_paragraphs = sum(chars(child) for child in children[node] if forest.tags[child] in ("p", "blockquote"))
+        densities = [own / max(blocks, 1), own / len(below(node)), links / max(own, 1), own / chars(root(node))]
+        family = [len(children[node]), in_paragraphs / max(own, 1), len(children[parent]), own / max(chars(parent), 1)]
+        return [own, blocks, *densities, *family]
+
+    link_chars, features = forest.link_chars.__getitem__, node_features(forest)
+    expected = [plain(node) for node in range(len(features))]
+    np.testing.assert_allclose(features[:, [*range(8), 9, 10]], expected, rtol=1e-6)
+    np.testing.assert_array_equal(features, np.vstack([node_features(Forest.of([page])) for page in PAGES.values()]))
+
+
+def test_training_pages_are_filled_from_odd_pages_without_their_overlong_blocks(spark):
+    rows = [(1, None, None, ""), (None, "u", "", ""), *[(2, "u", f"<p>{'long ' * 50_000}<p>brief words", "")] * 2]
+    texts = Forest.of(training_pages(pages(spark, rows), count=5)).texts
+    assert "brief words" in texts and not any("long" in text for text in texts)
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     draw = np.random.default_rng(0)
     for _ in range(40):
