@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pressgauge.llm.batches import map_texts
 from pressgauge.llm.corpus import document_key, keyed_rows, whole_text
 from pressgauge.llm.dedup.components import connected_components
-from pressgauge.llm.dedup.set_join import possible_bridges, similar_pairs
+from pressgauge.llm.dedup.set_join import possible_bridges, similar_pairs, similar_pairs_in_tiles
 from pressgauge.llm.dedup.shingles import Shingles
 from pressgauge.llm.lookups import lookup_table
 from pressgauge.sources.files import materialize
@@ -53,7 +53,12 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
 
 
 def distinct_documents(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, that with the least ``doc_id``, with all its columns unchanged."""
+    """One row of each class, that with the least ``doc_id``, with all its columns unchanged.
+
+    Classes are those of :func:`duplicate_classes`, so one of all null, empty and blank texts stays, and one of repeated
+    rows. A null id loses to any other, and equal ids are ordered by a hash of the text. Texts of any length are
+    compared whole, and an empty table gives no rows.
+    """
     grouped = _classes(documents, similarity).where("class_size > 1").groupBy("document", "first").count()
     stays = F.col("document") == F.col("first")
     affected = lookup_table(grouped.where(~stays | (F.col("count") > 1)).select("document", stays.alias("stays")))
@@ -100,7 +105,8 @@ def _roots(representatives: DataFrame, texts: DataFrame, similarity: Similarity)
     by_bucket = _with_root(spokes, known).groupBy("band").agg((F.min("root") < F.max("root")).alias("divided"))
     unsettled = spokes.join(lookup_table(by_bucket.where("divided")), "band").select("node").distinct()
     open_sets = _with_root(sets.join(lookup_table(unsettled), "node", "left_semi"), known)
-    bridges = materialize(similar_pairs(possible_bridges(open_sets, similarity.threshold), sets, similarity.threshold))
+    candidates = possible_bridges(open_sets, similarity.threshold)
+    bridges = materialize(similar_pairs_in_tiles(candidates, open_sets, similarity.threshold))
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
 
 

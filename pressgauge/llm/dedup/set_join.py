@@ -1,13 +1,19 @@
 """Exact Jaccard comparison of sets, given as rows of a ``node`` and its distinct ``elements``."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.llm import ragged
 from pressgauge.llm.lookups import lookup_table
+from pressgauge.llm.ordering import ranked
 from pressgauge.sources.files import materialize
 
 # Bounds are loosened by this much, so that rounding never loses a pair that lies exactly on the threshold.
 ROUNDING = 1e-9
+BLOCK_SETS = 512
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -20,6 +26,36 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return both.where(shared >= needed).select("node", "partner")
 
 
+def similar_pairs_in_tiles(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """:func:`similar_pairs` for sets that are each in many pairs, as the texts of one template are.
+
+    Sets are put in blocks in the order of their least element, which brings those that share most elements together. A
+    tile holds the pairs between two blocks, and gets each set that they need once.
+    """
+
+    def verify(candidates: pa.Table, members: pa.Table) -> pa.Table:
+        elements = members["elements"].combine_chunks()
+        codes, sizes = elements.flatten().dictionary_encode().indices.to_numpy(), elements.value_lengths().to_numpy()
+        one, other = (pc.index_in(candidates[end], members["node"]).to_numpy() for end in ("node", "partner"))
+        edges, shared, held = ragged.bounds(sizes), np.zeros(len(one), np.int64), np.full(len(codes), -1)
+        for member in np.unique(one):
+            held[codes[edges[member] : edges[member + 1]]], partners = member, other[one == member]
+            found = held[codes[ragged.ranges(edges[partners], sizes[partners])]] == member
+            shared[one == member] = ragged.sums(found, sizes[partners], np.int64)
+        is_similar = shared >= _needed_overlap(sizes[one], sizes[other], threshold)
+        return candidates.select(["node", "partner"]).filter(is_similar)
+
+    if (pairs := materialize(pairs)).isEmpty():
+        return pairs
+    ordered = ranked(sets.select("node", F.array_min("elements").alias("least")), "place", "least", "node")
+    blocks = lookup_table(ordered.selectExpr("node", f"place DIV {BLOCK_SETS} AS block"), stored=True)
+    tile = ["block", "partner_block"]
+    tiled = pairs.join(blocks, "node").join(blocks.toDF("partner", "partner_block"), "partner")
+    needed = materialize(tiled.select(*tile, F.explode(F.array("node", "partner")).alias("node")).distinct())
+    members = needed.join(sets.select("node", "elements"), "node")
+    return tiled.groupBy(*tile).cogroup(members.groupBy(*tile)).applyInArrow(verify, "node long, partner long")
+
+
 def possible_bridges(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``node`` and ``partner`` that include every similar pair of sets with different ``root``.
 

@@ -7,10 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pressgauge.llm.dedup import set_join
 from pressgauge.llm.dedup.components import connected_components
 from pressgauge.llm.dedup.darts import dart_signatures
 from pressgauge.llm.dedup.near_duplicates import distinct_documents, duplicate_classes
-from pressgauge.llm.dedup.set_join import possible_bridges
 from pressgauge.llm.words import scramble
 from tests.compare import tuples
 from tests.llm.made_up import WORD, dicts, documents, edited, odd_rows, prose, unordered
@@ -25,7 +25,7 @@ def least_connected(nodes, links) -> dict:
 
 
 def is_similar(one: Counter, other: Counter) -> bool:
-    return 5 * (one & other).total() >= 4 * (one | other).total()
+    return not one.keys().isdisjoint(other) and 5 * (one & other).total() >= 4 * (one | other).total()
 
 
 def plain_classes(rows: list[tuple]) -> list[tuple]:
@@ -75,12 +75,23 @@ def test_the_set_join_loses_no_similar_pair_and_forms_none_within_a_root(spark):
     draw = random.Random(0)
     sets = [(node, node % 7 if node % 2 else 0, draw.sample(range(22), draw.randint(14, 21))) for node in range(120)]
     rows = spark.createDataFrame(sets, "node long, root long, elements array<long>")
-    found = set(tuples(possible_bridges(rows, 0.8)))
+    found = set(tuples(set_join.possible_bridges(rows, 0.8)))
     apart = ((one, other) for one, other in itertools.combinations(sets, 2) if one[1] != other[1])
     across = {(other[0], one[0]): is_similar(Counter(one[2]), Counter(other[2])) for one, other in apart}
     assert {pair for pair, similar in across.items() if similar} <= found <= across.keys()
 
 
+def test_tiles_verify_every_pair_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "BLOCK_SETS", 16)
+    draw = random.Random(0)
+    sets = {node: draw.sample(range(22), draw.randint(16, 21)) for node in range(60)}
+    pairs = list(itertools.combinations(sets, 2))
+    rows = spark.createDataFrame(list(sets.items()), "node long, elements array<long>")
+    found = set_join.similar_pairs_in_tiles(spark.createDataFrame(pairs, "node long, partner long"), rows, 0.8)
+    expected = [pair for pair in pairs if is_similar(*(Counter(sets[node]) for node in pair))]
+    assert 0 < len(expected) < len(pairs) and tuples(found) == unordered(expected)
+
+
 def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (300, 301), (300, 301), (400, 400)]
