@@ -5,13 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressgauge.session import size_shuffles
+from pressgauge.sources.sizing import estimated_bytes, tasks_for
+
+DEFAULT_PARTITIONS = 200
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder, with all its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<name>.parquet`` of a data folder, with all its columns.
+
+    One that is too large for Spark's default number of shuffle partitions raises it, unless the session has chosen one.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    if tasks_for(rows) > DEFAULT_PARTITIONS:
+        size_shuffles(spark, estimated_bytes(rows))
+    return rows
 
 
 def whole_text(name: str = "text") -> Column:

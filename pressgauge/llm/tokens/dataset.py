@@ -37,8 +37,9 @@ def write_token_ids(
     only the files of successful attempts, so a lost executor or a stopped run never shows. The folder must not hold a
     manifest yet. ``percentile`` is the share of a block's ids that are packed without an exception.
 
-    A null or empty text is just the end id. Null ids come first, equal ids are ordered by their text, and a repeated
-    row is written each time. An empty table gives an empty manifest. Other columns are ignored.
+    A null or empty text is just the end id, and a very long one is encoded whole and fills as many blocks as it needs.
+    Null ids come first, equal ids are ordered by their text, and a repeated row is written each time. An empty table
+    gives an empty manifest. Other columns are ignored.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")

@@ -13,8 +13,12 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from pressgauge.llm import queries
 from pressgauge.llm.corpus import corpus_table
-from pressgauge.sources.files import materialize
-from tests.llm.made_up import WORD, dicts, documents, edited, odd_rows
+from pressgauge.llm.tokens.dataset import read_token_ids
+from pressgauge.sources.files import materialize, shared_folder
+from tests.compare import tuples
+from tests.llm.made_up import WORD, dicts, documents, edited, odd_rows, unordered
+from tests.llm.test_near_duplicates import plain_classes
+from tests.llm.test_quality import plain_measures
 from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_token_ids import tokenizer_file
 
@@ -77,6 +81,46 @@ def test_the_digest_of_the_base_secrets(spark, medium_dir, given):
         assert list(found[doc_id].values())[:6] == [doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans]
 
 
+def test_the_rules_measure_every_document_and_reject_the_bad_ones(spark, medium_dir, given):
+    found = by_id(queries.apply_quality_rules, spark, medium_dir)
+    for doc_id, text in given("documents", "text").items():
+        assert tuple(found[doc_id].values())[1:7] == plain_measures(text)[:6]
+    assert np.mean([found[doc_id]["kept"] == label for doc_id, label in given("labels", "quality").items()]) > 0.9
+
+
+def test_the_mix_comes_near_every_target(spark, medium_dir):
+    found = queries.mix_sources(spark, str(medium_dir)).toArrow().to_pandas()
+    sources = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert sources.target.sum() == pytest.approx(found["size"].sum()) and (found.taken <= 3 * found["size"]).all()
+    np.testing.assert_allclose(sources.taken, sources.target, rtol=0.06)
+
+
+def test_line_dedup_keeps_the_first_of_every_line_and_no_long_one_twice(spark, small_dir):
+    def lines(rows: list[dict]) -> list[str]:
+        return [line for row in sorted(rows, key=lambda row: row["doc_id"]) for line in row["text"].split("\n") if line]
+
+    before = lines(dicts(corpus_table(spark, small_dir, "documents")))
+    after = lines(dicts(queries.dedup_line_runs(spark, str(small_dir))))
+    long = [line for line in after if len(WORD.findall(line)) > 3]
+    assert list(dict.fromkeys(after)) == list(dict.fromkeys(before)) and len(set(long)) == len(long) < len(before)
+
+
+def test_the_classes_of_the_given_documents_equal_those_of_all_pairs(spark, small_dir):
+    rows = tuples(corpus_table(spark, small_dir, "documents").select("doc_id", "text"))
+    expected = ((*row, row[0] != row[1]) for row in plain_classes(rows))
+    assert tuples(queries.group_near_duplicates(spark, str(small_dir))) == unordered(expected)
+
+
+def test_the_pipeline_keeps_its_token_files_and_no_copy_of_the_corpus(spark, small_dir, tmp_path):
+    shared = shared_folder(spark)
+    before = set(shared.names())
+    result = corpus_pipeline.run(spark, str(small_dir), f"{tmp_path}/tokens")
+    stored = read_token_ids(spark.newSession(), f"{tmp_path}/tokens")
+    assert tuples(stored.select("doc_id", "start", "n_tokens")) == tuples(result.drop("ids_crc32")) != []
+    left = (spark.read.parquet(f"{shared.path}/{name}/data") for name in set(shared.names()) - before)
+    assert not any("text" in rows.columns for rows in left)
+
+
 def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, small_dir):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in dicts(corpus_table(spark, small_dir, "documents"))]
     good = {row["doc_id"] for row in dicts(corpus_table(spark, small_dir, "labels")) if row["quality"]}

@@ -40,6 +40,33 @@ def test_the_sample_is_the_run_of_lowest_ranks_and_follows_the_chances(allotted,
     assert (rows.copies - chance).groupby(rows["size"]).mean().abs().max() < 0.04
 
 
+def plain_copies(rows: pd.DataFrame) -> pd.Series:
+    """One source's copies under the default settings, going through its documents in the order of their ranks."""
+    size, target = rows["size"], rows.target.iloc[0]
+    whole, gap = divmod(target, size.sum())
+    chance = gap * size**0.25 / (size**1.25).sum()
+    copies = pd.Series(int(whole), rows.index)
+    queue = list((rows.draw / (1 - rows.draw) * (1 - chance) / chance).sort_values().index)
+    while size[queue[0]] <= gap:
+        copies[queue[0]] += 1
+        gap -= size[queue.pop(0)]
+    for row in [row for row in queue if size[row] <= gap + 0.02 * target]:
+        if size[row] / 2 >= gap:
+            break
+        copies[row] += 1
+        gap -= size[row]
+    return copies
+
+
+def test_the_whole_allotment_equals_a_plain_pass_also_where_long_texts_leave_gaps(spark):
+    rows = [(n, "w " * (600 if n % 7 == 0 else 20 + n % 50), f"source {n % 12}") for n in range(720)]
+    corpus, settings = documents(spark, rows), MixSettings(share=1.3)
+    found = allot_copies(corpus, cyclic_weights(corpus, (1,)), settings)
+    found = found.withColumn("draw", uniform(settings.seed, "doc_id", "size")).toArrow().to_pandas()
+    for _, of_source in found.groupby("source"):
+        assert list(of_source.copies) == list(plain_copies(of_source))
+
+
 def test_odd_rows_are_allotted_and_copied_with_all_their_columns(spark):
     rows = [*odd_rows(), (1, "w " * 100_000, "long"), *((n, "w " * n, "long") for n in range(2, 40)), (50, "", "void")]
     corpus = documents(spark, rows)
