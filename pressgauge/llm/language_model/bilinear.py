@@ -101,7 +101,7 @@ class LogBilinear:
         own_error = (sigmoid(np.einsum("gij,gij->gi", predicted, own) - math.log(NOISE_SAMPLES)) - 1) * batch.present
         shared_error = sigmoid(predicted @ shared.mT - math.log(NOISE_SAMPLES))
         shared_error[..., : len(self.levels) - 1] -= 1
-        shared_error *= batch.present[..., None]
+        shared_error[~batch.present] = 0
 
         by_prediction = (own_error[..., None] * own + shared_error @ shared).reshape(-1, width)
         by_prediction[:, -1] = 0
@@ -120,7 +120,8 @@ class LogBilinear:
         return self.weights[-self.context * self.weights.shape[1] :]
 
     def _predicted(self, inputs: np.ndarray) -> np.ndarray:
-        predicted = inputs.reshape(-1, len(self._positions)) @ self._positions
+        # BLAS is several times faster with the long side of a product last.
+        predicted = (self._positions.T @ inputs.reshape(-1, len(self._positions)).T).T.copy()
         predicted[:, -1] = 1
         return predicted
 
@@ -150,6 +151,8 @@ def _summed_by_row(rows: np.ndarray, values: np.ndarray, places: np.ndarray) ->
     places[rows] = np.arange(len(rows))
     distinct = rows[places[rows] == np.arange(len(rows))]
     places[distinct] = np.arange(len(distinct))
-    sums = np.zeros((len(distinct), values.shape[1]), np.float32)
-    np.add.at(sums.ravel(), (places[rows, None] * sums.shape[1] + np.arange(sums.shape[1])).ravel(), values.ravel())
-    return distinct, sums
+    # As the parts of a complex number, two values are added at once.
+    values = values if values.shape[1] % 2 else values.view(np.complex64)
+    sums = np.zeros((len(distinct), values.shape[1]), values.dtype)
+    np.add.at(sums.ravel(), np.arange(sums.size).reshape(sums.shape).take(places[rows], 0).ravel(), values.ravel())
+    return distinct, sums.view(np.float32)

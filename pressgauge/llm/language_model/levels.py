@@ -36,7 +36,8 @@ class Level:
         """For each of some parents, children in proportion to their mass."""
         running = ragged.bounds(self.mass)
         low, high = running[self.edges[:-1]][parents, None], running[self.edges[1:]][parents, None]
-        return np.searchsorted(running[1:], random.integers(low, high, (len(parents), samples)), side="right")
+        draws = low + (random.random((len(parents), samples)) * (high - low)).astype(np.int64)
+        return np.searchsorted(running[1:], draws, side="right")
 
     def log_probabilities(self, weights: np.ndarray, predicted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The natural log of each node's probability among its siblings, given the vector predicted for its place."""
@@ -46,8 +47,8 @@ class Level:
         for start, stop, first, end in zip(self.edges.tolist(), self.edges[1:].tolist(), bounds, bounds[1:]):
             step = max(1, SCORING_CELLS // (stop - start))
             for batch in (slice(at, min(at + step, end)) for at in range(first, end, step)):
-                scores = in_order[batch] @ outputs[start:stop].T
-                totals[order[batch]] = np.exp(scores, out=scores) @ mass[start:stop]
+                scores = outputs[start:stop] @ in_order[batch].T
+                totals[order[batch]] = mass[start:stop] @ np.exp(scores, out=scores)
         return np.einsum("ij,ij->i", predicted, outputs.take(nodes, 0)) + np.log(mass[nodes] / totals)
 
 

@@ -15,9 +15,11 @@ from pressgauge.llm.corpus import texts_of
 from pressgauge.llm.language_model.bilinear import contexts_of
 from pressgauge.llm.language_model.training import LanguageModel
 from pressgauge.llm.language_model.vocabulary import LOOKUP_BYTES, tokens_of
-from pressgauge.llm.lookups import lookup_table
 from pressgauge.sources.files import materialize
-from pressgauge.sources.sizing import spread
+from pressgauge.sources.sizing import spread, tasks_for
+
+# The most of the stored rare tokens that a task turns into a hash table.
+HASHED_BYTES = 8 << 20
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -49,7 +51,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     lookups = scored.select("row", F.explode("unlisted").alias("token"))
-    found = lookups.join(lookup_table(vocabulary.rare, stored=True), "token").groupBy("row")
+    # Sorting millions of tokens costs more than hashing them, which is safe while a partition of them is small.
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if tasks_for(vocabulary.rare, HASHED_BYTES) <= partitions else "merge"
+    found = lookups.join(vocabulary.rare.hint(strategy), "token").groupBy("row")
     rare = found.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
     log_total = float(np.log10(vocabulary.total + vocabulary.distinct + 1))

@@ -1,8 +1,9 @@
 """Training the language model on all texts: replicas each learn from a share of them, and are then averaged."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from pressgauge.sources.sizing import spread
 REPLICA_TOKENS, FEW_REPLICAS, FEW_TOKENS = 6_000_000, 6, 1_000_000
 # Changes to the weights are added up as whole multiples of this, so the order of adding cannot matter.
 RESOLUTION = 2.0**-10
+# They are added on the executors, in slabs of rows, and no task receives a slab from more replicas than this.
+SLAB_ROWS, FAN_IN = 4096, 64
+SLABS = "replica long, first long, slab binary"
 
 
 @dataclass(frozen=True)
@@ -58,15 +62,18 @@ def fit_language_model(documents: DataFrame, training: Training = Training()) ->
     texts, seed = texts_of(documents), training.seed
     vocabulary = count_vocabulary(spread(texts), training.max_common)
     lexicon, tokens = vocabulary.lexicon, vocabulary.total
-    network = LogBilinear.initial(lexicon.mass, training.context, training.width, seed)
-
-    sample = texts.where(uniform(seed, "doc_id", "text") * tokens < training.warm_up_tokens)
     tied = lexicon.tied_beyond(training.warm_up_words)
-    network = _averaged(network, lexicon, tied, _dealt(sample, 1, seed), training.warm_up_passes, seed).untied(tied)
+    sample = texts.where(uniform(seed, "doc_id", "text") * tokens < training.warm_up_tokens)
+    # Tasks build their starting weights themselves, from the seed and the few vectors that the warm-up moved.
+    cold = partial(LogBilinear.initial, lexicon.mass, training.context, training.width, seed)
+    warm_up = _mean_changes(_Pass(cold, lexicon, tied, training.warm_up_passes, seed), sample, 1, training.width)
+
+    def warm() -> LogBilinear:
+        return _moved(cold(), *warm_up).untied(tied)
 
     replicas = min(max(1, min(FEW_REPLICAS, tokens // FEW_TOKENS), math.ceil(tokens / REPLICA_TOKENS)), MAX_PARTITIONS)
-    shares, own = _dealt(texts, replicas, seed + 1), np.arange(len(lexicon.mass), dtype=np.int32)
-    return LanguageModel(vocabulary, _averaged(network, lexicon, own, shares, 1, seed + 1))
+    over_all = _Pass(warm, lexicon, np.arange(len(lexicon.mass), dtype=np.int32), 1, seed + 1)
+    return LanguageModel(vocabulary, _moved(warm(), *_mean_changes(over_all, texts, replicas, training.width)))
 
 
 def _dealt(texts: DataFrame, replicas: int, seed: int) -> DataFrame:
@@ -76,29 +83,55 @@ def _dealt(texts: DataFrame, replicas: int, seed: int) -> DataFrame:
     return drawn.repartitionById(replicas, "replica").sortWithinPartitions("draw").select("text")
 
 
-def _averaged(
-    network: LogBilinear, lexicon: Lexicon, rows: np.ndarray, shares: DataFrame, passes: int, seed: int
-) -> LogBilinear:
-    """The network with each vector moved by its mean change among the replicas that changed it."""
-    names = [f"change_{column}" for column in range(network.weights.shape[1])]
-
-    def examples(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+@dataclass(frozen=True)
+class _Pass:
+    """What every replica does with its texts. Word ``i`` uses the vectors of ``rows[i]``."""
+
+    start: Callable[[], LogBilinear]
+    lexicon: Lexicon
+    rows: np.ndarray
+    repeats: int
+    seed: int
+
+    def changes(self, batches: Batches) -> Batches:
+        """Slabs of the weights' changes. Each row of a slab ends in whether it changed at all."""
+        network, replica = self.start(), TaskContext.get().partitionId()
+        trained = network.trained(self._examples(batches, network.context), self.rows, self.seed + replica)
+        for first in range(0, len(network.weights), SLAB_ROWS):
+            rows = slice(first, first + SLAB_ROWS)
+            steps = np.rint((trained.weights[rows] - network.weights[rows]) / RESOLUTION)
+            if steps.any():
+                slab = np.column_stack([steps, steps.any(axis=1)]).astype(np.int32)
+                yield pa.record_batch({"replica": [replica], "first": [first], "slab": [slab.tobytes()]})
+
+    def _examples(self, batches: Batches, context: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for piece in text_slices(batches, LOOKUP_BYTES):
             tokens = tokens_of(piece["text"])
-            words = lexicon.of(tokens.distinct)[tokens.codes]
-            yield from [(contexts_of(words, tokens.counts, network.context), words)] * passes
-
-    def train(batches: Batches) -> Batches:
-        changes = network.trained(examples(batches), rows, seed + TaskContext.get().partitionId()).weights
-        changes -= network.weights
-        np.rint(changes / RESOLUTION, out=changes)
-        changed = np.flatnonzero(changes.any(axis=1))
-        for part in np.array_split(changed, 1 + len(changed) // 50_000):
-            yield pa.record_batch([part, *changes[part].T.astype(np.int32)], names=["row", *names])
-
-    changes = map_batches(shares, train, ", ".join(["row long", *(f"{name} int" for name in names)]))
-    means = (F.expr(f"float(sum({name}) / count(*)) AS {name}") for name in names)
-    averaged, weights = changes.groupBy("row").agg(*means).toArrow(), network.weights.copy()
-    for column, name in enumerate(names):
-        weights[averaged["row"].to_numpy(), column] += averaged[name].to_numpy() * RESOLUTION
-    return replace(network, weights=weights)
+            words = self.lexicon.of(tokens.distinct)[tokens.codes]
+            yield from [(contexts_of(words, tokens.counts, context), words)] * self.repeats
+
+
+def _mean_changes(work: _Pass, texts: DataFrame, replicas: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the weights that any replica changed, and each one's mean change among those that did."""
+
+    def add_up(slabs: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(slab.as_buffer(), np.int32) for slab in slabs["slab"])
+        return slabs.select(["replica", "first"]).slice(0, 1).append_column("slab", [[total.tobytes()]])
+
+    slabs = map_batches(_dealt(texts, replicas, work.seed), work.changes, SLABS)
+    while replicas > 1:
+        grouped = slabs.selectExpr(f"replica DIV {FAN_IN} AS replica", "first", "slab").groupBy("replica", "first")
+        slabs, replicas = grouped.applyInArrow(add_up, SLABS), math.ceil(replicas / FAN_IN)
+    rows, changes = [np.empty(0, np.int64)], [np.empty((0, width), np.float32)]
+    summed = slabs.toArrow()
+    for first, slab in zip(summed["first"].to_pylist(), summed["slab"]):
+        sums = np.frombuffer(slab.as_buffer(), np.int32).reshape(-1, width + 1)
+        changed = np.flatnonzero(sums[:, -1])
+        rows.append(first + changed)
+        changes.append(np.float32(sums[changed, :-1] / sums[changed, -1:] * RESOLUTION))
+    return np.concatenate(rows), np.concatenate(changes)
+
+
+def _moved(network: LogBilinear, rows: np.ndarray, changes: np.ndarray) -> LogBilinear:
+    network.weights[rows] += changes
+    return network

@@ -45,7 +45,9 @@ class Lexicon:
     mass: np.ndarray
 
     def of(self, tokens: pa.Array) -> np.ndarray:
-        return pc.coalesce(pc.index_in(tokens, self.tokens), self._by_ending(tokens)).to_numpy().astype(np.int32)
+        common = pc.index_in(tokens, self.tokens)
+        rare = self._by_ending(tokens.filter(common.is_null())).cast(common.type)
+        return pc.replace_with_mask(common, common.is_null(), rare).to_numpy()
 
     def tied_beyond(self, own: int) -> np.ndarray:
         """Each word itself, except that the common tokens after the first ``own`` give the word of their ending."""
