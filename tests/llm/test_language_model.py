@@ -93,7 +93,9 @@ def test_scores_equal_a_plain_softmax_for_one_token_after_another(spark, model):
 
 def test_every_common_word_learns_its_own_vectors_as_context_and_as_target(spark):
     # Made-up texts whose words share their endings, and are not among the few that the warm-up tells apart.
-    rows = list(enumerate(["oneing reding " * 40, "twoing bluing " * 40] * 1500))
+    # The pairs come in a random order, so only the word just before gives the second of a pair away.
+    draw = random.Random(0)
+    rows = [(number, " ".join(draw.choices(["oneing reding", "twoing bluing"], k=40))) for number in range(3000)]
     fitted = fit_language_model(documents(spark, rows), Training(warm_up_words=1, warm_up_tokens=5_000))
     texts = [f"{pair} " * 20 for pair in ("oneing reding", "oneing bluing", "twoing bluing", "twoing reding")]
     scores = [row[4] for row in tuples(score_documents(documents(spark, list(enumerate(texts))), fitted))]
