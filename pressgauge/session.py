@@ -12,6 +12,12 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where a later step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join's large side is thinned out at its scan by a Bloom filter of the other's keys: 16 MB for 16 million.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**24),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**24),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**27),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**27),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
