@@ -149,7 +149,8 @@ def with_history(rows: DataFrame, series: Series, features: Sequence[str], scale
 
     padding = F.array_repeat(F.lit(0).cast("float"), len(step) * (length - F.size("history")))
     newest_first = F.concat(F.flatten(F.reverse("history")), padding)
-    return series.sliding(rows, gather, before=length - 1).withColumn("history", newest_first)
+    gathered = series.route(rows, lambda part, plan: plan.sliding(part, gather, before=length - 1))
+    return gathered.withColumn("history", newest_first)
 
 
 @dataclass(frozen=True)

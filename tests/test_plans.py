@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pressgauge.models.attention import with_history
 from pressgauge.operators import market, news, series, smoothing
 from pressgauge.operators.hourly import hourly_measures
 from pressgauge.operators.news import count_documents, extract_rows_of_event
@@ -148,3 +149,20 @@ def test_one_long_symbol_leaves_the_short_ones_their_single_shuffle(spark, make_
     assert sum(node.nodeName() == "Exchange" for node in plan_nodes(union.children().head())) == 1
     assert {symbol for rows in written for (symbol,) in tuples(rows.select("symbol"))} == {"LONG"}
     assert_same_rows(routed.toArrow(), whole, tolerance=1e-12)
+
+
+def test_the_forecasters_histories_of_short_series_are_never_written_out(spark, monkeypatch):
+    columns = "if(id < 60, 'LONG', 'SHORT') AS symbol", "id AS bar_time", "sin(id) AS tone", "cos(id) AS bar_return"
+    rows, written = spark.range(75).selectExpr(*columns), []
+
+    def recorded(part):
+        written.append(materialize(part))
+        return written[-1]
+
+    def histories(task_rows: int) -> list[tuple]:
+        plan = series.Series.measure(rows, ["symbol"], ["bar_time"], task_rows)
+        return tuples(with_history(rows, plan, ["tone"], scale=1.0, length=4))
+
+    monkeypatch.setattr(series, "materialize", recorded)
+    assert histories(task_rows=25) == histories(task_rows=100)
+    assert {symbol for part in written for (symbol,) in tuples(part.select("symbol"))} == {"LONG"}
