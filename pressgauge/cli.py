@@ -11,13 +11,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from pressgauge.models.embedders import HashingEmbedder
 from pressgauge.plans.features import analysis, tables
 from pressgauge.plans.ingest import checks, imports, loads
 from pressgauge.plans.news import entities, events, extracts, interests
 from pressgauge.plans.prices import bars, baselines, indicators
 from pressgauge.plans.scoring import predictions, saved_models
 from pressgauge.plans.training import classifiers, comparisons, forecasters, pipelines, study, tuning
-from pressgauge.plans.vectors import saved, texts
+from pressgauge.plans.vectors import saved, texts, upkeep
 from pressgauge.session import build_session, size_shuffles
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.connections import Connection
@@ -27,7 +28,7 @@ from pressgauge.sources.schemas import SCHEMAS
 from pressgauge.streaming import matching, news, prices
 
 JOB_MODULES = (
-    *(loads, imports, checks, extracts, interests, events, entities, texts, saved),
+    *(loads, imports, checks, extracts, interests, events, entities, texts, saved, upkeep),
     *(bars, indicators, baselines, tables, analysis),
     *(study, classifiers, pipelines, comparisons, tuning, forecasters, saved_models, predictions),
     *(news, matching, prices),
@@ -94,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--location", action="append", type=_assignment, metavar="TABLE=PATH", help="an input table stored elsewhere")
     add("--connect", action="append", type=_assignment, metavar="TABLE=FILE", help="a table's connection, as JSON")
     add("--optional", action="append", type=_assignment, metavar="COLUMN=DEFAULT", help="a column that may be absent")
+    add("--vector-width", dest="embedder", type=_offline_embedder, metavar="WIDTH", help="of the offline embedder")
+    add("--previous-model", help=f"the model that vectors are migrated from (default: {DEFAULTS.previous_model})")
+    add("--max-unused-vectors", type=float, metavar="SHARE", help=f"default: {DEFAULTS.max_unused_vectors}")
     add("--interest", help="what to rank the news by; {country} stands for each country's code")
     add("--top-events", type=int, help=f"events per country in that ranking (default: {DEFAULTS.top_events})")
     add("--reload-day", action="append", type=date.fromisoformat, metavar="DAY", help="an ingestion day to land again")
@@ -116,6 +120,12 @@ def _locations(options: argparse.Namespace) -> dict[str, Location]:
     return {**dict(options.location or ()), **connections}
 
 
+def _offline_embedder(width: str) -> HashingEmbedder:
+    if not width.isdecimal() or int(width) < 1:
+        raise argparse.ArgumentTypeError(f"expected a positive whole number, not {width!r}")
+    return HashingEmbedder(int(width))
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.now(timezone.utc).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment

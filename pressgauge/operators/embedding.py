@@ -22,12 +22,15 @@ logger = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = f"status string, attempts int, wait_seconds int, embedding {PACKED_TYPE}"
 STORED_SCHEMA = f"model_id string, run_no int, text_key binary, text string, embedding {PACKED_TYPE}"
+RUN_SCHEMA = "run_no int, embedded bigint, skipped bigint, failed bigint"
 KEY = ["text_key"]
 # Texts per call of an embedder, which bounds the memory that a task needs for wide, dense vectors.
 TEXTS_PER_CALL = 2048
 TEXTS_PER_TASK = 200_000
 # A commit holds at most this many tasks for every core, and a run saves its progress at least once before its end.
 WAVES_PER_COMMIT, MIN_COMMITS = 4, 2
+# For a batch of at most this share of the store, it pays to find out first which files hold its vectors.
+SMALL_BATCH = 0.25
 
 
 def embed(rows: DataFrame, text: str, embedder: Embedder, keep_text: bool = False) -> DataFrame:
@@ -87,8 +90,8 @@ class EmbeddingStore:
     """
 
     def __init__(self, folder: Folder, embedder: Embedder):
-        self.table = BucketedTable(folder / parameters_name({"model_id": embedder.model_id}), STORED_SCHEMA, "text_key")
-        self._embedder = embedder
+        self._folder, self._embedder = folder, embedder
+        self.table = self._table_of(embedder.model_id)
 
     def read(self) -> DataFrame:
         """This model's ``model_id``, ``run_no``, ``text_key``, ``text`` and ``embedding`` rows."""
@@ -114,8 +117,52 @@ class EmbeddingStore:
         """Adds the stored ``embedding`` of each row's text, or null if there is none."""
         return self._joined(rows, text, _Offer.of(rows, text), SLICE_ROWS)
 
+    def refresh(self, rows: DataFrame, text: str, max_unused: float = 0.0) -> tuple[EmbeddingRun, DataFrame]:
+        """:meth:`add_missing`, and then drops all other texts if they are more than ``max_unused`` of the store.
+
+        Also returns the rows as they were before the drop, each with its ``change``: ``insert``, ``keep``, ``unused``
+        or ``delete``. A column without any text drops nothing, so an outage of its source cannot empty the store.
+        """
+        offer = _Offer.of(rows, text)
+        outcome, stored = self._embed_missing(offer, MIN_COMMITS), self.read()
+        held, used = stored.count(), offer.size - outcome.failed
+        if drops := offer.size > 0 and held - used > max_unused * held:
+            self.table.retain(offer.texts, offer.size)
+            logger.info("Dropped %d of %d vectors as unused", held - used, held)
+        self.table.note(texts=used if drops else held)
+
+        marked = self.table.join(stored, offer.texts.select(*KEY, "count"), offer.size, "left")
+        change = (
+            F.when(F.col("count").isNull(), "delete" if drops else "unused")
+            .when(F.col("run_no") == outcome.run_no, "insert")
+            .otherwise("keep")
+        )
+        return outcome, marked.select(*stored.columns, change.alias("change"))
+
+    def adopt(self, model_id: str) -> EmbeddingRun:
+        """:meth:`add_missing` for all texts that are stored for another model. A new table gets the same buckets."""
+        other = self._table_of(model_id)
+        if not other.exists():
+            raise FileNotFoundError(f"No vectors of the model {model_id!r} are stored in {self._folder.path}")
+        if not self.table.exists():
+            self.table.rewrite(other.buckets)
+        texts = other.scan().select("text", *KEY, F.lit(1).alias("count"))
+        return self._embed_missing(_Offer(texts, texts.count()), MIN_COMMITS)
+
+    def beside(self, model_id: str) -> DataFrame:
+        """Each ``text`` of another model with its vector as ``previous``, and this one's ``run_no`` and ``embedding``.
+
+        Tables with the same buckets are joined without any shuffle.
+        """
+        other = self._table_of(model_id).read().select(*KEY, "text", F.col("embedding").alias("previous"))
+        return other.join(self.read().select(*KEY, "run_no", "embedding").hint("merge"), KEY, "left")
+
+    def _table_of(self, model_id: str) -> BucketedTable:
+        return BucketedTable(self._folder / parameters_name({"model_id": model_id}), STORED_SCHEMA, "text_key")
+
     def _stored(self, offer: _Offer) -> DataFrame:
-        return self.table.matching(offer.texts, offer.size).select("text_key", "embedding")
+        is_small = offer.size <= SMALL_BATCH * self.table.notes.get("texts", 0)
+        return self.table.matching(offer.texts, offer.size, skip_files=is_small).select("text_key", "embedding")
 
     def _joined(self, rows: DataFrame, text: str, offer: _Offer, slice_rows: int) -> DataFrame:
         """The store is cut down to the offered texts first, and the rows of a very frequent text are spread."""
@@ -127,12 +174,14 @@ class EmbeddingStore:
 
     def _embed_missing(self, offer: _Offer, min_commits: int) -> EmbeddingRun:
         table, pending, missing = self.table, offer.texts.select("text_key", "text"), offer.size
-        run_no, held = table.notes.get("run_no", 0) + 1, table.notes.get("texts", 0)
-        table.reserve(held + offer.size)
-        table.note(run_no=run_no)
+        run_no = table.notes.get("run_no", 0) + 1
         if run_no > 1:
-            pending = materialize(pending.join(self._stored(offer), KEY, "left_anti"))
+            pending = materialize(pending.join(table.matching(offer.texts, offer.size), KEY, "left_anti"))
             missing = pending.count()
+        # A stopped run has stored more than it noted.
+        held = max(table.notes.get("texts", 0), offer.size - missing)
+        table.reserve(held + missing)
+        table.note(run_no=run_no)
 
         available = cores(table.spark)
         per_commit = self._embedder.texts_per_commit or WAVES_PER_COMMIT * available * TEXTS_PER_TASK

@@ -22,6 +22,8 @@ from pressgauge.sources.snapshots import Snapshot, SnapshotStore
 logger = logging.getLogger(__name__)
 
 ENRICHMENTS = (*SHORT_LISTS, "combined", "embedding")
+# The table of the summaries that a stream has embedded. Their vectors lie only in the vector store.
+STREAMED_SUMMARIES = "live/summaries"
 
 
 class NewsStages:

@@ -14,7 +14,7 @@ from pressgauge.functions.times import time_literal
 from pressgauge.functions.vectors import nonzeros, packed_moment
 from pressgauge.models.arrays import small_table
 from pressgauge.models.embedders import Embedder, FunctionEmbedder, HashingEmbedder, RateLimited, RetryPolicy
-from pressgauge.operators.embedding import embed
+from pressgauge.operators.embedding import RUN_SCHEMA, embed
 from pressgauge.operators.news import summarize
 from pressgauge.plans.news.stages import NewsStages, embedding_store
 from pressgauge.plans.run import Run
@@ -24,7 +24,6 @@ from pressgauge.sources.sizing import spread
 
 # How far each of three runs gets: the first stops part of the way, and the others are offered everything.
 RUN_LIMITS = (datetime(2024, 3, 1), None, None)
-RUN_SCHEMA = "run_no int, embedded bigint, skipped bigint, failed bigint"
 
 
 class UnreliableService(FunctionEmbedder):

@@ -36,6 +36,8 @@ class Settings:
         reuse_forecast_table: Whether training and scoring jobs read the forecast table in ``store_dir`` as it is,
             instead of building it from the current news and prices.
         embedder: What turns summaries into vectors.
+        previous_model: The id of the embedder whose stored texts a migration embeds anew.
+        max_unused_vectors: The share of the vector store that may be unused before a refresh drops it.
         interest: What the user wants to read about, with ``{country}`` where a country's code goes.
         top_events: How many events per country a ranking by interest lists.
         vector_model: The hosted model whose saved vectors are attached to events.
@@ -61,6 +63,8 @@ class Settings:
     enriched_expiry: timedelta = timedelta(days=7)
     reuse_forecast_table: bool = False
     embedder: Embedder = HashingEmbedder()
+    previous_model: str = HashingEmbedder().model_id
+    max_unused_vectors: float = 0.05
     interest: str = "Economic growth and technology sector in {country}"
     top_events: int = 100
     vector_model: str = "text-32"
@@ -81,6 +85,8 @@ class Settings:
             raise ValueError("as_of must be a UTC time without a zone")
         if self.lookback_hours <= 0:
             raise ValueError("lookback_hours must be positive")
+        if not 0 <= self.max_unused_vectors <= 1:
+            raise ValueError("max_unused_vectors must be a share from 0 to 1")
         if unknown := sorted(self.locations.keys() - SCHEMAS.keys()):
             raise ValueError(f"Unknown input table {unknown[0]!r}; choose from: {', '.join(SCHEMAS)}")
 

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -19,6 +19,8 @@ MIN_BUCKETS, MAX_BUCKETS = 8, 2**16
 GROWTH = 4
 # Up to this many keys are looked up by a filter. Bloom filters err so rarely that most row groups are then skipped.
 MAX_LISTED_KEYS, FALSE_HIT_RATE = 2_000, 1e-5
+# Up to this many files can be picked out by a filter on the hash of their name.
+MAX_LISTED_FILES, FILE_HASH = 2 * MAX_BUCKETS, "xxhash64(_metadata.file_name)"
 
 
 class BucketedTable(Table):
@@ -48,18 +50,32 @@ class BucketedTable(Table):
             )
             return self.spark.table(name)
 
-    def matching(self, keys: DataFrame, count: int) -> DataFrame:
+    def scan(self) -> DataFrame:
+        """The rows as plain Parquet. Those of :meth:`read` count as placed even where tasks mix their buckets."""
+        return super().read().select(*self.schema.names)
+
+    def matching(self, keys: DataFrame, count: int, skip_files: bool = False) -> DataFrame:
         """The stored rows for ``count`` distinct keys.
 
         A few keys become a filter, by which the scan skips buckets and row groups. More are sent to their buckets and
-        held in a hash table there, past which the stored rows stream unsorted.
+        held in a hash table there, past which the stored rows stream unsorted. With ``skip_files``, a pass over the
+        key column first finds the files that hold any of them, and the other columns are read only there.
         """
-        keys = keys.select(self._key)
-        if count > MAX_LISTED_KEYS:
-            fits_in_memory = count <= GROWTH * BUCKET_ROWS * self.buckets
-            return self.read().join(keys.hint("shuffle_hash" if fits_in_memory else "merge"), self._key, "left_semi")
-        listed = ", ".join(f"X'{key.hex()}'" for (key,) in collect_bounded(keys, MAX_LISTED_KEYS, "keys"))
-        return self.read().where(f"{self._key} IN ({listed})" if listed else "false")
+        keys, stored = keys.select(self._key), self.read()
+        if count <= MAX_LISTED_KEYS:
+            listed = collect_bounded(keys, MAX_LISTED_KEYS, "keys")
+            return stored.where(_among(self._key, [f"X'{key.hex()}'" for (key,) in listed]))
+        if skip_files and self.exists():
+            found = self.join(stored.selectExpr(self._key, f"{FILE_HASH} AS file"), keys, count, "left_semi")
+            files = found.select("file").distinct().take(MAX_LISTED_FILES + 1)
+            if len(files) <= MAX_LISTED_FILES:
+                stored = stored.where(_among(FILE_HASH, [f"{file}L" for (file,) in files]))
+        return self.join(stored, keys, count, "left_semi")
+
+    def join(self, stored: DataFrame, batch: DataFrame, count: int, how: str) -> DataFrame:
+        """Joins rows from :meth:`read`, where they lie, with a batch of ``count`` distinct keys."""
+        fits_in_memory = count <= GROWTH * BUCKET_ROWS * self.buckets
+        return stored.join(batch.hint("shuffle_hash" if fits_in_memory else "merge"), self._key, how)
 
     def reserve(self, rows: int) -> None:
         """Makes sure that the table exists and has enough buckets for so many rows in all."""
@@ -69,13 +85,16 @@ class BucketedTable(Table):
 
     def rewrite(self, buckets: int | None = None) -> None:
         """Writes the table anew with one file per bucket. After many small appends that makes reading faster."""
-        name, buckets = new_folder_name(), buckets or self.buckets or MIN_BUCKETS
-        (self.folder / name).create()
-        if self.exists():
-            # Read as a bucketed table, the rows would count as placed already although tasks mix their buckets.
-            stored = super().read().select(*self.schema.names)
-            self._write(stored.repartition(buckets, self._key), stored.count(), self.folder / name, buckets)
-        self.commit([name], StructType.fromDDL(self._columns), {**self.notes, "buckets": buckets})
+        buckets = buckets or self.buckets or MIN_BUCKETS
+        with self._successor(buckets) as folder:
+            if self.exists():
+                stored = self.scan()
+                self._write(stored.repartition(buckets, self._key), stored.count(), folder, buckets)
+
+    def retain(self, keys: DataFrame, count: int) -> None:
+        """Writes the table anew with only the rows of ``count`` distinct keys. No stored row is shuffled."""
+        with self._successor(self.buckets) as folder:
+            self._write(self.join(self.read(), keys.select(self._key), count, "left_semi"), count, folder, self.buckets)
 
     def placed(self, rows: DataFrame, min_tasks: int) -> DataFrame:
         """Deals rows out so that a task holds whole buckets or a part of one. Appending them then needs few files."""
@@ -100,6 +119,14 @@ class BucketedTable(Table):
             rows.write.bucketBy(buckets, self._key).saveAsTable(name, "parquet", path=path, **bloom_filter)
         return path
 
+    @contextmanager
+    def _successor(self, buckets: int) -> Iterator[Folder]:
+        """A new folder, which becomes the table if the block completes."""
+        name = new_folder_name()
+        (self.folder / name).create()
+        yield self.folder / name
+        self.commit([name], StructType.fromDDL(self._columns), {**self.notes, "buckets": buckets})
+
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
         """Spark knows buckets only through the catalog. The entry is external, so dropping it touches no file."""
@@ -108,3 +135,8 @@ class BucketedTable(Table):
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _among(value: str, literals: Sequence[str]) -> str:
+    """As text, a long list reaches Spark in one call."""
+    return f"{value} IN ({', '.join(literals)})" if literals else "false"

@@ -13,7 +13,7 @@ from pressgauge.operators.hourly import hourly_measures
 from pressgauge.operators.keys import first_arrivals
 from pressgauge.operators.news import ARTICLE, EVENT_ORDER, by_country, extract_rows_of_event, parse_events
 from pressgauge.operators.totals import MEASURED, TOTALS, measures_from, news_totals
-from pressgauge.plans.news.stages import embedding_store
+from pressgauge.plans.news.stages import STREAMED_SUMMARIES, embedding_store
 from pressgauge.plans.run import Run
 from pressgauge.settings import DEFAULTS, Settings
 from pressgauge.sources.files import materialize
@@ -85,7 +85,7 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
 def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarizes annotations as they arrive and embeds each summary that the vector store does not hold yet."""
     run = Run(spark, data_dir, settings)
-    table = run.keyed_table("live/summaries", ["gkgrecordid"], Layout.by_day("ingested_at"))
+    table = run.keyed_table(STREAMED_SUMMARIES, ["gkgrecordid"], Layout.by_day("ingested_at"))
     docs, vectors = open_feed(run, "news_docs").withColumns(short_lists()), embedding_store(run)
     combined = summary(unpack_time(F.col("gkg_date")).cast("date")).alias("combined")
     summaries = docs.select("gkgrecordid", "ingested_at", combined)

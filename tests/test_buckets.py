@@ -70,3 +70,26 @@ def test_buckets_grow_with_the_store_and_a_rewrite_leaves_one_file_each(spark, t
     store.table.rewrite()
     assert store.table.buckets == len(store.read().inputFiles()) == 32
     assert store.read().count() == 300 and tuples(store.read().where("run_no = 1")) == first
+
+
+def test_a_small_batch_reads_vectors_only_in_the_files_that_hold_its_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_LISTED_KEYS", 0)
+    store = EmbeddingStore(Folder(spark, str(tmp_path)), HashingEmbedder())
+    store.add_missing(texts(spark, 0, 8_000), "summary", min_commits=4)
+    # As on a usual day: new texts, and one that was stored long ago.
+    found = store.vectors_of(texts(spark, 7_999, 8_080), "summary")
+    fetched = tuples(found)
+    assert len(fetched) == 81
+    assert measured(found, "Scan", "numOutputRows", "embedding") < 80 + 1.3 * 8_000 / (4 * store.table.buckets)
+    assert measured(found, "Exchange", "shuffleRecordsWritten", "embedding") == 0
+
+    monkeypatch.setattr(buckets, "MAX_LISTED_FILES", 1)
+    assert tuples(store.vectors_of(texts(spark, 7_999, 8_080), "summary")) == fetched
+
+
+def test_offering_stored_texts_again_does_not_grow_the_buckets(spark, tmp_path, monkeypatch):
+    store = EmbeddingStore(Folder(spark, str(tmp_path)), HashingEmbedder())
+    store.add_missing(texts(spark, 0, 150), "summary")
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
+    store.add_missing(texts(spark, 0, 150), "summary")
+    assert store.table.buckets == 8 and store.table.unused_folders() == []
