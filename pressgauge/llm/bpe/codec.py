@@ -5,13 +5,11 @@ each text's words.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -20,11 +18,10 @@ from pressgauge.llm import ragged
 from pressgauge.llm.batches import SLICE_BYTES, Batches, map_batches, text_slices
 from pressgauge.llm.bpe.ranks import Ranks
 from pressgauge.llm.bpe.replay import encode_words
+from pressgauge.llm.bpe.splitting import SPLIT_PATTERN, split_texts
 from pressgauge.llm.corpus import texts_of
 from pressgauge.sources.sizing import spread
 
-# How the published 50,000-token byte-level vocabularies split a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The text that one replay covers. More of it has fewer distinct words per byte, but needs more memory.
 REPLAY_BYTES = 16 << 20
 
@@ -78,13 +75,13 @@ class _Stretch:
 
     def __init__(self, pattern: str):
         self.size = 0
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
         self._numbers: dict[str, int] = defaultdict(count().__next__)
         self._pieces: list[tuple[list[int | None], np.ndarray, np.ndarray]] = []
 
     def add(self, piece: pa.RecordBatch) -> None:
         number = self._numbers.__getitem__
-        words = [np.fromiter(map(number, self._split(text)), np.int32) for text in piece["text"].to_pylist()]
+        words = [np.fromiter(map(number, found), np.int32) for found in split_texts(piece["text"], self._pattern)]
         counts = np.fromiter(map(len, words), np.int64)
         self._pieces.append((piece["doc_id"].to_pylist(), np.concatenate(words), counts))
         self.size += piece.nbytes
@@ -98,9 +95,3 @@ class _Stretch:
             lengths = ragged.sums(found.value_lengths().to_numpy(), counts, np.int64)
             ids = ragged.to_lists(found.flatten(), lengths)
             yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids})
-
-    def _split(self, text: str) -> Iterable[str]:
-        # A list of all matches is faster, but takes many times the memory of the text.
-        if len(text) <= SLICE_BYTES and not self._pattern.groups:
-            return self._pattern.findall(text)
-        return (match[0] for match in self._pattern.finditer(text))

@@ -13,15 +13,18 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pressgauge.llm.bpe.codec import SPLIT_PATTERN, decode_ids, encode_texts
+from pressgauge.llm.bpe.codec import decode_ids, encode_texts
 from pressgauge.llm.bpe.ranks import Ranks
 from pressgauge.llm.bpe.replay import encode_words
+from pressgauge.llm.bpe.splitting import SPLIT_PATTERN, split_texts
 from pressgauge.llm.queries import RANKS_FILE, encode_and_decode
 from tests.compare import tuples
 from tests.llm.made_up import documents, odd_rows, prose, table, unordered
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 AWKWARD = ["it's  I'LL   \n\n x \t", "<|endoftext|>", "a\x1c\x1c b\x85\x85c", "1234567 ½ ٣", "=" * 999, "日本語のテキスト"]
+# A letter and a digit that are newer than the library's Unicode tables.
+AWKWARD += ["a\U000323b0's \u088f'll", "1\U00011de0't"]
 
 
 @cache
@@ -43,6 +46,14 @@ def test_the_replay_equals_the_library_for_ranks_in_any_order(merged, words):
     assert found.to_pylist() == [library.encode_ordinary(word) for word in words]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(kind):
+    everything = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    library = tiktoken.Encoding("made up", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    (found,) = split_texts(pa.array([everything]), kind)
+    assert not set(found) ^ set(bytes(library.encode_ordinary(everything)).decode())
+
+
 def test_a_merge_of_lower_rank_that_opens_up_goes_first():
     ranks = Ranks.of(BYTES | {b"aba": 256, b"ab": 257, b"aa": 258})
     assert encode_words(pa.array([b"abab", b"aaaaa", b""]), ranks).to_pylist() == [[256, 98], [258, 258, 97], []]
