@@ -83,18 +83,39 @@ def _scored(anchors: pa.Table, rows: pa.Table) -> Iterator[Scored]:
         return pa.concat_arrays([*anchors[name].chunks, *rows[name].chunks])
 
     anchor_labels, labels = np.split(of_both("label").dictionary_encode().indices.to_numpy(), [len(anchors)])
-    left, right = np.split(_as_matrix(of_both("vector")), [len(anchors)])
-    ids, step = rows["id"].to_numpy(), max(1, SCORES_AT_ONCE // len(rows))
-    for first in range(0, len(anchors), step):
-        scores = (left[first : first + step] @ right.T).astype(np.int64)
-        details = anchors.drop_columns("vector").slice(first, step).to_pylist()
-        for anchor, own_scores, label in zip(details, scores, anchor_labels[first:]):
-            yield Scored(anchor, ids, own_scores, labels == label)
-
-
-def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Rows padded with zeros. Doubles multiply much faster, and are used where they hold every sum exactly."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()))
-    matrix[ragged.owners(lengths), ragged.ranges(0, lengths)] = vectors.flatten().to_numpy()
-    return matrix if np.einsum("ij,ij->i", matrix, matrix).max() < 2**52 else matrix.astype(np.int64)
+    ids, details = rows["id"].to_numpy(), anchors.drop_columns("vector").to_pylist()
+    for anchor, scores, label in zip(details, inner_products(of_both("vector"), len(anchors)), anchor_labels):
+        yield Scored(anchor, ids, scores, labels == label)
+
+
+def inner_products(vectors: pa.ListArray, anchors: int) -> Iterator[np.ndarray]:
+    """For each of the first ``anchors`` vectors, its exact products with all that follow those."""
+    (_, leading), *further = _slabs(vectors)
+    step = max(1, SCORES_AT_ONCE // (len(vectors) - anchors))
+    for first in range(0, anchors, step):
+        end = min(first + step, anchors)
+        scores = (leading[first:end] @ leading[anchors:].T).astype(np.int64)
+        for reaching, matrix in further:
+            start, stop, rest = np.searchsorted(reaching, [first, end, anchors])
+            cells = np.ix_(reaching[start:stop] - first, reaching[rest:] - anchors)
+            scores[cells] += (matrix[start:stop] @ matrix[rest:].T).astype(np.int64)
+        yield from scores
+
+
+def _slabs(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ranges of components as matrices, each with the places of the vectors that reach into it.
+
+    The first range has the mean length and all vectors, and each further one doubles the length covered. So padding
+    at most triples a tile, even if one of its vectors is far longer than the others.
+    """
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    # Doubles multiply much faster, and are used where they hold every sum exactly.
+    kind = np.float64 if ragged.sums(np.square(values, dtype=np.float64), lengths).max() < 2**52 else np.int64
+    offsets, reaching = ragged.bounds(lengths), np.arange(len(vectors))
+    start, stop = 0, math.ceil(lengths.mean())
+    while len(reaching):
+        widths = np.minimum(lengths[reaching], stop) - start
+        matrix = np.zeros((len(reaching), widths.max()), kind)
+        matrix[np.arange(widths.max()) < widths[:, None]] = values[ragged.ranges(offsets[reaching] + start, widths)]
+        yield reaching, matrix
+        reaching, start, stop = np.flatnonzero(lengths > stop), stop, 2 * stop
