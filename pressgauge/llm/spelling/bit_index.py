@@ -58,6 +58,7 @@ class PositionIndex:
 
         longer = np.packbits(np.pad(self.is_longer, (0, -len(first) % LANE_BITS)), bitorder="little").view("<u8")
         exact = before(end) & ~before(first) & np.where(self.is_longer[word], ~longer[lane], EVERYBODY)
+        exact &= before(np.arange(len(first))) | ~before(np.arange(len(first)) + 1)
         replaced = inserted = deleted = NOBODY
         for position in range(self.length + 1):
             if position == self.length:
@@ -68,11 +69,18 @@ class PositionIndex:
             inserted = (inserted | first_error) & having(self._one_later[position])
             deleted = (deleted | first_error) & having(self._one_earlier[position])
             exact &= agrees
+            # A word is not in its own sets, so most lanes are empty after a few letters and need no further work.
+            alive = np.flatnonzero(exact | replaced | inserted | deleted)
+            word, lane = word[alive], lane[alive]
+            exact, replaced, inserted, deleted = (bits[alive] for bits in (exact, replaced, inserted, deleted))
+            if not len(alive):
+                break
 
         near = replaced | inserted | deleted
-        lowest = np.where(near > 0, lane * LANE_BITS + np.bitwise_count(~near & (near - 1)), len(first) - 1)
-        counts = ragged.sums(np.bitwise_count(near), spans, np.int64)
-        return counts, np.minimum.reduceat(lowest, ragged.bounds(spans)[:-1])
+        counts, lowest = np.zeros(len(first), np.int64), np.full(len(first), len(first) - 1)
+        np.add.at(counts, word, np.bitwise_count(near).astype(np.int64))
+        np.minimum.at(lowest, word, lane * LANE_BITS + np.bitwise_count(~near & (near - 1)))
+        return counts, lowest
 
     def _rows_of(self, slots: np.ndarray) -> np.ndarray:
         rows = np.searchsorted(self._slots, slots)

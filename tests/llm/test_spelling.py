@@ -58,6 +58,20 @@ def test_the_index_finds_exactly_the_near_words_of_each_group(length, draw, at_e
     assert [words[first] for first in firsts[counts > 0]] == [near[0] for near in expected if near]
 
 
+def test_long_words_are_read_only_until_no_candidate_is_left():
+    class CountedBitsets(np.ndarray):
+        reads = 0
+
+        def take(self, cells):
+            CountedBitsets.reads += 1
+            return np.asarray(self).take(cells)
+
+    index = PositionIndex(pa.array([start + "x" * 100_000 for start in ("abc", "def")]), 100_003)
+    index.bitsets = index.bitsets.view(CountedBitsets)
+    counts, _ = index.near_words(np.array([2]), np.full(2, True))
+    assert counts.tolist() == [0, 0] and CountedBitsets.reads < 20
+
+
 @pytest.mark.parametrize("index_words", [4096, 10], ids=["whole lengths", "split groups"])
 def test_variants_equal_those_of_trying_every_edit(spark, index_words):
     draw = random.Random(0)
