@@ -22,7 +22,7 @@ END_WORD = 0
 GROUP_EXAMPLES, NOISE_SAMPLES, BATCH_GROUPS = 16, 5, 128
 # AdaGrad's step size, and the squared gradient that a vector starts with, which makes a rare word's steps small.
 RATE, FIRST_SQUARE = 0.1, 0.1
-SCORING_TOKENS = 1 << 18
+SCORING_TOKENS = 1 << 12
 # Single precision holds the exponential of any score up to this.
 MAX_SCORE = 60
 
@@ -67,26 +67,35 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The natural log of each word's probability, normalised on every level by batched matrix products."""
         outputs = self.weights[self.levels[0].first_row : -len(self._positions)]
-        longest, result = np.einsum("ij,ij->i", outputs, outputs).max() ** 0.5, np.zeros(len(words))
-        for step in (slice(first, first + SCORING_TOKENS) for first in range(0, len(words), SCORING_TOKENS)):
-            nodes, predicted = words[step], self._predicted(self.weights.take(contexts[step], 0))
+        longest, result = np.einsum("ij,ij->i", outputs, outputs).max() ** 0.5, np.empty(len(words))
+        # A family is a range of classes, so one sort brings together the words with one parent on every level.
+        order, _ = self.levels[0].by_parent(words)
+        for places in (order[first : first + SCORING_TOKENS] for first in range(0, len(words), SCORING_TOKENS)):
+            nodes, predicted = words[places], self._predicted(self.weights.take(contexts.take(places, 0), 0))
             greatest = np.einsum("ij,ij->i", predicted, predicted) ** 0.5 * longest
-            predicted /= np.maximum(greatest / MAX_SCORE, 1)[:, None]
+            predicted *= (1 / math.log(2) / np.maximum(greatest / MAX_SCORE, 1))[:, None]
+            bits = np.zeros(len(places))
             for level in self.levels:
-                result[step] += level.log_probabilities(self.weights, predicted, nodes)
+                bits += level.log2_probabilities(self.weights, predicted, nodes)
                 nodes = level.parents[nodes]
+            result[places] = bits * math.log(2)
         return np.minimum(result, 0)
 
-    def trained(self, examples: Iterable[tuple[np.ndarray, np.ndarray]], rows: np.ndarray, seed: int) -> "LogBilinear":
-        """The model after one pass over pieces of contexts and words. Word ``i`` uses the vectors of ``rows[i]``."""
+    def trained(self, pieces: Iterable[tuple[np.ndarray, np.ndarray]], rows: np.ndarray, seed: int) -> "LogBilinear":
+        """The model after one pass over pieces, each the words of some texts and how many of them each text has.
+
+        Word ``i`` uses the vectors of ``rows[i]``.
+        """
         random, model = np.random.default_rng(seed), replace(self, weights=self.weights.copy())
         squares, places = np.full(len(self.weights), FIRST_SQUARE, np.float32), np.empty(len(self.weights), np.intp)
-        for contexts, words in examples:
-            for batch in self._batches(rows[contexts], words, rows, random):
+        for words, counts in pieces:
+            for batch in self._batches(words, counts, rows, random):
                 touched, gradients = _summed_by_row(*model.gradient(batch), places)
-                squares[touched] += np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
-                gradients *= (RATE / np.sqrt(squares[touched]))[:, None]
-                model.weights[touched] = model.weights.take(touched, 0) - gradients
+                grown = squares[touched] + np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
+                squares[touched] = grown
+                gradients *= (-RATE / np.sqrt(grown))[:, None]
+                gradients += model.weights.take(touched, 0)
+                _whole_rows(model.weights).put(touched, _whole_rows(gradients))
         return model
 
     def untied(self, rows: np.ndarray) -> "LogBilinear":
@@ -106,44 +115,46 @@ class LogBilinear:
         by_prediction = (own_error[..., None] * own + shared_error @ shared).reshape(-1, width)
         by_prediction[:, -1] = 0
         position_rows = np.arange(len(self.weights) - len(self._positions), len(self.weights))
-        slopes = (
-            by_prediction @ self._positions.T,
-            own_error[..., None] * predicted,
-            shared_error.mT @ predicted,
-            inputs.reshape(len(by_prediction), -1).T @ by_prediction,
-        )
-        rows = np.concatenate([*batch[:3], position_rows], axis=None)
-        return rows, np.concatenate(slopes, axis=None).reshape(-1, width)
+        parts = *batch[:3], position_rows
+        rows = np.concatenate(parts, axis=None)
+        slopes = np.empty((len(rows), width), own.dtype)
+        of_inputs, of_own, of_shared, of_positions, _ = np.split(slopes, np.cumsum([part.size for part in parts]))
+        np.matmul(by_prediction, self._positions.T.copy(), out=of_inputs.reshape(len(by_prediction), -1))
+        np.multiply(own_error[..., None], predicted, out=of_own.reshape(own.shape))
+        np.matmul(shared_error.mT, predicted, out=of_shared.reshape(shared.shape))
+        np.matmul(by_prediction.T, inputs.reshape(len(by_prediction), -1), out=of_positions.T)
+        return rows, slopes
 
     @property
     def _positions(self) -> np.ndarray:
         return self.weights[-self.context * self.weights.shape[1] :]
 
     def _predicted(self, inputs: np.ndarray) -> np.ndarray:
-        # BLAS is several times faster with the long side of a product last.
-        predicted = (self._positions.T @ inputs.reshape(-1, len(self._positions)).T).T.copy()
+        predicted = inputs.reshape(-1, len(self._positions)) @ self._positions
         predicted[:, -1] = 1
         return predicted
 
     def _batches(
-        self, contexts: np.ndarray, words: np.ndarray, rows: np.ndarray, random: np.random.Generator
+        self, words: np.ndarray, counts: np.ndarray, rows: np.ndarray, random: np.random.Generator
     ) -> Iterator[Batch]:
         of_words, *upper = self.levels
         order, sizes = of_words.by_parent(words)
-        groups, outputs = -(-sizes // GROUP_EXAMPLES), of_words.first_row + rows
+        groups, own = -(-sizes // GROUP_EXAMPLES), rows[words]
+        # Examples are visited in a random order, so all of one lies in one place in memory.
+        ngrams = np.column_stack([of_words.first_row + own, contexts_of(own, counts, self.context)])
         examples = np.full((groups.sum(), GROUP_EXAMPLES), -1)
         examples.ravel()[ragged.ranges(ragged.bounds(groups)[:-1] * GROUP_EXAMPLES, sizes)] = order
 
         nodes = ragged.owners(groups)
-        true, noise = [], [outputs[of_words.draw(nodes, NOISE_SAMPLES, random)]]
+        true, noise = [], [of_words.first_row + rows[of_words.draw(nodes, NOISE_SAMPLES, random)]]
         for level in upper:
             true.append(level.first_row + nodes)
             nodes = level.parents[nodes].astype(np.intp)
             noise.append(level.first_row + level.draw(nodes, NOISE_SAMPLES, random))
         shared = np.column_stack([*true, *noise])
         for chosen in np.array_split(random.permutation(len(shared)), -(-len(shared) // BATCH_GROUPS)):
-            places = examples[chosen]
-            yield Batch(contexts.take(places, 0), outputs[words[places]], shared[chosen], places >= 0)
+            drawn = ngrams.take(places := examples[chosen], 0)
+            yield Batch(drawn[..., 1:].astype(np.intp), drawn[..., 0].astype(np.intp), shared[chosen], places >= 0)
 
 
 def _summed_by_row(rows: np.ndarray, values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,3 +167,8 @@ def _summed_by_row(rows: np.ndarray, values: np.ndarray, places: np.ndarray) ->
     sums = np.zeros((len(distinct), values.shape[1]), values.dtype)
     np.add.at(sums.ravel(), np.arange(sums.size).reshape(sums.shape).take(places[rows], 0).ravel(), values.ravel())
     return distinct, sums.view(np.float32)
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view in which each row is one element, which NumPy copies in one go."""
+    return matrix.view(f"V{matrix.strides[0]}").ravel()

@@ -6,13 +6,20 @@ softmax over the whole vocabulary.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+from numpy.polynomial import Chebyshev, Polynomial
 
 from pressgauge.llm import ragged
 
 # The scores of one matrix product, which then fit the CPU's caches.
-SCORING_CELLS = 1 << 17
+SCORING_CELLS = 1 << 15
+# The polynomial, highest power first, that stands in for 2 ** x from -0.5 to 0.5.
+POWER_OF_TWO = Chebyshev.interpolate(np.exp2, 4, [-0.5, 0.5]).convert(kind=Polynomial).coef[::-1]
+_MONIC = tuple(np.float32(POWER_OF_TWO / POWER_OF_TWO[0]))
+# Adding this to a single-precision number rounds it, and leaves the biased exponent of 2 to that power in its low bits.
+ROUNDING, MANTISSA_BITS = np.float32(1.5 * 2**23 + 127), 23
 
 
 @dataclass(frozen=True)
@@ -39,17 +46,43 @@ class Level:
         draws = low + (random.random((len(parents), samples)) * (high - low)).astype(np.int64)
         return np.searchsorted(running[1:], draws, side="right")
 
-    def log_probabilities(self, weights: np.ndarray, predicted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The natural log of each node's probability among its siblings, given the vector predicted for its place."""
-        outputs, mass = weights[self.first_row :], (self.mass / self.mass.sum()).astype(np.float32)
-        order, sizes = self.by_parent(nodes)
-        in_order, totals, bounds = predicted.take(order, 0), np.empty(len(nodes)), ragged.bounds(sizes).tolist()
-        for start, stop, first, end in zip(self.edges.tolist(), self.edges[1:].tolist(), bounds, bounds[1:]):
-            step = max(1, SCORING_CELLS // (stop - start))
+    def log2_probabilities(self, weights: np.ndarray, predicted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The binary log of each node's probability among its siblings, whose odds grow as 2 to their score.
+
+        ``predicted`` has a vector per node. Each run of nodes with one parent shares its matrix products.
+        """
+        outputs, parents, totals = weights[self.first_row :], self.parents[nodes], np.empty(len(nodes))
+        bounds = [0, *(np.flatnonzero(np.diff(parents)) + 1).tolist(), len(nodes)]
+        for parent, first, end in zip(parents[bounds[:-1]].tolist(), bounds, bounds[1:]):
+            siblings = slice(*self.edges[parent : parent + 2].tolist())
+            vectors, mass = outputs[siblings], self.shares[siblings]
+            step = max(1, SCORING_CELLS // len(mass))
             for batch in (slice(at, min(at + step, end)) for at in range(first, end, step)):
-                scores = outputs[start:stop] @ in_order[batch].T
-                totals[order[batch]] = mass[start:stop] @ np.exp(scores, out=scores)
-        return np.einsum("ij,ij->i", predicted, outputs.take(nodes, 0)) + np.log(mass[nodes] / totals)
+                totals[batch] = sums_of_powers(mass, vectors @ predicted[batch].T)
+        return np.einsum("ij,ij->i", predicted, outputs.take(nodes, 0)) + np.log2(self.shares[nodes] / totals)
+
+    @cached_property
+    def shares(self) -> np.ndarray:
+        return (self.mass / self.mass.sum()).astype(np.float32)
+
+
+def sums_of_powers(weights: np.ndarray, exponents: np.ndarray) -> np.ndarray:
+    """``weights @ 2 ** exponents`` to four parts in a million, for single-precision exponents from -120 to 120.
+
+    On many processors NumPy computes exponentials one at a time, but plain arithmetic many at once. The exponents are
+    overwritten.
+    """
+    whole = exponents + ROUNDING
+    powers = whole - ROUNDING
+    exponents -= powers
+    np.add(exponents, _MONIC[1], out=powers)
+    for coefficient in _MONIC[2:]:
+        powers *= exponents
+        powers += coefficient
+    bits = whole.view(np.int32)
+    bits <<= MANTISSA_BITS
+    powers *= whole
+    return (weights * float(POWER_OF_TWO[0])) @ powers
 
 
 def levels_of(mass: np.ndarray, first_row: int) -> tuple[Level, ...]:

@@ -33,17 +33,17 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary, network, lexicon = model.vocabulary, model.network, model.vocabulary.lexicon
 
     def score(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        tokens = tokens_of(texts)
-        words = lexicon.of(tokens.distinct)[tokens.codes]
-        counts = np.where(words < len(lexicon.tokens), lexicon.mass[words] - 1, 0)
-        of_words = network.log_probabilities(contexts_of(words, tokens.counts, network.context), words)
-        unlisted = ragged.sums(counts == 0, tokens.counts, np.int64)
+        tokens, lengths = tokens_of(texts)
+        words = lexicon.of(tokens)
+        is_known = ((np.arange(len(lexicon.mass)) < len(lexicon.tokens)) & (lexicon.mass > 1))[words]
+        known, log_mass = ragged.sums(is_known, lengths, np.int64), np.log10(lexicon.mass)[words]
+        of_words = network.log_probabilities(contexts_of(words, lengths, network.context), words)
         return {
-            "n_tokens": tokens.counts,
-            "known": tokens.counts - unlisted,
-            "log_counts": ragged.sums(np.log10(counts + 1), tokens.counts),
-            "log_per_count": ragged.sums(of_words - np.log(lexicon.mass)[words], tokens.counts) / np.log(10),
-            "unlisted": ragged.to_lists(tokens.distinct.take(tokens.codes[counts == 0]), unlisted),
+            "n_tokens": lengths,
+            "known": known,
+            "log_counts": ragged.sums(log_mass * is_known, lengths),
+            "log_per_count": ragged.sums(of_words / np.log(10) - log_mass, lengths),
+            "unlisted": ragged.to_lists(tokens.filter(~is_known), lengths - known),
         }
 
     outputs = "n_tokens long, known long, log_counts double, log_per_count double, unlisted array<string>"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.llm.batches import Batches, map_batches, text_slices
 from pressgauge.llm.corpus import texts_of, uniform
-from pressgauge.llm.language_model.bilinear import LogBilinear, contexts_of
+from pressgauge.llm.language_model.bilinear import LogBilinear
 from pressgauge.llm.language_model.vocabulary import LOOKUP_BYTES, Lexicon, Vocabulary, count_vocabulary, tokens_of
 from pressgauge.session import MAX_PARTITIONS
 from pressgauge.sources.sizing import spread
@@ -96,7 +96,7 @@ class _Pass:
     def changes(self, batches: Batches) -> Batches:
         """Slabs of the weights' changes. Each row of a slab ends in whether it changed at all."""
         network, replica = self.start(), TaskContext.get().partitionId()
-        trained = network.trained(self._examples(batches, network.context), self.rows, self.seed + replica)
+        trained = network.trained(self._pieces(batches), self.rows, self.seed + replica)
         for first in range(0, len(network.weights), SLAB_ROWS):
             rows = slice(first, first + SLAB_ROWS)
             steps = np.rint((trained.weights[rows] - network.weights[rows]) / RESOLUTION)
@@ -104,11 +104,10 @@ class _Pass:
                 slab = np.column_stack([steps, steps.any(axis=1)]).astype(np.int32)
                 yield pa.record_batch({"replica": [replica], "first": [first], "slab": [slab.tobytes()]})
 
-    def _examples(self, batches: Batches, context: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _pieces(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for piece in text_slices(batches, LOOKUP_BYTES):
-            tokens = tokens_of(piece["text"])
-            words = self.lexicon.of(tokens.distinct)[tokens.codes]
-            yield from [(contexts_of(words, tokens.counts, context), words)] * self.repeats
+            tokens, lengths = tokens_of(piece["text"])
+            yield from [(self.lexicon.of(tokens), lengths)] * self.repeats
 
 
 def _mean_changes(work: _Pass, texts: DataFrame, replicas: int, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.llm.batches import map_batches, text_slices
-from pressgauge.llm.words import Words
 from pressgauge.sources.files import materialize
 
 # The token that ends every text. No word is empty.
@@ -24,11 +23,12 @@ COUNT_BYTES = 10 << 20
 LOOKUP_BYTES = 4 << 20
 
 
-def tokens_of(texts: pa.Array) -> Words:
-    """The words of each text with A to Z in lower case, followed by ``END``."""
-    words = Words.of(pc.ascii_lower(texts))
-    codes = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
-    return Words(pa.concat_arrays([words.distinct, pa.array([END])]), codes, words.counts + 1)
+def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of each text with A to Z in lower case, followed by ``END``, and how many tokens each text has."""
+    # A closing space splits off one empty token.
+    closed = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), END, " ")
+    lists = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+    return lists.flatten(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -75,8 +75,8 @@ def count_vocabulary(texts: DataFrame, max_common: int) -> Vocabulary:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, COUNT_BYTES):
-            tokens = tokens_of(piece["text"])
-            yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
+            tokens, _ = tokens_of(piece["text"])
+            yield pa.record_batch(tokens.value_counts().flatten(), names=["token", "count"])
 
     partial = map_batches(texts.select("text"), count, "token string, count long")
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))

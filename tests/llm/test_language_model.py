@@ -12,8 +12,10 @@ import pytest
 
 from pressgauge.llm.language_model import training
 from pressgauge.llm.language_model.bilinear import NOISE_SAMPLES, Batch, LogBilinear
+from pressgauge.llm.language_model.levels import sums_of_powers
 from pressgauge.llm.language_model.scoring import score_documents
 from pressgauge.llm.language_model.training import Training, fit_language_model
+from pressgauge.llm.language_model.vocabulary import tokens_of
 from tests.compare import tuples
 from tests.llm.made_up import WORD, dicts, documents, odd_rows, prose
 
@@ -136,6 +138,28 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
     np.testing.assert_allclose(found.ravel(), slopes, atol=1e-6)
 
 
+def test_tokens_equal_those_of_the_pattern_whatever_the_white_space():
+    texts = ["", " ", "\t\n", "A", " a  B\r\n", "a\x0b\x0cb ", "É\u00a0é\x1c\x00", ""]
+    found, lengths = tokens_of(pa.array(texts))
+    assert found.to_pylist() == [token for text in texts for token in tokens(text)]
+    assert lengths.tolist() == [len(tokens(text)) for text in texts]
+
+
+def test_powers_of_two_are_right_to_four_parts_in_a_million():
+    exponents = np.linspace(-120, 120, 1_000_001, dtype=np.float32)
+    found = sums_of_powers(np.ones(1, np.float32), exponents[None].copy())
+    np.testing.assert_allclose(found, np.exp2(exponents.astype(float)), rtol=4e-6)
+
+
+def test_a_large_vocabulary_adds_up_to_one_even_with_extreme_weights():
+    draw, size = np.random.default_rng(0), 20_000
+    network = LogBilinear.initial(10**9 // np.arange(1, size + 1) ** 2, context=3, width=16, seed=0)
+    for deviation in (0.3, 30):
+        shaken = replace(network, weights=np.float32(draw.normal(0, deviation, network.weights.shape)))
+        found = shaken.log_probabilities(np.tile([7, 0, 300], (size, 1)), draw.permutation(size))
+        assert np.isfinite(found).all() and np.exp(found).sum() == pytest.approx(1, abs=2e-5)
+
+
 def test_a_model_of_nothing_gives_even_odds(spark):
     untrained = fit_language_model(documents(spark, []))
     found = score_documents(documents(spark, [(1, "a b")]), untrained)
