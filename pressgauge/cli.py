@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime, timezone
@@ -11,7 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from pressgauge.models.embedders import HashingEmbedder
+from pressgauge.models.embedders import Embedder, HashingEmbedder
+from pressgauge.models.outages import ModelUnavailableError
 from pressgauge.plans.features import analysis, tables
 from pressgauge.plans.ingest import checks, imports, loads
 from pressgauge.plans.news import entities, events, extracts, interests
@@ -61,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         size_shuffles(spark, size)
     try:
         result = jobs()[options.job](spark, options.data_dir, settings)
-    except (SchemaError, FileNotFoundError, imports.RequestFailedError) as error:
+    except (SchemaError, FileNotFoundError, ModelUnavailableError, imports.RequestFailedError) as error:
         logging.error("%s", error, exc_info=error.__cause__)
         return 1
     if options.output:
@@ -95,7 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--location", action="append", type=_assignment, metavar="TABLE=PATH", help="an input table stored elsewhere")
     add("--connect", action="append", type=_assignment, metavar="TABLE=FILE", help="a table's connection, as JSON")
     add("--optional", action="append", type=_assignment, metavar="COLUMN=DEFAULT", help="a column that may be absent")
-    add("--vector-width", dest="embedder", type=_offline_embedder, metavar="WIDTH", help="of the offline embedder")
+    either = parser.add_mutually_exclusive_group().add_argument
+    either("--embedder", type=_named_embedder, metavar="MODULE:NAME", help="an embedder in a module of your own")
+    either("--vector-width", dest="embedder", type=_offline_embedder, metavar="WIDTH", help="of the offline embedder")
     add("--previous-model", help=f"the model that vectors are migrated from (default: {DEFAULTS.previous_model})")
     add("--max-unused-vectors", type=float, metavar="SHARE", help=f"default: {DEFAULTS.max_unused_vectors}")
     add("--interest", help="what to rank the news by; {country} stands for each country's code")
@@ -120,6 +124,16 @@ def _locations(options: argparse.Namespace) -> dict[str, Location]:
     return {**dict(options.location or ()), **connections}
 
 
+def _named_embedder(name: str) -> Embedder:
+    try:
+        embedder = pkgutil.resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot load {name!r}: {error}") from error
+    if inspect.isclass(embedder) or not isinstance(embedder, Embedder):
+        raise argparse.ArgumentTypeError(f"{name!r} is not an instance of an embedder")
+    return embedder
+
+
 def _offline_embedder(width: str) -> HashingEmbedder:
     if not width.isdecimal() or int(width) < 1:
         raise argparse.ArgumentTypeError(f"expected a positive whole number, not {width!r}")

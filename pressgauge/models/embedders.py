@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple, Protocol
+from typing import ClassVar, NamedTuple, Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from pressgauge.functions.vectors import pack
 logger = logging.getLogger(__name__)
 
 DEFAULT_WIDTH = 1536
+# The most texts that an embedder gets at once, which bounds the memory that a task needs for wide, dense vectors.
+STEP_TEXTS = 2048
 # Lowers A to Z and turns every character that separates tokens into a space.
 SEPARATORS = b"\t\n\r.,:;"
 NORMALIZE = bytes.maketrans(ascii_uppercase.encode() + SEPARATORS, ascii_lowercase.encode() + b" " * len(SEPARATORS))
@@ -28,7 +30,7 @@ BatchModel = Callable[[list[str]], Sequence[Sequence[float]]]
 
 
 class Outcome(NamedTuple):
-    """What became of each text. ``status`` is ``ok``, ``empty``, ``rate_limited`` or ``failed``."""
+    """What became of each text. ``status`` is ``ok``, ``empty``, ``rate_limited``, ``failed`` or ``unavailable``."""
 
     status: pa.Array
     attempts: pa.Array
@@ -36,17 +38,20 @@ class Outcome(NamedTuple):
     embedding: pa.Array
 
 
+@runtime_checkable
 class Embedder(Protocol):
     """What embeds texts.
 
     Attributes:
         model_id: Tells the stored vectors of different models apart.
         max_tasks: The most tasks that may call the model at once, if a service sets a limit.
+        texts_per_step: How many texts :meth:`embed` gets at once. An outage is noticed between two steps.
         texts_per_commit: How much work a stop may lose. None means a few tasks for every core.
     """
 
     model_id: str
     max_tasks: int | None
+    texts_per_step: int
     texts_per_commit: int | None
 
     def embed(self, texts: pa.Array) -> Outcome: ...
@@ -63,6 +68,7 @@ class HashingEmbedder:
     width: int = DEFAULT_WIDTH
     max_tasks: int | None = None
     texts_per_commit: int | None = None
+    texts_per_step: ClassVar[int] = STEP_TEXTS
 
     @property
     def model_id(self) -> str:
@@ -140,9 +146,10 @@ class FunctionEmbedder:
     retries: RetryPolicy = RetryPolicy()
     max_tasks: int | None = None
     texts_per_commit: int = 100_000
+    texts_per_step: ClassVar[int] = 64
 
     def embed(self, texts: pa.Array) -> Outcome:
-        return _outcome([self._call(text) if text else Reply("empty") for text in texts.to_pylist()], self.width)
+        return outcome_of([self._call(text) if text else Reply("empty") for text in texts.to_pylist()], self.width)
 
     def request(self, text: str) -> Callable[[], Sequence[float]]:
         """The call that is made, and if need be repeated, for one text."""
@@ -173,13 +180,14 @@ class BatchEmbedder:
     retries: RetryPolicy = RetryPolicy()
     max_tasks: int | None = None
     texts_per_commit: int | None = None
+    texts_per_step: ClassVar[int] = STEP_TEXTS
     _cache_key: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False, compare=False)
 
     def embed(self, texts: pa.Array) -> Outcome:
         given, replies = texts.to_pylist(), {}
         for batch in self._batches(sorted(dict.fromkeys(filter(None, given)), key=len)):
             replies.update(zip(batch, self._call(self._model(), batch), strict=True))
-        return _outcome([replies[text] if text else Reply("empty") for text in given], self.width)
+        return outcome_of([replies[text] if text else Reply("empty") for text in given], self.width)
 
     def _model(self) -> BatchModel:
         # This module travels anew with every task, so the model is kept where ``predict_batch_udf`` keeps its own.
@@ -215,12 +223,12 @@ class BatchEmbedder:
         return [Reply(reply.status, *effort)] * len(batch)
 
 
-def _outcome(replies: Sequence[Reply], width: int) -> Outcome:
+def outcome_of(replies: Sequence[Reply], width: int) -> Outcome:
     vectors = np.zeros((len(replies), width))
     for row, reply in enumerate(replies):
         vectors[row] = reply.numbers
     owners, slots = np.nonzero(vectors)
-    absent = pa.array([reply.status in ("empty", "rate_limited") for reply in replies], pa.bool_())
+    absent = pa.array([reply.status not in ("ok", "failed") for reply in replies], pa.bool_())
     return Outcome(
         pa.array([reply.status for reply in replies], pa.string()),
         pa.array([reply.attempts for reply in replies], pa.int32()),

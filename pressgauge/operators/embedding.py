@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from pressgauge.functions.vectors import PACKED_TYPE
 from pressgauge.models.embedders import Embedder
+from pressgauge.models.outages import CircuitBreaker, ModelUnavailableError
 from pressgauge.operators.keys import SLICE_ROWS, hot_keys_of_counts, into_every_slice, into_one_slice
 from pressgauge.sources.buckets import BucketedTable
 from pressgauge.sources.files import Folder, materialize
@@ -24,8 +25,6 @@ OUTCOME_SCHEMA = f"status string, attempts int, wait_seconds int, embedding {PAC
 STORED_SCHEMA = f"model_id string, run_no int, text_key binary, text string, embedding {PACKED_TYPE}"
 RUN_SCHEMA = "run_no int, embedded bigint, skipped bigint, failed bigint"
 KEY = ["text_key"]
-# Texts per call of an embedder, which bounds the memory that a task needs for wide, dense vectors.
-TEXTS_PER_CALL = 2048
 TEXTS_PER_TASK = 200_000
 # A commit holds at most this many tasks for every core, and a run saves its progress at least once before its end.
 WAVES_PER_COMMIT, MIN_COMMITS = 4, 2
@@ -43,8 +42,8 @@ def embed(rows: DataFrame, text: str, embedder: Embedder, keep_text: bool = Fals
 
     def embed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_PER_CALL):
-                part = batch.slice(first, TEXTS_PER_CALL)
+            for first in range(0, batch.num_rows, embedder.texts_per_step):
+                part = batch.slice(first, embedder.texts_per_step)
                 outcome = embedder.embed(part[text])
                 yield pa.record_batch([*(part[field.name] for field in kept), *outcome], names=schema.names)
 
@@ -86,7 +85,8 @@ class EmbeddingStore:
     """One vector per model and text. Each model has a table of its own, bucketed by ``text_key``.
 
     Only successes are stored, so a text that failed is tried again by the next run. What a stopped run had stored is
-    found by the next like any other vector, so no text is stored twice.
+    found by the next like any other vector, so no text is stored twice. If the model stops answering altogether, the
+    run stores the vectors that it has got and raises :class:`~pressgauge.models.outages.ModelUnavailableError`.
     """
 
     def __init__(self, folder: Folder, embedder: Embedder):
@@ -101,6 +101,10 @@ class EmbeddingStore:
         """Embeds the distinct values of a column that the store lacks, committing the work in parts."""
         return self._embed_missing(_Offer.of(rows, text), min_commits)
 
+    def lacking(self, rows: DataFrame, text: str) -> DataFrame:
+        """The distinct values of a column that have no vector. Only keys are read from the store."""
+        return self._pending(_Offer.of(rows, text)).select(F.col("text").alias(text))
+
     def vectors_of(self, rows: DataFrame, text: str) -> DataFrame:
         """:meth:`add_missing`, and then the ``text_key`` and ``embedding`` of just these texts."""
         offer = _Offer.of(rows, text)
@@ -160,6 +164,9 @@ class EmbeddingStore:
     def _table_of(self, model_id: str) -> BucketedTable:
         return BucketedTable(self._folder / parameters_name({"model_id": model_id}), STORED_SCHEMA, "text_key")
 
+    def _pending(self, offer: _Offer) -> DataFrame:
+        return offer.texts.select("text_key", "text").join(self.table.matching(offer.texts, offer.size), KEY, "anti")
+
     def _stored(self, offer: _Offer) -> DataFrame:
         is_small = offer.size <= SMALL_BATCH * self.table.notes.get("texts", 0)
         return self.table.matching(offer.texts, offer.size, skip_files=is_small).select("text_key", "embedding")
@@ -176,7 +183,7 @@ class EmbeddingStore:
         table, pending, missing = self.table, offer.texts.select("text_key", "text"), offer.size
         run_no = table.notes.get("run_no", 0) + 1
         if run_no > 1:
-            pending = materialize(pending.join(table.matching(offer.texts, offer.size), KEY, "left_anti"))
+            pending = materialize(self._pending(offer))
             missing = pending.count()
         # A stopped run has stored more than it noted.
         held = max(table.notes.get("texts", 0), offer.size - missing)
@@ -191,14 +198,23 @@ class EmbeddingStore:
             # With a folder per part, a commit does not read the texts of all the others.
             pending = materialize(pending.hint("rebalance", "part"), partition_by=["part"])
 
+        outages = table.spark.sparkContext.accumulator(0)
+        guarded = CircuitBreaker(self._embedder, lambda: outages.add(1))
         embedded, labels = 0, (F.lit(self._embedder.model_id).alias("model_id"), F.lit(run_no).alias("run_no"))
         for part in range(commits):
             # Texts go to their buckets before they are embedded, so the vectors are written without a shuffle.
             texts, size = pending.where(F.col("part") == part).drop("part"), missing // commits
             texts = table.placed(texts, max(available, size // TEXTS_PER_TASK))
-            vectors = embed(texts, "text", self._embedder, keep_text=True).where("status = 'ok'")
+            vectors = embed(texts, "text", guarded, keep_text=True).where("status = 'ok'")
             embedded += table.append(vectors.select(*labels, "text_key", "text", "embedding"), size)
+            if outages.value:
+                break
         table.note(texts=held + embedded)
+        if outages.value:
+            raise ModelUnavailableError(
+                f"The model {guarded.model_id!r} stopped answering after {embedded:,} of {missing:,} texts. "
+                "Those are stored, and the next run continues with the rest"
+            )
 
         outcome = EmbeddingRun(run_no, embedded, skipped=offer.size - missing, failed=missing - embedded)
         logger.log(logging.WARNING if outcome.failed else logging.INFO, "%s", outcome)

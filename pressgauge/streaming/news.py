@@ -9,6 +9,7 @@ from pressgauge.functions.numbers import finite_columns
 from pressgauge.functions.times import floor_hour, unpack_time
 from pressgauge.functions.vectors import nonzeros, packed_moment
 from pressgauge.functions.wording import summary
+from pressgauge.operators.embedding import EmbeddingStore
 from pressgauge.operators.hourly import hourly_measures
 from pressgauge.operators.keys import first_arrivals
 from pressgauge.operators.news import ARTICLE, EVENT_ORDER, by_country, extract_rows_of_event, parse_events
@@ -20,6 +21,9 @@ from pressgauge.sources.files import materialize
 from pressgauge.sources.merging import KeyedTable, Layout, without_keys
 from pressgauge.streaming.feeds import catch_up, open_feed, open_feeds
 
+# The table of the streamed summaries that have no vector yet, with how many later runs have tried them again.
+WAITING_SUMMARIES = "live/summaries_without_vector"
+
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keeps the six hourly measures of every country's raw events current, counting each event once.
@@ -83,15 +87,23 @@ def stream_hourly_news_series(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Summarizes annotations as they arrive and embeds each summary that the vector store does not hold yet."""
+    """Summarizes annotations as they arrive and embeds each summary that the vector store does not hold yet.
+
+    A stream sees each row once, so a summary that the model fails on waits in ``live/summaries_without_vector``, and
+    every later run tries it again first. If the model is down, the stream stops and a restart repeats the batch.
+    """
     run = Run(spark, data_dir, settings)
     table = run.keyed_table(STREAMED_SUMMARIES, ["gkgrecordid"], Layout.by_day("ingested_at"))
     docs, vectors = open_feed(run, "news_docs").withColumns(short_lists()), embedding_store(run)
     combined = summary(unpack_time(F.col("gkg_date")).cast("date")).alias("combined")
     summaries = docs.select("gkgrecordid", "ingested_at", combined)
+    waiting = run.keyed_table(WAITING_SUMMARIES, ["combined"], Layout.by_hash("combined"))
+    _retry(waiting, vectors)
 
     def update(batch: DataFrame, number: int) -> None:
-        vectors.add_missing(table.upsert(batch.distinct(), batch_id=number), "combined", min_commits=1)
+        rows = table.upsert(batch.distinct(), batch_id=number)
+        if vectors.add_missing(rows, "combined", min_commits=1).failed:
+            waiting.upsert(vectors.lacking(rows, "combined").withColumn("retries", F.lit(0)))
 
     catch_up(run, "summaries", summaries, "append", update)
     return vectors.attach(table.read(), "combined").select(
@@ -102,6 +114,16 @@ def stream_embed_summaries(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
+def _retry(waiting: KeyedTable, vectors: EmbeddingStore) -> None:
+    """Offers the waiting summaries to the store again, and takes those off the list that have a vector by then."""
+    if not waiting.exists() or (texts := waiting.read()).isEmpty():
+        return
+    vectors.add_missing(texts, "combined", min_commits=1)
+    failed = vectors.lacking(texts, "combined").withColumn("once_more", F.lit(1))
+    counted = texts.join(failed, "combined", "left").selectExpr("combined", "retries + once_more AS retries")
+    waiting.upsert(counted, delete_if=F.col("retries").isNull())
+
+
 def _latest_event(*details: str) -> Column:
     """Aggregate: the struct ``event``. As a maximum it is combined before the shuffle and ignores repeats."""
     return F.max(F.struct(*EVENT_ORDER, *details)).alias("event")
