@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pressgauge.llm.batches import map_texts
 from pressgauge.llm.corpus import document_key, keyed_rows, whole_text
 from pressgauge.llm.dedup.components import connected_components
-from pressgauge.llm.dedup.set_join import possible_bridges, similar_pairs, similar_pairs_in_tiles
+from pressgauge.llm.dedup.set_join import bridges, similar_pairs
 from pressgauge.llm.dedup.shingles import Shingles
 from pressgauge.llm.lookups import lookup_table
 from pressgauge.sources.files import materialize
@@ -105,9 +105,8 @@ def _roots(representatives: DataFrame, texts: DataFrame, similarity: Similarity)
     by_bucket = _with_root(spokes, known).groupBy("band").agg((F.min("root") < F.max("root")).alias("divided"))
     unsettled = spokes.join(lookup_table(by_bucket.where("divided")), "band").select("node").distinct()
     open_sets = _with_root(sets.join(lookup_table(unsettled), "node", "left_semi"), known)
-    candidates = possible_bridges(open_sets, similarity.threshold)
-    bridges = materialize(similar_pairs_in_tiles(candidates, open_sets, similarity.threshold))
-    return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
+    further = materialize(bridges(open_sets, similarity.threshold))
+    return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
 def _shared_buckets(representatives: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.llm import ragged
+from pressgauge.llm.dedup.overlaps import overlaps
 from pressgauge.llm.lookups import lookup_table
 from pressgauge.llm.ordering import ranked
+from pressgauge.operators.keys import join_in_tiles
 from pressgauge.sources.files import materialize
 
 # Bounds are loosened by this much, so that rounding never loses a pair that lies exactly on the threshold.
 ROUNDING = 1e-9
 BLOCK_SETS = 512
+TILE = ("high_block", "low_block")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -26,43 +28,64 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return both.where(shared >= needed).select("node", "partner")
 
 
-def similar_pairs_in_tiles(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """:func:`similar_pairs` for sets that are each in many pairs, as the texts of one template are.
+def bridges(sets: DataFrame, threshold: float) -> DataFrame:
+    """Every similar pair of sets with different ``root``, as the greater ``node`` and its ``partner``.
 
     Sets are put in blocks in the order of their least element, which brings those that share most elements together. A
-    tile holds the pairs between two blocks, and gets each set that they need once.
+    tile is two blocks. It gets, once, each of their sets that may be similar to one of the other block, and compares
+    them all in memory. So no candidate pair becomes a row, even among very many texts of one template.
     """
 
-    def verify(candidates: pa.Table, members: pa.Table) -> pa.Table:
-        elements = members["elements"].combine_chunks()
-        codes, sizes = elements.flatten().dictionary_encode().indices.to_numpy(), elements.value_lengths().to_numpy()
-        one, other = (pc.index_in(candidates[end], members["node"]).to_numpy() for end in ("node", "partner"))
-        edges, shared, held = ragged.bounds(sizes), np.zeros(len(one), np.int64), np.full(len(codes), -1)
-        for member in np.unique(one):
-            held[codes[edges[member] : edges[member + 1]]], partners = member, other[one == member]
-            found = held[codes[ragged.ranges(edges[partners], sizes[partners])]] == member
-            shared[one == member] = ragged.sums(found, sizes[partners], np.int64)
-        is_similar = shared >= _needed_overlap(sizes[one], sizes[other], threshold)
-        return candidates.select(["node", "partner"]).filter(is_similar)
-
-    if (pairs := materialize(pairs)).isEmpty():
-        return pairs
+    def compare(tile: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        sides = [members.filter(pc.equal(members["block"], block)) for block in tile]
+        elements = [side["elements"].combine_chunks() for side in sides]
+        sizes, other_sizes = (side.value_lengths().to_numpy() for side in elements)
+        one, other = np.nonzero(overlaps(*elements) >= _needed_overlap(sizes[:, None], other_sizes, threshold))
+        (nodes, partners), (roots, other_roots) = (
+            (sides[0][name].to_numpy()[one], sides[1][name].to_numpy()[other]) for name in ("node", "root")
+        )
+        # Within one block, each pair is found from both of its ends.
+        wanted = (roots != other_roots) & ((nodes > partners) | (tile[0] != tile[1]))
+        return pa.table({"node": np.maximum(nodes, partners), "partner": np.minimum(nodes, partners)}).filter(wanted)
+
+    if (prefixes := materialize(_viable_prefixes(sets, threshold))).isEmpty():
+        return prefixes.selectExpr("node", "node AS partner")
     ordered = ranked(sets.select("node", F.array_min("elements").alias("least")), "place", "least", "node")
     blocks = lookup_table(ordered.selectExpr("node", f"place DIV {BLOCK_SETS} AS block"), stored=True)
-    tile = ["block", "partner_block"]
-    tiled = pairs.join(blocks, "node").join(blocks.toDF("partner", "partner_block"), "partner")
-    needed = materialize(tiled.select(*tile, F.explode(F.array("node", "partner")).alias("node")).distinct())
-    members = needed.join(sets.select("node", "elements"), "node")
-    return tiled.groupBy(*tile).cogroup(members.groupBy(*tile)).applyInArrow(verify, "node long, partner long")
+    needed = materialize(_tile_members(materialize(prefixes.join(blocks, "node")), threshold))
+    members = needed.join(sets.select("node", "root", "elements"), "node")
+    return members.groupBy(*TILE).applyInArrow(compare, "node long, partner long")
 
 
-def possible_bridges(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of ``node`` and ``partner`` that include every similar pair of sets with different ``root``.
+def _tile_members(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` and its ``block``, once for every tile in which it may have a partner.
+
+    A prefix meets one summary of each block that has its element, and must pass the bounds against the most favourable
+    set there. The sets of an element's heaviest root never meet each other.
+    """
+    size, left, key = F.col("size"), F.col("left"), ["element", "in_heaviest"]
+    offers = prefixes.groupBy(*key, F.col("block").alias("other_block")).agg(
+        F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root"),
+        F.min(size).alias("least_size"),
+        F.max(left - _needed_overlap(size, F.lit(0), threshold)).alias("most_spare"),
+    )
+    sought = F.explode(F.when(F.col("in_heaviest"), F.lit([False])).otherwise(F.lit([False, True])))
+    met = join_in_tiles(prefixes.withColumn("in_heaviest", sought), materialize(offers), key).where(
+        ~F.col("root").eqNullSafe(F.col("only_root"))
+        & (left >= _needed_overlap(size, F.col("least_size"), threshold))
+        & (F.col("most_spare") >= _needed_overlap(size, F.lit(0), threshold))
+    )
+    tile = F.greatest("block", "other_block"), F.least("block", "other_block")
+    return met.select(*tile, "block", "node").toDF(*TILE, "block", "node").distinct()
+
+
+def _viable_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """The elements at which a set may first meet a similar one of another root, and if its root is ``in_heaviest``.
 
     This is prefix filtering with a positional bound (Xiao et al., 2008). Each set is ordered from its rarest element,
     and two sets can only be similar if enough of both is ``left`` from their first common element on. Elements within
-    one root count as unshared, and the pairs within an element's heaviest root are never formed. So neither a passage
-    that many texts share nor a large group that is already connected gives rise to its square.
+    one root count as unshared. So neither a passage that many texts share nor a large group that is already connected
+    gives rise to its square.
     """
     prefixes = materialize(_prefixes(sets, threshold))
     size, left = F.col("size"), F.col("left")
@@ -74,12 +97,7 @@ def possible_bridges(sets: DataFrame, threshold: float) -> DataFrame:
     contested = by_root.groupBy("element").agg(*summary)
     contested = lookup_table(contested.where("roots > 1"))
     viable = prefixes.join(contested, "element").where(left >= _needed_overlap(size, F.col("smallest"), threshold))
-
-    others = viable.select("element", F.struct("node", "root", "size", "left").alias("other"))
-    pairs = viable.where(F.col("root") != F.col("heaviest")).join(others, "element")
-    enough = F.least(left, "other.left") >= _needed_overlap(size, F.col("other.size"), threshold)
-    ends = F.greatest("node", "other.node").alias("node"), F.least("node", "other.node").alias("partner")
-    return pairs.where((F.col("root") != F.col("other.root")) & enough).select(*ends).distinct()
+    return viable.selectExpr("element", "node", "root", "size", "`left`", "root = heaviest AS in_heaviest")
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:

@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pressgauge.llm.dedup import set_join
+from pressgauge.llm.dedup import overlaps, set_join
 from pressgauge.llm.dedup.components import connected_components
 from pressgauge.llm.dedup.darts import dart_signatures
 from pressgauge.llm.dedup.near_duplicates import distinct_documents, duplicate_classes
@@ -71,27 +72,43 @@ def test_an_empty_table_has_no_classes(spark):
     assert dicts(duplicate_classes(documents(spark, []))) == []
 
 
-def test_the_set_join_loses_no_similar_pair_and_forms_none_within_a_root(spark):
+@pytest.mark.parametrize("block_sets", [1, 512])
+def test_the_set_join_loses_no_similar_pair_and_forms_none_within_a_root(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(set_join, "BLOCK_SETS", block_sets)
     draw = random.Random(0)
     sets = [(node, node % 7 if node % 2 else 0, draw.sample(range(22), draw.randint(14, 21))) for node in range(120)]
     rows = spark.createDataFrame(sets, "node long, root long, elements array<long>")
-    found = set(tuples(set_join.possible_bridges(rows, 0.8)))
+    found = tuples(set_join.bridges(rows, 0.8))
     apart = ((one, other) for one, other in itertools.combinations(sets, 2) if one[1] != other[1])
     across = {(other[0], one[0]): is_similar(Counter(one[2]), Counter(other[2])) for one, other in apart}
-    assert {pair for pair, similar in across.items() if similar} <= found <= across.keys()
+    assert found == unordered(pair for pair, similar in across.items() if similar)
 
 
 def test_tiles_verify_every_pair_of_one_template(spark, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK_SETS", 16)
     draw = random.Random(0)
     sets = {node: draw.sample(range(22), draw.randint(16, 21)) for node in range(60)}
-    pairs = list(itertools.combinations(sets, 2))
+    pairs = list(itertools.combinations(reversed(sets), 2))
     rows = spark.createDataFrame(list(sets.items()), "node long, elements array<long>")
-    found = set_join.similar_pairs_in_tiles(spark.createDataFrame(pairs, "node long, partner long"), rows, 0.8)
+    found = set_join.bridges(rows.selectExpr("*", "node AS root"), 0.8)
     expected = [pair for pair in pairs if is_similar(*(Counter(sets[node]) for node in pair))]
     assert 0 < len(expected) < len(pairs) and tuples(found) == unordered(expected)
 
 
+@pytest.mark.parametrize("counts", [(0, 3), (3, 0), (1, 1), (70, 90)])
+def test_overlaps_equal_intersections_for_frequent_and_rare_elements(monkeypatch, counts):
+    monkeypatch.setattr(overlaps, "STEP_ELEMENTS", 7)
+    monkeypatch.setattr(overlaps, "STEP_PAIRS", 50)
+    draw = random.Random(0)
+
+    def some_set() -> list[int]:
+        return draw.sample(range(30), draw.randint(0, 30)) + draw.sample(range(30, 900), draw.randint(0, 40))
+
+    sets, others = ([some_set() for _ in range(count)] for count in counts)
+    found = overlaps.overlaps(*(pa.array(side, pa.list_(pa.int64())) for side in (sets, others)))
+    assert found.tolist() == [[len(set(one) & set(other)) for other in others] for one in sets]
+
+
 def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (300, 301), (300, 301), (400, 400)]
