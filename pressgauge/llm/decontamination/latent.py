@@ -1,13 +1,17 @@
 """A latent semantic space of TF-IDF passages, from a randomised SVD (Halko, Martinsson and Tropp, 2011)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pressgauge.llm import ragged
+from pressgauge.llm.batches import Batches, map_batches
 from pressgauge.llm.decontamination.passages import BLANK, earlier_occurrences
+from pressgauge.sources.files import materialize
+from pressgauge.sources.sizing import cores
 
 OVERSAMPLING, POWER_ITERATIONS = 8, 1
 COMMON_TERMS = 4096
@@ -15,6 +19,15 @@ COMMON_TERMS = 4096
 PASSAGES_PER_TASK, SLAB_ROWS = 20_000, 256
 # How many passages are projected at a time, so that their term vectors fit the CPU's caches.
 STEP = 64
+# For so many passages, forming the matrix of all term pairs once is cheaper than reading them for every product. With
+# more terms than this it would not fit a task. Both ways give the same products.
+MIN_PAIRED_PASSAGES, MAX_PAIRED_TERMS = 100_000, 8192
+# Each task sends off a whole such matrix, so there is one per this many passages, and at most one per core.
+PAIRING_TASK_PASSAGES = 500_000
+SLABS = "first long, slab binary"
+
+# Turns the batches of a table into matrices of sorted buckets, one row per passage.
+Cut = Callable[[Batches], Iterator[np.ndarray]]
 
 
 def inverse_frequencies(frequencies: np.ndarray, passages: int) -> np.ndarray:
@@ -56,11 +69,24 @@ class LatentSpace:
         return product
 
 
-def fit_latent_space(corpus: DataFrame, queries: np.ndarray, idf: np.ndarray, rank: int, seed: int) -> LatentSpace:
-    """The leading right singular vectors of the ``buckets`` of ``corpus``, stacked on the query passages.
+def stored_passages(batches: Batches) -> Iterator[np.ndarray]:
+    """The passages of a table that has one per row, in the column ``buckets``."""
+    return (batch["buckets"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
+
+
+def fit_latent_space(
+    corpus: DataFrame,
+    queries: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    seed: int,
+    cut: Cut = stored_passages,
+    passages: int | None = None,
+) -> LatentSpace:
+    """The leading right singular vectors of all passages of ``corpus``, stacked on the query passages.
 
     Both sets weigh the same in total, so the space keeps what sets the queries apart. It spans their terms and the
-    ``COMMON_TERMS`` most frequent ones. Each product with the corpus is one job.
+    ``COMMON_TERMS`` most frequent ones. ``passages`` is the number that ``cut`` gives, unless that is one per row.
     """
     indexed = np.setdiff1d(np.union1d(queries, np.argsort(idf[:BLANK], kind="stable")[:COMMON_TERMS]), [BLANK])
     rows = np.zeros(len(idf), np.int32)
@@ -68,12 +94,24 @@ def fit_latent_space(corpus: DataFrame, queries: np.ndarray, idf: np.ndarray, ra
     probes = np.random.default_rng(seed).standard_normal((len(indexed), rank + OVERSAMPLING), np.float32)
     space = LatentSpace(idf, rows, _below_zeros(probes))
 
-    passages = corpus.count()
-    corpus = corpus.repartition(1 + passages // PASSAGES_PER_TASK)
+    passages = corpus.count() if passages is None else passages
+    if paired := passages >= MIN_PAIRED_PASSAGES and len(indexed) <= MAX_PAIRED_TERMS:
+        tasks = min(1 + passages // PAIRING_TASK_PASSAGES, cores(corpus.sparkSession))
+        corpus = _term_pairs(space, corpus.coalesce(tasks), cut)
+    else:
+        corpus = corpus.coalesce(1 + passages // PASSAGES_PER_TASK)
 
     def product(space: LatentSpace) -> np.ndarray:
-        of_queries = space.gram_product(queries).astype(np.float32) / max(len(queries), 1)
-        return of_queries + _distributed_gram_product(space, corpus) / max(passages, 1)
+        def multiply(batches: Batches) -> Batches:
+            parts = _pair_products(space.axes, batches) if paired else map(space.gram_product, cut(batches))
+            total = sum(parts, np.zeros(space.axes.shape))
+            return (_slab(first, total[first : first + SLAB_ROWS]) for first in range(0, len(total), SLAB_ROWS))
+
+        result = space.gram_product(queries).astype(np.float32) / max(len(queries), 1)
+        for first, slab in _summed_slabs(corpus, multiply).collect():
+            of_corpus = np.frombuffer(slab, np.float32).reshape(-1, result.shape[1])
+            result[first : first + SLAB_ROWS] += of_corpus / max(passages, 1)
+        return result
 
     for _ in range(1 + POWER_ITERATIONS):
         space = replace(space, axes=_below_zeros(np.linalg.qr(product(space)[1:]).Q))
@@ -81,22 +119,58 @@ def fit_latent_space(corpus: DataFrame, queries: np.ndarray, idf: np.ndarray, ra
     return replace(space, axes=space.axes @ rotation[:, ::-1][:, :rank])
 
 
-def _distributed_gram_product(space: LatentSpace, corpus: DataFrame) -> np.ndarray:
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(space.axes.shape)
-        for batch in batches:
-            product += space.gram_product(batch["buckets"].flatten().to_numpy().reshape(len(batch), -1))
-        for first in range(0, len(product), SLAB_ROWS):
-            yield pa.record_batch({"first": [first], "slab": [product[first : first + SLAB_ROWS].tobytes()]})
+def _term_pairs(space: LatentSpace, corpus: DataFrame, cut: Cut) -> DataFrame:
+    """Stores the upper triangle ``U`` with ``U + Uᵀ = Aᵀ A``. A slab begins at the column of its first row."""
+    idf, rows, size = space.idf, space.rows, len(space.axes)
+    first_columns = np.arange(size) // SLAB_ROWS * SLAB_ROWS
+    bounds = ragged.bounds(size - first_columns)
+
+    def count(batches: Batches) -> Batches:
+        cells = np.zeros(bounds[-1])
+        for buckets in cut(batches):
+            terms, weights = _distinct_terms(rows[buckets], unit_weights(buckets, idf))
+            starts = (bounds[:-1] - first_columns)[terms]
+            for place, held in enumerate(np.count_nonzero(terms, axis=1)):
+                products = weights[: place + 1, :held] * weights[place, :held]
+                products[place] /= 2
+                np.add.at(cells, (starts[: place + 1, :held] + terms[place, :held]).ravel(), products.ravel())
+        for first in range(0, size, SLAB_ROWS):
+            yield _slab(first, cells[bounds[first] : bounds[min(first + SLAB_ROWS, size)]])
+
+    return materialize(_summed_slabs(corpus, count))
+
+
+def _distinct_terms(rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column per passage, the fullest first: each indexed term once, then zeros; and the terms' whole weights."""
+    is_last = (np.diff(rows, axis=1, append=np.int32(-1)) != 0) & (rows > 0)
+    passages = np.argsort(-is_last.sum(axis=1), kind="stable")
+    places = np.argsort(~is_last[passages], axis=1, kind="stable") + passages[:, None] * rows.shape[1]
+    whole = weights * (earlier_occurrences(rows) + 1)
+    return (rows * is_last).take(places.T), whole.take(places.T)
+
+
+def _pair_products(axes: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
+    for batch in batches:
+        product = np.zeros(axes.shape)
+        for first, slab in zip(batch["first"].to_pylist(), batch["slab"], strict=True):
+            upper = np.frombuffer(slab.as_buffer(), np.float32).reshape(-1, len(axes) - first)
+            product[first : first + SLAB_ROWS] += upper @ axes[first:]
+            product[first:] += upper.T @ axes[first : first + SLAB_ROWS]
+        yield product
+
+
+def _slab(first: int, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"first": [first], "slab": [numbers.astype(np.float32).tobytes()]})
+
 
-    def add_up(slabs: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(slab.as_buffer()) for slab in slabs["slab"])
-        return pa.table({"first": slabs["first"][:1], "slab": [total.astype(np.float32).tobytes()]})
+def _summed_slabs(rows: DataFrame, compute: Callable[[Batches], Batches]) -> DataFrame:
+    def add_up(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.float64(0)
+        for batch in slabs:
+            total = sum((np.frombuffer(slab.as_buffer(), np.float32) for slab in batch["slab"]), total)
+        yield _slab(batch["first"][0].as_py(), total)
 
-    slabs, result = corpus.mapInArrow(multiply, "first long, slab binary"), np.zeros_like(space.axes)
-    for first, slab in slabs.groupBy("first").applyInArrow(add_up, slabs.schema).collect():
-        result[first : first + SLAB_ROWS] = np.frombuffer(slab, np.float32).reshape(-1, result.shape[1])
-    return result
+    return map_batches(rows, compute, SLABS).groupBy("first").applyInArrow(add_up, SLABS)
 
 
 def _below_zeros(matrix: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.llm import ragged
-from pressgauge.llm.batches import map_texts, sum_over_tasks, text_slices
-from pressgauge.llm.corpus import document_key, keyed_rows, uniform, whole_text
+from pressgauge.llm.batches import Batches, map_texts, sum_over_tasks, text_slices
+from pressgauge.llm.corpus import document_key, keyed_rows, whole_text
 from pressgauge.llm.decontamination.evidence import Evidence
 from pressgauge.llm.decontamination.items import Items
 from pressgauge.llm.decontamination.latent import LatentSpace, fit_latent_space, inverse_frequencies, unit_weights
 from pressgauge.llm.decontamination.passages import BLANK, BUCKETS, Passages, earlier_occurrences, terms_of
 from pressgauge.llm.lookups import lookup_table
-from pressgauge.models.arrays import to_column
 from pressgauge.sources.files import materialize
 from pressgauge.sources.sizing import spread
 
@@ -41,15 +40,13 @@ class Retrieval:
     """How candidates are found.
 
     Documents are cut into passages of ``passage_terms`` that overlap by half, and items into passages of twice that.
-    Term weights come from all passages and all are searched; only the space of ``rank`` axes is fitted to a random
-    sample, of about ``fit_passages``. A pair is a candidate if its cosine reaches ``min_cosine`` times what a copy of
-    the item would reach. One space and one pass over the corpus serve ``block_bytes`` of benchmark text, which bounds
-    what a task must hold.
+    The term weights and the space of ``rank`` axes come from all passages, and all are searched. A pair is a candidate
+    if its cosine reaches ``min_cosine`` times what a copy of the item would reach. One space and one search of the
+    corpus serve ``block_bytes`` of benchmark text, which bounds what a task must hold.
     """
 
     passage_terms: int = 32
     rank: int = 128
-    fit_passages: int = 100_000
     min_cosine: float = 0.25
     block_bytes: int = 16 << 20
     seed: int = 42
@@ -85,13 +82,13 @@ def _leaking_documents(
 ) -> DataFrame:
     texts = spread(documents.select(document_key().alias("document"), whole_text().alias("text")))
     idf, passages = _term_weights(texts, retrieval)
-    sample = _sample_passages(texts, passages, retrieval)
+    corpus, cut = texts.select("text"), partial(_all_passages, retrieval)
     found = texts.select("document", F.lit(None).cast(LEAKS).alias("leaks")).limit(0)
     for block in _item_blocks(benchmark, retrieval.block_bytes):
         items = Items(block, 2 * retrieval.passage_terms, evidence)
         if blank := [item_id for item_id, terms in zip(items.ids, items.counts) if not terms]:
             logger.warning("These benchmark items hold no term, so nothing can match them: %s", blank)
-        space = fit_latent_space(sample, items.queries, idf, retrieval.rank, retrieval.seed)
+        space = fit_latent_space(corpus, items.queries, idf, retrieval.rank, retrieval.seed, cut, passages)
         searched = map_texts(texts, _Search(items, space, retrieval), f"leaks {LEAKS}")
         found = found.union(materialize(searched.where(F.size("leaks") > 0)))
     leaks = F.sort_array(F.array_distinct(F.flatten(F.collect_set("leaks"))))
@@ -181,10 +178,5 @@ def _term_weights(texts: DataFrame, retrieval: Retrieval) -> tuple[np.ndarray, i
     return inverse_frequencies(counted[:-1], int(counted[-1])), int(counted[-1])
 
 
-def _sample_passages(texts: DataFrame, passages: int, retrieval: Retrieval) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches):
-            yield pa.record_batch({"buckets": to_column(_corpus_passages(*terms_of(piece["text"]), retrieval).buckets)})
-
-    sample = texts.where(uniform(retrieval.seed, "document") * passages < retrieval.fit_passages)
-    return materialize(sample.select("text").mapInArrow(cut, "buckets array<int>").distinct())
+def _all_passages(retrieval: Retrieval, batches: Batches) -> Iterator[np.ndarray]:
+    return (_corpus_passages(*terms_of(piece["text"]), retrieval).buckets for piece in text_slices(batches))

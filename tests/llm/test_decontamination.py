@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pressgauge.llm.batches import map_texts
-from pressgauge.llm.decontamination import search
+from pressgauge.llm.decontamination import latent, search
 from pressgauge.llm.decontamination.evidence import Evidence, Item
 from pressgauge.llm.decontamination.latent import fit_latent_space, unit_weights
 from pressgauge.llm.decontamination.passages import BUCKETS, terms_of
@@ -57,6 +57,33 @@ def test_the_distributed_factorisation_finds_the_leading_singular_vectors(spark)
     np.testing.assert_allclose(np.abs(exact @ space.axes[space.rows[:40]]), np.eye(4), atol=0.01)
 
 
+def test_term_pairs_give_the_same_space_as_products_with_the_passages(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    passages = np.sort(np.minimum(draw.zipf(1.2, size=(420, 32)), BUCKETS), axis=1).astype(np.int32)
+    idf = np.append(np.linspace(1, 2, BUCKETS), 0).astype(np.float32)
+    corpus = spark.createDataFrame(pa.table({"buckets": to_column(passages[:400])})).repartition(2)
+    expected = fit_latent_space(corpus, passages[400:], idf, rank=4, seed=0)
+    monkeypatch.setattr(latent, "MIN_PAIRED_PASSAGES", 0)
+    monkeypatch.setattr(latent, "PAIRING_TASK_PASSAGES", 200)
+    found = fit_latent_space(corpus, passages[400:], idf, rank=4, seed=0)
+    np.testing.assert_allclose(np.abs(found.axes), np.abs(expected.axes), atol=1e-4)
+
+
+@pytest.mark.parametrize("operator", [find_leaks])
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark, monkeypatch, operator):
+    stored, term_pairs = [], latent._term_pairs
+    monkeypatch.setattr(latent, "_term_pairs", lambda *given: stored.append(term_pairs(*given)) or stored[0])
+    words = "transform(sequence(1, 16 * 51), place -> concat('w', pmod(hash(id, place), 500)))"
+    corpus = spark.range(3_000).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    operator(corpus, benchmark(spark, [(0, ITEMS[0])]))
+
+    slabs = {first: np.frombuffer(slab, np.float32) for first, slab in stored[0].collect()}
+    size = len(slabs[0]) // latent.SLAB_ROWS
+    # Each passage has length 1, so the trace of Aᵀ A counts them.
+    trace = 2 * sum(np.trace(slab.reshape(-1, size - first), dtype=float) for first, slab in slabs.items())
+    assert round(trace) == 3_000 * 50
+
+
 def test_recall_against_brute_force_with_more_items_than_axes(spark):
     reworded = [edited(item, len(item.split()) * (seed % 3) // 8, seed) for seed, item in enumerate(ITEMS[:240])]
     texts = [within_prose(passage, seed) for seed, passage in enumerate([*reworded, *[""] * 100])]
