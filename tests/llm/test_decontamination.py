@@ -69,7 +69,7 @@ def test_term_pairs_give_the_same_space_as_products_with_the_passages(spark, mon
     np.testing.assert_allclose(np.abs(found.axes), np.abs(expected.axes), atol=1e-4)
 
 
-@pytest.mark.parametrize("operator", [find_leaks])
+@pytest.mark.parametrize("operator", [find_leaks, clean_documents])
 def test_every_passage_of_a_large_corpus_shapes_the_space(spark, monkeypatch, operator):
     stored, term_pairs = [], latent._term_pairs
     monkeypatch.setattr(latent, "_term_pairs", lambda *given: stored.append(term_pairs(*given)) or stored[0])
