@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 
+from pressgauge.models import descent
 from pressgauge.models.selection import NetworkSettings
 
 LEARNER = NetworkSettings().learner(inputs=9, seed=42)
@@ -28,3 +29,12 @@ def test_training_rows_are_assessed_in_their_own_precision():
     widened = matrix.astype(float)
     np.testing.assert_allclose(assess(LEARNER.parameters, matrix), assess(LEARNER.parameters, widened), rtol=1e-7)
     assert peak_bytes(assess, LEARNER.parameters, matrix) < 0.6 * peak_bytes(assess, LEARNER.parameters, widened)
+
+
+def test_an_adam_step_is_the_textbook_one_with_a_single_working_array():
+    parameters, mean, square, gradient = np.random.default_rng(0).random((4, 10_000), np.float32)
+    new_mean = mean + (1 - descent.MEAN_DECAY) * (gradient - mean)
+    new_square = square + (1 - descent.SQUARE_DECAY) * (gradient * gradient - square)
+    expected = parameters - 0.01 * new_mean / (np.sqrt(new_square) + descent.EPSILON)
+    assert peak_bytes(descent._adam_step, parameters, mean, square, gradient, 0.01) < 1.5 * parameters.nbytes
+    np.testing.assert_array_equal([parameters, mean, square], [expected, new_mean, new_square])
