@@ -38,3 +38,8 @@ def test_an_adam_step_is_the_textbook_one_with_a_single_working_array():
     expected = parameters - 0.01 * new_mean / (np.sqrt(new_square) + descent.EPSILON)
     assert peak_bytes(descent._adam_step, parameters, mean, square, gradient, 0.01) < 1.5 * parameters.nbytes
     np.testing.assert_array_equal([parameters, mean, square], [expected, new_mean, new_square])
+
+
+def test_a_forward_pass_squashes_the_gates_where_they_lie():
+    inputs, gate_bytes = labelled_rows(512, 9, np.float32)[:, :-1], 3 * 64 * 512 * 4
+    assert peak_bytes(LEARNER.architecture.log_odds, LEARNER.parameters, inputs) < 3.5 * gate_bytes
