@@ -5,6 +5,8 @@ import tracemalloc
 import numpy as np
 
 from pressgauge.models import descent
+from pressgauge.models.logistic import log_loss
+from pressgauge.models.newton import LinearProblem, loss_sums
 from pressgauge.models.selection import NetworkSettings
 
 LEARNER = NetworkSettings().learner(inputs=9, seed=42)
@@ -43,3 +45,10 @@ def test_an_adam_step_is_the_textbook_one_with_a_single_working_array():
 def test_a_forward_pass_squashes_the_gates_where_they_lie():
     inputs, gate_bytes = labelled_rows(512, 9, np.float32)[:, :-1], 3 * 64 * 512 * 4
     assert peak_bytes(LEARNER.architecture.log_odds, LEARNER.parameters, inputs) < 3.5 * gate_bytes
+
+
+def test_a_newton_step_sums_a_shard_without_copying_it():
+    matrix, point = labelled_rows(50_000, 40, float), np.linspace(-1, 1, 41)
+    problem = LinearProblem(log_loss, range(40), first_intercept=0.0)
+    np.testing.assert_allclose(problem.sums(matrix, point), loss_sums(log_loss, matrix[:, :-1], matrix[:, -1], point))
+    assert peak_bytes(problem.sums, matrix, point) < matrix.nbytes / 4
