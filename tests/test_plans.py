@@ -56,6 +56,15 @@ def test_enriching_parses_the_lists_and_joins_the_wide_columns_once(spark, small
     assert sum("Join" in text and bool(re.search("Project .*gcam", text)) for text in written_plans) == 1
 
 
+def test_enriching_stores_each_rows_summary_once_and_compactly(spark, make_tables, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: written.append(to._df.columns) or write(to, path))
+    data_dir = make_tables(news_events=[event(1)], market_pairs=pairs(("ZA", "A")))
+    assert extracts.enrich_country_news(spark, data_dir, Settings(store_dir=str(tmp_path))).count() == 1
+    assert sum({"globaleventid", "combined"} <= set(columns) for columns in written) == 1
+    assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
 def test_hourly_measures_push_the_lookback_down_and_read_no_annotation_text(spark, small_dir, plan):
     stages = NewsStages(Run(spark, small_dir, DEFAULTS))
     text = plan(hourly_measures(count_documents(stages.articles(), stages.annotations()), extract_rows_of_event()))
