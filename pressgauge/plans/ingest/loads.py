@@ -73,8 +73,7 @@ def merge_latest_per_url(spark: SparkSession, data_dir: str, settings: Settings
         if load not in merged:
             merge_latest_events(table, by_country(events, run.countries), loads=[*merged, load])
 
-    expired = F.col("dateadded") < pack_time(settings.lookback.start)
-    table.upsert(table.read().where(expired), delete_if=expired, loads=table.notes["loads"])
+    table.delete(F.col("dateadded") < pack_time(settings.lookback.start))
     return table.read().select("country", "globaleventid", "sourceurl", "dateadded", "ingested_at", "times_written")
 
 

@@ -70,3 +70,21 @@ def test_a_merge_by_day_reads_only_the_days_of_its_rows(spark, reopen, monkeypat
     table.upsert(days)
     found = table.with_stored(days.where("id > 6"))
     assert len(found.inputFiles()) == 2 and tuples(found.select("id", "stored.n")) == [(7, -7), (8, -8)]
+
+
+def test_a_merge_shuffles_the_stored_rows_once(spark, reopen, monkeypatch, capsys):
+    reopen().upsert(spark.range(100))
+    stage = KeyedTable.stage
+    monkeypatch.setattr(KeyedTable, "stage", lambda table, rows, by: rows.explain() or stage(table, rows, by))
+    reopen().upsert(spark.range(90, 110))
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan and reopen().read().count() == 110
+
+
+def test_deleting_by_a_condition_keeps_other_rows_and_the_notes(spark, reopen, monkeypatch):
+    monkeypatch.setattr(merging, "PART_BYTES", 1_000)
+    reopen().upsert(spark.range(50).selectExpr("nullif(id, 0) AS id"), loads=["first"])
+    for _ in range(2):
+        reopen().delete(F.col("id") > 2)
+    assert reopen().parts > 1 and reopen().notes["loads"] == ["first"]
+    assert tuples(reopen().read()) == [(1,), (2,), (None,)]
