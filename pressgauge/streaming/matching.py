@@ -40,7 +40,7 @@ def stream_match_documents(spark: SparkSession, data_dir: str, settings: Setting
         time = F.col("ingested_at")
         reach = F.sequence((time - F.lit(MATCH_WINDOW)).cast("date"), (time + F.lit(MATCH_WINDOW)).cast("date"))
         days = materialize(batch.select(F.explode(reach).alias("ingested_at")).distinct(), spark)
-        unseen = _without(batch.distinct(), seen.read_parts(like=days)) if seen.exists() else batch.distinct()
+        unseen = _unseen(batch, seen.read_parts(like=days)) if seen.exists() else batch.distinct()
         seen.upsert(unseen.withColumn("batch_no", F.lit(number)), batch_id=number)
         found = matches_of_batch(seen.read_parts(like=days), number).withColumn("batch_no", F.lit(number))
         matches.replace_partitions(found, ["batch_no"], [number])
@@ -85,6 +85,8 @@ def matches_of_batch(seen: DataFrame, number: int, slice_rows: int = TILE_ROWS)
     )
 
 
-def _without(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
-    same_row = F.expr("new.globaleventid <=> seen.globaleventid AND new.gkgrecordid <=> seen.gkgrecordid")
-    return arrivals.alias("new").join(seen.alias("seen"), same_row, "left_anti")
+def _unseen(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each arrival once, unless it was seen before. One shuffle by its ids serves both steps."""
+    ids = F.concat_ws(" ", F.coalesce(F.col("globaleventid").cast("string"), F.lit("")), "gkgrecordid").alias("_ids")
+    once = arrivals.select(ids, "*").repartition("_ids").distinct()
+    return once.join(seen.select(ids), "_ids", "left_anti").drop("_ids")

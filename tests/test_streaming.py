@@ -187,3 +187,13 @@ def test_a_corrected_row_stops_a_stream_that_has_counted_the_old_one(spark, make
     news.stream_latest_per_url(spark, make_tables(news_events=[event(1, nummentions=5)]), settings)
     with pytest.raises(ValueError, match="2024-02-01 were changed or removed"):
         news.stream_latest_per_url(spark, make_tables(news_events=[event(1, nummentions=2)]), settings)
+
+
+def test_copies_and_rows_seen_before_are_dropped_in_one_shuffle_of_the_batch(spark, capsys):
+    rows = [(1, None, None), (2, None, None), (None, "1", "TAX"), (None, "2", "WAR"), (None, "", "AID")]
+    batch = spark.createDataFrame(2 * rows, "globaleventid long, gkgrecordid string, v2themes string")
+    seen = spark.sql("VALUES (1L, NULL), (NULL, '2') t(globaleventid, gkgrecordid)").hint("merge")
+    unseen = matching._unseen(batch, seen)
+    unseen.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert tuples(unseen) == sorted([rows[1], rows[2], rows[4]], key=repr)
