@@ -80,6 +80,14 @@ def test_an_epoch_is_the_same_after_the_cache_is_lost_or_the_rows_are_reordered(
     np.testing.assert_array_equal(reordered.state, cached.state)
 
 
+def test_shards_stay_cached_until_the_last_fit_on_the_same_rows_has_ended(rows, planted):
+    with sharded(rows, NINE, dtype=np.float32) as slow:
+        with sharded(rows, NINE, dtype=np.float32) as quick:
+            assert quick.sum(lambda _, matrix: [np.array([len(matrix)])]) == [len(planted)]
+        assert slow.packed.storageLevel.useMemory
+    assert not slow.packed.storageLevel.useMemory
+
+
 def test_pooled_logistic_models_reach_their_optima(rows, planted):
     for model in logistic.fit_logistic(rows, [NINE, NINE[4:6]], "label"):
         inputs = planted[list(model.features)]
