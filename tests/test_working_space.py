@@ -47,6 +47,12 @@ def test_a_forward_pass_squashes_the_gates_where_they_lie():
     assert peak_bytes(LEARNER.architecture.log_odds, LEARNER.parameters, inputs) < 3.5 * gate_bytes
 
 
+def test_a_backward_pass_puts_the_errors_in_the_place_of_the_gates():
+    batch, gate_bytes = labelled_rows(512, 9, np.float32), 3 * 64 * 512 * 4
+    peak = peak_bytes(LEARNER.architecture.gradient, LEARNER.parameters, batch, np.random.default_rng(0))
+    assert peak < 5.5 * gate_bytes
+
+
 def test_a_newton_step_sums_a_shard_without_copying_it():
     matrix, point = labelled_rows(50_000, 40, float), np.linspace(-1, 1, 41)
     problem = LinearProblem(log_loss, range(40), first_intercept=0.0)
