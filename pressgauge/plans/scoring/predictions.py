@@ -9,7 +9,7 @@ from pressgauge.operators.metrics import with_prediction
 from pressgauge.operators.scaling import apply_scaler
 from pressgauge.operators.splits import IS_TRAIN
 from pressgauge.plans.features.basis import since_start_of
-from pressgauge.plans.features.stages import feature_rows, forecast_table, unscored
+from pressgauge.plans.features.stages import feature_rows, forecast_table_and_newest, unscored
 from pressgauge.plans.run import Run
 from pressgauge.plans.training.classifiers import stored_forecast_model
 from pressgauge.settings import DEFAULTS, Settings
@@ -24,13 +24,15 @@ def predict_next_direction(spark: SparkSession, data_dir: str, settings: Setting
     scaler does not know get none. The result is kept as the table ``next_direction``.
     """
     run = Run(spark, data_dir, settings)
-    model = run.table(f"models/{settings.model_name}")
+    model, newest = run.table(f"models/{settings.model_name}"), None
     if "history_start" not in model.notes:
-        train = forecast_table(run).where(IS_TRAIN)
+        table, newest = forecast_table_and_newest(run)
+        train = table.where(IS_TRAIN)
         if train.isEmpty():
             return unscored(train.select(*PAIR_BAR))
         stored_forecast_model(run, settings.model_name, train)
         model = run.table(f"models/{settings.model_name}")
-    newest = latest(feature_rows(since_start_of(run, model)), PAIR, "bar_time")
+    if newest is None:
+        newest = latest(feature_rows(since_start_of(run, model)), PAIR, "bar_time")
     scaled = apply_scaler(newest, model.attachment(), unusable=0.0)
     return run.write("next_direction", with_prediction(load_model(model).score(scaled, PAIR_BAR)))

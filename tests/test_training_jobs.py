@@ -10,6 +10,7 @@ import pytest
 from pressgauge.columns import FEATURES, NEWS_MEASURES, PAIR, PAIR_BAR, QUANTILE_COLUMNS, QUANTILE_LEVELS
 from pressgauge.models.families import ModelSettings
 from pressgauge.models.tree_fitting import BoostingSettings
+from pressgauge.operators import market
 from pressgauge.operators.metrics import METRICS
 from pressgauge.plans.features.analysis import approx_feature_auc
 from pressgauge.plans.features.tables import build_forecast_table, shuffled_split
@@ -110,6 +111,14 @@ def test_the_newest_hour_is_predicted_by_the_stored_model_and_scaler(spark, awkw
     assert stored("models/logistic").manifest.number == 1
 
 
+def test_a_first_prediction_computes_the_indicators_once(spark, small_dir, settings, monkeypatch):
+    passes, with_indicators, settings = [], market.with_indicators, replace(settings, model_name="logistic")
+    monkeypatch.setattr(market, "with_indicators", lambda *given: passes.append(1) or with_indicators(*given))
+    first = frame(predictions.predict_next_direction(spark, small_dir, settings))
+    assert len(passes) == 1 and len(first) > 0
+    pd.testing.assert_frame_equal(first, frame(predictions.predict_next_direction(spark, small_dir, settings)))
+
+
 def test_families_are_compared_on_the_same_rows(spark, awkward_dir, table, settings, stored):
     quick = replace(settings, models=ModelSettings(boosted=BoostingSettings(trees=10)))
     found = frame(comparisons.compare_model_families(spark, awkward_dir, quick), "family").set_index("family")
