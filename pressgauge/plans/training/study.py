@@ -1,6 +1,7 @@
 """The whole study in one run: load news and prices, build features, split, train, evaluate and explain."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
@@ -57,7 +58,11 @@ def run_intraday_study(spark: SparkSession, data_dir: str, settings: Settings =
     """
     run = Run(spark, data_dir, replace(settings, bar_source="intraday_bars"))
     rows = _study_rows(run)
-    return rows.select(*PAIR_BAR, *FEATURES, "bar_return").join(_study(run, rows), list(PAIR_BAR))
+    # The model sees a null as 0. One bit per feature notes where, so the scored rows need no join to get nulls back.
+    null_bits = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(FEATURES))
+    scored = _study(run, rows.withColumn("null_bits", null_bits), [*FEATURES, "bar_return", "null_bits"])
+    restored = {name: F.expr(f"if(getbit(null_bits, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(FEATURES)}
+    return scored.withColumns(restored).drop("null_bits")
 
 
 def _study_rows(run: Run) -> DataFrame:
@@ -67,19 +72,19 @@ def _study_rows(run: Run) -> DataFrame:
     return rows if rows.isEmpty() else apply_scaler(rows, stored_scaler(run, "study/scaler", rows))
 
 
-def _study(run: Run, scaled: DataFrame) -> DataFrame:
-    settings = run.settings
+def _study(run: Run, scaled: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    settings, keep = run.settings, [*PAIR_BAR, *carried, "split", "target"]
     if scaled.isEmpty():
         _report_stop(run)
         unknown = [f"double(NULL) AS {name}" for name in ("probability", *METRICS)]
         no_epoch = ["int(NULL) AS best_epoch"] if settings.model_name == "network" else []
-        return scaled.selectExpr(*PAIR_BAR, "split", "target", *unknown, *no_epoch)
+        return scaled.selectExpr(*keep, *unknown, *no_epoch)
     rows = run.write("study/rows", scaled.fillna(0.0, list(FEATURES)), features=list(FEATURES))
     if settings.model_name == "network":
         model, best_epoch = _train_by_epochs(run, rows)
-        return _evaluate(run, rows, model).withColumn("best_epoch", F.lit(best_epoch))
+        return _evaluate(run, rows, model, keep).withColumn("best_epoch", F.lit(best_epoch))
     model = train_model(settings.model_name, rows.where(IS_TRAIN), "target", run.table("study/model"), settings.models)
-    return _evaluate(run, rows, model)
+    return _evaluate(run, rows, model, keep)
 
 
 def _report_stop(run: Run) -> None:
@@ -101,13 +106,13 @@ def _train_by_epochs(run: Run, rows: DataFrame) -> tuple[DirectionModel, int]:
     return train_model("network", rows.where(IS_TRAIN), "target", stored, one_epoch), 1
 
 
-def _evaluate(run: Run, rows: DataFrame, model: DirectionModel) -> DataFrame:
-    scores, _ = run.side_by_side(partial(_score, run, rows, model), partial(_explain, run, rows, model))
+def _evaluate(run: Run, rows: DataFrame, model: DirectionModel, keep: Sequence[str]) -> DataFrame:
+    scores, _ = run.side_by_side(partial(_score, run, rows, model, keep), partial(_explain, run, rows, model))
     return scores
 
 
-def _score(run: Run, rows: DataFrame, model: DirectionModel) -> DataFrame:
-    scores = run.write("study/scores", model.score(rows, [*PAIR_BAR, "split", "target"]))
+def _score(run: Run, rows: DataFrame, model: DirectionModel, keep: Sequence[str]) -> DataFrame:
+    scores = run.write("study/scores", model.score(rows, keep))
     test_scores = scores.where(IS_TEST)
     pooled = run.write("study/metrics", classification_metrics(test_scores, ["split"], label="target"))
     logger.info("Test metrics: %s", pooled.select(*METRICS).first().asDict())
